@@ -1,0 +1,22 @@
+"""Chunk ids: ``doc_<ordinal>_<token offset>``, then ``_a`` or ``_b`` for each halving."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_NUMBERED_ID = r"\Adoc_([0-9]++)_0*([0-9]+)(?:_[ab])*+\z"
+
+
+def chunk_id(ordinal: Column, token_offset: Column, suffix: Column) -> Column:
+    return F.concat(F.lit("doc_"), ordinal.cast("string"), F.lit("_"), token_offset.cast("string"), suffix)
+
+
+def document_of(identifier: Column) -> Column:
+    """The ordinal in an id, as written; null for ids of another form."""
+    return F.nullif(F.regexp_extract(identifier, _NUMBERED_ID, 1), F.lit(""))
+
+
+def offset_digits(identifier: Column) -> Column:
+    """The offset in an id without leading zeros. It stays text, as it may be too long for a number."""
+    return F.regexp_extract(identifier, _NUMBERED_ID, 2)

@@ -1,0 +1,63 @@
+"""Decoding and splitting of CSV files that are held in a column.
+
+Spark's CSV reader takes one encoding and one column order for all files, and accepts broken files in
+part. Exports differ in both from file to file and must be refused whole, so each is split on its own.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from chunkmill.functions.expressions import bind
+
+# Cell values that spreadsheet and data frame exports write for a missing value.
+MISSING_MARKERS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+# UTF-16 seen as one character per byte: a byte-order mark, then single units and surrogate pairs.
+_VALID_UTF16 = (
+    r"(?s)\A(?:\xff\xfe(?:.[^\xd8-\xdf]|.[\xd8-\xdb].[\xdc-\xdf])*+"
+    r"|\xfe\xff(?:[^\xd8-\xdf].|[\xd8-\xdb].[\xdc-\xdf].)*+)\z"
+)
+_CELL = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r\n]*+'
+# After any blank lines, a record with its line end; or the opening quote of a record that never ends.
+_NEXT_RECORD = rf'\G(?:[ \t]*+[\r\n])*+(?:({_CELL}(?:,{_CELL})*+[\r\n])|(?s:.++))'
+_NEXT_CELL = rf"\G({_CELL})[,\r\n]"
+# Text up to a doubled quote, of which one is kept, or up to the closing quote and all after it.
+_QUOTED_STRETCH = r'(?s)\G(?:\A")?+([^"]*+)"(?:(")|(.*+))'
+
+
+def encoding_of(body: Column) -> Column:
+    """'utf-8' if the bytes are valid UTF-8, else 'utf-16' if valid with a byte-order mark, else null."""
+    is_utf16 = F.decode(body, "ISO-8859-1").rlike(_VALID_UTF16)
+    return F.when(F.is_valid_utf8(body.cast("string")), "utf-8").when(is_utf16, "utf-16")
+
+
+def decoded(body: Column, encoding: Column) -> Column:
+    """The text of a body in the encoding that ``encoding_of`` found, less a leading byte-order mark."""
+    text = body.cast("string")
+    unmarked = F.when(text.startswith("﻿"), F.substr(text, F.lit(2))).otherwise(text)
+    return F.when(encoding == "utf-8", unmarked).when(encoding == "utf-16", F.decode(body, "UTF-16"))
+
+
+def split_records(text: Column) -> Column:
+    """A file's records as arrays of cells, still quoted. A record that ends inside quotes has no cells."""
+    records = F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(_NEXT_RECORD), 1)
+    return F.transform(records, lambda record: F.regexp_extract_all(record, F.lit(_NEXT_CELL), 1))
+
+
+def is_malformed(records: Column) -> Column:
+    """Whether a file ends inside quotes or has a record that is longer than its header."""
+    return F.exists(records, lambda cells: ~F.size(cells).between(1, F.size(F.get(records, 0))))
+
+
+def unquoted(cell: Column) -> Column:
+    return F.when(cell.startswith('"'), F.regexp_replace(cell, _QUOTED_STRETCH, "$1$2$3")).otherwise(cell)
+
+
+def cell_value(cell: Column) -> Column:
+    """A cell's text as written, or null if it marks a missing value."""
+    return bind(unquoted(cell), lambda text: F.when(~text.isin(*MISSING_MARKERS), text))

@@ -1,0 +1,49 @@
+"""Building blocks shared by the other column functions."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Iterable, Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` evaluated once, however often the body uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """``withColumn`` for a costly value that is filtered on afterwards.
+
+    Catalyst would copy the expression into the filter and evaluate it twice. It cannot do that with
+    the output of a generator, while filters on other columns are still pushed down.
+    """
+    return rows.withColumn(name, F.explode_outer(F.array(value)))
+
+
+def string_map(entries: Mapping[str, str]) -> Column:
+    """A constant map. It is passed as one JSON literal, which Catalyst folds before the job starts."""
+    return F.from_json(F.lit(json.dumps(entries)), "map<string,string>")
+
+
+def fingerprint(fields: Iterable[StructField]) -> Column:
+    """A 64-bit hash of the given columns that also tells apart where the nulls are."""
+    parts = []
+    for field in fields:
+        value = F.col(field.name)
+        parts += [value.isNull(), value]
+        if isinstance(field.dataType, ArrayType):
+            parts.append(F.array_size(value))
+    return F.xxhash64(*parts)
+
+
+def batches_needed(n_rows: Column, batch_size: int) -> Column:
+    return F.ceil(n_rows / batch_size)
+
+
+def total(value: Column | str) -> Column:
+    """A sum of whole numbers that is 0, not null, over no values."""
+    return F.coalesce(F.sum(value), F.lit(0)).cast("long")

@@ -1,0 +1,93 @@
+"""The text of HTML, extracted with Spark's own string functions so that pages never leave the JVM."""
+
+from __future__ import annotations
+
+import html
+from html.entities import html5
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from chunkmill.functions.expressions import bind, string_map
+from chunkmill.functions.text import collapse_whitespace
+
+_CDATA_START, _CDATA_END = "<![CDATA[", "]]>"
+
+# Quantifiers are possessive throughout, so matching is linear and needs no stack however long the page.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])))*+"""
+_CODE_ELEMENTS = "|".join(
+    rf"{name}(?=[\s/>]){_ATTRIBUTES}(?<!/)>(?:[^<]++|<(?!/{name}[\s/>]))*+(?:<[^>]*+>?)?+"
+    for name in ("script", "style")
+)
+_COMMENT = r"!--(?:-?>|(?:[^-]++|-(?!-!?>))*+--!?>)"
+_MARKUP = rf"<(?:{_CODE_ELEMENTS}|[a-z]{_ATTRIBUTES}>|{_COMMENT}|(?:[/?]|!(?!--|\[CDATA\[))[^>]*+>)"
+_KEPT = "|".join(
+    (
+        r"[^<&]++",
+        r"&(?:#[0-9]++|#x[0-9a-f]++|[a-z][a-z0-9]*+);?+",
+        r"<!\[CDATA\[.*?\]\]>",
+        r"<[a-z/!?].*+",  # markup that never ends is text, up to the end
+        r"[<&]",
+        r"\z",
+    )
+)
+_NEXT_FRAGMENT = rf"(?is)\G(?:{_MARKUP})*+({_KEPT})"
+
+# A map is searched from its start, so the names that pages use most, the lowest code points, come first.
+_NAMED = {f"&{name}": text for name, text in sorted(html5.items(), key=lambda entry: entry[1])}
+# The old names that count even without a semicolon, longest first.
+_BARE_NAME = "&(?:{})".format("|".join(sorted((n for n in html5 if not n.endswith(";")), key=len, reverse=True)))
+# HTML reads the numbers 128 to 159 as Windows-1252 characters.
+_WINDOWS_RANGE = range(0x80, 0xA0)
+_WINDOWS_CHARACTERS = "".join(html.unescape(f"&#{number};") for number in _WINDOWS_RANGE)
+
+
+def html_to_text(page: Column) -> Column:
+    """The visible text of a page or fragment, on one line.
+
+    Tags, comments, declarations, scripts and styles vanish and leave no separator. Character references
+    are decoded once and never become markup. No input fails: what cannot be read as markup stays as text.
+    """
+    fragments = F.regexp_extract_all(page, F.lit(_NEXT_FRAGMENT), 1)
+    extracted = F.array_join(F.transform(fragments, _fragment_text), "")
+    return collapse_whitespace(F.when(page.contains("<") | page.contains("&"), extracted).otherwise(page))
+
+
+def _fragment_text(fragment: Column) -> Column:
+    is_cdata = fragment.startswith(_CDATA_START) & fragment.endswith(_CDATA_END)
+    cdata = F.substring(fragment, len(_CDATA_START) + 1, F.length(fragment) - len(_CDATA_START + _CDATA_END))
+    return (
+        F.when(fragment.startswith("&#"), _numbered_character(fragment))
+        .when(fragment.startswith("&"), _named_character(fragment))
+        .when(is_cdata, cdata)
+        .otherwise(fragment)
+    )
+
+
+def _named_character(reference: Column) -> Column:
+    def by_old_name(name: Column) -> Column:
+        old_names = string_map({key: text for key, text in _NAMED.items() if not key.endswith(";")})
+        return F.concat(F.try_element_at(old_names, name), F.substr(reference, F.length(name) + 1))
+
+    return F.coalesce(
+        F.try_element_at(string_map(_NAMED), reference),
+        bind(F.regexp_extract(reference, _BARE_NAME, 0), by_old_name),
+        reference,
+    )
+
+
+def _numbered_character(reference: Column) -> Column:
+    hex_digits = F.regexp_extract(reference, r"(?i)&#x0*([0-9a-f]{1,6});?\z", 1)
+    decimal = F.when(hex_digits != "", F.conv(hex_digits, 16, 10)).otherwise(F.btrim(reference, F.lit("&#;")))
+
+    def character(number: Column) -> Column:
+        is_character = number.between(1, 0x10FFFF) & ~number.between(0xD800, 0xDFFF)
+        marked_utf32 = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(number), 8, "0")))
+        windows = F.substring(F.lit(_WINDOWS_CHARACTERS), number - (_WINDOWS_RANGE[0] - 1), 1)
+        return (
+            F.when(number.between(_WINDOWS_RANGE[0], _WINDOWS_RANGE[-1]), windows)
+            .when(is_character, F.decode(marked_utf32, "UTF-32"))
+            .otherwise("�")
+        )
+
+    return bind(decimal.try_cast("int"), character)

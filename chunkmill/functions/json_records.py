@@ -1,0 +1,63 @@
+"""Chunk records to and from JSON text."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+
+from chunkmill.functions.expressions import bind
+from chunkmill.functions.vectors import has_bad_value, has_null
+from chunkmill.schema import IndexDefinition
+
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
+_NEXT_LINE = r"\G[ \t\r\n]*+([^\r\n]++)"
+# JSON has no NaN. This number reads back as infinity, so a reload refuses the record and not its file.
+_OVERFLOWING_NUMBER = "1e999"
+
+
+def array_records(body: Column, definition: IndexDefinition) -> Column:
+    """The records of a text that is exactly one JSON array of records; otherwise null."""
+    return _all_or_nothing(_parse_exactly(body, ArrayType(definition.schema)))
+
+
+def line_records(body: Column, definition: IndexDefinition) -> Column:
+    """The records of a text whose lines are each blank or exactly one JSON record; otherwise null."""
+    lines = F.regexp_extract_all(body, F.lit(_NEXT_LINE), 1)
+    return _all_or_nothing(F.transform(lines, lambda line: _parse_exactly(line, definition.schema)))
+
+
+def record_text(definition: IndexDefinition) -> Column:
+    """A row's index fields as one line of JSON, without the null ones."""
+    record = F.to_json(F.struct(*definition.text_fields, "embedding"), {"ignoreNullFields": "true"})
+    bad_element = r'(?:null|"NaN"|"-?Infinity")(?=[^\[:]*+(?<=\]\})\z)'
+    repaired = F.regexp_replace(record, bad_element, _OVERFLOWING_NUMBER)
+    return F.when(has_bad_value(F.col("embedding")), repaired).otherwise(record)
+
+
+def _parse_exactly(text: Column, data_type: DataType) -> Column:
+    """``from_json`` without its leniency: null unless the whole text is one value of the type.
+
+    ``from_json`` ignores trailing text and returns partial results. So the text is parsed inside an
+    envelope that catches errors and that ends with a hash of the text, which the text cannot imitate.
+    """
+    seal = F.xxhash64(text).cast("string")
+    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"seal":"'), seal, F.lit('"}'))
+    envelope_type = StructType().add("values", ArrayType(data_type)).add("seal", StringType()).add("error", StringType())
+
+    def opened(parsed: Column) -> Column:
+        is_sound = parsed["error"].isNull() & (parsed["seal"] == seal) & (F.size(parsed["values"]) == 1)
+        return F.when(is_sound, F.get(parsed["values"], 0))
+
+    return bind(F.from_json(envelope, envelope_type, _STRICT_JSON), opened)
+
+
+def _all_or_nothing(records: Column) -> Column:
+    def is_unsound(record: Column) -> Column:
+        return record.isNull() | has_null(record["embedding"])
+
+    return bind(records, lambda parsed: F.when(~F.exists(parsed, is_unsound), parsed))

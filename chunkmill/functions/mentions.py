@@ -1,0 +1,64 @@
+"""Shareholder names in the search hits that a lookup cell holds."""
+
+from __future__ import annotations
+
+import ast
+import warnings
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from chunkmill.functions.expressions import bind
+from chunkmill.functions.text import SPACE
+from chunkmill.schema import NOT_FOUND
+from chunkmill.session import arrow_function
+
+# A mention: the French word for shareholder, a space, an optional separator, then the captured name.
+MENTION_PATTERN = rf"(?iu)actionnaires? [-:–]?{SPACE}?([a-z0-9,.() ]+)"
+
+
+def snippets(results: Column) -> Column:
+    """The ``snippet`` of each hit in a Python-literal list of dicts; none if any of it is unsound.
+
+    Python literals are not JSON (``None``, tuples, ``\\x`` escapes), so Python has to read them.
+    """
+    return arrow_function(_snippets_of_cells, "array<string>")(results)
+
+
+def mentions(snippet: Column) -> Column:
+    """Every mention in a snippet, in order. A mention may be empty."""
+    return F.transform(F.regexp_extract_all(snippet, F.lit(MENTION_PATTERN), 1), lambda name: F.trim(name))
+
+
+def distinct_mentions(results: Column) -> Column:
+    """The distinct mentions of a lookup cell, sorted."""
+    return F.sort_array(F.array_distinct(F.flatten(F.transform(snippets(results), mentions))))
+
+
+def shareholder_list(names: Column) -> Column:
+    """Mentions as the one string that the index stores."""
+    return bind(names, lambda found: F.when(F.size(found) > 0, F.array_join(found, "; ")).otherwise(NOT_FOUND))
+
+
+def names_shareholders(value: Column) -> Column:
+    return value.isNotNull() & ~value.isin("", NOT_FOUND)
+
+
+def _snippets_of_cells(cells: pa.Array) -> pa.Array:
+    with warnings.catch_warnings(action="ignore"):
+        return pa.array(map(_snippets_of, cells.to_pylist()), pa.list_(pa.string()))
+
+
+def _snippets_of(cell: str | None) -> list[str]:
+    try:
+        hits = ast.literal_eval((cell or "").rstrip())
+    except (ValueError, TypeError, SyntaxError, OverflowError, MemoryError, RecursionError):
+        return []
+    if not isinstance(hits, (list, tuple)):
+        return []
+    texts = [hit.get("snippet", "") if isinstance(hit, dict) else None for hit in hits]
+    if not all(isinstance(text, str) for text in texts):
+        return []
+    # Escapes can spell surrogates, which UTF-8 cannot hold: pairs are joined and lone ones replaced.
+    return [text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace") for text in texts]

@@ -1,0 +1,15 @@
+"""The parts of a path written with forward slashes."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def file_name(path: Column) -> Column:
+    return F.substring_index(path, "/", -1)
+
+
+def extension(path: Column) -> Column:
+    """The lower-cased name from its last dot on; '' if that dot is missing, first or last."""
+    return F.lower(F.regexp_extract(file_name(path), r"(?s).(\.[^.]++)\z", 1))

@@ -1,0 +1 @@
+"""Whole runs, from input files or saved snapshots to a loaded index."""

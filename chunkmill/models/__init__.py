@@ -1,0 +1 @@
+"""Replaceable parts that run inside tasks: tokenizers, embedders, remote services."""

@@ -1,0 +1,80 @@
+"""Embedders, which turn a batch of texts into vectors, and the rules for calling them."""
+
+from __future__ import annotations
+
+import hashlib
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import lru_cache, partial
+from typing import Protocol
+
+import numpy as np
+from numpy.typing import ArrayLike
+
+from chunkmill.functions.text import split_terms
+from chunkmill.functions.vectors import unit_rows
+from chunkmill.models.retry import RetryPolicy
+from chunkmill.schema import EMBED_BATCH_SIZE, EMBEDDING_DIMENSIONS
+
+
+class Embedder(Protocol):
+    """Any picklable object that returns one vector of ``dimensions`` values per text, in order."""
+
+    dimensions: int
+
+    def __call__(self, texts: Sequence[str]) -> ArrayLike: ...
+
+
+@dataclass(frozen=True)
+class HashingEmbedder:
+    """Signed feature hashing of terms (Weinberger et al., 2009): lexical, but free and offline."""
+
+    dimensions: int = EMBEDDING_DIMENSIONS
+
+    def __call__(self, texts: Sequence[str]) -> np.ndarray:
+        hashes = [list(map(_term_hash, split_terms(text))) for text in texts]
+        flat = np.fromiter((value for row in hashes for value in row), np.int64)
+        text_starts = np.repeat(np.arange(len(texts)) * self.dimensions, [len(row) for row in hashes])
+        signs = np.where(flat < 2**31, 1.0, -1.0)
+        sums = np.bincount(text_starts + flat % self.dimensions, signs, minlength=len(texts) * self.dimensions)
+        return unit_rows(sums.reshape(len(texts), self.dimensions))
+
+
+@lru_cache(maxsize=1 << 18)
+def _term_hash(term: str) -> int:
+    return int.from_bytes(hashlib.md5(term.encode(), usedforsecurity=False).digest()[:4], "big")
+
+
+@dataclass(frozen=True)
+class EmbeddingCalls:
+    """An embedder together with the batch size and the retry policy under which it is called."""
+
+    embedder: Embedder = HashingEmbedder()
+    batch_size: int = EMBED_BATCH_SIZE
+    retry: RetryPolicy = RetryPolicy()
+
+    def __post_init__(self) -> None:
+        if self.batch_size < 1:
+            raise ValueError(f"the batch size must be positive, not {self.batch_size}")
+
+    @property
+    def dimensions(self) -> int:
+        return self.embedder.dimensions
+
+    @property
+    def max_tasks(self) -> int | None:
+        """How many tasks may call at once, if the embedder declares a limit."""
+        return getattr(self.embedder, "max_tasks", None)
+
+    def embed(self, texts: Sequence[str | None], dtype: type = np.float64) -> np.ndarray:
+        """One row per text. Equal texts are sent once; null and empty ones are not sent and get zeros."""
+        distinct = list(dict.fromkeys(filter(None, texts)))
+        vectors = np.zeros((len(distinct) + 1, self.dimensions), dtype)
+        for start in range(0, len(distinct), self.batch_size):
+            batch = distinct[start : start + self.batch_size]
+            answer = self.retry.run(partial(self.embedder, batch)).result()
+            if len(answer) != len(batch) or any(len(vector) != self.dimensions for vector in answer):
+                raise ValueError(f"the embedder must return {len(batch)} vectors of {self.dimensions} values")
+            vectors[start : start + len(batch)] = answer
+        row_of = {text: row for row, text in enumerate(distinct)}
+        return vectors[[row_of.get(text, len(distinct)) for text in texts]]

@@ -1,0 +1,147 @@
+"""Clients for models and search services that are reached by JSON over HTTP."""
+
+from __future__ import annotations
+
+import json
+import os
+import time
+import urllib.request
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+
+from chunkmill.functions.vectors import unit_rows
+from chunkmill.models.tokenizers import BpeTokenizer
+from chunkmill.schema import EMBED_BATCH_SIZE, EMBEDDING_DIMENSIONS, MAX_MODEL_TOKENS
+
+Service = Callable[[dict[str, Any]], dict[str, Any]]
+
+
+@dataclass(frozen=True)
+class Endpoint:
+    """A service at a URL. Its key is read on the executor, so that it never travels with a task."""
+
+    url: str
+    key_variable: str | None = None
+    key_header: str = "Authorization"
+    key_prefix: str = "Bearer "
+    timeout_seconds: float = 120.0
+
+    def __call__(self, body: dict[str, Any]) -> dict[str, Any]:
+        request = urllib.request.Request(self.url, json.dumps(body).encode(), {"Content-Type": "application/json"})
+        if self.key_variable:
+            request.add_unredirected_header(self.key_header, self.key_prefix + os.environ[self.key_variable])
+        with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
+            return json.load(response)
+
+
+@dataclass
+class Quota:
+    """A service's limits for a whole job. Each of at most ``max_tasks`` tasks keeps to an equal share."""
+
+    requests_per_minute: float
+    tokens_per_minute: float = float("inf")
+    max_tasks: int = 8
+    clock: Callable[[], float] = time.monotonic
+    sleep: Callable[[float], None] = time.sleep
+    _free_at: float = field(default=float("-inf"), init=False)
+
+    def spend(self, n_tokens: int = 0) -> None:
+        """Wait until this task's share allows one more request, and charge for it."""
+        now = self.clock()
+        if self._free_at > now:
+            self.sleep(self._free_at - now)
+        minutes = max(1 / self.requests_per_minute, n_tokens / self.tokens_per_minute) * self.max_tasks
+        self._free_at = max(now, self._free_at) + 60 * minutes
+
+
+@dataclass(frozen=True)
+class HostedEmbedder:
+    """Sends ``{model, input}`` and reads ``{data: [{index, embedding}]}``.
+
+    A text over the model's token limit is not cut short. All its windows are embedded, and their mean,
+    weighted by tokens, is scaled to length 1.
+    """
+
+    service: Service
+    model: str
+    dimensions: int = EMBEDDING_DIMENSIONS
+    max_tokens: int = MAX_MODEL_TOKENS
+    max_inputs: int = EMBED_BATCH_SIZE
+    quota: Quota | None = None
+    tokenizer: BpeTokenizer = BpeTokenizer()
+
+    @property
+    def max_tasks(self) -> int | None:
+        return self.quota.max_tasks if self.quota else None
+
+    def __call__(self, texts: Sequence[str]) -> np.ndarray:
+        parts = [self._within_limit(text) for text in texts]
+        inputs = [part for text_parts in parts for part in text_parts]
+        vectors = np.concatenate(
+            [self._request(inputs[start : start + self.max_inputs]) for start in range(0, len(inputs), self.max_inputs)]
+        )
+        n_parts = np.array([len(text_parts) for text_parts in parts])
+        starts = np.cumsum(n_parts) - n_parts
+        weights = np.array([[n_tokens] for _, n_tokens in inputs])
+        return np.where(n_parts[:, None] == 1, vectors[starts], unit_rows(np.add.reduceat(vectors * weights, starts)))
+
+    def _within_limit(self, text: str) -> list[tuple[str, int]]:
+        """The text in parts that the model accepts, each with its number of tokens."""
+        n_tokens, middle = len(self.tokenizer.encode_text(text)), len(text) // 2
+        if n_tokens <= self.max_tokens or not middle:
+            return [(text, n_tokens)]
+        return self._within_limit(text[:middle]) + self._within_limit(text[middle:])
+
+    def _request(self, inputs: Sequence[tuple[str, int]]) -> np.ndarray:
+        texts, token_counts = zip(*inputs)
+        if self.quota:
+            self.quota.spend(sum(token_counts))
+        answer = self.service({"model": self.model, "input": list(texts)})
+        return np.array(_by_index(answer["data"], "embedding", len(texts)), np.float64)
+
+
+@dataclass(frozen=True)
+class HostedRanker:
+    """Sends ``{model, query, documents: [{title, text}]}`` and reads ``{results: [{index, relevance_score}]}``.
+
+    The index has no separate title for ranking, so a chunk's content serves as both title and body.
+    """
+
+    service: Service
+    model: str
+    quota: Quota | None = None
+
+    @property
+    def max_tasks(self) -> int | None:
+        return self.quota.max_tasks if self.quota else None
+
+    def __call__(self, query: str, contents: Sequence[str]) -> list[float]:
+        if self.quota:
+            self.quota.spend()
+        documents = [{"title": content, "text": content} for content in contents]
+        answer = self.service({"model": self.model, "query": query, "documents": documents})
+        return _by_index(answer["results"], "relevance_score", len(contents))
+
+
+@dataclass(frozen=True)
+class HostedIndex:
+    """A receiver for deliveries. Sends ``{value: [record]}`` and reads ``{value: [{key, status}]}``."""
+
+    service: Service
+
+    def __call__(self, batch_no: int, chunks: pa.Table) -> list[bool]:
+        records = [{name: value for name, value in row.items() if value is not None} for row in chunks.to_pylist()]
+        accepted = {result["key"] for result in self.service({"value": records})["value"] if result["status"]}
+        return [record.get("id") in accepted for record in records]
+
+
+def _by_index(results: Sequence[dict[str, Any]], name: str, n_expected: int) -> list[Any]:
+    """Results in the order of the request, which a service need not keep."""
+    values = {result["index"]: result[name] for result in results}
+    if sorted(values) != list(range(n_expected)):
+        raise ValueError(f"the service answered {len(values)} of {n_expected} inputs")
+    return [values[index] for index in range(n_expected)]

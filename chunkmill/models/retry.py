@@ -1,0 +1,56 @@
+"""Repeating remote calls that fail."""
+
+from __future__ import annotations
+
+import random
+import time
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Any
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """How a call ended: with a value, or with the error of its last attempt."""
+
+    attempts: int
+    waited_seconds: float
+    value: Any = None
+    error: Exception | None = None
+
+    def result(self) -> Any:
+        if self.error:
+            raise self.error
+        return self.value
+
+
+@dataclass(frozen=True)
+class RetryPolicy:
+    """Waits double after each failure. Jitter keeps the tasks of a job from all retrying together."""
+
+    attempts: int = 6
+    first_wait_seconds: float = 5.0
+    jitter: float = 0.5
+    sleep: Callable[[float], None] = time.sleep
+
+    def __post_init__(self) -> None:
+        if self.attempts < 1:
+            raise ValueError(f"attempts must be at least 1, not {self.attempts}")
+
+    def run(self, call: Callable[[], Any], seed: int | None = None) -> Outcome:
+        """Call until it succeeds or the attempts run out. A seed makes the waits repeatable."""
+        chance = random.Random(seed)
+        waits = [self.first_wait_seconds * 2**n * (1 + self.jitter * chance.random()) for n in range(self.attempts - 1)]
+        last_error = None
+        for n_failures in range(self.attempts):
+            if n_failures:
+                self.sleep(waits[n_failures - 1])
+            try:
+                return Outcome(n_failures + 1, sum(waits[:n_failures]), value=call())
+            except Exception as error:
+                last_error = error
+        return Outcome(self.attempts, sum(waits), error=last_error)
+
+
+def skip_wait(seconds: float) -> None:
+    """A ``sleep`` for rehearsals, in which waits are only recorded."""

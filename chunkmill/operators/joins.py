@@ -1,0 +1,46 @@
+"""Equi-joins that hold up when one key carries a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chunkmill.storage.scratch import Measured, measured, pinned
+
+
+def balanced_join(large: DataFrame, other: DataFrame | Measured, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a table with hot keys to a table without them; ``how`` is inner, left, left_semi or left_anti.
+
+    The other side is counted first. If it is small it is broadcast, and ``large`` is not shuffled at
+    all. Otherwise the hot keys are salted.
+    """
+    other = measured(other)
+    if other.fits_broadcast:
+        return large.join(F.broadcast(other.rows), list(keys), how)
+    return _salted_join(large, other.rows, keys, how)
+
+
+def _salted_join(large: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Spread each hot key over as many partitions as its rows fill, and copy its partners to each."""
+    hot_keys = F.broadcast(_hot_keys(large, keys))
+    n_salts = F.coalesce("_n_salts", F.lit(1))
+
+    def with_salt_count(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_key_hash", F.xxhash64(*keys)).join(hot_keys, "_key_hash", "left")
+
+    own_salt = F.when(n_salts > 1, F.pmod(F.xxhash64(*large.columns), n_salts)).otherwise(0)
+    salted = with_salt_count(large).select(*large.columns, own_salt.alias("_salt"))
+    copied = with_salt_count(other).select(*other.columns, F.explode(F.sequence(F.lit(0), n_salts - 1)).alias("_salt"))
+    return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Hashes of the keys with more than a partition's fair share: fewer than there are partitions."""
+    spark = rows.sparkSession
+    n_partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    counts = pinned(rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count())
+    fair_share = max((counts.agg(F.sum("count")).first()[0] or 0) / n_partitions, 1)
+    hot = counts.where(F.col("count") > fair_share)
+    return hot.select("_key_hash", F.ceil(F.col("count") / fair_share).alias("_n_salts"))

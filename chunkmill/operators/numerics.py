@@ -1,0 +1,72 @@
+"""Decimals as floats, at any depth, for receivers that take no decimal type."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+from itertools import islice
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, DataType, DecimalType, DoubleType, MapType, StructField, StructType
+
+from chunkmill.session import map_batches
+
+_NUMBERS = pa.schema({"path": pa.string(), "record_no": pa.int64(), "pointer": pa.string(), "number": pa.float64()})
+_NUMBERS_PER_BATCH = 65_536
+
+
+def decimals_to_doubles(rows: DataFrame) -> DataFrame:
+    """The same table with every decimal, however deeply nested, cast to a double."""
+    return rows.select(*(rows[column.name].cast(_without_decimals(column.dataType)) for column in rows.schema))
+
+
+def _without_decimals(data_type: DataType) -> DataType:
+    if isinstance(data_type, DecimalType):
+        return DoubleType()
+    if isinstance(data_type, ArrayType):
+        return ArrayType(_without_decimals(data_type.elementType))
+    if isinstance(data_type, MapType):
+        return MapType(data_type.keyType, _without_decimals(data_type.valueType))
+    if isinstance(data_type, StructType):
+        return StructType([StructField(member.name, _without_decimals(member.dataType)) for member in data_type])
+    return data_type
+
+
+def json_decimals(files: DataFrame) -> DataFrame:
+    """Each number written with a fraction or exponent in JSON array files, with its JSON Pointer.
+
+    Unknown fields have no schema and no limit on depth, and Spark's JSON types forget how a number was
+    written, so the records are walked in Python. Output leaves in bounded batches.
+    """
+    schema = "path string, record_no long, pointer string, number double"
+    return map_batches(files.select("path", files["body"].cast("string")), _list_decimals, schema)
+
+
+def _list_decimals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    numbers = (
+        (path, record_no, pointer, number)
+        for batch in batches
+        for path, body in zip(*(column.to_pylist() for column in batch.columns))
+        for record_no, record in enumerate(json.loads(body))
+        for pointer, number in _decimals_in(record)
+    )
+    while rows := list(islice(numbers, _NUMBERS_PER_BATCH)):
+        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_NUMBERS)))
+
+
+def _decimals_in(record: dict[str, Any]) -> Iterator[tuple[str, float]]:
+    pending: list[tuple[str, Any]] = [("", record)]
+    while pending:
+        pointer, value = pending.pop()
+        if isinstance(value, float):
+            yield pointer, value
+        elif isinstance(value, list):
+            pending += [(f"{pointer}/{position}", item) for position, item in enumerate(value)]
+        elif isinstance(value, dict):
+            pending += [(f"{pointer}/{_escaped(name)}", item) for name, item in value.items()]
+
+
+def _escaped(name: str) -> str:
+    return name.replace("~", "~0").replace("/", "~1").encode(errors="replace").decode()

@@ -1,0 +1,75 @@
+"""Global numbering and last-row-wins, without sending a table or a hot key through one task."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from itertools import accumulate
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from chunkmill.storage.scratch import staged
+
+
+def with_ordinal(
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Number rows from 0, without gaps, by the unique key ``order``.
+
+    Rows are range-partitioned on the whole key, so a huge source file spans many tasks. Each task
+    numbers its own rows, and the sizes of the ranges before it are added. Range bounds come from a
+    sample, so the numbered rows are stored: a lost executor can then never change a number.
+
+    ``prepare`` is row-wise work, possibly dropping rows, to do before numbering. Passed here, it runs
+    once and on evenly spread rows; applied beforehand, it would run again for the sample.
+    """
+    ranged = rows.repartitionByRange(*order)
+    placed = staged(
+        (prepare(ranged) if prepare else ranged)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}),
+        "numbered",
+    )
+    # One row per shuffle partition, whatever the size of the table.
+    ranges = sorted(placed.groupBy("_range").agg(F.min("_place"), F.count("*")).collect())
+    starts = accumulate((n_rows for _, _, n_rows in ranges), initial=0)
+    shifts = pa.table(
+        {
+            "_range": pa.array([number for number, _, _ in ranges], pa.int32()),
+            "_shift": pa.array([start - first for (_, first, _), start in zip(ranges, starts)], pa.int64()),
+        }
+    )
+    return (
+        placed.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "_range")
+        .withColumn(name, F.col("_place") + F.col("_shift"))
+        .drop("_range", "_place", "_shift")
+    )
+
+
+def with_batches(
+    rows: DataFrame,
+    order: Sequence[str],
+    batch_size: int,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """Cut ordered rows into full batches and a last short one: adds ``batch_no`` and ``slot``, from 0."""
+    if batch_size < 1:
+        raise ValueError(f"the batch size must be positive, not {batch_size}")
+    numbered = with_ordinal(rows, order, "_ordinal", prepare)
+    place = {"batch_no": F.expr(f"_ordinal div {batch_size}"), "slot": (F.col("_ordinal") % batch_size).cast("int")}
+    return numbered.withColumns(place).drop("_ordinal")
+
+
+def latest_per_key(rows: DataFrame, key: str, order: Sequence[str], count_as: str | None = None) -> DataFrame:
+    """The whole last row of each key. Tasks pick their own winners first, so a hot key shuffles little."""
+    others = [name for name in rows.columns if name != key]
+    counts = [count_as] if count_as else []
+    winners = rows.groupBy(key).agg(
+        F.max_by(F.struct(*others), F.struct(*order)).alias("_winner"),
+        *(F.count("*").alias(name) for name in counts),
+    )
+    return winners.select(key, "_winner.*", *counts)

@@ -1,0 +1,67 @@
+"""Checks on source rows before a run, and on the index after it."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chunkmill.functions.mentions import names_shareholders
+from chunkmill.functions.text import has_text, is_blank, is_valid, name_key, valid_or_null
+from chunkmill.schema import DEFAULT_INDEX, SHAREHOLDERS, SOURCE_FIELDS, IndexDefinition
+
+# A HyperLogLog sketch of 2^14 registers has a standard error of 0.8%.
+_SKETCH_BITS = 14
+# Quantiles are off by at most one part in this many of the rows.
+_QUANTILE_ACCURACY = 1_000
+
+
+def cell_validity(rows: DataFrame, group: str, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:
+    """Per group and ``field_name``, how many cells are null, blank, 'nan' and valid."""
+
+    def state(cell: Column) -> Column:
+        return F.when(is_valid(cell), "valid").when(cell.isNull(), "null").when(is_blank(cell), "blank").otherwise("nan")
+
+    return (
+        rows.select(group, *(state(F.col(name)).alias(name) for name in fields))
+        .unpivot(group, list(fields), "field_name", "state")
+        .groupBy(group, "field_name")
+        .agg(*(F.count_if(F.col("state") == name).alias(f"n_{name}") for name in ("null", "blank", "nan", "valid")))
+    )
+
+
+def corpus_profile(rows: DataFrame) -> DataFrame:
+    """Per language: rows, estimated distinct companies and links, and page size quantiles.
+
+    It takes one pass, and each task sends one small sketch per language rather than any values.
+    """
+
+    def estimated_distinct(value: Column) -> Column:
+        # The sketch ignores empty strings, so it is given hashes.
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS))
+
+    language = F.coalesce(valid_or_null(F.col("page_language")), F.lit(""))
+    quantiles = F.percentile_approx(F.octet_length("page_content").cast("long"), [0.5, 0.95], _QUANTILE_ACCURACY)
+    return rows.groupBy(language.alias("page_language")).agg(
+        F.count("*").alias("n_rows"),
+        estimated_distinct(name_key(F.col("name"))).alias("n_companies"),
+        estimated_distinct(valid_or_null(F.col("search_result_link"))).alias("n_links"),
+        quantiles[0].alias("median_bytes"),
+        quantiles[1].alias("p95_bytes"),
+    )
+
+
+def index_profile(chunks: DataFrame, definition: IndexDefinition = DEFAULT_INDEX) -> DataFrame:
+    """Per value of each filterable field, how many chunks have text, a vector and known shareholders."""
+    qualities = {
+        "n_with_content": has_text(F.col("content")),
+        "n_embedded": F.col("embedding").isNotNull(),
+        "n_with_shareholders": names_shareholders(F.col(SHAREHOLDERS)),
+    }
+    return (
+        chunks.withColumns(qualities)
+        .unpivot(list(qualities), definition.filterable, "field_name", "value")
+        .groupBy("field_name", F.col("value").isNull().alias("is_missing"), F.coalesce("value", F.lit("")).alias("field_value"))
+        .agg(F.count("*").alias("n_chunks"), *(F.count_if(name).alias(name) for name in qualities))
+    )

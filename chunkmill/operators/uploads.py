@@ -1,0 +1,78 @@
+"""Checking chunk records against the index's rules, and working out what loading them would do."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from chunkmill.functions.chunk_ids import document_of
+from chunkmill.functions.expressions import fingerprint
+from chunkmill.functions.text import has_text
+from chunkmill.functions.vectors import has_bad_value
+from chunkmill.operators.joins import balanced_join
+from chunkmill.operators.ordering import latest_per_key
+from chunkmill.schema import DEFAULT_INDEX, MAX_CONTENT_BYTES, IndexDefinition
+from chunkmill.storage.scratch import pinned
+
+ACCEPTED = "ok"
+QUEUE_ORDER = ("upload_id",)
+
+
+def verdict(definition: IndexDefinition = DEFAULT_INDEX) -> Column:
+    """'ok', or the first rule of the index that the row breaks."""
+    return (
+        F.when(~has_text(F.col("id")), "missing_id")
+        .when(F.octet_length("content") > MAX_CONTENT_BYTES, "content_too_long")
+        .when(F.array_size("embedding") != definition.dimensions, "wrong_width")
+        .when(has_bad_value(F.col("embedding")), "bad_value")
+        .otherwise(ACCEPTED)
+    )
+
+
+def accepted(records: DataFrame, definition: IndexDefinition = DEFAULT_INDEX) -> DataFrame:
+    return records.where(verdict(definition) == ACCEPTED)
+
+
+def refused(records: DataFrame, definition: IndexDefinition = DEFAULT_INDEX) -> DataFrame:
+    """The records that break a rule, whole, with their ``verdict``."""
+    return records.withColumn("verdict", verdict(definition)).where(F.col("verdict") != ACCEPTED)
+
+
+def checked(chunks: DataFrame, definition: IndexDefinition = DEFAULT_INDEX) -> DataFrame:
+    """The index fields of chunks that all have to be valid: one that is not fails the job."""
+    judged = verdict(definition)
+    complaint = F.concat(F.lit("chunk "), F.coalesce("id", F.lit("without id")), F.lit(" is refused: "), judged)
+    return definition.conform(chunks).where(F.assert_true(judged == ACCEPTED, complaint).isNull())
+
+
+def once_each(uploads: DataFrame) -> DataFrame:
+    """The queue without redeliveries, which repeat a row whole."""
+    return uploads.dropDuplicates(["upload_id"])
+
+
+def winners(records: DataFrame, order: Sequence[str] = QUEUE_ORDER, definition: IndexDefinition = DEFAULT_INDEX) -> DataFrame:
+    """The last valid record of each id, so that a bad record never hides an earlier good one."""
+    return latest_per_key(accepted(records, definition), "id", order)
+
+
+def upsert_effects(indexed: DataFrame, uploads: DataFrame, definition: IndexDefinition = DEFAULT_INDEX) -> DataFrame:
+    """Per id, the ``effect`` that loading the queue would have, and the winning ``upload_id``.
+
+    An upsert deletes nothing. So when a document is uploaded again in fewer chunks, its other chunks
+    stay behind; they are marked 'leftover'. Rows are compared by hash, so no text or vector is shuffled.
+    """
+    row_hash = fingerprint(definition.schema)
+    hashed = accepted(uploads, definition).select("id", "upload_id", row_hash.alias("new_hash"))
+    incoming = pinned(latest_per_key(hashed, "id", QUEUE_ORDER))
+    document = document_of(F.col("id")).alias("document")
+    reloaded = incoming.select(document, F.lit(True).alias("is_reloaded")).dropna().distinct()
+    compared = indexed.select("id", row_hash.alias("old_hash")).join(incoming, "id", "full").select("*", document)
+    effect = (
+        F.when(F.col("upload_id").isNull(), F.when(F.col("is_reloaded"), "leftover").otherwise("untouched"))
+        .when(F.col("old_hash").isNull(), "new")
+        .when(F.col("old_hash") == F.col("new_hash"), "same")
+        .otherwise("changed")
+    )
+    return balanced_join(compared, reloaded, ["document"], "left").select("id", "upload_id", effect.alias("effect"))

@@ -1,0 +1 @@
+"""Retrieval over an index for a whole table of queries at once."""

@@ -1,0 +1,67 @@
+"""Session set-up, and the glue that lets executors run this package's Python helpers."""
+
+from __future__ import annotations
+
+import io
+import weakref
+import zipfile
+from collections.abc import Callable, Iterator, Mapping
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.functions import ArrowUDFType
+from pyspark.sql.types import StructType
+
+from chunkmill.storage import files
+from chunkmill.storage.scratch import new_folder
+
+RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_supplied_contexts = weakref.WeakSet()
+
+
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the recommended settings. Leave ``master`` out under ``spark-submit``."""
+    builder = SparkSession.builder.appName("chunkmill").config(map=RECOMMENDED_SETTINGS | dict(settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the executors, once per application."""
+    if spark.sparkContext in _supplied_contexts:
+        return
+    package = Path(__file__).parent
+    # A package imported from an archive came through --py-files, so the executors have it already.
+    if package.is_dir():
+        archive = io.BytesIO()
+        with zipfile.ZipFile(archive, "w", strict_timestamps=False) as bundle:
+            for module in sorted(package.rglob("*.py")):
+                bundle.write(module, module.relative_to(package.parent))
+        location = f"{new_folder(spark, 'chunkmill')}.zip"
+        files.publish(spark, location, archive.getvalue())
+        spark.sparkContext.addPyFile(location)
+    _supplied_contexts.add(spark.sparkContext)
+
+
+def arrow_function(function: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
+    """A column function that runs ``function`` on Arrow arrays."""
+    ship_package(SparkSession.active())
+    return F.arrow_udf(function, result_type, ArrowUDFType.SCALAR)
+
+
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """Run ``function`` on the Arrow batches of each partition."""
+    ship_package(rows.sparkSession)
+    return rows.mapInArrow(function, schema)

@@ -1,0 +1,104 @@
+"""Folders of files as tables of ``path``, ``modified_at`` and ``body``.
+
+Spark's file sources pass over empty files and names that start with an underscore or a dot. In a corpus
+those are documents like any other, and leaving one out would shift every later chunk id. So folders
+are listed and read with Arrow's file systems, in tasks.
+"""
+
+from __future__ import annotations
+
+import math
+import os
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chunkmill.session import map_batches
+from chunkmill.storage.scratch import pinned
+
+_ENTRY = pa.schema(
+    {"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "n_bytes": pa.int64(), "is_folder": pa.bool_()}
+)
+_ENTRY_SCHEMA = "path string, modified_at timestamp, n_bytes long, is_folder boolean"
+_TASK_BYTES = 64 << 20
+_BATCH_BYTES = 16 << 20
+# Opening a file takes about as long as reading this much of it.
+_OPEN_COST_BYTES = 64 << 10
+
+
+def open_location(location: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path for a local path or a URI in Spark's spelling."""
+    scheme, separator, rest = location.partition("://")
+    if not separator or scheme == "file":
+        return fs.LocalFileSystem(), os.path.abspath(rest or location.removeprefix("file:"))
+    authority, _, path = rest.partition("/")
+    system, top = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}")
+    return system, f"{top.rstrip('/')}/{path}".rstrip("/")
+
+
+def list_files(spark: SparkSession, location: str) -> DataFrame:
+    """Every file under a folder, or one named file: relative ``path``, ``modified_at``, ``n_bytes``, ``root``.
+
+    No file is opened. Each level of the tree is one job, whose tasks share that level's folders.
+    """
+    system, top = open_location(location)
+    found = system.get_file_info(top)
+    if found.type == fs.FileType.NotFound:
+        raise FileNotFoundError(f"there is nothing at {location}")
+    root = top if system.type_name == "local" else location.rstrip("/")
+    if found.is_file:
+        root, _, name = root.rpartition("/")
+        return spark.createDataFrame(_entries([found], len(top) - len(name))).drop("is_folder").withColumn("root", F.lit(root))
+    listing, folders = None, spark.range(0, 1, 1, 1).select(F.lit("").alias("path"))
+    while not folders.isEmpty():
+        level = pinned(map_batches(folders, partial(_list_folders, root), _ENTRY_SCHEMA))
+        listing = level if listing is None else listing.union(level)
+        folders = level.where("is_folder").select("path").repartition(spark.sparkContext.defaultParallelism, "path")
+    return listing.where(~F.col("is_folder")).drop("is_folder").withColumn("root", F.lit(root))
+
+
+def with_sizes(files: DataFrame) -> DataFrame:
+    """A listing, or a table of files, with ``n_bytes``."""
+    return files if "n_bytes" in files.columns else files.withColumn("n_bytes", F.octet_length("body").cast("long"))
+
+
+def with_bodies(files: DataFrame) -> DataFrame:
+    """A listing, or a table of files, with ``body``. Filter a listing first, so that less is read."""
+    if "body" in files.columns:
+        return files
+    cost = files.agg(F.sum(F.col("n_bytes") + _OPEN_COST_BYTES)).first()[0] or 0
+    n_tasks = max(files.sparkSession.sparkContext.defaultParallelism, math.ceil(cost / _TASK_BYTES))
+    schema = files.withColumn("body", F.lit(None).cast("binary")).schema
+    return map_batches(files.repartition(n_tasks, "path"), _read_files, schema)
+
+
+def _entries(found: list[fs.FileInfo], prefix_length: int) -> pa.Table:
+    rows = [(entry.path[prefix_length:], entry.mtime, entry.size, entry.type == fs.FileType.Directory) for entry in found]
+    return pa.Table.from_struct_array(pa.array(rows, pa.struct(_ENTRY)))
+
+
+def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, top = open_location(root)
+    for batch in batches:
+        for folder in batch["path"].to_pylist():
+            found = system.get_file_info(fs.FileSelector(f"{top}/{folder}".rstrip("/")))
+            usable = [entry for entry in found if entry.type in (fs.FileType.File, fs.FileType.Directory)]
+            yield from _entries(usable, len(top) + 1).to_batches()
+
+
+def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        systems = {root: open_location(root) for root in batch["root"].unique().to_pylist()}
+        bodies, n_bytes = [], 0
+        for end, (root, path) in enumerate(zip(batch["root"].to_pylist(), batch["path"].to_pylist()), start=1):
+            system, top = systems[root]
+            with system.open_input_file(f"{top}/{path}") as stream:
+                bodies.append(stream.read())
+            n_bytes += len(bodies[-1])
+            if n_bytes >= _BATCH_BYTES or end == batch.num_rows:
+                yield batch[end - len(bodies) : end].append_column("body", pa.array(bodies, pa.binary()))
+                bodies, n_bytes = [], 0

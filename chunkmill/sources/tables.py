@@ -1,0 +1,79 @@
+"""The input tables: ``<folder>/<name>.parquet``, each a file or a folder of files."""
+
+from __future__ import annotations
+
+import math
+import re
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+
+from chunkmill.schema import DEFAULT_INDEX, SOURCE_FIELDS
+from chunkmill.storage import files
+
+_SOURCE_COLUMNS = ", ".join(f"{name} string" for name in SOURCE_FIELDS)
+_CHUNK_COLUMNS = ", ".join(f"{column.name} {column.dataType.simpleString()}" for column in DEFAULT_INDEX.schema)
+
+# The first column of each table identifies its rows.
+SCHEMAS = {
+    "search_results": f"row_id long, source_file string, {_SOURCE_COLUMNS}",
+    "shareholder_results": "row_id long, name string, results string",
+    "company_attributes": "row_id long, name string, category string, legal_status string",
+    "text_reports": "path string, body string",
+    "corpus_files": "path string, modified_at timestamp, body binary",
+    "snapshot_files": "path string, modified_at timestamp, body string",
+    "index_chunks": _CHUNK_COLUMNS,
+    "chunk_uploads": f"upload_id long, saved_at timestamp, {_CHUNK_COLUMNS}",
+    "search_queries": (
+        "query_id long, query_text string, embedding array<float>, "
+        "filter_title string, filter_link string, filter_language string, filter_filename string"
+    ),
+    "relevance_labels": "query_id long, id string, grade int",
+    "documents": "doc_id long, text string, lang string",
+    "pages": "page_id long, url string, html string",
+}
+
+INCREMENT_FILES_SETTING = "spark.chunkmill.filesPerIncrement"
+_ROW_GROUP_BYTES = 128 << 20
+_MIN_TASK_BYTES = 128 << 10
+
+
+def table_path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+
+
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table that heavy work per row will follow."""
+    return spread(read_table(spark, folder, name))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Share out a Parquet scan that has too few row groups to occupy the cores.
+
+    Any table large enough to need a cluster is returned as it is, without a shuffle.
+    """
+    spark, paths = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(paths) >= cores:
+        return scan
+    n_bytes = sum(files.size_of(spark, unquote(path)) for path in paths)
+    n_tasks = min(cores, math.ceil(n_bytes / _MIN_TASK_BYTES))
+    is_narrow = max(len(paths), n_bytes / _ROW_GROUP_BYTES) < n_tasks
+    return scan.repartition(n_tasks, scan.columns[0]) if is_narrow else scan
+
+
+def files_per_increment(spark: SparkSession) -> int:
+    """How many files a stream takes at a time: by default, enough to give every core a few."""
+    return int(spark.conf.get(INCREMENT_FILES_SETTING, str(4 * spark.sparkContext.defaultParallelism)))
+
+
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table as a stream that takes up its files as they land."""
+    # A stream's path has to be a folder or a glob; as a glob it also matches a single file.
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder.rstrip("/"))
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_increment(spark))
+    return reader.option("maxFileAge", "36500d").parquet(f"{literal}/{{{name}.parquet}}")

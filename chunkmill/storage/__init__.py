@@ -1,0 +1 @@
+"""What jobs write: the index, snapshots, reports and intermediate results."""

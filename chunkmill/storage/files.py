@@ -1,0 +1,58 @@
+"""Small control files on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries in ascending order; none if it is missing."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def publish(spark: SparkSession, path: str, body: bytes) -> None:
+    """Create a file that readers see either whole or not at all. An existing file is never replaced."""
+    system, location = _locate(spark, path)
+    _, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    stream = system.create(draft, False)
+    try:
+        stream.write(bytearray(body))
+    finally:
+        stream.close()
+    if system.exists(location) or not system.rename(draft, location):
+        raise FileExistsError(f"another writer has created {path}")
+
+
+def publish_json(spark: SparkSession, path: str, value: dict[str, Any]) -> None:
+    publish(spark, path, json.dumps(value, indent=1).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> dict[str, Any]:
+    system, location = _locate(spark, path)
+    stream = system.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()

@@ -1,0 +1,67 @@
+"""The search index: chunks keyed on ``id``, stored together with their field definitions."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chunkmill.functions.expressions import fingerprint
+from chunkmill.schema import DEFAULT_INDEX, IndexDefinition, IndexField
+from chunkmill.storage.keyed_table import KeyedTable
+
+
+class SearchIndex:
+    """The index stored under ``path``. Every change becomes visible at once, or not at all."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.table = KeyedTable(spark, path, key="id")
+
+    def exists(self) -> bool:
+        return self.table.exists()
+
+    def definition(self) -> IndexDefinition:
+        """The stored definition, or the default one while there is no index yet."""
+        return IndexDefinition.from_schema(self.table.current().schema) if self.exists() else DEFAULT_INDEX
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def reset(self, definition: IndexDefinition = DEFAULT_INDEX, recreate: bool = True) -> None:
+        """Make the index empty. With ``recreate`` off, an index that exists is left alone."""
+        if recreate or not self.exists():
+            self.replace(self.spark.range(0), definition)
+
+    def replace(self, chunks: DataFrame, definition: IndexDefinition = DEFAULT_INDEX) -> int:
+        """Recreate the index with only these chunks, one per id, and return their number."""
+        return self.table.replace(definition.conform(chunks))
+
+    def upsert(self, chunks: DataFrame) -> int:
+        """Add chunks, one per id, and return their number. A known id has its whole row replaced."""
+        return self.table.upsert(self.definition().conform(chunks))
+
+    def add_fields(self, fields: Iterable[IndexField]) -> None:
+        """Widen the definition. Existing rows hold null in the new fields and are not rewritten."""
+        self.table.widen(self.definition().with_fields(fields).schema)
+
+    def back_up(self, path: str) -> SearchIndex:
+        """Copy the index to ``path`` and check the copy against the original."""
+        backup, original = SearchIndex(self.spark, path), self.read()
+        backup.replace(original, self.definition())
+        if not _hold_same_rows(original, backup.read()):
+            raise OSError(f"the backup at {path} differs from the index at {self.table.path}")
+        return backup
+
+    def restore(self, backup: SearchIndex) -> int:
+        """Give this index the definition and rows of a backup."""
+        return self.replace(backup.read(), backup.definition())
+
+
+def _hold_same_rows(left: DataFrame, right: DataFrame) -> bool:
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(F.lit(sign).alias("sign"), fingerprint(rows.schema).alias("fingerprint"))
+
+    surplus, difference = signed(left, 1).union(signed(right, -1)).agg(F.sum("sign"), F.bit_xor("fingerprint")).first()
+    return not surplus and not difference

@@ -1,0 +1,160 @@
+"""A Parquet table that can be replaced or upserted by key while others read it.
+
+Plain Parquet has no MERGE, and rewriting a whole index for each small load would cost as much as
+building it. So every write goes to a new folder, and a numbered JSON file then lists the folders that
+make up the table, oldest first::
+
+    <path>/data/<random name>/part-*.parquet
+    <path>/versions/0000000003.json
+
+A key's rows are those of the newest folder that holds the key. A write that fails is never listed, so
+the previous version stays readable. One writer at a time is assumed, and nothing is ever deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
+from functools import reduce
+from typing import Any
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from chunkmill.storage import files
+from chunkmill.storage.scratch import broadcast_limit
+
+# Upserts are merged with each other once there are more of them than this.
+_MAX_PENDING_UPSERTS = 8
+# They are merged into the base once they are large and hold this share of its rows.
+_REWRITE_SHARE = 0.25
+_KEY_OVERHEAD_BYTES = 16
+
+
+@dataclass(frozen=True)
+class Part:
+    """The folder made by one write."""
+
+    folder: str
+    n_rows: int
+    key_bytes: int
+
+
+@dataclass(frozen=True)
+class Version:
+    number: int
+    schema: StructType
+    parts: tuple[Part, ...]
+    properties: Mapping[str, Any]
+
+
+class KeyedTable:
+    """The table stored under ``path``. Its ``key`` column is never null; a key may have several rows."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+
+    def exists(self) -> bool:
+        return self._last_number() > 0
+
+    def current(self) -> Version:
+        number = self._last_number()
+        if not number:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        listed = files.read_json(self.spark, self._version_file(number))
+        parts = tuple(Part(**part) for part in listed["parts"])
+        return Version(number, StructType.fromJson(listed["schema"]), parts, listed["properties"])
+
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of a version, by default the current one. Later writes do not affect the result."""
+        version = version or self.current()
+        return self._overlay(version.parts, version.schema)
+
+    def replace(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> int:
+        """Make ``rows`` the whole table, and return their number."""
+        part = self._write(rows)
+        self._commit(Version(self._last_number() + 1, rows.schema, (part,), properties or {}))
+        return part.n_rows
+
+    def upsert(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> int:
+        """Put ``rows`` in place of all stored rows with the same keys, and return their number."""
+        if not self.exists():
+            return self.replace(rows, properties)
+        before = self.current()
+        part = self._write(rows.select(before.schema.names))
+        parts = self._tidied([p for p in (*before.parts, part) if p.n_rows] or [part], before.schema)
+        self._commit(Version(before.number + 1, before.schema, parts, properties or before.properties))
+        return part.n_rows
+
+    def widen(self, schema: StructType) -> None:
+        """Adopt a schema with added columns. Stored rows read them as null and are not rewritten."""
+        before = self.current()
+        self._commit(Version(before.number + 1, schema, before.parts, before.properties))
+
+    def compact(self) -> None:
+        """Rewrite the table as one folder, so that reading it is a plain scan again."""
+        before = self.current()
+        if len(before.parts) > 1:
+            part = self._write(self.read(before))
+            self._commit(Version(before.number + 1, before.schema, (part,), before.properties))
+
+    def unused_folders(self) -> list[str]:
+        """Folders outside the current version, which may be removed once no job reads or writes them."""
+        used = {part.folder for part in self.current().parts}
+        data = f"{self.path}/data"
+        return [f"{data}/{name}" for name in files.names_in(self.spark, data) if name not in used]
+
+    def _overlay(self, parts: Sequence[Part], schema: StructType) -> DataFrame:
+        scans = [self.spark.read.schema(schema).parquet(f"{self.path}/data/{part.folder}") for part in parts]
+        if len(scans) == 1:
+            return scans[0]
+        aged = [scan.withColumn("_part", F.lit(number)) for number, scan in enumerate(scans)]
+        rewritten = (
+            reduce(DataFrame.union, aged[1:])
+            .groupBy(F.col(self.key).alias("_key"))
+            .agg(F.max("_part").alias("_newest"))
+        )
+        if self._keys_fit_broadcast(parts[1:]):
+            rewritten = F.broadcast(rewritten)
+        superseded = (F.col(self.key) == F.col("_key")) & (F.col("_part") < F.col("_newest"))
+        survivors = reduce(DataFrame.union, aged[:-1]).join(rewritten, superseded, "left_anti")
+        return survivors.drop("_part").union(scans[-1])
+
+    def _tidied(self, parts: Sequence[Part], schema: StructType) -> tuple[Part, ...]:
+        base, *upserts = parts
+        upserted_rows = sum(part.n_rows for part in upserts)
+        if upserted_rows > _REWRITE_SHARE * base.n_rows and not self._keys_fit_broadcast(upserts):
+            return (self._write(self._overlay(parts, schema)),)
+        if len(upserts) > _MAX_PENDING_UPSERTS:
+            return (base, self._write(self._overlay(upserts, schema)))
+        return tuple(parts)
+
+    def _keys_fit_broadcast(self, parts: Sequence[Part]) -> bool:
+        return sum(part.key_bytes for part in parts) <= broadcast_limit(self.spark)
+
+    def _write(self, rows: DataFrame) -> Part:
+        folder, written = uuid.uuid4().hex, Observation()
+        key_bytes = F.sum(F.octet_length(F.col(self.key).cast("string")) + _KEY_OVERHEAD_BYTES)
+        counted = rows.observe(written, F.count("*").alias("rows"), key_bytes.alias("key_bytes"))
+        counted.write.parquet(f"{self.path}/data/{folder}")
+        size = written.get
+        return Part(folder, size["rows"], size["key_bytes"] or 0)
+
+    def _commit(self, version: Version) -> None:
+        listed = {
+            "schema": version.schema.jsonValue(),
+            "parts": [asdict(part) for part in version.parts],
+            "properties": dict(version.properties),
+        }
+        files.publish_json(self.spark, self._version_file(version.number), listed)
+
+    def _last_number(self) -> int:
+        names = files.names_in(self.spark, f"{self.path}/versions")
+        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010d}.json"

@@ -1,0 +1,49 @@
+"""What a run tells its operator: skipped files, refused records and totals."""
+
+from __future__ import annotations
+
+import logging
+import time
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from chunkmill.storage import files
+
+logger = logging.getLogger("chunkmill")
+
+
+class Reports:
+    """A folder with one Parquet table per kind of problem, and one JSON file of totals per run."""
+
+    def __init__(self, spark: SparkSession, folder: str, increment: int | None = None):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self._partition = "" if increment is None else f"/increment={increment}"
+
+    def for_increment(self, increment: int) -> Reports:
+        """Reports of one increment of a stream. A replay replaces them rather than adding to them."""
+        return Reports(self.spark, self.folder, increment)
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}{self._partition}"
+
+    def problems(self, name: str, rows: DataFrame) -> int:
+        """Store the rows that were set aside for one reason, warn if there are any, and count them."""
+        written = Observation()
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(self.path(name), mode="overwrite")
+        n_rows = written.get["rows"]
+        if n_rows:
+            logger.warning("%d %s, listed in %s", n_rows, name.replace("_", " "), self.path(name))
+        return n_rows
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(name))
+
+    def totals(self, **figures: float | None) -> None:
+        logger.info("totals: %s", figures)
+        files.publish_json(self.spark, f"{self.path('totals')}/{time.time_ns()}.json", figures)
+
+    def last_totals(self) -> dict[str, float | None]:
+        names = [name for name in files.names_in(self.spark, self.path("totals")) if name.endswith(".json")]
+        return files.read_json(self.spark, f"{self.path('totals')}/{names[-1]}")

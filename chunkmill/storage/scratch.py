@@ -1,0 +1,104 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive lost executors."""
+
+from __future__ import annotations
+
+import math
+import tempfile
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+BROADCAST_LIMIT_SETTING = "spark.chunkmill.broadcastBytes"
+DEFAULT_BROADCAST_LIMIT = 64 << 20
+_TASK_BYTES = 32 << 20
+_SLOT_BYTES = 8
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``; only a local session may do without one."""
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
+    if not root:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+        root = tempfile.mkdtemp(prefix="chunkmill-")
+    if not in_use:
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_root(spark)}/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+
+
+def staged(rows: DataFrame, label: str) -> DataFrame:
+    """Compute wide rows once, as Parquet, so that later steps read only the columns they need."""
+    return write_table(rows, new_folder(rows.sparkSession, label))
+
+
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write a Parquet table, replacing an earlier one, and return it as stored."""
+    rows.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def pinned(rows: DataFrame) -> DataFrame:
+    """Compute rows once, as a reliable checkpoint."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes, uncompressed, that any job copies to every executor."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+@dataclass(frozen=True)
+class Measured:
+    """Checkpointed rows with their counted size, for decisions that must not rest on an estimate."""
+
+    rows: DataFrame
+    n_rows: int
+    n_bytes: int
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.n_bytes <= broadcast_limit(self.rows.sparkSession)
+
+    @property
+    def n_tasks(self) -> int:
+        """Enough partitions to use every core and to keep each task's share small."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return max(cores, math.ceil(self.n_bytes / _TASK_BYTES))
+
+
+def measured(rows: DataFrame | Measured) -> Measured:
+    """Checkpoint rows and count their size in the same pass."""
+    if isinstance(rows, Measured):
+        return rows
+    size = Observation()
+    row_bytes = sum(_value_bytes(rows[column.name], column.dataType) for column in rows.schema)
+    stored = pinned(rows.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")))
+    counted = size.get
+    return Measured(stored, counted["rows"], counted["bytes"] or 0)
+
+
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    slot = F.lit(_SLOT_BYTES).cast("long")
+    if isinstance(data_type, (StringType, BinaryType)):
+        payload = F.octet_length(value)
+    elif isinstance(data_type, StructType):
+        payload = sum(_value_bytes(value[member.name], member.dataType) for member in data_type)
+    elif isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        payload = F.array_size(value) * slot
+    elif isinstance(data_type, ArrayType):
+        payload = F.aggregate(value, slot, lambda total, item: total + _value_bytes(item, data_type.elementType))
+    else:
+        return slot
+    return slot + F.coalesce(payload, F.lit(0))

@@ -1,0 +1,88 @@
+"""Saving chunks as a folder of JSON files, so that a later run need not chunk or embed again."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from chunkmill.functions.json_records import record_text
+from chunkmill.operators.uploads import checked
+from chunkmill.schema import DEFAULT_INDEX, IndexDefinition
+from chunkmill.session import map_batches
+from chunkmill.sources.snapshots import JSON, JSONL
+from chunkmill.storage import files
+
+_MANIFEST = "_snapshot"
+# These keep every file small enough for a reader that takes it whole.
+_RECORDS_PER_FILE = 5_000
+# The CSV writer is the only one whose extension can be chosen. JSON text never holds a raw control
+# character, so with these options it writes each value verbatim on a line of its own.
+_VERBATIM = {"sep": "\x01", "quote": "", "escape": "", "lineSep": "\n"}
+
+
+class UnfinishedSnapshotError(RuntimeError):
+    """Raised for a snapshot whose writing never completed."""
+
+
+class Snapshot:
+    """The snapshot in ``folder``: ``.json`` files of one array each, or ``.jsonl`` files."""
+
+    def __init__(self, spark: SparkSession, folder: str, layout: str, definition: IndexDefinition = DEFAULT_INDEX):
+        if layout not in (JSON, JSONL):
+            raise ValueError(f"the layout must be {JSON!r} or {JSONL!r}, not {layout!r}")
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.layout = layout
+        self.definition = definition
+
+    def write(self, chunks: DataFrame, index_ready: bool = False) -> int:
+        """Replace the snapshot with the chunks' index fields, without a shuffle, and return their number.
+
+        With ``index_ready`` the caller vouches that ids are unique, and an invalid chunk fails the
+        write. Such a snapshot can later be loaded as it is.
+        """
+        foreign = [name for name in files.names_in(self.spark, self.folder) if not name.startswith(("part-", "_", "."))]
+        if foreign:
+            raise FileExistsError(f"{self.folder} holds {foreign[0]}, so it is not a snapshot to be replaced")
+        written = Observation()
+        fields = checked(chunks, self.definition) if index_ready else self.definition.conform(chunks)
+        lines = fields.select(record_text(self.definition).alias("text")).observe(written, F.count("*").alias("rows"))
+        texts, per_file = (lines, _RECORDS_PER_FILE) if self.layout == JSONL else (map_batches(lines, _as_arrays, "text string"), 1)
+        writer = texts.write.options(extension=self.layout, maxRecordsPerFile=per_file, **_VERBATIM)
+        writer.csv(self.folder, mode="overwrite")
+        n_records = written.get["rows"]
+        manifest = {"layout": self.layout, "n_records": n_records, "index_ready": index_ready}
+        files.publish_json(self.spark, f"{self.folder}/{_MANIFEST}", manifest)
+        return n_records
+
+    def read(self) -> DataFrame:
+        """The chunks that ``write`` saved. Any damage fails the read."""
+        self.require_finished()
+        reader = self.spark.read.schema(self.definition.schema).option("pathGlobFilter", f"*.{self.layout}")
+        return reader.json(self.folder, mode="FAILFAST", multiLine=self.layout == JSON, recursiveFileLookup=True)
+
+    def is_index_ready(self) -> bool:
+        path = f"{self.folder}/{_MANIFEST}"
+        manifest = files.read_json(self.spark, path) if files.exists(self.spark, path) else {}
+        return manifest.get("layout") == self.layout and manifest["index_ready"]
+
+    def require_finished(self) -> None:
+        """Refuse a missing snapshot, and one that a Spark job began but did not complete."""
+        names = files.names_in(self.spark, self.folder)
+        if not names:
+            raise FileNotFoundError(f"there is no snapshot at {self.folder}")
+        was_begun = any(name.startswith(("part-", "_temporary")) for name in names)
+        if was_begun and _MANIFEST not in names and "_SUCCESS" not in names:
+            raise UnfinishedSnapshotError(f"the snapshot at {self.folder} was never completed")
+
+
+def _as_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _RECORDS_PER_FILE):
+            records = batch["text"][start : start + _RECORDS_PER_FILE]
+            joined = pc.binary_join(pa.ListArray.from_arrays([0, len(records)], records), ",")
+            yield pa.record_batch({"text": pc.binary_join_element_wise("[", joined, "]", "")})
