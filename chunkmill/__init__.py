@@ -1,3 +1,9 @@
-"""Prepare, chunk, embed, index and search document collections with Spark."""
+"""Prepare, chunk, embed, index and search document collections with Spark.
+
+Each module holds the steps of one stage, as functions of DataFrames, followed by the jobs built from
+them. A job takes ``(spark, data_dir)``, where ``data_dir`` holds the input tables, and returns a
+DataFrame. Jobs that store something also take ``output_dir``; without it they write to a new folder
+under ``spark.checkpoint.dir``.
+"""
 
 __version__ = "0.1.0"

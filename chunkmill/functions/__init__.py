@@ -1 +1 @@
-"""Column expressions: each takes Columns and returns a Column."""
+"""Column expressions for text and vectors."""

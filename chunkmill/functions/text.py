@@ -1,28 +1,24 @@
-"""White space, validity, lookup keys and search terms."""
+"""The rules for text: white space, valid cells, lookup keys, search terms and HTML.
+
+All of them are built from Spark's own string functions, so the text never leaves the JVM. Loops in the
+patterns are possessive, which keeps matching linear and off the stack however long a page is.
+"""
 
 from __future__ import annotations
 
-import re
+import html
+import json
+import string
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chunkmill.functions.expressions import bind
-
-# The 29 white space characters: Unicode White_Space and the separators U+001C to U+001F.
-WHITESPACE = (
-    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0 "
-    "           "
-    "    　"
-)
-# The same characters, and all others, for Java regular expressions.
+# White space is the 29 characters of Unicode White_Space and the separators U+001C to U+001F.
+WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 NON_SPACE = r"[^\p{IsWhite_Space}\x1c-\x1f]"
 
-# A search term is a run of letters and numbers, in Java's and in Python's notation.
-_TERM = r"[\p{L}\p{N}]++"
-_PYTHON_TERM = re.compile(r"[^\W_]+")
-
 
 def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITESPACE))
@@ -35,26 +31,19 @@ def collapse_whitespace(text: Column) -> Column:
 
 
 def plain_text(body: Column) -> Column:
-    """A text file's content: line ends become LF and the ends are stripped."""
+    """The content of a text file: line ends become LF and the ends are stripped."""
     line_feed = F.lit("\n")
     return strip(F.replace(F.replace(body, F.lit("\r\n"), line_feed), F.lit("\r"), line_feed))
 
 
-def is_blank(value: Column) -> Column:
-    return value.rlike(rf"\A{SPACE}*+\z")
-
-
-def is_valid(value: Column) -> Column:
+def is_valid(cell: Column) -> Column:
     """False for null, for blank text and for 'nan' in any case, which exports write for a gap."""
-    return value.isNotNull() & ~value.rlike(rf"\A{SPACE}*+(?i:nan)?+{SPACE}*+\z")
-
-
-def valid_or_null(value: Column) -> Column:
-    return F.when(is_valid(value), value)
+    return cell.isNotNull() & ~cell.rlike(rf"\A{SPACE}*+(?i:nan)?+{SPACE}*+\z")
 
 
-def has_text(value: Column) -> Column:
-    return F.coalesce(value != "", F.lit(False))
+def valid_or_null(cell: Column) -> Column:
+    """A valid cell exactly as written, else null."""
+    return F.when(is_valid(cell), cell)
 
 
 def name_key(name: Column) -> Column:
@@ -63,26 +52,78 @@ def name_key(name: Column) -> Column:
 
 
 def terms(text: Column) -> Column:
-    """The search terms of a text in order, repeats included; none for null."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_TERM), 0)
-
-
-def term_counts(words: Column) -> Column:
-    """``array<struct<term, tf>>`` from an array of terms, counted inside the row with no shuffle."""
-
-    def runs(ordered: Column) -> Column:
-        ends = F.array_compact(
-            F.transform(ordered, lambda word, i: F.when(~word.eqNullSafe(F.get(ordered, i + 1)), i + 1))
+    """The search terms of a text, which are its lower-cased runs of letters and numbers; none for null."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|(?!["'])))*+"""
+_MARKUP = "|".join(
+    [
+        # A script or style with its body, which runs to the end of the page if it is never closed.
+        *(
+            rf"(?i:{name}(?=[\s/>]){_ATTRIBUTES}(?<!/)>(?:[^<]++|<(?!/{name}[\s/>]))*+(?:<[^>]*+>?)?+)"
+            for name in ("script", "style")
+        ),
+        rf"[A-Za-z]{_ATTRIBUTES}>",  # a start tag
+        r"!--(?:-?>|(?:[^-]++|-(?!-!?>))*+--!?>)",  # a comment
+        r"(?:[/?]|!(?!--|\[CDATA\[))[^>]*+>",  # an end tag, a processing instruction or a declaration
+    ]
+)
+# After any markup: a CDATA section, or markup that never ends, or the text up to the next '<'.
+_NEXT_RUN = rf"(?s)\G(?:<(?:{_MARKUP}))*+(<!\[CDATA\[.*?\]\]>|<[A-Za-z/!?].*|<?[^<]*)"
+_REFERENCE_OR_TEXT = r"[^&]+|&#[0-9]+;?|&#[xX]\p{XDigit}+;?|&\p{Alnum}*;?"
+
+# Spark searches a map from its start, so the named references are grouped by their first letter.
+_NAMED_REFERENCES = json.dumps(
+    {
+        letter: {f"&{name}": text for name, text in html5.items() if name.startswith(letter)}
+        for letter in string.ascii_letters
+    }
+)
+# The old names that count even without a semicolon, longest first.
+_OLD_REFERENCES = {f"&{name}": html5[name] for name in sorted(html5, key=len, reverse=True) if ";" not in name}
+# HTML reads the numbers 128 to 159 as Windows-1252 characters.
+_WINDOWS_CHARACTERS = "".join(html.unescape(f"&#{number};") for number in range(128, 160))
+
+
+def visible_text(page: Column) -> Column:
+    """The text of an HTML page or fragment, on one line.
+
+    Tags, comments, declarations, scripts and styles vanish and leave no separator. Character references
+    are decoded once and never become markup. No input fails: what cannot be read as markup stays as text.
+    """
+
+    def text_of(run: Column) -> Column:
+        parts = F.regexp_extract_all(run, F.lit(_REFERENCE_OR_TEXT), 0)
+        is_cdata = run.startswith("<![CDATA[") & run.endswith("]]>")
+        return (
+            F.when(is_cdata, F.regexp_extract(run, r"(?s)CDATA\[(.*)\]\]>", 1))
+            .when(run.contains("&"), F.array_join(F.transform(parts, _decode_reference), ""))
+            .otherwise(run)
         )
-        return bind(ends, lambda stops: F.transform(stops, lambda stop, run: counted(ordered, stops, stop, run)))
-
-    def counted(ordered: Column, stops: Column, stop: Column, run: Column) -> Column:
-        start = F.coalesce(F.get(stops, run - 1), F.lit(0))
-        return F.struct(F.get(ordered, stop - 1).alias("term"), (stop - start).alias("tf"))
-
-    return bind(F.sort_array(words), runs)
-
 
-def split_terms(text: str) -> list[str]:
-    """``terms`` for embedders, which are handed Python strings."""
-    return _PYTHON_TERM.findall(text.lower())
+    runs = F.regexp_extract_all(page, F.lit(_NEXT_RUN), 1)
+    return collapse_whitespace(F.array_join(F.transform(runs, text_of), ""))
+
+
+def _decode_reference(part: Column) -> Column:
+    """What a character reference stands for under the rules of HTML5. Any other text stays as it is."""
+    hex_digits = F.regexp_extract(part, r"(?i)x0*(\p{XDigit}{1,6});?\z", 1)
+    number = F.coalesce(F.btrim(part, F.lit("&#;")).try_cast("int"), F.conv(hex_digits, 16, 10).cast("int"))
+    as_utf32 = F.unhex(F.format_string("0000FEFF%08X", number))
+    numbered = (
+        F.when(number.between(128, 159), F.substring(F.lit(_WINDOWS_CHARACTERS), number - 127, 1))
+        .when(number.between(1, 0xD7FF) | number.between(0xE000, 0x10FFFF), F.decode(as_utf32, "UTF-32"))
+        .otherwise("\N{REPLACEMENT CHARACTER}")
+    )
+
+    # Catalyst folds these two JSON literals into constant maps before the job starts.
+    names = F.from_json(F.lit(_NAMED_REFERENCES), "map<string,map<string,string>>")
+    old_names = F.from_json(F.lit(json.dumps(_OLD_REFERENCES)), "map<string,string>")
+    old_name = F.regexp_extract(part, "|".join(_OLD_REFERENCES), 0)
+    named = F.coalesce(
+        F.try_element_at(F.try_element_at(names, F.substring(part, 2, 1)), part),
+        F.replace(part, old_name, F.try_element_at(old_names, old_name)),
+        part,
+    )
+    return F.when(part.startswith("&#"), numbered).when(part.startswith("&"), named).otherwise(part)

@@ -1,62 +1,93 @@
-"""Checks on embedding columns, and conversions between Arrow vectors and matrices inside tasks."""
+"""Checks on embedding columns, and the matrix arithmetic that tasks do on them."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
+from chunkmill.schema import EMBEDDING_DIMENSIONS
 
-def _holds(vector: Column, value: float) -> Column:
-    """True if the vector holds the value; otherwise null if it holds a null, else false."""
-    return F.array_contains(vector, F.lit(value).cast("float"))
-
-
-def has_null(vector: Column) -> Column:
-    return vector.isNotNull() & has_bad_value(vector) & F.exists(vector, lambda value: value.isNull())
+PARTIAL_SUMS = "position long, vector binary"
 
 
 def has_bad_value(vector: Column) -> Column:
     """Whether an element is null, NaN or infinite; false without a vector."""
-    found = _holds(vector, math.nan) | _holds(vector, math.inf) | _holds(vector, -math.inf)
-    return vector.isNotNull() & F.coalesce(found, F.lit(True))
+    # array_contains is compiled, unlike a lambda, and answers null if it finds nothing but meets a null.
+    nan, high, low = (F.array_contains(vector, F.lit(x).cast("float")) for x in (math.nan, math.inf, -math.inf))
+    return F.coalesce(nan | high | low, vector.isNotNull())
 
 
-def is_usable(vector: Column, dimensions: int) -> Column:
+def is_usable(vector: Column, dimensions: int = EMBEDDING_DIMENSIONS) -> Column:
     """Whether a cosine can be taken: the right width, all values finite and not all zero."""
     is_zero = (F.array_max(vector) == 0) & (F.array_min(vector) == 0)
-    return vector.isNotNull() & (F.size(vector) == dimensions) & ~has_bad_value(vector) & ~is_zero
+    return F.array_size(vector).eqNullSafe(dimensions) & ~has_bad_value(vector) & ~is_zero
 
 
 def l1_norm(vector: Column) -> Column:
-    """The sum of the finite absolute values: one number by which to recognise a long vector."""
-    finite = F.when(has_bad_value(vector), F.filter(vector, lambda x: F.abs(x) < math.inf)).otherwise(vector)
-    return F.aggregate(F.array_remove(finite, F.lit(0).cast("float")), F.lit(0.0), lambda sum_, x: sum_ + F.abs(x))
+    """The sum of the finite absolute values: one number by which a report can show a long vector."""
+    return F.aggregate(
+        F.array_remove(vector, F.lit(0).cast("float")),
+        F.lit(0.0),
+        lambda total, x: F.when(F.abs(x) < math.inf, total + F.abs(x)).otherwise(total),
+    )
+
+
+@F.arrow_udf(DoubleType())
+def cosine(left: pa.Array, right: pa.Array) -> pa.Array:
+    """The cosine of two vectors; null unless both are finite, not zero and equally wide."""
+    cosines = np.full(len(left), np.nan)
+    with np.errstate(all="ignore"):
+        for row, (a, b) in enumerate(zip(left.to_numpy(False), right.to_numpy(False))):
+            if a is not None and b is not None and len(a) == len(b):
+                a, b = a.astype(np.float64), b.astype(np.float64)
+                cosines[row] = a @ b / np.sqrt((a @ a) * (b @ b))
+    return pa.array(cosines, mask=~np.isfinite(cosines))
+
+
+def pack(matrix: np.ndarray) -> pa.Array:
+    """Rows as little-endian 32-bit floats. Spark shuffles and stores these far faster than arrays."""
+    return pa.array([row.tobytes() for row in matrix.astype("<f4", copy=False)], pa.binary())
 
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    """One row per vector, from non-null lists of that width or from what ``to_bytes`` made."""
+def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One row per vector, from equally wide lists or from what ``pack`` made."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
-    if pa.types.is_binary(vectors.type) or pa.types.is_large_binary(vectors.type):
-        return np.frombuffer(b"".join(vectors.to_pylist()), "<f4").reshape(-1, dimensions)
-    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, dimensions)
-
-
-def to_lists(matrix: np.ndarray) -> pa.Array:
-    n_rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
-
-
-def to_bytes(matrix: np.ndarray) -> pa.Array:
-    """Rows as little-endian 32-bit floats. Spark moves these many times faster than arrays."""
-    return pa.array([row.tobytes() for row in matrix.astype("<f4", copy=False)], pa.binary())
+    if pa.types.is_nested(vectors.type):
+        values = vectors.flatten().to_numpy(zero_copy_only=False)
+    else:
+        values = np.frombuffer(b"".join(vectors.to_pylist()), "<f4")
+    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
 def unit_rows(matrix: np.ndarray, dtype: type = np.float64) -> np.ndarray:
     """A copy with each row scaled to length 1; zero rows stay zero."""
     lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64))
     return (matrix / np.where(lengths > 0, lengths, 1.0)[:, None]).astype(dtype, copy=False)
+
+
+def sum_partial_matrices(partial_sums: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    """Add up the rows of a model-sized matrix that the tasks of a training pass emit as ``PARTIAL_SUMS``.
+
+    Executors do the adding, each for its share of the positions, so the driver receives every row of the
+    matrix once, however many tasks there were.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for position, row in zip(batch["position"].to_pylist(), to_matrix(batch["vector"])):
+                totals[position] = totals.get(position, 0) + row.astype(np.float64)
+        if totals:
+            yield pa.record_batch({"position": list(totals), "vector": pack(np.stack(list(totals.values())))})
+
+    summed = partial_sums.repartition("position").mapInArrow(add_up, PARTIAL_SUMS).toArrow()
+    matrix = np.zeros(shape, np.float32)
+    matrix[summed["position"].to_numpy()] = to_matrix(summed["vector"]).reshape(len(summed), shape[1])
+    return matrix

@@ -1 +1 @@
-"""DataFrame transformations that prepare, chunk, embed, check and deliver documents."""
+"""The stages between source rows and search results, each with its jobs."""

@@ -1,7 +1,6 @@
-"""Sending the upload queue to an outside receiver in batches, with a stored outcome for every row.
+"""Sending the upload queue to an outside receiver in batches, with an outcome on record for every row.
 
-Spark may run a task twice, so delivery is at least once and a receiver has to be idempotent. Batches
-are sent in parallel; deliver ``uploads.winners`` if the receiver must end with each id's last version.
+Spark may run a task again, so a batch can arrive twice. Receivers must treat a repeated id as an upsert.
 """
 
 from __future__ import annotations
@@ -9,127 +8,159 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkmill.models.retry import RetryPolicy
-from chunkmill.operators.ordering import with_batches
-from chunkmill.operators.uploads import QUEUE_ORDER, once_each
-from chunkmill.schema import DEFAULT_INDEX, MAX_CONTENT_BYTES, UPLOAD_BATCH_SIZE, IndexDefinition
-from chunkmill.session import ship_package
-from chunkmill.storage.keyed_table import KeyedTable
-from chunkmill.storage.reports import Reports
+from chunkmill.cluster import new_folder, number_rows
+from chunkmill.remote import Retry, Service
+from chunkmill.schema import CHUNK_UPLOADS, EMBEDDING_DIMENSIONS, INDEX, MAX_CONTENT_BYTES, UPLOAD_BATCH_SIZE
+from chunkmill.sources.keyed_table import KeyedTable
 
-# Takes a batch's number and index fields, and says per row whether it is accepted; raises if the call fails.
+# A receiver takes a batch's number and its index fields, and tells for each row whether it accepted it.
 Receiver = Callable[[int, pa.Table], Sequence[bool]]
 
-DELIVERED, REJECTED, FAILED = "delivered", "rejected", "failed"
-_STATUS_SCHEMA = "upload_id long, id string, batch_no long, attempts int, status string, waited_seconds double, error string"
-
-
-def batch_assignments(uploads: DataFrame, batch_size: int = UPLOAD_BATCH_SIZE) -> DataFrame:
-    """``batch_no`` and ``slot`` for each distinct ``upload_id`` and its ``id``."""
-    return with_batches(uploads.select("upload_id", "id").distinct(), QUEUE_ORDER, batch_size)
-
-
-class Delivery:
-    """One delivery, whose status table under ``path`` lets a later run finish it."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        reports: Reports,
-        retry: RetryPolicy = RetryPolicy(),
-        definition: IndexDefinition = DEFAULT_INDEX,
-    ):
-        self._table = KeyedTable(spark, path, key="upload_id")
-        self._reports = reports
-        self._retry = retry
-        self._definition = definition
-
-    def statuses(self) -> DataFrame:
-        """The stored outcome of each upload. Reading it sends nothing."""
-        return self._table.read()
-
-    def start(self, uploads: DataFrame, receiver: Receiver, batch_size: int = UPLOAD_BATCH_SIZE) -> DataFrame:
-        """Send the whole queue. A batch that fails every attempt does not stop the others."""
-        plan = batch_assignments(uploads, batch_size).select("upload_id", "batch_no")
-        self._table.replace(self._send(uploads, plan, receiver).withColumn("run_no", F.lit(1)))
-        return self._reported()
-
-    def resume(self, uploads: DataFrame, receiver: Receiver) -> DataFrame:
-        """Send again, unchanged, the batches that never got through. Attempts and waits add up."""
-        failed = self.statuses().where(F.col("status") == FAILED)
-        so_far = failed.select("upload_id", F.struct("attempts", "waited_seconds", "run_no").alias("earlier"))
-        resent = self._send(uploads, failed.select("upload_id", "batch_no"), receiver).join(so_far, "upload_id")
-        sums = {name: F.col(name) + F.col(f"earlier.{name}") for name in ("attempts", "waited_seconds")}
-        self._table.upsert(resent.withColumns(sums | {"run_no": F.col("earlier.run_no") + 1}))
-        return self._reported()
-
-    def _send(self, uploads: DataFrame, plan: DataFrame, receiver: Receiver) -> DataFrame:
-        spark, fields, retry = uploads.sparkSession, self._definition.names, self._retry
-
-        def send(batch: pa.Table) -> pa.Table:
-            return _send_batch(batch.sort_by("upload_id"), fields, receiver, retry)
-
-        ship_package(spark)
-        batches = once_each(uploads.select("upload_id", *fields).join(plan, "upload_id"))
-        # Time goes into waiting rather than bytes, so partitions must not be merged for being small.
-        n_tasks = getattr(receiver, "max_tasks", None) or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return batches.repartition(n_tasks, "batch_no").groupBy("batch_no").applyInArrow(send, _STATUS_SCHEMA)
-
-    def _reported(self) -> DataFrame:
-        statuses = self.statuses()
-        self._reports.problems("undelivered_uploads", statuses.where(F.col("status") != DELIVERED))
-        return statuses
-
-
-def _send_batch(batch: pa.Table, fields: Sequence[str], receiver: Receiver, retry: RetryPolicy) -> pa.Table:
-    batch_no, n_rows = batch["batch_no"][0].as_py(), batch.num_rows
-    outcome = retry.run(partial(receiver, batch_no, batch.select(fields)), seed=batch_no)
-    if not outcome.error and len(outcome.value) != n_rows:
-        raise ValueError(f"the receiver answered for {len(outcome.value)} of the {n_rows} rows of batch {batch_no}")
-    statuses = [FAILED] * n_rows if outcome.error else [DELIVERED if taken else REJECTED for taken in outcome.value]
-    return pa.table(
-        {
-            **{name: batch[name] for name in ("upload_id", "id", "batch_no")},
-            "attempts": pa.array([outcome.attempts] * n_rows, pa.int32()),
-            "status": pa.array(statuses, pa.string()),
-            "waited_seconds": pa.array([outcome.waited_seconds] * n_rows, pa.float64()),
-            "error": pa.array([outcome.error and repr(outcome.error)] * n_rows, pa.string()),
-        }
-    )
+# A row that was not delivered keeps its ``chunk``, so that it can be examined or resent without the queue.
+STATUSES = (
+    "upload_id long, id string, batch_no long, run_no int, attempts int, status string, "
+    f"waited_seconds double, error string, chunk {INDEX.simpleString()}"
+)
+RECORD_WAITS_ONLY = Retry(sleep=lambda seconds: None)
+
+
+@dataclass(frozen=True)
+class HostedIndex:
+    """A receiver that sends ``{value: [record]}`` to a service and reads ``{value: [{key, status}]}``."""
+
+    service: Service
+
+    def __call__(self, batch_no: int, chunks: pa.Table) -> list[bool]:
+        records = [{name: value for name, value in row.items() if value is not None} for row in chunks.to_pylist()]
+        accepted = {result["key"] for result in self.service({"value": records})["value"] if result["status"]}
+        return [record.get("id") in accepted for record in records]
 
 
 @dataclass
 class RehearsalReceiver:
-    """Stands in for a service, to try a delivery out: it applies the index's rules and keeps nothing.
+    """Applies the index's rules and keeps nothing, for rehearsing a delivery.
 
-    ``outages`` gives, for a batch number, how many calls fail before one gets through.
+    If ``unreliable``, it fails each batch a different number of times first, one in seven beyond all retries.
     """
 
-    outages: Callable[[int], int] | None = None
-    definition: IndexDefinition = DEFAULT_INDEX
-    _calls: Counter[int] = field(default_factory=Counter, init=False)
+    unreliable: bool = False
+    calls: Counter = field(default_factory=Counter)
 
     def __call__(self, batch_no: int, chunks: pa.Table) -> list[bool]:
-        self._calls[batch_no] += 1
-        if self.outages and self._calls[batch_no] <= self.outages(batch_no):
-            raise ConnectionError(f"rehearsed outage on batch {batch_no}")
-        sizes = pc.binary_length(chunks["content"]).fill_null(0).to_pylist()
+        self.calls[batch_no] += 1
+        if self.unreliable and self.calls[batch_no] <= (batch_no + 5) % 7:
+            raise ConnectionError(f"call {self.calls[batch_no]} for batch {batch_no} did not get through")
+        rows = zip(chunks["id"].to_pylist(), chunks["content"].to_pylist(), chunks["embedding"].to_numpy())
         return [
-            bool(key) and size <= MAX_CONTENT_BYTES and self._takes_vector(vector)
-            for key, size, vector in zip(chunks["id"].to_pylist(), sizes, chunks["embedding"])
+            bool(key)
+            and len((content or "").encode()) <= MAX_CONTENT_BYTES
+            and (vector is None or (len(vector) == EMBEDDING_DIMENSIONS and bool(np.isfinite(vector).all())))
+            for key, content, vector in rows
         ]
 
-    def _takes_vector(self, vector: pa.ListScalar) -> bool:
-        if not vector.is_valid:
-            return True
-        values = vector.values.to_numpy(zero_copy_only=False)
-        return len(values) == self.definition.dimensions and bool(np.isfinite(values).all())
+
+def in_batches(uploads: DataFrame, batch_size: int = UPLOAD_BATCH_SIZE) -> DataFrame:
+    """Each upload once, with its ``batch_no`` and ``slot`` by ascending ``upload_id``. Only ids are sorted."""
+    if batch_size < 1:
+        raise ValueError(f"the batch size must be positive, not {batch_size}")
+    numbered = number_rows(uploads.select("upload_id").distinct().orderBy("upload_id"), "place")
+    places = numbered.select(
+        "upload_id",
+        F.floor(F.col("place") / batch_size).alias("batch_no"),
+        (F.col("place") % batch_size).cast("int").alias("slot"),
+    )
+    return uploads.dropDuplicates(["upload_id"]).join(places, "upload_id")
+
+
+def send_batches(queued: DataFrame, receiver: Receiver, retry: Retry, output_dir: str) -> DataFrame:
+    """Send each batch from a task, merge the outcomes into the status table and return that table.
+
+    ``queued`` has ``upload_id``, ``batch_no``, the index fields, and ``run_no`` and ``attempts`` so far.
+    """
+
+    def send(batch: pa.Table) -> pa.Table:
+        batch = batch.sort_by("upload_id")
+        chunks, n_rows = batch.select(INDEX.names), batch.num_rows
+
+        def call() -> np.ndarray:
+            return np.asarray(receiver(batch["batch_no"][0].as_py(), chunks), bool).reshape(n_rows)
+
+        outcome = retry.attempt(call)
+        failed = outcome.error is not None
+        accepted = np.zeros(n_rows, bool) if failed else outcome.value
+        return pa.table(
+            {
+                "upload_id": batch["upload_id"],
+                "id": batch["id"],
+                "batch_no": batch["batch_no"],
+                "run_no": pa.array(batch["run_no"].to_numpy() + 1, pa.int32()),
+                "attempts": pa.array(batch["attempts"].to_numpy() + outcome.attempts, pa.int32()),
+                "status": np.where(accepted, "delivered", "failed" if failed else "rejected"),
+                "waited_seconds": np.full(n_rows, outcome.waited_seconds),
+                "error": pa.array([repr(outcome.error) if failed else None] * n_rows, pa.string()),
+                "chunk": chunks.to_struct_array().take(pa.array(np.arange(n_rows), mask=accepted)),
+            }
+        )
+
+    # Writing the outcomes is the one action that sends. Everything after it reads the stored table.
+    statuses = KeyedTable(queued.sparkSession, f"{output_dir}/statuses", STATUSES, key="upload_id")
+    statuses.upsert(queued.groupBy("batch_no").applyInArrow(send, STATUSES))
+    undelivered = statuses.read().where(F.col("status") != "delivered")
+    failures = undelivered.select("upload_id", "batch_no", "status", "error", "chunk.*")
+    failures.write.parquet(f"{output_dir}/failure_log", mode="overwrite")
+    return statuses.read()
+
+
+def assign_batches(spark: SparkSession, data_dir: str, batch_size: int = UPLOAD_BATCH_SIZE) -> DataFrame:
+    """Cut the upload queue into full batches and a last short one. Redelivered rows count once."""
+    uploads = spark.read.schema(CHUNK_UPLOADS).parquet(f"{data_dir}/chunk_uploads.parquet")
+    return in_batches(uploads.select("upload_id", "id"), batch_size)
+
+
+def deliver_batches(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    receiver: Receiver | None = None,
+    retry: Retry = Retry(),
+    batch_size: int = UPLOAD_BATCH_SIZE,
+) -> DataFrame:
+    """Send the whole queue. A batch that fails every attempt is recorded and doesn't stop the others.
+
+    Without a ``receiver`` this is a rehearsal against an unreliable one, with waits recorded, not slept.
+    """
+    output_dir = output_dir or new_folder(spark, "delivery")
+    if receiver is None:
+        receiver, retry = RehearsalReceiver(unreliable=True), RECORD_WAITS_ONLY
+    uploads = spark.read.schema(CHUNK_UPLOADS).parquet(f"{data_dir}/chunk_uploads.parquet").drop("saved_at")
+    queued = in_batches(uploads, batch_size).withColumns({"run_no": F.lit(0), "attempts": F.lit(0)})
+    statuses = send_batches(queued, receiver, retry, output_dir)
+    return statuses.select("upload_id", "id", "batch_no", "attempts", "status", "waited_seconds")
+
+
+def resume_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    receiver: Receiver | None = None,
+    retry: Retry = Retry(),
+) -> DataFrame:
+    """Resend the batches that the status table shows as failed, after a first delivery if there was none.
+
+    Without a ``receiver`` this is a rehearsal in which the receiver has recovered.
+    """
+    output_dir = output_dir or new_folder(spark, "delivery")
+    earlier = KeyedTable(spark, f"{output_dir}/statuses", STATUSES, key="upload_id")
+    if not earlier.exists():
+        deliver_batches(spark, data_dir, output_dir, receiver, retry)
+
+    failed = earlier.read().where(F.col("status") == "failed")
+    queued = failed.select("upload_id", "batch_no", "run_no", "attempts", "chunk.*")
+    statuses = send_batches(queued, receiver or RehearsalReceiver(), retry, output_dir)
+    return statuses.select("upload_id", "id", "batch_no", "run_no", "attempts", "status")

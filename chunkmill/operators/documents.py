@@ -1,90 +1,231 @@
-"""From source rows and text files to one table of numbered documents."""
+"""Turning source rows and text files into documents: cleaned, enriched, combined and numbered."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkmill.functions.expressions import with_computed
-from chunkmill.functions.html import html_to_text
-from chunkmill.functions.paths import file_name
-from chunkmill.functions.text import is_valid, plain_text, valid_or_null
-from chunkmill.operators.ordering import with_ordinal
-from chunkmill.schema import CONTENT_FIELDS, METADATA_FIELDS
+from chunkmill.cluster import new_folder, number_rows, spread
+from chunkmill.functions.text import (
+    NON_SPACE,
+    collapse_whitespace,
+    is_valid,
+    name_key,
+    plain_text,
+    valid_or_null,
+    visible_text,
+)
+from chunkmill.operators.enrichment import attach_lookup, shareholder_lookup
+from chunkmill.schema import (
+    CONTENT_FIELDS,
+    METADATA_FIELDS,
+    SEARCH_RESULTS,
+    SHAREHOLDER_RESULTS,
+    SOURCE_FIELDS,
+    TEXT_REPORTS,
+)
+from chunkmill.sources.corpus import CORPUS, read_records, route_files
+from chunkmill.sources.files import file_name, list_files
+
+# Reading order, which decides document numbers and which lookup row is last: in files, and in tables.
+FILE_ORDER = ("path", "row_no")
+TABLE_ORDER = ("source_path", "kind", "row_id")
 
-# Where a document came from, which is also the order in which documents are numbered.
-ORIGIN = ("source_path", "kind", "row_id")
-ROW_KIND, TEXT_KIND = "csv", "txt"
 
-
-@dataclass(frozen=True)
-class RowFields:
-    """Which columns of a source row make its content, in order, and which are kept as metadata."""
-
-    content: Sequence[str] = CONTENT_FIELDS
-    metadata: Sequence[str] = METADATA_FIELDS
+def assembled_content(fields: Sequence[str] = CONTENT_FIELDS) -> Column:
+    """A source row's valid content fields, each cleaned of HTML, on one line each; never null."""
+    cleaned = F.transform(F.filter(F.array(*fields), is_valid), visible_text)
+    return F.btrim(F.array_join(cleaned, "\n"), F.lit("\n"))
 
 
-def valid_cells(fields: Sequence[str]) -> Column:
-    return F.filter(F.array(*fields), is_valid)
+def combine_sources(rows: DataFrame, reports: DataFrame) -> DataFrame:
+    """Source rows and text reports from tables, laid out as the records of a corpus of files are."""
+    csv_sources = rows.select(
+        F.col("source_file").alias("source_path"), F.lit("csv").alias("kind"), "row_id", *SOURCE_FIELDS
+    )
+    text_sources = reports.select(
+        F.col("path").alias("source_path"),
+        F.lit("txt").alias("kind"),
+        F.lit(0).cast("long").alias("row_id"),
+        file_name(F.col("path")).alias("filename"),
+        plain_text(F.col("body")).alias("file_text"),
+    )
+    return csv_sources.unionByName(text_sources, allowMissingColumns=True)
+
+
+def to_documents(
+    sources: DataFrame,
+    content_fields: Sequence[str] = CONTENT_FIELDS,
+    metadata_fields: Sequence[str] = METADATA_FIELDS,
+) -> DataFrame:
+    """Give sources their ``content`` and keep only their valid metadata.
+
+    A row whose fields clean to nothing is no document. A whole file, which has ``file_text``, always is one.
+    """
+    # Exploding zero or one value filters as well. With ``where``, Catalyst would clean every page twice.
+    content = F.array_remove(F.array(assembled_content(content_fields)), "")
+    if "file_text" in sources.columns:
+        content = F.when(F.col("file_text").isNotNull(), F.array("file_text")).otherwise(content)
+    return (
+        sources.withColumn("content", F.explode(content))
+        .withColumns({field: valid_or_null(F.col(field)) for field in metadata_fields})
+        .drop("file_text", *(set(content_fields) - {"content", *metadata_fields}))
+    )
 
 
-def assembled_content(fields: Sequence[str] = CONTENT_FIELDS) -> Column:
-    """The valid fields, each cleaned of HTML, one per line; '' if they hold no text."""
-    return F.btrim(F.array_join(F.transform(valid_cells(fields), html_to_text), "\n"), F.lit("\n"))
+def to_numbered_documents(
+    sources: DataFrame,
+    order: Sequence[str],
+    content_fields: Sequence[str] = CONTENT_FIELDS,
+    metadata_fields: Sequence[str] = METADATA_FIELDS,
+) -> DataFrame:
+    """Documents with ``doc_idx``, their place from 0 in ``order``.
+
+    Ranges are cut on the whole order, so one huge export spans many tasks. They are cut before cleaning
+    because Spark computes the input of a range shuffle twice, first to sample it.
+    """
+    documents = to_documents(sources.repartitionByRange(*order), content_fields, metadata_fields)
+    return number_rows(documents.sortWithinPartitions(*order), "doc_idx")
+
+
+def enrich_documents(documents: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Add ``actionnaires`` to a mix of documents. Whole files name no company, so theirs stays null."""
+    enriched = attach_lookup(documents, lookup)
+    return enriched.withColumn("actionnaires", F.when(F.col("filename").isNull(), F.col("actionnaires")))
+
+
+def corpus_documents(records: DataFrame) -> DataFrame:
+    """The numbered documents of a corpus, enriched from the records of its own lookup files."""
+    is_lookup = F.col("route") == "lookup"
+    lookup = shareholder_lookup(records.where(is_lookup), FILE_ORDER)
+    return enrich_documents(to_numbered_documents(records.where(~is_lookup), FILE_ORDER), lookup)
+
+
+def valid_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per export file how many cells of each field are null, blank, 'nan' or valid."""
+    rows = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
+    cell = F.col("cell")
+    state = F.when(cell.isNull(), "null").when(is_valid(cell), "valid").when(cell.rlike(NON_SPACE), "nan")
+    return (
+        rows.unpivot("source_file", list(SOURCE_FIELDS), "field_name", "cell")
+        .withColumn("state", state.otherwise("blank"))
+        .groupBy("source_file", "field_name")
+        .agg(*(F.count_if(F.col("state") == name).alias(f"n_{name}") for name in ("null", "blank", "nan", "valid")))
+    )
 
 
-def with_valid_metadata(rows: DataFrame, fields: Sequence[str] = METADATA_FIELDS) -> DataFrame:
-    """Null out invalid metadata. Valid values stay exactly as written, since filters match them exactly."""
-    return rows.withColumns({name: valid_or_null(F.col(name)) for name in fields})
+def html_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the visible text of each source row's page."""
+    rows = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
+    return spread(rows, "row_id").select("row_id", visible_text(F.col("page_content")).alias("clean_content"))
 
 
-def clean_rows(rows: DataFrame, fields: RowFields = RowFields()) -> DataFrame:
-    """Source rows as documents: ``content`` replaces the content fields, and rows without any go."""
-    cleaned = with_computed(with_valid_metadata(rows, fields.metadata), "content", assembled_content(fields.content))
-    return cleaned.where(F.col("content") != "").drop(*_raw_only(fields))
+def normalize_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collapse all kinds of white space in the reports, and count the characters that this removes."""
+    reports = spark.read.schema(TEXT_REPORTS).parquet(f"{data_dir}/text_reports.parquet")
+    collapsed = reports.withColumn("content", collapse_whitespace(F.col("body")))
+    n_removed = (F.length("body") - F.length("content")).cast("long")
+    return collapsed.select("path", "content", n_removed.alias("n_removed"))
 
 
-def row_sources(rows: DataFrame, path: str, position: str) -> DataFrame:
-    """Source rows under the origin columns, given the columns that hold their file and position."""
-    return rows.withColumnsRenamed({path: "source_path", position: "row_id"}).withColumn("kind", F.lit(ROW_KIND))
+def assemble_content(spark: SparkSession, data_dir: str, fields: Sequence[str] = CONTENT_FIELDS) -> DataFrame:
+    """Build each source row's text from its content fields, and count the fields that were valid."""
+    rows = spark.read.parquet(f"{data_dir}/search_results.parquet")
+    n_fields = F.size(F.filter(F.array(*fields), is_valid))
+    return spread(rows, "row_id").select(
+        "row_id", assembled_content(fields).alias("content"), n_fields.alias("n_fields")
+    )
 
 
-def text_sources(texts: DataFrame, content: Column | None = None) -> DataFrame:
-    """Whole files, by ``path``, under the origin columns. The content is by default their plain ``body``."""
-    return texts.select(
-        F.col("path").alias("source_path"),
-        F.lit(TEXT_KIND).alias("kind"),
-        F.lit(0).cast("long").alias("row_id"),
-        file_name(F.col("path")).alias("filename"),
-        (plain_text(F.col("body")) if content is None else content).alias("content"),
+def project_metadata(spark: SparkSession, data_dir: str, fields: Sequence[str] = METADATA_FIELDS) -> DataFrame:
+    """Keep each source row's valid metadata exactly as written, neither stripped nor cleaned."""
+    rows = spark.read.parquet(f"{data_dir}/search_results.parquet")
+    return rows.select("row_id", *(valid_or_null(F.col(field)).alias(field) for field in fields))
+
+
+def drop_empty_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per export file how many rows become documents, and how many are dropped for lack of text."""
+    rows = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
+    has_field = F.exists(F.array(*CONTENT_FIELDS), is_valid)
+    outcome = F.when(~has_field, "without_fields").when(assembled_content() == "", "markup_only")
+    return (
+        spread(rows, "row_id")
+        .withColumn("outcome", outcome.otherwise("documents"))
+        .groupBy("source_file")
+        .agg(
+            F.count_if(F.col("outcome") == "documents").alias("n_documents"),
+            F.count_if(F.col("outcome") == "without_fields").alias("n_without_fields"),
+            F.count_if(F.col("outcome") == "markup_only").alias("n_markup_only"),
+        )
     )
 
 
-def combine(*sources: DataFrame) -> DataFrame:
-    """All rows of sources with different fields; a field that a source lacks is null."""
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sources)
+def prepare_csv_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the source rows that have content as documents: cleaned text, valid metadata, shareholders."""
+    output_dir = output_dir or new_folder(spark, "prepare-documents")
+    rows = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
+    lookup_rows = spark.read.schema(SHAREHOLDER_RESULTS).parquet(f"{data_dir}/shareholder_results.parquet")
 
+    enriched = attach_lookup(spread(rows, "row_id"), shareholder_lookup(lookup_rows))
+    documents = to_documents(enriched).select("row_id", "source_file", *METADATA_FIELDS, "actionnaires", "content")
+    documents.write.parquet(f"{output_dir}/documents", mode="overwrite")
+    return spark.read.schema(documents.schema).parquet(f"{output_dir}/documents")
 
-def clean_sources(sources: DataFrame, fields: RowFields = RowFields()) -> DataFrame:
-    """Give the source rows among combined sources their content. Whole files have theirs already."""
-    content = F.when(F.col("kind") == ROW_KIND, assembled_content(fields.content)).otherwise(F.col("content"))
-    return with_computed(with_valid_metadata(sources, fields.metadata), "content", content).drop(*_raw_only(fields))
 
+def union_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combine the documents from source rows and from text reports, keeping duplicates."""
+    rows = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
+    reports = spark.read.schema(TEXT_REPORTS).parquet(f"{data_dir}/text_reports.parquet")
+    lookup_rows = spark.read.schema(SHAREHOLDER_RESULTS).parquet(f"{data_dir}/shareholder_results.parquet")
 
-def to_documents(sources: DataFrame, fields: RowFields = RowFields()) -> DataFrame:
-    """Cleaned sources less the empty rows. An empty file is still a document, and takes a number."""
-    return clean_sources(sources, fields).where((F.col("kind") != ROW_KIND) | (F.col("content") != ""))
+    sources = spread(combine_sources(rows, reports), *TABLE_ORDER)
+    documents = to_documents(enrich_documents(sources, shareholder_lookup(lookup_rows)))
+    return documents.select(*TABLE_ORDER, *METADATA_FIELDS, "actionnaires", "filename", "content")
 
 
-def numbered_documents(sources: DataFrame, fields: RowFields = RowFields()) -> DataFrame:
-    """The documents of combined sources with ``doc_idx``, their place in reading order."""
-    return with_ordinal(sources, ORIGIN, "doc_idx", prepare=partial(to_documents, fields=fields))
+def document_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number the documents from 0 in reading order. Only their keys are sorted, not their text."""
+    rows = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
+    reports = spark.read.schema(TEXT_REPORTS).parquet(f"{data_dir}/text_reports.parquet")
 
+    keys = to_documents(spread(combine_sources(rows, reports), *TABLE_ORDER)).select(*TABLE_ORDER)
+    folder = new_folder(spark, "document-keys")
+    keys.write.parquet(folder)
+    return number_rows(spark.read.schema(keys.schema).parquet(folder).orderBy(*TABLE_ORDER), "doc_idx")
 
-def _raw_only(fields: RowFields) -> list[str]:
-    return [name for name in fields.content if name not in (*fields.metadata, "name", "content")]
+
+def read_documents(
+    spark: SparkSession, data_dir: str, corpus: str = CORPUS, output_dir: str | None = None
+) -> DataFrame:
+    """Store a corpus of CSV and text files as one numbered table of cleaned, enriched documents."""
+    output_dir = output_dir or new_folder(spark, "read-documents")
+    files = route_files(list_files(spark, f"{data_dir}/{corpus}"))
+    records = read_records(files, f"{output_dir}/unreadable_files")
+    documents = corpus_documents(records).select(
+        "doc_idx", *FILE_ORDER, *METADATA_FIELDS, "actionnaires", "filename", "content"
+    )
+    documents.write.parquet(f"{output_dir}/documents", mode="overwrite")
+    return spark.read.schema(documents.schema).parquet(f"{output_dir}/documents")
+
+
+def approx_corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size a corpus per language in one pass: distinct companies and links, and page sizes, by sketches."""
+    rows = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
+    measured = rows.select(
+        F.coalesce(valid_or_null(F.col("page_language")), F.lit("")).alias("page_language"),
+        # The sketch would ignore '', which is an ordinary key.
+        F.concat(name_key(F.col("name")), F.lit(".")).alias("company"),
+        valid_or_null(F.col("search_result_link")).alias("link"),
+        F.octet_length("page_content").cast("long").alias("n_bytes"),
+    )
+    quantiles = F.percentile_approx("n_bytes", [0.5, 0.95], accuracy=1_000)
+    # With 2**14 buckets the standard error of a distinct count is 0.8%.
+    return measured.groupBy("page_language").agg(
+        F.count("*").alias("n_rows"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("company", 14)).alias("n_companies"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("link", 14)).alias("n_links"),
+        quantiles[0].alias("median_bytes"),
+        quantiles[1].alias("p95_bytes"),
+    )

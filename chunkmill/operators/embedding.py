@@ -1,93 +1,270 @@
-"""Giving chunks vectors, and not paying for the same vector twice."""
+"""Giving chunks their vectors, through an offline or a hosted embedder, and avoiding needless calls."""
 
 from __future__ import annotations
 
+import hashlib
+import re
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain
+from typing import Any, Protocol
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from numpy.typing import ArrayLike
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkmill.functions.text import has_text
-from chunkmill.functions.vectors import to_lists
-from chunkmill.models.embedders import EmbeddingCalls
-from chunkmill.models.tokenizers import BpeTokenizer, Tokenizer
-from chunkmill.operators.joins import balanced_join
-from chunkmill.operators.ordering import with_batches
-from chunkmill.schema import EMBED_BATCH_SIZE, MAX_MODEL_TOKENS
-from chunkmill.session import arrow_function
-from chunkmill.storage.index import SearchIndex
-from chunkmill.storage.scratch import staged
+from chunkmill.cluster import join_skewed, measure, new_folder, number_rows, spread
+from chunkmill.functions.chunks import ACCEPTED, verdict
+from chunkmill.functions.vectors import l1_norm, unit_rows
+from chunkmill.operators.chunking import BytePairs
+from chunkmill.operators.indexing import latest_per_id
+from chunkmill.remote import Quota, Retry, Service, in_request_order
+from chunkmill.schema import CHUNK_UPLOADS, EMBED_BATCH_SIZE, EMBEDDING_DIMENSIONS, INDEX, MAX_MODEL_TOKENS
+from chunkmill.sources.keyed_table import KeyedTable
+
+# A run of letters and numbers: the search terms again, for embedders, which are handed Python strings.
+TERM = re.compile(r"[^\W_]+")
+
+
+class Embedder(Protocol):
+    """Any picklable object that returns one vector of ``dimensions`` values per text, in order."""
+
+    dimensions: int
+
+    def __call__(self, texts: Sequence[str]) -> ArrayLike: ...
+
+
+@dataclass(frozen=True)
+class HashingEmbedder:
+    """Signed feature hashing of terms (Weinberger et al., 2009): lexical, but free and offline.
+
+    Unless ``scaled`` to length 1, vectors are whole numbers, which 32-bit floats hold exactly.
+    """
+
+    dimensions: int = EMBEDDING_DIMENSIONS
+    scaled: bool = True
+
+    def __call__(self, texts: Sequence[str]) -> np.ndarray:
+        terms = [TERM.findall(text.lower()) for text in texts]
+        hashes = np.fromiter(map(_term_hash, chain.from_iterable(terms)), np.int64)
+        rows = np.repeat(np.arange(len(texts)), list(map(len, terms)))
+        sums = np.zeros((len(texts), self.dimensions))
+        np.add.at(sums, (rows, hashes % self.dimensions), np.where(hashes < 2**31, 1.0, -1.0))
+        return unit_rows(sums) if self.scaled else sums
+
+
+@lru_cache(maxsize=1 << 18)
+def _term_hash(term: str) -> int:
+    return int.from_bytes(hashlib.md5(term.encode(), usedforsecurity=False).digest()[:4])
+
+
+@dataclass(frozen=True)
+class HostedEmbedder:
+    """Sends ``{model, input}`` to a service and reads ``{data: [{index, embedding}]}``.
+
+    A text over the model's token limit is not cut short. All its parts are embedded, and their mean,
+    weighted by tokens, is scaled to length 1.
+    """
+
+    service: Service
+    model: str
+    dimensions: int = EMBEDDING_DIMENSIONS
+    quota: Quota = Quota()
+    tokenizer: BytePairs = BytePairs()
+    max_tokens: int = MAX_MODEL_TOKENS
+    max_inputs: int = EMBED_BATCH_SIZE
+
+    def __call__(self, texts: Sequence[str]) -> np.ndarray:
+        parts = [self._within_limit(text) for text in texts]
+        inputs, token_counts = map(list, zip(*chain.from_iterable(parts)))
+        vectors = []
+        for start in range(0, len(inputs), self.max_inputs):
+            batch = slice(start, start + self.max_inputs)
+            with self.quota.request(sum(token_counts[batch])):
+                answer = self.service({"model": self.model, "input": inputs[batch]})
+            vectors += in_request_order(answer["data"], "embedding", len(inputs[batch]))
+
+        vectors, n_parts = np.array(vectors, np.float64), np.array(list(map(len, parts)))
+        firsts = np.cumsum(n_parts) - n_parts
+        means = unit_rows(np.add.reduceat(vectors * np.array(token_counts)[:, None], firsts))
+        return np.where(n_parts[:, None] == 1, vectors[firsts], means)
+
+    def _within_limit(self, text: str) -> list[tuple[str, int]]:
+        """The text in parts that the model accepts, each with its number of tokens."""
+        n_tokens, middle = len(self.tokenizer.encode(text)), len(text) // 2
+        if n_tokens <= self.max_tokens or not middle:
+            return [(text, n_tokens)]
+        return self._within_limit(text[:middle]) + self._within_limit(text[middle:])
+
 
+def offline_embedding_service(request: dict[str, Any]) -> dict[str, Any]:
+    """Answers as a hosted model would, with hashed vectors, for dry runs that cost nothing."""
+    vectors = HashingEmbedder()(request["input"])
+    return {"data": [{"index": index, "embedding": vector} for index, vector in enumerate(vectors)]}
 
-def within_task_limit(rows: DataFrame, max_tasks: int | None) -> DataFrame:
-    """Rows in no more partitions than a service allows callers. The shuffle keeps earlier steps wide."""
-    return rows.repartition(max_tasks) if max_tasks else rows
 
+@dataclass(frozen=True)
+class Embedding:
+    """An embedder together with the batch size and the retries under which it is called."""
 
-def with_embeddings(rows: DataFrame, calls: EmbeddingCalls = EmbeddingCalls(), text: str = "content") -> DataFrame:
-    """Set ``embedding`` to the vector of each row's text, in 32-bit floats.
+    embedder: Embedder = HashingEmbedder()
+    batch_size: int = EMBED_BATCH_SIZE
+    retry: Retry = Retry()
 
-    Every action on the result calls the embedder again, so write it once and read it from there.
+    def __post_init__(self) -> None:
+        if self.batch_size < 1:
+            raise ValueError(f"the batch size must be positive, not {self.batch_size}")
+
+    def of(self, text: Column | str) -> Column:
+        """The vector of each text. Only the text goes to Python, and vectors come back a call at a time."""
+
+        @F.arrow_udf("array<float>")
+        def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                for start in range(0, len(texts), self.batch_size):
+                    vectors = self.vectors(texts[start : start + self.batch_size].to_pylist())
+                    offsets = np.arange(0, vectors.size + 1, self.embedder.dimensions, dtype=np.int32)
+                    yield pa.ListArray.from_arrays(offsets, vectors.astype(np.float32).ravel())
+
+        # Catalyst must never copy a call that may be paid for into a filter.
+        return embed.asNondeterministic()(text)
+
+    def vectors(self, texts: Sequence[str | None]) -> np.ndarray:
+        """One row per text. Null and empty texts are not sent; they get the zero vector."""
+        vectors = np.zeros((len(texts), self.embedder.dimensions))
+        filled = [row for row, text in enumerate(texts) if text]
+        for start in range(0, len(filled), self.batch_size):
+            rows = filled[start : start + self.batch_size]
+            vectors[rows] = self.retry.call(self._checked_call, [texts[row] for row in rows])
+        return vectors
+
+    def _checked_call(self, texts: list[str]) -> np.ndarray:
+        vectors, expected = np.asarray(self.embedder(texts), np.float64), (len(texts), self.embedder.dimensions)
+        if vectors.shape != expected:
+            raise ValueError(f"the embedder returned vectors of shape {vectors.shape}, not {expected}")
+        if not np.isfinite(vectors).all():
+            raise ValueError("the embedder returned values that are not finite")
+        return vectors
+
+
+def embed_chunks(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, embedding: Embedding = Embedding()
+) -> DataFrame:
+    """Store every chunk with a new vector, and return the vectors' values that are not zero."""
+    output_dir = output_dir or new_folder(spark, "embed-chunks")
+    chunks = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet").drop("embedding")
+    embedded = spread(chunks, "id").withColumn("embedding", embedding.of("content"))
+    embedded.write.parquet(f"{output_dir}/chunks", mode="overwrite")
+    return (
+        spark.read.schema(embedded.schema)
+        .parquet(f"{output_dir}/chunks")
+        .select("id", F.posexplode("embedding").alias("dim", "weight"))
+        .where(F.col("weight") != 0)
+        .withColumn("weight", F.col("weight").cast("double"))
+    )
+
+
+def embed_with_hosted_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    embedder: HostedEmbedder = HostedEmbedder(offline_embedding_service, "offline-dry-run"),
+    retry: Retry = Retry(),
+) -> DataFrame:
+    """Store the chunks with a hosted model's vectors, paying once per distinct text; null where none is.
+
+    Without an ``embedder`` this is a dry run against an offline service, as the ``model`` column tells.
     """
+    output_dir = output_dir or new_folder(spark, "embed-hosted")
+    chunks = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet").drop("embedding")
+    chunks = spread(chunks, "id").withColumn("digest", F.sha2("content", 256))
 
-    def embed(texts: pa.Array) -> pa.Array:
-        return to_lists(calls.embed(texts.to_pylist(), np.float32))
+    texts = chunks.where(F.col("content") != "").select("digest", "content").dropDuplicates(["digest"])
+    vectors = texts.select("digest", Embedding(embedder, embedder.max_inputs, retry).of("content").alias("embedding"))
+    embedded = join_skewed(chunks, vectors, ["digest"], "left").select(*INDEX.names)
+    embedded.write.parquet(f"{output_dir}/chunks", mode="overwrite")
 
-    # As a nondeterministic function it is never copied into a later filter, which would double the calls.
-    vector = arrow_function(embed, "array<float>").asNondeterministic()(F.col(text))
-    return within_task_limit(rows.drop("embedding"), calls.max_tasks).withColumn("embedding", vector)
+    stored = spark.read.schema(embedded.schema).parquet(f"{output_dir}/chunks")
+    return stored.select(
+        "id",
+        F.lit(embedder.model).alias("model"),
+        F.array_size("embedding").alias("embedding_dims"),
+        l1_norm(F.col("embedding")).alias("embedding_l1"),
+    )
 
 
-def needs_embedding() -> Column:
-    return F.col("embedding").isNull() & has_text(F.col("content"))
+def backfill_embeddings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, embedding: Embedding = Embedding()
+) -> DataFrame:
+    """Embed only the index rows that have text but no vector, and upsert them. A rerun embeds nothing."""
+    output_dir = output_dir or new_folder(spark, "backfill")
+    index = KeyedTable(spark, f"{output_dir}/index", INDEX)
+    if not index.exists():
+        index.replace(spread(spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet"), "id"))
+    if embedding.embedder.dimensions != index.schema["embedding"].metadata["dimensions"]:
+        raise ValueError("the embedder's vectors do not have the width that the index declares")
 
+    lacking = index.read().where(F.col("embedding").isNull() & (F.col("content") != ""))
+    index.upsert(lacking.withColumn("embedding", embedding.of("content")))
 
-def backfill(index: SearchIndex, calls: EmbeddingCalls = EmbeddingCalls()) -> int:
-    """Embed the indexed chunks that have text but no vector, and return their number."""
-    if calls.dimensions != index.definition().dimensions:
-        raise ValueError(f"the embedder gives {calls.dimensions} values, not the index's {index.definition().dimensions}")
-    return index.upsert(with_embeddings(index.read().where(needs_embedding()), calls))
+    return (
+        index.read()
+        .select("id", "content", l1_norm(F.col("embedding")).alias("embedding_l1"))
+        .join(lacking.select("id", F.lit(True).alias("filled")), "id", "left")
+        .select("id", "content", F.isnotnull("filled").alias("filled"), "embedding_l1")
+    )
 
 
-def with_reused_embeddings(chunks: DataFrame, indexed: DataFrame) -> DataFrame:
-    """Give chunks without a vector that of the first indexed chunk with the same content.
+def reuse_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give queued chunks without a vector that of an indexed chunk with the same text.
 
-    Adds ``donor_id`` and ``origin``: 'own', 'reused' or 'missing'. Texts are joined by their SHA-256,
-    and only the vectors that some chunk wants are shuffled.
+    One pass writes the uploads apart by origin; ``uploads/origin=missing`` are those still to be embedded.
     """
-    digest = F.unhex(F.sha2("content", 256))
-    seekers = staged(chunks.withColumn("_digest", F.when(F.col("embedding").isNull(), digest)), "unembedded")
-    offers = indexed.where(F.col("embedding").isNotNull()).select("id", "embedding", digest.alias("_digest"))
+    output_dir = output_dir or new_folder(spark, "reuse-embeddings")
+    index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
+    uploads = spark.read.schema(CHUNK_UPLOADS).parquet(f"{data_dir}/chunk_uploads.parquet")
+    has_vector, digest = F.col("embedding").isNotNull(), F.sha2("content", 256)
+
+    winners = latest_per_id(uploads.where(verdict() == ACCEPTED), ["upload_id"])
+    winners = measure(winners.withColumn("digest", F.when(~has_vector, digest))).rows
+
+    # Vectors are shuffled only for the texts that are wanted, and only one per text and task.
+    offered = index.where(has_vector).select(digest.alias("digest"), "id", "embedding")
     donors = (
-        balanced_join(offers, seekers.select("_digest").dropna().distinct(), ["_digest"], "left_semi")
-        .groupBy("_digest")
-        .agg(F.min("id").alias("donor_id"), F.min_by("embedding", "id").alias("_donated"))
+        join_skewed(offered, winners.select("digest").distinct(), ["digest"], "left_semi")
+        .groupBy("digest")
+        .agg(F.min("id").alias("donor_id"), F.min_by("embedding", "id").alias("donated"))
     )
-    origin = F.when(F.col("embedding").isNotNull(), "own").when(F.col("donor_id").isNotNull(), "reused").otherwise("missing")
-    return (
-        balanced_join(seekers, donors, ["_digest"], "left")
-        .withColumns({"origin": origin, "embedding": F.coalesce("embedding", "_donated")})
-        .drop("_digest", "_donated")
+    origin = F.when(has_vector, "own").when(F.col("donor_id").isNotNull(), "reused").otherwise("missing")
+    supplied = (
+        join_skewed(winners, donors, ["digest"], "left")
+        .withColumns({"origin": origin, "embedding": F.coalesce("embedding", "donated")})
+        .drop("digest", "donated")
     )
+    supplied.write.partitionBy("origin").parquet(f"{output_dir}/uploads", mode="overwrite")
 
+    stored = spark.read.schema(supplied.schema).parquet(f"{output_dir}/uploads")
+    return stored.select("id", "upload_id", "origin", "donor_id", l1_norm(F.col("embedding")).alias("embedding_l1"))
 
-def request_plan(
-    chunks: DataFrame,
-    tokenizer: Tokenizer = BpeTokenizer(),
-    batch_size: int = EMBED_BATCH_SIZE,
-    max_tokens: int = MAX_MODEL_TOKENS,
-) -> DataFrame:
-    """The requests that embedding the chunks without vectors would take, in id order, with their tokens."""
 
-    def counted(rows: DataFrame) -> DataFrame:
-        return rows.select("id", tokenizer.count(F.col("content")).alias("tokens"))
+def embedding_batch_tokens(
+    spark: SparkSession, data_dir: str, batch_size: int = EMBED_BATCH_SIZE, tokenizer: BytePairs = BytePairs()
+) -> DataFrame:
+    """Plan the requests for chunks without a vector: tokens per request, and chunks over the model's limit."""
+    index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
+    lacking = index.where(F.col("embedding").isNull() & (F.col("content") != "")).select("id", "content")
 
-    batched = with_batches(chunks.where(needs_embedding()).select("id", "content"), ["id"], batch_size, counted)
-    return batched.groupBy("batch_no").agg(
+    # The counts are stored first, so that sorting neither moves the text nor encodes it a second time.
+    counted = spread(lacking, "id").select("id", F.size(tokenizer.token_ids(F.col("content"))).alias("n_tokens"))
+    numbered = number_rows(measure(counted).rows.orderBy("id"), "place")
+    return numbered.groupBy(F.floor(F.col("place") / batch_size).alias("batch_no")).agg(
         F.min("id").alias("first_id"),
         F.max("id").alias("last_id"),
         F.count("*").cast("int").alias("n_chunks"),
-        F.sum("tokens").alias("n_tokens"),
-        F.max("tokens").alias("max_tokens"),
-        F.count_if(F.col("tokens") > max_tokens).cast("int").alias("n_over_limit"),
+        F.sum("n_tokens").alias("n_tokens"),
+        F.max("n_tokens").cast("long").alias("max_tokens"),
+        F.count_if(F.col("n_tokens") > MAX_MODEL_TOKENS).cast("int").alias("n_over_limit"),
     )

@@ -1,134 +1,211 @@
-"""Adding company facts to source rows from lookup tables, and reviewing how well that went."""
+"""Finding a company's shareholders in search hits, and attaching them and other attributes to its rows."""
 
 from __future__ import annotations
 
+import ast
+import warnings
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
-from chunkmill.functions.expressions import total
-from chunkmill.functions.mentions import distinct_mentions, mentions, shareholder_list, snippets
-from chunkmill.functions.text import name_key, valid_or_null
-from chunkmill.operators.documents import ROW_KIND
-from chunkmill.operators.joins import balanced_join
-from chunkmill.operators.ordering import latest_per_key
-from chunkmill.schema import NOT_FOUND, SHAREHOLDERS
-from chunkmill.storage.scratch import Measured, measured
+from chunkmill.cluster import join_skewed, new_folder, spread
+from chunkmill.functions.text import SPACE, name_key, valid_or_null
+from chunkmill.schema import NOT_FOUND, SEARCH_RESULTS, SHAREHOLDER_RESULTS
 
+# A mention: the French word for shareholder, a space, an optional separator, then the captured name.
+MENTION_PATTERN = rf"(?iu)actionnaires? [-:–]?{SPACE}?([a-z0-9,.() ]+)"
 
-def explode_snippets(lookup_rows: DataFrame) -> DataFrame:
-    """One row per search hit in ``results``, which gives way to ``item_no`` and ``snippet``."""
-    return lookup_rows.select("*", F.posexplode(snippets(F.col("results"))).alias("item_no", "snippet")).drop("results")
 
+@F.arrow_udf(ArrayType(StringType()))
+def snippets(results: pa.Array) -> pa.Array:
+    """The ``snippet`` of each hit in a Python-literal list of dicts; none if any of the cell is unsound.
 
-def explode_mentions(lookup_rows: DataFrame) -> DataFrame:
-    """One row per mention in ``results``, which gives way to ``item_no``, ``match_no`` and ``mention``."""
-    found = F.posexplode(mentions(F.col("snippet"))).alias("match_no", "mention")
-    return explode_snippets(lookup_rows).select("*", found).drop("snippet")
+    Python literals are not JSON (``None``, tuples, other escapes), so Python has to read them. They are
+    never executed.
+    """
+    with warnings.catch_warnings(action="ignore"):
+        return pa.array(map(_snippets_of, results.to_pylist()), pa.list_(pa.string()))
+
+
+def _snippets_of(cell: str | None) -> list[str]:
+    try:
+        hits = ast.literal_eval((cell or "").rstrip())
+    except (ValueError, TypeError, SyntaxError, OverflowError, MemoryError, RecursionError):
+        return []
+    if not isinstance(hits, (list, tuple)):
+        return []
+    texts = [hit.get("snippet", "") if isinstance(hit, dict) else None for hit in hits]
+    if not all(isinstance(text, str) for text in texts):
+        return []
+    # Escapes can spell surrogates, which UTF-8 cannot hold: pairs are joined and lone ones replaced.
+    return [text.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace") for text in texts]
 
 
-def keyed(rows: DataFrame, key: str = "name") -> DataFrame:
-    """The rows that have a name, with its ``name_key`` in place of it."""
-    return rows.where(F.col(key).isNotNull()).withColumn("name_key", name_key(F.col(key))).drop(key)
+def mentions(snippet: Column) -> Column:
+    """Every mention in a snippet, in order. A name that starts with an accent gives the mention ''."""
+    return F.transform(F.regexp_extract_all(snippet, F.lit(MENTION_PATTERN), 1), lambda name: F.trim(name))
+
+
+def mentioned_names(results: Column) -> Column:
+    """The distinct mentions in all hits of a lookup cell, sorted."""
+    return F.sort_array(F.array_distinct(F.flatten(F.transform(snippets(results), mentions))))
 
 
 def with_shareholders(lookup_rows: DataFrame) -> DataFrame:
-    """Lookup rows with the shareholders that their ``results`` mention in place of those results."""
-    return lookup_rows.withColumn(SHAREHOLDERS, shareholder_list(distinct_mentions(F.col("results")))).drop("results")
+    """Add the distinct ``mentions`` of each row's ``results``, and ``actionnaires``, the text to index."""
+    listed = F.when(F.size("mentions") > 0, F.array_join("mentions", "; ")).otherwise(NOT_FOUND)
+    return lookup_rows.withColumn("mentions", mentioned_names(F.col("results"))).withColumn("actionnaires", listed)
 
 
-def shareholder_lookup(lookup_rows: DataFrame, order: Sequence[str] = ("row_id",)) -> DataFrame:
-    """Per ``name_key``: the shareholders of its last row by ``order``, and ``n_rows``.
+def last_row_per_company(
+    lookup_rows: DataFrame, values: Sequence[str], order: Sequence[str] = ("row_id",), key: str = "name"
+) -> DataFrame:
+    """Per ``name_key``, the ``values`` of its last row in ``order``, and its number of rows as ``n_rows``.
 
-    Parsing a cell costs far more than shuffling it, so the winners are picked first.
+    Each task picks its own winners before the shuffle, so a company with very many rows costs little.
     """
-    named = keyed(lookup_rows.select("name", "results", *order))
-    return with_shareholders(latest_per_key(named, "name_key", order, count_as="n_rows"))
+    return (
+        lookup_rows.where(F.col(key).isNotNull())
+        .groupBy(name_key(F.col(key)).alias("name_key"))
+        .agg(F.max_by(F.struct(*values), F.struct(*order)).alias("last"), F.count("*").alias("n_rows"))
+        .select("name_key", "last.*", "n_rows")
+    )
 
 
-def attribute_lookup(rows: DataFrame, values: Sequence[str], key: str = "name", order: Sequence[str] = ("row_id",)) -> DataFrame:
-    """Per ``name_key``: the valid ``values`` of its last row. Earlier rows never fill a gap."""
-    valid = rows.select(key, *order, *(valid_or_null(F.col(name)).alias(name) for name in values))
-    return latest_per_key(keyed(valid, key), "name_key", order)
+def shareholder_lookup(lookup_rows: DataFrame, order: Sequence[str] = ("row_id",)) -> DataFrame:
+    """``name_key`` and ``actionnaires``. Only each company's last row is parsed, as only that one counts."""
+    last_rows = last_row_per_company(lookup_rows, ["results"], order)
+    return with_shareholders(last_rows).select("name_key", "actionnaires")
 
 
-class Lookup:
-    """Values per ``name_key``, computed once and ready to be joined to any number of tables."""
+def attach_lookup(rows: DataFrame, lookup: DataFrame, key: str = "name", default: str = NOT_FOUND) -> DataFrame:
+    """Add a lookup's columns to every row, by the company in ``key``. Missing text becomes ``default``."""
+    keyed = rows.withColumn("name_key", name_key(F.col(key)))
+    values = [column for column in lookup.columns if column != "name_key"]
+    return join_skewed(keyed, lookup, ["name_key"], "left").fillna(default, subset=values)
 
-    def __init__(self, table: DataFrame, values: Sequence[str] = (SHAREHOLDERS,), default: str = NOT_FOUND):
-        self.values = tuple(values)
-        self.default = default
-        self._table: Measured = measured(table.select("name_key", *values, F.lit(True).alias("_matched")))
 
-    def enrich(self, rows: DataFrame, key: str = "name", only: Column | None = None, matched_as: str | None = None) -> DataFrame:
-        """Add ``name_key`` and the values for the name in ``key``, or the default where there are none.
+def normalize_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map every spelling of a company name to its lookup key, and count its rows on both sides."""
+    sources = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
+    lookup_rows = spark.read.schema(SHAREHOLDER_RESULTS).parquet(f"{data_dir}/shareholder_results.parquet")
+    is_source = F.col("is_source")
+    return (
+        sources.select("name", F.lit(True).alias("is_source"))
+        .union(lookup_rows.select("name", F.lit(False)))
+        .where(F.col("name").isNotNull())
+        .groupBy("name")
+        .agg(F.count_if(is_source).alias("n_source_rows"), F.count_if(~is_source).alias("n_lookup_rows"))
+        .select("name", name_key(F.col("name")).alias("name_key"), "n_source_rows", "n_lookup_rows")
+    )
 
-        No row is lost or repeated, and a null name never matches. Rows outside ``only`` get nulls.
-        """
-        joined = balanced_join(rows.withColumn("name_key", name_key(F.col(key))), self._table, ["name_key"], "left")
-        applies = F.lit(True) if only is None else only
-        added = {name: F.when(applies, F.coalesce(name, F.lit(self.default))) for name in self.values}
-        if matched_as:
-            added[matched_as] = F.col("_matched").isNotNull()
-        return joined.withColumns(added).drop("_matched")
 
-    def enrich_documents(self, documents: DataFrame) -> DataFrame:
-        """Enrich the source rows among combined sources. Whole files are about no particular company."""
-        return self.enrich(documents, only=F.col("kind") == ROW_KIND)
+def parse_result_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpack the snippets from the lookup cells, one row per search hit."""
+    lookup_rows = spark.read.schema(SHAREHOLDER_RESULTS).parquet(f"{data_dir}/shareholder_results.parquet")
+    hits = F.posexplode(snippets("results")).alias("item_no", "snippet")
+    return spread(lookup_rows, "row_id").select("row_id", hits)
 
 
-def name_spellings(source_rows: DataFrame, lookup_rows: DataFrame) -> DataFrame:
-    """Each spelling of a name with its key, and how often either side of the join uses it."""
-    names = source_rows.select("name", F.lit(True).alias("in_source")).union(lookup_rows.select("name", F.lit(False)))
-    counted = names.dropna(subset="name").groupBy("name").agg(
-        F.count_if("in_source").alias("n_source_rows"), F.count_if(~F.col("in_source")).alias("n_lookup_rows")
-    )
-    return counted.select("name", name_key(F.col("name")).alias("name_key"), "n_source_rows", "n_lookup_rows")
+def extract_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find every shareholder mention in the lookup snippets, repeats included."""
+    matches = F.posexplode(mentions(F.col("snippet"))).alias("match_no", "mention")
+    return parse_result_snippets(spark, data_dir).select("row_id", "item_no", matches)
 
 
-def coverage(source_rows: DataFrame, lookup_rows: DataFrame) -> DataFrame:
-    """Per company in the source rows, whether the lookup names shareholders for it and, if not, why."""
-    is_informative = F.exists(distinct_mentions(F.col("results")), lambda name: name != "")
-    listings = (
-        keyed(lookup_rows)
-        .select("name_key", "row_id", F.when(is_informative, F.col("row_id")).alias("informative_row"))
-        .groupBy("name_key")
+def distinct_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce each lookup row to one string of its distinct shareholders."""
+    lookup_rows = spark.read.schema(SHAREHOLDER_RESULTS).parquet(f"{data_dir}/shareholder_results.parquet")
+    parsed = with_shareholders(spread(lookup_rows, "row_id"))
+    return parsed.select("row_id", "actionnaires", F.size("mentions").alias("n_mentions"))
+
+
+def lookup_last_wins(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build and store the shareholder lookup. A company's last row wins, even if it names nobody."""
+    output_dir = output_dir or new_folder(spark, "lookup")
+    lookup_rows = spark.read.schema(SHAREHOLDER_RESULTS).parquet(f"{data_dir}/shareholder_results.parquet")
+    last_rows = last_row_per_company(lookup_rows, ["results", "row_id"])
+    lookup = with_shareholders(last_rows).select("name_key", "actionnaires", "row_id", "n_rows")
+    lookup.write.parquet(f"{output_dir}/shareholders", mode="overwrite")
+    return spark.read.schema(lookup.schema).parquet(f"{output_dir}/shareholders")
+
+
+def enrich_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach the company's shareholders to every source row, and tell whether the lookup knew it."""
+    sources = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
+    lookup_rows = spark.read.schema(SHAREHOLDER_RESULTS).parquet(f"{data_dir}/shareholder_results.parquet")
+    lookup = shareholder_lookup(lookup_rows).withColumn("matched", F.lit(True))
+    enriched = attach_lookup(sources.select("row_id", "name"), lookup).fillna({"matched": False})
+    return enriched.select("row_id", "name_key", "matched", "actionnaires")
+
+
+def enrich_company_attributes(
+    spark: SparkSession,
+    data_dir: str,
+    values: Sequence[str] = ("category", "legal_status"),
+    key: str = "name",
+    default: str = NOT_FOUND,
+) -> DataFrame:
+    """Attach the shareholders and, from a second lookup, the ``values`` of the company named in ``key``."""
+    sources = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
+    lookup_rows = spark.read.schema(SHAREHOLDER_RESULTS).parquet(f"{data_dir}/shareholder_results.parquet")
+    attribute_rows = spark.read.parquet(f"{data_dir}/company_attributes.parquet")
+
+    attributes = last_row_per_company(attribute_rows, values, key=key).select(
+        "name_key", *(valid_or_null(F.col(value)).alias(value) for value in values)
+    )
+    # The two lookups are joined first, so that the much larger source table goes through one join only.
+    companies = shareholder_lookup(lookup_rows).join(attributes, "name_key", "full")
+    enriched = attach_lookup(sources.select("row_id", "name"), companies, default=default)
+    return enriched.select("row_id", "actionnaires", *values)
+
+
+def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell per company in the corpus whether shareholders were found and, if not, why."""
+    sources = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
+    lookup_rows = spark.read.schema(SHAREHOLDER_RESULTS).parquet(f"{data_dir}/shareholder_results.parquet")
+    is_named, company = F.col("name").isNotNull(), name_key(F.col("name")).alias("name_key")
+
+    in_corpus = sources.where(is_named).groupBy(company).agg(F.count("*").alias("n_source_rows"))
+    in_lookup = (
+        spread(lookup_rows.where(is_named), "row_id")
+        .withColumn("informative", F.exists(mentioned_names(F.col("results")), lambda name: name != ""))
+        .groupBy(company)
         .agg(
             F.count("*").alias("n_lookup_rows"),
-            F.max("row_id").alias("last_row"),
-            F.max("informative_row").alias("last_informative_row"),
+            F.max_by("informative", "row_id").alias("last_is_informative"),
+            F.bool_or("informative").alias("any_is_informative"),
         )
     )
     outcome = (
-        F.when(F.col("last_row").isNull(), "not_listed")
-        .when(F.col("last_informative_row") == F.col("last_row"), "found")
-        .when(F.col("last_informative_row").isNotNull(), "overwritten")
+        F.when(F.col("n_lookup_rows").isNull(), "not_listed")
+        .when(F.col("last_is_informative"), "found")
+        .when(F.col("any_is_informative"), "overwritten")
         .otherwise("no_mention")
     )
-    return (
-        _rows_per_company(source_rows)
-        .join(listings, "name_key", "left")
-        .select("name_key", "n_source_rows", "n_lookup_rows", outcome.alias("outcome"))
-        .fillna(0, "n_lookup_rows")
+    return in_corpus.join(in_lookup, "name_key", "left").select(
+        "name_key", "n_source_rows", F.zeroifnull("n_lookup_rows").alias("n_lookup_rows"), outcome.alias("outcome")
     )
 
 
-def shareholder_reach(source_rows: DataFrame, lookup_rows: DataFrame) -> DataFrame:
-    """How many companies and source rows each mention reaches. False captures tend to reach the most."""
-    winners = latest_per_key(keyed(lookup_rows), "name_key", ["row_id"])
+def companies_by_shareholder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the companies and source rows that each mention reaches; false captures stand out by size."""
+    sources = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
+    lookup_rows = spark.read.schema(SHAREHOLDER_RESULTS).parquet(f"{data_dir}/shareholder_results.parquet")
+
+    rows_per_company = sources.groupBy(name_key(F.col("name")).alias("name_key")).count()
+    names = F.array_remove(mentioned_names(F.col("results")), "")
     return (
-        winners.join(_rows_per_company(source_rows), "name_key", "left")
-        .select("name_key", "n_source_rows", F.explode(distinct_mentions(F.col("results"))).alias("mention"))
-        .where(F.col("mention") != "")
+        last_row_per_company(lookup_rows, ["results"])
+        .select("name_key", F.explode(names).alias("mention"))
+        .join(rows_per_company, "name_key", "left")
         .groupBy("mention")
         .agg(
             F.count("*").alias("n_companies"),
-            total("n_source_rows").alias("n_source_rows"),
+            F.sum(F.zeroifnull("count")).alias("n_source_rows"),
             F.min("name_key").alias("first_company"),
         )
     )
-
-
-def _rows_per_company(source_rows: DataFrame) -> DataFrame:
-    return keyed(source_rows).groupBy("name_key").agg(F.count("*").alias("n_source_rows"))

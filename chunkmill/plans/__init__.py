@@ -1,6 +1 @@
-"""Ready-made jobs over a folder of input tables.
-
-Each job is a function of ``(spark, data_dir)`` that returns a DataFrame. Jobs that write something also
-take ``output``, the folder to write under; without it they take a new one in the shared scratch folder.
-Where SQL can state a result, a constant beside the job does so in DuckDB's dialect.
-"""
+"""Whole runs that take files, tables or snapshots all the way into an index."""

@@ -1,119 +1,69 @@
-"""The fields of source rows and of the search index."""
+"""The fields of source rows, of the search index and of the input tables."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import asdict, dataclass
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, StringType, StructField, StructType
 
+# The columns of a source export, and those of them that become a document's text and its metadata.
 CONTENT_FIELDS = ("search_result_snippet", "page_description", "page_content")
 METADATA_FIELDS = ("search_result_title", "search_result_link", "page_language")
 SOURCE_FIELDS = ("name", "search_result_title", "search_result_link", *CONTENT_FIELDS, "page_language")
-LOOKUP_FIELDS = ("name", "results")
 
-# The corpus is French: this is the shareholders field, and its value for "not found".
-SHAREHOLDERS = "actionnaires"
+# The corpus is French: ``actionnaires`` holds a company's shareholders, or this text for "not found".
 NOT_FOUND = "Non trouvé"
 
-# Limits of the index and of the embedding model.
+# Limits of the index and of the embedding model, and rows per remote call.
 MAX_CONTENT_BYTES = 32_766
 EMBEDDING_DIMENSIONS = 1_536
 MAX_MODEL_TOKENS = 8_191
-
-# Rows per remote call.
 EMBED_BATCH_SIZE = 250
 UPLOAD_BATCH_SIZE = 500
 
 
-@dataclass(frozen=True)
-class IndexField:
-    """A text field of the index, or a vector field if it has ``dimensions``."""
-
-    name: str
-    is_key: bool = False
-    filterable: bool = False
-    searchable: bool = False
-    retrievable: bool = True
-    dimensions: int | None = None
-
-    def to_struct_field(self) -> StructField:
-        attributes = asdict(self)
-        data_type = ArrayType(FloatType()) if self.dimensions else StringType()
-        name = attributes.pop("name")
-        return StructField(name, data_type, metadata={k: v for k, v in attributes.items() if v is not None})
-
-
-@dataclass(frozen=True)
-class IndexDefinition:
-    """The fields of an index. Their attributes are stored as column metadata of the index table."""
-
-    fields: tuple[IndexField, ...]
-
-    def __post_init__(self) -> None:
-        if len(set(self.names)) != len(self.fields):
-            raise ValueError(f"index fields must have distinct names: {self.names}")
-        if [field.name for field in self.fields if field.is_key] != ["id"]:
-            raise ValueError("an index has exactly one key field, named 'id'")
-        if "content" not in self.names:
-            raise ValueError("an index needs a 'content' field")
-        if [field.name for field in self.fields if field.dimensions] != ["embedding"]:
-            raise ValueError("an index has exactly one vector field, named 'embedding'")
-
-    @classmethod
-    def from_schema(cls, schema: StructType) -> IndexDefinition:
-        return cls(tuple(IndexField(column.name, **column.metadata) for column in schema))
-
-    @property
-    def schema(self) -> StructType:
-        return StructType([field.to_struct_field() for field in self.fields])
-
-    @property
-    def names(self) -> list[str]:
-        return [field.name for field in self.fields]
-
-    @property
-    def text_fields(self) -> list[str]:
-        return [field.name for field in self.fields if not field.dimensions]
-
-    @property
-    def filterable(self) -> list[str]:
-        return [field.name for field in self.fields if field.filterable]
-
-    @property
-    def retrievable(self) -> list[str]:
-        return [field.name for field in self.fields if field.retrievable]
-
-    @property
-    def dimensions(self) -> int:
-        return next(field.dimensions for field in self.fields if field.dimensions)
-
-    def with_fields(self, added: Iterable[IndexField]) -> IndexDefinition:
-        """This definition plus the given fields; those it already has are not added again."""
-        return IndexDefinition((*self.fields, *(field for field in added if field not in self.fields)))
-
-    def conform(self, chunks: DataFrame) -> DataFrame:
-        """Exactly the index's columns: helper columns go, and absent fields become null."""
-        present = set(chunks.columns)
-        return chunks.select(
-            *(
-                (F.col(column.name) if column.name in present else F.lit(None))
-                .cast(column.dataType)
-                .alias(column.name, metadata=column.metadata)
-                for column in self.schema
-            )
-        )
-
-
-DEFAULT_INDEX = IndexDefinition(
-    (
-        IndexField("id", is_key=True),
-        *(IndexField(name, filterable=True) for name in METADATA_FIELDS),
-        IndexField(SHAREHOLDERS),
-        IndexField("filename", filterable=True),
-        IndexField("content", searchable=True),
-        IndexField("embedding", searchable=True, retrievable=False, dimensions=EMBEDDING_DIMENSIONS),
-    )
+def index_field(
+    name: str,
+    *,
+    is_key: bool = False,
+    filterable: bool = False,
+    searchable: bool = False,
+    retrievable: bool = True,
+    dimensions: int | None = None,
+) -> StructField:
+    """A text field of the index, or a vector field if it has ``dimensions``.
+
+    The attributes are column metadata, so Parquet stores them with the index itself.
+    """
+    attributes = dict(is_key=is_key, filterable=filterable, searchable=searchable, retrievable=retrievable)
+    if dimensions is None:
+        return StructField(name, StringType(), metadata=attributes)
+    return StructField(name, ArrayType(FloatType()), metadata={**attributes, "dimensions": dimensions})
+
+
+INDEX = StructType(
+    [
+        index_field("id", is_key=True),
+        index_field("search_result_title", filterable=True),
+        index_field("search_result_link", filterable=True),
+        index_field("page_language", filterable=True),
+        index_field("actionnaires"),
+        index_field("filename", filterable=True),
+        index_field("content", searchable=True),
+        index_field("embedding", searchable=True, retrievable=False, dimensions=EMBEDDING_DIMENSIONS),
+    ]
+)
+TEXT_FIELDS = tuple(field.name for field in INDEX if field.dataType == StringType())
+
+# The input tables. Streams need a declared schema, and it spares batch jobs a pass over file footers.
+_CHUNK_COLUMNS = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in INDEX)
+SEARCH_RESULTS = "row_id long, source_file string, " + ", ".join(f"{name} string" for name in SOURCE_FIELDS)
+SHAREHOLDER_RESULTS = "row_id long, name string, results string"
+TEXT_REPORTS = "path string, body string"
+FILES = "path string, modified_at timestamp, body binary"
+DOCUMENTS = "doc_id long, text string, lang string"
+PAGES = "page_id long, url string, html string"
+CHUNK_UPLOADS = f"upload_id long, saved_at timestamp, {_CHUNK_COLUMNS}"
+SEARCH_QUERIES = (
+    "query_id long, query_text string, embedding array<float>, "
+    "filter_title string, filter_link string, filter_language string, filter_filename string"
 )
+RELEVANCE_LABELS = "query_id long, id string, grade int"

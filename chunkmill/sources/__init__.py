@@ -1 +1 @@
-"""Readers for folders, tables, CSV and text files and chunk snapshots."""
+"""Corpus files, chunk snapshots and the stored index."""

@@ -1,195 +1,283 @@
-"""Reading a corpus: CSV exports, text files, shareholder lookups and any formats that a user adds."""
+"""Reading a corpus of CSV exports, lookup files and text files.
+
+Spark's CSV reader takes one encoding and one column order for all files, and accepts a broken file in
+part. These exports differ in both from file to file and must be refused whole, so each is decoded and
+split on its own, with Column expressions.
+
+Every job reads ``corpus`` in ``data_dir``, which is a table of files or a folder.
+"""
 
 from __future__ import annotations
 
+import codecs
+import logging
+import re
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from chunkmill.functions import csv_text
-from chunkmill.functions.html import html_to_text
-from chunkmill.functions.paths import extension, file_name
-from chunkmill.functions.text import plain_text
-from chunkmill.operators.documents import RowFields, combine, row_sources, text_sources
-from chunkmill.schema import LOOKUP_FIELDS
-from chunkmill.sources.folders import with_bodies, with_sizes
-from chunkmill.storage.reports import Reports
-from chunkmill.storage.scratch import staged
-
-CSV, LOOKUP, IGNORED = "csv", "lookup", "ignored"
-READABLE = "ok"
-
-
-class UnreadableFilesError(ValueError):
-    """Raised by a strict read that meets files it cannot take."""
-
-
-@dataclass(frozen=True)
-class Reader:
-    """Makes one document of a file: ``content`` maps its bytes to its text, or to null to refuse it."""
+from chunkmill.cluster import new_folder
+from chunkmill.functions.text import plain_text, visible_text
+from chunkmill.schema import CONTENT_FIELDS, METADATA_FIELDS, SOURCE_FIELDS
+from chunkmill.sources.files import UnreadableFilesError, file_name, list_files, read_parts, store_records
+
+log = logging.getLogger(__name__)
+
+CORPUS = "corpus_files.parquet"
+EXTENSIONS = (".csv", ".txt")
+LOOKUP_PATH = "data/actionnaires.csv"
+LOOKUP_FIELDS = ("name", "results")
+# What can be said of a file, the gravest first.
+STATUSES = ("undecodable", "empty", "malformed", "missing_columns", "ok")
+
+# Cell values that spreadsheet and data frame exports write for a missing value.
+MISSING_MARKERS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+# UTF-16 seen as one character per byte: a byte-order mark, then single units and surrogate pairs.
+_VALID_UTF16 = (
+    r"(?s)\A(?:\xff\xfe(?:.[^\xd8-\xdf]|.[\xd8-\xdb].[\xdc-\xdf])*+"
+    r"|\xfe\xff(?:[^\xd8-\xdf].|[\xd8-\xdb].[\xdc-\xdf].)*+)\z"
+)
+# A quote is special only at the start of a cell.
+_CELL = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r\n]*+'
+_RECORD = rf"{_CELL}(?:,{_CELL})*+[\r\n]"
+_BLANK_LINES = r"(?:[ \t]*+[\r\n])*+"
+# A record that ends inside quotes takes the rest of the file and is captured as ''.
+_NEXT_RECORD = rf"\G(?:\A\x{{FEFF}})?+{_BLANK_LINES}(?:({_RECORD})|(?s:.+))"
+_NEXT_CELL = rf"\G({_CELL})[,\r\n]"
+# Text up to a doubled quote, of which one is kept, or up to the closing quote and all after it.
+_QUOTED_STRETCH = r'(?s)\G(?:\A")?+([^"]*)"(?:(")|(.*))'
+
+
+class Reader(NamedTuple):
+    """A format whose files are one document each. ``extract`` turns bytes into text, or null to refuse."""
 
     name: str
-    content: Callable[[Column], Column]
-
-
-def _utf8(body: Column) -> Column:
-    return F.try_validate_utf8(body.cast("string"))
-
-
-TEXT_READER = Reader("txt", lambda body: plain_text(_utf8(body)))
-HTML_READER = Reader("html", lambda body: html_to_text(_utf8(body)))
+    extract: Callable[[Column], Column]
+
+
+TEXT_READER = Reader("txt", lambda body: plain_text(F.try_validate_utf8(body.cast("string"))))
+HTML_READER = Reader("html", lambda body: visible_text(F.try_validate_utf8(body.cast("string"))))
+READERS = {".txt": TEXT_READER}
+
+
+def route_files(
+    files: DataFrame,
+    extensions: Sequence[str] = EXTENSIONS,
+    lookup_path: str = LOOKUP_PATH,
+    readers: Mapping[str, Reader] = READERS,
+) -> DataFrame:
+    """Add ``filename``, ``extension`` and ``route``: 'lookup', 'csv', a reader's name or 'ignored'."""
+    routes = {".csv": "csv"} | {extension: reader.name for extension, reader in readers.items()}
+    extension = F.col("extension")
+    is_lookup = (extension == ".csv") & F.lower("path").contains(lookup_path.lower())
+    route = F.when(is_lookup & F.lit(lookup_path != ""), "lookup")
+    for enabled in sorted(routes.keys() & {name.lower() for name in extensions}):
+        route = route.when(extension == enabled, routes[enabled])
+    return (
+        files.withColumn("filename", file_name(F.col("path")))
+        .withColumn("extension", F.lower(F.regexp_extract("filename", r"(?s).(\.[^.]+)\z", 1)))
+        .withColumn("route", route.otherwise("ignored"))
+    )
 
 
-@dataclass(frozen=True)
-class CorpusFormat:
-    """Which files of a corpus are read, and how.
+def parse_files(
+    routed: DataFrame,
+    readers: Mapping[str, Reader] = READERS,
+    content_fields: Sequence[str] = CONTENT_FIELDS,
+    metadata_fields: Sequence[str] = METADATA_FIELDS,
+) -> DataFrame:
+    """Per file, or per part of a large one: its ``encoding``, ``status``, ``n_records`` and ``records``.
 
-    Only ``extensions`` are read, and ``readers`` adds formats by extension. A CSV file whose path
-    contains ``lookup_path``, in any case, is a lookup and not a source. With ``strict``, a file that
-    its reader refuses stops the run.
+    A CSV or lookup record has the given fields and the lookup's columns, matched by header name. Any other
+    file is one record with only ``file_text``.
     """
-
-    extensions: Sequence[str] = (".csv", ".txt")
-    lookup_path: str = "data/ACTIONNAIRES.csv"
-    readers: Mapping[str, Reader] = field(default_factory=dict)
-    fields: RowFields = RowFields()
-    strict: bool = False
-
-    def __post_init__(self) -> None:
-        unknown = set(self.extensions) - {".csv", ".txt", *self.readers}
-        if unknown:
-            raise ValueError(f"no reader is registered for {sorted(unknown)}")
-
-    @property
-    def enabled_readers(self) -> dict[str, Reader]:
-        known = {".txt": TEXT_READER, **self.readers}
-        return {suffix: reader for suffix, reader in known.items() if suffix in self.extensions}
-
-    @property
-    def source_columns(self) -> list[str]:
-        return list(dict.fromkeys(("name", *self.fields.metadata, *self.fields.content)))
-
-    def route(self, path: Column) -> Column:
-        """'csv', 'lookup', the name of a reader, or 'ignored'. Only the path counts, never the content."""
-        suffix = extension(path)
-        is_lookup = F.lower(path).contains(self.lookup_path.lower()) & F.lit(bool(self.lookup_path))
-        route = F.when(~suffix.isin(*self.extensions), IGNORED)
-        for enabled, reader in self.enabled_readers.items():
-            route = route.when(suffix == enabled, reader.name)
-        return route.when(is_lookup, LOOKUP).otherwise(CSV)
-
-
-def routed_files(files: DataFrame, corpus_format: CorpusFormat = CorpusFormat()) -> DataFrame:
-    """Each file of a listing or table with the reader that would take it."""
-    path = F.col("path")
-    return with_sizes(files).select(
-        path,
-        file_name(path).alias("filename"),
-        extension(path).alias("extension"),
-        corpus_format.route(path).alias("route"),
-        "n_bytes",
+    route, body, status, lines, header = map(F.col, ("route", "body", "status", "lines", "header"))
+    is_table = route.isin("csv", "lookup")
+    columns = list(dict.fromkeys([*content_fields, *metadata_fields, *LOOKUP_FIELDS]))
+
+    is_utf8 = F.is_valid_utf8(body.cast("string"))
+    is_utf16 = is_table & F.decode(body, "ISO-8859-1").rlike(_VALID_UTF16)
+    encoding = F.when(is_utf8, "utf-8").when(is_utf16, "utf-16")
+    text = F.when(F.col("encoding") == "utf-16", F.decode(body, "UTF-16"))
+    text = text.when(is_table & (F.col("encoding") == "utf-8"), body.cast("string"))
+    for reader in dict.fromkeys(readers.values()):
+        text = text.when(route == reader.name, reader.extract(body))
+    decoded = (
+        read_parts(routed.where(route != "ignored"), _split_csv)
+        .withColumn("encoding", encoding)
+        .withColumn("text", text)
     )
 
-
-def file_statuses(files: DataFrame, corpus_format: CorpusFormat = CorpusFormat()) -> DataFrame:
-    """For each file that would be read: its route, encoding, status and number of records."""
-    return _parse_files(files, corpus_format).select(*_STATUS_COLUMNS)
-
-
-_STATUS_COLUMNS = ("path", "route", "encoding", "status", "n_records")
-
-
-class Corpus:
-    """The records of a listing or table of files. Each file is read and parsed once, into a stored table."""
-
-    def __init__(
-        self,
-        files: DataFrame,
-        reports: Reports,
-        corpus_format: CorpusFormat = CorpusFormat(),
-        routes: Sequence[str] | None = None,
-    ):
-        """Read the files, or those with the given ``routes``, and report the ones that are unreadable."""
-        self.format = corpus_format
-        if routes is not None:
-            files = files.where(corpus_format.route(F.col("path")).isin(*routes))
-        records = _parse_files(files, corpus_format).select(
-            *_STATUS_COLUMNS, "content", F.posexplode_outer("rows").alias("row_no", "cells")
+    raw_records = F.regexp_extract_all(F.concat("text", F.lit("\n")), F.lit(_NEXT_RECORD), 1)
+    raw_cells = F.transform(raw_records, lambda record: F.regexp_extract_all(record, F.lit(_NEXT_CELL), 1))
+    has_columns = F.when(
+        route == "lookup", F.array_contains(header, "name") & F.array_contains(header, "results")
+    ).otherwise(F.arrays_overlap(header, F.lit(list(content_fields))))
+    judged = (
+        decoded.withColumn("lines", F.when(is_table, raw_cells))
+        .withColumn("header", F.transform(F.get(lines, 0), _unquote))
+        .withColumn("positions", F.transform(F.lit(columns), lambda name: F.array_position(header, name)))
+        .withColumn(
+            "status",
+            F.when(F.col("text").isNull(), "undecodable")
+            .when(~is_table, "ok")
+            .when(header.isNull(), "empty")
+            .when(F.exists(lines, lambda cells: ~F.size(cells).between(1, F.size(header))), "malformed")
+            .when(~has_columns, "missing_columns")
+            .otherwise("ok"),
         )
-        self._records = staged(records, "corpus")
-        unreadable = self.statuses().where(F.col("status") != READABLE)
-        reports.problems("unreadable_files", unreadable)
-        if corpus_format.strict and not unreadable.where(~F.col("route").isin(CSV, LOOKUP)).isEmpty():
-            raise UnreadableFilesError(f"some files cannot be read; see {reports.path('unreadable_files')}")
-
-    def statuses(self) -> DataFrame:
-        return self._records.where(F.coalesce("row_no", F.lit(0)) == 0).select(*_STATUS_COLUMNS)
-
-    def source_rows(self) -> DataFrame:
-        return self._rows(CSV, self.format.source_columns)
+    )
 
-    def lookup_rows(self) -> DataFrame:
-        return self._rows(LOOKUP, LOOKUP_FIELDS)
+    def values_of(cells: Column) -> Column:
+        values = F.transform("positions", lambda position: _unquote(F.get(cells, position.cast("int") - 1)))
+        return F.transform(values, lambda value: F.when(~value.isin(*MISSING_MARKERS), value))
+
+    def named(values: Column) -> Column:
+        cells = [F.get(values, position).alias(name) for position, name in enumerate(columns)]
+        return F.struct(*cells, F.when(~is_table, F.col("text")).alias("file_text"))
+
+    # An export without any content column is worth a report, but its rows are still rows.
+    is_read = (status == "ok") | ((status == "missing_columns") & (route == "csv"))
+    data_rows = F.transform(F.slice(lines, 2, F.size(lines)), values_of)
+    no_cells = F.array(F.array_repeat(F.lit(None).cast("string"), F.size("positions")))
+    return judged.select(
+        "path",
+        "part_no",
+        "route",
+        F.when(~is_table, F.col("filename")).alias("filename"),
+        "encoding",
+        "status",
+        F.when(is_table, F.size(lines) - 1).otherwise(1).alias("n_records"),
+        F.when(is_read, F.transform(F.when(is_table, data_rows).otherwise(no_cells), named)).alias("records"),
+    )
 
-    def texts(self) -> DataFrame:
-        """The files that are one document each: ``path``, ``reader``, ``filename`` and ``content``."""
-        return self._records.where(F.col("content").isNotNull()).select(
-            "path", F.col("route").alias("reader"), file_name(F.col("path")).alias("filename"), "content"
-        )
 
-    def sources(self) -> DataFrame:
-        """Source rows and whole files together, ready to be cleaned and numbered."""
-        return combine(row_sources(self.source_rows(), "path", "row_no"), text_sources(self.texts(), F.col("content")))
+def _unquote(cell: Column) -> Column:
+    return F.when(cell.startswith('"'), F.regexp_replace(cell, _QUOTED_STRETCH, "$1$2$3")).otherwise(cell)
 
-    def _rows(self, route: str, columns: Sequence[str]) -> DataFrame:
-        rows = self._records.where((F.col("route") == route) & F.col("row_no").isNotNull())
-        return rows.select("path", F.col("row_no").cast("long"), *(F.col("cells")[name].alias(name) for name in columns))
 
+def _gravest_status() -> Column:
+    return F.min_by("status", F.array_position(F.lit(list(STATUSES)), F.col("status")))
 
-def _parse_files(files: DataFrame, corpus_format: CorpusFormat) -> DataFrame:
-    """One row per file with its status, and its ``rows`` if it is a table or else its ``content``."""
-    route, body, records = F.col("route"), F.col("body"), F.col("records")
-    is_table = route.isin(CSV, LOOKUP)
-    columns = list(dict.fromkeys((*corpus_format.source_columns, *LOOKUP_FIELDS)))
-    readers = dict.fromkeys(corpus_format.enabled_readers.values())
-    # A reader is handed null for the files of other formats, as a Python reader runs on every row.
-    contents = [F.when(route == each.name, each.content(F.when(route == each.name, body))) for each in readers]
-    encoding = F.when(is_table, csv_text.encoding_of(body)).when(_utf8(body).isNotNull(), "utf-8")
 
-    def cells(record: Column) -> Column:
-        values = (csv_text.cell_value(F.get(record, F.col("places")[n])) for n in range(len(columns)))
-        return F.struct(*(value.alias(name) for name, value in zip(columns, values)))
+def _split_csv(path: str, start: bytes) -> tuple[bytes, bytes] | None:
+    """Cut a large CSV file after a record, and repeat its header for what follows."""
+    if not path.lower().endswith(".csv"):
+        return None
+    units, width, mark = start, 1, 3 * start.startswith(codecs.BOM_UTF8)
+    if unit_type := {codecs.BOM_UTF16_LE: "<u2", codecs.BOM_UTF16_BE: ">u2"}.get(start[:2]):
+        # Only ASCII characters delimit records, so one byte can stand for each 16-bit unit.
+        units = np.frombuffer(start, unit_type, len(start) // 2).clip(max=255).astype(np.uint8).tobytes()
+        width, mark = 2, 1
+    found = re.compile(f"({_BLANK_LINES}{_RECORD})(?:{_RECORD})++".encode()).match(units, mark)
+    if not found:
+        return None
+    header_end, end = found.end(1) * width, found.end() * width
+    return start[:end], start[:header_end] + start[end:]
 
-    status = F.col("status")
-    # A source file without content columns is reported, but its rows can still be read.
-    has_rows = is_table & ((status == READABLE) | ((status == "missing_columns") & (route == CSV)))
-    return (
-        with_bodies(files.withColumn("route", corpus_format.route(F.col("path"))).where(route != IGNORED))
-        .withColumns({"encoding": encoding, "content": F.coalesce(*contents, F.lit(None).cast("string"))})
-        .withColumn("records", F.when(is_table, csv_text.split_records(csv_text.decoded(body, F.col("encoding")))))
-        .withColumn("header", F.transform(F.get(records, 0), csv_text.unquoted))
-        .withColumn("places", F.transform(F.lit(columns), lambda name: F.array_position("header", name).cast("int") - 1))
-        .withColumn("status", F.when(is_table, _table_status(corpus_format)).otherwise(_document_status()))
-        .withColumn("n_records", F.when(status != READABLE, 0).when(is_table, F.size(records) - 1).otherwise(1).cast("long"))
-        .withColumn("rows", F.when(has_rows, F.transform(F.slice(records, 2, F.size(records)), cells)))
-    )
 
+def read_records(
+    routed: DataFrame,
+    report_dir: str,
+    readers: Mapping[str, Reader] = READERS,
+    content_fields: Sequence[str] = CONTENT_FIELDS,
+    metadata_fields: Sequence[str] = METADATA_FIELDS,
+    strict: bool = False,
+) -> DataFrame:
+    """The records of routed files, parsed once and numbered per file as ``row_no``.
 
-def _table_status(corpus_format: CorpusFormat) -> Column:
-    header = F.col("header")
-    has_columns = F.when(
-        F.col("route") == LOOKUP, F.size(F.array_except(F.lit(list(LOOKUP_FIELDS)), header)) == 0
-    ).otherwise(F.arrays_overlap(header, F.lit(list(corpus_format.fields.content))))
-    return (
-        F.when(F.col("encoding").isNull(), "undecodable")
-        .when(header.isNull(), "empty")
-        .when(csv_text.is_malformed(F.col("records")), "malformed")
-        .when(~has_columns, "missing_columns")
-        .otherwise(READABLE)
+    Files that are not ok are listed in ``report_dir``. They stop the run only if it is ``strict``.
+    """
+    parts = parse_files(routed, readers, content_fields, metadata_fields)
+    rows = store_records(parts.drop("encoding", "n_records"), "row_no")
+    problems = rows.where(F.col("status") != "ok").groupBy("path", "route").agg(_gravest_status().alias("status"))
+    reported = Observation()
+    problems.observe(reported, F.count("*").alias("n_files")).write.parquet(report_dir, mode="overwrite")
+    if n_files := reported.get["n_files"]:
+        message = f"{n_files} files are unreadable or lack columns; they are listed in {report_dir}"
+        if strict:
+            raise UnreadableFilesError(message)
+        log.warning(message)
+    return rows.where(F.col("row_no").isNotNull()).drop("status")
+
+
+def scan_corpus(
+    spark: SparkSession,
+    data_dir: str,
+    corpus: str = CORPUS,
+    extensions: Sequence[str] = EXTENSIONS,
+    lookup_path: str = LOOKUP_PATH,
+) -> DataFrame:
+    """List the input files and tell, from their paths alone, which reader takes each."""
+    files = route_files(list_files(spark, f"{data_dir}/{corpus}"), extensions, lookup_path)
+    return files.select("path", "filename", "extension", "route", "n_bytes")
+
+
+def scan_csv(spark: SparkSession, data_dir: str, corpus: str = CORPUS, output_dir: str | None = None) -> DataFrame:
+    """Read CSV exports of mixed encodings and headers into one table, their cells as written."""
+    output_dir = output_dir or new_folder(spark, "scan-csv")
+    files = route_files(list_files(spark, f"{data_dir}/{corpus}")).where(F.col("route") == "csv")
+    return read_records(files, f"{output_dir}/unreadable_files").select("path", "row_no", *SOURCE_FIELDS)
+
+
+def scan_text(
+    spark: SparkSession, data_dir: str, corpus: str = CORPUS, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Read each text file as one document. Invalid UTF-8 is reported, and stops a ``strict`` run."""
+    output_dir = output_dir or new_folder(spark, "scan-text")
+    files = route_files(list_files(spark, f"{data_dir}/{corpus}")).where(F.col("route") == "txt")
+    records = read_records(files, f"{output_dir}/unreadable_files", strict=strict)
+    return records.select("path", "filename", F.col("file_text").alias("content"))
+
+
+def scan_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    corpus: str = CORPUS,
+    output_dir: str | None = None,
+    lookup_path: str = LOOKUP_PATH,
+) -> DataFrame:
+    """Read the shareholder lookup files, if any. One that lacks a required column is reported."""
+    output_dir = output_dir or new_folder(spark, "scan-lookup")
+    files = route_files(list_files(spark, f"{data_dir}/{corpus}"), extensions=(), lookup_path=lookup_path)
+    return read_records(files, f"{output_dir}/unreadable_files").select("path", "row_no", *LOOKUP_FIELDS)
+
+
+def scan_added_format(
+    spark: SparkSession,
+    data_dir: str,
+    corpus: str = CORPUS,
+    output_dir: str | None = None,
+    added_readers: Mapping[str, Reader] | None = None,
+) -> DataFrame:
+    """Read text files together with further formats, given by extension; by default HTML files."""
+    output_dir = output_dir or new_folder(spark, "scan-formats")
+    readers = READERS | dict(added_readers or {".html": HTML_READER, ".htm": HTML_READER})
+    files = route_files(list_files(spark, f"{data_dir}/{corpus}"), list(readers), "", readers)
+    records = read_records(files, f"{output_dir}/unreadable_files", readers)
+    return records.select("path", F.col("route").alias("reader"), "filename", F.col("file_text").alias("content"))
+
+
+def check_corpus_files(
+    spark: SparkSession, data_dir: str, corpus: str = CORPUS, output_dir: str | None = None
+) -> DataFrame:
+    """Tell before a large run which files can be read, in which encoding, and how many records they hold."""
+    output_dir = output_dir or new_folder(spark, "check-corpus")
+    parts = parse_files(route_files(list_files(spark, f"{data_dir}/{corpus}")))
+    status = _gravest_status()
+    checked = parts.groupBy("path", "route").agg(
+        F.when(status != "undecodable", F.max("encoding")).alias("encoding"),
+        status.alias("status"),
+        F.when(status == "ok", F.sum("n_records")).otherwise(0).alias("n_records"),
     )
-
-
-def _document_status() -> Column:
-    return F.when(F.col("content").isNotNull(), READABLE).when(F.col("encoding").isNull(), "undecodable").otherwise("refused")
+    checked.write.parquet(f"{output_dir}/files", mode="overwrite")
+    checked = spark.read.schema(checked.schema).parquet(f"{output_dir}/files")
+    checked.where(F.col("status") != "ok").write.parquet(f"{output_dir}/unreadable_files", mode="overwrite")
+    return checked

@@ -1,85 +1,284 @@
-"""Reading chunk snapshots of unknown quality, one file at a time: a broken file gives no records."""
+"""Chunk snapshots: JSON files from which an index can be loaded without chunking or embedding again.
+
+There are two layouts, named after their extensions: one array of records per ``.json`` file, or one
+record per line of a ``.jsonl`` file. ``read_snapshot`` is the fast reader for a folder that
+``write_snapshot`` made. ``read_snapshot_records`` takes files of unknown quality and refuses a broken one
+whole, which Spark's JSON source cannot do.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+import logging
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+from chunkmill.cluster import new_folder, spread
+from chunkmill.functions.chunks import ACCEPTED, verdict
+from chunkmill.functions.vectors import has_bad_value, l1_norm
+from chunkmill.schema import FILES, INDEX, TEXT_FIELDS
+from chunkmill.sources.files import UnreadableFilesError, glob_paths, list_files, read_parts, store_records
 
-from chunkmill.functions.expressions import with_computed
-from chunkmill.functions.json_records import array_records, line_records
-from chunkmill.operators.uploads import ACCEPTED, verdict
-from chunkmill.schema import DEFAULT_INDEX, IndexDefinition
-from chunkmill.sources.corpus import UnreadableFilesError
-from chunkmill.sources.folders import with_bodies
-from chunkmill.storage.reports import Reports
-from chunkmill.storage.scratch import staged
+log = logging.getLogger(__name__)
 
-# The two layouts, named after their extensions: one array per file, or one object per line.
+SNAPSHOTS = "snapshot_files.parquet"
 JSON, JSONL = "json", "jsonl"
 # Where an id recurs, the last record in this order counts.
 RECORD_ORDER = ("modified_at", "path", "record_no")
 
-_PARSERS = {JSON: array_records, JSONL: line_records}
+# A reader takes an array whole, so array files are kept to about this size.
+_ARRAY_FILE_BYTES = 24 << 20
+_DECIMALS = pa.schema({"path": pa.string(), "record_no": pa.int64(), "pointer": pa.string(), "number": pa.float64()})
+
+
+class UnfinishedSnapshotError(RuntimeError):
+    """The snapshot is missing, or its writing never completed."""
+
+
+def write_snapshot(chunks: DataFrame, folder: str, layout: str, schema: StructType = INDEX) -> int:
+    """Save the chunks' index fields over any earlier snapshot, without a shuffle, and return their number."""
+    if layout not in (JSON, JSONL):
+        raise ValueError(f"the layout must be {JSON!r} or {JSONL!r}, not {layout!r}")
+    spark = chunks.sparkSession
+    if not glob_paths(spark, folder, "{_SUCCESS,_temporary}") and glob_paths(spark, folder, "*"):
+        raise FileExistsError(f"{folder} holds files that are not an earlier snapshot")
+
+    last_is_vector = sorted(schema.names, key=lambda name: name == "embedding")
+    record = F.to_json(F.struct(*last_is_vector), {"ignoreNullFields": "true"})
+    # JSON has no NaN. This number reads back as infinity, so a reload refuses the record and not its file.
+    repaired = F.regexp_replace(record, r'(?:null|"NaN"|"-?Infinity")(?=[^\[:]*\]\}\z)', "1e999")
+    written = Observation()
+    texts = (
+        chunks.to(schema)
+        .select(F.when(has_bad_value(F.col("embedding")), repaired).otherwise(record).alias("text"))
+        .observe(written, F.count("*").alias("n_chunks"))
+    )
+    if layout == JSON:
+        writer = texts.mapInArrow(_join_into_arrays, texts.schema).write.option("maxRecordsPerFile", 1)
+    else:
+        writer = texts.write
+    # The CSV writer is the only one whose extension can be chosen. JSON text never holds a raw control
+    # character, so with these options it writes each value verbatim on a line of its own.
+    writer.option("extension", layout).csv(folder, mode="overwrite", sep="\x01", quote="", escape="", lineSep="\n")
+    return written.get["n_chunks"]
+
 
+def _join_into_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def as_array(records: list[bytes]) -> pa.RecordBatch:
+        return pa.record_batch({"text": pa.array([b"[" + b",".join(records) + b"]"], pa.string())})
 
-def has_layout(layout: str) -> Column:
-    if layout not in _PARSERS:
-        raise ValueError(f"the layout must be one of {list(_PARSERS)}, not {layout!r}")
-    return F.col("path").endswith(f".{layout}")
+    pending, n_bytes = [], 0
+    for batch in batches:
+        for record in batch["text"].cast(pa.binary()).to_pylist():
+            pending.append(record)
+            n_bytes += len(record)
+            if n_bytes >= _ARRAY_FILE_BYTES:
+                yield as_array(pending)
+                pending, n_bytes = [], 0
+    if pending:
+        yield as_array(pending)
 
 
-def _with_records(files: DataFrame, layout: str, definition: IndexDefinition) -> DataFrame:
-    """The files of one layout with ``records``, which is null for a broken file."""
-    text = F.try_validate_utf8(F.col("body").cast("string"))
-    return with_computed(with_bodies(files.where(has_layout(layout))), "records", _PARSERS[layout](text, definition))
+def read_snapshot(spark: SparkSession, folder: str, layout: str, schema: StructType = INDEX) -> DataFrame:
+    """The chunks that ``write_snapshot`` saved. An unfinished or damaged snapshot fails the read."""
+    if not glob_paths(spark, folder, "_SUCCESS"):
+        raise UnfinishedSnapshotError(f"there is no finished snapshot at {folder}")
+    reader = spark.read.schema(schema).option("pathGlobFilter", f"*.{layout}")
+    return reader.json(folder, mode="FAILFAST", multiLine=layout == JSON)
 
 
-def sound_files(files: DataFrame, layout: str, definition: IndexDefinition = DEFAULT_INDEX) -> DataFrame:
-    """The files of one layout that are not broken."""
-    return _with_records(files, layout, definition).where(F.col("records").isNotNull()).drop("records")
+def list_snapshot_files(spark: SparkSession, location: str, layout: str, required: bool = False) -> DataFrame:
+    """The files of one layout in a folder or table of files, refusing a folder that is still being written.
 
+    They are ``required`` where finding none would replace a good index with an empty one.
+    """
+    files = list_files(spark, location).where(F.col("path").endswith(f".{layout}"))
+    if glob_paths(spark, location, "{_temporary,*/_temporary}") or (required and files.isEmpty()):
+        raise UnfinishedSnapshotError(f"there is no finished snapshot at {location}")
+    return files
 
-def parse_files(files: DataFrame, layout: str, definition: IndexDefinition = DEFAULT_INDEX) -> DataFrame:
-    """One row per record, and one without ``record_no`` for each file that is ``broken`` or empty."""
-    judged = _with_records(files, layout, definition).withColumn("broken", F.col("records").isNull())
-    exploded = judged.select("path", "modified_at", "broken", F.posexplode_outer("records").alias("record_no", "record"))
-    return exploded.select("path", "modified_at", "broken", F.col("record_no").cast("long"), "record.*")
 
+def parse_snapshots(files: DataFrame, schema: StructType = INDEX) -> DataFrame:
+    """Per snapshot file, or per part of a large one: its ``layout``, and ``records`` unless it is ``broken``.
 
-def records_of(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("record_no").isNotNull()).drop("broken")
+    ``from_json`` ignores trailing text and returns partial results. So each text is parsed inside an
+    envelope that catches errors and that ends with a hash of the file, which the file cannot imitate.
+    """
+    path, text, seal, is_array = F.col("path"), F.col("text"), F.col("seal"), F.col("layout") == JSON
+    snapshots = files.where(path.endswith(f".{JSON}") | path.endswith(f".{JSONL}"))
+    parts = read_parts(snapshots, _split_snapshot).withColumns(
+        {
+            "layout": F.substring_index(path, ".", -1),
+            "text": F.try_validate_utf8(F.col("body").cast("string")),
+            "seal": F.xxhash64("body").cast("string"),
+        }
+    )
+
+    envelope = StructType().add("arrays", ArrayType(ArrayType(schema))).add("seal", "string").add("error", "string")
+    strictly = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+
+    def parse(value: Column) -> Column:
+        as_array = F.when(is_array, value).otherwise(F.concat(F.lit("["), value, F.lit("]")))
+        sealed = F.concat(F.lit('{"arrays":['), as_array, F.lit('],"seal":"'), seal, F.lit('"}'))
+        return F.from_json(sealed, envelope, strictly)
+
+    def is_record(record: Column) -> Column:
+        return record.isNotNull() & F.coalesce(F.forall(record["embedding"], F.isnotnull), F.lit(True))
+
+    def is_unsound(parsed: Column) -> Column:
+        records = F.get(parsed["arrays"], 0)
+        is_one_value = (F.size(parsed["arrays"]) == 1) & (is_array | (F.size(records) == 1))
+        is_sound = parsed["error"].isNull() & (parsed["seal"] == seal) & is_one_value & F.forall(records, is_record)
+        return ~is_sound.eqNullSafe(True)
+
+    lines = F.regexp_extract_all(text, F.lit(r"\G[ \t\r\n]*+([^\r\n]+)"), 1)
+    records = F.flatten(F.flatten(F.col("parsed.arrays")))
+    return (
+        parts.withColumn("parsed", F.transform(F.when(is_array, F.array(text)).otherwise(lines), parse))
+        .withColumn("broken", text.isNull() | F.exists("parsed", is_unsound))
+        .withColumn("records", F.when(~F.col("broken"), records))
+        .select("path", "modified_at", "part_no", "layout", "broken", "text", "records")
+    )
 
 
-def broken_files(parsed: DataFrame) -> DataFrame:
-    return parsed.where("broken").select("path", "modified_at")
+def _split_snapshot(path: str, start: bytes) -> tuple[bytes, bytes] | None:
+    """Cut a large snapshot between two records."""
+    if path.endswith(f".{JSONL}"):
+        end = max(start.rfind(b"\n"), start.rfind(b"\r"))
+        return (start[:end], start[end:]) if end > 0 else None
+    depth, comma = 0, 0
+    for token in re.finditer(rb'(?s)"(?:[^"\\]++|\\.)*+"?|([\[{])|(\}\s*+,(?=\s*+\{)|[\]}])', start):
+        depth += bool(token[1]) - bool(token[2])
+        if depth == 1 and token[2] and token[2].endswith(b","):
+            comma = token.end() - 1
+    return (start[:comma] + b"]", b"[" + start[comma + 1 :]) if comma else None
 
 
-def read_records(
-    files: DataFrame,
-    layout: str,
-    reports: Reports,
-    definition: IndexDefinition = DEFAULT_INDEX,
+def read_snapshot_records(
+    files: DataFrame, layout: str, report_dir: str, schema: StructType = INDEX, strict: bool = False
+) -> DataFrame:
+    """The records in the files of one layout, parsed once and numbered per file as ``record_no``.
+
+    Broken files are listed in ``report_dir``. They stop the run only if it is ``strict``.
+    """
+    parts = parse_snapshots(files.where(F.col("path").endswith(f".{layout}")), schema)
+    rows = store_records(parts.drop("layout", "text"), "record_no")
+    broken = rows.where(F.col("broken")).select("path", "modified_at").distinct()
+    reported = Observation()
+    broken.observe(reported, F.count("*").alias("n_files")).write.parquet(report_dir, mode="overwrite")
+    if n_files := reported.get["n_files"]:
+        message = f"{n_files} snapshot files are broken; they are listed in {report_dir}"
+        if strict:
+            raise UnreadableFilesError(message)
+        log.warning(message)
+    return rows.where(F.col("record_no").isNotNull()).drop("broken")
+
+
+def write_chunks_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the indexed chunks as files of one JSON array each, and return the snapshot as it reads back."""
+    folder = f"{output_dir or new_folder(spark, 'write-json')}/snapshot"
+    chunks = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
+    write_snapshot(spread(chunks, "id"), folder, JSON)
+    saved = read_snapshot(spark, folder, JSON)
+    return saved.select(*TEXT_FIELDS, l1_norm(F.col("embedding")).alias("embedding_l1"))
+
+
+def write_chunks_jsonl(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the indexed chunks as JSON lines, and return the snapshot as it reads back."""
+    folder = f"{output_dir or new_folder(spark, 'write-jsonl')}/snapshot"
+    chunks = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
+    write_snapshot(spread(chunks, "id"), folder, JSONL)
+    saved = read_snapshot(spark, folder, JSONL)
+    return saved.select(*TEXT_FIELDS, l1_norm(F.col("embedding")).alias("embedding_l1"))
+
+
+def scan_chunks_json(
+    spark: SparkSession,
+    data_dir: str,
+    snapshots: str = SNAPSHOTS,
+    output_dir: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """The records of a listing or table of files, parsed once. Broken files are reported, or stop a strict read."""
-    parsed = staged(parse_files(files, layout, definition), "snapshot-records")
-    if reports.problems("broken_files", broken_files(parsed)) and strict:
-        raise UnreadableFilesError(f"some snapshot files are broken; see {reports.path('broken_files')}")
-    return records_of(parsed)
+    """Reload the records of JSON array snapshots under the index schema, valid or not."""
+    output_dir = output_dir or new_folder(spark, "scan-json")
+    files = list_files(spark, f"{data_dir}/{snapshots}")
+    records = read_snapshot_records(files, JSON, f"{output_dir}/broken_files", strict=strict)
+    return records.select("path", "record_no", *TEXT_FIELDS, *_embedding_summary())
 
 
-def file_summaries(files: DataFrame, definition: IndexDefinition = DEFAULT_INDEX) -> DataFrame:
-    """Per snapshot file of either layout: whether it is broken, and how many records would load."""
-    arrays, lines = (parse_files(files, layout, definition).withColumn("layout", F.lit(layout)) for layout in _PARSERS)
-    loads = F.col("verdict") == ACCEPTED
-    return (
-        arrays.union(lines)
-        .withColumn("verdict", F.when(F.col("record_no").isNotNull(), verdict(definition)))
-        .groupBy("path", "layout", "broken")
-        .agg(
-            F.count("record_no").alias("n_records"),
-            F.count_if(~loads).alias("n_refused"),
-            F.count_distinct(F.when(loads, F.col("id"))).alias("n_ids"),
-            F.count_if(loads & F.col("embedding").isNotNull()).alias("n_embedded"),
-        )
+def scan_chunks_jsonl(
+    spark: SparkSession,
+    data_dir: str,
+    snapshots: str = SNAPSHOTS,
+    output_dir: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Reload the records of JSON lines snapshots. One malformed line breaks its whole file."""
+    output_dir = output_dir or new_folder(spark, "scan-jsonl")
+    files = list_files(spark, f"{data_dir}/{snapshots}")
+    records = read_snapshot_records(files, JSONL, f"{output_dir}/broken_files", strict=strict)
+    return records.select("path", "record_no", *TEXT_FIELDS, *_embedding_summary())
+
+
+def _embedding_summary() -> list[Column]:
+    """A reloaded vector's width and absolute sum. A value too large for 32 bits shows as infinity."""
+    absolute_sum = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.abs(x))
+    return [F.array_size("embedding").alias("embedding_dims"), absolute_sum.alias("embedding_l1")]
+
+
+def check_snapshot_files(spark: SparkSession, data_dir: str, snapshots: str = SNAPSHOTS) -> DataFrame:
+    """Tell before an index is dropped which snapshot files are broken, and how many records would load."""
+    parts = parse_snapshots(list_files(spark, f"{data_dir}/{snapshots}"))
+    records = parts.select("path", "layout", "broken", F.posexplode_outer("records").alias("record_no", "record"))
+    judged = records.select("path", "layout", "broken", "record_no", "record.*").withColumn(
+        "loads", F.when(F.col("record_no").isNotNull(), verdict() == ACCEPTED)
     )
+    loads, broken = F.col("loads"), F.max("broken")
+    counts = {
+        "n_records": F.count(loads),
+        "n_refused": F.count_if(~loads),
+        "n_ids": F.count_distinct(F.when(loads, F.col("id"))),
+        "n_embedded": F.count_if(loads & F.col("embedding").isNotNull()),
+    }
+    return judged.groupBy("path", "layout").agg(
+        broken.alias("broken"), *(F.when(broken, 0).otherwise(count).alias(name) for name, count in counts.items())
+    )
+
+
+def normalize_numerics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn every decimal in the records of JSON array snapshots into a float, and give its JSON Pointer.
+
+    Unknown fields count too, and they have no schema and no limit on depth, so Python walks each record.
+    """
+    files = spark.read.schema(FILES).parquet(f"{data_dir}/{SNAPSHOTS}")
+    parsed = parse_snapshots(files.where(F.col("path").endswith(f".{JSON}")))
+    arrays = parsed.select("path", F.when(F.col("broken"), "[]").otherwise(F.col("text")).alias("text"))
+    return arrays.mapInArrow(_find_decimals, "path string, record_no long, pointer string, number double")
+
+
+def _find_decimals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, text in zip(batch["path"].to_pylist(), batch["text"]):
+            record_nos, pointers, numbers = [], [], []
+            pending = [(record_no, "", record) for record_no, record in enumerate(json.loads(text.as_py()))]
+            while pending:
+                record_no, pointer, container = pending.pop()
+                if isinstance(container, dict):
+                    steps = (name.encode(errors="replace").decode() for name in container)
+                    members = zip((step.replace("~", "~0").replace("/", "~1") for step in steps), container.values())
+                else:
+                    members = enumerate(container)
+                for step, value in members:
+                    if isinstance(value, float):
+                        record_nos.append(record_no)
+                        pointers.append(f"{pointer}/{step}")
+                        numbers.append(value)
+                    elif isinstance(value, (dict, list)):
+                        pending.append((record_no, f"{pointer}/{step}", value))
+            if numbers:
+                yield pa.record_batch([pa.repeat(path, len(numbers)), record_nos, pointers, numbers], _DECIMALS)

@@ -1 +1,6 @@
-"""Structured Streaming jobs that keep the index and its side tables current."""
+"""Structured Streaming jobs that keep the index and its companion tables current.
+
+Each job works through the input that has arrived and then stops. Run again with the same
+``output_dir``, it goes on from its checkpoint. A file stream wants a folder or a pattern, so table names
+are put in braces: that pattern matches the table whether it is one file or a folder of files.
+"""
