@@ -109,12 +109,13 @@ def send_batches(queued: DataFrame, receiver: Receiver, retry: Retry, output_dir
         )
 
     # Writing the outcomes is the one action that sends. Everything after it reads the stored table.
-    statuses = KeyedTable(queued.sparkSession, f"{output_dir}/statuses", STATUSES, key="upload_id")
-    statuses.upsert(queued.groupBy("batch_no").applyInArrow(send, STATUSES))
-    undelivered = statuses.read().where(F.col("status") != "delivered")
+    table = KeyedTable(queued.sparkSession, f"{output_dir}/statuses", STATUSES, key="upload_id")
+    table.upsert(queued.groupBy("batch_no").applyInArrow(send, STATUSES))
+    statuses = table.read()
+    undelivered = statuses.where(F.col("status") != "delivered")
     failures = undelivered.select("upload_id", "batch_no", "status", "error", "chunk.*")
     failures.write.parquet(f"{output_dir}/failure_log", mode="overwrite")
-    return statuses.read()
+    return statuses
 
 
 def assign_batches(spark: SparkSession, data_dir: str, batch_size: int = UPLOAD_BATCH_SIZE) -> DataFrame:

@@ -86,7 +86,8 @@ def to_numbered_documents(
     Ranges are cut on the whole order, so one huge export spans many tasks. They are cut before cleaning
     because Spark computes the input of a range shuffle twice, first to sample it.
     """
-    documents = to_documents(sources.repartitionByRange(*order), content_fields, metadata_fields)
+    n_ranges = max(sources.rdd.getNumPartitions(), sources.sparkSession.sparkContext.defaultParallelism)
+    documents = to_documents(sources.repartitionByRange(n_ranges, *order), content_fields, metadata_fields)
     return number_rows(documents.sortWithinPartitions(*order), "doc_idx")
 
 

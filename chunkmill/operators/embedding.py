@@ -16,7 +16,7 @@ from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkmill.cluster import join_skewed, measure, new_folder, number_rows, spread
+from chunkmill.cluster import broadcast_if_small, join_skewed, measure, new_folder, number_rows, spread
 from chunkmill.functions.chunks import ACCEPTED, verdict
 from chunkmill.functions.vectors import l1_norm, unit_rows
 from chunkmill.operators.chunking import BytePairs
@@ -93,11 +93,13 @@ class HostedEmbedder:
         return np.where(n_parts[:, None] == 1, vectors[firsts], means)
 
     def _within_limit(self, text: str) -> list[tuple[str, int]]:
-        """The text in parts that the model accepts, each with its number of tokens."""
+        """The text in parts that the model accepts, cut between words if possible, with their token counts."""
         n_tokens, middle = len(self.tokenizer.encode(text)), len(text) // 2
         if n_tokens <= self.max_tokens or not middle:
             return [(text, n_tokens)]
-        return self._within_limit(text[:middle]) + self._within_limit(text[middle:])
+        space = text.rfind(" ", middle // 2 + 1, middle + 1)
+        cut = space if space > 0 else middle
+        return self._within_limit(text[:cut]) + self._within_limit(text[cut:])
 
 
 def offline_embedding_service(request: dict[str, Any]) -> dict[str, Any]:
@@ -213,7 +215,7 @@ def backfill_embeddings(
     return (
         index.read()
         .select("id", "content", l1_norm(F.col("embedding")).alias("embedding_l1"))
-        .join(lacking.select("id", F.lit(True).alias("filled")), "id", "left")
+        .join(broadcast_if_small(lacking.select("id", F.lit(True).alias("filled"))), "id", "left")
         .select("id", "content", F.isnotnull("filled").alias("filled"), "embedding_l1")
     )
 

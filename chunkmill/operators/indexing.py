@@ -52,7 +52,7 @@ def require_valid(chunks: DataFrame, dimensions: int = EMBEDDING_DIMENSIONS) ->
 def reset_index(index: KeyedTable, recreate: bool) -> None:
     """Leave an empty index with the declared fields, unless one exists and ``recreate`` is off."""
     if recreate or not index.exists():
-        index.replace(index.read().limit(0))
+        index.replace(index.spark.createDataFrame([], index.declared).limit(0))
 
 
 def copy_index(source: KeyedTable, target_path: str) -> KeyedTable:

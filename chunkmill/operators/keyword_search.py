@@ -114,6 +114,7 @@ def scan_postings(index: DataFrame, queries: DataFrame) -> Postings:
     wanted = measure(queries.select(asked.alias("term")))
     chunks = spread(index.select("id", "content"), "id")
     postings = count_terms(chunks, F.broadcast(wanted.rows) if wanted.fits_broadcast else None)
+    # Metrics observed in a job's last stage count each partition once, even if tasks are run again.
     totals = Observation()
     return Postings(postings.observe(totals, *_totals()).checkpoint(), **totals.get)
 
@@ -157,7 +158,7 @@ def term_weights(postings: Postings, queries: DataFrame, *carried: Column) -> Da
     asked = F.explode(F.array_distinct(terms(F.col("query_text")))).alias("term")
     df = F.count("*")
     rarity = postings.rows.groupBy("term").agg(F.log(1 + (postings.n_chunks - df + 0.5) / (df + 0.5)).alias("idf"))
-    return queries.select("query_id", *carried, asked).join(rarity, "term")
+    return join_skewed(queries.select("query_id", *carried, asked), rarity, ["term"])
 
 
 def score_pairs(postings: Postings, weights: DataFrame | Measured, pairs: DataFrame) -> DataFrame:

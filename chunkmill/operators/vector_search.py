@@ -17,14 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from chunkmill.cluster import join_skewed, measure, new_folder, spread
+from chunkmill.cluster import broadcast_if_small, join_skewed, measure, new_folder, spread
 from chunkmill.functions.vectors import PARTIAL_SUMS, is_usable, pack, sum_partial_matrices, to_matrix, unit_rows
 from chunkmill.operators.embedding import Embedding, HashingEmbedder
 from chunkmill.operators.keyword_search import FILTERS, require_filterable, top_hits
 from chunkmill.schema import INDEX, SEARCH_QUERIES
 
 CELL_VECTORS = "id string, cell int, distance double, vector binary"
-CELL_CENTRES = "cell int, n_vectors long, centre array<float>"
+CELL_CENTRES = "cell int, n_vectors long, centre array<float>, n_probes int"
 
 # These bound what the driver and each task hold, whatever the size of the index: at 1,536 dimensions the
 # centres take up to 200 MB, the sample that seeds them twice that, and each side of a tile 100 MB.
@@ -36,6 +36,7 @@ _ROWS_PER_PRODUCT = 512
 _MAX_TRAINING_PASSES = 30
 _SETTLED_SHARE = 0.97
 _CALIBRATION_QUERIES = 200
+_CALIBRATION_NEIGHBOURS = 10
 
 
 @F.arrow_udf(BinaryType())
@@ -67,8 +68,18 @@ def _best_matches(queries: pa.Table, chunks: pa.Table, k: int, filters: Mapping[
     return pa.concat_tables(found)
 
 
-def _match_schema(queries: DataFrame) -> str:
-    return f"query_id {queries.schema['query_id'].dataType.simpleString()}, id string, score double"
+def _scan_for_matches(
+    chunks: DataFrame, queries: pa.Table, k: int, filters: Mapping[str, str], id_type: str = "long"
+) -> DataFrame:
+    """Broadcast queries of a known, small size, and search every partition of the chunks where it lies."""
+    shared_queries = chunks.sparkSession.sparkContext.broadcast(queries)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows and shared_queries.value.num_rows:
+                yield from _best_matches(shared_queries.value, pa.table(batch), k, filters).to_batches()
+
+    return top_hits(chunks.mapInArrow(search, f"query_id {id_type}, id string, score double"), k)
 
 
 def nearest_chunks(
@@ -76,21 +87,14 @@ def nearest_chunks(
 ) -> DataFrame:
     """Exactly the ``k`` nearest chunks of each query. Both sides have a usable ``vector``.
 
-    Queries that are few enough are broadcast, and the index is scanned where it lies.
+    The index is not shuffled unless the queries are too many to broadcast; then both are cut into tiles.
     """
     filters = filters or {}
     chunks = chunks.select("id", "vector", *filters.values())
-    queries, n_queries, fits_broadcast = measure(queries.select("query_id", "vector", *filters))
-    if not fits_broadcast:
-        return nearest_in_cells(chunks.withColumn("cell", F.lit(0)), queries.withColumn("cell", F.lit(0)), k, filters)
-    shared_queries = chunks.sparkSession.sparkContext.broadcast(queries.toArrow())
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if n_queries and batch.num_rows:
-                yield from _best_matches(shared_queries.value, pa.table(batch), k, filters).to_batches()
-
-    return top_hits(chunks.mapInArrow(search, _match_schema(queries)), k)
+    queries, _, fits_broadcast = measure(queries.select("query_id", "vector", *filters))
+    if fits_broadcast:
+        return _scan_for_matches(chunks, queries.toArrow(), k, filters, dict(queries.dtypes)["query_id"])
+    return nearest_in_cells(chunks.withColumn("cell", F.lit(0)), queries.withColumn("cell", F.lit(0)), k, filters)
 
 
 def nearest_in_cells(
@@ -105,11 +109,18 @@ def nearest_in_cells(
     A crowded cell is cut on both sides, and every part of its queries meets every part of its chunks. So
     nothing is missed, and no task holds more than a tile. Both inputs are read twice, first to be counted.
     """
-    n_parts = F.ceil(F.count("*") / tile_vectors)
-    chunk_parts = chunks.groupBy("cell").agg(n_parts.alias("n_chunk_parts"))
-    query_parts = queries.groupBy("cell").agg(n_parts.alias("n_query_parts"))
-    # At most MAX_CELLS rows.
-    parts = F.broadcast(measure(chunk_parts.join(query_parts, "cell")).rows)
+    is_query = F.col("is_query")
+    parts = (
+        chunks.select("cell", F.lit(False).alias("is_query"))
+        .union(queries.select("cell", F.lit(True)))
+        .groupBy("cell")
+        .agg(
+            F.ceil(F.count_if(~is_query) / tile_vectors).alias("n_chunk_parts"),
+            F.ceil(F.count_if(is_query) / tile_vectors).alias("n_query_parts"),
+        )
+        .where((F.col("n_chunk_parts") > 0) & (F.col("n_query_parts") > 0))
+    )
+    parts = broadcast_if_small(parts)
 
     def in_tiles(side: DataFrame, key: str, own: str, other: str) -> DataFrame:
         return side.join(parts, "cell").select(
@@ -127,7 +138,8 @@ def nearest_in_cells(
     tile = ("cell", "query_part", "chunk_part")
     query_tiles = in_tiles(queries, "query_id", "query", "chunk").groupBy(*tile)
     chunk_tiles = in_tiles(chunks, "id", "chunk", "query").groupBy(*tile)
-    return top_hits(query_tiles.cogroup(chunk_tiles).applyInArrow(search, _match_schema(queries)), k)
+    schema = f"query_id {dict(queries.dtypes)['query_id']}, id string, score double"
+    return top_hits(query_tiles.cogroup(chunk_tiles).applyInArrow(search, schema), k)
 
 
 def _closeness(points: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
@@ -191,13 +203,25 @@ def _cell_means(vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray) ->
     return np.where(sizes > 0, sums / np.maximum(sizes, 1), centres), sizes[:, 0], stayed.sum() / sizes.sum()
 
 
-def _sample(vectors: DataFrame, n_vectors: int, size: int) -> DataFrame:
-    """About ``size`` of the vectors, the same ones however they are partitioned."""
-    return vectors.where(F.pmod(F.xxhash64("id"), F.lit(n_vectors)) < size)
+def _probes_needed(vectors: DataFrame, sample: np.ndarray, means: np.ndarray, recall: float) -> int:
+    """How many of the nearest cells hold the share ``recall`` of a vector's true neighbours.
+
+    That depends on the data, so some of the sampled vectors are searched for exactly. Each finds itself first.
+    """
+    points = sample[:: math.ceil(len(sample) / _CALIBRATION_QUERIES)]
+    queries = pa.table({"query_id": np.arange(len(points)), "vector": pack(points)})
+    cells = vectors.select(F.col("cell").cast("string").alias("id"), "vector")
+    neighbours = _scan_for_matches(cells, queries, _CALIBRATION_NEIGHBOURS + 1, {}).where(F.col("rank") > 1)
+    closeness = list(_closeness(points, means))
+    depths = [np.sum(closeness[hit.query_id] >= closeness[hit.query_id][int(hit.id)]) for hit in neighbours.collect()]
+    return int(np.quantile(depths or [1], recall, method="higher"))
+
 
+def build_cells(index: DataFrame, output_dir: str, recall: float = 0.97) -> None:
+    """Divide the usable vectors into about sqrt(n) cells by k-means, and store ``vectors`` and ``centres``.
 
-def build_cells(index: DataFrame, output_dir: str) -> None:
-    """Divide the usable vectors into about sqrt(n) cells by k-means, and store ``vectors`` and ``centres``."""
+    Stored with the centres is ``n_probes``, the number of cells that a search must read to reach ``recall``.
+    """
     spark = index.sparkSession
     usable = index.where(is_usable(F.col("embedding"))).select("id", packed("embedding").alias("vector"))
     vectors, n_vectors, _ = measure(spread(usable, "id"))
@@ -206,9 +230,11 @@ def build_cells(index: DataFrame, output_dir: str) -> None:
         spark.createDataFrame([], CELL_CENTRES).write.parquet(f"{output_dir}/centres", mode="overwrite")
         return
 
+    # Sampling by hash gives the same seeds however the vectors are partitioned.
     n_cells = min(math.ceil(math.sqrt(n_vectors)), MAX_CELLS)
-    sample = _sample(vectors, n_vectors, min(20 * n_cells, MAX_SEEDING_SAMPLE)).toArrow().sort_by("id")
-    centres = _seed_centres(unit_rows(to_matrix(sample["vector"]), np.float32), n_cells)
+    is_sampled = F.pmod(F.xxhash64("id"), F.lit(n_vectors)) < min(20 * n_cells, MAX_SEEDING_SAMPLE)
+    sample = unit_rows(to_matrix(vectors.where(is_sampled).toArrow().sort_by("id")["vector"]), np.float32)
+    centres = _seed_centres(sample, n_cells)
     means, sizes, _ = _cell_means(vectors, centres, centres)
     for _ in range(_MAX_TRAINING_PASSES):
         next_means, next_sizes, settled_share = _cell_means(vectors, means, centres)
@@ -229,41 +255,36 @@ def build_cells(index: DataFrame, output_dir: str) -> None:
     # Rebalancing keeps a cell together, so that a search reads few files, but splits a crowded one.
     by_cell = placed.hint("rebalance", "cell").sortWithinPartitions("cell")
     by_cell.write.parquet(f"{output_dir}/vectors", mode="overwrite")
-    cells = pa.table({"cell": np.arange(len(means)), "n_vectors": sizes.astype(np.int64), "centre": list(means)})
-    filled_cells = spark.createDataFrame(cells.filter(sizes > 0), CELL_CENTRES)
-    filled_cells.coalesce(1).write.parquet(f"{output_dir}/centres", mode="overwrite")
 
+    n_probes = _probes_needed(spark.read.schema(CELL_VECTORS).parquet(f"{output_dir}/vectors"), sample, means, recall)
+    cells = pa.table(
+        {
+            "cell": np.arange(len(means)),
+            "n_vectors": sizes.astype(np.int64),
+            "centre": list(means),
+            "n_probes": np.full(len(means), n_probes),
+        }
+    )
+    filled_cells = spark.createDataFrame(cells.filter(sizes > 0), CELL_CENTRES)
+    filled_cells.write.parquet(f"{output_dir}/centres", mode="overwrite")
 
-def probed_cells(vectors: DataFrame, centres: DataFrame, k: int, recall: float, margin: int = 1) -> Column:
-    """The cells in which to search for the neighbours of ``vector``: those with the nearest centres.
 
-    How many it takes depends on the data. So a sample of the stored vectors is searched exactly, and the
-    number that finds the share ``recall`` of their ``k`` neighbours is taken, times ``margin``.
-    """
+def probed_cells(centres: DataFrame, k: int, margin: int = 1) -> Column:
+    """The cells in which to look for ``k`` neighbours of ``vector``: the nearest ``n_probes`` times ``margin``."""
     stored = centres.toArrow().sort_by("cell")
     if not stored.num_rows:
         return F.array().cast("array<int>")
-    cells, sizes, means = stored["cell"].to_numpy(), stored["n_vectors"].to_numpy(), to_matrix(stored["centre"])
-
-    sample = _sample(vectors, int(sizes.sum()), _CALIBRATION_QUERIES).select(F.col("id").alias("query_id"), "vector")
-    sample = sample.toArrow()
-    neighbours = nearest_chunks(vectors, vectors.sparkSession.createDataFrame(sample), k + 1)
-    neighbours = neighbours.where(F.col("id") != F.col("query_id"))
-    needed = vectors.join(F.broadcast(neighbours), "id").select("query_id", "cell").collect()
-
-    points = unit_rows(to_matrix(sample["vector"]), np.float32)
-    closeness = dict(zip(sample["query_id"].to_pylist(), _closeness(points, means)))
-    depths = [np.sum(closeness[query] >= closeness[query][cells.searchsorted(cell)]) for query, cell in needed]
-    n_probes = margin * int(np.quantile(depths or [1], recall, method="higher"))
-    shared = vectors.sparkSession.sparkContext.broadcast(means)
+    cells, sizes = stored["cell"].to_numpy(), stored["n_vectors"].to_numpy()
+    n_probes = margin * stored["n_probes"][0].as_py()
+    means = centres.sparkSession.sparkContext.broadcast(to_matrix(stored["centre"]))
 
     @F.arrow_udf("array<int>")
-    def probes(query_vectors: pa.Array) -> pa.Array:
+    def probes(vectors: pa.Array) -> pa.Array:
         chosen = []
-        for to_centres in _closeness(unit_rows(to_matrix(query_vectors), np.float32), shared.value):
-            nearest_first = np.argsort(-to_centres)
+        for closeness in _closeness(unit_rows(to_matrix(vectors), np.float32), means.value):
+            nearest_first = np.argsort(-closeness)
             # Where cells are sparse, a query probes on until they hold enough chunks to fill its list.
-            n_to_fill = sizes[nearest_first].cumsum().searchsorted(k + 1) + 1
+            n_to_fill = sizes[nearest_first].cumsum().searchsorted(k) + 1
             chosen.append(cells[nearest_first[: max(n_probes, n_to_fill)]])
         return pa.array(chosen, pa.list_(pa.int32()))
 
@@ -312,7 +333,7 @@ def train_vector_cells(spark: SparkSession, data_dir: str, output_dir: str | Non
     return spark.read.schema(CELL_VECTORS).parquet(f"{output_dir}/vectors").drop("vector")
 
 
-def search_cells(cells_dir: str, queries: DataFrame, k: int = 10, recall: float = 0.97) -> DataFrame:
+def search_cells(cells_dir: str, queries: DataFrame, k: int = 10) -> DataFrame:
     """Answer queries from the search table that ``build_cells`` stored, reading only the cells they probe."""
     spark = queries.sparkSession
     vectors = spark.read.schema(CELL_VECTORS).parquet(f"{cells_dir}/vectors")
@@ -322,7 +343,7 @@ def search_cells(cells_dir: str, queries: DataFrame, k: int = 10, recall: float
     probes = (
         queries.where(is_usable(F.col("embedding")))
         .select("query_id", packed("embedding").alias("vector"))
-        .withColumn("cell", F.explode(probed_cells(vectors, centres, k, recall, margin=2)))
+        .withColumn("cell", F.explode(probed_cells(centres, k, margin=2)))
     )
     probes = measure(probes).rows
     # At most MAX_CELLS values, and as a list they reach the Parquet scan.
@@ -344,7 +365,7 @@ def related_chunks(
 ) -> DataFrame:
     """Store 'more like this' results: an approximate search with every indexed chunk as a query."""
     output_dir = output_dir or new_folder(spark, "related-chunks")
-    build_cells(spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet"), output_dir)
+    build_cells(spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet"), output_dir, recall)
     vectors = spark.read.schema(CELL_VECTORS).parquet(f"{output_dir}/vectors")
     centres = spark.read.schema(CELL_CENTRES).parquet(f"{output_dir}/centres")
 
@@ -354,7 +375,7 @@ def related_chunks(
     leading = (
         copies.withColumn("copy_no", F.row_number().over(Window.partitionBy("query_id").orderBy("id")))
         .where(F.col("copy_no") <= k + 1)
-        .withColumn("probes", probed_cells(vectors, centres, k, recall))
+        .withColumn("probes", probed_cells(centres, k + 1))
         .checkpoint()
     )
     queries = leading.where(F.col("copy_no") == 1).select("query_id", "vector", F.explode("probes").alias("cell"))

@@ -96,7 +96,9 @@ class Settings:
         batch_size = int(values.get("EMBED_BATCH", EMBED_BATCH_SIZE))
         embedder = HashingEmbedder()
         if "EMBEDDING_URL" in values:
-            endpoint = Endpoint(values["EMBEDDING_URL"], values.get("EMBEDDING_KEY_VARIABLE"))
+            endpoint = Endpoint(
+                values["EMBEDDING_URL"], values.get("EMBEDDING_KEY_VARIABLE"), values.get("EMBEDDING_KEY_HEADER")
+            )
             model = values.get("EMBEDDING_MODEL_NAME", "")
             embedder = HostedEmbedder(endpoint, model, tokenizer=tokenizer, max_inputs=batch_size)
         return cls(

@@ -18,18 +18,22 @@ Service = Callable[[dict[str, Any]], dict[str, Any]]
 
 @dataclass(frozen=True)
 class Endpoint:
-    """A service at a URL. Its key is read from the executor's environment, so it never travels in a task."""
+    """A service at a URL. Its key is read from the executor's environment, so it never travels in a task.
+
+    The key is sent as a bearer token, or as it is in ``key_header``.
+    """
 
     url: str
     key_variable: str | None = None
-    key_header: str = "Authorization"
-    key_prefix: str = "Bearer "
+    key_header: str | None = None
     timeout_seconds: float = 120.0
 
     def __call__(self, body: dict[str, Any]) -> dict[str, Any]:
         request = urllib.request.Request(self.url, json.dumps(body).encode(), {"Content-Type": "application/json"})
         if self.key_variable:
-            request.add_unredirected_header(self.key_header, self.key_prefix + os.environ[self.key_variable])
+            key = os.environ[self.key_variable]
+            header = (self.key_header, key) if self.key_header else ("Authorization", f"Bearer {key}")
+            request.add_unredirected_header(*header)
         with urllib.request.urlopen(request, timeout=self.timeout_seconds) as response:
             return json.load(response)
 

@@ -53,14 +53,9 @@ def list_files(spark: SparkSession, location: str) -> DataFrame:
         table = spark.read.schema(FILES).parquet(location)
         return table.withColumn("n_bytes", F.octet_length("body").cast("long"))
 
-    root = _qualified(spark, location)
-    system, top = _arrow_file_system(root)
-    found = system.get_file_info(top)
-    if found.type == fs.FileType.NotFound:
-        raise FileNotFoundError(f"there is nothing at {location}")
+    root, found = _find(spark, location)
     if found.is_file:
-        root, _, name = root.rpartition("/")
-        entries = spark.createDataFrame(_entries([found], len(top) - len(name)))
+        entries = spark.createDataFrame(_entries([found], len(found.path) - len(found.base_name)))
     else:
         entries, folders = None, spark.range(0, 1, 1, 1).select(F.lit("").alias("path"))
         while not folders.isEmpty():
@@ -71,26 +66,27 @@ def list_files(spark: SparkSession, location: str) -> DataFrame:
 
 
 def stream_files(spark: SparkSession, location: str, files_per_trigger: int) -> DataFrame:
-    """The files of a table or folder as they arrive, each with its ``body``.
+    """What ``list_files`` gives, as the files arrive.
 
     In a folder, Spark's file stream does not see empty files or names that start with '_' or '.'.
     """
-    parent, _, name = _qualified(spark, location).rpartition("/")
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+    parent, _, name = _escape_glob(_qualified(spark, location)).rpartition("/")
     # By default a stream ignores files that are a week older than the newest it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_trigger, maxFileAge="36500d")
     if name.endswith(".parquet"):
         return reader.schema(FILES).parquet(f"{parent}/{{{name}}}")
-    files = reader.load(
-        f"{parent}/{name}",
-        format="binaryFile",
-        schema="path string, modificationTime timestamp, length long, content binary",
-        recursiveFileLookup=True,
+
+    root, _ = _find(spark, location)
+    files = (
+        reader.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
+        .load(f"{parent}/{{{name}}}", recursiveFileLookup=True)
     )
     return files.select(
-        F.substr("path", F.lit(len(f"{parent}/{name}/") + 1)).alias("path"),
+        F.substr("path", F.lit(len(root) + 2)).alias("path"),
         F.col("modificationTime").alias("modified_at"),
-        F.col("content").alias("body"),
+        F.col("length").alias("n_bytes"),
+        F.lit(root).alias("root"),
     )
 
 
@@ -149,16 +145,25 @@ def store_records(parts: DataFrame, position: str) -> DataFrame:
 
 def glob_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths in a folder that match a pattern, such as Spark's markers; none if the folder is missing."""
-    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    system, path = _hadoop_file_system(spark, f"{literal}/{pattern}")
+    system, path = _hadoop_file_system(spark, f"{_escape_glob(folder)}/{pattern}")
     return [status.getPath().toString() for status in system.globStatus(path) or ()]
 
 
+def paths_at(spark: SparkSession, location: str) -> list[str]:
+    """The entries of a folder, or the location itself if it is a file; none if there is nothing."""
+    system, path = _hadoop_file_system(spark, location)
+    return [status.getPath().toString() for status in system.listStatus(path)] if system.exists(path) else []
+
+
 def folder_bytes(spark: SparkSession, folder: str) -> int:
     system, path = _hadoop_file_system(spark, folder)
     return system.getContentSummary(path).getLength()
 
 
+def _escape_glob(path: str) -> str:
+    return re.sub(r"[\\*?,\[\]{}]", r"\\\g<0>", path)
+
+
 def _hadoop_file_system(spark: SparkSession, location: str) -> tuple[Any, Any]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
@@ -178,6 +183,16 @@ def _arrow_file_system(qualified: str) -> tuple[fs.FileSystem, str]:
     return system, top.rstrip("/") + path
 
 
+def _find(spark: SparkSession, location: str) -> tuple[str, fs.FileInfo]:
+    """The folder to which paths are relative, and what lies at the location."""
+    qualified = _qualified(spark, location)
+    system, path = _arrow_file_system(qualified)
+    found = system.get_file_info(path)
+    if found.type == fs.FileType.NotFound:
+        raise FileNotFoundError(f"there is nothing at {location}")
+    return qualified.rpartition("/")[0] if found.is_file else qualified, found
+
+
 def _entries(found: list[fs.FileInfo], prefix_length: int) -> pa.Table:
     return pa.table(
         {

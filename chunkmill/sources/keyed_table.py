@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chunkmill.cluster import broadcast_if_small
 from chunkmill.sources.files import folder_bytes, glob_paths
 
 # More upserts than this are merged into one folder, and into the full table once they have this share of
@@ -62,7 +63,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, with only the declared columns, and return their number."""
-        n_rows = self._write(rows.to(self.declared), first=0)
+        n_rows = self._write(rows, self.declared, first=0)
         self.schema = self.declared
         return n_rows
 
@@ -70,20 +71,20 @@ class KeyedTable:
         """Put ``rows`` in place of all stored rows with the same keys, and return their number."""
         if not self.exists():
             return self.replace(rows)
-        n_rows = self._write(rows.to(self.schema))
+        n_rows = self._write(rows, self.schema)
         base, *upserts = self._live_loads()
         if len(upserts) > MAX_PENDING_UPSERTS:
             upserted_bytes = sum(folder_bytes(self.spark, load.folder) for load in upserts)
             if upserted_bytes >= REWRITE_SHARE * folder_bytes(self.spark, base.folder):
                 self.compact()
             else:
-                self._write(self._newest_rows(upserts), first=upserts[0].first)
+                self._write(self._newest_rows(upserts), self.schema, first=upserts[0].first)
         return n_rows
 
     def compact(self) -> None:
         """Rewrite the table as one folder, so that reading it is a plain scan again."""
         if len(self._live_loads()) > 1:
-            self._write(self.read(), first=0)
+            self._write(self.read(), self.schema, first=0)
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished folders, which may be removed once no job reads or writes them."""
@@ -117,13 +118,16 @@ class KeyedTable:
             .agg(F.max("_load").alias("_newest"))
         )
         is_superseded = (F.col(self.key) == F.col("_key")) & (F.col("_load") < F.col("_newest"))
-        survivors = reduce(DataFrame.union, parts[:-1]).join(upserted_keys, is_superseded, "left_anti")
+        older = reduce(DataFrame.union, parts[:-1])
+        survivors = older.join(broadcast_if_small(upserted_keys), is_superseded, "left_anti")
         return survivors.union(parts[-1]).drop("_load")
 
-    def _write(self, rows: DataFrame, first: int | None = None) -> int:
+    def _write(self, rows: DataFrame, schema: StructType, first: int | None = None) -> int:
         last = max((load.last for load in self._list_loads()), default=0) + 1
         folder = f"{self.path}/{last if first is None else first:06d}-{last:06d}"
+        # Column metadata reaches the files only on an alias; on a plain column the optimizer may drop it.
+        described = rows.to(schema).select(*(F.col(f.name).alias(f.name, metadata=f.metadata) for f in schema))
         written = Observation()
-        writer = rows.observe(written, F.count("*").alias("n_rows")).write
+        writer = described.observe(written, F.count("*").alias("n_rows")).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         return written.get["n_rows"]

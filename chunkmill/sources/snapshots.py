@@ -22,7 +22,7 @@ from chunkmill.cluster import new_folder, spread
 from chunkmill.functions.chunks import ACCEPTED, verdict
 from chunkmill.functions.vectors import has_bad_value, l1_norm
 from chunkmill.schema import FILES, INDEX, TEXT_FIELDS
-from chunkmill.sources.files import UnreadableFilesError, glob_paths, list_files, read_parts, store_records
+from chunkmill.sources.files import UnreadableFilesError, glob_paths, list_files, paths_at, read_parts, store_records
 
 log = logging.getLogger(__name__)
 
@@ -44,9 +44,9 @@ def write_snapshot(chunks: DataFrame, folder: str, layout: str, schema: StructTy
     """Save the chunks' index fields over any earlier snapshot, without a shuffle, and return their number."""
     if layout not in (JSON, JSONL):
         raise ValueError(f"the layout must be {JSON!r} or {JSONL!r}, not {layout!r}")
-    spark = chunks.sparkSession
-    if not glob_paths(spark, folder, "{_SUCCESS,_temporary}") and glob_paths(spark, folder, "*"):
-        raise FileExistsError(f"{folder} holds files that are not an earlier snapshot")
+    for path in paths_at(chunks.sparkSession, folder):
+        if not re.fullmatch(r".*/(part-[^/]*\.jsonl?|_SUCCESS|_temporary)", path):
+            raise FileExistsError(f"{path} is not part of an earlier snapshot, so it is not overwritten")
 
     last_is_vector = sorted(schema.names, key=lambda name: name == "embedding")
     record = F.to_json(F.struct(*last_is_vector), {"ignoreNullFields": "true"})

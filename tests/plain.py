@@ -41,7 +41,7 @@ def pick(row, names, **more):
 def grouped(rows, key):
     groups = defaultdict(list)
     for row in rows:
-        groups[key(row)].append(row)
+        groups[key(row) if callable(key) else row[key]].append(row)
     return groups
 
 
@@ -256,7 +256,7 @@ def cosines(queries, rows):
 def agreement(rows):
     outcomes = [
         (better["score"] > worse["score"]) + (better["score"] == worse["score"]) / 2
-        for of_query in grouped(rows, lambda row: row["query_id"]).values()
+        for of_query in grouped(rows, "query_id").values()
         for better, worse in permutations(of_query, 2)
         if better["grade"] > worse["grade"]
     ]
@@ -401,7 +401,7 @@ class Expected:
     write_chunks_jsonl = write_chunks_json
 
     def valid_values(self):
-        for source_file, rows in grouped(self.table("search_results"), lambda row: row["source_file"]).items():
+        for source_file, rows in grouped(self.table("search_results"), "source_file").items():
             for name in CELLS:
                 cells = Counter(row[name] and row[name].strip().lower() for row in rows)
                 counts = {"n_null": cells[None], "n_blank": cells[""], "n_nan": cells["nan"]}
@@ -425,7 +425,7 @@ class Expected:
         return [pick(row, ["row_id"], **{c: valid(row[c]) for c in METADATA}) for row in self.table("search_results")]
 
     def drop_empty_documents(self):
-        for source_file, rows in grouped(self.table("search_results"), lambda row: row["source_file"]).items():
+        for source_file, rows in grouped(self.table("search_results"), "source_file").items():
             n_documents = sum(bool(content_of(row)) for row in rows)
             n_bare = sum(not any(valid(row[name]) for name in CONTENT) for row in rows)
             yield {
@@ -526,7 +526,7 @@ class Expected:
         return [
             {"mention": name, "n_companies": len(pairs), "n_source_rows": sum(n_rows[key] for _, key in pairs)}
             | {"first_company": min(pairs)[1]}
-            for name, pairs in grouped(held, lambda pair: pair[0]).items()
+            for name, pairs in grouped(held, 0).items()
         ]
 
     def tokenize_documents(self):
@@ -719,7 +719,7 @@ class Expected:
                 "n_with_shareholders": sum(row["actionnaires"] not in (None, "", NOT_FOUND) for row in rows),
             }
             for name in FILTERS.values()
-            for value, rows in grouped(self.index, lambda row: row[name]).items()
+            for value, rows in grouped(self.index, name).items()
         ]
 
     @property
@@ -752,7 +752,7 @@ class Expected:
 
     @cached_property
     def keyword_scores(self):
-        by_term, n = grouped(self.build_postings(), lambda row: row["term"]), len(self.index)
+        by_term, n = grouped(self.build_postings(), "term"), len(self.index)
         total_length = sum(terms_of(row["content"]).total() for row in self.index)
         scores = defaultdict(Counter)
         for query in self.queries:
@@ -772,7 +772,7 @@ class Expected:
         return [hit | pick(self.by_id[hit["id"]], TEXTS) for hit in self.stream_fulltext_search()]
 
     def search_with_context(self):
-        documents = grouped(map(self._place, self.by_id), lambda place: place[0])
+        documents = grouped(map(self._place, self.by_id), 0)
         for hit in self.fulltext_search():
             place = self._place(hit["id"])
             keys = [None, *(key for _, _, key in (sorted(documents[place[0]]) if place[0] else [place])), None]
@@ -834,7 +834,7 @@ class Expected:
         return {(row["query_id"], row["id"]): row["grade"] for row in sorted(labels, key=lambda row: row["grade"])}
 
     def evaluate_retrieval(self):
-        relevant = grouped((pair for pair, grade in self.grades.items() if grade > 0), lambda pair: pair[0])
+        relevant = grouped((pair for pair, grade in self.grades.items() if grade > 0), 0)
         methods = {"fulltext": self.fulltext_search(), "vector": self.vector_search(), "hybrid": self.hybrid_search()}
         for method, hits in methods.items():
             ranks = {(hit["query_id"], hit["id"]): hit["rank"] for hit in hits}

@@ -5,8 +5,10 @@ Every row here is made up, and many are broken on purpose.
 
 from __future__ import annotations
 
+import io
 import json
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -59,6 +61,12 @@ def rows_of(result):
     return result.toArrow().to_pylist()
 
 
+def plan_of(result):
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
 def assert_rows(result, expected):
     """The same columns and the same rows in any order, with floats equal to about seven digits."""
 
