@@ -17,8 +17,8 @@ BROADCAST_SETTING = "spark.chunkmill.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder named by ``spark.checkpoint.dir``. Only a local session is given one if it has none."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
@@ -33,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, where data outlives the loss of an executor."""
-    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    return f"{ensure_checkpoint_dir(spark)}/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
@@ -55,7 +55,7 @@ def measure(rows: DataFrame) -> Measured:
     execution corrects it only once the other side of the join has been shuffled.
     """
     spark = rows.sparkSession
-    shared_folder(spark)
+    ensure_checkpoint_dir(spark)
     row_bytes = F.lit(8 * (len(rows.columns) + 1)).cast("long")
     for field in rows.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):

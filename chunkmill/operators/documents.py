@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkmill.cluster import new_folder, number_rows, spread
+from chunkmill.cluster import ensure_checkpoint_dir, new_folder, number_rows, spread
 from chunkmill.functions.text import (
     NON_SPACE,
     collapse_whitespace,
@@ -27,7 +27,7 @@ from chunkmill.schema import (
     TEXT_REPORTS,
 )
 from chunkmill.sources.corpus import CORPUS, read_records, route_files
-from chunkmill.sources.files import file_name, list_files
+from chunkmill.sources.files import list_files
 
 # Reading order, which decides document numbers and which lookup row is last: in files, and in tables.
 FILE_ORDER = ("path", "row_no")
@@ -49,7 +49,7 @@ def combine_sources(rows: DataFrame, reports: DataFrame) -> DataFrame:
         F.col("path").alias("source_path"),
         F.lit("txt").alias("kind"),
         F.lit(0).cast("long").alias("row_id"),
-        file_name(F.col("path")).alias("filename"),
+        F.substring_index("path", "/", -1).alias("filename"),
         plain_text(F.col("body")).alias("file_text"),
     )
     return csv_sources.unionByName(text_sources, allowMissingColumns=True)
@@ -191,10 +191,9 @@ def document_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
     reports = spark.read.schema(TEXT_REPORTS).parquet(f"{data_dir}/text_reports.parquet")
 
-    keys = to_documents(spread(combine_sources(rows, reports), *TABLE_ORDER)).select(*TABLE_ORDER)
-    folder = new_folder(spark, "document-keys")
-    keys.write.parquet(folder)
-    return number_rows(spark.read.schema(keys.schema).parquet(folder).orderBy(*TABLE_ORDER), "doc_idx")
+    ensure_checkpoint_dir(spark)
+    keys = to_documents(spread(combine_sources(rows, reports), *TABLE_ORDER)).select(*TABLE_ORDER).checkpoint()
+    return number_rows(keys.orderBy(*TABLE_ORDER), "doc_idx")
 
 
 def read_documents(

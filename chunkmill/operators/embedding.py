@@ -16,7 +16,7 @@ from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkmill.cluster import broadcast_if_small, join_skewed, measure, new_folder, number_rows, spread
+from chunkmill.cluster import broadcast_if_small, ensure_checkpoint_dir, join_skewed, new_folder, number_rows, spread
 from chunkmill.functions.chunks import ACCEPTED, verdict
 from chunkmill.functions.vectors import l1_norm, unit_rows
 from chunkmill.operators.chunking import BytePairs
@@ -205,7 +205,8 @@ def backfill_embeddings(
     output_dir = output_dir or new_folder(spark, "backfill")
     index = KeyedTable(spark, f"{output_dir}/index", INDEX)
     if not index.exists():
-        index.replace(spread(spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet"), "id"))
+        first_rows = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
+        index.replace(spread(first_rows, "id"))
     if embedding.embedder.dimensions != index.schema["embedding"].metadata["dimensions"]:
         raise ValueError("the embedder's vectors do not have the width that the index declares")
 
@@ -228,10 +229,12 @@ def reuse_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None
     output_dir = output_dir or new_folder(spark, "reuse-embeddings")
     index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
     uploads = spark.read.schema(CHUNK_UPLOADS).parquet(f"{data_dir}/chunk_uploads.parquet")
-    has_vector, digest = F.col("embedding").isNotNull(), F.sha2("content", 256)
 
+    ensure_checkpoint_dir(spark)
+    has_vector = F.col("embedding").isNotNull()
+    digest = F.sha2("content", 256)
     winners = latest_per_id(uploads.where(verdict() == ACCEPTED), ["upload_id"])
-    winners = measure(winners.withColumn("digest", F.when(~has_vector, digest))).rows
+    winners = winners.withColumn("digest", F.when(~has_vector, digest)).checkpoint()
 
     # Vectors are shuffled only for the texts that are wanted, and only one per text and task.
     offered = index.where(has_vector).select(digest.alias("digest"), "id", "embedding")
@@ -260,8 +263,9 @@ def embedding_batch_tokens(
     lacking = index.where(F.col("embedding").isNull() & (F.col("content") != "")).select("id", "content")
 
     # The counts are stored first, so that sorting neither moves the text nor encodes it a second time.
+    ensure_checkpoint_dir(spark)
     counted = spread(lacking, "id").select("id", F.size(tokenizer.token_ids(F.col("content"))).alias("n_tokens"))
-    numbered = number_rows(measure(counted).rows.orderBy("id"), "place")
+    numbered = number_rows(counted.checkpoint().orderBy("id"), "place")
     return numbered.groupBy(F.floor(F.col("place") / batch_size).alias("batch_no")).agg(
         F.min("id").alias("first_id"),
         F.max("id").alias("last_id"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import ast
 import warnings
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,14 @@ from chunkmill.schema import NOT_FOUND, SEARCH_RESULTS, SHAREHOLDER_RESULTS
 MENTION_PATTERN = rf"(?iu)actionnaires? [-:–]?{SPACE}?([a-z0-9,.() ]+)"
 
 
+class LookupColumns(NamedTuple):
+    """Where a lookup table keeps its values and its company name, and the text for a company without any."""
+
+    values: Sequence[str]
+    key: str = "name"
+    default: str = NOT_FOUND
+
+
 @F.arrow_udf(ArrayType(StringType()))
 def snippets(results: pa.Array) -> pa.Array:
     """The ``snippet`` of each hit in a Python-literal list of dicts; none if any of the cell is unsound.
@@ -81,6 +90,12 @@ def shareholder_lookup(lookup_rows: DataFrame, order: Sequence[str] = ("row_id",
     return with_shareholders(last_rows).select("name_key", "actionnaires")
 
 
+def attribute_lookup(attribute_rows: DataFrame, values: Sequence[str], key: str = "name") -> DataFrame:
+    """``name_key`` and the valid ``values`` of each company's last row. Earlier rows never fill a gap."""
+    last_rows = last_row_per_company(attribute_rows, values, key=key)
+    return last_rows.select("name_key", *(valid_or_null(F.col(value)).alias(value) for value in values))
+
+
 def attach_lookup(rows: DataFrame, lookup: DataFrame, key: str = "name", default: str = NOT_FOUND) -> DataFrame:
     """Add a lookup's columns to every row, by the company in ``key``. Missing text becomes ``default``."""
     keyed = rows.withColumn("name_key", name_key(F.col(key)))
@@ -145,22 +160,26 @@ def enrich_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_company_attributes(
     spark: SparkSession,
     data_dir: str,
-    values: Sequence[str] = ("category", "legal_status"),
-    key: str = "name",
-    default: str = NOT_FOUND,
+    shareholders: LookupColumns = LookupColumns(["results"]),
+    attributes: LookupColumns = LookupColumns(["category", "legal_status"]),
 ) -> DataFrame:
-    """Attach the shareholders and, from a second lookup, the ``values`` of the company named in ``key``."""
+    """Attach each source row's shareholders and, from a second lookup, further attributes of its company."""
     sources = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
-    lookup_rows = spark.read.schema(SHAREHOLDER_RESULTS).parquet(f"{data_dir}/shareholder_results.parquet")
+    hit_rows = spark.read.parquet(f"{data_dir}/shareholder_results.parquet")
     attribute_rows = spark.read.parquet(f"{data_dir}/company_attributes.parquet")
 
-    attributes = last_row_per_company(attribute_rows, values, key=key).select(
-        "name_key", *(valid_or_null(F.col(value)).alias(value) for value in values)
-    )
+    hit_rows = hit_rows.select("row_id", shareholders.key, *shareholders.values).toDF("row_id", "name", "results")
     # The two lookups are joined first, so that the much larger source table goes through one join only.
-    companies = shareholder_lookup(lookup_rows).join(attributes, "name_key", "full")
-    enriched = attach_lookup(sources.select("row_id", "name"), companies, default=default)
-    return enriched.select("row_id", "actionnaires", *values)
+    companies = shareholder_lookup(hit_rows).join(
+        attribute_lookup(attribute_rows, attributes.values, attributes.key), "name_key", "full"
+    )
+    keyed = sources.select("row_id", name_key(F.col("name")).alias("name_key"))
+    return (
+        join_skewed(keyed, companies, ["name_key"], "left")
+        .fillna(shareholders.default, subset="actionnaires")
+        .fillna(attributes.default, subset=list(attributes.values))
+        .select("row_id", "actionnaires", *attributes.values)
+    )
 
 
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from chunkmill.cluster import join_skewed, measure, new_folder, spread
+from chunkmill.cluster import ensure_checkpoint_dir, join_skewed, new_folder, spread
 from chunkmill.functions.chunks import ACCEPTED, document_of, verdict
 from chunkmill.functions.vectors import l1_norm
 from chunkmill.schema import CHUNK_UPLOADS, EMBEDDING_DIMENSIONS, INDEX, NOT_FOUND, TEXT_FIELDS
@@ -76,12 +76,16 @@ def _fingerprint(fields: Sequence[str]) -> Column:
     return F.xxhash64(*fields, *map(F.isnull, fields), F.array_size("embedding"))
 
 
-def create_or_reset_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def create_or_reset_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, index_name: str = "index"
+) -> DataFrame:
     """Reset the index with recreation off, then on. Returns its stored fields and their values after each."""
-    path = f"{output_dir or new_folder(spark, 'reset-index')}/index"
+    output_dir = output_dir or new_folder(spark, "reset-index")
+    path = f"{output_dir}/{index_name}"
     index = KeyedTable(spark, path, INDEX)
     if not index.exists():
-        index.replace(spread(spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet"), "id"))
+        first_rows = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
+        index.replace(spread(first_rows, "id"))
 
     counts = []
     for recreate, name in ((False, "n_kept"), (True, "n_left")):
@@ -131,7 +135,8 @@ def upsert_index(spark: SparkSession, data_dir: str, output_dir: str | None = No
     output_dir = output_dir or new_folder(spark, "upsert-index")
     index = KeyedTable(spark, f"{output_dir}/index", INDEX)
     if not index.exists():
-        index.replace(spread(spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet"), "id"))
+        first_rows = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
+        index.replace(spread(first_rows, "id"))
 
     uploads = spark.read.schema(CHUNK_UPLOADS).parquet(f"{data_dir}/chunk_uploads.parquet")
     n_loaded = index.upsert(admit_uploads(uploads, ["upload_id"], f"{output_dir}/failure_log"))
@@ -147,9 +152,12 @@ def preview_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
     uploads = spark.read.schema(CHUNK_UPLOADS).parquet(f"{data_dir}/chunk_uploads.parquet")
 
-    fingerprint, document = _fingerprint(INDEX.names), document_of(F.col("id")).alias("document")
+    ensure_checkpoint_dir(spark)
+    fingerprint = _fingerprint(INDEX.names)
+    document = document_of(F.col("id")).alias("document")
     accepted = uploads.where(verdict() == ACCEPTED).select("id", "upload_id", fingerprint.alias("uploaded"))
-    winners = measure(latest_per_id(accepted, ["upload_id"])).rows
+    winners = latest_per_id(accepted, ["upload_id"]).checkpoint()
+
     reuploaded = winners.select(document, F.lit(True).alias("is_reuploaded")).distinct()
     indexed = join_skewed(index.select("id", document, fingerprint.alias("stored")), reuploaded, ["document"], "left")
     effect = (
@@ -167,7 +175,8 @@ def rebuild_index_with_backup(spark: SparkSession, data_dir: str, output_dir: st
     output_dir = output_dir or new_folder(spark, "rebuild-index")
     live = KeyedTable(spark, f"{output_dir}/index", INDEX)
     if not live.exists():
-        live.replace(spread(spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet"), "id"))
+        first_rows = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
+        live.replace(spread(first_rows, "id"))
 
     backup = copy_index(live, f"{output_dir}/backup")
     uploads = spark.read.schema(CHUNK_UPLOADS).parquet(f"{data_dir}/chunk_uploads.parquet")

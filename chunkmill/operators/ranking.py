@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chunkmill.cluster import broadcast_if_small, join_skewed, measure, new_folder, spread
+from chunkmill.cluster import broadcast_if_small, ensure_checkpoint_dir, join_skewed, new_folder, spread
 from chunkmill.functions.text import terms
 from chunkmill.functions.vectors import PARTIAL_SUMS, cosine, pack, sum_partial_matrices, to_matrix, unit_rows
 from chunkmill.operators.embedding import TERM, Embedding
@@ -224,8 +224,9 @@ def train_corpus_embedder(
     index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
     labels = spark.read.schema(RELEVANCE_LABELS).parquet(f"{data_dir}/relevance_labels.parquet")
-    index = spread(index, "id")
 
+    n_texts = index.where(F.col("content").isNotNull()).count()
+    index = spread(index, "id")
     texts = index.where(F.col("content").isNotNull()).select("content")
     vocabulary = (
         texts.select(F.explode(F.array_distinct(terms(F.col("content")))).alias("term"))
@@ -237,7 +238,7 @@ def train_corpus_embedder(
     )
     embedder = CorpusEmbedder(
         positions={term: position for position, term in enumerate(vocabulary["term"].to_pylist())},
-        idf=np.log((texts.count() + 1) / (vocabulary["df"].to_numpy() + 0.5)).astype(np.float32),
+        idf=np.log((n_texts + 1) / (vocabulary["df"].to_numpy() + 0.5)).astype(np.float32),
         directions=np.random.default_rng(0).standard_normal((vocabulary.num_rows, dimensions), np.float32),
     )
     for _ in range(n_passes):
@@ -294,6 +295,26 @@ def agreement(scored: DataFrame) -> DataFrame:
     )
 
 
+def _scatter_per_fold(examples: DataFrame, variables: Sequence[str]) -> np.ndarray:
+    """Per fold, the sums of products of the variables after centring them within each query."""
+    entries = {f"sum_{i}_{j}": (i, j) for i, j in combinations_with_replacement(range(len(variables)), 2)}
+    per_query = examples.groupBy("fold", "query_id").agg(
+        *((F.covar_pop(variables[i], variables[j]) * F.count("*")).alias(name) for name, (i, j) in entries.items())
+    )
+    scatter = np.zeros((N_FOLDS, len(variables), len(variables)))
+    for fold, *sums in per_query.groupBy("fold").sum(*entries).collect():
+        for (i, j), total in zip(entries.values(), sums):
+            scatter[fold, i, j] = scatter[fold, j, i] = total
+    return scatter
+
+
+def _ridge_weights(scatter_of_folds: np.ndarray) -> list[float]:
+    """The weights with which the other variables best predict the last one, over these folds."""
+    scatter = scatter_of_folds.sum(axis=0)
+    penalty = _RIDGE_PENALTY * np.eye(len(scatter) - 1)
+    return np.linalg.solve(scatter[:-1, :-1] + penalty, scatter[:-1, -1]).tolist()
+
+
 def train_reranker(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn a scorer from judgements, and score each judged pair with a model that never saw its query.
 
@@ -313,31 +334,19 @@ def train_reranker(spark: SparkSession, data_dir: str, output_dir: str | None =
         "query_id", "id", "grade", F.zeroifnull("score").alias("keyword_score")
     )
     features = _ranking_features()
-    examples = with_texts_and_vectors(pairs, index, queries).select(
+    examples = with_texts_and_vectors(pairs, spread(index, "id"), queries).select(
         *pairs.columns,
         F.pmod("query_id", F.lit(N_FOLDS)).cast("int").alias("fold"),
         *(feature.alias(name) for name, feature in features.items()),
     )
     examples = examples.checkpoint()
 
-    variables = [*features, "grade"]
-    cells = {f"s{i}{j}": (i, j) for i, j in combinations_with_replacement(range(len(variables)), 2)}
-    per_query = examples.groupBy("fold", "query_id").agg(
-        *((F.covar_pop(variables[i], variables[j]) * F.count("*")).alias(name) for name, (i, j) in cells.items())
-    )
-    scatter = np.zeros((N_FOLDS, len(variables), len(variables)))
-    for fold, *sums in per_query.groupBy("fold").sum(*cells).collect():
-        for (i, j), total in zip(cells.values(), sums):
-            scatter[fold, i, j] = scatter[fold, j, i] = total
-
-    def fit(folds: np.ndarray) -> list[float]:
-        total = folds.sum(axis=0)
-        return np.linalg.solve(total[:-1, :-1] + _RIDGE_PENALTY * np.eye(len(features)), total[:-1, -1]).tolist()
-
-    model = spark.createDataFrame(pa.table({"feature": list(features), "weight": fit(scatter)}))
-    model.coalesce(1).write.parquet(f"{output_dir}/model", mode="overwrite")
+    scatter = _scatter_per_fold(examples, [*features, "grade"])
+    model = spark.createDataFrame(pa.table({"feature": list(features), "weight": _ridge_weights(scatter)}))
+    model.write.parquet(f"{output_dir}/model", mode="overwrite")
 
-    held_out_weights = F.lit([fit(np.delete(scatter, fold, axis=0)) for fold in range(N_FOLDS)])[F.col("fold")]
+    weights_without_fold = [_ridge_weights(np.delete(scatter, fold, axis=0)) for fold in range(N_FOLDS)]
+    held_out_weights = F.lit(weights_without_fold)[F.col("fold")]
     score = sum(F.col(name) * held_out_weights[position] for position, name in enumerate(features))
     scored = examples.withColumn("score", F.round(score, 6))
     by_method = scored.withColumnsRenamed({"score": "learned", "keyword_score": "fulltext"}).unpivot(
@@ -355,13 +364,14 @@ def evaluate_retrieval(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
     labels = spark.read.schema(RELEVANCE_LABELS).parquet(f"{data_dir}/relevance_labels.parquet")
 
+    ensure_checkpoint_dir(spark)
     relevant = (
         labels.where(F.col("grade") > 0)
         .groupBy("query_id", "id")
         .agg(F.max("grade").alias("grade"))
         .join(index, "id", "left_semi")
+        .checkpoint()
     )
-    relevant = measure(relevant).rows
     gain = F.sum(F.col("grade") / F.log2(F.col("rank") + 1))
     ideal = top_hits(relevant.withColumn("score", F.col("grade")), k).groupBy("query_id").agg(gain.alias("ideal_gain"))
     methods = {"fulltext": "keyword_rank", "vector": "vector_rank", "hybrid": "rank"}

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from chunkmill.cluster import broadcast_if_small, join_skewed, measure, new_folder, spread
+from chunkmill.cluster import broadcast_if_small, ensure_checkpoint_dir, join_skewed, measure, new_folder, spread
 from chunkmill.functions.vectors import PARTIAL_SUMS, is_usable, pack, sum_partial_matrices, to_matrix, unit_rows
 from chunkmill.operators.embedding import Embedding, HashingEmbedder
 from chunkmill.operators.keyword_search import FILTERS, require_filterable, top_hits
@@ -142,11 +142,17 @@ def nearest_in_cells(
     return top_hits(query_tiles.cogroup(chunk_tiles).applyInArrow(search, schema), k)
 
 
+def _products(points: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
+    """The dot products of all points with all centres, in blocks of points that fit in memory."""
+    for start in range(0, len(points), _ROWS_PER_PRODUCT):
+        yield points[start : start + _ROWS_PER_PRODUCT] @ centres.T
+
+
 def _closeness(points: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
     """For each point, one number per centre that grows as their Euclidean distance shrinks."""
     half_squares = 0.5 * np.einsum("ij,ij->i", centres, centres)
-    for start in range(0, len(points), _ROWS_PER_PRODUCT):
-        yield from points[start : start + _ROWS_PER_PRODUCT] @ centres.T - half_squares
+    for block in _products(points, centres):
+        yield from block - half_squares
 
 
 def _nearest_cells(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -160,19 +166,23 @@ def _sums_by_cell(rows: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _seed_centres(sample: np.ndarray, n_cells: int) -> np.ndarray:
-    """Starting centres from a sample, drawn in rounds that favour points far from the earlier draws.
+    """Starting centres from a sample, by greedy k-means++ (Arthur and Vassilvitskii, 2007) in few rounds.
 
-    The first round is uniform, so that a dense region gets several cells and not one crowded one.
+    Each round favours points far from the centres so far, and keeps the best of several draws. The first is
+    larger and uniform, so that a dense region gets several cells and not one crowded one.
     """
     random = np.random.default_rng(0)
     distinct = np.stack(list({point.tobytes(): point for point in sample}.values()))
     squared_distances, chosen = np.full(len(distinct), 4.0), []
+
+    def draw(n_centres: int) -> tuple[np.ndarray, np.ndarray]:
+        drawn = random.choice(len(distinct), n_centres, replace=False, p=squared_distances / squared_distances.sum())
+        to_drawn = 2 - 2 * np.concatenate([block.max(axis=1) for block in _products(distinct, distinct[drawn])])
+        return drawn, np.minimum(squared_distances, np.where(to_drawn < 1e-5, 0, to_drawn))
+
     while (n_open := min(n_cells - len(chosen), np.count_nonzero(squared_distances))) > 0:
-        n_drawn = min(n_open, math.ceil(n_cells / (32 if chosen else 4)))
-        drawn = random.choice(len(distinct), n_drawn, replace=False, p=squared_distances / squared_distances.sum())
-        to_drawn = [1 - 2 * closeness.max() for closeness in _closeness(distinct, distinct[drawn])]
-        squared_distances = np.minimum(squared_distances, to_drawn)
-        squared_distances[squared_distances < 1e-5] = 0
+        n_drawn = min(n_open, math.ceil(n_cells / (24 if chosen else 8)))
+        drawn, squared_distances = min((draw(n_drawn) for _ in range(4)), key=lambda trial: trial[1].sum())
         chosen += list(drawn)
 
     centres = distinct[chosen]
@@ -223,8 +233,8 @@ def build_cells(index: DataFrame, output_dir: str, recall: float = 0.97) -> None
     Stored with the centres is ``n_probes``, the number of cells that a search must read to reach ``recall``.
     """
     spark = index.sparkSession
-    usable = index.where(is_usable(F.col("embedding"))).select("id", packed("embedding").alias("vector"))
-    vectors, n_vectors, _ = measure(spread(usable, "id"))
+    usable = index.where(is_usable(F.col("embedding"))).select("id", "embedding")
+    vectors, n_vectors, _ = measure(spread(usable, "id").select("id", packed("embedding").alias("vector")))
     if not n_vectors:
         spark.createDataFrame([], CELL_VECTORS).write.parquet(f"{output_dir}/vectors", mode="overwrite")
         spark.createDataFrame([], CELL_CENTRES).write.parquet(f"{output_dir}/centres", mode="overwrite")
@@ -271,7 +281,7 @@ def build_cells(index: DataFrame, output_dir: str, recall: float = 0.97) -> None
 
 def probed_cells(centres: DataFrame, k: int, margin: int = 1) -> Column:
     """The cells in which to look for ``k`` neighbours of ``vector``: the nearest ``n_probes`` times ``margin``."""
-    stored = centres.toArrow().sort_by("cell")
+    stored = centres.toArrow().sort_by("cell")  # At most MAX_CELLS rows.
     if not stored.num_rows:
         return F.array().cast("array<int>")
     cells, sizes = stored["cell"].to_numpy(), stored["n_vectors"].to_numpy()
@@ -336,6 +346,7 @@ def train_vector_cells(spark: SparkSession, data_dir: str, output_dir: str | Non
 def search_cells(cells_dir: str, queries: DataFrame, k: int = 10) -> DataFrame:
     """Answer queries from the search table that ``build_cells`` stored, reading only the cells they probe."""
     spark = queries.sparkSession
+    ensure_checkpoint_dir(spark)
     vectors = spark.read.schema(CELL_VECTORS).parquet(f"{cells_dir}/vectors")
     centres = spark.read.schema(CELL_CENTRES).parquet(f"{cells_dir}/centres")
 
@@ -344,8 +355,8 @@ def search_cells(cells_dir: str, queries: DataFrame, k: int = 10) -> DataFrame:
         queries.where(is_usable(F.col("embedding")))
         .select("query_id", packed("embedding").alias("vector"))
         .withColumn("cell", F.explode(probed_cells(centres, k, margin=2)))
+        .checkpoint()
     )
-    probes = measure(probes).rows
     # At most MAX_CELLS values, and as a list they reach the Parquet scan.
     probed = [row.cell for row in probes.select("cell").distinct().collect()]
     return nearest_in_cells(vectors.where(F.col("cell").isin(probed)).drop("distance"), probes, k)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from chunkmill.cluster import new_folder, spread
-from chunkmill.functions.text import valid_or_null
 from chunkmill.functions.vectors import l1_norm
 from chunkmill.operators.chunking import BytePairs, ChunkRule, Tokenizer, cut_into_chunks, with_pieces
 from chunkmill.operators.documents import (
@@ -27,7 +26,7 @@ from chunkmill.operators.documents import (
     to_numbered_documents,
 )
 from chunkmill.operators.embedding import Embedding
-from chunkmill.operators.enrichment import attach_lookup, last_row_per_company, shareholder_lookup
+from chunkmill.operators.enrichment import attach_lookup, attribute_lookup, shareholder_lookup
 from chunkmill.operators.indexing import admit_uploads, require_valid
 from chunkmill.schema import (
     INDEX,
@@ -111,7 +110,8 @@ def ingest_into_existing_index(
     output_dir = output_dir or new_folder(spark, "ingest-csv")
     index = KeyedTable(spark, f"{output_dir}/index", INDEX)
     if not index.exists():
-        index.replace(spread(spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet"), "id"))
+        first_rows = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
+        index.replace(spread(first_rows, "id"))
 
     files = route_files(list_files(spark, f"{data_dir}/{corpus}")).where(F.col("route") == "csv")
     records = read_records(files, f"{output_dir}/unreadable_files")
@@ -182,16 +182,14 @@ def ingest_with_added_fields(
     output_dir = output_dir or new_folder(spark, "ingest-fields")
     index = KeyedTable(spark, f"{output_dir}/index", StructType([*INDEX, *added_fields]))
     if not index.exists():
-        index.replace(spread(spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet"), "id"))
+        first_rows = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
+        index.replace(spread(first_rows, "id"))
     rows = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
     lookup_rows = spark.read.schema(SHAREHOLDER_RESULTS).parquet(f"{data_dir}/shareholder_results.parquet")
     attribute_rows = spark.read.parquet(f"{data_dir}/company_attributes.parquet")
 
     added = [field.name for field in added_fields]
-    attributes = last_row_per_company(attribute_rows, added).select(
-        "name_key", *(valid_or_null(F.col(name)).alias(name) for name in added)
-    )
-    companies = shareholder_lookup(lookup_rows).join(attributes, "name_key", "full")
+    companies = shareholder_lookup(lookup_rows).join(attribute_lookup(attribute_rows, added), "name_key", "full")
     documents = to_documents(attach_lookup(spread(rows, "row_id"), companies))
     n_loaded = index.upsert(cut_into_chunks(documents, F.col("row_id")))
     log.info("%d rows were loaded", n_loaded)
@@ -249,7 +247,8 @@ def reload_jsonl_snapshot(
     output_dir = output_dir or new_folder(spark, "reload-jsonl")
     index = KeyedTable(spark, f"{output_dir}/index", INDEX)
     if not index.exists():
-        index.replace(spread(spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet"), "id"))
+        first_rows = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
+        index.replace(spread(first_rows, "id"))
 
     files = list_snapshot_files(spark, f"{data_dir}/{snapshots}", JSONL)
     records = read_snapshot_records(files, JSONL, f"{output_dir}/broken_files", index.schema)

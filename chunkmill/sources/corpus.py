@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from chunkmill.cluster import new_folder
 from chunkmill.functions.text import plain_text, visible_text
 from chunkmill.schema import CONTENT_FIELDS, METADATA_FIELDS, SOURCE_FIELDS
-from chunkmill.sources.files import UnreadableFilesError, file_name, list_files, read_parts, store_records
+from chunkmill.sources.files import UnreadableFilesError, list_files, read_parts, store_records
 
 log = logging.getLogger(__name__)
 
@@ -81,7 +81,7 @@ def route_files(
     for enabled in sorted(routes.keys() & {name.lower() for name in extensions}):
         route = route.when(extension == enabled, routes[enabled])
     return (
-        files.withColumn("filename", file_name(F.col("path")))
+        files.withColumn("filename", F.substring_index("path", "/", -1))
         .withColumn("extension", F.lower(F.regexp_extract("filename", r"(?s).(\.[^.]+)\z", 1)))
         .withColumn("route", route.otherwise("ignored"))
     )
@@ -98,65 +98,80 @@ def parse_files(
     A CSV or lookup record has the given fields and the lookup's columns, matched by header name. Any other
     file is one record with only ``file_text``.
     """
-    route, body, status, lines, header = map(F.col, ("route", "body", "status", "lines", "header"))
-    is_table = route.isin("csv", "lookup")
-    columns = list(dict.fromkeys([*content_fields, *metadata_fields, *LOOKUP_FIELDS]))
+    parts = read_parts(routed.where(F.col("route") != "ignored"), _split_csv)
+    decoded = _decode(parts.withColumn("is_table", F.col("route").isin("csv", "lookup")), readers)
+    split = _split_into_cells(decoded, content_fields)
+    named = _name_cells(split, list(dict.fromkeys([*content_fields, *metadata_fields, *LOOKUP_FIELDS])))
+    return named.select(
+        "path",
+        "part_no",
+        "route",
+        F.when(~F.col("is_table"), F.col("filename")).alias("filename"),
+        "encoding",
+        "status",
+        F.when(F.col("is_table"), F.size("lines") - 1).otherwise(1).alias("n_records"),
+        "records",
+    )
+
 
+def _decode(files: DataFrame, readers: Mapping[str, Reader]) -> DataFrame:
+    """Add ``encoding`` and ``text``. Tables fall back from UTF-8 to UTF-16; other files go to their reader."""
+    body, is_table = F.col("body"), F.col("is_table")
     is_utf8 = F.is_valid_utf8(body.cast("string"))
     is_utf16 = is_table & F.decode(body, "ISO-8859-1").rlike(_VALID_UTF16)
     encoding = F.when(is_utf8, "utf-8").when(is_utf16, "utf-16")
+
     text = F.when(F.col("encoding") == "utf-16", F.decode(body, "UTF-16"))
     text = text.when(is_table & (F.col("encoding") == "utf-8"), body.cast("string"))
     for reader in dict.fromkeys(readers.values()):
-        text = text.when(route == reader.name, reader.extract(body))
-    decoded = (
-        read_parts(routed.where(route != "ignored"), _split_csv)
-        .withColumn("encoding", encoding)
-        .withColumn("text", text)
+        text = text.when(F.col("route") == reader.name, reader.extract(body))
+    return files.withColumn("encoding", encoding).withColumn("text", text)
+
+
+def _split_into_cells(decoded: DataFrame, content_fields: Sequence[str]) -> DataFrame:
+    """Add a table's ``lines``, each an array of cells that are still quoted, its ``header`` and its ``status``."""
+    records = F.regexp_extract_all(F.concat("text", F.lit("\n")), F.lit(_NEXT_RECORD), 1)
+    lines = F.transform(records, lambda record: F.regexp_extract_all(record, F.lit(_NEXT_CELL), 1))
+
+    # A record without cells is one that ends inside quotes.
+    is_malformed = F.exists("lines", lambda cells: ~F.size(cells).between(1, F.size("header")))
+    has_lookup_columns = F.array_contains("header", "name") & F.array_contains("header", "results")
+    has_content_column = F.arrays_overlap("header", F.lit(list(content_fields)))
+    has_columns = F.when(F.col("route") == "lookup", has_lookup_columns).otherwise(has_content_column)
+    status = (
+        F.when(F.col("text").isNull(), "undecodable")
+        .when(~F.col("is_table"), "ok")
+        .when(F.col("header").isNull(), "empty")
+        .when(is_malformed, "malformed")
+        .when(~has_columns, "missing_columns")
+        .otherwise("ok")
     )
-
-    raw_records = F.regexp_extract_all(F.concat("text", F.lit("\n")), F.lit(_NEXT_RECORD), 1)
-    raw_cells = F.transform(raw_records, lambda record: F.regexp_extract_all(record, F.lit(_NEXT_CELL), 1))
-    has_columns = F.when(
-        route == "lookup", F.array_contains(header, "name") & F.array_contains(header, "results")
-    ).otherwise(F.arrays_overlap(header, F.lit(list(content_fields))))
-    judged = (
-        decoded.withColumn("lines", F.when(is_table, raw_cells))
-        .withColumn("header", F.transform(F.get(lines, 0), _unquote))
-        .withColumn("positions", F.transform(F.lit(columns), lambda name: F.array_position(header, name)))
-        .withColumn(
-            "status",
-            F.when(F.col("text").isNull(), "undecodable")
-            .when(~is_table, "ok")
-            .when(header.isNull(), "empty")
-            .when(F.exists(lines, lambda cells: ~F.size(cells).between(1, F.size(header))), "malformed")
-            .when(~has_columns, "missing_columns")
-            .otherwise("ok"),
-        )
+    return (
+        decoded.withColumn("lines", F.when(F.col("is_table"), lines))
+        .withColumn("header", F.transform(F.get("lines", 0), _unquote))
+        .withColumn("status", status)
     )
 
-    def values_of(cells: Column) -> Column:
-        values = F.transform("positions", lambda position: _unquote(F.get(cells, position.cast("int") - 1)))
+
+def _name_cells(split: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``records``: per line after the header a struct of the wanted columns, or null for a refused file."""
+    is_table, status = F.col("is_table"), F.col("status")
+    positions = F.transform(F.lit(columns), lambda name: F.array_position("header", name).cast("int") - 1)
+
+    def wanted_values(cells: Column) -> Column:
+        values = F.transform("positions", lambda position: _unquote(F.get(cells, position)))
         return F.transform(values, lambda value: F.when(~value.isin(*MISSING_MARKERS), value))
 
-    def named(values: Column) -> Column:
-        cells = [F.get(values, position).alias(name) for position, name in enumerate(columns)]
-        return F.struct(*cells, F.when(~is_table, F.col("text")).alias("file_text"))
+    def as_record(values: Column) -> Column:
+        fields = [F.get(values, position).alias(name) for position, name in enumerate(columns)]
+        return F.struct(*fields, F.when(~is_table, F.col("text")).alias("file_text"))
 
+    table_rows = F.transform(F.slice("lines", 2, F.size("lines")), wanted_values)
+    one_row_without_cells = F.array(F.array())
+    records = F.transform(F.when(is_table, table_rows).otherwise(one_row_without_cells), as_record)
     # An export without any content column is worth a report, but its rows are still rows.
-    is_read = (status == "ok") | ((status == "missing_columns") & (route == "csv"))
-    data_rows = F.transform(F.slice(lines, 2, F.size(lines)), values_of)
-    no_cells = F.array(F.array_repeat(F.lit(None).cast("string"), F.size("positions")))
-    return judged.select(
-        "path",
-        "part_no",
-        "route",
-        F.when(~is_table, F.col("filename")).alias("filename"),
-        "encoding",
-        "status",
-        F.when(is_table, F.size(lines) - 1).otherwise(1).alias("n_records"),
-        F.when(is_read, F.transform(F.when(is_table, data_rows).otherwise(no_cells), named)).alias("records"),
-    )
+    is_read = (status == "ok") | ((status == "missing_columns") & (F.col("route") == "csv"))
+    return split.withColumn("positions", positions).withColumn("records", F.when(is_read, records))
 
 
 def _unquote(cell: Column) -> Column:

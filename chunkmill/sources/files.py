@@ -17,10 +17,10 @@ from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chunkmill.cluster import join_skewed, measure, new_folder, spread
+from chunkmill.cluster import ensure_checkpoint_dir, join_skewed, new_folder, spread
 from chunkmill.schema import FILES
 
 PART_SIZE_SETTING = "spark.chunkmill.filePartBytes"
@@ -38,10 +38,6 @@ class UnreadableFilesError(RuntimeError):
     """A strict read met files that it would otherwise have reported and skipped."""
 
 
-def file_name(path: Column) -> Column:
-    return F.substring_index(path, "/", -1)
-
-
 def list_files(spark: SparkSession, location: str) -> DataFrame:
     """The ``path``, ``modified_at`` and ``n_bytes`` of the files at a location, opening none of them.
 
@@ -57,9 +53,10 @@ def list_files(spark: SparkSession, location: str) -> DataFrame:
     if found.is_file:
         entries = spark.createDataFrame(_entries([found], len(found.path) - len(found.base_name)))
     else:
+        ensure_checkpoint_dir(spark)
         entries, folders = None, spark.range(0, 1, 1, 1).select(F.lit("").alias("path"))
         while not folders.isEmpty():
-            level = measure(folders.mapInArrow(partial(_list_folders, root), _ENTRIES)).rows
+            level = folders.mapInArrow(partial(_list_folders, root), _ENTRIES).checkpoint()
             entries = level if entries is None else entries.union(level)
             folders = spread(level.where(F.col("is_folder")).select("path"), "path")
     return entries.where(~F.col("is_folder")).drop("is_folder").withColumn("root", F.lit(root))
@@ -102,6 +99,7 @@ def read_parts(files: DataFrame, split: Splitter) -> DataFrame:
     cost, largest = files.agg(F.sum(F.col("n_bytes") + _OPEN_COST_BYTES), F.max("n_bytes")).first()
     n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil((cost or 0) / (4 * DEFAULT_PART_BYTES)))
 
+    # Most files are parsed by the task that reads them. Only the parts of very large ones are shuffled.
     is_large = F.col("n_bytes") > 4 * part_bytes
     parts = files.where(~is_large).repartition(n_tasks, "path").mapInArrow(read, schema)
     if (largest or 0) <= 4 * part_bytes:
@@ -128,6 +126,7 @@ def store_records(parts: DataFrame, position: str) -> DataFrame:
     rows = spark.read.schema(rows.schema).parquet(folder)
 
     if stored.get["last_part"]:
+        # Each part of a split file counted from 0 and was judged alone, so the parts are reconciled.
         in_file = Window.partitionBy("path")
         in_split_files = (
             rows.groupBy("path", "part_no")

@@ -181,19 +181,19 @@ def read_snapshot_records(
 
 def write_chunks_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the indexed chunks as files of one JSON array each, and return the snapshot as it reads back."""
-    folder = f"{output_dir or new_folder(spark, 'write-json')}/snapshot"
+    output_dir = output_dir or new_folder(spark, "write-json")
     chunks = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
-    write_snapshot(spread(chunks, "id"), folder, JSON)
-    saved = read_snapshot(spark, folder, JSON)
+    write_snapshot(spread(chunks, "id"), f"{output_dir}/snapshot", JSON)
+    saved = read_snapshot(spark, f"{output_dir}/snapshot", JSON)
     return saved.select(*TEXT_FIELDS, l1_norm(F.col("embedding")).alias("embedding_l1"))
 
 
 def write_chunks_jsonl(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the indexed chunks as JSON lines, and return the snapshot as it reads back."""
-    folder = f"{output_dir or new_folder(spark, 'write-jsonl')}/snapshot"
+    output_dir = output_dir or new_folder(spark, "write-jsonl")
     chunks = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
-    write_snapshot(spread(chunks, "id"), folder, JSONL)
-    saved = read_snapshot(spark, folder, JSONL)
+    write_snapshot(spread(chunks, "id"), f"{output_dir}/snapshot", JSONL)
+    saved = read_snapshot(spark, f"{output_dir}/snapshot", JSONL)
     return saved.select(*TEXT_FIELDS, l1_norm(F.col("embedding")).alias("embedding_l1"))
 
 

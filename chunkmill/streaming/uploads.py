@@ -91,7 +91,8 @@ def stream_json_to_index(
     output_dir = output_dir or new_folder(spark, "stream-json")
     index = KeyedTable(spark, f"{output_dir}/index", INDEX)
     if not index.exists():
-        index.replace(spread(spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet"), "id"))
+        first_rows = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
+        index.replace(spread(first_rows, "id"))
     stream_snapshots(f"{data_dir}/{snapshots}", JSON, index, output_dir, False, files_per_trigger)
     return index.read().select(*TEXT_FIELDS, l1_norm(F.col("embedding")).alias("embedding_l1"))
 
@@ -117,7 +118,8 @@ def stream_upsert_index(
     output_dir = output_dir or new_folder(spark, "stream-uploads")
     index = KeyedTable(spark, f"{output_dir}/index", INDEX)
     if not index.exists():
-        index.replace(spread(spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet"), "id"))
+        first_rows = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
+        index.replace(spread(first_rows, "id"))
 
     def load(increment: DataFrame, batch_id: int) -> None:
         n_loaded = index.upsert(admit_increment(increment, ["upload_id"], output_dir, batch_id))

@@ -311,12 +311,16 @@ class Expected:
         return self._records(files, ["name", "results"])
 
     def scan_text(self):
-        return [pick(row, ["path", "filename", "content"]) for row in self.scan_added_format() if row["reader"] == "txt"]
+        rows = [row for row in self.scan_added_format() if row["reader"] == "txt"]
+        return [pick(row, ["path", "filename", "content"]) for row in rows]
 
     def scan_added_format(self):
         readers = {".txt": ("txt", file_text), ".html": ("html", page_text), ".htm": ("html", page_text)}
         files = [(f, *readers[f["extension"]]) for f in self.files if f["extension"] in readers and f["encoding"]]
-        return [pick(f, ["path"], reader=name, filename=f["filename"], content=read(f["text"])) for f, name, read in files]
+        return [
+            pick(file, ["path"], reader=name, filename=file["filename"], content=read(file["text"]))
+            for file, name, read in files
+        ]
 
     def check_corpus_files(self):
         return [
@@ -405,11 +409,13 @@ class Expected:
             for name in CELLS:
                 cells = Counter(row[name] and row[name].strip().lower() for row in rows)
                 counts = {"n_null": cells[None], "n_blank": cells[""], "n_nan": cells["nan"]}
-                yield {"source_file": source_file, "field_name": name, **counts, "n_valid": len(rows) - sum(counts.values())}
+                n_valid = len(rows) - sum(counts.values())
+                yield {"source_file": source_file, "field_name": name, **counts, "n_valid": n_valid}
 
     def html_to_text(self):
         rows = self.table("search_results")
-        return [pick(row, ["row_id"], clean_content=row["page_content"] and page_text(row["page_content"])) for row in rows]
+        pages = {row["row_id"]: row["page_content"] for row in rows}
+        return [{"row_id": row_id, "clean_content": page and page_text(page)} for row_id, page in pages.items()]
 
     def normalize_whitespace(self):
         collapsed = [(row, " ".join(row["body"].split())) for row in self.table("text_reports")]
@@ -452,7 +458,8 @@ class Expected:
         ]
 
     def prepare_csv_documents(self):
-        return [pick(row, ["row_id", "source_file", *METADATA, "actionnaires", "content"]) for row in self.row_documents]
+        columns = ["row_id", "source_file", *METADATA, "actionnaires", "content"]
+        return [pick(row, columns) for row in self.row_documents]
 
     def union_documents(self):
         rows = [row | {"source_path": row["source_file"], "kind": "csv"} for row in self.row_documents]
@@ -462,9 +469,10 @@ class Expected:
         return [pick(row, [*SOURCE_KEY, "doc_idx"]) for row in numbered(self.union_documents(), SOURCE_KEY)]
 
     def normalize_key(self):
-        sources, lookup = (Counter(row["name"] for row in rows) for rows in (self.table("search_results"), self.lookup_rows))
+        sources = Counter(row["name"] for row in self.table("search_results"))
+        lookup = Counter(row["name"] for row in self.lookup_rows)
         return [
-            {"name": name, "name_key": name.strip().upper(), "n_source_rows": sources[name], "n_lookup_rows": lookup[name]}
+            dict(name=name, name_key=name.strip().upper(), n_source_rows=sources[name], n_lookup_rows=lookup[name])
             for name in (sources + lookup).keys() - {None}
         ]
 
@@ -483,7 +491,10 @@ class Expected:
         ]
 
     def distinct_mentions(self):
-        return [pick(r, ["row_id"], actionnaires=shareholders(r), n_mentions=len(names_in(r))) for r in self.lookup_rows]
+        return [
+            pick(row, ["row_id"], actionnaires=shareholders(row), n_mentions=len(names_in(row)))
+            for row in self.lookup_rows
+        ]
 
     @cached_property
     def companies(self):
@@ -515,7 +526,7 @@ class Expected:
     def enrichment_coverage(self):
         for key, n_rows in Counter(map(key_of, self.table("search_results"))).items():
             tells = [any(names_in(row)) for row in self.companies.get(key, [])]
-            outcomes = {"not_listed": not tells, "found": any(tells[-1:]), "overwritten": any(tells), "no_mention": True}
+            outcomes = dict(not_listed=not tells, found=any(tells[-1:]), overwritten=any(tells), no_mention=True)
             if key is not None:
                 outcome = next(filter(outcomes.get, outcomes))
                 yield {"name_key": key, "n_source_rows": n_rows, "n_lookup_rows": len(tells), "outcome": outcome}
@@ -539,7 +550,8 @@ class Expected:
         return [pick(row, columns) for row in chunks(self.row_documents, "row_id")]
 
     def chunk_by_words(self):
-        documents = [row | {"content": row["text"], "page_language": valid(row["lang"])} for row in self.table("documents")]
+        rows = self.table("documents")
+        documents = [row | {"content": row["text"], "page_language": valid(row["lang"])} for row in rows]
         columns = ["id", "doc_id", "token_offset", "n_tokens", "page_language", "content"]
         return [pick(row, columns) for row in chunks(documents, "doc_id", words) if len(row["content"].encode()) <= CAP]
 
@@ -549,7 +561,8 @@ class Expected:
 
     def split_oversize_chunks(self):
         return [
-            pick(row, ["path", "token_offset", "suffix", "n_tokens"], n_bytes=size, fits=size <= CAP, content=row["content"])
+            pick(row, ["path", "token_offset", "suffix", "n_tokens"])
+            | {"n_bytes": size, "fits": size <= CAP, "content": row["content"]}
             for row in chunks(self.reports, "path", words, size=8191)
             for size in [len(row["content"].encode())]
         ]
@@ -567,7 +580,8 @@ class Expected:
         return chunks(numbered(self.union_documents(), SOURCE_KEY), "doc_idx")
 
     def chunk_ids(self):
-        return [pick(row, ["id", *SOURCE_KEY, "doc_idx", "token_offset", "suffix", "n_tokens"]) for row in self.table_chunks]
+        columns = ["id", *SOURCE_KEY, "doc_idx", "token_offset", "suffix", "n_tokens"]
+        return [pick(row, columns) for row in self.table_chunks]
 
     def drop_short_chunks(self):
         kept = {row["id"] for row in self.table_chunks}
@@ -620,7 +634,11 @@ class Expected:
 
     def embed_chunks(self):
         vectors = [(row["id"], hashed(row["content"])) for row in self.index]
-        return [{"id": key, "dim": int(dim), "weight": vector[dim]} for key, vector in vectors for dim in vector.nonzero()[0]]
+        return [
+            {"id": key, "dim": int(dim), "weight": vector[dim]}
+            for key, vector in vectors
+            for dim in np.flatnonzero(vector)
+        ]
 
     def backfill_embeddings(self):
         filled = {row["id"]: row for row in embedded(r for r in self.index if r["embedding"] is None and r["content"])}
@@ -628,7 +646,8 @@ class Expected:
         return summary([row | {"filled": row["id"] in filled} for row in rows], ["id", "content", "filled"])
 
     def reuse_embeddings(self):
-        donors = {r["content"]: r for r in reversed(self.index) if r["content"] is not None and r["embedding"] is not None}
+        offered = [row for row in self.index if row["content"] is not None and row["embedding"] is not None]
+        donors = {row["content"]: row for row in reversed(offered)}
         for row in self.winners:
             donor = donors.get(row["content"], {}) if row["embedding"] is None else {}
             origin = "own" if row["embedding"] else "reused" if donor else "missing"
@@ -736,14 +755,17 @@ class Expected:
 
         return {
             query["query_id"]: {
-                key: score for key, score in scores.get(query["query_id"], {}).items() if satisfies(query, self.by_id[key])
+                key: score
+                for key, score in scores.get(query["query_id"], {}).items()
+                if satisfies(query, self.by_id[key])
             }
             for query in self.queries
         }
 
     def filter_index(self):
         every = {q["query_id"]: self.by_id for q in self.queries if any(q[column] is not None for column in FILTERS)}
-        return [{"query_id": n} | pick(row, TEXTS) for n, rows in self._filtered(every).items() for row in rows.values()]
+        matches = self._filtered(every)
+        return [{"query_id": n} | pick(row, TEXTS) for n, rows in matches.items() for row in rows.values()]
 
     def build_postings(self):
         rows = postings(self.index)
@@ -841,7 +863,8 @@ class Expected:
             for query_id, pairs in relevant.items():
                 found = {ranks[pair]: self.grades[pair] for pair in pairs if pair in ranks}
                 ideal = dict(enumerate(sorted(map(self.grades.get, pairs), reverse=True)[:10], 1))
-                gain, ideal_gain = (sum(grade / math.log2(rank + 1) for rank, grade in g.items()) for g in (found, ideal))
+                gain = sum(grade / math.log2(rank + 1) for rank, grade in found.items())
+                ideal_gain = sum(grade / math.log2(rank + 1) for rank, grade in ideal.items())
                 counts = {"query_id": query_id, "method": method, "n_relevant": len(pairs), "n_found": len(found)}
                 yield counts | {"ndcg": gain / ideal_gain, "reciprocal_rank": 1 / min(found, default=math.inf)}
 

@@ -120,7 +120,10 @@ _PAGES = [
     f"R&D 1 < 2 {prose(55)}<script>if (a<b) lost",
     *ODD_TEXTS,
 ]
-_NAMES = ["Acme", " ACME\xa0", "acme", "Großbau", "Société", "Socie\N{COMBINING ACUTE ACCENT}té", "", None, "Umbra", "Nobody"]
+_NAMES = ["Acme", " ACME\xa0", "acme", "Großbau", "Société", "Socie\N{COMBINING ACUTE ACCENT}té", "", None]
+_NAMES += ["Umbra", "Nobody"]
+_OWNERS = f'results,name\n"{hits("actionnaire : Old")}",acme\n"{hits("actionnaire : U")}",Umbra'
+_LATER_OWNERS = f'name,results\n ACME ,"{hits("Actionnaires - B; actionnaire : A")}"\n,[]'
 _EXPORT = f'name,page_content,page_language\nAcme,"{prose(60)}, ""said""\nso",fr\n\n \t\n007,N/A\n,<br>,NULL\n'
 CORPUS = {
     "a/plain.csv": _EXPORT.encode(),
@@ -136,8 +139,8 @@ CORPUS = {
     "B/header.csv": b"name,page_content",
     "B/empty.csv": b"",
     "B/blank.csv": b"\xef\xbb\xbf\n  \n",
-    "data/ACTIONNAIRES.csv": f'results,name\n"{hits("actionnaire : Old")}",acme\n"{hits("actionnaire : U")}",Umbra'.encode(),
-    "z/Data/actionnaires.csv": f'name,results\n ACME ,"{hits("Actionnaires - B; actionnaire : A")}"\n,[]'.encode("utf-16"),
+    "data/ACTIONNAIRES.csv": _OWNERS.encode(),
+    "z/Data/actionnaires.csv": _LATER_OWNERS.encode("utf-16"),
     "z/more/data/actionnaires.csv": b"name,other\nAcme,x",
     "z/actionnaires.csv": b"name,results\nAcme,[]",
     "t/_note+100%25 é.txt": ODD_TEXTS[8].encode(),
@@ -202,16 +205,22 @@ def odd_tables():
         index[10] | {"embedding": None},
         {"id": "hot", "content": "first", "embedding": vector(3)},
         {"id": "hot", "content": contents[11]},
-        *({"id": "hot", "content": "spoiled", "embedding": embedding} for embedding in spoiled if embedding != spoiled[2]),
+        *({"id": "hot", "content": "spoiled", "embedding": values} for values in spoiled if values != spoiled[2]),
         {"id": "hot", "content": "x" * (CAP + 1)},
         {"id": "doc_1_1024_b_a", "content": None, "embedding": spoiled[2]},
         {"id": " ", "content": "x" * CAP},
         {"id": ""},
         {"id": None},
     ]
-    uploads = [row | {"upload_id": 10 * n - 20, "saved_at": day(-n % 3) if n % 4 else None} for n, row in enumerate(uploads)]
-    texts = [None, "", "?", "unknown", "alpha", "ALPHA alpha beta", "the gamma1", "été σοφος i", "beta the", "alpha the"]
-    filters = {4: {"filter_language": "fr"}, 5: {"filter_title": "", "filter_language": "FR"}, 8: {"filter_link": "none"}}
+    for n, row in enumerate(uploads):
+        uploads[n] = row | {"upload_id": 10 * n - 20, "saved_at": day(-n % 3) if n % 4 else None}
+    texts = [None, "", "?", "unknown", "alpha", "ALPHA alpha beta", "the gamma1", "été σοφος i"]
+    texts += ["beta the", "alpha the"]
+    filters = {
+        4: {"filter_language": "fr"},
+        5: {"filter_title": "", "filter_language": "FR"},
+        8: {"filter_link": "none"},
+    }
     query_vectors = [None, spoiled[1], spoiled[2], spoiled[4], *map(vector, range(6))]
     cells = [
         hits("actionnaire : Old"),
@@ -233,7 +242,7 @@ def odd_tables():
             | {"search_result_snippet": "a" if n >= len(_PAGES) else " ", "page_description": "<br>" if n % 2 else None}
             for n, page in enumerate(_PAGES * 2)
         ],
-        "shareholder_results": [{"row_id": n, "name": name, "results": cell} for n, (name, cell) in enumerate(lookup)][::-1],
+        "shareholder_results": [dict(row_id=n, name=name, results=cell) for n, (name, cell) in enumerate(lookup)][::-1],
         "company_attributes": [
             {"row_id": 2, "name": "ACME", "category": " Tools ", "legal_status": "nan"},
             {"row_id": 1, "name": "acme", "category": "Old", "legal_status": "Active"},
@@ -243,7 +252,8 @@ def odd_tables():
         "text_reports": [{"path": f"r/{n}", "body": text} for n, text in enumerate(ODD_TEXTS)],
         "corpus_files": [{"path": path, "modified_at": day(0), "body": body} for path, body in CORPUS.items()],
         "snapshot_files": [
-            {"path": path, "modified_at": day(-(path == "later.json")), "body": body} for path, body in SNAPSHOTS.items()
+            {"path": path, "modified_at": day(-1 if path == "later.json" else 0), "body": body}
+            for path, body in SNAPSHOTS.items()
         ],
         "index_chunks": index,
         "chunk_uploads": uploads[::-1] + uploads[2:6],

@@ -53,7 +53,9 @@ def test_a_last_window_inside_the_previous_one_stays(spark):
     assert dict(chunks.drop("content").collect()) == {"doc_0_0": 512, "doc_0_448": 64}
 
 
-@pytest.mark.parametrize("cap, expected", [(20, {"": 5}), (19, {"_a": 2, "_b": 3}), (8, {"_a": 2, "_b_a": 1, "_b_b": 2})])
+@pytest.mark.parametrize(
+    "cap, expected", [(20, {"": 5}), (19, {"_a": 2, "_b": 3}), (8, {"_a": 2, "_b_a": 1, "_b_b": 2})]
+)
 def test_halving(spark, cap, expected):
     chunks = cut(spark, ["aaaa bbb ccc ddd eee"], ChunkRule(min_tokens=1, max_bytes=cap)).collect()
     assert {chunk.id.removeprefix("doc_0_0"): chunk.n_tokens for chunk in chunks} == expected

@@ -59,7 +59,7 @@ def test_large_files_are_read_in_parts_and_still_refused_whole(spark, tmp_path,
 def test_huge_cells_need_no_deep_stack(spark, tmp_path):
     text = 'name,page_content\na,"' + 'x""\n' * 300_000 + '"'
     data_dir = as_table(tmp_path, {"a.csv": text.encode(), "b.csv": text.encode("utf-16")})
-    assert [row[0] for row in corpus.scan_csv(spark, data_dir).select(F.length("page_content")).collect()] == [900_000] * 2
+    assert corpus.scan_csv(spark, data_dir).select(F.length("page_content")).collect() == [(900_000,)] * 2
 
 
 def test_skipped_files_are_reported_with_the_reason(spark, odd_dir, output_dir):
@@ -84,7 +84,7 @@ def test_invalid_text_stops_a_strict_run(spark, odd_dir):
 def test_extensions_and_the_lookup_path_are_parameters(spark, odd_dir):
     routed = corpus.scan_corpus(spark, odd_dir, extensions=[".TXT"], lookup_path="Z/actionnaires.csv")
     routes = dict(routed.select("path", "route").collect())
-    assert [routes[path] for path in ("z/actionnaires.csv", "a/plain.csv", "t/empty.txt")] == ["lookup", "ignored", "txt"]
+    assert routes.items() >= {"z/actionnaires.csv": "lookup", "a/plain.csv": "ignored", "t/empty.txt": "txt"}.items()
 
 
 def test_a_reader_can_refuse_files(spark, odd_dir, output_dir):

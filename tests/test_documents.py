@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chunkmill.functions.text import WHITESPACE, collapse_whitespace, visible_text
 from chunkmill.operators import documents, enrichment
-from tests.plain import page_text
+from tests.plain import page_text, valid
 from tests.tables import hits, plan_of
 
 PAGES = {
@@ -128,6 +128,13 @@ def test_other_fields_can_serve_as_content(spark, odd_dir):
     assert "fr\n\nAcme" in {row.content for row in contents.collect()}
 
 
+def test_each_lookup_has_its_own_columns_and_default(spark, odd_dir):
+    shareholders = enrichment.LookupColumns(["results"], default="nobody")
+    attributes = enrichment.LookupColumns(["legal_status"], default="unknown")
+    enriched = enrichment.enrich_company_attributes(spark, odd_dir, shareholders, attributes).drop("row_id")
+    assert {("nobody", "Closed"), ("Soci", "unknown")} <= set(enriched.collect())
+
+
 def test_pages_are_cleaned_once_although_empty_ones_are_dropped(spark, odd_dir):
     assert plan_of(documents.union_documents(spark, odd_dir)).count("(?i:script") == 1
 
@@ -139,7 +146,7 @@ def test_the_profile_is_close_to_the_truth(spark, sample_dir, sample):
     for found in profile:
         rows = [row for row in sample.table("search_results") if languages[row["row_id"]] == found.page_language]
         companies = {row["name"].strip().upper() for row in rows if row["name"] is not None}
-        links = {r["search_result_link"] for r in sample.project_metadata() if languages[r["row_id"]] == found.page_language}
+        links = {valid(row["search_result_link"]) for row in rows}
         sizes = sorted(len(row["page_content"].encode()) for row in rows if row["page_content"] is not None)
         assert found.n_rows == len(rows)
         assert (found.n_companies, found.n_links) == pytest.approx((len(companies), len(links - {None})), rel=0.05)

@@ -110,7 +110,12 @@ def queue(tmp_path):
 def test_attempts_and_waits_are_recorded_and_a_failed_batch_stops_no_other(spark, queue, output_dir):
     statuses = delivery.deliver_batches(spark, queue, output_dir)
     outcomes = statuses.groupBy("batch_no", "attempts", "status").count().collect()
-    assert sorted(outcomes) == [(0, 6, "delivered", 495), (0, 6, "rejected", 5), (1, 6, "failed", 500), (2, 1, "rejected", 1)]
+    assert sorted(outcomes) == [
+        (0, 6, "delivered", 495),
+        (0, 6, "rejected", 5),
+        (1, 6, "failed", 500),
+        (2, 1, "rejected", 1),
+    ]
     for row in statuses.collect():
         least = 5 * (2 ** (row.attempts - 1) - 1)
         assert least <= row.waited_seconds <= 1.5 * least
@@ -127,7 +132,8 @@ def test_only_failed_batches_are_resent_and_only_once(spark, queue, output_dir,
 
     delivery.deliver_batches(spark, queue, output_dir)
     for _ in range(2):
-        assert_rows(delivery.resume_delivery(spark, queue, output_dir, receiver), plain.Expected(queue).resume_delivery())
+        statuses = delivery.resume_delivery(spark, queue, output_dir, receiver)
+        assert_rows(statuses, plain.Expected(queue).resume_delivery())
     assert journal.read_text().split() == ["1", "500", *INDEX.names]
 
 

@@ -28,7 +28,7 @@ def test_odd_rows(check_on_odd_rows, job):
     check_on_odd_rows(job)
 
 
-def test_the_default_run_leaves_no_earlier_row_and_saves_the_same_chunks(spark, check_on_odd_rows, odd_dir, odd, output_dir):
+def test_the_default_run_recreates_the_index_and_saves_its_chunks(spark, check_on_odd_rows, odd_dir, odd, output_dir):
     KeyedTable(spark, f"{output_dir}/index", INDEX).replace(spark.read.parquet(f"{odd_dir}/index_chunks.parquet"))
     check_on_odd_rows(ingest.ingest_corpus_to_index, output_dir=output_dir)
     saved = read_snapshot(spark, f"{output_dir}/snapshot", "json")
@@ -54,7 +54,8 @@ def test_a_stopped_upload_is_finished_from_the_snapshot(spark, odd_dir, odd, out
     with pytest.raises(UnfinishedSnapshotError):
         ingest.resume_upload(spark, output_dir)
     ingest.save_table_chunks(spark, odd_dir, f"{output_dir}/snapshot", embedding=Embedding())
-    KeyedTable(spark, f"{output_dir}/index", INDEX).replace(read_snapshot(spark, f"{output_dir}/snapshot", "jsonl").limit(7))
+    loaded_before_the_stop = read_snapshot(spark, f"{output_dir}/snapshot", "jsonl").limit(7)
+    KeyedTable(spark, f"{output_dir}/index", INDEX).replace(loaded_before_the_stop)
     assert_rows(ingest.resume_upload(spark, output_dir), odd.resume_ingest_from_snapshot())
 
 

@@ -20,7 +20,8 @@ def grades_of(rows):
 
 
 @pytest.mark.parametrize(
-    "job", [ranking.hybrid_search, ranking.semantic_rerank, ranking.rerank_with_hosted_model, ranking.evaluate_retrieval]
+    "job",
+    [ranking.hybrid_search, ranking.semantic_rerank, ranking.rerank_with_hosted_model, ranking.evaluate_retrieval],
 )
 def test_odd_rows(check_on_odd_rows, job):
     check_on_odd_rows(job)
@@ -34,13 +35,15 @@ def test_any_column_can_be_the_scorer(spark, odd_dir):
 def test_the_learned_embedder_beats_hashing_and_serves_searches(spark, sample_dir, sample, output_dir):
     scored = rows_of(ranking.train_corpus_embedder(spark, sample_dir, output_dir))
     assert grades_of(scored) == sorted(sample.grades.items())
-    (learned, n_comparisons), (hashed, _) = plain.agreement(scored), plain.agreement(rescored(scored, sample.text_scores))
+    learned, n_comparisons = plain.agreement(scored)
+    hashed, _ = plain.agreement(rescored(scored, sample.text_scores))
     assert n_comparisons >= 1000 and learned > hashed
 
     embedder = ranking.CorpusEmbedder.load(spark, f"{output_dir}/model")
     best = max(scored, key=lambda row: row["score"])
     query_text = next(query["query_text"] for query in sample.queries if query["query_id"] == best["query_id"])
-    assert np.dot(*embedder([query_text.lower(), sample.by_id[best["id"]]["content"]])) == pytest.approx(best["score"], abs=1e-5)
+    query_vector, chunk_vector = embedder([query_text.lower(), sample.by_id[best["id"]]["content"]])
+    assert query_vector @ chunk_vector == pytest.approx(best["score"], abs=1e-5)
     assert text_vector_search(spark, sample_dir, embedding=Embedding(embedder)).count() > 1000
 
 
@@ -57,7 +60,8 @@ def test_the_learned_scorer_beats_keywords_on_unseen_queries(spark, sample_dir,
     learned, keywords = plain.agreement(scored), plain.agreement(rescored(scored, sample.keyword_scores, 4))
     assert learned[0] > keywords[0]
 
-    report = {row.method: (row.agreement, row.n_comparisons) for row in spark.read.parquet(f"{output_dir}/agreement").collect()}
+    stored = spark.read.parquet(f"{output_dir}/agreement").collect()
+    report = {row.method: (row.agreement, row.n_comparisons) for row in stored}
     assert report == {"learned": pytest.approx(learned, abs=0.002), "fulltext": pytest.approx(keywords)}
     reranked = ranking.semantic_rerank(spark, sample_dir, scorer=ranking.learned_scorer(spark, f"{output_dir}/model"))
     assert len(reranked.dropna().collect()) == len(sample.fulltext_search())
@@ -68,7 +72,8 @@ def test_a_fold_is_scored_without_its_own_grades(spark, odd_dir, odd, tmp_path):
     for label in tables["relevance_labels"]:
         if label["query_id"] % 5 == 3 and label["grade"] is not None:
             label["grade"] = 3 - label["grade"]
-    before, after = (rows_of(ranking.train_reranker(spark, folder)) for folder in (odd_dir, add_rows(tmp_path, **tables)))
+    before = rows_of(ranking.train_reranker(spark, odd_dir))
+    after = rows_of(ranking.train_reranker(spark, add_rows(tmp_path, **tables)))
     assert grades_of(before) == sorted(odd.grades.items())
     assert all(row["fold"] == row["query_id"] % 5 and np.isfinite(row["score"]) for row in before)
 

@@ -64,9 +64,10 @@ def test_every_task_limits_its_candidates_before_the_shuffle(spark, odd_dir):
 
 
 def test_small_tiles_miss_no_neighbour(spark, odd_dir, odd):
+    index, requests = index_and_queries(spark, odd_dir)
     chunks, queries = (
         side.where(F.col(key).isin(*usable)).select(key, F.col("embedding").alias("vector"), F.lit(0).alias("cell"))
-        for side, key, usable in zip(index_and_queries(spark, odd_dir), ("id", "query_id"), (odd.vectors, odd.vector_scores))
+        for side, key, usable in ((index, "id", odd.vectors), (requests, "query_id", odd.vector_scores))
     )
     assert_rows(vector_search.nearest_in_cells(chunks, queries, 10, tile_vectors=2), odd.vector_search())
 
@@ -108,7 +109,8 @@ def formless_dir(tmp_path_factory):
 
 def assert_nearly_exact(hits, scores, k):
     """Full lists in order and with true scores, nine in ten of them as good as an exact search's last."""
-    returned = {n: {hit["id"]: scores[n][hit["id"]] for hit in rows} for n, rows in plain.grouped(hits, "query_id").items()}
+    of_query = plain.grouped(hits, "query_id")
+    returned = {n: {hit["id"]: scores[n][hit["id"]] for hit in rows} for n, rows in of_query.items()}
     exact = plain.ranked(scores, k)
     assert_rows(hits, plain.ranked(returned, k))
     assert len(hits) == len(exact)
