@@ -86,7 +86,9 @@ def to_numbered_documents(
     Ranges are cut on the whole order, so one huge export spans many tasks. They are cut before cleaning
     because Spark computes the input of a range shuffle twice, first to sample it.
     """
-    n_ranges = max(sources.rdd.getNumPartitions(), sources.sparkSession.sparkContext.defaultParallelism)
+    # About as many ranges as the input has partitions, in whole waves of tasks.
+    n_cores = sources.sparkSession.sparkContext.defaultParallelism
+    n_ranges = n_cores * max(sources.rdd.getNumPartitions() // n_cores, 1)
     documents = to_documents(sources.repartitionByRange(n_ranges, *order), content_fields, metadata_fields)
     return number_rows(documents.sortWithinPartitions(*order), "doc_idx")
 

@@ -139,12 +139,12 @@ def run(spark: SparkSession, settings: Settings) -> DataFrame:
         records = read_snapshot_records(files, layout, f"{output}/broken_files", index.schema)
         chunks = admit_uploads(records, RECORD_ORDER, f"{output}/failure_log")
     else:
-        chunks = _chunk_corpus(spark, settings).to(settings.index_schema)
+        chunks = _chunk_corpus(spark, settings)
         if settings.save_snapshot:
             n_saved = write_snapshot(chunks, snapshot, layout, settings.index_schema)
             log.info("%d chunks were saved in %s", n_saved, snapshot)
             chunks = read_snapshot(spark, snapshot, layout, settings.index_schema)
-        chunks = require_valid(chunks)
+        chunks = require_valid(chunks.to(settings.index_schema))
 
     n_loaded = index.replace(chunks) if settings.recreate_index else index.upsert(chunks)
     log.info("%d rows were loaded into %s", n_loaded, index.path)

@@ -23,10 +23,11 @@ from pyspark.sql.types import StructType
 from chunkmill.cluster import broadcast_if_small
 from chunkmill.sources.files import folder_bytes, glob_paths
 
-# More upserts than this are merged into one folder, and into the full table once they have this share of
-# its size. Reads then stay cheap, and a large table is rewritten only after it has changed substantially.
-MAX_PENDING_UPSERTS = 16
+# The table is rewritten only once its upserts are large, both by themselves and as a share of it. Until
+# then they are merged with each other when they become many, so that reads stay cheap.
+MIN_REWRITE_BYTES = 1 << 30
 REWRITE_SHARE = 0.25
+MAX_PENDING_UPSERTS = 16
 
 
 class Load(NamedTuple):
@@ -73,12 +74,11 @@ class KeyedTable:
             return self.replace(rows)
         n_rows = self._write(rows, self.schema)
         base, *upserts = self._live_loads()
-        if len(upserts) > MAX_PENDING_UPSERTS:
-            upserted_bytes = sum(folder_bytes(self.spark, load.folder) for load in upserts)
-            if upserted_bytes >= REWRITE_SHARE * folder_bytes(self.spark, base.folder):
-                self.compact()
-            else:
-                self._write(self._newest_rows(upserts), self.schema, first=upserts[0].first)
+        n_bytes = sum(folder_bytes(self.spark, load.folder) for load in upserts)
+        if n_bytes >= MIN_REWRITE_BYTES and n_bytes >= REWRITE_SHARE * folder_bytes(self.spark, base.folder):
+            self.compact()
+        elif len(upserts) > MAX_PENDING_UPSERTS:
+            self._write(self._newest_rows(upserts), self.schema, first=upserts[0].first)
         return n_rows
 
     def compact(self) -> None:

@@ -14,13 +14,14 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from chunkmill.cluster import new_folder, spread
 from chunkmill.functions.chunks import ACCEPTED, verdict
-from chunkmill.functions.vectors import has_bad_value, l1_norm
+from chunkmill.functions.vectors import l1_norm
 from chunkmill.schema import FILES, INDEX, TEXT_FIELDS
 from chunkmill.sources.files import UnreadableFilesError, glob_paths, list_files, paths_at, read_parts, store_records
 
@@ -48,16 +49,8 @@ def write_snapshot(chunks: DataFrame, folder: str, layout: str, schema: StructTy
         if not re.fullmatch(r".*/(part-[^/]*\.jsonl?|_SUCCESS|_temporary)", path):
             raise FileExistsError(f"{path} is not part of an earlier snapshot, so it is not overwritten")
 
-    last_is_vector = sorted(schema.names, key=lambda name: name == "embedding")
-    record = F.to_json(F.struct(*last_is_vector), {"ignoreNullFields": "true"})
-    # JSON has no NaN. This number reads back as infinity, so a reload refuses the record and not its file.
-    repaired = F.regexp_replace(record, r'(?:null|"NaN"|"-?Infinity")(?=[^\[:]*\]\}\z)', "1e999")
     written = Observation()
-    texts = (
-        chunks.to(schema)
-        .select(F.when(has_bad_value(F.col("embedding")), repaired).otherwise(record).alias("text"))
-        .observe(written, F.count("*").alias("n_chunks"))
-    )
+    texts = _as_json_objects(chunks, schema).observe(written, F.count("*").alias("n_chunks"))
     if layout == JSON:
         writer = texts.mapInArrow(_join_into_arrays, texts.schema).write.option("maxRecordsPerFile", 1)
     else:
@@ -68,6 +61,30 @@ def write_snapshot(chunks: DataFrame, folder: str, layout: str, schema: StructTy
     return written.get["n_chunks"]
 
 
+def _as_json_objects(chunks: DataFrame, schema: StructType) -> DataFrame:
+    """The index fields of each chunk as one line of JSON ``text``, without those that are null."""
+    text_fields = [name for name in schema.names if name in chunks.columns and name != "embedding"]
+    without_nulls = {"ignoreNullFields": "true"}
+    without_vector = F.to_json(F.struct(*text_fields), without_nulls)
+    if "embedding" not in chunks.columns:
+        return chunks.select(without_vector.alias("text"))
+
+    with_empty_vector = F.to_json(F.struct(*text_fields, F.array().alias("embedding")), without_nulls)
+    with_vector = F.concat(F.rtrim(with_empty_vector, F.lit("]}")), "numbers", F.lit("]}"))
+    text = F.when(F.col("numbers").isNull(), without_vector).otherwise(with_vector)
+    return chunks.withColumn("numbers", _json_numbers("embedding")).select(text.alias("text"))
+
+
+@F.arrow_udf(StringType())
+def _json_numbers(vectors: pa.Array) -> pa.Array:
+    """Each vector's values between commas. For sparse vectors this is five times as fast as ``to_json``.
+
+    JSON has no NaN. 1e999 reads back as infinity, so a reload refuses that record and not its whole file.
+    """
+    numbers = pc.if_else(pc.is_finite(vectors.values), vectors.values, None).cast(pa.string()).fill_null("1e999")
+    return pc.binary_join(pa.ListArray.from_arrays(vectors.offsets, numbers, mask=vectors.is_null()), ",")
+
+
 def _join_into_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def as_array(records: list[bytes]) -> pa.RecordBatch:
         return pa.record_batch({"text": pa.array([b"[" + b",".join(records) + b"]"], pa.string())})
@@ -89,7 +106,7 @@ def read_snapshot(spark: SparkSession, folder: str, layout: str, schema: StructT
     if not glob_paths(spark, folder, "_SUCCESS"):
         raise UnfinishedSnapshotError(f"there is no finished snapshot at {folder}")
     reader = spark.read.schema(schema).option("pathGlobFilter", f"*.{layout}")
-    return reader.json(folder, mode="FAILFAST", multiLine=layout == JSON)
+    return reader.json(folder, mode="FAILFAST", multiLine=layout == JSON, lineSep="\n")
 
 
 def list_snapshot_files(spark: SparkSession, location: str, layout: str, required: bool = False) -> DataFrame:

@@ -91,7 +91,8 @@ def stream_enriched_chunks(
         .start()
         .awaitTermination()
     )
-    saved = spark.read.schema(INDEX).json(glob_paths(spark, f"{output_dir}/snapshot", "batch-*"), mode="FAILFAST")
+    increments = glob_paths(spark, f"{output_dir}/snapshot", "batch-*")
+    saved = spark.read.schema(INDEX).json(increments, mode="FAILFAST", lineSep="\n")
     embedding_l1 = l1_norm(F.col("embedding")).alias("embedding_l1")
     return saved.select("id", *METADATA_FIELDS, "actionnaires", "content", embedding_l1)
 

@@ -30,8 +30,8 @@ def admit_increment(
 
     Rows with text and vectors are too heavy for a state store, so a narrow ledger keeps each upload's id
     and place in ``order``, whose first column is a number. Only entries that are no older than this
-    increment's oldest row can matter. That filter reaches Parquet, so the cost follows how late rows are
-    and not how long the stream has run. A replayed increment overwrites its own entries and refusals.
+    increment's oldest row can matter. That filter reaches Parquet, which skips the older files by their
+    statistics. A replayed increment overwrites its own entries and refusals.
     """
     judged = uploads.withColumn("verdict", verdict(dimensions))
     is_accepted = F.col("verdict") == ACCEPTED

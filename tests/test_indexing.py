@@ -64,10 +64,10 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, output_dir):
     assert dict(table.read().collect()) == {0: 1, 1: 3, 2: 3}
 
 
-@pytest.mark.parametrize("share, n_folders", [(0, 1), (100, 2)])
-def test_many_upserts_are_merged(spark, output_dir, monkeypatch, share, n_folders):
+@pytest.mark.parametrize("min_rewrite_bytes, n_folders", [(0, 1), (1 << 30, 2)])
+def test_many_upserts_are_merged(spark, output_dir, monkeypatch, min_rewrite_bytes, n_folders):
     monkeypatch.setattr(keyed_table, "MAX_PENDING_UPSERTS", 2)
-    monkeypatch.setattr(keyed_table, "REWRITE_SHARE", share)
+    monkeypatch.setattr(keyed_table, "MIN_REWRITE_BYTES", min_rewrite_bytes)
     table = KeyedTable(spark, output_dir, "id long, value int")
     for load in range(4):
         assert table.upsert(numbers(spark, load, load + 2, load)) == 2
