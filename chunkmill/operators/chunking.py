@@ -231,7 +231,10 @@ def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer: BytePairs
 def chunk_documents(
     spark: SparkSession, data_dir: str, rule: ChunkRule = ChunkRule(), tokenizer: Tokenizer = BytePairs()
 ) -> DataFrame:
-    """Cut the cleaned, enriched source rows into chunks. Ids come from ``row_id``, so they are stable."""
+    """Cut the cleaned, enriched source rows into chunks. Ids come from ``row_id``, so they are stable.
+
+    Every chunk carries its row's metadata. A piece of a halved window keeps the window's ``token_offset``.
+    """
     rows = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
     lookup_rows = spark.read.schema(SHAREHOLDER_RESULTS).parquet(f"{data_dir}/shareholder_results.parquet")
 
@@ -243,7 +246,11 @@ def chunk_documents(
 def chunk_by_words(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rule: ChunkRule = ChunkRule()
 ) -> DataFrame:
-    """Chunk a plain text table by words. A word that alone exceeds the byte cap is reported instead."""
+    """Chunk a plain text table by words. A word that alone exceeds the byte cap is reported instead.
+
+    Chunks keep the white space between words, so a document's chunks put together give its text back, less a
+    short tail.
+    """
     output_dir = output_dir or new_folder(spark, "word-chunks")
     texts = spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
 
@@ -272,7 +279,10 @@ def chunk_with_overlap(spark: SparkSession, data_dir: str, size: int = 512, over
 def split_oversize_chunks(
     spark: SparkSession, data_dir: str, rule: ChunkRule = ChunkRule(size=MAX_MODEL_TOKENS)
 ) -> DataFrame:
-    """Cut the reports into the largest windows of words, and halve those until they fit the byte cap."""
+    """Cut the reports into the largest windows of words, and halve those until they fit the byte cap.
+
+    ``fits`` is false only for a single word over the cap, which cannot be halved and is returned whole.
+    """
     reports = spark.read.schema(TEXT_REPORTS).parquet(f"{data_dir}/text_reports.parquet")
     documents = spread(reports, "path").select("path", plain_text(F.col("body")).alias("content"))
     n_bytes = F.octet_length("content").cast("long")
@@ -325,7 +335,11 @@ def drop_short_chunks(spark: SparkSession, data_dir: str, rule: ChunkRule = Chun
 def dropped_content(
     spark: SparkSession, data_dir: str, size: int = 512, min_tokens: int = 50, tokenizer: BytePairs = BytePairs()
 ) -> DataFrame:
-    """List the source rows and reports whose text stays out of the index, wholly or in part, and why."""
+    """List the source rows and reports whose text stays out of the index, wholly or in part, and why.
+
+    A source is 'empty', 'too_short' for one window, or has a 'short_tail' after its last full window.
+    ``n_lost`` counts the tokens that no chunk will hold.
+    """
     rows = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
     reports = spark.read.schema(TEXT_REPORTS).parquet(f"{data_dir}/text_reports.parquet")
 
@@ -344,7 +358,10 @@ def dropped_content(
 def compare_chunk_sizes(
     spark: SparkSession, data_dir: str, sizes: Sequence[int] = (256, 512, 1024, 2048, MAX_MODEL_TOKENS)
 ) -> DataFrame:
-    """Help choose the window size: the chunks, lost tokens and remote calls that each size would give."""
+    """Help choose the window size: the chunks, lost tokens and remote calls that each size would give.
+
+    The corpus is cleaned and encoded once for all sizes.
+    """
     rows = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
     reports = spark.read.schema(TEXT_REPORTS).parquet(f"{data_dir}/text_reports.parquet")
 

@@ -107,7 +107,10 @@ def corpus_documents(records: DataFrame) -> DataFrame:
 
 
 def valid_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per export file how many cells of each field are null, blank, 'nan' or valid."""
+    """Show per export file how many cells of each field are null, blank, 'nan' or valid.
+
+    Only valid cells reach a document, so this tells how much of an export the index will see.
+    """
     rows = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
     cell = F.col("cell")
     state = F.when(cell.isNull(), "null").when(is_valid(cell), "valid").when(cell.rlike(NON_SPACE), "nan")
@@ -120,7 +123,10 @@ def valid_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def html_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the visible text of each source row's page."""
+    """Extract the visible text of each source row's page.
+
+    Markup leaves no separator behind, and white space is collapsed; see ``visible_text`` for the rules.
+    """
     rows = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
     return spread(rows, "row_id").select("row_id", visible_text(F.col("page_content")).alias("clean_content"))
 
@@ -134,7 +140,10 @@ def normalize_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_content(spark: SparkSession, data_dir: str, fields: Sequence[str] = CONTENT_FIELDS) -> DataFrame:
-    """Build each source row's text from its content fields, and count the fields that were valid."""
+    """Build each source row's text from its content fields, and count the fields that were valid.
+
+    Validity is judged before cleaning, so a field of nothing but markup counts, and leaves an empty line.
+    """
     rows = spark.read.parquet(f"{data_dir}/search_results.parquet")
     n_fields = F.size(F.filter(F.array(*fields), is_valid))
     return spread(rows, "row_id").select(
@@ -178,7 +187,10 @@ def prepare_csv_documents(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def union_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Combine the documents from source rows and from text reports, keeping duplicates."""
+    """Combine the documents from source rows and from text reports, keeping duplicates.
+
+    Reports are only stripped, neither cleaned of HTML nor enriched, and an empty one is still a document.
+    """
     rows = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
     reports = spark.read.schema(TEXT_REPORTS).parquet(f"{data_dir}/text_reports.parquet")
     lookup_rows = spark.read.schema(SHAREHOLDER_RESULTS).parquet(f"{data_dir}/shareholder_results.parquet")
@@ -189,7 +201,10 @@ def union_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the documents from 0 in reading order. Only their keys are sorted, not their text."""
+    """Number the documents from 0 in reading order. Only their keys are sorted, not their text.
+
+    The numbers are the base of chunk ids. Rows without content take none; empty reports do.
+    """
     rows = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
     reports = spark.read.schema(TEXT_REPORTS).parquet(f"{data_dir}/text_reports.parquet")
 
@@ -201,7 +216,10 @@ def document_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_documents(
     spark: SparkSession, data_dir: str, corpus: str = CORPUS, output_dir: str | None = None
 ) -> DataFrame:
-    """Store a corpus of CSV and text files as one numbered table of cleaned, enriched documents."""
+    """Store a corpus of CSV and text files as one numbered table of cleaned, enriched documents.
+
+    ``doc_idx`` follows path and row, so it doesn't depend on the order in which files are listed.
+    """
     output_dir = output_dir or new_folder(spark, "read-documents")
     files = route_files(list_files(spark, f"{data_dir}/{corpus}"))
     records = read_records(files, f"{output_dir}/unreadable_files")
@@ -213,7 +231,10 @@ def read_documents(
 
 
 def approx_corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size a corpus per language in one pass: distinct companies and links, and page sizes, by sketches."""
+    """Size a corpus per language in one pass: distinct companies and links, and page sizes, by sketches.
+
+    Row counts are exact. Rows without a valid language are grouped under ''.
+    """
     rows = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
     measured = rows.select(
         F.coalesce(valid_or_null(F.col("page_language")), F.lit("")).alias("page_language"),

@@ -155,7 +155,10 @@ class Embedding:
 def embed_chunks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, embedding: Embedding = Embedding()
 ) -> DataFrame:
-    """Store every chunk with a new vector, and return the vectors' values that are not zero."""
+    """Store every chunk with a new vector, and return the vectors' values that are not zero.
+
+    Stored vectors are ignored. ``chunks`` gets the full vectors; a chunk without terms has the zero vector.
+    """
     output_dir = output_dir or new_folder(spark, "embed-chunks")
     chunks = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet").drop("embedding")
     embedded = spread(chunks, "id").withColumn("embedding", embedding.of("content"))
@@ -201,7 +204,10 @@ def embed_with_hosted_model(
 def backfill_embeddings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, embedding: Embedding = Embedding()
 ) -> DataFrame:
-    """Embed only the index rows that have text but no vector, and upsert them. A rerun embeds nothing."""
+    """Embed only the index rows that have text but no vector, and upsert them. A rerun embeds nothing.
+
+    Returns the whole index, with ``filled`` telling which rows got their vector in this run.
+    """
     output_dir = output_dir or new_folder(spark, "backfill")
     index = KeyedTable(spark, f"{output_dir}/index", INDEX)
     if not index.exists():
@@ -258,7 +264,10 @@ def reuse_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None
 def embedding_batch_tokens(
     spark: SparkSession, data_dir: str, batch_size: int = EMBED_BATCH_SIZE, tokenizer: BytePairs = BytePairs()
 ) -> DataFrame:
-    """Plan the requests for chunks without a vector: tokens per request, and chunks over the model's limit."""
+    """Plan the requests for chunks without a vector: tokens per request, and chunks over the model's limit.
+
+    Requests take the chunks in order of id, so only the last one can be short.
+    """
     index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
     lacking = index.where(F.col("embedding").isNull() & (F.col("content") != "")).select("id", "content")
 

@@ -104,7 +104,10 @@ def attach_lookup(rows: DataFrame, lookup: DataFrame, key: str = "name", default
 
 
 def normalize_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map every spelling of a company name to its lookup key, and count its rows on both sides."""
+    """Map every spelling of a company name to its lookup key, and count its rows on both sides.
+
+    Accents and inner spaces stay in the key, so this shows which spellings will miss each other.
+    """
     sources = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
     lookup_rows = spark.read.schema(SHAREHOLDER_RESULTS).parquet(f"{data_dir}/shareholder_results.parquet")
     is_source = F.col("is_source")
@@ -149,7 +152,10 @@ def lookup_last_wins(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def enrich_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the company's shareholders to every source row, and tell whether the lookup knew it."""
+    """Attach the company's shareholders to every source row, and tell whether the lookup knew it.
+
+    A null name never matches. The lookup has one row per company, so no source row is multiplied.
+    """
     sources = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
     lookup_rows = spark.read.schema(SHAREHOLDER_RESULTS).parquet(f"{data_dir}/shareholder_results.parquet")
     lookup = shareholder_lookup(lookup_rows).withColumn("matched", F.lit(True))
@@ -163,7 +169,10 @@ def enrich_company_attributes(
     shareholders: LookupColumns = LookupColumns(["results"]),
     attributes: LookupColumns = LookupColumns(["category", "legal_status"]),
 ) -> DataFrame:
-    """Attach each source row's shareholders and, from a second lookup, further attributes of its company."""
+    """Attach each source row's shareholders and, from a second lookup, further attributes of its company.
+
+    A company's attributes all come from its last row, and an invalid one gives the lookup's default.
+    """
     sources = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
     hit_rows = spark.read.parquet(f"{data_dir}/shareholder_results.parquet")
     attribute_rows = spark.read.parquet(f"{data_dir}/company_attributes.parquet")
@@ -183,7 +192,11 @@ def enrich_company_attributes(
 
 
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell per company in the corpus whether shareholders were found and, if not, why."""
+    """Tell per company in the corpus whether shareholders were found and, if not, why.
+
+    The outcome 'overwritten' marks the costly case: an earlier lookup row named shareholders, but the last
+    one, which counts, did not.
+    """
     sources = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
     lookup_rows = spark.read.schema(SHAREHOLDER_RESULTS).parquet(f"{data_dir}/shareholder_results.parquet")
     is_named, company = F.col("name").isNotNull(), name_key(F.col("name")).alias("name_key")
@@ -211,7 +224,10 @@ def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def companies_by_shareholder(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the companies and source rows that each mention reaches; false captures stand out by size."""
+    """Count the companies and source rows that each mention reaches; false captures stand out by size.
+
+    Only each company's last lookup row is used, as in the enrichment itself.
+    """
     sources = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
     lookup_rows = spark.read.schema(SHAREHOLDER_RESULTS).parquet(f"{data_dir}/shareholder_results.parquet")
 

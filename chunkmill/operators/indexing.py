@@ -131,7 +131,11 @@ def validate_uploads(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def upsert_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the queued chunks into the index: the latest valid upload of an id replaces its whole row."""
+    """Merge the queued chunks into the index: the latest valid upload of an id replaces its whole row.
+
+    Null fields of an upload erase stored values, and nothing is deleted. Refused uploads go to
+    ``failure_log``. Returns the index, with each vector shown as its absolute sum.
+    """
     output_dir = output_dir or new_folder(spark, "upsert-index")
     index = KeyedTable(spark, f"{output_dir}/index", INDEX)
     if not index.exists():
@@ -171,7 +175,10 @@ def preview_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebuild_index_with_backup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Back up the live index, then replace it with one that holds only the queued chunks. Returns both."""
+    """Back up the live index, then replace it with one that holds only the queued chunks. Returns both.
+
+    The backup is checked before the live index is touched, and ``restore_index`` brings it back.
+    """
     output_dir = output_dir or new_folder(spark, "rebuild-index")
     live = KeyedTable(spark, f"{output_dir}/index", INDEX)
     if not live.exists():
@@ -193,7 +200,10 @@ def restore_index(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def index_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per value of each filterable field the chunks with text, a vector and known shareholders."""
+    """Count per value of each filterable field the chunks with text, a vector and known shareholders.
+
+    Rows where the field is null form a group of their own, marked ``is_missing``.
+    """
     index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
     filterable = [field.name for field in INDEX if field.metadata["filterable"]]
     checks = {

@@ -141,6 +141,8 @@ class PostingsTable:
 
     def needed_by(self, queries: DataFrame) -> Postings:
         """The postings of the queries' terms. A short list of terms is pushed down, and reads few pages."""
+        if not self.exists():
+            raise FileNotFoundError(f"there are no finished postings at {self.rows.path}")
         wanted = measure(queries.select(F.explode(terms(F.col("query_text"))).alias("term")).distinct())
         if wanted.n_rows <= _MAX_PUSHED_TERMS and wanted.fits_broadcast:
             needed = self.rows.read().where(F.col("term").isin([row.term for row in wanted.rows.collect()]))
@@ -242,7 +244,10 @@ def fetch_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_index(spark: SparkSession, data_dir: str, filters: Mapping[str, str] = FILTERS) -> DataFrame:
-    """Select all chunks that satisfy each request's filters. Only filterable fields may be filtered on."""
+    """Select all chunks that satisfy each request's filters. Only filterable fields may be filtered on.
+
+    Values are compared exactly, and a request without any filter selects nothing.
+    """
     index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
     queries = spark.read.parquet(f"{data_dir}/search_queries.parquet")
     return matching_chunks(index.select(*TEXT_FIELDS), queries, filters)
@@ -261,15 +266,24 @@ def build_postings(spark: SparkSession, data_dir: str, output_dir: str | None =
     return join_skewed(postings, postings.groupBy("term").agg(F.count("*").alias("df")), ["term"])
 
 
-def fulltext_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Rank the chunks by keyword relevance for each query, ignoring its filters."""
-    index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
+def fulltext_search(spark: SparkSession, data_dir: str, k: int = 10, postings_dir: str | None = None) -> DataFrame:
+    """Rank the chunks by keyword relevance for each query, ignoring its filters.
+
+    A chunk is a candidate if it shares a term with the query. Given the ``output_dir`` of ``build_postings``
+    as ``postings_dir``, the search reads the stored postings and not the text of the index.
+    """
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
+    if postings_dir:
+        return keyword_hits(PostingsTable(spark, postings_dir).needed_by(queries), queries, k)
+    index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
     return keyword_hits(scan_postings(index, queries), queries, k)
 
 
 def filtered_fulltext_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Search by keywords within each request's filters, and return the fields that a result page shows."""
+    """Search by keywords within each request's filters, and return the fields that a result page shows.
+
+    Filters apply before the best are chosen, but scores are those of an unfiltered search.
+    """
     index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
     hits = keyword_hits(scan_postings(index, queries), queries, k, filtered_index=index)
@@ -277,7 +291,10 @@ def filtered_fulltext_search(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 
 def search_with_context(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Return each keyword hit as a passage, together with the chunks before and after it in its document."""
+    """Return each keyword hit as a passage, together with the chunks before and after it in its document.
+
+    Neighbours are the chunks with the next lower and higher offset that the index holds, even across a gap.
+    """
     index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
     hits = keyword_hits(scan_postings(index, queries), queries, k).checkpoint()

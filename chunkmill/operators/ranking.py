@@ -117,7 +117,10 @@ def offline_ranking_service(request: dict[str, Any]) -> dict[str, Any]:
 
 
 def hybrid_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Combine keyword and vector search into one ranking per query, by the places in both lists."""
+    """Combine keyword and vector search into one ranking per query, by the places in both lists.
+
+    Places, unlike the two kinds of score, need no common scale. A query with only one list is ranked by it.
+    """
     index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
     return top_hits(fused_candidates(index, queries), k)
@@ -357,7 +360,11 @@ def train_reranker(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def evaluate_retrieval(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Judge keyword, vector and hybrid search by the relevance labels, per query: nDCG and reciprocal rank."""
+    """Judge keyword, vector and hybrid search by the relevance labels, per query: nDCG and reciprocal rank.
+
+    A pair's grade is the highest that it was given, and unjudged pairs count as irrelevant. Queries without a
+    relevant chunk in the index are left out.
+    """
     if k > N_CANDIDATES:
         raise ValueError(f"each method has only {N_CANDIDATES} candidates to judge, not {k}")
     index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")

@@ -310,7 +310,10 @@ def vector_hits(index: DataFrame, queries: DataFrame, k: int, filters: Mapping[s
 
 
 def vector_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Find exactly the nearest chunks to each query vector, ignoring the query's filters."""
+    """Find exactly the nearest chunks to each query vector, ignoring the query's filters.
+
+    Queries and chunks whose vector is missing, of another width, not finite or zero take no part.
+    """
     index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
     return vector_hits(index, queries, k)
@@ -326,7 +329,10 @@ def filtered_vector_search(spark: SparkSession, data_dir: str, k: int = 10) -> D
 def text_vector_search(
     spark: SparkSession, data_dir: str, k: int = 10, embedding: Embedding = Embedding(HashingEmbedder(scaled=False))
 ) -> DataFrame:
-    """Search by vector from query text, with queries and chunks embedded afresh by the same embedder."""
+    """Search by vector from query text, with queries and chunks embedded afresh by the same embedder.
+
+    Stored vectors are ignored, since only vectors of one model can be compared.
+    """
     index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet").select("id", "content")
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
 
@@ -337,7 +343,10 @@ def text_vector_search(
 
 
 def train_vector_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the search table for approximate retrieval, and return each chunk's cell and its distance."""
+    """Build the search table for approximate retrieval, and return each chunk's cell and its distance.
+
+    The distance is that of the vector, scaled to length 1, from the mean of its cell.
+    """
     output_dir = output_dir or new_folder(spark, "vector-cells")
     build_cells(spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet"), output_dir)
     return spark.read.schema(CELL_VECTORS).parquet(f"{output_dir}/vectors").drop("vector")
@@ -374,7 +383,10 @@ def vector_search_approx(spark: SparkSession, data_dir: str, output_dir: str | N
 def related_chunks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5, recall: float = 0.97
 ) -> DataFrame:
-    """Store 'more like this' results: an approximate search with every indexed chunk as a query."""
+    """Store 'more like this' results: an approximate search with every indexed chunk as a query.
+
+    Each chunk with a usable vector gets ``k`` others, never itself, in the table ``related``.
+    """
     output_dir = output_dir or new_folder(spark, "related-chunks")
     build_cells(spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet"), output_dir, recall)
     vectors = spark.read.schema(CELL_VECTORS).parquet(f"{output_dir}/vectors")

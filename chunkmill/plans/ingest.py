@@ -65,7 +65,11 @@ def ingest_corpus_to_index(
     rule: ChunkRule = ChunkRule(),
     tokenizer: Tokenizer = BytePairs(),
 ) -> DataFrame:
-    """The default run: clean, enrich and chunk the files, save a JSON snapshot and recreate the index."""
+    """The default run: clean, enrich and chunk the files, save a JSON snapshot and recreate the index.
+
+    Unreadable files are reported and skipped. The index is loaded from the snapshot, so both hold the same
+    chunks. Returns the index.
+    """
     output_dir = output_dir or new_folder(spark, "ingest")
     files = route_files(list_files(spark, f"{data_dir}/{corpus}"))
     documents = corpus_documents(read_records(files, f"{output_dir}/unreadable_files"))
@@ -106,7 +110,10 @@ def ingest_into_existing_index(
     output_dir: str | None = None,
     rule: ChunkRule = ChunkRule(),
 ) -> DataFrame:
-    """Add only the CSV files to an index that already holds rows, with no lookup and no snapshot."""
+    """Add only the CSV files to an index that already holds rows, with no lookup and no snapshot.
+
+    A chunk whose id is already there replaces that row whole, vector included; all other rows stay.
+    """
     output_dir = output_dir or new_folder(spark, "ingest-csv")
     index = KeyedTable(spark, f"{output_dir}/index", INDEX)
     if not index.exists():
@@ -230,7 +237,11 @@ def ingest_counts(
 def reload_json_snapshot(
     spark: SparkSession, data_dir: str, snapshots: str = SNAPSHOTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Recreate the index from saved JSON array snapshots, without chunking or embedding again."""
+    """Recreate the index from saved JSON array snapshots, without chunking or embedding again.
+
+    Broken files are listed in ``broken_files`` and refused records in ``failure_log``. Of the valid records
+    with one id, that of the latest file wins.
+    """
     output_dir = output_dir or new_folder(spark, "reload-json")
     index = KeyedTable(spark, f"{output_dir}/index", INDEX)
     files = list_snapshot_files(spark, f"{data_dir}/{snapshots}", JSON, required=index.exists())
@@ -243,7 +254,10 @@ def reload_json_snapshot(
 def reload_jsonl_snapshot(
     spark: SparkSession, data_dir: str, snapshots: str = SNAPSHOTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge saved JSON lines snapshots into the existing index."""
+    """Merge saved JSON lines snapshots into the existing index.
+
+    Files and records are sorted out as in ``reload_json_snapshot``, and index rows with other ids stay.
+    """
     output_dir = output_dir or new_folder(spark, "reload-jsonl")
     index = KeyedTable(spark, f"{output_dir}/index", INDEX)
     if not index.exists():

@@ -178,8 +178,9 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.regexp_replace(cell, _QUOTED_STRETCH, "$1$2$3")).otherwise(cell)
 
 
-def _gravest_status() -> Column:
-    return F.min_by("status", F.array_position(F.lit(list(STATUSES)), F.col("status")))
+def _gravest(status: Column) -> Column:
+    """A file's status, aggregated from those of its parts."""
+    return F.min_by(status, F.array_position(F.lit(list(STATUSES)), status))
 
 
 def _split_csv(path: str, start: bytes) -> tuple[bytes, bytes] | None:
@@ -210,9 +211,11 @@ def read_records(
 
     Files that are not ok are listed in ``report_dir``. They stop the run only if it is ``strict``.
     """
-    parts = parse_files(routed, readers, content_fields, metadata_fields)
-    rows = store_records(parts.drop("encoding", "n_records"), "row_no")
-    problems = rows.where(F.col("status") != "ok").groupBy("path", "route").agg(_gravest_status().alias("status"))
+    parts = parse_files(routed, readers, content_fields, metadata_fields).drop("encoding", "n_records")
+    rows = store_records(parts.withColumnRenamed("status", "file_status"), "row_no")
+
+    status = F.col("file_status")
+    problems = rows.where(status != "ok").groupBy("path", "route").agg(_gravest(status).alias("status"))
     reported = Observation()
     problems.observe(reported, F.count("*").alias("n_files")).write.parquet(report_dir, mode="overwrite")
     if n_files := reported.get["n_files"]:
@@ -220,7 +223,7 @@ def read_records(
         if strict:
             raise UnreadableFilesError(message)
         log.warning(message)
-    return rows.where(F.col("row_no").isNotNull()).drop("status")
+    return rows.where(F.col("row_no").isNotNull()).drop("file_status")
 
 
 def scan_corpus(
@@ -230,13 +233,21 @@ def scan_corpus(
     extensions: Sequence[str] = EXTENSIONS,
     lookup_path: str = LOOKUP_PATH,
 ) -> DataFrame:
-    """List the input files and tell, from their paths alone, which reader takes each."""
+    """List the input files and tell, from their paths alone, which reader takes each.
+
+    Lookup files get a route of their own, so that their rows never become documents.
+    """
     files = route_files(list_files(spark, f"{data_dir}/{corpus}"), extensions, lookup_path)
     return files.select("path", "filename", "extension", "route", "n_bytes")
 
 
 def scan_csv(spark: SparkSession, data_dir: str, corpus: str = CORPUS, output_dir: str | None = None) -> DataFrame:
-    """Read CSV exports of mixed encodings and headers into one table, their cells as written."""
+    """Read CSV exports of mixed encodings and headers into one table, their cells as written.
+
+    Columns are matched by header name, and cells that mark a missing value become null. A file that cannot be
+    decoded, ends inside quotes or has more cells than its header gives no rows; it is listed in
+    ``unreadable_files``.
+    """
     output_dir = output_dir or new_folder(spark, "scan-csv")
     files = route_files(list_files(spark, f"{data_dir}/{corpus}")).where(F.col("route") == "csv")
     return read_records(files, f"{output_dir}/unreadable_files").select("path", "row_no", *SOURCE_FIELDS)
@@ -283,10 +294,13 @@ def scan_added_format(
 def check_corpus_files(
     spark: SparkSession, data_dir: str, corpus: str = CORPUS, output_dir: str | None = None
 ) -> DataFrame:
-    """Tell before a large run which files can be read, in which encoding, and how many records they hold."""
+    """Tell before a large run which files can be read, in which encoding, and how many records they hold.
+
+    The result is stored as ``files``, and the files that need attention as ``unreadable_files``.
+    """
     output_dir = output_dir or new_folder(spark, "check-corpus")
     parts = parse_files(route_files(list_files(spark, f"{data_dir}/{corpus}")))
-    status = _gravest_status()
+    status = _gravest(F.col("status"))
     checked = parts.groupBy("path", "route").agg(
         F.when(status != "undecodable", F.max("encoding")).alias("encoding"),
         status.alias("status"),

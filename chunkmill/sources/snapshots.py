@@ -13,6 +13,7 @@ import logging
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -34,6 +35,10 @@ RECORD_ORDER = ("modified_at", "path", "record_no")
 
 # A reader takes an array whole, so array files are kept to about this size.
 _ARRAY_FILE_BYTES = 24 << 20
+# A JSON string, or a bracket outside strings; a closing one with the comma after it if an object follows.
+_STRING_OR_BRACKET = re.compile(
+    rb'(?s)"(?:[^"\\]++|\\.)*+"?|(?P<opening>[\[{])|(?P<closing>[\]}])(?P<comma>\s*+,(?=\s*+\{))?'
+)
 _DECIMALS = pa.schema({"path": pa.string(), "record_no": pa.int64(), "pointer": pa.string(), "number": pa.float64()})
 
 
@@ -86,6 +91,8 @@ def _json_numbers(vectors: pa.Array) -> pa.Array:
 
 
 def _join_into_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join a partition's records into JSON arrays of bounded size, which ``collect_list`` would shuffle for."""
+
     def as_array(records: list[bytes]) -> pa.RecordBatch:
         return pa.record_batch({"text": pa.array([b"[" + b",".join(records) + b"]"], pa.string())})
 
@@ -103,10 +110,10 @@ def _join_into_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def read_snapshot(spark: SparkSession, folder: str, layout: str, schema: StructType = INDEX) -> DataFrame:
     """The chunks that ``write_snapshot`` saved. An unfinished or damaged snapshot fails the read."""
-    if not glob_paths(spark, folder, "_SUCCESS"):
-        raise UnfinishedSnapshotError(f"there is no finished snapshot at {folder}")
-    reader = spark.read.schema(schema).option("pathGlobFilter", f"*.{layout}")
-    return reader.json(folder, mode="FAILFAST", multiLine=layout == JSON, lineSep="\n")
+    other_layout = JSONL if layout == JSON else JSON
+    if not glob_paths(spark, folder, "_SUCCESS") or glob_paths(spark, folder, f"*.{other_layout}"):
+        raise UnfinishedSnapshotError(f"there is no finished {layout} snapshot at {folder}")
+    return spark.read.schema(schema).json(folder, mode="FAILFAST", multiLine=layout == JSON, lineSep="\n")
 
 
 def list_snapshot_files(spark: SparkSession, location: str, layout: str, required: bool = False) -> DataFrame:
@@ -126,7 +133,8 @@ def parse_snapshots(files: DataFrame, schema: StructType = INDEX) -> DataFrame:
     ``from_json`` ignores trailing text and returns partial results. So each text is parsed inside an
     envelope that catches errors and that ends with a hash of the file, which the file cannot imitate.
     """
-    path, text, seal, is_array = F.col("path"), F.col("text"), F.col("seal"), F.col("layout") == JSON
+    path, text, seal = F.col("path"), F.col("text"), F.col("seal")
+    is_array = F.col("layout") == JSON
     snapshots = files.where(path.endswith(f".{JSON}") | path.endswith(f".{JSONL}"))
     parts = read_parts(snapshots, _split_snapshot).withColumns(
         {
@@ -169,9 +177,9 @@ def _split_snapshot(path: str, start: bytes) -> tuple[bytes, bytes] | None:
         end = max(start.rfind(b"\n"), start.rfind(b"\r"))
         return (start[:end], start[end:]) if end > 0 else None
     depth, comma = 0, 0
-    for token in re.finditer(rb'(?s)"(?:[^"\\]++|\\.)*+"?|([\[{])|(\}\s*+,(?=\s*+\{)|[\]}])', start):
-        depth += bool(token[1]) - bool(token[2])
-        if depth == 1 and token[2] and token[2].endswith(b","):
+    for token in _STRING_OR_BRACKET.finditer(start):
+        depth += bool(token["opening"]) - bool(token["closing"])
+        if depth == 1 and token["comma"]:
             comma = token.end() - 1
     return (start[:comma] + b"]", b"[" + start[comma + 1 :]) if comma else None
 
@@ -221,7 +229,11 @@ def scan_chunks_json(
     output_dir: str | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Reload the records of JSON array snapshots under the index schema, valid or not."""
+    """Reload the records of JSON array snapshots under the index schema, valid or not.
+
+    Unknown fields are ignored, and a number in a text field becomes its text. A file that is not exactly one
+    array of records gives none; it is listed in ``broken_files``, and stops a ``strict`` run.
+    """
     output_dir = output_dir or new_folder(spark, "scan-json")
     files = list_files(spark, f"{data_dir}/{snapshots}")
     records = read_snapshot_records(files, JSON, f"{output_dir}/broken_files", strict=strict)
@@ -249,7 +261,10 @@ def _embedding_summary() -> list[Column]:
 
 
 def check_snapshot_files(spark: SparkSession, data_dir: str, snapshots: str = SNAPSHOTS) -> DataFrame:
-    """Tell before an index is dropped which snapshot files are broken, and how many records would load."""
+    """Tell before an index is dropped which snapshot files are broken, and how many records would load.
+
+    Each file is judged alone, so an id that several files hold counts in each of them.
+    """
     parts = parse_snapshots(list_files(spark, f"{data_dir}/{snapshots}"))
     records = parts.select("path", "layout", "broken", F.posexplode_outer("records").alias("record_no", "record"))
     judged = records.select("path", "layout", "broken", "record_no", "record.*").withColumn(
@@ -281,21 +296,24 @@ def normalize_numerics(spark: SparkSession, data_dir: str) -> DataFrame:
 def _find_decimals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for path, text in zip(batch["path"].to_pylist(), batch["text"]):
-            record_nos, pointers, numbers = [], [], []
-            pending = [(record_no, "", record) for record_no, record in enumerate(json.loads(text.as_py()))]
-            while pending:
-                record_no, pointer, container = pending.pop()
-                if isinstance(container, dict):
-                    steps = (name.encode(errors="replace").decode() for name in container)
-                    members = zip((step.replace("~", "~0").replace("/", "~1") for step in steps), container.values())
-                else:
-                    members = enumerate(container)
-                for step, value in members:
-                    if isinstance(value, float):
-                        record_nos.append(record_no)
-                        pointers.append(f"{pointer}/{step}")
-                        numbers.append(value)
-                    elif isinstance(value, (dict, list)):
-                        pending.append((record_no, f"{pointer}/{step}", value))
+            found = [_decimals_by_pointer(record) for record in json.loads(text.as_py())]
+            record_nos = np.repeat(np.arange(len(found)), [len(decimals) for decimals in found])
+            pointers = [pointer for decimals in found for pointer in decimals]
+            numbers = [number for decimals in found for number in decimals.values()]
             if numbers:
                 yield pa.record_batch([pa.repeat(path, len(numbers)), record_nos, pointers, numbers], _DECIMALS)
+
+
+def _decimals_by_pointer(record: dict) -> dict[str, float]:
+    """Walks with a list of pending containers, since a record may be nested deeper than Python can recurse."""
+    decimals, pending = {}, [("", record)]
+    while pending:
+        pointer, container = pending.pop()
+        for step, value in container.items() if isinstance(container, dict) else enumerate(container):
+            if isinstance(step, str):
+                step = step.replace("~", "~0").replace("/", "~1").encode(errors="replace").decode()
+            if isinstance(value, float):
+                decimals[f"{pointer}/{step}"] = value
+            elif isinstance(value, (dict, list)):
+                pending.append((f"{pointer}/{step}", value))
+    return decimals

@@ -17,7 +17,10 @@ HITS = "query_id long, rank int, id string, score double"
 def stream_postings_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_trigger: int = 1_000
 ) -> DataFrame:
-    """Replace the postings of only those chunks that an increment of the upload queue changes."""
+    """Replace the postings of only those chunks that an increment of the upload queue changes.
+
+    The table ends as if it had been built afresh from the upserted index, and its totals stay current.
+    """
     output_dir = output_dir or new_folder(spark, "stream-postings")
     postings = PostingsTable(spark, output_dir)
     if not postings.exists():

@@ -87,7 +87,10 @@ def stream_json_to_index(
     output_dir: str | None = None,
     files_per_trigger: int = 1_000,
 ) -> DataFrame:
-    """Feed JSON array snapshots into the existing index, some files at a time."""
+    """Feed JSON array snapshots into the existing index, some files at a time.
+
+    The record of the latest file wins an id, even if that file arrives first.
+    """
     output_dir = output_dir or new_folder(spark, "stream-json")
     index = KeyedTable(spark, f"{output_dir}/index", INDEX)
     if not index.exists():
@@ -114,7 +117,10 @@ def stream_jsonl_to_index(
 def stream_upsert_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_trigger: int = 1_000
 ) -> DataFrame:
-    """Apply the upload queue to the index. A late or redelivered upload never replaces a later one."""
+    """Apply the upload queue to the index. A late or redelivered upload never replaces a later one.
+
+    Refused uploads are written to ``failure_log``, each once. The index ends as ``upsert_index`` leaves it.
+    """
     output_dir = output_dir or new_folder(spark, "stream-uploads")
     index = KeyedTable(spark, f"{output_dir}/index", INDEX)
     if not index.exists():

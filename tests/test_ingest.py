@@ -68,15 +68,15 @@ def test_every_mode_gives_the_same_index_from_a_folder(spark, odd, tmp_path, out
 
 
 def test_the_command_line_with_other_fields_a_pattern_and_an_outside_lookup(spark, tmp_path, output_dir):
-    export = f"name,body,sector\nacme,{prose(5)},Tools"
+    export = f"name,text,status\nacme,{prose(5)},Active"
     owners = f'name,results\nAcme,"{hits("actionnaire : Alpha")}"'
     write_files(tmp_path, {"in/new.csv": export, "in/old.csv": export, "owners.csv": owners})
     locations = [f"INPUT_PATH={tmp_path}/in", f"LOOKUP_PATH={tmp_path}/owners.csv", f"OUTPUT_PATH={output_dir}"]
-    fields = ["CONTENT_FIELDS=body", "METADATA_FIELDS=sector", "INPUT_PATTERN=new*"]
+    fields = ["CONTENT_FIELDS=text", "METADATA_FIELDS=status", "INPUT_PATTERN=new*"]
     main([*locations, *fields, "MIN_CHUNK_TOK=1", "SAVE_CHUNKS_LOCALLY=no", "EMBED_BEFORE_UPLOAD=true"])
 
     (row,) = KeyedTable(spark, f"{output_dir}/index", INDEX).read().collect()
-    assert (row.id, row.content, row.sector, row.actionnaires) == ("doc_0_0", prose(5), "Tools", "Alpha")
+    assert (row.id, row.content, row.status, row.actionnaires) == ("doc_0_0", prose(5), "Active", "Alpha")
     assert row.embedding == plain.hashed(prose(5)).tolist()
     assert not (tmp_path / "output" / "snapshot").exists()
 

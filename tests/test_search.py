@@ -39,8 +39,9 @@ def test_requests_too_many_to_broadcast(check_on_odd_rows, no_broadcasts, job):
     check_on_odd_rows(job)
 
 
-def test_postings_are_stored_with_the_totals_of_the_index(spark, check_on_odd_rows, odd, output_dir):
+def test_stored_postings_and_totals_serve_searches(spark, check_on_odd_rows, odd, output_dir):
     check_on_odd_rows(keyword_search.build_postings, output_dir=output_dir)
+    check_on_odd_rows(keyword_search.fulltext_search, postings_dir=output_dir)
     totals = keyword_search.PostingsTable(spark, output_dir).totals.read().collect()
     assert totals == [(len(odd.index), sum(row["tf"] for row in odd.build_postings()))]
 
