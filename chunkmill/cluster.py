@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
 # The most bytes, uncompressed, that a job copies to every executor.
 BROADCAST_SETTING = "spark.chunkmill.broadcastBytes"
@@ -49,7 +49,7 @@ class Measured(NamedTuple):
 
 
 def measure(rows: DataFrame) -> Measured:
-    """Checkpoint rows of scalars and vectors, and count their real size in the same pass.
+    """Checkpoint rows, and count their real size in the same pass.
 
     Spark's own estimate after a join or an aggregation can be off by orders of magnitude, and adaptive
     execution corrects it only once the other side of the join has been shuffled.
@@ -60,8 +60,10 @@ def measure(rows: DataFrame) -> Measured:
     for field in rows.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             row_bytes += F.zeroifnull(F.octet_length(field.name))
-        elif isinstance(field.dataType, ArrayType):
+        elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
             row_bytes += F.zeroifnull(F.array_size(field.name)) * 8
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            row_bytes += F.zeroifnull(F.octet_length(F.to_json(field.name)))
     size = Observation()
     stored = rows.observe(size, F.count("*").alias("n_rows"), F.sum(row_bytes).alias("n_bytes")).checkpoint()
     counted = size.get
@@ -98,10 +100,12 @@ def join_skewed(
         "_key_hash", F.ceil(F.col("count") / share).alias("_n_salts")
     )
 
+    # The salt is a hash of the row, not a random number, so a task that is run again salts alike.
+    hashable = [field.name for field in rows.schema if not isinstance(field.dataType, MapType)]
     n_salts = F.coalesce("_n_salts", F.lit(1))
     salted = (
         rows.join(F.broadcast(hot_keys), "_key_hash", "left")
-        .withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), n_salts))
+        .withColumn("_salt", F.pmod(F.xxhash64(*hashable), n_salts))
         .drop("_key_hash", "_n_salts")
     )
     copied = (

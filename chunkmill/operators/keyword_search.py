@@ -1,19 +1,20 @@
 """Retrieval by key, by filter and by keywords, for a whole table of requests at a time.
 
-Keyword relevance is BM25 (Robertson and Zaragoza, 2009), with statistics over the whole index.
+Keyword relevance is BM25 (Robertson and Zaragoza, 2009), with statistics over the whole index. Each chunk
+is scored where it lies, from its own term counts, so only the best few pairs per query are ever shuffled.
 """
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chunkmill.cluster import Measured, broadcast_if_small, join_skewed, measure, new_folder, number_rows, spread
+from chunkmill.cluster import broadcast_if_small, join_skewed, measure, new_folder, number_rows, spread
 from chunkmill.functions.chunks import document_of, offset_of
 from chunkmill.functions.text import terms
 from chunkmill.schema import INDEX, RELEVANCE_LABELS, SEARCH_QUERIES, TEXT_FIELDS
@@ -34,22 +35,35 @@ TOTALS = "n_chunks long, total_length long"
 # give the totals of the index, and let an upsert of wordless content replace a chunk's old postings.
 EVERY_CHUNK = ""
 
-# Up to this many pairs of a query term and a chunk, scoring them all is quicker than ruling some out.
-MAX_UNPRUNED_PAIRS = 200_000_000
 _MAX_PUSHED_TERMS = 1_000
+# A term's k-th highest saturation is rounded down to one of these, so that counting finds it without a sort.
+_SATURATION_LEVELS = (2.0, 1.75, 1.5, 1.25, 1.0, 0.5)
 
 
-class Postings(NamedTuple):
-    """Stored postings that cover at least the terms of some queries, with the totals of the whole index."""
+class TermCounts(NamedTuple):
+    """What it takes to score some queries: the totals of the whole index, and the ``chunks`` that may match.
 
-    rows: DataFrame
+    A chunk has its ``id``, its ``doc_len`` and the map ``tfs``, which counts those terms that are asked for.
+    """
+
+    chunks: DataFrame
     n_chunks: int
     total_length: int
 
-    def saturation(self) -> Column:
-        """A posting's share of the score, before it is weighted by the rarity of its term."""
+    def saturation(self, tf: Column) -> Column:
+        """A term's share of a chunk's score, before it is weighted by its rarity."""
         mean_length = self.total_length / self.n_chunks if self.total_length else 1.0
-        return (K1 + 1) * F.col("tf") / (F.col("tf") + K1 * (1 - B + B * F.col("doc_len") / mean_length))
+        return (K1 + 1) / (1 + (K1 * (1 - B) + K1 * B / mean_length * F.col("doc_len")) / tf)
+
+    def score(self, pairs: DataFrame, *carried: str) -> DataFrame:
+        """The ``score`` of distinct pairs of a chunk and a weighted query; 0 where they share no term."""
+        # Exploding and summing is compiled, and many times faster than a lambda over the array.
+        share = F.col("idf") * self.saturation(F.try_element_at("tfs", "term"))
+        return (
+            pairs.select("query_id", "id", *carried, "doc_len", "tfs", F.inline_outer("weights"))
+            .groupBy("query_id", "id", *carried)
+            .agg(F.zeroifnull(F.sum(share)).alias("score"))
+        )
 
 
 def top_hits(scored: DataFrame, k: int) -> DataFrame:
@@ -72,22 +86,15 @@ def require_filterable(index: DataFrame, filters: Mapping[str, str]) -> None:
         raise ValueError(f"the index cannot be filtered on {refused}; it can on {sorted(filterable)}")
 
 
-def matching_chunks(index: DataFrame, queries: DataFrame, filters: Mapping[str, str] = FILTERS) -> DataFrame:
-    """For each query that has filters, the index rows that satisfy all of them, with its ``query_id``.
+def _filter_conditions(filters: Mapping[str, str]) -> tuple[Column, Column, Column]:
+    """A query's most selective filter as a join key, the keys that a chunk offers, and the test of all filters.
 
-    "Equal unless the filter is null" is no equi-join, so each query is joined on its most selective filter
-    and the others are tested on the result.
+    "Equal unless the filter is null" is no equi-join, so one filter is joined on and the rest tested after.
     """
-    require_filterable(index, filters)
     wanted = F.coalesce(*(F.concat(F.lit(f"{field}="), column) for column, field in filters.items()))
     offered = F.array_compact(F.array(*(F.concat(F.lit(f"{field}="), field) for field in filters.values())))
-    requests = queries.select("query_id", *filters, wanted.alias("condition")).dropna(subset="condition")
     tests = (F.isnull(column) | (F.col(column) == F.col(field)) for column, field in filters.items())
-    return (
-        join_skewed(index.withColumn("condition", F.explode(offered)), requests, ["condition"])
-        .where(reduce(operator.and_, tests))
-        .select("query_id", *index.columns)
-    )
+    return wanted, offered, reduce(operator.and_, tests)
 
 
 def count_terms(chunks: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
@@ -98,25 +105,24 @@ def count_terms(chunks: DataFrame, wanted: DataFrame | None = None) -> DataFrame
         .select("id", "doc_len", F.explode(F.array_append("terms", EVERY_CHUNK)).alias("term"))
     )
     if wanted is not None:
-        occurrences = occurrences.join(wanted, "term", "left_semi")
+        occurrences = join_skewed(occurrences, wanted, ["term"], "left_semi")
     counted = occurrences.groupBy("term", "id", "doc_len").agg(F.count("*").cast("int").alias("tf"))
     return counted.select("term", "id", "tf", "doc_len")
 
 
-def _totals() -> list[Column]:
-    length = F.when(F.col("term") == EVERY_CHUNK, F.col("doc_len"))
-    return [F.count(length).alias("n_chunks"), F.zeroifnull(F.sum(length)).alias("total_length")]
-
-
-def scan_postings(index: DataFrame, queries: DataFrame) -> Postings:
-    """The postings that the queries need, from one pass over an index that has no stored ones."""
-    asked = F.explode(F.array_append(terms(F.col("query_text")), EVERY_CHUNK))
-    wanted = measure(queries.select(asked.alias("term")))
-    chunks = spread(index.select("id", "content"), "id")
-    postings = count_terms(chunks, F.broadcast(wanted.rows) if wanted.fits_broadcast else None)
+def scan_term_counts(index: DataFrame, queries: DataFrame) -> TermCounts:
+    """The counts that the queries need, from one pass over an index that has no stored postings."""
+    wanted = queries.select(F.explode(F.array_append(terms(F.col("query_text")), EVERY_CHUNK)).alias("term"))
     # Metrics observed in a job's last stage count each partition once, even if tasks are run again.
     totals = Observation()
-    return Postings(postings.observe(totals, *_totals()).checkpoint(), **totals.get)
+    chunks = (
+        count_terms(spread(index.select("id", "content"), "id"), wanted)
+        .groupBy("id", "doc_len")
+        .agg(F.map_from_entries(F.collect_list(F.struct("term", "tf"))).alias("tfs"))
+        .observe(totals, F.count("*").alias("n_chunks"), F.zeroifnull(F.sum("doc_len")).alias("total_length"))
+        .checkpoint()
+    )
+    return TermCounts(chunks, **totals.get)
 
 
 class PostingsTable:
@@ -139,96 +145,86 @@ class PostingsTable:
         self.rows.upsert(count_terms(changed_chunks).sortWithinPartitions("term"))
         self._renew_totals()
 
-    def needed_by(self, queries: DataFrame) -> Postings:
-        """The postings of the queries' terms. A short list of terms is pushed down, and reads few pages."""
+    def term_counts(self, queries: DataFrame) -> TermCounts:
+        """The counts that the queries need. A short list of terms is pushed down, and reads few pages."""
         if not self.exists():
             raise FileNotFoundError(f"there are no finished postings at {self.rows.path}")
         wanted = measure(queries.select(F.explode(terms(F.col("query_text"))).alias("term")).distinct())
         if wanted.n_rows <= _MAX_PUSHED_TERMS and wanted.fits_broadcast:
-            needed = self.rows.read().where(F.col("term").isin([row.term for row in wanted.rows.collect()]))
+            postings = self.rows.read().where(F.col("term").isin([row.term for row in wanted.rows.collect()]))
         else:
-            needed = join_skewed(self.rows.read(), wanted, ["term"], "left_semi")
-        return Postings(needed.checkpoint(), *self.totals.read().first())
+            postings = join_skewed(self.rows.read(), wanted, ["term"], "left_semi")
+        tfs = F.map_from_entries(F.collect_list(F.struct("term", "tf")))
+        chunks = postings.groupBy("id", "doc_len").agg(tfs.alias("tfs")).checkpoint()
+        return TermCounts(chunks, *self.totals.read().first())
 
     def _renew_totals(self) -> None:
         # Counting afresh, unlike adding a difference, gives the same totals when a load is replayed.
-        self.totals.replace(self.rows.read().where(F.col("term") == EVERY_CHUNK).agg(*_totals()))
-
+        chunks = self.rows.read().where(F.col("term") == EVERY_CHUNK)
+        total_length = F.zeroifnull(F.sum("doc_len"))
+        self.totals.replace(chunks.agg(F.count("*").alias("n_chunks"), total_length.alias("total_length")))
 
-def term_weights(postings: Postings, queries: DataFrame, *carried: Column) -> DataFrame:
-    """Each query's distinct terms that occur in the index, with their ``idf``."""
-    asked = F.explode(F.array_distinct(terms(F.col("query_text")))).alias("term")
-    df = F.count("*")
-    rarity = postings.rows.groupBy("term").agg(F.log(1 + (postings.n_chunks - df + 0.5) / (df + 0.5)).alias("idf"))
-    return join_skewed(queries.select("query_id", *carried, asked), rarity, ["term"])
 
+def weigh_queries(counts: TermCounts, queries: DataFrame, k: int = 1, carried: Sequence[str] = ()) -> DataFrame:
+    """Per query with a term in the index: its ``weights``, and a ``floor`` that its k-th best score exceeds.
 
-def score_pairs(postings: Postings, weights: DataFrame | Measured, pairs: DataFrame) -> DataFrame:
-    """The ``score`` of those distinct pairs of ``query_id`` and ``id`` that share a term."""
+    A weight has a ``term``, its ``idf`` and the ``ceiling`` of what it adds to any score; the highest comes
+    first. The floor is what k chunks get from a single term.
+    """
+    saturation, df = F.col("saturation"), F.count("*")
+    idf = F.log(1 + (counts.n_chunks - df + 0.5) / (df + 0.5))
+    kth_highest = F.coalesce(*(F.when(F.count_if(saturation >= level) >= k, level) for level in _SATURATION_LEVELS))
+    term_statistics = (
+        counts.chunks.select("doc_len", F.explode("tfs").alias("term", "tf"))
+        .withColumn("saturation", counts.saturation(F.col("tf")))
+        .groupBy("term")
+        .agg(idf.alias("idf"), (idf * F.max(saturation)).alias("ceiling"), (idf * kth_highest).alias("floor"))
+    )
+    asked = queries.select("query_id", *carried, F.explode(F.array_distinct(terms(F.col("query_text")))).alias("term"))
     return (
-        join_skewed(pairs.select("query_id", "id"), weights, ["query_id"])
-        .join(postings.rows, ["term", "id"])
-        .groupBy("query_id", "id")
-        .agg(F.sum(F.col("idf") * postings.saturation()).alias("score"))
+        join_skewed(asked, term_statistics, ["term"])
+        .groupBy("query_id", *carried)
+        .agg(
+            F.sort_array(F.collect_list(F.struct("ceiling", "term", "idf")), asc=False).alias("weights"),
+            # The margin keeps chunks that would tie with the k-th hit after rounding.
+            F.greatest(F.max("floor") - 2e-6, F.lit(0.0)).alias("floor"),
+        )
     )
 
 
-def _possible_hits(postings: Postings, weights: DataFrame, k: int) -> DataFrame:
-    """Pairs of query and chunk that include every query's best ``k`` (MaxScore: Turtle and Flood, 1995).
+def keyword_hits(counts: TermCounts, queries: DataFrame, k: int, filtered_index: DataFrame | None = None) -> DataFrame:
+    """Each query's best ``k`` chunks. Given ``filtered_index``, only among those that satisfy its filters.
 
-    The k-th best score that any one term gives is a floor for the k-th hit. The weakest terms, whose best
-    scores together stay under that floor, cannot make a hit by themselves. Those are the common words, so
-    their long postings are never multiplied by the queries that use them.
+    The weakest terms of a query, whose ceilings together stay under its floor, cannot make a hit by
+    themselves (MaxScore: Turtle and Flood, 1995). Those are the common words, so a query meets only the
+    chunks that hold one of its other terms, and the result is still exact.
     """
-    impact, place = F.col("impact"), F.col("place")
-    strongest = (
-        postings.rows.select("term", postings.saturation().alias("impact"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("term").orderBy(impact.desc())))
-        .where(place <= k)
-        .groupBy("term")
-        .agg(F.max(impact).alias("best"), F.max(F.when(place == k, impact).otherwise(0.0)).alias("kth_best"))
-    )
-    of_query, ceiling = Window.partitionBy("query_id"), F.col("idf") * F.col("best")
-    decisive = (
-        join_skewed(weights, strongest, ["term"])
-        .withColumn("floor", F.max(F.col("idf") * F.col("kth_best")).over(of_query))
-        .withColumn("reach", F.sum(ceiling).over(of_query.orderBy(ceiling, "term")))
-        # The margin keeps chunks that would tie with the k-th hit after rounding.
-        .where(F.col("reach") >= F.col("floor") - 2e-6)
-        .select("query_id", "term")
+    weighted = weigh_queries(counts, queries, k, carried=() if filtered_index is None else list(FILTERS))
+    this_and_weaker = F.slice("weights.ceiling", F.col("n_stronger") + 1, F.size("weights"))
+    requests = weighted.select("*", F.posexplode("weights.term").alias("n_stronger", "key")).where(
+        F.aggregate(this_and_weaker, F.lit(0.0), lambda total, ceiling: total + ceiling) > F.col("floor")
     )
-    return join_skewed(postings.rows.select("term", "id"), decisive, ["term"]).select("query_id", "id").distinct()
-
-
-def keyword_hits(
-    postings: Postings,
-    queries: DataFrame,
-    k: int,
-    filtered_index: DataFrame | None = None,
-    max_unpruned_pairs: int = MAX_UNPRUNED_PAIRS,
-) -> DataFrame:
-    """Each query's best ``k`` chunks. Given ``filtered_index``, only among those that satisfy its filters."""
-    allowed, has_filter = None, F.lit(False)
+    chunks, keys = counts.chunks, F.map_keys("tfs")
+    # A chunk that holds several of a query's terms is scored once, at the strongest of them.
+    is_candidate = ~F.arrays_overlap(F.slice("weights.term", 1, F.col("n_stronger")), F.map_keys("tfs"))
+
     if filtered_index is not None:
-        allowed = matching_chunks(filtered_index.select("id", *FILTERS.values()), queries).select("query_id", "id")
-        has_filter = F.coalesce(*FILTERS).isNotNull()
-    weights = measure(term_weights(postings, queries, has_filter.alias("has_filter")))
-
-    if weights.n_rows * postings.n_chunks > max_unpruned_pairs:
-        candidates = _possible_hits(postings, weights.rows.where(~F.col("has_filter")), k)
-        if allowed is not None:
-            candidates = candidates.union(allowed)
-        return top_hits(score_pairs(postings, weights, candidates), k)
-
-    scored = (
-        join_skewed(postings.rows, weights, ["term"])
-        .groupBy("query_id", "id")
-        .agg(F.sum(F.col("idf") * postings.saturation()).alias("score"), F.max("has_filter").alias("has_filter"))
-    )
-    if allowed is not None:
-        scored = scored.join(allowed.withColumn("is_allowed", F.lit(True)), ["query_id", "id"], "left")
-        scored = scored.where(~F.col("has_filter") | F.col("is_allowed"))
-    return top_hits(scored.select("query_id", "id", "score"), k)
+        # The floor doesn't hold within a filter, so a filtered query meets the chunks of that filter instead.
+        require_filterable(filtered_index, FILTERS)
+        wanted, offered, satisfies_filters = _filter_conditions(FILTERS)
+        is_filtered = wanted.isNotNull()
+        requests = requests.where(~is_filtered | (F.col("n_stronger") == 0)).withColumns(
+            {"key": F.coalesce(wanted, "key"), "floor": F.when(is_filtered, 0.0).otherwise(F.col("floor"))}
+        )
+        chunks = chunks.join(filtered_index.select("id", *FILTERS.values()), "id")
+        keys = F.concat(keys, offered)
+        is_candidate &= satisfies_filters
+
+    # Partitioned by id, the chunks need no further shuffle for their scores to be summed.
+    n_partitions = max(counts.chunks.rdd.getNumPartitions(), 1)
+    offers = chunks.repartition(n_partitions, "id").withColumn("key", F.explode(keys))
+    scored = counts.score(join_skewed(offers, requests, ["key"]).where(is_candidate), "floor")
+    return top_hits(scored.where(F.col("score") > F.col("floor")).drop("floor"), k)
 
 
 def fetch_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,7 +246,12 @@ def filter_index(spark: SparkSession, data_dir: str, filters: Mapping[str, str]
     """
     index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
     queries = spark.read.parquet(f"{data_dir}/search_queries.parquet")
-    return matching_chunks(index.select(*TEXT_FIELDS), queries, filters)
+
+    require_filterable(index, filters)
+    wanted, offered, satisfies_filters = _filter_conditions(filters)
+    requests = queries.select("query_id", *filters, wanted.alias("key")).where(F.col("key").isNotNull())
+    chunks = index.select(*TEXT_FIELDS, F.explode(offered).alias("key"))
+    return join_skewed(chunks, requests, ["key"]).where(satisfies_filters).select("query_id", *TEXT_FIELDS)
 
 
 def build_postings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -274,9 +275,9 @@ def fulltext_search(spark: SparkSession, data_dir: str, k: int = 10, postings_di
     """
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
     if postings_dir:
-        return keyword_hits(PostingsTable(spark, postings_dir).needed_by(queries), queries, k)
+        return keyword_hits(PostingsTable(spark, postings_dir).term_counts(queries), queries, k)
     index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
-    return keyword_hits(scan_postings(index, queries), queries, k)
+    return keyword_hits(scan_term_counts(index, queries), queries, k)
 
 
 def filtered_fulltext_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -286,7 +287,7 @@ def filtered_fulltext_search(spark: SparkSession, data_dir: str, k: int = 10) ->
     """
     index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
-    hits = keyword_hits(scan_postings(index, queries), queries, k, filtered_index=index)
+    hits = keyword_hits(scan_term_counts(index, queries), queries, k, filtered_index=index)
     return index.join(broadcast_if_small(hits), "id").select(*hits.columns, *TEXT_FIELDS[1:])
 
 
@@ -297,7 +298,7 @@ def search_with_context(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     """
     index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
-    hits = keyword_hits(scan_postings(index, queries), queries, k).checkpoint()
+    hits = keyword_hits(scan_term_counts(index, queries), queries, k).checkpoint()
 
     # A chunk whose id names no document is a document of its own.
     document = F.coalesce(document_of(F.col("id")), F.concat(F.lit("id "), "id")).alias("document")

@@ -21,7 +21,7 @@ from chunkmill.cluster import broadcast_if_small, ensure_checkpoint_dir, join_sk
 from chunkmill.functions.text import terms
 from chunkmill.functions.vectors import PARTIAL_SUMS, cosine, pack, sum_partial_matrices, to_matrix, unit_rows
 from chunkmill.operators.embedding import TERM, Embedding
-from chunkmill.operators.keyword_search import keyword_hits, scan_postings, score_pairs, term_weights, top_hits
+from chunkmill.operators.keyword_search import keyword_hits, scan_term_counts, top_hits, weigh_queries
 from chunkmill.operators.vector_search import vector_hits
 from chunkmill.remote import Quota, Retry, Service, in_request_order
 from chunkmill.schema import INDEX, RELEVANCE_LABELS, SEARCH_QUERIES
@@ -37,7 +37,7 @@ _RIDGE_PENALTY = 1.0
 
 def fused_candidates(index: DataFrame, queries: DataFrame) -> DataFrame:
     """Each query's keyword and vector candidates, with their place in both lists and the fused ``score``."""
-    by_keywords = keyword_hits(scan_postings(index, queries), queries, N_CANDIDATES)
+    by_keywords = keyword_hits(scan_term_counts(index, queries), queries, N_CANDIDATES)
     by_vector = vector_hits(index, queries, N_CANDIDATES)
     return (
         by_keywords.withColumn("keyword_rank", F.col("rank"))
@@ -60,7 +60,7 @@ def with_texts_and_vectors(pairs: DataFrame, index: DataFrame, queries: DataFram
 
 def rerank(index: DataFrame, queries: DataFrame, scorer: Column, k: int) -> DataFrame:
     """The best ``k`` of each query's keyword candidates under another scorer."""
-    candidates = keyword_hits(scan_postings(index, queries), queries, N_CANDIDATES)
+    candidates = keyword_hits(scan_term_counts(index, queries), queries, N_CANDIDATES)
     candidates = candidates.withColumnsRenamed({"rank": "keyword_rank", "score": "keyword_score"})
     # A query's candidates are brought together, so that a scorer can handle them in one call.
     pairs = with_texts_and_vectors(candidates, index, queries).repartition("query_id").sortWithinPartitions("query_id")
@@ -331,11 +331,10 @@ def train_reranker(spark: SparkSession, data_dir: str, output_dir: str | None =
     labels = spark.read.schema(RELEVANCE_LABELS).parquet(f"{data_dir}/relevance_labels.parquet")
 
     judged = labels.dropna(subset="grade").groupBy("query_id", "id").agg(F.max("grade").alias("grade"))
-    postings = scan_postings(index, queries)
-    keyword_scores = score_pairs(postings, term_weights(postings, queries), judged)
-    pairs = judged.join(keyword_scores, ["query_id", "id"], "left").select(
-        "query_id", "id", "grade", F.zeroifnull("score").alias("keyword_score")
-    )
+    counts = scan_term_counts(index, queries)
+    with_weights = join_skewed(judged, weigh_queries(counts, queries), ["query_id"], "left")
+    with_counts = with_weights.join(counts.chunks, "id", "left")
+    pairs = counts.score(with_counts, "grade").withColumnRenamed("score", "keyword_score")
     features = _ranking_features()
     examples = with_texts_and_vectors(pairs, spread(index, "id"), queries).select(
         *pairs.columns,

@@ -56,7 +56,7 @@ def stream_fulltext_search(
         postings.rebuild(index)
 
     def answer(queries: DataFrame, batch_id: int) -> None:
-        hits = keyword_hits(postings.needed_by(queries), queries, k, filtered_index=index)
+        hits = keyword_hits(postings.term_counts(queries), queries, k, filtered_index=index)
         hits.write.parquet(f"{output_dir}/hits/batch={batch_id}", mode="overwrite")
 
     (

@@ -52,12 +52,27 @@ def test_only_filterable_fields_can_be_filtered_on(spark, odd_dir, field):
         keyword_search.filter_index(spark, odd_dir, {"filter_title": field})
 
 
-@pytest.mark.parametrize("tables", ["odd", "sample"])
-def test_ruling_out_common_words_changes_no_hit(spark, request, tables):
-    index, queries = index_and_queries(spark, request.getfixturevalue(f"{tables}_dir"))
-    postings = keyword_search.scan_postings(index, queries)
-    hits = keyword_search.keyword_hits(postings, queries, 10, index, max_unpruned_pairs=0)
-    assert_rows(hits, request.getfixturevalue(tables).stream_fulltext_search())
+@pytest.mark.parametrize("k", [1, 10])
+def test_ruling_out_common_words_changes_no_hit(spark, tmp_path, k):
+    chance = np.random.default_rng(k)
+
+    def text(most_words):
+        return " ".join(f"w{n}" for n in chance.zipf(1.3, chance.integers(1, most_words)) % 200)
+
+    data_dir = add_rows(
+        tmp_path,
+        index_chunks=[{"id": f"doc_{n}_0", "content": text(40)} for n in range(1500)],
+        search_queries=[{"query_id": n, "query_text": text(9)} for n in range(300)],
+    )
+    expected = plain.ranked(plain.Expected(data_dir).keyword_scores, k)
+    assert_rows(keyword_search.fulltext_search(spark, data_dir, k), expected)
+
+
+def test_a_search_survives_the_loss_of_all_shuffle_output(spark, odd_dir, odd):
+    passages = keyword_search.search_with_context(spark, odd_dir)
+    passages.collect()
+    spark.sparkContext._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor("driver")
+    assert_rows(passages, odd.search_with_context())
 
 
 def test_every_task_limits_its_candidates_before_the_shuffle(spark, odd_dir):
