@@ -29,7 +29,7 @@ from chunkmill.operators.documents import (
     to_documents,
     to_numbered_documents,
 )
-from chunkmill.operators.enrichment import attach_lookup, shareholder_lookup
+from chunkmill.operators.enrichment import enrich, shareholder_lookup
 from chunkmill.schema import (
     DOCUMENTS,
     EMBED_BATCH_SIZE,
@@ -238,7 +238,7 @@ def chunk_documents(
     rows = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
     lookup_rows = spark.read.schema(SHAREHOLDER_RESULTS).parquet(f"{data_dir}/shareholder_results.parquet")
 
-    documents = to_documents(attach_lookup(spread(rows, "row_id"), shareholder_lookup(lookup_rows)))
+    documents = to_documents(enrich(spread(rows, "row_id"), shareholder_lookup(lookup_rows)))
     chunks = cut_into_chunks(documents, F.col("row_id"), rule, tokenizer)
     return chunks.select("id", "row_id", "token_offset", "n_tokens", *METADATA_FIELDS, "actionnaires", "content")
 

@@ -17,7 +17,7 @@ from chunkmill.functions.text import (
     valid_or_null,
     visible_text,
 )
-from chunkmill.operators.enrichment import attach_lookup, shareholder_lookup
+from chunkmill.operators.enrichment import enrich, shareholder_lookup
 from chunkmill.schema import (
     CONTENT_FIELDS,
     METADATA_FIELDS,
@@ -93,19 +93,6 @@ def to_numbered_documents(
     return number_rows(documents.sortWithinPartitions(*order), "doc_idx")
 
 
-def enrich_documents(documents: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Add ``actionnaires`` to a mix of documents. Whole files name no company, so theirs stays null."""
-    enriched = attach_lookup(documents, lookup)
-    return enriched.withColumn("actionnaires", F.when(F.col("filename").isNull(), F.col("actionnaires")))
-
-
-def corpus_documents(records: DataFrame) -> DataFrame:
-    """The numbered documents of a corpus, enriched from the records of its own lookup files."""
-    is_lookup = F.col("route") == "lookup"
-    lookup = shareholder_lookup(records.where(is_lookup), FILE_ORDER)
-    return enrich_documents(to_numbered_documents(records.where(~is_lookup), FILE_ORDER), lookup)
-
-
 def valid_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per export file how many cells of each field are null, blank, 'nan' or valid.
 
@@ -180,7 +167,7 @@ def prepare_csv_documents(spark: SparkSession, data_dir: str, output_dir: str |
     rows = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
     lookup_rows = spark.read.schema(SHAREHOLDER_RESULTS).parquet(f"{data_dir}/shareholder_results.parquet")
 
-    enriched = attach_lookup(spread(rows, "row_id"), shareholder_lookup(lookup_rows))
+    enriched = enrich(spread(rows, "row_id"), shareholder_lookup(lookup_rows))
     documents = to_documents(enriched).select("row_id", "source_file", *METADATA_FIELDS, "actionnaires", "content")
     documents.write.parquet(f"{output_dir}/documents", mode="overwrite")
     return spark.read.schema(documents.schema).parquet(f"{output_dir}/documents")
@@ -196,7 +183,7 @@ def union_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     lookup_rows = spark.read.schema(SHAREHOLDER_RESULTS).parquet(f"{data_dir}/shareholder_results.parquet")
 
     sources = spread(combine_sources(rows, reports), *TABLE_ORDER)
-    documents = to_documents(enrich_documents(sources, shareholder_lookup(lookup_rows)))
+    documents = to_documents(enrich(sources, shareholder_lookup(lookup_rows)))
     return documents.select(*TABLE_ORDER, *METADATA_FIELDS, "actionnaires", "filename", "content")
 
 
@@ -223,7 +210,11 @@ def read_documents(
     output_dir = output_dir or new_folder(spark, "read-documents")
     files = route_files(list_files(spark, f"{data_dir}/{corpus}"))
     records = read_records(files, f"{output_dir}/unreadable_files")
-    documents = corpus_documents(records).select(
+
+    is_lookup = F.col("route") == "lookup"
+    lookup = shareholder_lookup(records.where(is_lookup), FILE_ORDER)
+    numbered = to_numbered_documents(records.where(~is_lookup), FILE_ORDER)
+    documents = enrich(numbered, lookup).select(
         "doc_idx", *FILE_ORDER, *METADATA_FIELDS, "actionnaires", "filename", "content"
     )
     documents.write.parquet(f"{output_dir}/documents", mode="overwrite")

@@ -21,7 +21,7 @@ from chunkmill.functions.chunks import ACCEPTED, verdict
 from chunkmill.functions.vectors import l1_norm, unit_rows
 from chunkmill.operators.chunking import BytePairs
 from chunkmill.operators.indexing import latest_per_id
-from chunkmill.remote import Quota, Retry, Service, in_request_order
+from chunkmill.remote import NO_QUOTA, Quota, Retry, Service, in_request_order
 from chunkmill.schema import CHUNK_UPLOADS, EMBED_BATCH_SIZE, EMBEDDING_DIMENSIONS, INDEX, MAX_MODEL_TOKENS
 from chunkmill.sources.keyed_table import KeyedTable
 
@@ -72,7 +72,7 @@ class HostedEmbedder:
     service: Service
     model: str
     dimensions: int = EMBEDDING_DIMENSIONS
-    quota: Quota = Quota()
+    quota: Quota = NO_QUOTA
     tokenizer: BytePairs = BytePairs()
     max_tokens: int = MAX_MODEL_TOKENS
     max_inputs: int = EMBED_BATCH_SIZE

@@ -96,11 +96,15 @@ def attribute_lookup(attribute_rows: DataFrame, values: Sequence[str], key: str
     return last_rows.select("name_key", *(valid_or_null(F.col(value)).alias(value) for value in values))
 
 
-def attach_lookup(rows: DataFrame, lookup: DataFrame, key: str = "name", default: str = NOT_FOUND) -> DataFrame:
-    """Add a lookup's columns to every row, by the company in ``key``. Missing text becomes ``default``."""
-    keyed = rows.withColumn("name_key", name_key(F.col(key)))
-    values = [column for column in lookup.columns if column != "name_key"]
-    return join_skewed(keyed, lookup, ["name_key"], "left").fillna(default, subset=values)
+def enrich(sources: DataFrame, lookup: DataFrame, key: str = "name", default: str = NOT_FOUND) -> DataFrame:
+    """Give each source the lookup's values for the company in ``key``, or ``default`` where there are none.
+
+    A source with a ``filename`` is a whole file and about no one company, so its values stay null.
+    """
+    is_row = F.col("filename").isNull() if "filename" in sources.columns else F.lit(True)
+    values = {name: F.when(is_row, F.coalesce(name, F.lit(default))) for name in lookup.columns if name != "name_key"}
+    keyed = sources.withColumn("name_key", name_key(F.col(key)))
+    return join_skewed(keyed, lookup, ["name_key"], "left").withColumns(values).drop("name_key")
 
 
 def normalize_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,8 +163,12 @@ def enrich_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
     lookup_rows = spark.read.schema(SHAREHOLDER_RESULTS).parquet(f"{data_dir}/shareholder_results.parquet")
     lookup = shareholder_lookup(lookup_rows).withColumn("matched", F.lit(True))
-    enriched = attach_lookup(sources.select("row_id", "name"), lookup).fillna({"matched": False})
-    return enriched.select("row_id", "name_key", "matched", "actionnaires")
+    keyed = sources.select("row_id", name_key(F.col("name")).alias("name_key"))
+    return (
+        join_skewed(keyed, lookup, ["name_key"], "left")
+        .fillna({"matched": False, "actionnaires": NOT_FOUND})
+        .select("row_id", "name_key", "matched", "actionnaires")
+    )
 
 
 def enrich_company_attributes(

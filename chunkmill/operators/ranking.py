@@ -22,8 +22,8 @@ from chunkmill.functions.text import terms
 from chunkmill.functions.vectors import PARTIAL_SUMS, cosine, pack, sum_partial_matrices, to_matrix, unit_rows
 from chunkmill.operators.embedding import TERM, Embedding
 from chunkmill.operators.keyword_search import keyword_hits, scan_term_counts, top_hits, weigh_queries
-from chunkmill.operators.vector_search import vector_hits
-from chunkmill.remote import Quota, Retry, Service, in_request_order
+from chunkmill.operators.vector_search import nearest_chunks
+from chunkmill.remote import NO_QUOTA, Quota, Retry, Service, in_request_order
 from chunkmill.schema import INDEX, RELEVANCE_LABELS, SEARCH_QUERIES
 
 N_CANDIDATES = 50
@@ -38,7 +38,7 @@ _RIDGE_PENALTY = 1.0
 def fused_candidates(index: DataFrame, queries: DataFrame) -> DataFrame:
     """Each query's keyword and vector candidates, with their place in both lists and the fused ``score``."""
     by_keywords = keyword_hits(scan_term_counts(index, queries), queries, N_CANDIDATES)
-    by_vector = vector_hits(index, queries, N_CANDIDATES)
+    by_vector = nearest_chunks(index, queries, N_CANDIDATES)
     return (
         by_keywords.withColumn("keyword_rank", F.col("rank"))
         .unionByName(by_vector.withColumn("vector_rank", F.col("rank")), allowMissingColumns=True)
@@ -83,7 +83,7 @@ def _text_cosines(embedding: Embedding, left: list[str | None], right: list[str
     return np.array([vectors[rows[a]] @ vectors[rows[b]] for a, b in zip(left, right)]).clip(-1, 1)
 
 
-def hosted_scorer(service: Service, model: str, quota: Quota = Quota(), retry: Retry = Retry()) -> Column:
+def hosted_scorer(service: Service, model: str, quota: Quota = NO_QUOTA, retry: Retry = Retry()) -> Column:
     """Sends ``{model, query, documents: [{title, text}]}`` and reads ``{results: [{index, relevance_score}]}``.
 
     The index has no separate title for ranking, so a chunk's content serves as both title and body.
@@ -140,7 +140,7 @@ def rerank_with_hosted_model(
     k: int = 10,
     service: Service = offline_ranking_service,
     model: str = "offline-dry-run",
-    quota: Quota = Quota(),
+    quota: Quota = NO_QUOTA,
     retry: Retry = Retry(),
 ) -> DataFrame:
     """Re-rank the keyword candidates with a hosted model, and store the hits so that it is paid for once.

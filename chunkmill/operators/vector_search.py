@@ -21,7 +21,7 @@ from chunkmill.cluster import broadcast_if_small, ensure_checkpoint_dir, join_sk
 from chunkmill.functions.vectors import PARTIAL_SUMS, is_usable, pack, sum_partial_matrices, to_matrix, unit_rows
 from chunkmill.operators.embedding import Embedding, HashingEmbedder
 from chunkmill.operators.keyword_search import FILTERS, require_filterable, top_hits
-from chunkmill.schema import INDEX, SEARCH_QUERIES
+from chunkmill.schema import EMBEDDING_DIMENSIONS, INDEX, SEARCH_QUERIES
 
 CELL_VECTORS = "id string, cell int, distance double, vector binary"
 CELL_CENTRES = "cell int, n_vectors long, centre array<float>, n_probes int"
@@ -83,15 +83,21 @@ def _scan_for_matches(
 
 
 def nearest_chunks(
-    chunks: DataFrame, queries: DataFrame, k: int, filters: Mapping[str, str] | None = None
+    index: DataFrame,
+    queries: DataFrame,
+    k: int,
+    filters: Mapping[str, str] | None = None,
+    dimensions: int = EMBEDDING_DIMENSIONS,
 ) -> DataFrame:
-    """Exactly the ``k`` nearest chunks of each query. Both sides have a usable ``vector``.
+    """Exactly the ``k`` nearest chunks of each query by ``embedding``. Unusable vectors take no part.
 
     The index is not shuffled unless the queries are too many to broadcast; then both are cut into tiles.
     """
     filters = filters or {}
-    chunks = chunks.select("id", "vector", *filters.values())
-    queries, _, fits_broadcast = measure(queries.select("query_id", "vector", *filters))
+    require_filterable(index, filters)
+    usable, vector = is_usable(F.col("embedding"), dimensions), F.col("embedding").alias("vector")
+    chunks = index.where(usable).select("id", vector, *filters.values())
+    queries, _, fits_broadcast = measure(queries.where(usable).select("query_id", vector, *filters))
     if fits_broadcast:
         return _scan_for_matches(chunks, queries.toArrow(), k, filters, dict(queries.dtypes)["query_id"])
     return nearest_in_cells(chunks.withColumn("cell", F.lit(0)), queries.withColumn("cell", F.lit(0)), k, filters)
@@ -301,14 +307,6 @@ def probed_cells(centres: DataFrame, k: int, margin: int = 1) -> Column:
     return probes("vector")
 
 
-def vector_hits(index: DataFrame, queries: DataFrame, k: int, filters: Mapping[str, str] | None = None) -> DataFrame:
-    """Each query's ``k`` nearest chunks by their stored ``embedding``. Unusable vectors take no part."""
-    require_filterable(index, filters or {})
-    usable = is_usable(F.col("embedding"))
-    chunks, queries = (side.where(usable).withColumnRenamed("embedding", "vector") for side in (index, queries))
-    return nearest_chunks(chunks, queries, k, filters)
-
-
 def vector_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Find exactly the nearest chunks to each query vector, ignoring the query's filters.
 
@@ -316,14 +314,14 @@ def vector_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """
     index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
-    return vector_hits(index, queries, k)
+    return nearest_chunks(index, queries, k)
 
 
 def filtered_vector_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Find exactly the nearest chunks among those that satisfy each request's filters."""
     index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
-    return vector_hits(index, queries, k, FILTERS)
+    return nearest_chunks(index, queries, k, FILTERS)
 
 
 def text_vector_search(
@@ -336,10 +334,9 @@ def text_vector_search(
     index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet").select("id", "content")
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
 
-    usable = is_usable(F.col("vector"), embedding.embedder.dimensions)
-    chunks = spread(index, "id").select("id", embedding.of("content").alias("vector")).where(usable)
-    requests = queries.select("query_id", embedding.of("query_text").alias("vector")).where(usable)
-    return nearest_chunks(chunks, requests, k)
+    chunks = spread(index, "id").select("id", embedding.of("content").alias("embedding"))
+    requests = queries.select("query_id", embedding.of("query_text").alias("embedding"))
+    return nearest_chunks(chunks, requests, k, dimensions=embedding.embedder.dimensions)
 
 
 def train_vector_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

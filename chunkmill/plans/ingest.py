@@ -16,17 +16,9 @@ from pyspark.sql.types import StructField, StructType
 from chunkmill.cluster import new_folder, spread
 from chunkmill.functions.vectors import l1_norm
 from chunkmill.operators.chunking import BytePairs, ChunkRule, Tokenizer, cut_into_chunks, with_pieces
-from chunkmill.operators.documents import (
-    FILE_ORDER,
-    TABLE_ORDER,
-    combine_sources,
-    corpus_documents,
-    enrich_documents,
-    to_documents,
-    to_numbered_documents,
-)
+from chunkmill.operators.documents import FILE_ORDER, TABLE_ORDER, combine_sources, to_documents, to_numbered_documents
 from chunkmill.operators.embedding import Embedding
-from chunkmill.operators.enrichment import attach_lookup, attribute_lookup, shareholder_lookup
+from chunkmill.operators.enrichment import attribute_lookup, enrich, shareholder_lookup
 from chunkmill.operators.indexing import admit_uploads, require_valid
 from chunkmill.schema import (
     INDEX,
@@ -72,13 +64,17 @@ def ingest_corpus_to_index(
     """
     output_dir = output_dir or new_folder(spark, "ingest")
     files = route_files(list_files(spark, f"{data_dir}/{corpus}"))
-    documents = corpus_documents(read_records(files, f"{output_dir}/unreadable_files"))
-    chunks = cut_into_chunks(documents, F.col("doc_idx"), rule, tokenizer)
+    records = read_records(files, f"{output_dir}/unreadable_files")
+
+    is_lookup = F.col("route") == "lookup"
+    lookup = shareholder_lookup(records.where(is_lookup), FILE_ORDER)
+    numbered = to_numbered_documents(records.where(~is_lookup), FILE_ORDER)
+    chunks = cut_into_chunks(enrich(numbered, lookup), F.col("doc_idx"), rule, tokenizer)
     n_chunks = write_snapshot(chunks, f"{output_dir}/snapshot", JSON)
 
     index = KeyedTable(spark, f"{output_dir}/index", INDEX)
     n_loaded = index.replace(require_valid(read_snapshot(spark, f"{output_dir}/snapshot", JSON)))
-    log.info("%d documents gave %d chunks, and %d rows were loaded", documents.count(), n_chunks, n_loaded)
+    log.info("%d documents gave %d chunks, and %d rows were loaded", numbered.count(), n_chunks, n_loaded)
     return index.read().select(*TEXT_FIELDS, F.col("embedding").isNotNull().alias("has_embedding"))
 
 
@@ -93,9 +89,14 @@ def ingest_corpus_with_embeddings(
     """The vector run. The index is loaded from the JSON lines snapshot, so each chunk is embedded once."""
     output_dir = output_dir or new_folder(spark, "ingest-vectors")
     files = route_files(list_files(spark, f"{data_dir}/{corpus}"))
-    documents = corpus_documents(read_records(files, f"{output_dir}/unreadable_files"))
-    chunks = cut_into_chunks(documents, F.col("doc_idx"), rule).withColumn("embedding", embedding.of("content"))
-    n_chunks = write_snapshot(chunks, f"{output_dir}/snapshot", JSONL)
+    records = read_records(files, f"{output_dir}/unreadable_files")
+
+    is_lookup = F.col("route") == "lookup"
+    lookup = shareholder_lookup(records.where(is_lookup), FILE_ORDER)
+    numbered = to_numbered_documents(records.where(~is_lookup), FILE_ORDER)
+    chunks = cut_into_chunks(enrich(numbered, lookup), F.col("doc_idx"), rule)
+    embedded = chunks.withColumn("embedding", embedding.of("content"))
+    n_chunks = write_snapshot(embedded, f"{output_dir}/snapshot", JSONL)
 
     index = KeyedTable(spark, f"{output_dir}/index", INDEX)
     n_loaded = index.replace(require_valid(read_snapshot(spark, f"{output_dir}/snapshot", JSONL)))
@@ -141,7 +142,7 @@ def save_table_chunks(
     lookup_rows = spark.read.schema(SHAREHOLDER_RESULTS).parquet(f"{data_dir}/shareholder_results.parquet")
 
     numbered = to_numbered_documents(combine_sources(rows, reports), TABLE_ORDER)
-    chunks = cut_into_chunks(enrich_documents(numbered, shareholder_lookup(lookup_rows)), F.col("doc_idx"), rule)
+    chunks = cut_into_chunks(enrich(numbered, shareholder_lookup(lookup_rows)), F.col("doc_idx"), rule)
     if embedding is not None:
         chunks = chunks.withColumn("embedding", embedding.of("content"))
     n_chunks = write_snapshot(chunks, snapshot_dir, JSONL)
@@ -197,7 +198,7 @@ def ingest_with_added_fields(
 
     added = [field.name for field in added_fields]
     companies = shareholder_lookup(lookup_rows).join(attribute_lookup(attribute_rows, added), "name_key", "full")
-    documents = to_documents(attach_lookup(spread(rows, "row_id"), companies))
+    documents = to_documents(enrich(spread(rows, "row_id"), companies))
     n_loaded = index.upsert(cut_into_chunks(documents, F.col("row_id")))
     log.info("%d rows were loaded", n_loaded)
     return index.read().select(*TEXT_FIELDS, *added, l1_norm(F.col("embedding")).alias("embedding_l1"))
@@ -217,7 +218,7 @@ def ingest_counts(
 
     route = F.col("route")
     lookup = shareholder_lookup(records.where(route == "lookup"), FILE_ORDER)
-    sources = enrich_documents(spread(records.where(route != "lookup"), *FILE_ORDER), lookup)
+    sources = enrich(spread(records.where(route != "lookup"), *FILE_ORDER), lookup)
     n_bytes = F.aggregate("pieces.content", F.lit(0).cast("long"), lambda total, text: total + F.octet_length(text))
     of_documents = with_pieces(to_documents(sources), rule).select(
         F.lit(1).alias("n_documents"),

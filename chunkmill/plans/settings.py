@@ -13,9 +13,9 @@ from pyspark.sql.types import StructType
 
 from chunkmill.cluster import new_folder
 from chunkmill.operators.chunking import BytePairs, ChunkRule, cut_into_chunks
-from chunkmill.operators.documents import FILE_ORDER, enrich_documents, to_numbered_documents
+from chunkmill.operators.documents import FILE_ORDER, to_numbered_documents
 from chunkmill.operators.embedding import Embedding, HashingEmbedder, HostedEmbedder
-from chunkmill.operators.enrichment import shareholder_lookup
+from chunkmill.operators.enrichment import enrich, shareholder_lookup
 from chunkmill.operators.indexing import admit_uploads, require_valid
 from chunkmill.remote import Endpoint
 from chunkmill.schema import CONTENT_FIELDS, EMBED_BATCH_SIZE, INDEX, MAX_MODEL_TOKENS, METADATA_FIELDS, index_field
@@ -174,7 +174,7 @@ def _chunk_corpus(spark: SparkSession, settings: Settings) -> DataFrame:
 
     sources = records.where(~is_lookup)
     numbered = to_numbered_documents(sources, FILE_ORDER, settings.content_fields, settings.metadata_fields)
-    documents = enrich_documents(numbered, shareholder_lookup(lookup_rows, FILE_ORDER))
+    documents = enrich(numbered, shareholder_lookup(lookup_rows, FILE_ORDER))
     chunks = cut_into_chunks(documents, F.col("doc_idx"), settings.rule, settings.tokenizer)
     return chunks if settings.embedding is None else chunks.withColumn("embedding", settings.embedding.of("content"))
 

@@ -89,9 +89,9 @@ class Retry:
 class Quota:
     """A service's limits for a whole job, shared equally by the ``n_tasks`` that can run at once."""
 
+    n_tasks: int
     requests_per_minute: float = float("inf")
     tokens_per_minute: float = float("inf")
-    n_tasks: int = 1
     sleep: Callable[[float], None] = time.sleep
 
     @contextmanager
@@ -103,3 +103,6 @@ class Quota:
             yield
         finally:
             self.sleep(max(paid_at - time.monotonic(), 0))
+
+
+NO_QUOTA = Quota(n_tasks=1)

@@ -9,9 +9,9 @@ from chunkmill.cluster import new_folder, spread
 from chunkmill.functions.text import name_key
 from chunkmill.functions.vectors import l1_norm
 from chunkmill.operators.chunking import ChunkRule, cut_into_chunks
-from chunkmill.operators.documents import FILE_ORDER, enrich_documents, to_documents
+from chunkmill.operators.documents import FILE_ORDER, to_documents
 from chunkmill.operators.embedding import Embedding
-from chunkmill.operators.enrichment import attach_lookup, shareholder_lookup, with_shareholders
+from chunkmill.operators.enrichment import enrich, shareholder_lookup, with_shareholders
 from chunkmill.schema import INDEX, METADATA_FIELDS, SEARCH_RESULTS, SHAREHOLDER_RESULTS, TEXT_FIELDS
 from chunkmill.sources.corpus import CORPUS, read_records, route_files
 from chunkmill.sources.files import glob_paths, list_files, stream_files
@@ -43,7 +43,7 @@ def stream_corpus_to_index(
 
     def load(files: DataFrame, batch_id: int) -> None:
         records = read_records(files, f"{output_dir}/unreadable_files/batch={batch_id}")
-        documents = to_documents(enrich_documents(spread(records, *FILE_ORDER), lookup.read()))
+        documents = to_documents(enrich(spread(records, *FILE_ORDER), lookup.read()))
         index.upsert(cut_into_chunks(documents, F.concat_ws("-", F.md5("path"), "row_no"), rule))
 
     (
@@ -77,7 +77,7 @@ def stream_enriched_chunks(
         lookup.replace(shareholder_lookup(lookup_rows))
 
     def save(rows: DataFrame, batch_id: int) -> None:
-        documents = to_documents(attach_lookup(spread(rows, "row_id"), lookup.read()))
+        documents = to_documents(enrich(spread(rows, "row_id"), lookup.read()))
         chunks = cut_into_chunks(documents, F.col("row_id"), rule).withColumn("embedding", embedding.of("content"))
         write_snapshot(chunks, f"{output_dir}/snapshot/batch-{batch_id}", JSONL)
 

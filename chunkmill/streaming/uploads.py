@@ -75,8 +75,13 @@ def stream_snapshots(
         loaded.append(index.upsert(admit_increment(records, order, output_dir, batch_id, dimensions)))
         log.info("%d rows loaded into %s so far", sum(loaded), index.path)
 
-    writer = files.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
-    writer.trigger(availableNow=True).start().awaitTermination()
+    (
+        files.writeStream.foreachBatch(load)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+        .awaitTermination()
+    )
     return sum(loaded)
 
 
@@ -96,7 +101,8 @@ def stream_json_to_index(
     if not index.exists():
         first_rows = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
         index.replace(spread(first_rows, "id"))
-    stream_snapshots(f"{data_dir}/{snapshots}", JSON, index, output_dir, False, files_per_trigger)
+    location = f"{data_dir}/{snapshots}"
+    stream_snapshots(location, JSON, index, output_dir, recreate=False, files_per_trigger=files_per_trigger)
     return index.read().select(*TEXT_FIELDS, l1_norm(F.col("embedding")).alias("embedding_l1"))
 
 
@@ -110,7 +116,8 @@ def stream_jsonl_to_index(
     """Recreate the index once, then feed JSON lines snapshots into it, some files at a time."""
     output_dir = output_dir or new_folder(spark, "stream-jsonl")
     index = KeyedTable(spark, f"{output_dir}/index", INDEX)
-    stream_snapshots(f"{data_dir}/{snapshots}", JSONL, index, output_dir, True, files_per_trigger)
+    location = f"{data_dir}/{snapshots}"
+    stream_snapshots(location, JSONL, index, output_dir, recreate=True, files_per_trigger=files_per_trigger)
     return index.read().select(*TEXT_FIELDS, l1_norm(F.col("embedding")).alias("embedding_l1"))
 
 
