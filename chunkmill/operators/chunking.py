@@ -104,7 +104,7 @@ class BytePairs:
         return token_ends.asNondeterministic()(text)
 
     def text_of(self, utf8: Column, tokens: Column, first: Column, n_tokens: Column) -> Column:
-        """The text of a run of tokens. What is left of a character that the run cuts through is U+FFFD."""
+        """The text of a run of tokens. What remains of a character that the run cuts through is U+FFFD."""
         start, end = F.zeroifnull(F.get(tokens, first - 1)), F.get(tokens, first + n_tokens - 1)
         return F.make_valid_utf8(F.substring(utf8, start + 1, end - start).cast("string"))
 
@@ -159,14 +159,20 @@ def with_pieces(
     A piece has its window's ``token_offset``, the ``suffix`` of its halvings, ``n_tokens`` and ``content``.
     With ``sizes``, each document is encoded once and cut once per ``chunk_size``, in place of the rule's.
     """
-    utf8, tokens, size = F.col("_utf8"), F.col("_tokens"), F.col("chunk_size")
-    n_document_tokens = F.col("n_document_tokens")
     tokenized = (
-        documents.withColumn("_utf8", F.col("content").cast("binary"))
-        .withColumn("_tokens", tokenizer.split(F.col("content")))
-        .withColumn("n_document_tokens", F.zeroifnull(F.array_size(tokens)))
+        documents.withColumn("_tokens", tokenizer.split(F.col("content")))
+        .withColumn("n_document_tokens", F.zeroifnull(F.array_size("_tokens")))
         .withColumn("chunk_size", F.explode(F.lit(list(sizes))) if sizes else F.lit(rule.size))
     )
+    # Spark copies a binary column each time it is read, which for every window of a long document would take
+    # quadratic time. As the argument of a lambda, the bytes are read once.
+    pieces = F.flatten(F.transform(F.array(F.col("content").cast("binary")), lambda utf8: _cut(utf8, rule, tokenizer)))
+    return tokenized.withColumn("pieces", pieces).drop("content", "_tokens")
+
+
+def _cut(utf8: Column, rule: ChunkRule, tokenizer: Tokenizer) -> Column:
+    """The pieces of a tokenized document: its windows that are long enough, halved where they are too large."""
+    size, n_document_tokens = F.col("chunk_size"), F.col("n_document_tokens")
 
     def piece(token_offset: Column, first: Column, n_tokens: Column, suffix: Column) -> Column:
         return F.struct(
@@ -174,7 +180,7 @@ def with_pieces(
             first.alias("first_token"),
             suffix.alias("suffix"),
             n_tokens.alias("n_tokens"),
-            tokenizer.text_of(utf8, tokens, first, n_tokens).alias("content"),
+            tokenizer.text_of(utf8, F.col("_tokens"), first, n_tokens).alias("content"),
         )
 
     def window(start: Column) -> Column:
@@ -193,13 +199,12 @@ def with_pieces(
     long_enough = F.filter(starts, lambda start: F.least(size, n_document_tokens - start) >= rule.min_tokens)
     # Each turn halves every oversize piece, so log2(size) turns reach single tokens. Most documents need
     # none, since they would fit the cap even if every byte became a replacement character.
-    n_turns = F.when(F.octet_length(utf8) > rule.max_bytes // 3, max(sizes or [rule.size]).bit_length()).otherwise(0)
-    pieces = F.aggregate(
+    n_turns = F.when(F.octet_length(utf8) > rule.max_bytes // 3, F.ceil(F.log2(size)).cast("int")).otherwise(0)
+    return F.aggregate(
         F.array_repeat(F.lit(0), n_turns),
         F.transform(long_enough, window),
         lambda found, _: F.flatten(F.transform(found, halve_if_oversize)),
     )
-    return tokenized.withColumn("pieces", pieces).drop("content", "_utf8", "_tokens")
 
 
 def cut_into_chunks(

@@ -226,6 +226,7 @@ def _probes_needed(vectors: DataFrame, sample: np.ndarray, means: np.ndarray, re
     """
     points = sample[:: math.ceil(len(sample) / _CALIBRATION_QUERIES)]
     queries = pa.table({"query_id": np.arange(len(points)), "vector": pack(points)})
+    # Only the cell of a neighbour matters, so it stands in for the id.
     cells = vectors.select(F.col("cell").cast("string").alias("id"), "vector")
     neighbours = _scan_for_matches(cells, queries, _CALIBRATION_NEIGHBOURS + 1, {}).where(F.col("rank") > 1)
     closeness = list(_closeness(points, means))

@@ -78,6 +78,13 @@ def test_any_rule_cuts_as_plain_python_does(spark, tokenizer, split, texts, step
     assert_rows(chunks, [plain.pick(chunk, chunks.columns) for chunk in expected])
 
 
+def test_a_very_long_document_is_cut_whole(spark):
+    text = "le petit chat éclairé  mange\n" * 100_000
+    chunks = cut(spark, [text], ChunkRule(), BytePairs())
+    expected = plain.chunks([{"n": 0, "content": text}], "n")
+    assert_rows(chunks, [plain.pick(chunk, chunks.columns) for chunk in expected])
+
+
 @pytest.mark.parametrize("size, overlap", [(0, 0), (64, 64), (64, 65), (64, -1)])
 def test_impossible_windows_are_refused(size, overlap):
     with pytest.raises(ValueError, match="overlap"):
