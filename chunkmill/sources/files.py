@@ -88,7 +88,10 @@ def stream_files(spark: SparkSession, location: str, files_per_trigger: int) ->
 
 
 def read_parts(files: DataFrame, split: Splitter) -> DataFrame:
-    """Add ``part_no`` and ``body`` to listed files. Filter them first: only the rest is opened."""
+    """Add ``part_no`` and ``body`` to listed files. Filter them first: only the rest is opened.
+
+    A body in a table stays one part. A cell holds at most 2 GB, which is about what a few scan tasks read.
+    """
     if "body" in files.columns:
         return spread(files, "path").withColumn("part_no", F.lit(0))
 

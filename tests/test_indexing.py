@@ -39,6 +39,18 @@ def test_upserting_twice_changes_nothing_and_logs_each_refusal_once(spark, check
     assert KeyedTable(spark, f"{output_dir}/index", "id string").schema == INDEX
 
 
+def test_the_preview_compares_values_and_where_the_nulls_are(spark, tmp_path):
+    stored = [{"embedding": [0.0] * 1536}, {"filename": "x"}, {"content": ""}, {"filename": "a", "content": "bc"}]
+    uploaded = [{"embedding": [-0.0] * 1536}, {"content": "x"}, {}, {"filename": "ab", "content": "c"}]
+    data_dir = add_rows(
+        tmp_path,
+        index_chunks=[row | {"id": str(n)} for n, row in enumerate(stored)],
+        chunk_uploads=[row | {"id": str(n), "upload_id": n} for n, row in enumerate(uploaded)],
+    )
+    effects = [row.effect for row in indexing.preview_upsert(spark, data_dir).orderBy("id").collect()]
+    assert effects == ["same", "changed", "changed", "changed"]
+
+
 def test_a_backup_restores_the_index(spark, check_on_odd_rows, odd, output_dir):
     check_on_odd_rows(indexing.rebuild_index_with_backup, output_dir=output_dir)
     restored = sorted(rows_of(indexing.restore_index(spark, output_dir)), key=lambda row: row["id"])
