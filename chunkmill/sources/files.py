@@ -62,29 +62,25 @@ def list_files(spark: SparkSession, location: str) -> DataFrame:
     return entries.where(~F.col("is_folder")).drop("is_folder").withColumn("root", F.lit(root))
 
 
-def stream_files(spark: SparkSession, location: str, files_per_trigger: int) -> DataFrame:
-    """What ``list_files`` gives, as the files arrive.
+def stream_files(spark: SparkSession, location: str, arrivals_dir: str, files_per_trigger: int) -> DataFrame:
+    """What ``list_files`` gives, as a stream of the files that have arrived so far.
 
-    In a folder, Spark's file stream does not see empty files or names that start with '_' or '.'.
+    Spark's file stream would miss some names in a folder, and files that were saved again. So the new
+    entries of its listing are appended to a table in ``arrivals_dir``, and that table is streamed.
     """
     parent, _, name = _escape_glob(_qualified(spark, location)).rpartition("/")
-    # By default a stream ignores files that are a week older than the newest it has seen.
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_trigger, maxFileAge="36500d")
     if name.endswith(".parquet"):
-        return reader.schema(FILES).parquet(f"{parent}/{{{name}}}")
-
-    root, _ = _find(spark, location)
-    files = (
-        reader.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length long, content binary")
-        .load(f"{parent}/{{{name}}}", recursiveFileLookup=True)
-    )
-    return files.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("n_bytes"),
-        F.lit(root).alias("root"),
-    )
+        reader = spark.readStream.schema(FILES).option("maxFilesPerTrigger", files_per_trigger)
+        return reader.parquet(f"{parent}/{{{name}}}")
+
+    listed = list_files(spark, location)
+    known = spark.read.schema(listed.schema).parquet(*glob_paths(spark, arrivals_dir, "*.parquet"))
+    arrived = listed.join(known, listed.columns, "left_anti")
+    if n_increments := math.ceil(arrived.count() / files_per_trigger):
+        increments = arrived.repartition(n_increments).write.option("maxRecordsPerFile", files_per_trigger)
+        increments.parquet(arrivals_dir, mode="append")
+    reader = spark.readStream.schema(listed.schema).option("maxFilesPerTrigger", 1)
+    return reader.parquet(f"{_escape_glob(arrivals_dir)}/*.parquet")
 
 
 def read_parts(files: DataFrame, split: Splitter) -> DataFrame:

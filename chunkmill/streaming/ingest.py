@@ -46,8 +46,9 @@ def stream_corpus_to_index(
         documents = to_documents(enrich(spread(records, *FILE_ORDER), lookup.read()))
         index.upsert(cut_into_chunks(documents, F.concat_ws("-", F.md5("path"), "row_no"), rule))
 
+    arriving = stream_files(spark, f"{data_dir}/{corpus}", f"{output_dir}/arrivals", files_per_trigger)
     (
-        route_files(stream_files(spark, f"{data_dir}/{corpus}", files_per_trigger))
+        route_files(arriving)
         .where(F.col("route").isin("csv", "txt"))
         .writeStream.foreachBatch(load)
         .option("checkpointLocation", f"{output_dir}/checkpoint")

@@ -63,7 +63,7 @@ def stream_snapshots(
     With ``recreate`` the index is emptied at the first start, and never when the stream resumes.
     """
     spark, checkpoint = index.spark, f"{output_dir}/checkpoint"
-    files = stream_files(spark, location, files_per_trigger)
+    files = stream_files(spark, location, f"{output_dir}/arrivals", files_per_trigger)
     reset_index(index, recreate and not glob_paths(spark, checkpoint, "offsets/[0-9]*"))
     dimensions = index.schema["embedding"].metadata["dimensions"]
     loaded = []
