@@ -61,12 +61,12 @@ _MARKUP = "|".join(
     [
         # A script or style with its body, which runs to the end of the page if it is never closed.
         *(
-            rf"(?i:{name}(?=[\s/>]){_ATTRIBUTES}(?<!/)>(?:[^<]++|<(?!/{name}[\s/>]))*+(?:<[^>]*+>?)?+)"
+            rf"(?i:{name}(?=[\s/>]){_ATTRIBUTES}(?<!/)>(?:[^<]++|<(?!/{name}[\s/>]))*+(?:<{_ATTRIBUTES}>|.*+))"
             for name in ("script", "style")
         ),
-        rf"[A-Za-z]{_ATTRIBUTES}>",  # a start tag
+        rf"/?[A-Za-z]{_ATTRIBUTES}>",  # a start or end tag
         r"!--(?:-?>|(?:[^-]++|-(?!-!?>))*+--!?>)",  # a comment
-        r"(?:[/?]|!(?!--|\[CDATA\[))[^>]*+>",  # an end tag, a processing instruction or a declaration
+        r"(?:/(?![A-Za-z])|\?|!(?!--|\[CDATA\[))[^>]*+>",  # a nameless end tag, an instruction or a declaration
     ]
 )
 # After any markup: a CDATA section, or markup that never ends, or the text up to the next '<'.

@@ -15,6 +15,8 @@ from tests.tables import hits, plan_of
 
 PAGES = {
     "<p>a</p><p>b</p>": "ab",
+    '<p>a</p title=">">b': "ab",
+    "a<style>x</style title='>'>b</>c</ d>e": "abce",
     "a&nbsp;&amp;&nbsp;b": "a & b",
     "&lt;b&gt;x": "<b>x",
     "&amp;lt;": "&lt;",
