@@ -26,7 +26,7 @@ from chunkmill.schema import (
     SOURCE_FIELDS,
     TEXT_REPORTS,
 )
-from chunkmill.sources.corpus import CORPUS, read_records, route_files
+from chunkmill.sources.corpus import CORPUS, LOOKUP_FIELDS, read_records, route_files
 from chunkmill.sources.files import list_files
 
 # Reading order, which decides document numbers and which lookup row is last: in files, and in tables.
@@ -55,6 +55,16 @@ def combine_sources(rows: DataFrame, reports: DataFrame) -> DataFrame:
     return csv_sources.unionByName(text_sources, allowMissingColumns=True)
 
 
+def with_row_text(
+    records: DataFrame,
+    content_fields: Sequence[str] = CONTENT_FIELDS,
+    metadata_fields: Sequence[str] = METADATA_FIELDS,
+) -> DataFrame:
+    """Replace the content fields by their cleaned ``row_text``, so that raw HTML is neither stored nor shuffled."""
+    only_content = set(content_fields) - {*metadata_fields, *LOOKUP_FIELDS}
+    return records.withColumn("row_text", assembled_content(content_fields)).drop(*only_content)
+
+
 def to_documents(
     sources: DataFrame,
     content_fields: Sequence[str] = CONTENT_FIELDS,
@@ -64,8 +74,9 @@ def to_documents(
 
     A row whose fields clean to nothing is no document. A whole file, which has ``file_text``, always is one.
     """
+    row_text = F.col("row_text") if "row_text" in sources.columns else assembled_content(content_fields)
     # Exploding zero or one value filters as well. With ``where``, Catalyst would clean every page twice.
-    content = F.array_remove(F.array(assembled_content(content_fields)), "")
+    content = F.array_remove(F.array(row_text), "")
     if "file_text" in sources.columns:
         content = F.when(F.col("file_text").isNotNull(), F.array("file_text")).otherwise(content)
     return (
@@ -83,8 +94,8 @@ def to_numbered_documents(
 ) -> DataFrame:
     """Documents with ``doc_idx``, their place from 0 in ``order``.
 
-    Ranges are cut on the whole order, so one huge export spans many tasks. They are cut before cleaning
-    because Spark computes the input of a range shuffle twice, first to sample it.
+    Ranges are cut on the whole order, so one huge export spans many tasks. Rows that are still raw are cleaned
+    after that, because Spark computes the input of a range shuffle twice, first to sample it.
     """
     # About as many ranges as the input has partitions, in whole waves of tasks.
     n_cores = sources.sparkSession.sparkContext.defaultParallelism
@@ -209,7 +220,7 @@ def read_documents(
     """
     output_dir = output_dir or new_folder(spark, "read-documents")
     files = route_files(list_files(spark, f"{data_dir}/{corpus}"))
-    records = read_records(files, f"{output_dir}/unreadable_files")
+    records = read_records(files, f"{output_dir}/unreadable_files", prepare=with_row_text)
 
     is_lookup = F.col("route") == "lookup"
     lookup = shareholder_lookup(records.where(is_lookup), FILE_ORDER)

@@ -12,7 +12,8 @@ from __future__ import annotations
 import codecs
 import logging
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -31,7 +32,7 @@ EXTENSIONS = (".csv", ".txt")
 LOOKUP_PATH = "data/actionnaires.csv"
 LOOKUP_FIELDS = ("name", "results")
 # What can be said of a file, the gravest first.
-STATUSES = ("undecodable", "empty", "malformed", "missing_columns", "ok")
+STATUSES = ("vanished", "undecodable", "empty", "malformed", "missing_columns", "ok")
 
 # Cell values that spreadsheet and data frame exports write for a missing value.
 MISSING_MARKERS = (
@@ -98,7 +99,7 @@ def parse_files(
     A CSV or lookup record has the given fields and the lookup's columns, matched by header name. Any other
     file is one record with only ``file_text``.
     """
-    parts = read_parts(routed.where(F.col("route") != "ignored"), _split_csv)
+    parts = read_parts(routed.where(F.col("route") != "ignored"), split_csv, examine_csv)
     decoded = _decode(parts.withColumn("is_table", F.col("route").isin("csv", "lookup")), readers)
     split = _split_into_cells(decoded, content_fields)
     named = _name_cells(split, list(dict.fromkeys([*content_fields, *metadata_fields, *LOOKUP_FIELDS])))
@@ -139,7 +140,8 @@ def _split_into_cells(decoded: DataFrame, content_fields: Sequence[str]) -> Data
     has_content_column = F.arrays_overlap("header", F.lit(list(content_fields)))
     has_columns = F.when(F.col("route") == "lookup", has_lookup_columns).otherwise(has_content_column)
     status = (
-        F.when(F.col("text").isNull(), "undecodable")
+        F.when(F.col("body").isNull(), "vanished")
+        .when(F.col("text").isNull(), "undecodable")
         .when(~F.col("is_table"), "ok")
         .when(F.col("header").isNull(), "empty")
         .when(is_malformed, "malformed")
@@ -183,7 +185,7 @@ def _gravest(status: Column) -> Column:
     return F.min_by(status, F.array_position(F.lit(list(STATUSES)), status))
 
 
-def _split_csv(path: str, start: bytes) -> tuple[bytes, bytes] | None:
+def split_csv(path: str, start: bytes) -> tuple[bytes, bytes] | None:
     """Cut a large CSV file after a record, and repeat its header for what follows."""
     if not path.lower().endswith(".csv"):
         return None
@@ -199,6 +201,25 @@ def _split_csv(path: str, start: bytes) -> tuple[bytes, bytes] | None:
     return start[:end], start[:header_end] + start[end:]
 
 
+def examine_csv(path: str, blocks: Iterator[bytes]) -> bytes | None:
+    """A few bytes that fail as this CSV file does, if it cannot be decoded or ends inside quotes.
+
+    From block to block, only a short cell in the same state as the unfinished one is carried over.
+    """
+    if not path.lower().endswith(".csv"):
+        return None
+    first = next(blocks, b"")
+    encoding = "utf-16" if first[:2] in (codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE) else "utf-8-sig"
+    last_cell = re.compile(rf'(?s)(?:{_CELL}[,\r\n])*+(?:(")(?:[^"]++|"")*+)?(.{{0,2}})')
+    carried = ""
+    try:
+        for text in codecs.iterdecode(chain([first], blocks), encoding):
+            carried = "".join(last_cell.match(carried + text).groups(""))
+    except UnicodeError:
+        return b"\xff"
+    return carried.encode(encoding) if carried == '"' else None
+
+
 def read_records(
     routed: DataFrame,
     report_dir: str,
@@ -206,13 +227,14 @@ def read_records(
     content_fields: Sequence[str] = CONTENT_FIELDS,
     metadata_fields: Sequence[str] = METADATA_FIELDS,
     strict: bool = False,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """The records of routed files, parsed once and numbered per file as ``row_no``.
+    """The records of routed files, parsed and prepared once, and numbered per file as ``row_no``.
 
     Files that are not ok are listed in ``report_dir``. They stop the run only if it is ``strict``.
     """
     parts = parse_files(routed, readers, content_fields, metadata_fields).drop("encoding", "n_records")
-    rows = store_records(parts.withColumnRenamed("status", "file_status"), "row_no")
+    rows = store_records(parts.withColumnRenamed("status", "file_status"), "row_no", prepare)
 
     status = F.col("file_status")
     problems = rows.where(status != "ok").groupBy("path", "route").agg(_gravest(status).alias("status"))

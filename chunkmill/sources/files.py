@@ -32,6 +32,9 @@ _ENTRIES = "path string, modified_at timestamp, n_bytes long, is_folder boolean"
 # Given a file's path and first bytes, a splitter returns a valid file made of the whole records among
 # them, and the beginning of another valid file that the bytes still unread continue; or None.
 Splitter = Callable[[str, bytes], tuple[bytes, bytes] | None]
+# Given a file's path and all its blocks, which it must not keep, an examiner returns a few bytes that are
+# refused for the same reason as the file, or None if the file may be sound.
+Examiner = Callable[[str, Iterator[bytes]], bytes | None]
 
 
 class UnreadableFilesError(RuntimeError):
@@ -68,7 +71,7 @@ def stream_files(spark: SparkSession, location: str, arrivals_dir: str, files_pe
     Spark's file stream would miss some names in a folder, and files that were saved again. So the new
     entries of its listing are appended to a table in ``arrivals_dir``, and that table is streamed.
     """
-    parent, _, name = _escape_glob(_qualified(spark, location)).rpartition("/")
+    parent, _, name = _escape_glob(qualified(spark, location)).rpartition("/")
     if name.endswith(".parquet"):
         reader = spark.readStream.schema(FILES).option("maxFilesPerTrigger", files_per_trigger)
         return reader.parquet(f"{parent}/{{{name}}}")
@@ -83,18 +86,19 @@ def stream_files(spark: SparkSession, location: str, arrivals_dir: str, files_pe
     return reader.parquet(f"{_escape_glob(arrivals_dir)}/*.parquet")
 
 
-def read_parts(files: DataFrame, split: Splitter) -> DataFrame:
+def read_parts(files: DataFrame, split: Splitter, examine: Examiner | None = None) -> DataFrame:
     """Add ``part_no`` and ``body`` to listed files. Filter them first: only the rest is opened.
 
     A body in a table stays one part. A cell holds at most 2 GB, which is about what a few scan tasks read.
+    A file that has vanished since it was listed gets a null body; any other error fails the task, to be retried.
     """
     if "body" in files.columns:
         return spread(files, "path").withColumn("part_no", F.lit(0))
 
     spark = files.sparkSession
     part_bytes = int(spark.conf.get(PART_SIZE_SETTING, str(DEFAULT_PART_BYTES)))
-    schema = files.withColumns({"part_no": F.lit(0), "body": F.lit(b"")}).schema
-    read = partial(_read_files, split, part_bytes)
+    schema = files.withColumns({"part_no": F.lit(0), "body": F.lit(None).cast("binary")}).schema
+    read = partial(_read_files, split, examine, part_bytes)
     cost, largest = files.agg(F.sum(F.col("n_bytes") + _OPEN_COST_BYTES), F.max("n_bytes")).first()
     n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil((cost or 0) / (4 * DEFAULT_PART_BYTES)))
 
@@ -107,11 +111,14 @@ def read_parts(files: DataFrame, split: Splitter) -> DataFrame:
     return parts.union(of_large_files.repartition(n_tasks, "path", "part_no"))
 
 
-def store_records(parts: DataFrame, position: str) -> DataFrame:
+def store_records(
+    parts: DataFrame, position: str, prepare: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Store parsed files once, one row per record, with ``position`` counting from 0 in each file.
 
     ``parts`` has an array of structs, ``records``, that is null where a part is refused; its whole file is
     then refused. Refused and empty files keep rows with a null ``position``, so that they can be reported.
+    ``prepare`` may slim the records' columns before they are stored.
     """
     spark = parts.sparkSession
     kept = [name for name in parts.columns if name != "records"]
@@ -120,6 +127,7 @@ def store_records(parts: DataFrame, position: str) -> DataFrame:
         .select(*kept, "_refused", F.posexplode_outer("records").alias(position, "record"))
         .select(*kept, "_refused", F.col(position).cast("long"), "record.*")
     )
+    rows = prepare(rows) if prepare else rows
     folder, stored = new_folder(spark, "records"), Observation()
     rows.observe(stored, F.max("part_no").alias("last_part")).write.parquet(folder)
     rows = spark.read.schema(rows.schema).parquet(folder)
@@ -167,28 +175,28 @@ def _hadoop_file_system(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def _qualified(spark: SparkSession, location: str) -> str:
+def qualified(spark: SparkSession, location: str) -> str:
     """The location with the scheme that Spark would assume for it."""
     system, path = _hadoop_file_system(spark, location)
     return system.makeQualified(path).toString()
 
 
-def _arrow_file_system(qualified: str) -> tuple[fs.FileSystem, str]:
-    if qualified.startswith("file:"):
-        return fs.LocalFileSystem(), os.path.normpath(qualified.removeprefix("file:"))
-    scheme, authority, path = re.fullmatch(r"(\w+)://([^/]*)(.*)", qualified).groups()
+def _arrow_file_system(full_name: str) -> tuple[fs.FileSystem, str]:
+    if full_name.startswith("file:"):
+        return fs.LocalFileSystem(), os.path.normpath(full_name.removeprefix("file:"))
+    scheme, authority, path = re.fullmatch(r"(\w+)://([^/]*)(.*)", full_name).groups()
     system, top = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}")
     return system, top.rstrip("/") + path
 
 
 def _find(spark: SparkSession, location: str) -> tuple[str, fs.FileInfo]:
     """The folder to which paths are relative, and what lies at the location."""
-    qualified = _qualified(spark, location)
-    system, path = _arrow_file_system(qualified)
+    full_name = qualified(spark, location)
+    system, path = _arrow_file_system(full_name)
     found = system.get_file_info(path)
     if found.type == fs.FileType.NotFound:
         raise FileNotFoundError(f"there is nothing at {location}")
-    return qualified.rpartition("/")[0] if found.is_file else qualified, found
+    return full_name.rpartition("/")[0] if found.is_file else full_name, found
 
 
 def _entries(found: list[fs.FileInfo], prefix_length: int) -> pa.Table:
@@ -211,23 +219,49 @@ def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             yield from _entries(usable, len(top) + 1).to_batches()
 
 
-def _read_files(split: Splitter, part_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(
+    split: Splitter, examine: Examiner | None, part_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def read_blocks(system: fs.FileSystem, path: str) -> Iterator[bytes]:
+        with system.open_input_stream(path, compression=None) as stream:
+            yield from iter(partial(stream.read, part_bytes), b"")
+
     for batch in batches:
         systems = {root: _arrow_file_system(root) for root in batch["root"].unique().to_pylist()}
         for row, (root, path) in enumerate(zip(batch["root"].to_pylist(), batch["path"].to_pylist())):
             system, top = systems[root]
-            with system.open_input_stream(f"{top}/{path}", compression=None) as stream:
-                blocks = iter(partial(stream.read, part_bytes), b"")
-                for part_no, body in enumerate(_cut_into_parts(blocks, partial(split, path))):
-                    part = batch.slice(row, 1).append_column("part_no", pa.array([part_no], pa.int32()))
-                    yield part.append_column("body", pa.array([body], pa.binary()))
+            bodies = cut_into_parts(path, partial(read_blocks, system, f"{top}/{path}"), split, examine)
+            for part_no, body in enumerate(bodies):
+                part = batch.slice(row, 1).append_column("part_no", pa.array([part_no], pa.int32()))
+                yield part.append_column("body", pa.array([body], pa.binary()))
+
 
+def cut_into_parts(
+    path: str, read_blocks: Callable[[], Iterator[bytes]], split: Splitter, examine: Examiner | None = None
+) -> Iterator[bytes | None]:
+    """A file as valid files of about a block each, or a single None if it is gone.
 
-def _cut_into_parts(blocks: Iterator[bytes], split: Callable) -> Iterator[bytes]:
-    pending = next(blocks, b"")
+    A record that outgrows a block may be large, or may never end. The file is examined before more is held.
+    """
+    blocks = read_blocks()
+    try:
+        pending = bytearray(next(blocks, b""))
+    except FileNotFoundError:
+        yield None
+        return
+
+    n_searched = 0
     for block in blocks:
-        if halves := split(pending):
-            part, pending = halves
-            yield part
+        # Searching again only after the bytes have doubled keeps the time linear in a record's size.
+        if len(pending) >= 2 * n_searched:
+            n_searched = len(pending)
+            if halves := split(path, bytes(pending)):
+                yield halves[0]
+                pending, n_searched = bytearray(halves[1]), 0
+            elif examine:
+                if stand_in := examine(path, read_blocks()):
+                    yield stand_in
+                    return
+                examine = None
         pending += block
-    yield pending
+    yield bytes(pending)

@@ -12,16 +12,18 @@ import json
 import logging
 import re
 from collections.abc import Iterator
+from typing import Any
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from chunkmill.cluster import new_folder, spread
 from chunkmill.functions.chunks import ACCEPTED, verdict
+from chunkmill.functions.json_text import Members, WholeNumber, read_json
 from chunkmill.functions.vectors import l1_norm
 from chunkmill.schema import FILES, INDEX, TEXT_FIELDS
 from chunkmill.sources.files import UnreadableFilesError, glob_paths, list_files, paths_at, read_parts, store_records
@@ -39,7 +41,18 @@ _ARRAY_FILE_BYTES = 24 << 20
 _STRING_OR_BRACKET = re.compile(
     rb'(?s)"(?:[^"\\]++|\\.)*+"?|(?P<opening>[\[{])|(?P<closing>[\]}])(?P<comma>\s*+,(?=\s*+\{))?'
 )
-_DECIMALS = pa.schema({"path": pa.string(), "record_no": pa.int64(), "pointer": pa.string(), "number": pa.float64()})
+_LINE = r"\G[ \t\r\n]*+([^\r\n]+)"
+# What Spark's parser can make of an object, an array or a decimal that stands in a text field.
+_MAYBE_REWRITTEN = r'''(?s)\A(?:\{.*\}|\[.*\]|"-?Infinity"|-?0|-?[0-9]+\.[0-9E-]+)\z'''
+_DECIMALS = pa.schema(
+    {
+        "path": pa.string(),
+        "record_no": pa.int64(),
+        "pointer": pa.string(),
+        "is_list": pa.bool_(),
+        "numbers": pa.list_(pa.float64()),
+    }
+)
 
 
 class UnfinishedSnapshotError(RuntimeError):
@@ -47,15 +60,27 @@ class UnfinishedSnapshotError(RuntimeError):
 
 
 def write_snapshot(chunks: DataFrame, folder: str, layout: str, schema: StructType = INDEX) -> int:
-    """Save the chunks' index fields over any earlier snapshot, without a shuffle, and return their number."""
+    """Save the chunks' index fields, without a shuffle, and return their number.
+
+    An earlier snapshot is overwritten only once all chunks are finished and stored in the shared folder, so it
+    outlives a run that fails to make or embed them.
+    """
     if layout not in (JSON, JSONL):
         raise ValueError(f"the layout must be {JSON!r} or {JSONL!r}, not {layout!r}")
-    for path in paths_at(chunks.sparkSession, folder):
+    spark = chunks.sparkSession
+    earlier = paths_at(spark, folder)
+    for path in earlier:
         if not re.fullmatch(r".*/(part-[^/]*\.jsonl?|_SUCCESS|_temporary)", path):
             raise FileExistsError(f"{path} is not part of an earlier snapshot, so it is not overwritten")
 
+    texts = _as_json_objects(chunks, schema)
+    if earlier:
+        finished = new_folder(spark, "snapshot")
+        texts.write.parquet(finished)
+        texts = spark.read.schema(texts.schema).parquet(finished)
+
     written = Observation()
-    texts = _as_json_objects(chunks, schema).observe(written, F.count("*").alias("n_chunks"))
+    texts = texts.observe(written, F.count("*").alias("n_chunks"))
     if layout == JSON:
         writer = texts.mapInArrow(_join_into_arrays, texts.schema).write.option("maxRecordsPerFile", 1)
     else:
@@ -116,12 +141,16 @@ def read_snapshot(spark: SparkSession, folder: str, layout: str, schema: StructT
     return spark.read.schema(schema).json(folder, mode="FAILFAST", multiLine=layout == JSON, lineSep="\n")
 
 
-def list_snapshot_files(spark: SparkSession, location: str, layout: str, required: bool = False) -> DataFrame:
-    """The files of one layout in a folder or table of files, refusing a folder that is still being written.
+def _has_layout(layout: str | None) -> Column:
+    return F.col("path").endswith(f".{layout or JSON}") | F.col("path").endswith(f".{layout or JSONL}")
+
+
+def list_snapshot_files(spark: SparkSession, location: str, layout: str | None, required: bool = False) -> DataFrame:
+    """The files of one layout or both in a folder or table of files, refusing a folder that is being written.
 
     They are ``required`` where finding none would replace a good index with an empty one.
     """
-    files = list_files(spark, location).where(F.col("path").endswith(f".{layout}"))
+    files = list_files(spark, location).where(_has_layout(layout))
     if glob_paths(spark, location, "{_temporary,*/_temporary}") or (required and files.isEmpty()):
         raise UnfinishedSnapshotError(f"there is no finished snapshot at {location}")
     return files
@@ -131,12 +160,12 @@ def parse_snapshots(files: DataFrame, schema: StructType = INDEX) -> DataFrame:
     """Per snapshot file, or per part of a large one: its ``layout``, and ``records`` unless it is ``broken``.
 
     ``from_json`` ignores trailing text and returns partial results. So each text is parsed inside an
-    envelope that catches errors and that ends with a hash of the file, which the file cannot imitate.
+    envelope that catches errors and that ends with a hash of the file, which the file cannot imitate. The few
+    texts that it refuses, or in which it may have rewritten a value, are judged again by an exact reader.
     """
     path, text, seal = F.col("path"), F.col("text"), F.col("seal")
     is_array = F.col("layout") == JSON
-    snapshots = files.where(path.endswith(f".{JSON}") | path.endswith(f".{JSONL}"))
-    parts = read_parts(snapshots, _split_snapshot).withColumns(
+    parts = read_parts(files.where(_has_layout(None)), _split_snapshot).withColumns(
         {
             "layout": F.substring_index(path, ".", -1),
             "text": F.try_validate_utf8(F.col("body").cast("string")),
@@ -161,16 +190,62 @@ def parse_snapshots(files: DataFrame, schema: StructType = INDEX) -> DataFrame:
         is_sound = parsed["error"].isNull() & (parsed["seal"] == seal) & is_one_value & F.forall(records, is_record)
         return ~is_sound.eqNullSafe(True)
 
-    lines = F.regexp_extract_all(text, F.lit(r"\G[ \t\r\n]*+([^\r\n]+)"), 1)
+    def may_be_rewritten(record: Column) -> Column:
+        texts = F.array(*(record[field.name] for field in schema if field.dataType == StringType()))
+        return F.exists(texts, lambda value: value.rlike(_MAYBE_REWRITTEN)).eqNullSafe(True)
+
+    bare_records = ArrayType(StructType([StructField(field.name, field.dataType) for field in schema]))
+
+    @F.arrow_udf(bare_records)
+    def read_exactly(texts: pa.Array, layouts: pa.Array) -> pa.Array:
+        found = [_exact_records(text.as_py(), layout.as_py(), schema.names) for text, layout in zip(texts, layouts)]
+        return pa.array(found, to_arrow_type(bare_records))
+
+    lines = F.regexp_extract_all(text, F.lit(_LINE), 1)
     records = F.flatten(F.flatten(F.col("parsed.arrays")))
+    is_certain = ~F.exists("parsed", is_unsound) & ~F.exists(records, may_be_rewritten)
     return (
         parts.withColumn("parsed", F.transform(F.when(is_array, F.array(text)).otherwise(lines), parse))
-        .withColumn("broken", text.isNull() | F.exists("parsed", is_unsound))
-        .withColumn("records", F.when(~F.col("broken"), records))
-        .select("path", "modified_at", "part_no", "layout", "broken", "text", "records")
+        .select("path", "modified_at", "part_no", "layout", "text", F.when(is_certain, records).alias("records"))
+        .withColumn("text", F.when(F.col("records").isNull(), text))
+        .withColumn("records", F.coalesce("records", read_exactly.asNondeterministic()("text", "layout")))
+        .select("path", "modified_at", "part_no", "layout", F.col("records").isNull().alias("broken"), "records")
     )
 
 
+def _are_records(values: Any) -> bool:
+    """Whether this is a list of objects, each with an embedding that is absent, null or a list of numbers."""
+    if not isinstance(values, list) or not all(isinstance(value, dict) for value in values):
+        return False
+    vectors = (value["embedding"] for value in values if value.get("embedding") is not None)
+    return all(isinstance(vector, list) and set(map(type, vector)) <= {float, WholeNumber} for vector in vectors)
+
+
+def _exact_records(text: str | None, layout: str, fields: list[str]) -> list[dict] | None:
+    """A snapshot's records, with other values than strings in text fields as they were written; None if broken."""
+    if text is None:
+        return None
+    try:
+        if layout == JSON:
+            values, lines = read_json(text), None
+        else:
+            lines = [line for line in re.split(r"[\r\n]", text) if line.strip(" \t")]
+            values = list(map(read_json, lines))
+    except ValueError:
+        return None
+    if not _are_records(values):
+        return None
+
+    def field_of(record: Members, name: str, source: str) -> Any:
+        value = record.get(name)
+        if value is None or name == "embedding":
+            return value
+        return (value if isinstance(value, str) else source[record.written[name]]).encode(errors="replace")
+
+    sources = lines or [text] * len(values)
+    return [{name: field_of(record, name, source) for name in fields} for record, source in zip(values, sources)]
+
+
 def _split_snapshot(path: str, start: bytes) -> tuple[bytes, bytes] | None:
     """Cut a large snapshot between two records."""
     if path.endswith(f".{JSONL}"):
@@ -185,14 +260,13 @@ def _split_snapshot(path: str, start: bytes) -> tuple[bytes, bytes] | None:
 
 
 def read_snapshot_records(
-    files: DataFrame, layout: str, report_dir: str, schema: StructType = INDEX, strict: bool = False
+    files: DataFrame, layout: str | None, report_dir: str, schema: StructType = INDEX, strict: bool = False
 ) -> DataFrame:
-    """The records in the files of one layout, parsed once and numbered per file as ``record_no``.
+    """The records in the files of one layout or of both, parsed once and numbered per file as ``record_no``.
 
     Broken files are listed in ``report_dir``. They stop the run only if it is ``strict``.
     """
-    parts = parse_snapshots(files.where(F.col("path").endswith(f".{layout}")), schema)
-    rows = store_records(parts.drop("layout", "text"), "record_no")
+    rows = store_records(parse_snapshots(files.where(_has_layout(layout)), schema).drop("layout"), "record_no")
     broken = rows.where(F.col("broken")).select("path", "modified_at").distinct()
     reported = Observation()
     broken.observe(reported, F.count("*").alias("n_files")).write.parquet(report_dir, mode="overwrite")
@@ -231,8 +305,8 @@ def scan_chunks_json(
 ) -> DataFrame:
     """Reload the records of JSON array snapshots under the index schema, valid or not.
 
-    Unknown fields are ignored, and a number in a text field becomes its text. A file that is not exactly one
-    array of records gives none; it is listed in ``broken_files``, and stops a ``strict`` run.
+    Unknown fields are ignored, and any other value in a text field is kept as written. A file that is not
+    exactly one array of records gives none; it is listed in ``broken_files``, and stops a ``strict`` run.
     """
     output_dir = output_dir or new_folder(spark, "scan-json")
     files = list_files(spark, f"{data_dir}/{snapshots}")
@@ -285,35 +359,55 @@ def check_snapshot_files(spark: SparkSession, data_dir: str, snapshots: str = SN
 def normalize_numerics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every decimal in the records of JSON array snapshots into a float, and give its JSON Pointer.
 
-    Unknown fields count too, and they have no schema and no limit on depth, so Python walks each record.
+    Unknown fields count too, and they have no schema and no limit on depth, so Python parses each file, once.
+    A list of nothing but decimals, such as a vector, comes back whole for Spark to unfold.
     """
-    files = spark.read.schema(FILES).parquet(f"{data_dir}/{SNAPSHOTS}")
-    parsed = parse_snapshots(files.where(F.col("path").endswith(f".{JSON}")))
-    arrays = parsed.select("path", F.when(F.col("broken"), "[]").otherwise(F.col("text")).alias("text"))
-    return arrays.mapInArrow(_find_decimals, "path string, record_no long, pointer string, number double")
+    files = spark.read.schema(FILES).parquet(f"{data_dir}/{SNAPSHOTS}").where(F.col("path").endswith(f".{JSON}"))
+    pointer = F.when(F.col("is_list"), F.concat_ws("/", "pointer", "index")).otherwise(F.col("pointer"))
+    return (
+        spread(files.select("path", "body"), "path")
+        .mapInArrow(_find_decimals, from_arrow_schema(_DECIMALS))
+        .select("path", "record_no", "pointer", "is_list", F.posexplode("numbers").alias("index", "number"))
+        .select("path", "record_no", pointer.alias("pointer"), "number")
+    )
 
 
 def _find_decimals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for path, text in zip(batch["path"].to_pylist(), batch["text"]):
-            found = [_decimals_by_pointer(record) for record in json.loads(text.as_py())]
-            record_nos = np.repeat(np.arange(len(found)), [len(decimals) for decimals in found])
-            pointers = [pointer for decimals in found for pointer in decimals]
-            numbers = [number for decimals in found for number in decimals.values()]
-            if numbers:
-                yield pa.record_batch([pa.repeat(path, len(numbers)), record_nos, pointers, numbers], _DECIMALS)
-
-
-def _decimals_by_pointer(record: dict) -> dict[str, float]:
-    """Walks with a list of pending containers, since a record may be nested deeper than Python can recurse."""
-    decimals, pending = {}, [("", record)]
+        for path, body in zip(batch["path"].to_pylist(), batch["body"]):
+            rows = [
+                (path, record_no, *found)
+                for record_no, record in enumerate(_records_in_array(body.as_py()))
+                for found in _decimals_in(record)
+            ]
+            if rows:
+                yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_DECIMALS)))
+
+
+def _records_in_array(body: bytes) -> list[dict]:
+    """A file's records with all their fields; none if it is broken."""
+    try:
+        try:
+            # int refuses NaN and Infinity, which Python's parser would otherwise let through.
+            values = json.loads(body.decode(), parse_int=WholeNumber, parse_constant=int)
+        except RecursionError:
+            values = read_json(body.decode())
+    except ValueError:
+        return []
+    return values if _are_records(values) else []
+
+
+def _decimals_in(record: dict) -> Iterator[tuple[str, bool, list[float]]]:
+    """Walks with a list of pending values, since a record may be nested deeper than Python can recurse."""
+    pending: list[tuple[str, Any]] = [("", record)]
     while pending:
-        pointer, container = pending.pop()
-        for step, value in container.items() if isinstance(container, dict) else enumerate(container):
-            if isinstance(step, str):
-                step = step.replace("~", "~0").replace("/", "~1").encode(errors="replace").decode()
-            if isinstance(value, float):
-                decimals[f"{pointer}/{step}"] = value
-            elif isinstance(value, (dict, list)):
-                pending.append((f"{pointer}/{step}", value))
-    return decimals
+        pointer, value = pending.pop()
+        if type(value) is float:
+            yield pointer, False, [value]
+        elif isinstance(value, dict):
+            steps = (name.replace("~", "~0").replace("/", "~1").encode(errors="replace").decode() for name in value)
+            pending += ((f"{pointer}/{step}", member) for step, member in zip(steps, value.values()))
+        elif isinstance(value, list) and set(map(type, value)) == {float}:
+            yield pointer, True, value
+        elif isinstance(value, list):
+            pending += ((f"{pointer}/{index}", item) for index, item in enumerate(value))

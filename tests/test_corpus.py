@@ -1,13 +1,14 @@
 """Reading CSV, lookup and text files from a table or a folder."""
 
 import random
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
 
 from chunkmill.sources import corpus
-from chunkmill.sources.files import PART_SIZE_SETTING, UnreadableFilesError
-from tests.plain import Expected
+from chunkmill.sources.files import PART_SIZE_SETTING, UnreadableFilesError, cut_into_parts
+from tests.plain import Expected, csv_table
 from tests.tables import CORPUS, add_rows, assert_rows, day, write_files
 
 JOBS = [
@@ -48,6 +49,8 @@ def test_large_files_are_read_in_parts_and_still_refused_whole(spark, tmp_path,
     text = "\nname,page_content\r\n" + "".join(f'Ċ{n},"line\n""{n}"", 🙂"\r\n\n5" {n}\n' for n in range(60))
     files = {f"{encoding}.csv": text.encode(encoding) for encoding in ("utf-8", "utf-8-sig", "utf-16")}
     files |= {"long.csv": f"{text}a,b,c".encode(), "open.csv": f'{text}"'.encode(), "bad.csv": text.encode() + b"\xff"}
+    endless = f'{text}a,"{"long " * 200}'.encode()
+    files |= {"endless.csv": endless, "ends.csv": endless + b'"', "endless and bad.csv": endless + b"\xff"}
     files |= {"whole.txt": text.encode(), "small.csv": b"name,page_content\na,b"}
     expected = Expected(as_table(tmp_path, files))
     write_files(tmp_path / "files", files)
@@ -56,6 +59,30 @@ def test_large_files_are_read_in_parts_and_still_refused_whole(spark, tmp_path,
     assert_rows(corpus.check_corpus_files(spark, str(tmp_path), "files"), expected.check_corpus_files())
 
 
+def test_an_unclosed_quote_is_reported_without_holding_the_file():
+    def read_blocks():
+        yield b'name,page_content\na,b\nc,"never closed'
+        for n in range(1000):
+            yield b"%d,more text\n" % n * 700
+
+    tracemalloc.start()
+    parts = list(cut_into_parts("broken.csv", read_blocks, corpus.split_csv, corpus.examine_csv))
+    peak_bytes = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [csv_table(part.decode())[0] for part in parts] == ["ok", "malformed"]
+    assert peak_bytes < 500_000
+
+
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig", "utf-16"])
+def test_the_quote_state_is_carried_across_blocks(encoding):
+    chance = random.Random(0)
+    for n in range(3000):
+        text = "".join(chance.choices(['"', '"', "\n", "é", " "], k=n % 14))
+        body, size = text.encode(encoding), 2 + n % 3
+        blocks = (body[start : start + size] for start in range(0, len(body), size))
+        assert (corpus.examine_csv("a.csv", blocks) is not None) == (csv_table(text)[0] == "malformed")
+
+
 def test_huge_cells_need_no_deep_stack(spark, tmp_path):
     text = 'name,page_content\na,"' + 'x""\n' * 300_000 + '"'
     data_dir = as_table(tmp_path, {"a.csv": text.encode(), "b.csv": text.encode("utf-16")})
