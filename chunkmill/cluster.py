@@ -104,7 +104,19 @@ def join_skewed(
     other, _, fits_broadcast = other if isinstance(other, Measured) else measure(other)
     if fits_broadcast:
         return rows.join(F.broadcast(other), list(keys), how)
+    return _join_salted(rows, other, keys, how)
 
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of rows, in which a key may be very popular, to a large table that holds each key once.
+
+    If the rows are few they are broadcast and the table stays where it is. Otherwise popular keys are salted.
+    """
+    rows, _, fits_broadcast = measure(rows)
+    return table.join(F.broadcast(rows), list(keys)) if fits_broadcast else _join_salted(rows, table, keys, "inner")
+
+
+def _join_salted(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     # A key is hot if it exceeds one of these shares, so there are fewer hot keys than shares.
     spark = rows.sparkSession
     n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

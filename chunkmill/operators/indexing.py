@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chunkmill.cluster import ensure_checkpoint_dir, join_skewed, new_folder, spread
 from chunkmill.functions.chunks import ACCEPTED, document_of, verdict
 from chunkmill.functions.vectors import l1_norm
-from chunkmill.schema import CHUNK_UPLOADS, EMBEDDING_DIMENSIONS, INDEX, NOT_FOUND, TEXT_FIELDS
+from chunkmill.schema import CHUNK_UPLOADS, EMBEDDING_DIMENSIONS, INDEX, NOT_FOUND, TEXT_FIELDS, width_of
 from chunkmill.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -143,7 +143,7 @@ def upsert_index(spark: SparkSession, data_dir: str, output_dir: str | None = No
         index.replace(spread(first_rows, "id"))
 
     uploads = spark.read.schema(CHUNK_UPLOADS).parquet(f"{data_dir}/chunk_uploads.parquet")
-    n_loaded = index.upsert(admit_uploads(uploads, ["upload_id"], f"{output_dir}/failure_log"))
+    n_loaded = index.upsert(admit_uploads(uploads, ["upload_id"], f"{output_dir}/failure_log", width_of(index.schema)))
     log.info("%d rows loaded into %s", n_loaded, index.path)
     return index.read().select(*TEXT_FIELDS, l1_norm(F.col("embedding")).alias("embedding_l1"))
 

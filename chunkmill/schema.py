@@ -53,6 +53,18 @@ INDEX = StructType(
 )
 TEXT_FIELDS = tuple(field.name for field in INDEX if field.dataType == StringType())
 
+
+def with_width(index: StructType, dimensions: int) -> StructType:
+    """An index's fields, for vectors of another width."""
+    vector = index_field("embedding", searchable=True, retrievable=False, dimensions=dimensions)
+    return StructType([vector if field.name == vector.name else field for field in index])
+
+
+def width_of(index: StructType) -> int:
+    """The width that an index declares for its vectors. Rows without a definition have the standard one."""
+    return index["embedding"].metadata.get("dimensions", EMBEDDING_DIMENSIONS)
+
+
 # The input tables. Streams need a declared schema, and it spares batch jobs a pass over file footers.
 _CHUNK_COLUMNS = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in INDEX)
 SEARCH_RESULTS = "row_id long, source_file string, " + ", ".join(f"{name} string" for name in SOURCE_FIELDS)

@@ -3,64 +3,83 @@
 Plain Parquet has no MERGE, and rewriting a whole index for each small load would cost as much as
 building it. So every write goes to a new folder, named after the first and last load that it covers::
 
-    index/000000-000004/    all rows as of load 4; a full table starts at 0
-    index/000005-000005/    the rows upserted by load 5
+    index/000000-000004/        all rows as of load 4; a full table starts at 0
+    index/000005-000005/        the rows upserted or deleted by load 5
+    index/000000-000009-200/    all rows as of load 9, in 200 of Spark's buckets by key
 
 A folder counts once Spark has marked it with ``_SUCCESS``, so a failed write leaves the table as it was.
-A key's rows are those of the newest folder that holds the key. One writer at a time is assumed, and
-nothing is ever deleted.
+A key's rows are those of the newest folder that holds the key. Reading never shuffles a large table: the
+upserted keys are broadcast while they are few, and the table is rewritten in buckets when they outgrow that.
+One writer at a time is assumed, and no folder is ever removed.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
 from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
-from chunkmill.cluster import broadcast_if_small
+from chunkmill.cluster import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES, Measured, measure
+from chunkmill.schema import INDEX
 from chunkmill.sources.files import folder_bytes, glob_paths
 
 # The table is rewritten only once its upserts are large, both by themselves and as a share of it. Until
-# then they are merged with each other when they become many, so that reads stay cheap.
+# then those of like size are merged with each other when they become many, so that reads stay cheap.
 MIN_REWRITE_BYTES = 1 << 30
 REWRITE_SHARE = 0.25
 MAX_PENDING_UPSERTS = 16
 
+_DELETED = StructField("_deleted", BooleanType())
+
 
 class Load(NamedTuple):
+    folder: str
     first: int
     last: int
-    folder: str
+    n_buckets: int = 0
 
 
 class KeyedTable:
     """The table under ``path``. Its ``key`` column is never null; a key may have several rows.
 
-    Rows are written under ``schema``: other columns are left out and missing ones become null.
+    Rows are written under ``schema``: other columns are left out and missing ones become null. Within each
+    file they are ``sorted_by`` some columns, so that Parquet can skip pages for a filter on those.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: str = "id"):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, key: str = "id", sorted_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = key
+        self.sorted_by = sorted_by
 
     @cached_property
     def schema(self) -> StructType:
         """The stored columns, then any that are newly declared. Older rows read those as null."""
         loads = self._live_loads()
-        stored = self.spark.read.parquet(loads[-1].folder).schema if loads else StructType()
+        stored = self.spark.read.parquet(loads[-1].folder).drop(_DELETED.name).schema if loads else StructType()
         return StructType([*stored, *(field for field in self.declared if field.name not in stored.names)])
 
     def exists(self) -> bool:
         return bool(self._live_loads())
 
+    def version(self) -> int:
+        """A number that grows with every finished write; 0 before the first."""
+        return max((load.last for load in self._live_loads()), default=0)
+
     def read(self) -> DataFrame:
         """The current rows; none if the table was never written. Later writes don't affect the result."""
-        return self._newest_rows(self._live_loads())
+        loads = self._live_loads()
+        if len(loads) <= 1:
+            return self.spark.read.schema(self.schema).parquet(*(load.folder for load in loads))
+        return self._newest_rows(loads).where(F.col(_DELETED.name).isNull()).drop(_DELETED.name)
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, with only the declared columns, and return their number."""
@@ -68,66 +87,127 @@ class KeyedTable:
         self.schema = self.declared
         return n_rows
 
-    def upsert(self, rows: DataFrame) -> int:
-        """Put ``rows`` in place of all stored rows with the same keys, and return their number."""
+    def upsert(self, rows: DataFrame, deleted: DataFrame | None = None) -> int:
+        """Put ``rows`` in place of all stored rows with the same keys, and drop the keys in ``deleted``.
+
+        Both happen in one step. Returns the number of rows and keys given.
+        """
         if not self.exists():
             return self.replace(rows)
-        n_rows = self._write(rows, self.schema)
+        with_marks = StructType([*self.schema, _DELETED])
+        if deleted is not None:
+            marks = deleted.select(self.key, F.lit(True).alias(_DELETED.name))
+            rows = rows.unionByName(marks, allowMissingColumns=True)
+        n_rows = self._write(rows, self.schema if deleted is None else with_marks)
+
         base, *upserts = self._live_loads()
-        n_bytes = sum(folder_bytes(self.spark, load.folder) for load in upserts)
-        if n_bytes >= MIN_REWRITE_BYTES and n_bytes >= REWRITE_SHARE * folder_bytes(self.spark, base.folder):
+        base_bytes, *sizes = (folder_bytes(self.spark, load.folder) for load in (base, *upserts))
+        is_large = base_bytes > int(self.spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        if is_large and not base.n_buckets and not self._upserted_keys(upserts).fits_broadcast:
+            self.compact(in_buckets=True)
+        elif sum(sizes) >= max(MIN_REWRITE_BYTES, REWRITE_SHARE * base_bytes):
             self.compact()
         elif len(upserts) > MAX_PENDING_UPSERTS:
-            self._write(self._newest_rows(upserts), self.schema, first=upserts[0].first)
+            # A load is merged again only once the newer ones outweigh it, so a row moves a logarithmic number of times.
+            oldest = next((n for n in range(len(sizes) - 1) if sizes[n] <= sum(sizes[n + 1 :])), len(sizes) - 2)
+            self._write(self._newest_rows(upserts[oldest:]), with_marks, first=upserts[oldest].first)
         return n_rows
 
-    def compact(self) -> None:
-        """Rewrite the table as one folder, so that reading it is a plain scan again."""
-        if len(self._live_loads()) > 1:
-            self._write(self.read(), self.schema, first=0)
+    def compact(self, in_buckets: bool = False) -> None:
+        """Rewrite the table as one folder, so that reading it is a plain scan again. Buckets, once made, stay."""
+        loads = self._live_loads()
+        if len(loads) > 1:
+            settings = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
+            n_buckets = min(int(self.spark.conf.get(name)) for name in settings)
+            self._write(self.read(), self.schema, 0, n_buckets if in_buckets or loads[0].n_buckets else 0)
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished folders, which may be removed once no job reads or writes them."""
-        live = {load.folder for load in self._live_loads()}
-        return [load.folder for load in self._list_loads() if load.folder not in live]
-
-    def _list_loads(self, marker: str = "") -> list[Load]:
-        loads = []
-        for path in glob_paths(self.spark, self.path, f"[0-9]*-[0-9]*{marker}"):
-            folder = path.removesuffix(marker)
-            first, last = folder.rpartition("/")[2].split("-")
-            loads.append(Load(int(first), int(last), folder))
+        live = self._live_loads()
+        return [load.folder for load in self._list_loads() if load not in live]
+
+    def _list_loads(self) -> list[Load]:
+        folders = glob_paths(self.spark, self.path, "[0-9]*-[0-9]*")
+        loads = (Load(folder, *map(int, folder.rpartition("/")[2].split("-"))) for folder in folders)
         return sorted(loads, key=lambda load: load.last)
 
     def _live_loads(self) -> list[Load]:
         """The finished folders that no newer one covers, oldest first."""
         live: list[Load] = []
-        for load in reversed(self._list_loads("/_SUCCESS")):
-            if not live or load.last < live[0].first:
+        for load in reversed(self._list_loads()):
+            if (not live or load.last < live[0].first) and glob_paths(self.spark, load.folder, "_SUCCESS"):
                 live.insert(0, load)
         return live
 
-    def _newest_rows(self, loads: list[Load]) -> DataFrame:
+    def _upserted_keys(self, upserts: list[Load]) -> Measured:
         reader = self.spark.read.schema(self.schema)
-        if len(loads) <= 1:
-            return reader.parquet(*(load.folder for load in loads))
-        parts = [reader.parquet(load.folder).withColumn("_load", F.lit(load.last)) for load in loads]
-        upserted_keys = (
-            reduce(DataFrame.union, parts[1:])
-            .groupBy(F.col(self.key).alias("_key"))
-            .agg(F.max("_load").alias("_newest"))
+        keys = (reader.parquet(load.folder).select(self.key, F.lit(load.last).alias("_load")) for load in upserts)
+        by_key = reduce(DataFrame.union, keys).groupBy(F.col(self.key).alias("_key"))
+        return measure(by_key.agg(F.max("_load").alias("_newest")))
+
+    def _newest_rows(self, loads: list[Load]) -> DataFrame:
+        """Each key's rows, or the mark of its deletion, from the last of two or more loads that has the key."""
+        oldest, *between, newest = loads
+        with_marks = StructType([*self.schema, _DELETED])
+        reader = self.spark.read.schema(with_marks)
+        upserted, _, fits_broadcast = self._upserted_keys(loads[1:])
+        upserted = upserted.hint("broadcast" if fits_broadcast else "shuffle_hash")
+        is_upserted = F.col(self.key) == F.col("_key")
+
+        use_buckets = oldest.n_buckets and not fits_broadcast
+        oldest_rows = self._read_buckets(oldest).to(with_marks) if use_buckets else reader.parquet(oldest.folder)
+        rows = oldest_rows.join(upserted, is_upserted, "left_anti").union(reader.parquet(newest.folder))
+        if not between:
+            return rows
+        numbered = (reader.parquet(load.folder).withColumn("_load", F.lit(load.last)) for load in between)
+        is_superseded = is_upserted & (F.col("_load") < F.col("_newest"))
+        return rows.union(reduce(DataFrame.union, numbered).join(upserted, is_superseded, "left_anti").drop("_load"))
+
+    def _read_buckets(self, load: Load) -> DataFrame:
+        """Spark knows of buckets only through its catalog, so the folder is an external table while it is planned."""
+        name = f"chunkmill_{uuid.uuid4().hex}"
+        self.spark.sql(
+            f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet "
+            f"CLUSTERED BY (`{self.key}`) INTO {load.n_buckets} BUCKETS LOCATION {{folder}}",
+            folder=load.folder,
         )
-        is_superseded = (F.col(self.key) == F.col("_key")) & (F.col("_load") < F.col("_newest"))
-        older = reduce(DataFrame.union, parts[:-1])
-        survivors = older.join(broadcast_if_small(upserted_keys), is_superseded, "left_anti")
-        return survivors.union(parts[-1]).drop("_load")
+        try:
+            return self.spark.table(name)
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
 
-    def _write(self, rows: DataFrame, schema: StructType, first: int | None = None) -> int:
+    def _write(self, rows: DataFrame, schema: StructType, first: int | None = None, n_buckets: int = 0) -> int:
         last = max((load.last for load in self._list_loads()), default=0) + 1
         folder = f"{self.path}/{last if first is None else first:06d}-{last:06d}"
+        if n_buckets:
+            rows = rows.repartition(n_buckets, self.key)
+        elif self.sorted_by:
+            rows = rows.sortWithinPartitions(*self.sorted_by)
+
         # Column metadata reaches the files only on an alias; on a plain column the optimizer may drop it.
         described = rows.to(schema).select(*(F.col(f.name).alias(f.name, metadata=f.metadata) for f in schema))
         written = Observation()
         writer = described.observe(written, F.count("*").alias("n_rows")).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        if n_buckets:
+            name = f"chunkmill_{uuid.uuid4().hex}"
+            writer = writer.bucketBy(n_buckets, self.key).sortBy(*(self.sorted_by or [self.key]))
+            writer.saveAsTable(name, format="parquet", path=f"{folder}-{n_buckets}")
+            # The table is external, so its files stay.
+            self.spark.sql(f"DROP TABLE {name}")
+        else:
+            writer.parquet(folder)
         return written.get["n_rows"]
+
+
+def index_to_search(spark: SparkSession, data_dir: str, index_dir: str | None) -> DataFrame:
+    """The index that an ingest stored in ``index_dir``, with its own definition, or else ``index_chunks``.
+
+    A location without an index is refused, since searching it would silently find nothing.
+    """
+    if index_dir is None:
+        return spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
+    index = KeyedTable(spark, index_dir, INDEX)
+    if not index.exists():
+        raise FileNotFoundError(f"there is no index at {index_dir}")
+    return index.read()
