@@ -1,46 +1,73 @@
-"""Sending the upload queue to an outside receiver in batches, with an outcome on record for every row.
+"""Sending chunks to an outside receiver in batches, with an outcome on record for every row.
 
-Spark may run a task again, so a batch can arrive twice. Receivers must treat a repeated id as an upsert.
+Batches go out in parallel, and Spark may run a task again, so they can arrive twice and in any order. Each row
+therefore carries its version, such as its ``upload_id``, and a receiver must keep the greatest one per id.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from chunkmill.cluster import new_folder, number_rows
 from chunkmill.remote import Retry, Service
-from chunkmill.schema import CHUNK_UPLOADS, EMBEDDING_DIMENSIONS, INDEX, MAX_CONTENT_BYTES, UPLOAD_BATCH_SIZE
+from chunkmill.schema import (
+    CHUNK_UPLOADS,
+    EMBEDDING_DIMENSIONS,
+    INDEX,
+    MAX_CONTENT_BYTES,
+    UPLOAD_BATCH_SIZE,
+    width_of,
+)
 from chunkmill.sources.keyed_table import KeyedTable
 
-# A receiver takes a batch's number and its index fields, and tells for each row whether it accepted it.
-Receiver = Callable[[int, pa.Table], Sequence[bool]]
-
-# A row that was not delivered keeps its ``chunk``, so that it can be examined or resent without the queue.
+OUTCOME = "attempts int, status string, waited_seconds double, error string"
 STATUSES = (
-    "upload_id long, id string, batch_no long, run_no int, attempts int, status string, "
-    f"waited_seconds double, error string, chunk {INDEX.simpleString()}"
+    f"upload_id long, id string, batch_no long, run_no int, {OUTCOME}, is_rehearsal boolean, "
+    f"chunk {INDEX.simpleString()}"
 )
+FAILURE_COLUMNS = ("batch_no", "status", "error", "chunk.*")
 RECORD_WAITS_ONLY = Retry(sleep=lambda seconds: None)
 
 
+class Receiver(Protocol):
+    """An outside index. Where no job recreates it, a plain function will do."""
+
+    def __call__(self, batch_no: int, chunks: pa.Table) -> Sequence[bool]:
+        """Take the index fields and version columns of a batch, and tell for each row whether it was accepted."""
+
+    def recreate_index(self, schema: StructType) -> None:
+        """Replace the index by an empty one with these fields."""
+
+
 @dataclass(frozen=True)
 class HostedIndex:
-    """A receiver that sends ``{value: [record]}`` to a service and reads ``{value: [{key, status}]}``."""
+    """A receiver that sends ``{value: [record]}`` to a service and reads ``{value: [{key, status}]}``.
+
+    To recreate the index, it sends ``{fields: [{name, type, attributes}]}`` to ``recreating_service``.
+    """
 
     service: Service
+    recreating_service: Service | None = None
 
     def __call__(self, batch_no: int, chunks: pa.Table) -> list[bool]:
         records = [{name: value for name, value in row.items() if value is not None} for row in chunks.to_pylist()]
         accepted = {result["key"] for result in self.service({"value": records})["value"] if result["status"]}
         return [record.get("id") in accepted for record in records]
 
+    def recreate_index(self, schema: StructType) -> None:
+        if self.recreating_service is None:
+            raise ValueError("this receiver was given no service that recreates its index")
+        fields = [{"name": field.name, "type": field.dataType.simpleString(), **field.metadata} for field in schema]
+        self.recreating_service({"fields": fields})
+
 
 @dataclass
 class RehearsalReceiver:
@@ -50,20 +77,25 @@ class RehearsalReceiver:
     """
 
     unreliable: bool = False
-    calls: Counter = field(default_factory=Counter)
+    dimensions: int = EMBEDDING_DIMENSIONS
+    _batch: pa.Table | None = None
+    _n_calls: int = 0
 
     def __call__(self, batch_no: int, chunks: pa.Table) -> list[bool]:
-        self.calls[batch_no] += 1
-        if self.unreliable and self.calls[batch_no] <= (batch_no + 5) % 7:
-            raise ConnectionError(f"call {self.calls[batch_no]} for batch {batch_no} did not get through")
+        self._batch, self._n_calls = chunks, self._n_calls + 1 if chunks is self._batch else 1
+        if self.unreliable and self._n_calls <= (batch_no + 5) % 7:
+            raise ConnectionError(f"call {self._n_calls} for batch {batch_no} did not get through")
         rows = zip(chunks["id"].to_pylist(), chunks["content"].to_pylist(), chunks["embedding"].to_numpy())
         return [
             bool(key)
             and len((content or "").encode()) <= MAX_CONTENT_BYTES
-            and (vector is None or (len(vector) == EMBEDDING_DIMENSIONS and bool(np.isfinite(vector).all())))
+            and (vector is None or (len(vector) == self.dimensions and bool(np.isfinite(vector).all())))
             for key, content, vector in rows
         ]
 
+    def recreate_index(self, schema: StructType) -> None:
+        self.dimensions = width_of(schema)
+
 
 def in_batches(uploads: DataFrame, batch_size: int = UPLOAD_BATCH_SIZE) -> DataFrame:
     """Each upload once, with its ``batch_no`` and ``slot`` by ascending ``upload_id``. Only ids are sorted."""
@@ -78,15 +110,27 @@ def in_batches(uploads: DataFrame, batch_size: int = UPLOAD_BATCH_SIZE) -> DataF
     return uploads.dropDuplicates(["upload_id"]).join(places, "upload_id")
 
 
-def send_batches(queued: DataFrame, receiver: Receiver, retry: Retry, output_dir: str) -> DataFrame:
-    """Send each batch from a task, merge the outcomes into the status table and return that table.
+def send_batches(
+    queued: DataFrame,
+    receiver: Receiver,
+    retry: Retry,
+    version: Sequence[str],
+    within: Sequence[str] = (),
+    fields: Sequence[str] = tuple(INDEX.names),
+) -> DataFrame:
+    """Each row's ``OUTCOME``. Evaluating this sends the batches from tasks, so store it once and read that.
 
-    ``queued`` has ``upload_id``, ``batch_no``, the index fields, and ``run_no`` and ``attempts`` so far.
+    A batch is the rows of one ``batch_no`` ``within`` some columns, in the order of their ``version``. The index
+    ``fields`` come back as ``chunk`` for rows that were not delivered, so that those can be examined or resent
+    without the queue. The ``id`` and all other columns pass through.
     """
+    carried = ["id", *(name for name in queued.columns if name not in fields)]
+    passed = [*queued.select(*carried).schema, StructField("chunk", queued.select(*fields).schema)]
+    schema = StructType([*passed, *StructType.fromDDL(OUTCOME)]).toNullable()
 
     def send(batch: pa.Table) -> pa.Table:
-        batch = batch.sort_by("upload_id")
-        chunks, n_rows = batch.select(INDEX.names), batch.num_rows
+        batch = batch.sort_by([(name, "ascending") for name in version])
+        chunks, n_rows = batch.select([*fields, *version]), batch.num_rows
 
         def call() -> np.ndarray:
             return np.asarray(receiver(batch["batch_no"][0].as_py(), chunks), bool).reshape(n_rows)
@@ -95,27 +139,26 @@ def send_batches(queued: DataFrame, receiver: Receiver, retry: Retry, output_dir
         failed = outcome.error is not None
         accepted = np.zeros(n_rows, bool) if failed else outcome.value
         return pa.table(
-            {
-                "upload_id": batch["upload_id"],
-                "id": batch["id"],
-                "batch_no": batch["batch_no"],
-                "run_no": pa.array(batch["run_no"].to_numpy() + 1, pa.int32()),
-                "attempts": pa.array(batch["attempts"].to_numpy() + outcome.attempts, pa.int32()),
+            {name: batch[name] for name in carried}
+            | {
+                "chunk": batch.select(list(fields)).to_struct_array().take(pa.array(np.arange(n_rows), mask=accepted)),
+                "attempts": np.full(n_rows, outcome.attempts, np.int32),
                 "status": np.where(accepted, "delivered", "failed" if failed else "rejected"),
                 "waited_seconds": np.full(n_rows, outcome.waited_seconds),
                 "error": pa.array([repr(outcome.error) if failed else None] * n_rows, pa.string()),
-                "chunk": chunks.to_struct_array().take(pa.array(np.arange(n_rows), mask=accepted)),
             }
         )
 
-    # Writing the outcomes is the one action that sends. Everything after it reads the stored table.
-    table = KeyedTable(queued.sparkSession, f"{output_dir}/statuses", STATUSES, key="upload_id")
-    table.upsert(queued.groupBy("batch_no").applyInArrow(send, STATUSES))
-    statuses = table.read()
-    undelivered = statuses.where(F.col("status") != "delivered")
-    failures = undelivered.select("upload_id", "batch_no", "status", "error", "chunk.*")
-    failures.write.parquet(f"{output_dir}/failure_log", mode="overwrite")
-    return statuses
+    return queued.groupBy(*within, "batch_no").applyInArrow(send, schema)
+
+
+def _status_table(spark: SparkSession, output_dir: str, is_rehearsal: bool) -> tuple[KeyedTable, bool]:
+    """The status table, and whether it holds a delivery of the same kind, real or rehearsed, to go on from."""
+    table = KeyedTable(spark, f"{output_dir}/statuses", STATUSES, key="upload_id")
+    any_row = table.read().select("is_rehearsal").first() if table.exists() else None
+    if any_row and is_rehearsal and not any_row.is_rehearsal:
+        raise ValueError(f"{table.path} records a real delivery, which a run without a receiver would falsify")
+    return table, any_row is not None and bool(any_row.is_rehearsal) == is_rehearsal
 
 
 def assign_batches(spark: SparkSession, data_dir: str, batch_size: int = UPLOAD_BATCH_SIZE) -> DataFrame:
@@ -134,14 +177,20 @@ def deliver_batches(
 ) -> DataFrame:
     """Send the whole queue. A batch that fails every attempt is recorded and doesn't stop the others.
 
-    Without a ``receiver`` this is a rehearsal against an unreliable one, with waits recorded, not slept.
+    Without a ``receiver`` this is a rehearsal against an unreliable one, with waits recorded, not slept. A
+    rehearsal refuses an ``output_dir`` that holds the statuses of a real delivery.
     """
     output_dir = output_dir or new_folder(spark, "delivery")
-    if receiver is None:
+    if is_rehearsal := receiver is None:
         receiver, retry = RehearsalReceiver(unreliable=True), RECORD_WAITS_ONLY
+    table, _ = _status_table(spark, output_dir, is_rehearsal)
     uploads = spark.read.schema(CHUNK_UPLOADS).parquet(f"{data_dir}/chunk_uploads.parquet").drop("saved_at")
-    queued = in_batches(uploads, batch_size).withColumns({"run_no": F.lit(0), "attempts": F.lit(0)})
-    statuses = send_batches(queued, receiver, retry, output_dir)
+
+    outcomes = send_batches(in_batches(uploads, batch_size), receiver, retry, ["upload_id"])
+    table.replace(outcomes.withColumns({"run_no": F.lit(1), "is_rehearsal": F.lit(is_rehearsal)}))
+    statuses = table.read()
+    failures = statuses.where(F.col("status") != "delivered").select("upload_id", *FAILURE_COLUMNS)
+    failures.write.parquet(f"{output_dir}/failure_log", mode="overwrite")
     return statuses.select("upload_id", "id", "batch_no", "attempts", "status", "waited_seconds")
 
 
@@ -154,14 +203,19 @@ def resume_delivery(
 ) -> DataFrame:
     """Resend the batches that the status table shows as failed, after a first delivery if there was none.
 
-    Without a ``receiver`` this is a rehearsal in which the receiver has recovered.
+    Without a ``receiver`` this is a rehearsal in which the receiver has recovered. It refuses the statuses of a
+    real delivery, and for a real receiver those of a rehearsal count as no delivery.
     """
     output_dir = output_dir or new_folder(spark, "delivery")
-    earlier = KeyedTable(spark, f"{output_dir}/statuses", STATUSES, key="upload_id")
-    if not earlier.exists():
+    table, can_resume = _status_table(spark, output_dir, is_rehearsal=receiver is None)
+    if not can_resume:
         deliver_batches(spark, data_dir, output_dir, receiver, retry)
 
-    failed = earlier.read().where(F.col("status") == "failed")
-    queued = failed.select("upload_id", "batch_no", "run_no", "attempts", "chunk.*")
-    statuses = send_batches(queued, receiver or RehearsalReceiver(), retry, output_dir)
+    failed = table.read().where(F.col("status") == "failed")
+    queued = failed.select("upload_id", "batch_no", "run_no", "is_rehearsal", failed.attempts.alias("spent"), "chunk.*")
+    outcomes = send_batches(queued, receiver or RehearsalReceiver(), retry, ["upload_id"])
+    table.upsert(outcomes.withColumns({"run_no": F.col("run_no") + 1, "attempts": F.col("attempts") + F.col("spent")}))
+    statuses = table.read()
+    failures = statuses.where(F.col("status") != "delivered").select("upload_id", *FAILURE_COLUMNS)
+    failures.write.parquet(f"{output_dir}/failure_log", mode="overwrite")
     return statuses.select("upload_id", "id", "batch_no", "run_no", "attempts", "status")

@@ -1,5 +1,6 @@
 """The stored index: loading, failing safely, backing up, and delivering to an outside receiver."""
 
+import re
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from chunkmill.cluster import BROADCAST_SETTING
 from chunkmill.operators import delivery, indexing
 from chunkmill.schema import INDEX
 from chunkmill.sources import keyed_table
@@ -15,6 +17,8 @@ from chunkmill.sources.keyed_table import KeyedTable
 from tests import plain
 from tests.tables import add_rows, assert_rows, plan_of, rows_of
 
+UNRELIABLE = delivery.RehearsalReceiver(unreliable=True), delivery.RECORD_WAITS_ONLY
+
 
 @pytest.mark.parametrize(
     "job",
@@ -94,6 +98,43 @@ def test_reading_after_a_small_upsert_does_not_shuffle_the_table(spark, output_d
     assert "hashpartitioning" not in plan_of(table.read())
 
 
+def test_reading_after_a_large_upsert_neither_shuffles_the_table_nor_broadcasts(spark, tmp_path, configure):
+    configure(BROADCAST_SETTING, "1000")
+    table = KeyedTable(spark, f"{tmp_path}/it's 100% mine", INDEX)
+    for stop, content in ((5000, "first"), (500, "second"), (400, "third"), (300, "fourth")):
+        table.upsert(spark.range(stop).select(F.col("id").cast("string"), F.lit(content).alias("content")))
+
+    rows = table.read()
+    assert "Broadcast" not in plan_of(rows)
+    # Only the upserted keys and the third load are shuffled.
+    assert sorted(re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(rows))) == ["_key", "_key", "id"]
+    assert "Bucketed: true" in plan_of(rows)
+    counts = dict(rows.groupBy("content").count().collect())
+    assert counts == {"first": 4500, "second": 100, "third": 100, "fourth": 300}
+    assert rows.schema == INDEX and not spark.catalog.listTables()
+
+
+def test_merging_upserts_does_not_rewrite_them_all_each_time(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_PENDING_UPSERTS", 4)
+    table, n_loads = KeyedTable(spark, output_dir, "id long, value long"), 41
+    for load in range(n_loads):
+        table.upsert(spark.range(500 * load, 500 * load + 500, 1, 1).withColumn("value", F.xxhash64("id")))
+    assert table.read().count() == 500 * n_loads
+    # Merging all pending loads each time would write 230 loads' worth.
+    assert spark.read.parquet(f"{output_dir}/*").count() <= 500 * 3.5 * n_loads
+
+
+def test_deleted_keys_stay_deleted_through_merges(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_PENDING_UPSERTS", 1)
+    table = KeyedTable(spark, output_dir, "id long, value int")
+    table.replace(numbers(spark, 0, 4, 1))
+    table.upsert(numbers(spark, 3, 4, 2), deleted=spark.range(2))
+    table.upsert(numbers(spark, 1, 2, 3))
+    for _ in range(2):
+        assert dict(KeyedTable(spark, output_dir, "id long").read().collect()) == {1: 3, 2: 1, 3: 2}
+        table.compact()
+
+
 def test_added_columns_survive_an_upsert_that_does_not_know_them(spark, output_dir):
     KeyedTable(spark, output_dir, "id long").replace(numbers(spark, 0, 1, 0))
     KeyedTable(spark, output_dir, "id long, value int").upsert(numbers(spark, 1, 2, 1))
@@ -142,11 +183,22 @@ def test_only_failed_batches_are_resent_and_only_once(spark, queue, output_dir,
             print(batch_no, chunks.num_rows, *chunks.column_names, file=calls)
         return chunks["id"].is_valid().to_pylist()
 
-    delivery.deliver_batches(spark, queue, output_dir)
+    delivery.deliver_batches(spark, queue, output_dir, *UNRELIABLE)
     for _ in range(2):
         statuses = delivery.resume_delivery(spark, queue, output_dir, receiver)
         assert_rows(statuses, plain.Expected(queue).resume_delivery())
-    assert journal.read_text().split() == ["1", "500", *INDEX.names]
+    assert journal.read_text().split() == ["1", "500", *INDEX.names, "upload_id"]
+
+
+def test_a_rehearsal_and_a_real_delivery_never_share_statuses(spark, queue, output_dir):
+    delivery.resume_delivery(spark, queue, output_dir)
+    real = rows_of(delivery.resume_delivery(spark, queue, output_dir, *UNRELIABLE))
+    assert sum(row["status"] == "failed" for row in real) == 500
+    for rehearse in (delivery.resume_delivery, delivery.deliver_batches):
+        with pytest.raises(ValueError, match="records a real delivery"):
+            rehearse(spark, queue, output_dir)
+    stored = KeyedTable(spark, f"{output_dir}/statuses", delivery.STATUSES, key="upload_id").read()
+    assert_rows(stored.select(*real[0]), real)
 
 
 def test_a_hosted_index_gets_no_null_fields_and_answers_per_row():
