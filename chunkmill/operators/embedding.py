@@ -15,6 +15,7 @@ import pyarrow as pa
 from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chunkmill.cluster import broadcast_if_small, ensure_checkpoint_dir, join_skewed, new_folder, number_rows, spread
 from chunkmill.functions.chunks import ACCEPTED, verdict
@@ -22,7 +23,7 @@ from chunkmill.functions.vectors import l1_norm, unit_rows
 from chunkmill.operators.chunking import BytePairs
 from chunkmill.operators.indexing import latest_per_id
 from chunkmill.remote import NO_QUOTA, Quota, Retry, Service, in_request_order
-from chunkmill.schema import CHUNK_UPLOADS, EMBED_BATCH_SIZE, EMBEDDING_DIMENSIONS, INDEX, MAX_MODEL_TOKENS
+from chunkmill.schema import CHUNK_UPLOADS, EMBED_BATCH_SIZE, EMBEDDING_DIMENSIONS, INDEX, MAX_MODEL_TOKENS, width_of
 from chunkmill.sources.keyed_table import KeyedTable
 
 # A run of letters and numbers: the search terms again, for embedders, which are handed Python strings.
@@ -49,7 +50,7 @@ class HashingEmbedder:
 
     def __call__(self, texts: Sequence[str]) -> np.ndarray:
         terms = [TERM.findall(text.lower()) for text in texts]
-        hashes = np.fromiter(map(_term_hash, chain.from_iterable(terms)), np.int64)
+        hashes = np.fromiter(map(term_hash, chain.from_iterable(terms)), np.int64)
         rows = np.repeat(np.arange(len(texts)), list(map(len, terms)))
         sums = np.zeros((len(texts), self.dimensions))
         np.add.at(sums, (rows, hashes % self.dimensions), np.where(hashes < 2**31, 1.0, -1.0))
@@ -57,7 +58,7 @@ class HashingEmbedder:
 
 
 @lru_cache(maxsize=1 << 18)
-def _term_hash(term: str) -> int:
+def term_hash(term: str) -> int:
     return int.from_bytes(hashlib.md5(term.encode(), usedforsecurity=False).digest()[:4])
 
 
@@ -120,6 +121,21 @@ class Embedding:
         if self.batch_size < 1:
             raise ValueError(f"the batch size must be positive, not {self.batch_size}")
 
+    @property
+    def n_tasks(self) -> int | None:
+        """How many tasks may call the embedder, if it has a quota that says so."""
+        return getattr(self.embedder, "quota", NO_QUOTA).n_tasks
+
+    def require_width_of(self, index: StructType) -> None:
+        """Refuse an index that would refuse the vectors, before any of them is paid for."""
+        if self.embedder.dimensions != width_of(index):
+            raise ValueError(f"the embedder's width is {self.embedder.dimensions}, but the index's {width_of(index)}")
+
+    def add_to(self, rows: DataFrame, text: str = "content") -> DataFrame:
+        """The rows with the ``embedding`` of their text, made in no more tasks than the embedder's quota allows."""
+        callers = rows.repartition(self.n_tasks) if self.n_tasks else rows
+        return callers.withColumn("embedding", self.of(text))
+
     def of(self, text: Column | str) -> Column:
         """The vector of each text. Only the text goes to Python, and vectors come back a call at a time."""
 
@@ -161,7 +177,7 @@ def embed_chunks(
     """
     output_dir = output_dir or new_folder(spark, "embed-chunks")
     chunks = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet").drop("embedding")
-    embedded = spread(chunks, "id").withColumn("embedding", embedding.of("content"))
+    embedded = embedding.add_to(spread(chunks, "id"))
     embedded.write.parquet(f"{output_dir}/chunks", mode="overwrite")
     return (
         spark.read.schema(embedded.schema)
@@ -188,7 +204,7 @@ def embed_with_hosted_model(
     chunks = spread(chunks, "id").withColumn("digest", F.sha2("content", 256))
 
     texts = chunks.where(F.col("content") != "").select("digest", "content").dropDuplicates(["digest"])
-    vectors = texts.select("digest", Embedding(embedder, embedder.max_inputs, retry).of("content").alias("embedding"))
+    vectors = Embedding(embedder, embedder.max_inputs, retry).add_to(texts).drop("content")
     embedded = join_skewed(chunks, vectors, ["digest"], "left").select(*INDEX.names)
     embedded.write.parquet(f"{output_dir}/chunks", mode="overwrite")
 
@@ -213,11 +229,10 @@ def backfill_embeddings(
     if not index.exists():
         first_rows = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
         index.replace(spread(first_rows, "id"))
-    if embedding.embedder.dimensions != index.schema["embedding"].metadata["dimensions"]:
-        raise ValueError("the embedder's vectors do not have the width that the index declares")
+    embedding.require_width_of(index.schema)
 
     lacking = index.read().where(F.col("embedding").isNull() & (F.col("content") != ""))
-    index.upsert(lacking.withColumn("embedding", embedding.of("content")))
+    index.upsert(embedding.add_to(lacking))
 
     return (
         index.read()

@@ -87,17 +87,21 @@ class Retry:
 
 @dataclass(frozen=True)
 class Quota:
-    """A service's limits for a whole job, shared equally by the ``n_tasks`` that can run at once."""
+    """A service's limits for a whole job. The calls are made by ``n_tasks`` tasks, which share the limits equally."""
 
-    n_tasks: int
+    n_tasks: int | None
     requests_per_minute: float = float("inf")
     tokens_per_minute: float = float("inf")
     sleep: Callable[[float], None] = time.sleep
 
+    def __post_init__(self) -> None:
+        if min(self.requests_per_minute, self.tokens_per_minute) < float("inf") and not self.n_tasks:
+            raise ValueError("a limited quota needs the number of tasks that share it")
+
     @contextmanager
     def request(self, n_tokens: int = 0) -> Iterator[None]:
         """Hold the task after a request, failed or not, until its share of the quota has paid for it."""
-        minutes = self.n_tasks * max(1 / self.requests_per_minute, n_tokens / self.tokens_per_minute)
+        minutes = (self.n_tasks or 1) * max(1 / self.requests_per_minute, n_tokens / self.tokens_per_minute)
         paid_at = time.monotonic() + 60 * minutes
         try:
             yield
@@ -105,4 +109,4 @@ class Quota:
             self.sleep(max(paid_at - time.monotonic(), 0))
 
 
-NO_QUOTA = Quota(n_tasks=1)
+NO_QUOTA = Quota(n_tasks=None)

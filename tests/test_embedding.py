@@ -6,6 +6,7 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from chunkmill.operators import embedding
 from chunkmill.operators.embedding import Embedding, HashingEmbedder, HostedEmbedder, offline_embedding_service
@@ -45,6 +46,30 @@ def test_the_hosted_job_embeds_every_chunk_with_text(spark, odd_dir, odd):
         assert found[row["id"]].embedding_l1 == pytest.approx(plain.l1(plain.hashed(text)) if text else None)
 
 
+def test_a_quota_limits_the_calling_tasks_and_failed_calls_are_repeated(spark, odd_dir, odd, tmp_path, configure):
+    journal, n_calls = tmp_path / "calls", [0]
+
+    def every_other_call_works(request):
+        n_calls[0] += 1
+        if n_calls[0] % 2:
+            raise TimeoutError
+        with journal.open("a") as calls:
+            calls.write(f"{TaskContext.get().taskAttemptId()} {sum(map(len, request['input']))}\n")
+        return offline_embedding_service(request)
+
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    embedder = HostedEmbedder(every_other_call_works, "mine", quota=Quota(n_tasks=2))
+    embedding.embed_with_hosted_model(spark, odd_dir, embedder=embedder, retry=Retry(sleep=lambda seconds: None))
+    tasks, n_characters = np.loadtxt(journal, int, ndmin=2).T
+    assert len(set(tasks)) <= 2
+    assert n_characters.sum() == sum(map(len, {row["content"] or "" for row in odd.index}))
+
+
+def test_a_limited_quota_must_name_its_tasks():
+    with pytest.raises(ValueError, match="number of tasks"):
+        Quota(None, requests_per_minute=60)
+
+
 def test_calls_hold_at_most_250_texts_and_batching_changes_nothing():
     embedder = Mock(side_effect=HashingEmbedder(), dimensions=1536)
     texts = [None, "", *(f"Word{n} and {n % 7}" for n in range(501))]
