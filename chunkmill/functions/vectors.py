@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -42,11 +43,13 @@ def l1_norm(vector: Column) -> Column:
 def cosine(left: pa.Array, right: pa.Array) -> pa.Array:
     """The cosine of two vectors; null unless both are finite, not zero and equally wide."""
     cosines = np.full(len(left), np.nan)
-    with np.errstate(all="ignore"):
-        for row, (a, b) in enumerate(zip(left.to_numpy(False), right.to_numpy(False))):
-            if a is not None and b is not None and len(a) == len(b):
-                a, b = a.astype(np.float64), b.astype(np.float64)
-                cosines[row] = a @ b / np.sqrt((a @ a) * (b @ b))
+    widths, right_widths = (pc.list_value_length(side).fill_null(0).to_numpy() for side in (left, right))
+    for width in np.unique(widths[(widths == right_widths) & (widths > 0)]):
+        rows = np.flatnonzero((widths == width) & (right_widths == width))
+        a, b = to_matrix(left.take(rows)), to_matrix(right.take(rows))
+        with np.errstate(all="ignore"):
+            ab, aa, bb = (np.einsum("ij,ij->i", x, y, dtype=np.float64) for x, y in ((a, b), (a, a), (b, b)))
+            cosines[rows] = ab / np.sqrt(aa * bb)
     return pa.array(cosines, mask=~np.isfinite(cosines))
 
 

@@ -2,6 +2,8 @@
 
 Keyword relevance is BM25 (Robertson and Zaragoza, 2009), with statistics over the whole index. Each chunk
 is scored where it lies, from its own term counts, so only the best few pairs per query are ever shuffled.
+
+Every job searches ``index_chunks``, or the index that an ingest stored in ``index_dir``.
 """
 
 from __future__ import annotations
@@ -14,11 +16,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chunkmill.cluster import broadcast_if_small, join_skewed, measure, new_folder, number_rows, spread
+from chunkmill.cluster import broadcast_if_small, join_skewed, look_up, measure, new_folder, number_rows, spread
 from chunkmill.functions.chunks import document_of, offset_of
 from chunkmill.functions.text import terms
-from chunkmill.schema import INDEX, RELEVANCE_LABELS, SEARCH_QUERIES, TEXT_FIELDS
-from chunkmill.sources.keyed_table import KeyedTable
+from chunkmill.schema import RELEVANCE_LABELS, SEARCH_QUERIES, TEXT_FIELDS
+from chunkmill.sources.keyed_table import KeyedTable, index_to_search
 
 K1, B = 1.2, 0.75
 # The filter columns of a request and the index fields that they apply to, the most selective first.
@@ -30,7 +32,7 @@ FILTERS = {
 }
 
 POSTINGS = "term string, id string, tf int, doc_len int"
-TOTALS = "n_chunks long, total_length long"
+TOTALS = "n_chunks long, total_length long, postings_version long"
 # Every chunk, even a wordless one, has one posting for this term, which no text can hold. Those postings
 # give the totals of the index, and let an upsert of wordless content replace a chunk's old postings.
 EVERY_CHUNK = ""
@@ -97,29 +99,51 @@ def _filter_conditions(filters: Mapping[str, str]) -> tuple[Column, Column, Colu
     return wanted, offered, reduce(operator.and_, tests)
 
 
-def count_terms(chunks: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
-    """The postings of the chunks, ``EVERY_CHUNK`` included; only for the ``wanted`` terms, if given."""
-    occurrences = (
+def _occurrences(chunks: DataFrame) -> DataFrame:
+    """A row for each time that a term occurs in a chunk, and one for ``EVERY_CHUNK``."""
+    return (
         chunks.select("id", terms(F.col("content")).alias("terms"))
         .withColumn("doc_len", F.size("terms"))
         .select("id", "doc_len", F.explode(F.array_append("terms", EVERY_CHUNK)).alias("term"))
     )
-    if wanted is not None:
-        occurrences = join_skewed(occurrences, wanted, ["term"], "left_semi")
-    counted = occurrences.groupBy("term", "id", "doc_len").agg(F.count("*").cast("int").alias("tf"))
+
+
+def count_terms(chunks: DataFrame) -> DataFrame:
+    """The postings of the chunks, ``EVERY_CHUNK`` included."""
+    counted = _occurrences(chunks).groupBy("term", "id", "doc_len").agg(F.count("*").cast("int").alias("tf"))
     return counted.select("term", "id", "tf", "doc_len")
 
 
 def scan_term_counts(index: DataFrame, queries: DataFrame) -> TermCounts:
-    """The counts that the queries need, from one pass over an index that has no stored postings."""
+    """The counts that the queries need, from one pass over an index that has no stored postings.
+
+    There is one shuffle, with a row per matching chunk. The rows of ``EVERY_CHUNK`` form a single group without
+    an id, which each task reduces to its share of the totals.
+    """
     wanted = queries.select(F.explode(F.array_append(terms(F.col("query_text")), EVERY_CHUNK)).alias("term"))
+    occurrences = join_skewed(_occurrences(spread(index.select("id", "content"), "id")), wanted, ["term"], "left_semi")
+    is_match = F.col("term") != EVERY_CHUNK
+    groups = occurrences.groupBy(F.when(is_match, F.col("id")).alias("id")).agg(
+        F.sort_array(F.collect_list(F.when(is_match, F.col("term")))).alias("found"),
+        F.max("doc_len").alias("doc_len"),
+        F.count_if(~is_match).alias("n_chunks"),
+        F.sum(F.when(~is_match, F.col("doc_len"))).alias("total_length"),
+    )
+
     # Metrics observed in a job's last stage count each partition once, even if tasks are run again.
     totals = Observation()
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("n_chunks", "total_length"))
+    places = F.sequence(F.lit(0), F.size("found"))
+    bounds = F.filter(places, lambda place: ~F.get("found", place).eqNullSafe(F.get("found", place - 1)))
+    runs = F.transform(
+        F.slice("bounds", 1, F.size("bounds") - 1),
+        lambda start, run: F.struct(F.get("found", start), F.get("bounds", run + 1) - start),
+    )
     chunks = (
-        count_terms(spread(index.select("id", "content"), "id"), wanted)
-        .groupBy("id", "doc_len")
-        .agg(F.map_from_entries(F.collect_list(F.struct("term", "tf"))).alias("tfs"))
-        .observe(totals, F.count("*").alias("n_chunks"), F.zeroifnull(F.sum("doc_len")).alias("total_length"))
+        groups.observe(totals, *sums)
+        .where(F.col("id").isNotNull())
+        .withColumn("bounds", bounds)
+        .select("id", "doc_len", F.map_from_entries(runs).alias("tfs"))
         .checkpoint()
     )
     return TermCounts(chunks, **totals.get)
@@ -129,21 +153,26 @@ class PostingsTable:
     """The stored full-text search table: ``postings`` sorted by term in each file, and their ``totals``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.rows = KeyedTable(spark, f"{folder}/postings", POSTINGS)
-        self.totals = KeyedTable(spark, f"{folder}/totals", TOTALS, key="n_chunks")
+        self.rows = KeyedTable(spark, f"{folder}/postings", POSTINGS, sorted_by=["term"])
+        self.totals = KeyedTable(spark, f"{folder}/totals", TOTALS, key="postings_version")
 
     def exists(self) -> bool:
         """The totals are written last, so they tell that the table is complete."""
         return self.totals.exists()
 
     def rebuild(self, index: DataFrame) -> None:
-        self.rows.replace(count_terms(spread(index.select("id", "content"), "id")).sortWithinPartitions("term"))
-        self._renew_totals()
+        self.rows.replace(count_terms(spread(index.select("id", "content"), "id")))
+        self.renew_totals()
 
     def refresh(self, changed_chunks: DataFrame) -> None:
-        """Replace all postings of these chunks, and leave those of the others where they are."""
-        self.rows.upsert(count_terms(changed_chunks).sortWithinPartitions("term"))
-        self._renew_totals()
+        """Replace all postings of these chunks, at a cost that does not depend on the size of the table.
+
+        Call ``renew_totals`` after a series of these. Until then, searches count the totals themselves.
+        """
+        self.rows.upsert(count_terms(changed_chunks))
+
+    def renew_totals(self) -> None:
+        self.totals.replace(self._current_totals())
 
     def term_counts(self, queries: DataFrame) -> TermCounts:
         """The counts that the queries need. A short list of terms is pushed down, and reads few pages."""
@@ -156,13 +185,21 @@ class PostingsTable:
             postings = join_skewed(self.rows.read(), wanted, ["term"], "left_semi")
         tfs = F.map_from_entries(F.collect_list(F.struct("term", "tf")))
         chunks = postings.groupBy("id", "doc_len").agg(tfs.alias("tfs")).checkpoint()
-        return TermCounts(chunks, *self.totals.read().first())
-
-    def _renew_totals(self) -> None:
+        totals = self._current_totals().first()
+        return TermCounts(chunks, totals.n_chunks, totals.total_length)
+
+    def _current_totals(self) -> DataFrame:
+        version = self.rows.version()
+        stored = self.totals.read().where(F.col("postings_version") == version)
+        if not stored.isEmpty():
+            return stored
         # Counting afresh, unlike adding a difference, gives the same totals when a load is replayed.
-        chunks = self.rows.read().where(F.col("term") == EVERY_CHUNK)
-        total_length = F.zeroifnull(F.sum("doc_len"))
-        self.totals.replace(chunks.agg(F.count("*").alias("n_chunks"), total_length.alias("total_length")))
+        return (
+            self.rows.read()
+            .where(F.col("term") == EVERY_CHUNK)
+            .agg(F.count("*").alias("n_chunks"), F.zeroifnull(F.sum("doc_len")).alias("total_length"))
+            .withColumn("postings_version", F.lit(version))
+        )
 
 
 def weigh_queries(counts: TermCounts, queries: DataFrame, k: int = 1, carried: Sequence[str] = ()) -> DataFrame:
@@ -199,37 +236,42 @@ def keyword_hits(counts: TermCounts, queries: DataFrame, k: int, filtered_index:
     themselves (MaxScore: Turtle and Flood, 1995). Those are the common words, so a query meets only the
     chunks that hold one of its other terms, and the result is still exact.
     """
-    weighted = weigh_queries(counts, queries, k, carried=() if filtered_index is None else list(FILTERS))
-    this_and_weaker = F.slice("weights.ceiling", F.col("n_stronger") + 1, F.size("weights"))
-    requests = weighted.select("*", F.posexplode("weights.term").alias("n_stronger", "key")).where(
-        F.aggregate(this_and_weaker, F.lit(0.0), lambda total, ceiling: total + ceiling) > F.col("floor")
-    )
-    chunks, keys = counts.chunks, F.map_keys("tfs")
-    # A chunk that holds several of a query's terms is scored once, at the strongest of them.
-    is_candidate = ~F.arrays_overlap(F.slice("weights.term", 1, F.col("n_stronger")), F.map_keys("tfs"))
-
+    scope, offered_scopes, satisfies_filters = _filter_conditions(FILTERS)
+    has_filters = False
     if filtered_index is not None:
-        # The floor doesn't hold within a filter, so a filtered query meets the chunks of that filter instead.
         require_filterable(filtered_index, FILTERS)
-        wanted, offered, satisfies_filters = _filter_conditions(FILTERS)
-        is_filtered = wanted.isNotNull()
-        requests = requests.where(~is_filtered | (F.col("n_stronger") == 0)).withColumns(
-            {"key": F.coalesce(wanted, "key"), "floor": F.when(is_filtered, 0.0).otherwise(F.col("floor"))}
+        scopes = measure(queries.select(scope.alias("scope")).dropna().distinct())
+        has_filters = scopes.n_rows > 0
+
+    weighted = weigh_queries(counts, queries, k, carried=list(FILTERS) if has_filters else ())
+    chunks, keys = counts.chunks, ["shared_term"]
+    # A chunk that holds several of a query's terms is scored once, at the strongest of them.
+    is_candidate = ~F.arrays_overlap(F.slice("weights.term", 1, F.col("n_stronger")), F.map_keys("tfs"))
+    if has_filters:
+        # A filtered query meets chunks on a term together with its filter, within which the floor doesn't hold.
+        weighted = weighted.withColumns(
+            {"scope": F.coalesce(scope, F.lit("")), "floor": F.when(scope.isNull(), F.col("floor")).otherwise(0.0)}
         )
-        chunks = chunks.join(filtered_index.select("id", *FILTERS.values()), "id")
-        keys = F.concat(keys, offered)
+        offered = filtered_index.select("id", *FILTERS.values(), F.explode(offered_scopes).alias("scope"))
+        in_scopes = chunks.join(join_skewed(offered, scopes, ["scope"], "left_semi"), "id")
+        chunks = chunks.withColumn("scope", F.lit("")).unionByName(in_scopes, allowMissingColumns=True)
+        keys.append("scope")
         is_candidate &= satisfies_filters
 
+    this_and_weaker = F.slice("weights.ceiling", F.col("n_stronger") + 1, F.size("weights"))
+    requests = weighted.select("*", F.posexplode("weights.term").alias("n_stronger", "shared_term")).where(
+        F.aggregate(this_and_weaker, F.lit(0.0), lambda total, ceiling: total + ceiling) > F.col("floor")
+    )
     # Partitioned by id, the chunks need no further shuffle for their scores to be summed.
-    n_partitions = max(counts.chunks.rdd.getNumPartitions(), 1)
-    offers = chunks.repartition(n_partitions, "id").withColumn("key", F.explode(keys))
-    scored = counts.score(join_skewed(offers, requests, ["key"]).where(is_candidate), "floor")
+    n_partitions = max(counts.chunks.rdd.getNumPartitions(), queries.sparkSession.sparkContext.defaultParallelism)
+    offers = chunks.repartition(n_partitions, "id").withColumn("shared_term", F.explode(F.map_keys("tfs")))
+    scored = counts.score(join_skewed(offers, requests, keys).where(is_candidate), "floor")
     return top_hits(scored.where(F.col("score") > F.col("floor")).drop("floor"), k)
 
 
-def fetch_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_by_key(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Fetch the retrievable fields of every judged chunk, and tell which keys the index lacks."""
-    index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
+    index = index_to_search(spark, data_dir, index_dir)
     labels = spark.read.schema(RELEVANCE_LABELS).parquet(f"{data_dir}/relevance_labels.parquet")
 
     # An outer join cannot broadcast the keys, so the index is first narrowed by a semi join, which can.
@@ -239,12 +281,14 @@ def fetch_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetched.select("id", F.isnotnull("found").alias("found"), *TEXT_FIELDS[1:])
 
 
-def filter_index(spark: SparkSession, data_dir: str, filters: Mapping[str, str] = FILTERS) -> DataFrame:
+def filter_index(
+    spark: SparkSession, data_dir: str, filters: Mapping[str, str] = FILTERS, index_dir: str | None = None
+) -> DataFrame:
     """Select all chunks that satisfy each request's filters. Only filterable fields may be filtered on.
 
     Values are compared exactly, and a request without any filter selects nothing.
     """
-    index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
+    index = index_to_search(spark, data_dir, index_dir)
     queries = spark.read.parquet(f"{data_dir}/search_queries.parquet")
 
     require_filterable(index, filters)
@@ -254,20 +298,24 @@ def filter_index(spark: SparkSession, data_dir: str, filters: Mapping[str, str]
     return join_skewed(chunks, requests, ["key"]).where(satisfies_filters).select("query_id", *TEXT_FIELDS)
 
 
-def build_postings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_postings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, index_dir: str | None = None
+) -> DataFrame:
     """Store the full-text search table and the totals of the index, and return the postings with ``df``.
 
     ``df`` is not stored: one upserted chunk would change it in every posting of a common word.
     """
     output_dir = output_dir or new_folder(spark, "postings")
-    index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
+    index = index_to_search(spark, data_dir, index_dir)
     table = PostingsTable(spark, output_dir)
     table.rebuild(index)
     postings = table.rows.read().where(F.col("term") != EVERY_CHUNK)
     return join_skewed(postings, postings.groupBy("term").agg(F.count("*").alias("df")), ["term"])
 
 
-def fulltext_search(spark: SparkSession, data_dir: str, k: int = 10, postings_dir: str | None = None) -> DataFrame:
+def fulltext_search(
+    spark: SparkSession, data_dir: str, k: int = 10, postings_dir: str | None = None, index_dir: str | None = None
+) -> DataFrame:
     """Rank the chunks by keyword relevance for each query, ignoring its filters.
 
     A chunk is a candidate if it shares a term with the query. Given the ``output_dir`` of ``build_postings``
@@ -276,27 +324,29 @@ def fulltext_search(spark: SparkSession, data_dir: str, k: int = 10, postings_di
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
     if postings_dir:
         return keyword_hits(PostingsTable(spark, postings_dir).term_counts(queries), queries, k)
-    index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
+    index = index_to_search(spark, data_dir, index_dir)
     return keyword_hits(scan_term_counts(index, queries), queries, k)
 
 
-def filtered_fulltext_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def filtered_fulltext_search(
+    spark: SparkSession, data_dir: str, k: int = 10, index_dir: str | None = None
+) -> DataFrame:
     """Search by keywords within each request's filters, and return the fields that a result page shows.
 
     Filters apply before the best are chosen, but scores are those of an unfiltered search.
     """
-    index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
+    index = index_to_search(spark, data_dir, index_dir)
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
     hits = keyword_hits(scan_term_counts(index, queries), queries, k, filtered_index=index)
-    return index.join(broadcast_if_small(hits), "id").select(*hits.columns, *TEXT_FIELDS[1:])
+    return look_up(hits, index, ["id"]).select(*hits.columns, *TEXT_FIELDS[1:])
 
 
-def search_with_context(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def search_with_context(spark: SparkSession, data_dir: str, k: int = 10, index_dir: str | None = None) -> DataFrame:
     """Return each keyword hit as a passage, together with the chunks before and after it in its document.
 
     Neighbours are the chunks with the next lower and higher offset that the index holds, even across a gap.
     """
-    index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
+    index = index_to_search(spark, data_dir, index_dir)
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
     hits = keyword_hits(scan_term_counts(index, queries), queries, k).checkpoint()
 
@@ -310,12 +360,12 @@ def search_with_context(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     offset = offset_of(F.col("id"))
     placed = number_rows(chunks.orderBy("document", F.length(offset), offset, "id"), "place")
     step = F.col("step")
-    around_hits = (
-        hits.join(placed.select("id", "document", "place"), "id")
+    wanted_places = (
+        look_up(hits, placed.select("id", "document", "place"), ["id"])
         .withColumn("step", F.explode(F.lit([-1, 0, 1])))
         .select("query_id", "rank", "document", "step", (F.col("place") + step).alias("place"))
-        .join(placed, ["document", "place"])
     )
+    around_hits = look_up(wanted_places, placed, ["document", "place"])
 
     def at(wanted_step: int, column: str) -> Column:
         return F.max(F.when(step == wanted_step, F.col(column)))

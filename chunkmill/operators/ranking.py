@@ -2,6 +2,8 @@
 
 A scorer is a Column over a candidate's ``query_text``, ``query_embedding``, ``content``, ``embedding`` and
 ``keyword_score``; higher means more relevant. Spark reads only the columns that the scorer uses.
+
+Every job reads ``index_chunks``, or the index that an ingest stored in ``index_dir``.
 """
 
 from __future__ import annotations
@@ -9,22 +11,22 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import chain, combinations_with_replacement
-from typing import Any
+from itertools import combinations_with_replacement
+from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chunkmill.cluster import broadcast_if_small, ensure_checkpoint_dir, join_skewed, new_folder, spread
-from chunkmill.functions.text import terms
+from chunkmill.cluster import ensure_checkpoint_dir, join_skewed, look_up, new_folder, spread
 from chunkmill.functions.vectors import PARTIAL_SUMS, cosine, pack, sum_partial_matrices, to_matrix, unit_rows
-from chunkmill.operators.embedding import TERM, Embedding
+from chunkmill.operators.embedding import TERM, Embedding, term_hash
 from chunkmill.operators.keyword_search import keyword_hits, scan_term_counts, top_hits, weigh_queries
 from chunkmill.operators.vector_search import nearest_chunks
 from chunkmill.remote import NO_QUOTA, Quota, Retry, Service, in_request_order
-from chunkmill.schema import INDEX, RELEVANCE_LABELS, SEARCH_QUERIES
+from chunkmill.schema import RELEVANCE_LABELS, SEARCH_QUERIES
+from chunkmill.sources.keyed_table import index_to_search
 
 N_CANDIDATES = 50
 # The constant of reciprocal rank fusion (Cormack, Clarke and Büttcher, 2009).
@@ -53,18 +55,21 @@ def fused_candidates(index: DataFrame, queries: DataFrame) -> DataFrame:
 
 def with_texts_and_vectors(pairs: DataFrame, index: DataFrame, queries: DataFrame) -> DataFrame:
     """Give pairs of ``query_id`` and ``id`` what a scorer reads. Pairs that lack either side are dropped."""
-    chunks = index.select("id", "content", "embedding").join(broadcast_if_small(pairs), "id")
+    chunks = look_up(pairs, index.select("id", "content", "embedding"), ["id"])
     requests = queries.select("query_id", "query_text", F.col("embedding").alias("query_embedding"))
     return join_skewed(chunks, requests, ["query_id"])
 
 
-def rerank(index: DataFrame, queries: DataFrame, scorer: Column, k: int) -> DataFrame:
-    """The best ``k`` of each query's keyword candidates under another scorer."""
-    candidates = keyword_hits(scan_term_counts(index, queries), queries, N_CANDIDATES)
+def rerank(
+    candidates: DataFrame, index: DataFrame, queries: DataFrame, scorer: Column, k: int, n_tasks: int | None = None
+) -> DataFrame:
+    """The best ``k`` of each query's keyword hits under another scorer, which runs in ``n_tasks`` tasks if given."""
     candidates = candidates.withColumnsRenamed({"rank": "keyword_rank", "score": "keyword_score"})
+    pairs = with_texts_and_vectors(candidates, index, queries)
     # A query's candidates are brought together, so that a scorer can handle them in one call.
-    pairs = with_texts_and_vectors(candidates, index, queries).repartition("query_id").sortWithinPartitions("query_id")
-    return top_hits(pairs.select("query_id", "id", scorer.alias("score"), "keyword_rank"), k)
+    pairs = pairs.repartition(n_tasks, "query_id") if n_tasks else pairs.repartition("query_id")
+    scored = pairs.sortWithinPartitions("query_id").select("query_id", "id", scorer.alias("score"), "keyword_rank")
+    return top_hits(scored, k)
 
 
 def embedding_scorer(embedding: Embedding = Embedding()) -> Column:
@@ -80,7 +85,7 @@ def embedding_scorer(embedding: Embedding = Embedding()) -> Column:
 def _text_cosines(embedding: Embedding, left: list[str | None], right: list[str | None]) -> np.ndarray:
     rows = {text: row for row, text in enumerate(dict.fromkeys(left + right))}
     vectors = unit_rows(embedding.vectors(list(rows)))
-    return np.array([vectors[rows[a]] @ vectors[rows[b]] for a, b in zip(left, right)]).clip(-1, 1)
+    return np.einsum("ij,ij->i", *(vectors[[rows[text] for text in side]] for side in (left, right))).clip(-1, 1)
 
 
 def hosted_scorer(service: Service, model: str, quota: Quota = NO_QUOTA, retry: Retry = Retry()) -> Column:
@@ -116,21 +121,24 @@ def offline_ranking_service(request: dict[str, Any]) -> dict[str, Any]:
     return {"results": [{"index": index, "relevance_score": score} for index, score in enumerate(scores)]}
 
 
-def hybrid_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def hybrid_search(spark: SparkSession, data_dir: str, k: int = 10, index_dir: str | None = None) -> DataFrame:
     """Combine keyword and vector search into one ranking per query, by the places in both lists.
 
     Places, unlike the two kinds of score, need no common scale. A query with only one list is ranked by it.
     """
-    index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
+    index = index_to_search(spark, data_dir, index_dir)
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
     return top_hits(fused_candidates(index, queries), k)
 
 
-def semantic_rerank(spark: SparkSession, data_dir: str, k: int = 10, scorer: Column | None = None) -> DataFrame:
+def semantic_rerank(
+    spark: SparkSession, data_dir: str, k: int = 10, scorer: Column | None = None, index_dir: str | None = None
+) -> DataFrame:
     """Re-rank each query's keyword candidates on their content; by default with the offline embedder."""
-    index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
+    index = index_to_search(spark, data_dir, index_dir)
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
-    return rerank(index, queries, embedding_scorer() if scorer is None else scorer, k)
+    candidates = keyword_hits(scan_term_counts(index, queries), queries, N_CANDIDATES)
+    return rerank(candidates, index, queries, embedding_scorer() if scorer is None else scorer, k)
 
 
 def rerank_with_hosted_model(
@@ -142,15 +150,18 @@ def rerank_with_hosted_model(
     model: str = "offline-dry-run",
     quota: Quota = NO_QUOTA,
     retry: Retry = Retry(),
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Re-rank the keyword candidates with a hosted model, and store the hits so that it is paid for once.
 
     Without a ``service`` this is a dry run against an offline one, as the ``model`` column tells.
     """
     output_dir = output_dir or new_folder(spark, "rerank-hosted")
-    index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
+    index = index_to_search(spark, data_dir, index_dir)
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
-    hits = rerank(index, queries, hosted_scorer(service, model, quota, retry), k).withColumn("model", F.lit(model))
+    candidates = keyword_hits(scan_term_counts(index, queries), queries, N_CANDIDATES)
+    scorer = hosted_scorer(service, model, quota, retry)
+    hits = rerank(candidates, index, queries, scorer, k, quota.n_tasks).withColumn("model", F.lit(model))
     hits.write.parquet(f"{output_dir}/hits", mode="overwrite")
     return spark.read.schema(hits.schema).parquet(f"{output_dir}/hits")
 
@@ -160,18 +171,51 @@ class CorpusEmbedder:
     """Latent semantic analysis (Deerwester et al., 1990), under which terms that occur together lie close.
 
     A text's vector is its tf-idf weights, projected onto the directions along which the corpus varies most.
+    Every term counts, however rare. Terms are hashed into buckets, whose number bounds the model, and
+    ``positions`` gives each bucket's row in the other two arrays, or -1 if the corpus never used it.
     """
 
-    positions: dict[str, int]
+    positions: np.ndarray
     idf: np.ndarray
     directions: np.ndarray
 
     @classmethod
-    def load(cls, spark: SparkSession, model_dir: str) -> CorpusEmbedder:
-        """The embedder that ``train_corpus_embedder`` saved; its vocabulary size bounds what is read."""
-        model = spark.read.parquet(model_dir).toArrow().sort_by("term")
-        positions = {term: position for position, term in enumerate(model["term"].to_pylist())}
-        return cls(positions, model["idf"].to_numpy(), to_matrix(model["vector"]))
+    def learn(cls, texts: DataFrame, dimensions: int = 96, n_buckets: int = 1 << 18, n_passes: int = 3) -> Self:
+        """Learn from all ``content``. The defaults make a model of up to 100 MB, whatever the vocabulary."""
+
+        def count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = np.zeros(n_buckets, np.int64)
+            for batch in batches:
+                for text in batch["content"].to_pylist():
+                    counts[_term_buckets(text, n_buckets)] += 1  # A repeated index counts once.
+            yield pa.record_batch({"bucket": np.flatnonzero(counts), "df": counts[counts > 0]})
+
+        texts = texts.select("content").dropna()
+        per_task = texts.mapInArrow(count_buckets, "bucket long, df long")
+        used = per_task.groupBy("bucket").agg(F.sum("df").alias("df")).toArrow().sort_by("bucket")
+        embedder = cls(
+            positions=_bucket_positions(used["bucket"].to_numpy(), n_buckets),
+            idf=np.log((texts.count() + 1) / (used["df"].to_numpy() + 0.5)).astype(np.float32),
+            directions=np.random.default_rng(0).standard_normal((used.num_rows, dimensions), np.float32),
+        )
+        for _ in range(n_passes):
+            embedder = replace(embedder, directions=_improve_directions(texts, embedder))
+        return embedder
+
+    def save(self, spark: SparkSession, model_dir: str) -> None:
+        """Store a row per used bucket. A last row of zeros, after all buckets, keeps the shape of an empty model."""
+        model = {
+            "bucket": np.append(np.flatnonzero(self.positions >= 0), len(self.positions)),
+            "idf": np.pad(self.idf, (0, 1)),
+            "vector": pack(np.pad(self.directions, [(0, 1), (0, 0)])),
+        }
+        spark.createDataFrame(pa.table(model)).write.parquet(model_dir, mode="overwrite")
+
+    @classmethod
+    def load(cls, spark: SparkSession, model_dir: str) -> Self:
+        model = spark.read.parquet(model_dir).toArrow().sort_by("bucket")
+        buckets, idf = model["bucket"].to_numpy(), model["idf"].to_numpy()
+        return cls(_bucket_positions(buckets[:-1], buckets[-1]), idf[:-1], to_matrix(model["vector"])[:-1])
 
     @property
     def dimensions(self) -> int:
@@ -182,14 +226,25 @@ class CorpusEmbedder:
         return unit_rows(weights @ self.directions[used].astype(np.float64))
 
     def weights(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of the known terms that the texts use, and a row of tf-idf weights per text."""
-        known = [[self.positions[t] for t in TERM.findall(text.lower()) if t in self.positions] for text in texts]
-        used, columns = np.unique(np.fromiter(chain.from_iterable(known), np.int64), return_inverse=True)
+        """The model's rows that the texts use, and their tf-idf weights in each text."""
+        found = (self.positions[_term_buckets(text, len(self.positions))] for text in texts)
+        known = [positions[positions >= 0] for positions in found]
+        used, columns = np.unique(np.concatenate(known), return_inverse=True)
         counts = np.zeros((len(texts), len(used)), np.float32)
         np.add.at(counts, (np.repeat(np.arange(len(texts)), list(map(len, known))), columns), 1)
         return used, np.log1p(counts) * self.idf[used]
 
 
+def _term_buckets(text: str, n_buckets: int) -> np.ndarray:
+    return np.fromiter(map(term_hash, TERM.findall(text.lower())), np.int64) % n_buckets
+
+
+def _bucket_positions(used_buckets: np.ndarray, n_buckets: int) -> np.ndarray:
+    positions = np.full(n_buckets, -1, np.int32)
+    positions[used_buckets] = np.arange(len(used_buckets))
+    return positions
+
+
 def _improve_directions(texts: DataFrame, embedder: CorpusEmbedder) -> np.ndarray:
     """One pass of subspace iteration (Halko, Martinsson and Tropp, 2011): X'X times the directions."""
     shared = texts.sparkSession.sparkContext.broadcast(embedder)
@@ -219,35 +274,17 @@ def train_corpus_embedder(
     data_dir: str,
     output_dir: str | None = None,
     dimensions: int = 96,
-    vocabulary_size: int = 50_000,
-    n_passes: int = 3,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Learn an embedder from the indexed text alone, save it as ``model``, and score the judged pairs."""
     output_dir = output_dir or new_folder(spark, "corpus-embedder")
-    index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
+    index = index_to_search(spark, data_dir, index_dir)
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
     labels = spark.read.schema(RELEVANCE_LABELS).parquet(f"{data_dir}/relevance_labels.parquet")
 
-    n_texts = index.where(F.col("content").isNotNull()).count()
     index = spread(index, "id")
-    texts = index.where(F.col("content").isNotNull()).select("content")
-    vocabulary = (
-        texts.select(F.explode(F.array_distinct(terms(F.col("content")))).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("df"))
-        .orderBy(F.desc("df"), "term")
-        .limit(vocabulary_size)
-        .toArrow()
-    )
-    embedder = CorpusEmbedder(
-        positions={term: position for position, term in enumerate(vocabulary["term"].to_pylist())},
-        idf=np.log((n_texts + 1) / (vocabulary["df"].to_numpy() + 0.5)).astype(np.float32),
-        directions=np.random.default_rng(0).standard_normal((vocabulary.num_rows, dimensions), np.float32),
-    )
-    for _ in range(n_passes):
-        embedder = replace(embedder, directions=_improve_directions(texts, embedder))
-    model = pa.table({"term": vocabulary["term"], "idf": embedder.idf, "vector": pack(embedder.directions)})
-    spark.createDataFrame(model).write.parquet(f"{output_dir}/model", mode="overwrite")
+    embedder = CorpusEmbedder.learn(index, dimensions)
+    embedder.save(spark, f"{output_dir}/model")
 
     judged = labels.dropna(subset="grade").groupBy("query_id", "id").agg(F.max("grade").alias("grade"))
     score = F.round(embedding_scorer(Embedding(embedder)), 6)
@@ -318,7 +355,9 @@ def _ridge_weights(scatter_of_folds: np.ndarray) -> list[float]:
     return np.linalg.solve(scatter[:-1, :-1] + penalty, scatter[:-1, -1]).tolist()
 
 
-def train_reranker(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_reranker(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, index_dir: str | None = None
+) -> DataFrame:
     """Learn a scorer from judgements, and score each judged pair with a model that never saw its query.
 
     The model is a ridge regression of grade on features, both centred per query, since only the order
@@ -326,14 +365,14 @@ def train_reranker(spark: SparkSession, data_dir: str, output_dir: str | None =
     single pass. ``model`` holds the one trained on all folds, and ``agreement`` compares it with BM25.
     """
     output_dir = output_dir or new_folder(spark, "reranker")
-    index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
+    index = index_to_search(spark, data_dir, index_dir)
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
     labels = spark.read.schema(RELEVANCE_LABELS).parquet(f"{data_dir}/relevance_labels.parquet")
 
     judged = labels.dropna(subset="grade").groupBy("query_id", "id").agg(F.max("grade").alias("grade"))
     counts = scan_term_counts(index, queries)
     with_weights = join_skewed(judged, weigh_queries(counts, queries), ["query_id"], "left")
-    with_counts = with_weights.join(counts.chunks, "id", "left")
+    with_counts = join_skewed(with_weights, counts.chunks, ["id"], "left")
     pairs = counts.score(with_counts, "grade").withColumnRenamed("score", "keyword_score")
     features = _ranking_features()
     examples = with_texts_and_vectors(pairs, spread(index, "id"), queries).select(
@@ -358,29 +397,19 @@ def train_reranker(spark: SparkSession, data_dir: str, output_dir: str | None =
     return scored.select("query_id", "id", "grade", "fold", "score")
 
 
-def evaluate_retrieval(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Judge keyword, vector and hybrid search by the relevance labels, per query: nDCG and reciprocal rank.
+def judge_hits(
+    hits: DataFrame, methods: Sequence[str], labels: DataFrame, index: DataFrame, queries: DataFrame, k: int
+) -> DataFrame:
+    """Per query and ``method``, the nDCG and reciprocal rank of the first ``k`` hits.
 
     A pair's grade is the highest that it was given, and unjudged pairs count as irrelevant. Queries without a
     relevant chunk in the index are left out.
     """
-    if k > N_CANDIDATES:
-        raise ValueError(f"each method has only {N_CANDIDATES} candidates to judge, not {k}")
-    index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
-    queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
-    labels = spark.read.schema(RELEVANCE_LABELS).parquet(f"{data_dir}/relevance_labels.parquet")
-
-    ensure_checkpoint_dir(spark)
-    relevant = (
-        labels.where(F.col("grade") > 0)
-        .groupBy("query_id", "id")
-        .agg(F.max("grade").alias("grade"))
-        .join(index, "id", "left_semi")
-        .checkpoint()
-    )
+    ensure_checkpoint_dir(hits.sparkSession)
+    graded = labels.where(F.col("grade") > 0).groupBy("query_id", "id").agg(F.max("grade").alias("grade"))
+    relevant = look_up(graded, index.select("id"), ["id"]).checkpoint()
     gain = F.sum(F.col("grade") / F.log2(F.col("rank") + 1))
     ideal = top_hits(relevant.withColumn("score", F.col("grade")), k).groupBy("query_id").agg(gain.alias("ideal_gain"))
-    methods = {"fulltext": "keyword_rank", "vector": "vector_rank", "hybrid": "rank"}
     expected = (
         relevant.groupBy("query_id")
         .agg(F.count("*").alias("n_relevant"))
@@ -388,14 +417,9 @@ def evaluate_retrieval(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
         .join(queries, "query_id", "left_semi")
         .withColumn("method", F.explode(F.lit(list(methods))))
     )
-
-    # The fused list holds both other lists, so one search serves all three methods.
     found = (
-        top_hits(fused_candidates(index, queries), 2 * N_CANDIDATES)
+        hits.where(F.col("rank") <= k)
         .join(relevant, ["query_id", "id"])
-        .select("query_id", "grade", *(F.col(column).alias(method) for method, column in methods.items()))
-        .unpivot(["query_id", "grade"], list(methods), "method", "rank")
-        .where(F.col("rank") <= k)
         .groupBy("query_id", "method")
         .agg(
             F.count("*").cast("int").alias("n_found"),
@@ -409,3 +433,21 @@ def evaluate_retrieval(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
         .select("query_id", "method", "n_relevant", "n_found", "ndcg", "reciprocal_rank")
         .fillna(0)
     )
+
+
+def evaluate_retrieval(spark: SparkSession, data_dir: str, k: int = 10, index_dir: str | None = None) -> DataFrame:
+    """Judge keyword, vector and hybrid search by the relevance labels, to see whether embeddings pay."""
+    if k > N_CANDIDATES:
+        raise ValueError(f"each method has only {N_CANDIDATES} candidates to judge, not {k}")
+    index = index_to_search(spark, data_dir, index_dir)
+    queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
+    labels = spark.read.schema(RELEVANCE_LABELS).parquet(f"{data_dir}/relevance_labels.parquet")
+
+    # The fused list holds both other lists, so one search serves all three methods.
+    methods = {"fulltext": "keyword_rank", "vector": "vector_rank", "hybrid": "rank"}
+    hits = (
+        top_hits(fused_candidates(index, queries), 2 * N_CANDIDATES)
+        .select("query_id", "id", *(F.col(column).alias(method) for method, column in methods.items()))
+        .unpivot(["query_id", "id"], list(methods), "method", "rank")
+    )
+    return judge_hits(hits, list(methods), labels, index, queries, k)

@@ -3,11 +3,15 @@
 Spark decides which queries meet which chunks; each task then scores its block by one matrix product and
 emits only the best few chunks per query. The approximate search is an inverted file over k-means cells
 (Jégou, Douze and Schmid, 2011) without quantisation, so its scores are true cosines.
+
+Every job searches ``index_chunks``, or the index that an ingest stored in ``index_dir``.
 """
 
 from __future__ import annotations
 
+import logging
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -15,28 +19,34 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, DoubleType
 
 from chunkmill.cluster import broadcast_if_small, ensure_checkpoint_dir, join_skewed, measure, new_folder, spread
-from chunkmill.functions.vectors import PARTIAL_SUMS, is_usable, pack, sum_partial_matrices, to_matrix, unit_rows
+from chunkmill.functions.vectors import is_usable, pack, to_matrix, unit_rows
 from chunkmill.operators.embedding import Embedding, HashingEmbedder
 from chunkmill.operators.keyword_search import FILTERS, require_filterable, top_hits
-from chunkmill.schema import EMBEDDING_DIMENSIONS, INDEX, SEARCH_QUERIES
+from chunkmill.schema import SEARCH_QUERIES, width_of
+from chunkmill.sources.keyed_table import index_to_search
+
+log = logging.getLogger(__name__)
 
 CELL_VECTORS = "id string, cell int, distance double, vector binary"
-CELL_CENTRES = "cell int, n_vectors long, centre array<float>, n_probes int"
+_CENTRES = "cell int, n_vectors long, centre array<float>"
+CELL_CENTRES = f"{_CENTRES}, n_probes int"
 
-# These bound what the driver and each task hold, whatever the size of the index: at 1,536 dimensions the
-# centres take up to 200 MB, the sample that seeds them twice that, and each side of a tile 100 MB.
-MAX_CELLS = 32_768
-MAX_SEEDING_SAMPLE = 65_536
+# The most vectors that are handled together, 100 MB at 1,536 dimensions: one side of a tile, one block of
+# centres or one part of the sample that seeds them. More vectors make more tiles, blocks and parts.
 TILE_VECTORS = 16_384
 
 _ROWS_PER_PRODUCT = 512
-_MAX_TRAINING_PASSES = 30
+_SAMPLED_PER_CELL = 20
 _SETTLED_SHARE = 0.97
-_CALIBRATION_QUERIES = 200
 _CALIBRATION_NEIGHBOURS = 10
+_MAX_PUSHED_CELLS = 10_000
+
+
+class UnsettledCellsError(RuntimeError):
+    """Too many vectors still changed their cell in the last training pass allowed."""
 
 
 @F.arrow_udf(BinaryType())
@@ -87,20 +97,26 @@ def nearest_chunks(
     queries: DataFrame,
     k: int,
     filters: Mapping[str, str] | None = None,
-    dimensions: int = EMBEDDING_DIMENSIONS,
+    dimensions: int | None = None,
 ) -> DataFrame:
     """Exactly the ``k`` nearest chunks of each query by ``embedding``. Unusable vectors take no part.
 
-    The index is not shuffled unless the queries are too many to broadcast; then both are cut into tiles.
+    Vectors must have ``dimensions`` values, by default as many as the index declares.
     """
     filters = filters or {}
     require_filterable(index, filters)
-    usable, vector = is_usable(F.col("embedding"), dimensions), F.col("embedding").alias("vector")
+    usable = is_usable(F.col("embedding"), dimensions or width_of(index.schema))
+    vector = F.col("embedding").alias("vector")
     chunks = index.where(usable).select("id", vector, *filters.values())
-    queries, _, fits_broadcast = measure(queries.where(usable).select("query_id", vector, *filters))
+    return _nearest_exactly(chunks, queries.where(usable).select("query_id", vector, *filters), k, filters)
+
+
+def _nearest_exactly(chunks: DataFrame, queries: DataFrame, k: int, filters: Mapping[str, str]) -> DataFrame:
+    """The chunks are not shuffled unless the queries are too many to broadcast; then both are cut into tiles."""
+    queries, _, fits_broadcast = measure(queries)
     if fits_broadcast:
         return _scan_for_matches(chunks, queries.toArrow(), k, filters, dict(queries.dtypes)["query_id"])
-    return nearest_in_cells(chunks.withColumn("cell", F.lit(0)), queries.withColumn("cell", F.lit(0)), k, filters)
+    return nearest_in_cells(chunks.withColumn("cell", F.lit(0)), queries.withColumn("probes", F.lit([0])), k, filters)
 
 
 def nearest_in_cells(
@@ -109,17 +125,27 @@ def nearest_in_cells(
     k: int,
     filters: Mapping[str, str] | None = None,
     tile_vectors: int = TILE_VECTORS,
+    cells_per_group: int = 1,
 ) -> DataFrame:
-    """The ``k`` nearest chunks of each query among the cells that it has a row for.
+    """The ``k`` nearest chunks of each query, among those whose ``cell`` is one of its ``probes``.
 
-    A crowded cell is cut on both sides, and every part of its queries meets every part of its chunks. So
-    nothing is missed, and no task holds more than a tile. Both inputs are read twice, first to be counted.
+    A query is sent once to each group of cells that it probes. A crowded group is cut on both sides, and every
+    part of its queries meets every part of its chunks. So nothing is missed, and no task holds more than a
+    tile. Both inputs are read twice, first to be counted.
     """
+
+    def group_of(cell: Column) -> Column:
+        return cell - cell % cells_per_group
+
+    chunks = chunks.withColumn("group", group_of(F.col("cell")))
+    queries = queries.withColumn("group", F.explode(F.array_distinct(F.transform("probes", group_of)))).withColumn(
+        "probes", F.filter("probes", lambda cell: group_of(cell) == F.col("group"))
+    )
     is_query = F.col("is_query")
     parts = (
-        chunks.select("cell", F.lit(False).alias("is_query"))
-        .union(queries.select("cell", F.lit(True)))
-        .groupBy("cell")
+        chunks.select("group", F.lit(False).alias("is_query"))
+        .union(queries.select("group", F.lit(True)))
+        .groupBy("group")
         .agg(
             F.ceil(F.count_if(~is_query) / tile_vectors).alias("n_chunk_parts"),
             F.ceil(F.count_if(is_query) / tile_vectors).alias("n_query_parts"),
@@ -129,7 +155,7 @@ def nearest_in_cells(
     parts = broadcast_if_small(parts)
 
     def in_tiles(side: DataFrame, key: str, own: str, other: str) -> DataFrame:
-        return side.join(parts, "cell").select(
+        return side.join(parts, "group").select(
             # The aliases let Spark tell the sides apart when both come from one table.
             *(F.col(name).alias(name) for name in side.columns),
             F.pmod(F.hash(key), f"n_{own}_parts").alias(f"{own}_part"),
@@ -137,11 +163,15 @@ def nearest_in_cells(
         )
 
     def search(query_part: pa.Table, chunk_part: pa.Table) -> pa.Table:
-        if query_part.num_rows and chunk_part.num_rows:
-            return _best_matches(query_part, chunk_part, k, filters or {})
-        return pa.table({"query_id": query_part["query_id"][:0], "id": chunk_part["id"][:0], "score": np.zeros(0)})
-
-    tile = ("cell", "query_part", "chunk_part")
+        found = [pa.table({"query_id": query_part["query_id"][:0], "id": chunk_part["id"][:0], "score": np.zeros(0)})]
+        probes, cells = query_part["probes"].combine_chunks(), chunk_part["cell"].to_numpy()
+        askers, asked = probes.value_parent_indices().to_numpy(), probes.flatten().to_numpy()
+        for cell in np.intersect1d(asked, cells):
+            own_queries, own_chunks = query_part.take(askers[asked == cell]), chunk_part.filter(cells == cell)
+            found.append(_best_matches(own_queries, own_chunks, k, filters or {}))
+        return pa.concat_tables(found)
+
+    tile = ("group", "query_part", "chunk_part")
     query_tiles = in_tiles(queries, "query_id", "query", "chunk").groupBy(*tile)
     chunk_tiles = in_tiles(chunks, "id", "chunk", "query").groupBy(*tile)
     schema = f"query_id {dict(queries.dtypes)['query_id']}, id string, score double"
@@ -154,24 +184,56 @@ def _products(points: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
         yield points[start : start + _ROWS_PER_PRODUCT] @ centres.T
 
 
-def _closeness(points: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
-    """For each point, one number per centre that grows as their Euclidean distance shrinks."""
-    half_squares = 0.5 * np.einsum("ij,ij->i", centres, centres)
-    for block in _products(points, centres):
-        yield from block - half_squares
+def _nearest_centres(points: np.ndarray, centres: np.ndarray, n: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """For each point of length 1, its ``n`` nearest centres in any order, and their squared distances."""
+    squares, nearest, distances = 1 + np.einsum("ij,ij->i", centres, centres), [], []
+    for products in _products(points, centres):
+        block = squares - 2 * products
+        nearest.append(block.argmin(axis=1)[:, None] if n == 1 else np.argpartition(block, n - 1, axis=1)[:, :n])
+        distances.append(np.take_along_axis(block, nearest[-1], axis=1))
+    return np.concatenate(nearest), np.concatenate(distances)
 
 
-def _nearest_cells(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.array([closeness.argmax() for closeness in _closeness(points, centres)], np.int32)
+def _with_nearest_cells(rows: DataFrame, key: str, centres: DataFrame, n_cells: int, n: int = 1) -> DataFrame:
+    """Add ``nearest``: the ``distance``, ``cell`` and ``n_vectors`` of the ``n`` centres nearest to ``vector``.
 
+    The centres stay in their table, and are broadcast a block at a time. With several blocks, the best of each
+    are merged by ``key``, so the result is exact for any number of cells.
+    """
 
-def _sums_by_cell(rows: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def nearest_in(block: pa.Table) -> Column:
+        labels = block.select(["cell", "n_vectors"]).combine_chunks().to_batches()[0]
+        shared = rows.sparkSession.sparkContext.broadcast((labels, to_matrix(block["centre"])))
+
+        @F.arrow_udf("array<struct<distance: float, cell: int, n_vectors: long>>")
+        def nearest(vectors: pa.Array) -> pa.Array:
+            cells, means = shared.value
+            points = unit_rows(to_matrix(vectors), np.float32)
+            chosen, distances = _nearest_centres(points, means, min(n, len(means)))
+            found = cells.take(chosen.ravel()).add_column(0, "distance", pa.array(distances.ravel()))
+            offsets = np.arange(0, chosen.size + 1, chosen.shape[1], dtype=np.int32)
+            return pa.ListArray.from_arrays(offsets, found.to_struct_array())
+
+        return F.sort_array(nearest.asNondeterministic()("vector")).alias("nearest")
+
+    n_blocks = math.ceil(n_cells / TILE_VECTORS)
+    if n_blocks == 1:
+        return rows.select("*", nearest_in(centres.toArrow().sort_by("cell")))
+    folder = new_folder(rows.sparkSession, "nearest-cells")
+    for number in range(n_blocks):
+        if block := centres.where(F.col("cell") % n_blocks == number).toArrow():
+            rows.select(key, nearest_in(block.sort_by("cell"))).write.parquet(f"{folder}/block={number}")
+    best = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, n).alias("nearest")
+    return rows.join(rows.sparkSession.read.parquet(folder).groupBy(key).agg(best).hint("merge"), key)
+
+
+def _rows_by_cell(cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(cells)
     used, starts = np.unique(cells[order], return_index=True)
-    return used, np.stack([rows[members].sum(0, np.float64) for members in np.split(order, starts[1:])])
+    return zip(used.tolist(), np.split(order, starts[1:]))
 
 
-def _seed_centres(sample: np.ndarray, n_cells: int) -> np.ndarray:
+def _spread_seeds(sample: np.ndarray, n_cells: int) -> np.ndarray:
     """Starting centres from a sample, by greedy k-means++ (Arthur and Vassilvitskii, 2007) in few rounds.
 
     Each round favours points far from the centres so far, and keeps the best of several draws. The first is
@@ -192,161 +254,213 @@ def _seed_centres(sample: np.ndarray, n_cells: int) -> np.ndarray:
         chosen += list(drawn)
 
     centres = distinct[chosen]
-    for _ in range(5):
-        cells = _nearest_cells(sample, centres)
-        used, sums = _sums_by_cell(sample, cells)
-        centres[used] = sums / np.bincount(cells)[used, None]
+    for _ in range(5 if chosen else 0):
+        for cell, rows in _rows_by_cell(_nearest_centres(sample, centres)[0].ravel()):
+            centres[cell] = sample[rows].mean(axis=0)
     return centres
 
 
-def _cell_means(vectors: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """One k-means pass: each cell's mean and size, and the share of vectors that ``earlier`` put there too."""
-    shared = vectors.sparkSession.sparkContext.broadcast((centres, earlier))
+def _seed_centres(vectors: DataFrame, n_vectors: int, n_cells: int) -> DataFrame:
+    """Seed the cells in tasks, from a sample of the same number of vectors per cell at any size.
 
-    def sum_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, previous = shared.value
-        for batch in batches:
-            points = unit_rows(to_matrix(batch["vector"]), np.float32)
-            cells = _nearest_cells(points, current)
-            stayed = cells == (cells if previous is current else _nearest_cells(points, previous))
-            used, sums = _sums_by_cell(np.column_stack([points, np.ones_like(stayed), stayed]), cells)
-            yield pa.record_batch({"position": used.astype(np.int64), "vector": pack(sums)})
+    A sample of more than one tile is divided into regions, which are seeded in the same way. Each region then
+    seeds its share of the cells, a crowded one in several parts. Sampling by hash makes the seeds repeatable.
+    """
+    n_sampled = min(_SAMPLED_PER_CELL * n_cells, n_vectors)
+    sample = vectors.where(F.pmod(F.xxhash64("id"), F.lit(n_vectors)) < n_sampled).withColumn("region", F.lit(0))
+    if (n_regions := math.ceil(n_sampled / TILE_VECTORS)) > 1:
+        sample = _with_nearest_cells(sample, "id", _seed_centres(vectors, n_vectors, n_regions), n_regions)
+        sample = sample.select("id", "vector", F.col("nearest")[0]["cell"].alias("region")).checkpoint()
+
+    # One row per region, of which there is one for every tile of the sample.
+    regions, sizes = np.array(sorted(sample.groupBy("region").count().collect())).T
+    bounds = n_cells * np.cumsum([0, *sizes]) // sizes.sum()
+    shares = {"region": regions, "first": bounds[:-1], "n_cells": np.diff(bounds), "n_parts": -(-sizes // TILE_VECTORS)}
+
+    def seed(rows: pa.Table) -> pa.Table:
+        first, n_own, n_parts, part = (rows[name][0].as_py() for name in ("first", "n_cells", "n_parts", "part"))
+        cells = np.arange(first + part, first + n_own, n_parts, dtype=np.int32)
+        centres = _spread_seeds(unit_rows(to_matrix(rows.sort_by("id")["vector"]), np.float32), len(cells))
+        listed = pa.array(list(centres), pa.list_(pa.float32()))
+        return pa.table({"cell": cells[: len(listed)], "n_vectors": np.zeros(len(listed), np.int64), "centre": listed})
+
+    return (
+        sample.join(F.broadcast(vectors.sparkSession.createDataFrame(pa.table(shares))), "region")
+        .withColumn("part", F.pmod(F.hash("id"), "n_parts"))
+        .groupBy("region", "part")
+        .applyInArrow(seed, _CENTRES)
+        .checkpoint()
+    )
 
-    partial_sums = vectors.select("vector").mapInArrow(sum_cells, PARTIAL_SUMS)
-    totals = sum_partial_matrices(partial_sums, (len(centres), centres.shape[1] + 2))
-    shared.destroy()
-    sums, sizes, stayed = totals[:, :-2], totals[:, -2:-1], totals[:, -1]
-    return np.where(sizes > 0, sums / np.maximum(sizes, 1), centres), sizes[:, 0], stayed.sum() / sizes.sum()
+
+def _sum_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per cell for a whole task: the sum of its scaled vectors, and their ids."""
+    totals, ids = defaultdict(float), defaultdict(list)
+    for batch in batches:
+        points = unit_rows(to_matrix(batch["vector"]), np.float32)
+        for cell, rows in _rows_by_cell(batch["cell"].to_numpy()):
+            totals[cell] += points[rows].sum(axis=0, dtype=np.float64)
+            ids[cell] += batch["id"].take(rows).to_pylist()
+    if totals:
+        columns = [pa.array(list(totals), pa.int32()), pack(np.stack(list(totals.values()))), list(ids.values())]
+        yield pa.record_batch(columns, ["cell", "total", "ids"])
+
+
+def _mean_of_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total, n_vectors = 0.0, 0
+    for batch in batches:
+        cell = batch["cell"][:1]
+        total += to_matrix(batch["total"]).sum(axis=0, dtype=np.float64)
+        n_vectors += pc.sum(batch["n_vectors"]).as_py()
+    yield pa.record_batch({"cell": cell, "n_vectors": [n_vectors], "centre": [np.float32(total / n_vectors)]})
+
+
+def _training_pass(vectors: DataFrame, centres: DataFrame, n_cells: int) -> tuple[DataFrame, DataFrame]:
+    """One pass of k-means: the ``cell`` of each ``id`` under these centres, and the means of those cells."""
+    sums = (
+        _with_nearest_cells(vectors, "id", centres, n_cells)
+        .select("id", "vector", F.col("nearest")[0]["cell"].alias("cell"))
+        .mapInArrow(_sum_cells, "cell int, total binary, ids array<string>")
+        .checkpoint()
+    )
+    per_task = sums.select("cell", "total", F.array_size("ids").alias("n_vectors"))
+    means = per_task.groupBy("cell").applyInArrow(_mean_of_cell, _CENTRES).checkpoint()
+    return sums.select("cell", F.explode("ids").alias("id")), means
 
 
-def _probes_needed(vectors: DataFrame, sample: np.ndarray, means: np.ndarray, recall: float) -> int:
+def _probes_needed(vectors: DataFrame, n_vectors: int, means: DataFrame, n_cells: int, recall: float) -> int:
     """How many of the nearest cells hold the share ``recall`` of a vector's true neighbours.
 
-    That depends on the data, so some of the sampled vectors are searched for exactly. Each finds itself first.
+    That depends on the data, so some vectors are searched for exactly: enough that the standard error of the
+    share is 0.4 times what may be missed. Each finds itself first.
     """
-    points = sample[:: math.ceil(len(sample) / _CALIBRATION_QUERIES)]
-    queries = pa.table({"query_id": np.arange(len(points)), "vector": pack(points)})
+    if recall >= 1:
+        return n_cells
+    n_queries = math.ceil(recall / (1 - recall) / 0.4**2)
+    is_query = F.pmod(F.xxhash64("id", F.lit("calibration")), F.lit(n_vectors)) < n_queries
+    queries = vectors.where(is_query).select(F.col("id").alias("query_id"), "vector").checkpoint()
     # Only the cell of a neighbour matters, so it stands in for the id.
     cells = vectors.select(F.col("cell").cast("string").alias("id"), "vector")
-    neighbours = _scan_for_matches(cells, queries, _CALIBRATION_NEIGHBOURS + 1, {}).where(F.col("rank") > 1)
-    closeness = list(_closeness(points, means))
-    depths = [np.sum(closeness[hit.query_id] >= closeness[hit.query_id][int(hit.id)]) for hit in neighbours.collect()]
-    return int(np.quantile(depths or [1], recall, method="higher"))
+    neighbours = _nearest_exactly(cells, queries, _CALIBRATION_NEIGHBOURS + 1, {}).where(F.col("rank") > 1)
+    all_cells = _with_nearest_cells(queries, "query_id", means, n_cells, n_cells).select("query_id", "nearest.cell")
+    depth = F.array_position("cell", F.col("id").cast("int"))
+    return neighbours.join(all_cells, "query_id").agg(F.ceil(F.percentile(depth, recall))).first()[0] or 1
+
+
+@F.arrow_udf(DoubleType())
+def _distance(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+    return pa.array(np.linalg.norm(unit_rows(to_matrix(vectors)) - to_matrix(centres), axis=1))
 
 
-def build_cells(index: DataFrame, output_dir: str, recall: float = 0.97) -> None:
-    """Divide the usable vectors into about sqrt(n) cells by k-means, and store ``vectors`` and ``centres``.
+def build_cells(index: DataFrame, output_dir: str, recall: float = 0.97, max_passes: int = 100) -> None:
+    """Divide the ``n`` usable vectors into ``ceil(sqrt(n))`` cells by k-means, and store ``vectors`` and ``centres``.
 
     Stored with the centres is ``n_probes``, the number of cells that a search must read to reach ``recall``.
+    If the cells have not settled after ``max_passes``, the job fails and stores nothing.
     """
     spark = index.sparkSession
-    usable = index.where(is_usable(F.col("embedding"))).select("id", "embedding")
+    usable = index.where(is_usable(F.col("embedding"), width_of(index.schema))).select("id", "embedding")
     vectors, n_vectors, _ = measure(spread(usable, "id").select("id", packed("embedding").alias("vector")))
     if not n_vectors:
         spark.createDataFrame([], CELL_VECTORS).write.parquet(f"{output_dir}/vectors", mode="overwrite")
         spark.createDataFrame([], CELL_CENTRES).write.parquet(f"{output_dir}/centres", mode="overwrite")
         return
 
-    # Sampling by hash gives the same seeds however the vectors are partitioned.
-    n_cells = min(math.ceil(math.sqrt(n_vectors)), MAX_CELLS)
-    is_sampled = F.pmod(F.xxhash64("id"), F.lit(n_vectors)) < min(20 * n_cells, MAX_SEEDING_SAMPLE)
-    sample = unit_rows(to_matrix(vectors.where(is_sampled).toArrow().sort_by("id")["vector"]), np.float32)
-    centres = _seed_centres(sample, n_cells)
-    means, sizes, _ = _cell_means(vectors, centres, centres)
-    for _ in range(_MAX_TRAINING_PASSES):
-        next_means, next_sizes, settled_share = _cell_means(vectors, means, centres)
-        if settled_share >= _SETTLED_SHARE:
+    n_cells = math.isqrt(n_vectors - 1) + 1
+    members, means = _training_pass(vectors, _seed_centres(vectors, n_vectors, n_cells), n_cells)
+    for _ in range(max_passes):
+        next_members, next_means = _training_pass(vectors, means, n_cells)
+        if members.join(next_members, ["id", "cell"], "left_semi").count() >= _SETTLED_SHARE * n_vectors:
             break
-        centres, means, sizes = means, next_means, next_sizes
+        members, means = next_members, next_means
+    else:
+        raise UnsettledCellsError(f"the {n_cells} cells have not settled after {max_passes} passes")
 
-    shared = spark.sparkContext.broadcast((centres, means))
-
-    @F.arrow_udf("cell int, distance double")
-    def placement(packed_vectors: pa.Array) -> pa.Array:
-        points = unit_rows(to_matrix(packed_vectors), np.float32)
-        cells = _nearest_cells(points, shared.value[0])
-        distances = np.linalg.norm(points - shared.value[1][cells], axis=1).astype(np.float64)
-        return pa.StructArray.from_arrays([cells, distances], ["cell", "distance"])
-
-    placed = vectors.withColumn("placement", placement("vector")).select("id", "placement.*", "vector")
+    placed = join_skewed(vectors.join(broadcast_if_small(members), "id"), means, ["cell"])
     # Rebalancing keeps a cell together, so that a search reads few files, but splits a crowded one.
-    by_cell = placed.hint("rebalance", "cell").sortWithinPartitions("cell")
+    by_cell = placed.select("id", "cell", _distance("vector", "centre").alias("distance"), "vector")
+    by_cell = by_cell.hint("rebalance", "cell").sortWithinPartitions("cell")
     by_cell.write.parquet(f"{output_dir}/vectors", mode="overwrite")
 
-    n_probes = _probes_needed(spark.read.schema(CELL_VECTORS).parquet(f"{output_dir}/vectors"), sample, means, recall)
-    cells = pa.table(
-        {
-            "cell": np.arange(len(means)),
-            "n_vectors": sizes.astype(np.int64),
-            "centre": list(means),
-            "n_probes": np.full(len(means), n_probes),
-        }
-    )
-    filled_cells = spark.createDataFrame(cells.filter(sizes > 0), CELL_CENTRES)
-    filled_cells.write.parquet(f"{output_dir}/centres", mode="overwrite")
-
+    stored = spark.read.schema(CELL_VECTORS).parquet(f"{output_dir}/vectors")
+    n_probes = _probes_needed(stored, n_vectors, means, n_cells, recall)
+    log.info("a recall of %.2f takes %d of %d cells, or %.1f%%", recall, n_probes, n_cells, 100 * n_probes / n_cells)
+    means.withColumn("n_probes", F.lit(n_probes)).write.parquet(f"{output_dir}/centres", mode="overwrite")
 
-def probed_cells(centres: DataFrame, k: int, margin: int = 1) -> Column:
-    """The cells in which to look for ``k`` neighbours of ``vector``: the nearest ``n_probes`` times ``margin``."""
-    stored = centres.toArrow().sort_by("cell")  # At most MAX_CELLS rows.
-    if not stored.num_rows:
-        return F.array().cast("array<int>")
-    cells, sizes = stored["cell"].to_numpy(), stored["n_vectors"].to_numpy()
-    n_probes = margin * stored["n_probes"][0].as_py()
-    means = centres.sparkSession.sparkContext.broadcast(to_matrix(stored["centre"]))
 
-    @F.arrow_udf("array<int>")
-    def probes(vectors: pa.Array) -> pa.Array:
-        chosen = []
-        for closeness in _closeness(unit_rows(to_matrix(vectors), np.float32), means.value):
-            nearest_first = np.argsort(-closeness)
-            # Where cells are sparse, a query probes on until they hold enough chunks to fill its list.
-            n_to_fill = sizes[nearest_first].cumsum().searchsorted(k) + 1
-            chosen.append(cells[nearest_first[: max(n_probes, n_to_fill)]])
-        return pa.array(chosen, pa.list_(pa.int32()))
+def _nearest_by_probing(
+    chunks: DataFrame, queries: DataFrame, centres: DataFrame, k: int, margin: int = 1
+) -> DataFrame:
+    """Search the nearest ``n_probes`` times ``margin`` cells for the ``k`` neighbours of each query's ``vector``."""
+    n_cells, n_vectors, n_probes = centres.agg(F.max("cell") + 1, F.sum("n_vectors"), F.max("n_probes")).first()
+    if not n_cells:
+        return nearest_in_cells(chunks, queries.withColumn("probes", F.lit([0])), k)
+
+    # Where cells are sparse, a query probes on until they hold enough chunks to fill its list.
+    def is_probed(cell: Column, n_nearer: Column) -> Column:
+        n_found = F.aggregate(F.slice("nearest.n_vectors", 1, n_nearer), F.lit(0).cast("long"), lambda a, b: a + b)
+        return (n_nearer < margin * n_probes) | (n_found < k)
+
+    probing = (
+        _with_nearest_cells(queries, "query_id", centres, n_cells, max(margin * n_probes, k))
+        .select("query_id", "vector", F.filter("nearest.cell", is_probed).alias("probes"))
+        .checkpoint()
+    )
+    # As a list, the cells that few queries probe reach the Parquet scan.
+    probed = measure(probing.select(F.explode("probes").alias("cell")).distinct())
+    if probed.n_rows <= _MAX_PUSHED_CELLS:
+        chunks = chunks.where(F.col("cell").isin([row.cell for row in probed.rows.collect()]))
 
-    return probes("vector")
+    # A group has as many cells as fit a tile, while every core still gets a group.
+    group_vectors = min(TILE_VECTORS, n_vectors // chunks.sparkSession.sparkContext.defaultParallelism)
+    return nearest_in_cells(chunks, probing, k, cells_per_group=max(group_vectors * n_cells // n_vectors, 1))
 
 
-def vector_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def vector_search(spark: SparkSession, data_dir: str, k: int = 10, index_dir: str | None = None) -> DataFrame:
     """Find exactly the nearest chunks to each query vector, ignoring the query's filters.
 
     Queries and chunks whose vector is missing, of another width, not finite or zero take no part.
     """
-    index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
+    index = index_to_search(spark, data_dir, index_dir)
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
     return nearest_chunks(index, queries, k)
 
 
-def filtered_vector_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def filtered_vector_search(spark: SparkSession, data_dir: str, k: int = 10, index_dir: str | None = None) -> DataFrame:
     """Find exactly the nearest chunks among those that satisfy each request's filters."""
-    index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
+    index = index_to_search(spark, data_dir, index_dir)
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
     return nearest_chunks(index, queries, k, FILTERS)
 
 
 def text_vector_search(
-    spark: SparkSession, data_dir: str, k: int = 10, embedding: Embedding = Embedding(HashingEmbedder(scaled=False))
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 10,
+    embedding: Embedding = Embedding(HashingEmbedder(scaled=False)),
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Search by vector from query text, with queries and chunks embedded afresh by the same embedder.
 
     Stored vectors are ignored, since only vectors of one model can be compared.
     """
-    index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet").select("id", "content")
+    index = index_to_search(spark, data_dir, index_dir).select("id", "content")
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
 
-    chunks = spread(index, "id").select("id", embedding.of("content").alias("embedding"))
-    requests = queries.select("query_id", embedding.of("query_text").alias("embedding"))
+    chunks = embedding.add_to(spread(index, "id"))
+    requests = embedding.add_to(queries.select("query_id", "query_text"), "query_text")
     return nearest_chunks(chunks, requests, k, dimensions=embedding.embedder.dimensions)
 
 
-def train_vector_cells(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_vector_cells(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, index_dir: str | None = None
+) -> DataFrame:
     """Build the search table for approximate retrieval, and return each chunk's cell and its distance.
 
     The distance is that of the vector, scaled to length 1, from the mean of its cell.
     """
     output_dir = output_dir or new_folder(spark, "vector-cells")
-    build_cells(spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet"), output_dir)
+    build_cells(index_to_search(spark, data_dir, index_dir), output_dir)
     return spark.read.schema(CELL_VECTORS).parquet(f"{output_dir}/vectors").drop("vector")
 
 
@@ -357,36 +471,38 @@ def search_cells(cells_dir: str, queries: DataFrame, k: int = 10) -> DataFrame:
     vectors = spark.read.schema(CELL_VECTORS).parquet(f"{cells_dir}/vectors")
     centres = spark.read.schema(CELL_CENTRES).parquet(f"{cells_dir}/centres")
 
+    width = centres.agg(F.max(F.array_size("centre"))).first()[0] or 0
+    usable = queries.where(is_usable(F.col("embedding"), width))
+    requests = usable.select("query_id", packed("embedding").alias("vector"))
     # Real queries lie further from the chunks than chunks do from each other, hence the margin.
-    probes = (
-        queries.where(is_usable(F.col("embedding")))
-        .select("query_id", packed("embedding").alias("vector"))
-        .withColumn("cell", F.explode(probed_cells(centres, k, margin=2)))
-        .checkpoint()
-    )
-    # At most MAX_CELLS values, and as a list they reach the Parquet scan.
-    probed = [row.cell for row in probes.select("cell").distinct().collect()]
-    return nearest_in_cells(vectors.where(F.col("cell").isin(probed)).drop("distance"), probes, k)
+    return _nearest_by_probing(vectors.drop("distance"), requests, centres, k, margin=2)
 
 
-def vector_search_approx(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10) -> DataFrame:
+def vector_search_approx(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10, index_dir: str | None = None
+) -> DataFrame:
     """Build the search table, then find nearly the nearest chunks to each query in a few of its cells."""
     output_dir = output_dir or new_folder(spark, "vector-cells")
-    index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
+    index = index_to_search(spark, data_dir, index_dir)
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
     build_cells(index, output_dir)
     return search_cells(output_dir, queries, k)
 
 
 def related_chunks(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 5, recall: float = 0.97
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = 5,
+    recall: float = 0.97,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Store 'more like this' results: an approximate search with every indexed chunk as a query.
 
     Each chunk with a usable vector gets ``k`` others, never itself, in the table ``related``.
     """
     output_dir = output_dir or new_folder(spark, "related-chunks")
-    build_cells(spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet"), output_dir, recall)
+    build_cells(index_to_search(spark, data_dir, index_dir), output_dir, recall)
     vectors = spark.read.schema(CELL_VECTORS).parquet(f"{output_dir}/vectors")
     centres = spark.read.schema(CELL_CENTRES).parquet(f"{output_dir}/centres")
 
@@ -396,11 +512,10 @@ def related_chunks(
     leading = (
         copies.withColumn("copy_no", F.row_number().over(Window.partitionBy("query_id").orderBy("id")))
         .where(F.col("copy_no") <= k + 1)
-        .withColumn("probes", probed_cells(centres, k + 1))
         .checkpoint()
     )
-    queries = leading.where(F.col("copy_no") == 1).select("query_id", "vector", F.explode("probes").alias("cell"))
-    neighbours = nearest_in_cells(leading.select("id", "vector", "cell"), queries, k + 1).drop("rank")
+    queries = leading.where(F.col("copy_no") == 1).select("query_id", "vector")
+    neighbours = _nearest_by_probing(leading.select("id", "vector", "cell"), queries, centres, k + 1).drop("rank")
 
     candidates = (
         join_skewed(copies.select("query_id", F.col("id").alias("own_id")), neighbours, ["query_id"])

@@ -9,6 +9,7 @@ from chunkmill.cluster import new_folder
 from chunkmill.operators.keyword_search import EVERY_CHUNK, PostingsTable, keyword_hits
 from chunkmill.schema import CHUNK_UPLOADS, INDEX, SEARCH_QUERIES
 from chunkmill.sources.files import glob_paths
+from chunkmill.sources.keyed_table import index_to_search
 from chunkmill.streaming.uploads import admit_increment
 
 HITS = "query_id long, rank int, id string, score double"
@@ -19,7 +20,7 @@ def stream_postings_refresh(
 ) -> DataFrame:
     """Replace the postings of only those chunks that an increment of the upload queue changes.
 
-    The table ends as if it had been built afresh from the upserted index, and its totals stay current.
+    The table ends as if it had been built afresh from the upserted index, with its totals current.
     """
     output_dir = output_dir or new_folder(spark, "stream-postings")
     postings = PostingsTable(spark, output_dir)
@@ -39,18 +40,24 @@ def stream_postings_refresh(
         .start()
         .awaitTermination()
     )
+    postings.renew_totals()
     return postings.rows.read().where(F.col("term") != EVERY_CHUNK)
 
 
 def stream_fulltext_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_trigger: int = 1_000, k: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_trigger: int = 1_000,
+    k: int = 10,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Answer search requests within their filters, from postings that are built once, and store the hits.
 
     Each increment has its own folder of hits, which a replay overwrites, so no request is answered twice.
     """
     output_dir = output_dir or new_folder(spark, "stream-search")
-    index = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
+    index = index_to_search(spark, data_dir, index_dir)
     postings = PostingsTable(spark, output_dir)
     if not postings.exists():
         postings.rebuild(index)

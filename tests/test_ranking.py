@@ -1,14 +1,18 @@
 """Fusion, re-ranking, the learned models and the evaluation."""
 
+import json
+
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from chunkmill.operators import ranking
 from chunkmill.operators.embedding import Embedding
 from chunkmill.operators.vector_search import text_vector_search
+from chunkmill.remote import Quota, Retry
 from tests import plain
-from tests.tables import add_rows, odd_tables, rows_of
+from tests.tables import add_rows, assert_rows, odd_tables, rows_of
 
 
 def rescored(rows, scores, decimals=6):
@@ -27,6 +31,10 @@ def test_odd_rows(check_on_odd_rows, job):
     check_on_odd_rows(job)
 
 
+def test_candidates_too_many_to_broadcast(check_on_odd_rows, no_broadcasts):
+    check_on_odd_rows(ranking.semantic_rerank)
+
+
 def test_any_column_can_be_the_scorer(spark, odd_dir):
     hits = ranking.semantic_rerank(spark, odd_dir, scorer=F.col("keyword_score")).collect()
     assert hits and all(hit.rank == hit.keyword_rank for hit in hits)
@@ -54,6 +62,37 @@ def test_the_learned_embedder_scores_wordless_texts_zero(spark, odd_dir, odd):
     assert {row["score"] for row in scored if row["query_id"] <= 1 or row["id"] == "doc_1_0"} == {0}
 
 
+def test_the_learned_embedder_knows_the_rarest_of_very_many_terms(spark, tmp_path):
+    common = [" ".join(f"w{n}" for n in range(start, start + 600)) for start in range(0, 60_000, 600)]
+    data_dir = add_rows(
+        tmp_path,
+        index_chunks=[{"id": str(n), "content": text} for n, text in enumerate(["Zyxel Zorglub", *common, *common])],
+        search_queries=[{"query_id": 0, "query_text": "zyxel zorglub"}],
+        relevance_labels=[{"query_id": 0, "id": "0", "grade": 3}],
+    )
+    assert ranking.train_corpus_embedder(spark, data_dir).first().score == 1
+
+
+def test_the_hosted_ranker_gets_content_as_title_from_few_tasks_with_retries(spark, odd_dir, odd, tmp_path, configure):
+    journal, n_calls = tmp_path / "requests", [0]
+
+    def every_third_call_works(request):
+        n_calls[0] += 1
+        if n_calls[0] % 3:
+            raise TimeoutError
+        with journal.open("a") as requests:
+            requests.write(json.dumps([TaskContext.get().taskAttemptId(), request["model"]]) + "\n")
+        assert all(document["title"] == document["text"] for document in request["documents"])
+        return {"results": ranking.offline_ranking_service(request)["results"][::-1]}
+
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    limits = {"quota": Quota(n_tasks=2), "retry": Retry(sleep=lambda seconds: None)}
+    hits = ranking.rerank_with_hosted_model(spark, odd_dir, service=every_third_call_works, model="mine", **limits)
+    assert_rows(hits.drop("model"), odd.semantic_rerank())
+    tasks, models = map(set, zip(*map(json.loads, journal.read_text().splitlines())))
+    assert len(tasks) <= 2 and models == {"mine"}
+
+
 def test_the_learned_scorer_beats_keywords_on_unseen_queries(spark, sample_dir, sample, output_dir):
     scored = rows_of(ranking.train_reranker(spark, sample_dir, output_dir))
     assert grades_of(scored) == sorted(sample.grades.items())

@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from chunkmill.functions.vectors import to_matrix, unit_rows
 from chunkmill.operators import keyword_search, vector_search
-from chunkmill.schema import INDEX
+from chunkmill.schema import INDEX, with_width
 from tests import plain
 from tests.tables import add_rows, assert_rows, plan_of, rows_of
 
@@ -34,7 +35,10 @@ def test_odd_rows(check_on_odd_rows, job):
     check_on_odd_rows(job)
 
 
-@pytest.mark.parametrize("job", [keyword_search.filtered_fulltext_search, vector_search.filtered_vector_search])
+@pytest.mark.parametrize(
+    "job",
+    [keyword_search.filtered_fulltext_search, keyword_search.search_with_context, vector_search.filtered_vector_search],
+)
 def test_requests_too_many_to_broadcast(check_on_odd_rows, no_broadcasts, job):
     check_on_odd_rows(job)
 
@@ -42,7 +46,7 @@ def test_requests_too_many_to_broadcast(check_on_odd_rows, no_broadcasts, job):
 def test_stored_postings_and_totals_serve_searches(spark, check_on_odd_rows, odd, output_dir):
     check_on_odd_rows(keyword_search.build_postings, output_dir=output_dir)
     check_on_odd_rows(keyword_search.fulltext_search, postings_dir=output_dir)
-    totals = keyword_search.PostingsTable(spark, output_dir).totals.read().collect()
+    totals = keyword_search.PostingsTable(spark, output_dir).totals.read().drop("postings_version").collect()
     assert totals == [(len(odd.index), sum(row["tf"] for row in odd.build_postings()))]
 
 
@@ -79,12 +83,47 @@ def test_every_task_limits_its_candidates_before_the_shuffle(spark, odd_dir):
     assert "row_number(), 10, Partial" in plan_of(keyword_search.fulltext_search(spark, odd_dir))
 
 
+def test_a_filtered_query_is_scored_only_against_chunks_that_share_a_term(spark, tmp_path, monkeypatch):
+    score, n_pairs = keyword_search.TermCounts.score, []
+
+    def count_and_score(counts, pairs, *carried):
+        n_pairs.append(pairs.where(F.col("query_id") == 0).count())
+        return score(counts, pairs, *carried)
+
+    monkeypatch.setattr(keyword_search.TermCounts, "score", count_and_score)
+    data_dir = add_rows(
+        tmp_path,
+        index_chunks=[{"id": str(n), "content": f"common w{n}", "page_language": "fr"} for n in range(300)],
+        search_queries=[
+            {"query_id": 0, "query_text": "w7", "filter_language": "fr"},
+            {"query_id": 1, "query_text": "common"},
+        ],
+    )
+    assert keyword_search.filtered_fulltext_search(spark, data_dir).count() == 11
+    assert n_pairs == [1]
+
+
+def test_counting_terms_shuffles_once(spark, odd_dir, monkeypatch):
+    index = spark.range(0, 100, 1, 20).select(F.col("id").cast("string"), F.lit("alpha x alpha").alias("content"))
+    checkpoint, plans = type(index).checkpoint, []
+    monkeypatch.setattr(type(index), "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    counts = keyword_search.scan_term_counts(index, index_and_queries(spark, odd_dir)[1])
+    assert plans[-1].count("Exchange hashpartitioning") == 1
+    assert (counts.n_chunks, counts.total_length, counts.chunks.first().tfs) == (100, 300, {"alpha": 2})
+
+
+def test_a_location_without_an_index_is_not_searched(spark, odd_dir, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no index"):
+        keyword_search.fulltext_search(spark, odd_dir, index_dir=str(tmp_path))
+
+
 def test_small_tiles_miss_no_neighbour(spark, odd_dir, odd):
     index, requests = index_and_queries(spark, odd_dir)
     chunks, queries = (
         side.where(F.col(key).isin(*usable)).select(key, F.col("embedding").alias("vector"), F.lit(0).alias("cell"))
         for side, key, usable in ((index, "id", odd.vectors), (requests, "query_id", odd.vector_scores))
     )
+    queries = queries.withColumn("probes", F.array("cell"))
     assert_rows(vector_search.nearest_in_cells(chunks, queries, 10, tile_vectors=2), odd.vector_search())
 
 
@@ -112,6 +151,26 @@ def test_cells_are_about_as_good_as_converged_k_means(spark, sample_dir, sample,
         assert stored.centre == pytest.approx(means[stored.cell], abs=1e-6)
 
 
+def test_more_cells_than_one_task_holds_are_seeded_by_region_and_searched_by_block(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(vector_search, "TILE_VECTORS", 128)
+    values = F.array(*(F.randn(seed).cast("float") for seed in range(4)))
+    index = spark.range(20_000).select(F.col("id").cast("string"), values.alias("embedding")).to(with_width(INDEX, 4))
+    vector_search.build_cells(index, output_dir)
+
+    stored = spark.read.parquet(f"{output_dir}/vectors").toArrow()
+    centres = spark.read.parquet(f"{output_dir}/centres").toArrow().sort_by("cell")
+    assert centres["cell"].to_pylist() == list(range(math.ceil(math.sqrt(20_000))))
+    to_means = np.linalg.norm(unit_rows(to_matrix(stored["vector"]))[:, None] - to_matrix(centres["centre"]), axis=2)
+    assert stored["distance"].to_numpy() == pytest.approx(to_means[np.arange(20_000), stored["cell"]], abs=1e-6)
+    assert np.mean(to_means.argmin(axis=1) == stored["cell"]) >= 0.95
+
+
+def test_cells_that_have_not_settled_are_not_stored(spark, odd_dir, tmp_path):
+    with pytest.raises(vector_search.UnsettledCellsError):
+        vector_search.build_cells(index_and_queries(spark, odd_dir)[0], str(tmp_path), max_passes=0)
+    assert not list(tmp_path.iterdir())
+
+
 @pytest.fixture(scope="module")
 def formless_dir(tmp_path_factory):
     """Vectors without any clusters, the hardest case for cells, of which a third are copies of one."""
