@@ -16,11 +16,19 @@ from pyspark.sql.types import StructField, StructType
 from chunkmill.cluster import new_folder, spread
 from chunkmill.functions.vectors import l1_norm
 from chunkmill.operators.chunking import BytePairs, ChunkRule, Tokenizer, cut_into_chunks, with_pieces
-from chunkmill.operators.documents import FILE_ORDER, TABLE_ORDER, combine_sources, to_documents, to_numbered_documents
+from chunkmill.operators.documents import (
+    FILE_ORDER,
+    TABLE_ORDER,
+    combine_sources,
+    to_documents,
+    to_numbered_documents,
+    with_row_text,
+)
 from chunkmill.operators.embedding import Embedding
 from chunkmill.operators.enrichment import attribute_lookup, enrich, shareholder_lookup
 from chunkmill.operators.indexing import admit_uploads, require_valid
 from chunkmill.schema import (
+    EMBEDDING_DIMENSIONS,
     INDEX,
     NOT_FOUND,
     SEARCH_RESULTS,
@@ -29,6 +37,8 @@ from chunkmill.schema import (
     TEXT_REPORTS,
     UPLOAD_BATCH_SIZE,
     index_field,
+    width_of,
+    with_width,
 )
 from chunkmill.sources.corpus import CORPUS, read_records, route_files
 from chunkmill.sources.files import list_files
@@ -64,7 +74,7 @@ def ingest_corpus_to_index(
     """
     output_dir = output_dir or new_folder(spark, "ingest")
     files = route_files(list_files(spark, f"{data_dir}/{corpus}"))
-    records = read_records(files, f"{output_dir}/unreadable_files")
+    records = read_records(files, f"{output_dir}/unreadable_files", prepare=with_row_text)
 
     is_lookup = F.col("route") == "lookup"
     lookup = shareholder_lookup(records.where(is_lookup), FILE_ORDER)
@@ -85,21 +95,25 @@ def ingest_corpus_with_embeddings(
     output_dir: str | None = None,
     rule: ChunkRule = ChunkRule(),
     embedding: Embedding = Embedding(),
+    tokenizer: Tokenizer = BytePairs(),
 ) -> DataFrame:
-    """The vector run. The index is loaded from the JSON lines snapshot, so each chunk is embedded once."""
+    """The vector run: chunks in the model's vocabulary, and an index of the embedder's width.
+
+    The index is loaded from the JSON lines snapshot, so each chunk is embedded once.
+    """
     output_dir = output_dir or new_folder(spark, "ingest-vectors")
     files = route_files(list_files(spark, f"{data_dir}/{corpus}"))
-    records = read_records(files, f"{output_dir}/unreadable_files")
+    records = read_records(files, f"{output_dir}/unreadable_files", prepare=with_row_text)
 
     is_lookup = F.col("route") == "lookup"
     lookup = shareholder_lookup(records.where(is_lookup), FILE_ORDER)
     numbered = to_numbered_documents(records.where(~is_lookup), FILE_ORDER)
-    chunks = cut_into_chunks(enrich(numbered, lookup), F.col("doc_idx"), rule)
-    embedded = chunks.withColumn("embedding", embedding.of("content"))
-    n_chunks = write_snapshot(embedded, f"{output_dir}/snapshot", JSONL)
+    chunks = cut_into_chunks(enrich(numbered, lookup), F.col("doc_idx"), rule, tokenizer)
+    n_chunks = write_snapshot(embedding.add_to(chunks), f"{output_dir}/snapshot", JSONL)
 
-    index = KeyedTable(spark, f"{output_dir}/index", INDEX)
-    n_loaded = index.replace(require_valid(read_snapshot(spark, f"{output_dir}/snapshot", JSONL)))
+    dimensions = embedding.embedder.dimensions
+    index = KeyedTable(spark, f"{output_dir}/index", with_width(INDEX, dimensions))
+    n_loaded = index.replace(require_valid(read_snapshot(spark, f"{output_dir}/snapshot", JSONL), dimensions))
     log.info("%d chunks were embedded, and %d rows were loaded", n_chunks, n_loaded)
     return index.read().select(*TEXT_FIELDS, l1_norm(F.col("embedding")).alias("embedding_l1"))
 
@@ -110,6 +124,7 @@ def ingest_into_existing_index(
     corpus: str = CORPUS,
     output_dir: str | None = None,
     rule: ChunkRule = ChunkRule(),
+    tokenizer: Tokenizer = BytePairs(),
 ) -> DataFrame:
     """Add only the CSV files to an index that already holds rows, with no lookup and no snapshot.
 
@@ -122,9 +137,9 @@ def ingest_into_existing_index(
         index.replace(spread(first_rows, "id"))
 
     files = route_files(list_files(spark, f"{data_dir}/{corpus}")).where(F.col("route") == "csv")
-    records = read_records(files, f"{output_dir}/unreadable_files")
+    records = read_records(files, f"{output_dir}/unreadable_files", prepare=with_row_text)
     documents = to_numbered_documents(records, FILE_ORDER).withColumn("actionnaires", F.lit(NOT_FOUND))
-    n_loaded = index.upsert(cut_into_chunks(documents, F.col("doc_idx"), rule))
+    n_loaded = index.upsert(cut_into_chunks(documents, F.col("doc_idx"), rule, tokenizer))
     log.info("%d rows were loaded", n_loaded)
     return index.read().select(*TEXT_FIELDS, l1_norm(F.col("embedding")).alias("embedding_l1"))
 
@@ -135,6 +150,7 @@ def save_table_chunks(
     snapshot_dir: str,
     rule: ChunkRule = ChunkRule(),
     embedding: Embedding | None = None,
+    tokenizer: Tokenizer = BytePairs(),
 ) -> None:
     """Prepare, chunk and optionally embed the source rows and reports in tables, and save them as JSON lines."""
     rows = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
@@ -142,10 +158,8 @@ def save_table_chunks(
     lookup_rows = spark.read.schema(SHAREHOLDER_RESULTS).parquet(f"{data_dir}/shareholder_results.parquet")
 
     numbered = to_numbered_documents(combine_sources(rows, reports), TABLE_ORDER)
-    chunks = cut_into_chunks(enrich(numbered, shareholder_lookup(lookup_rows)), F.col("doc_idx"), rule)
-    if embedding is not None:
-        chunks = chunks.withColumn("embedding", embedding.of("content"))
-    n_chunks = write_snapshot(chunks, snapshot_dir, JSONL)
+    chunks = cut_into_chunks(enrich(numbered, shareholder_lookup(lookup_rows)), F.col("doc_idx"), rule, tokenizer)
+    n_chunks = write_snapshot(embedding.add_to(chunks) if embedding else chunks, snapshot_dir, JSONL)
     log.info("%d documents gave %d chunks", numbered.count(), n_chunks)
 
 
@@ -155,24 +169,27 @@ def ingest_tables_to_index(
     output_dir: str | None = None,
     rule: ChunkRule = ChunkRule(),
     embedding: Embedding | None = None,
+    tokenizer: Tokenizer = BytePairs(),
 ) -> DataFrame:
     """Run the full ingest over source rows and reports that have landed in tables, and recreate the index."""
     output_dir = output_dir or new_folder(spark, "ingest-tables")
-    save_table_chunks(spark, data_dir, f"{output_dir}/snapshot", rule, embedding)
-    index = KeyedTable(spark, f"{output_dir}/index", INDEX)
-    n_loaded = index.replace(require_valid(read_snapshot(spark, f"{output_dir}/snapshot", JSONL)))
+    save_table_chunks(spark, data_dir, f"{output_dir}/snapshot", rule, embedding, tokenizer)
+    dimensions = embedding.embedder.dimensions if embedding else EMBEDDING_DIMENSIONS
+    index = KeyedTable(spark, f"{output_dir}/index", with_width(INDEX, dimensions))
+    n_loaded = index.replace(require_valid(read_snapshot(spark, f"{output_dir}/snapshot", JSONL), dimensions))
     log.info("%d rows were loaded", n_loaded)
     return index.read().select(*TEXT_FIELDS)
 
 
-def resume_upload(spark: SparkSession, output_dir: str) -> DataFrame:
+def resume_upload(spark: SparkSession, output_dir: str, dimensions: int = EMBEDDING_DIMENSIONS) -> DataFrame:
     """Finish an ingest that stopped after saving its JSON lines snapshot, from that snapshot alone.
 
-    Every chunk is upserted, so it doesn't matter which of them the index already holds.
+    Every chunk is upserted, so it doesn't matter which of them the index already holds. An index that the
+    stopped run never got to create has vectors of ``dimensions`` values.
     """
     chunks = read_snapshot(spark, f"{output_dir}/snapshot", JSONL)
-    index = KeyedTable(spark, f"{output_dir}/index", INDEX)
-    n_loaded = index.upsert(require_valid(chunks))
+    index = KeyedTable(spark, f"{output_dir}/index", with_width(INDEX, dimensions))
+    n_loaded = index.upsert(require_valid(chunks, width_of(index.schema)))
     log.info("%d rows were loaded", n_loaded)
     return index.read().select(*TEXT_FIELDS, l1_norm(F.col("embedding")).alias("embedding_l1"))
 
@@ -214,7 +231,7 @@ def ingest_counts(
     """The totals of the default run, as a dry run that numbers nothing and leaves the index alone."""
     output_dir = output_dir or new_folder(spark, "ingest-counts")
     files = route_files(list_files(spark, f"{data_dir}/{corpus}"))
-    records = read_records(files, f"{output_dir}/unreadable_files")
+    records = read_records(files, f"{output_dir}/unreadable_files", prepare=with_row_text)
 
     route = F.col("route")
     lookup = shareholder_lookup(records.where(route == "lookup"), FILE_ORDER)
@@ -236,7 +253,11 @@ def ingest_counts(
 
 
 def reload_json_snapshot(
-    spark: SparkSession, data_dir: str, snapshots: str = SNAPSHOTS, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    snapshots: str = SNAPSHOTS,
+    output_dir: str | None = None,
+    dimensions: int = EMBEDDING_DIMENSIONS,
 ) -> DataFrame:
     """Recreate the index from saved JSON array snapshots, without chunking or embedding again.
 
@@ -244,10 +265,10 @@ def reload_json_snapshot(
     with one id, that of the latest file wins.
     """
     output_dir = output_dir or new_folder(spark, "reload-json")
-    index = KeyedTable(spark, f"{output_dir}/index", INDEX)
+    index = KeyedTable(spark, f"{output_dir}/index", with_width(INDEX, dimensions))
     files = list_snapshot_files(spark, f"{data_dir}/{snapshots}", JSON, required=index.exists())
     records = read_snapshot_records(files, JSON, f"{output_dir}/broken_files")
-    n_loaded = index.replace(admit_uploads(records, RECORD_ORDER, f"{output_dir}/failure_log"))
+    n_loaded = index.replace(admit_uploads(records, RECORD_ORDER, f"{output_dir}/failure_log", dimensions))
     log.info("%d rows were loaded", n_loaded)
     return index.read().select(*TEXT_FIELDS, l1_norm(F.col("embedding")).alias("embedding_l1"))
 
@@ -267,6 +288,6 @@ def reload_jsonl_snapshot(
 
     files = list_snapshot_files(spark, f"{data_dir}/{snapshots}", JSONL)
     records = read_snapshot_records(files, JSONL, f"{output_dir}/broken_files", index.schema)
-    n_loaded = index.upsert(admit_uploads(records, RECORD_ORDER, f"{output_dir}/failure_log"))
+    n_loaded = index.upsert(admit_uploads(records, RECORD_ORDER, f"{output_dir}/failure_log", width_of(index.schema)))
     log.info("%d rows were loaded", n_loaded)
     return index.read().select(*TEXT_FIELDS, l1_norm(F.col("embedding")).alias("embedding_l1"))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import fnmatch
+import hashlib
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +15,25 @@ from pyspark.sql.types import StructType
 
 from chunkmill.cluster import new_folder
 from chunkmill.operators.chunking import BytePairs, ChunkRule, cut_into_chunks
-from chunkmill.operators.documents import FILE_ORDER, to_numbered_documents
+from chunkmill.operators.delivery import HostedIndex, Receiver
+from chunkmill.operators.documents import FILE_ORDER, to_numbered_documents, with_row_text
 from chunkmill.operators.embedding import Embedding, HashingEmbedder, HostedEmbedder
 from chunkmill.operators.enrichment import enrich, shareholder_lookup
 from chunkmill.operators.indexing import admit_uploads, require_valid
-from chunkmill.remote import Endpoint
-from chunkmill.schema import CONTENT_FIELDS, EMBED_BATCH_SIZE, INDEX, MAX_MODEL_TOKENS, METADATA_FIELDS, index_field
+from chunkmill.plans.outside_index import Delivery, deliver_chunks, deliver_snapshots
+from chunkmill.remote import Endpoint, Quota
+from chunkmill.schema import (
+    CONTENT_FIELDS,
+    EMBED_BATCH_SIZE,
+    EMBEDDING_DIMENSIONS,
+    INDEX,
+    MAX_MODEL_TOKENS,
+    METADATA_FIELDS,
+    UPLOAD_BATCH_SIZE,
+    index_field,
+    width_of,
+    with_width,
+)
 from chunkmill.sources.corpus import CORPUS, EXTENSIONS, LOOKUP_PATH, READERS, Reader, read_records, route_files
 from chunkmill.sources.files import list_files
 from chunkmill.sources.keyed_table import KeyedTable
@@ -48,7 +63,9 @@ LONG_REPORT_SETTINGS = {
 class Settings:
     """What a run reads, does and writes. Reports and stream checkpoints go to ``output_path``.
 
-    A relative ``lookup_path`` marks the lookup files within the corpus; an absolute one lies outside it.
+    A relative ``lookup_path`` marks the lookup files within the corpus; an absolute one lies outside it. With
+    a ``receiver``, the chunks go there instead of into the table at ``index_path``. Vectors have the width of
+    the ``embedding``, or else ``dimensions``.
     """
 
     input_path: str
@@ -69,16 +86,22 @@ class Settings:
     recreate_index: bool = True
     upload_only: bool = False
     streaming: bool = False
+    dimensions: int = EMBEDDING_DIMENSIONS
+    receiver: Receiver | None = None
+    upload_batch_size: int = UPLOAD_BATCH_SIZE
 
     def __post_init__(self) -> None:
         if self.rule.size > MAX_MODEL_TOKENS:
             raise ValueError(f"the window size must be from 1 to {MAX_MODEL_TOKENS}, not {self.rule.size}")
+        if self.dimensions < 1 or self.upload_batch_size < 1:
+            raise ValueError("the vector width and the upload batch size must be positive")
 
     @property
     def index_schema(self) -> StructType:
         """The standard fields, and a filterable one for each further metadata field."""
         added = [index_field(name, filterable=True) for name in self.metadata_fields if name not in INDEX.names]
-        return StructType([*INDEX, *added])
+        dimensions = self.embedding.embedder.dimensions if self.embedding else self.dimensions
+        return with_width(StructType([*INDEX, *added]), dimensions)
 
     @classmethod
     def from_text(cls, values: Mapping[str, str]) -> Settings:
@@ -90,17 +113,29 @@ class Settings:
         def listed(name: str, default: Sequence[str]) -> Sequence[str]:
             return tuple(filter(None, map(str.strip, values[name].split(",")))) if name in values else default
 
+        def endpoint(url: str, service: str) -> Endpoint | None:
+            key_variable, key_header = values.get(f"{service}_KEY_VARIABLE"), values.get(f"{service}_KEY_HEADER")
+            return Endpoint(values[url], key_variable, key_header) if url in values else None
+
         if "OUTPUT_PATH" not in values or ("INPUT_PATH" not in values and not flag("UPLOAD_ONLY", False)):
             raise ValueError("a run needs OUTPUT_PATH, and INPUT_PATH unless it is upload-only")
         tokenizer = BytePairs(values.get("VOCABULARY", BytePairs.vocabulary))
         batch_size = int(values.get("EMBED_BATCH", EMBED_BATCH_SIZE))
-        embedder = HashingEmbedder()
-        if "EMBEDDING_URL" in values:
-            endpoint = Endpoint(
-                values["EMBEDDING_URL"], values.get("EMBEDDING_KEY_VARIABLE"), values.get("EMBEDDING_KEY_HEADER")
+        dimensions = int(values.get("EMBEDDING_DIMENSIONS", EMBEDDING_DIMENSIONS))
+        embedder = HashingEmbedder(dimensions)
+        if service := endpoint("EMBEDDING_URL", "EMBEDDING"):
+            quota = Quota(
+                int(values.get("EMBEDDING_TASKS", 0)) or None,
+                float(values.get("EMBEDDING_REQUESTS_PER_MINUTE", "inf")),
+                float(values.get("EMBEDDING_TOKENS_PER_MINUTE", "inf")),
             )
             model = values.get("EMBEDDING_MODEL_NAME", "")
-            embedder = HostedEmbedder(endpoint, model, tokenizer=tokenizer, max_inputs=batch_size)
+            embedder = HostedEmbedder(service, model, dimensions, quota, tokenizer, max_inputs=batch_size)
+        receiver = None
+        if service := endpoint("RECEIVER_URL", "RECEIVER"):
+            receiver = HostedIndex(service, endpoint("RECEIVER_RECREATE_URL", "RECEIVER"))
+            if flag("RECREATE_INDEX", True) and not receiver.recreating_service:
+                raise ValueError("a receiver needs RECEIVER_RECREATE_URL unless RECREATE_INDEX is off")
         return cls(
             input_path=values.get("INPUT_PATH", ""),
             snapshot_path=values.get("SNAPSHOT_PATH", f"{values['OUTPUT_PATH']}/snapshot"),
@@ -123,35 +158,56 @@ class Settings:
             recreate_index=flag("RECREATE_INDEX", True),
             upload_only=flag("UPLOAD_ONLY", False),
             streaming=flag("UPLOAD_STREAMING", False),
+            dimensions=dimensions,
+            receiver=receiver,
+            upload_batch_size=int(values.get("BATCH_UPLOAD", UPLOAD_BATCH_SIZE)),
         )
 
 
 def run(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Load the index in the mode that the settings choose, and return it."""
-    index = KeyedTable(spark, settings.index_path, settings.index_schema)
+    """Run the mode that the settings choose. Returns the index, or with a receiver the status of each row."""
     snapshot, layout, output = settings.snapshot_path, settings.layout, settings.output_path
-
+    schema, recreate = settings.index_schema, settings.recreate_index
+    # Each snapshot, layout and target has a stream of its own, so a new target is loaded in full.
+    target = settings.index_path if settings.receiver is None else Delivery(settings.receiver).target
+    stream_dir = f"{output}/stream-{hashlib.sha256(repr((snapshot, layout, target)).encode()).hexdigest()[:16]}"
+
+    if settings.receiver is not None:
+        delivery = Delivery(settings.receiver, schema, recreate, settings.upload_batch_size)
+        if settings.upload_only:
+            folder = stream_dir if settings.streaming else f"{output}/upload"
+            return deliver_snapshots(spark, snapshot, layout, delivery, folder, settings.streaming)
+        saved = (snapshot, layout) if settings.save_snapshot else None
+        return deliver_chunks(_chunk_corpus(spark, settings), settings.embedding, saved, delivery, output)
+
+    index = KeyedTable(spark, settings.index_path, schema)
+    if not recreate:
+        schema = index.schema
     if settings.upload_only:
         files = list_snapshot_files(spark, snapshot, layout, required=True)
         if settings.streaming:
-            stream_snapshots(snapshot, layout, index, f"{output}/stream", settings.recreate_index)
+            stream_snapshots(snapshot, layout, index, stream_dir, recreate)
             return index.read()
-        records = read_snapshot_records(files, layout, f"{output}/broken_files", index.schema)
-        chunks = admit_uploads(records, RECORD_ORDER, f"{output}/failure_log")
+        records = read_snapshot_records(files, layout, f"{output}/broken_files", schema)
+        chunks = admit_uploads(records, RECORD_ORDER, f"{output}/failure_log", width_of(schema))
     else:
+        if settings.embedding:
+            settings.embedding.require_width_of(schema)
         chunks = _chunk_corpus(spark, settings)
+        chunks = settings.embedding.add_to(chunks) if settings.embedding else chunks
         if settings.save_snapshot:
-            n_saved = write_snapshot(chunks, snapshot, layout, settings.index_schema)
+            n_saved = write_snapshot(chunks, snapshot, layout, schema)
             log.info("%d chunks were saved in %s", n_saved, snapshot)
-            chunks = read_snapshot(spark, snapshot, layout, settings.index_schema)
-        chunks = require_valid(chunks.to(settings.index_schema))
+            chunks = read_snapshot(spark, snapshot, layout, schema)
+        chunks = require_valid(chunks.to(schema), width_of(schema))
 
-    n_loaded = index.replace(chunks) if settings.recreate_index else index.upsert(chunks)
+    n_loaded = index.replace(chunks) if recreate else index.upsert(chunks)
     log.info("%d rows were loaded into %s", n_loaded, index.path)
     return index.read()
 
 
 def _chunk_corpus(spark: SparkSession, settings: Settings) -> DataFrame:
+    content_fields, metadata_fields = settings.content_fields, settings.metadata_fields
     is_lookup = F.col("route") == "lookup"
     is_wanted = is_lookup | F.col("path").rlike(rf"\A{fnmatch.translate(settings.input_pattern)}")
     lookup_in_corpus = settings.lookup_path.removeprefix(f"{settings.input_path.rstrip('/')}/")
@@ -160,8 +216,9 @@ def _chunk_corpus(spark: SparkSession, settings: Settings) -> DataFrame:
         route_files(files, settings.extensions, lookup_in_corpus, settings.readers).where(is_wanted),
         f"{settings.output_path}/unreadable_files",
         settings.readers,
-        settings.content_fields,
-        settings.metadata_fields,
+        content_fields,
+        metadata_fields,
+        prepare=partial(with_row_text, content_fields=content_fields, metadata_fields=metadata_fields),
     )
 
     lookup_rows = records.where(is_lookup)
@@ -173,10 +230,9 @@ def _chunk_corpus(spark: SparkSession, settings: Settings) -> DataFrame:
             log.warning("there is no lookup at %s, so no shareholders will be found", settings.lookup_path)
 
     sources = records.where(~is_lookup)
-    numbered = to_numbered_documents(sources, FILE_ORDER, settings.content_fields, settings.metadata_fields)
+    numbered = to_numbered_documents(sources, FILE_ORDER, content_fields, metadata_fields)
     documents = enrich(numbered, shareholder_lookup(lookup_rows, FILE_ORDER))
-    chunks = cut_into_chunks(documents, F.col("doc_idx"), settings.rule, settings.tokenizer)
-    return chunks if settings.embedding is None else chunks.withColumn("embedding", settings.embedding.of("content"))
+    return cut_into_chunks(documents, F.col("doc_idx"), settings.rule, settings.tokenizer)
 
 
 def ingest_from_settings(spark: SparkSession, data_dir: str, values: Mapping[str, str] | None = None) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from chunkmill.cluster import new_folder, spread
 from chunkmill.functions.text import name_key
 from chunkmill.functions.vectors import l1_norm
-from chunkmill.operators.chunking import ChunkRule, cut_into_chunks
-from chunkmill.operators.documents import FILE_ORDER, to_documents
+from chunkmill.operators.chunking import BytePairs, ChunkRule, Tokenizer, cut_into_chunks
+from chunkmill.operators.documents import FILE_ORDER, to_documents, with_row_text
 from chunkmill.operators.embedding import Embedding
 from chunkmill.operators.enrichment import enrich, shareholder_lookup, with_shareholders
 from chunkmill.schema import INDEX, METADATA_FIELDS, SEARCH_RESULTS, SHAREHOLDER_RESULTS, TEXT_FIELDS
@@ -28,6 +28,7 @@ def stream_corpus_to_index(
     output_dir: str | None = None,
     files_per_trigger: int = 1_000,
     rule: ChunkRule = ChunkRule(),
+    tokenizer: Tokenizer = BytePairs(),
 ) -> DataFrame:
     """Index CSV and text files as they arrive, with the lookup as it stood at the first start.
 
@@ -42,9 +43,9 @@ def stream_corpus_to_index(
         lookup.replace(shareholder_lookup(lookup_rows, FILE_ORDER))
 
     def load(files: DataFrame, batch_id: int) -> None:
-        records = read_records(files, f"{output_dir}/unreadable_files/batch={batch_id}")
+        records = read_records(files, f"{output_dir}/unreadable_files/batch={batch_id}", prepare=with_row_text)
         documents = to_documents(enrich(spread(records, *FILE_ORDER), lookup.read()))
-        index.upsert(cut_into_chunks(documents, F.concat_ws("-", F.md5("path"), "row_no"), rule))
+        index.upsert(cut_into_chunks(documents, F.concat_ws("-", F.md5("path"), "row_no"), rule, tokenizer))
 
     arriving = stream_files(spark, f"{data_dir}/{corpus}", f"{output_dir}/arrivals", files_per_trigger)
     (
@@ -66,6 +67,7 @@ def stream_enriched_chunks(
     files_per_trigger: int = 1_000,
     rule: ChunkRule = ChunkRule(),
     embedding: Embedding = Embedding(),
+    tokenizer: Tokenizer = BytePairs(),
 ) -> DataFrame:
     """Clean, enrich, chunk and embed source rows as they land, and add them to a JSON lines snapshot.
 
@@ -79,7 +81,7 @@ def stream_enriched_chunks(
 
     def save(rows: DataFrame, batch_id: int) -> None:
         documents = to_documents(enrich(spread(rows, "row_id"), lookup.read()))
-        chunks = cut_into_chunks(documents, F.col("row_id"), rule).withColumn("embedding", embedding.of("content"))
+        chunks = embedding.add_to(cut_into_chunks(documents, F.col("row_id"), rule, tokenizer))
         write_snapshot(chunks, f"{output_dir}/snapshot/batch-{batch_id}", JSONL)
 
     (

@@ -3,24 +3,28 @@
 from __future__ import annotations
 
 import logging
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from chunkmill.cluster import new_folder, spread
 from chunkmill.functions.chunks import ACCEPTED, verdict
 from chunkmill.functions.vectors import l1_norm
 from chunkmill.operators.indexing import latest_per_id, reset_index
-from chunkmill.schema import CHUNK_UPLOADS, EMBEDDING_DIMENSIONS, INDEX, TEXT_FIELDS
-from chunkmill.sources.files import glob_paths, stream_files
+from chunkmill.schema import CHUNK_UPLOADS, EMBEDDING_DIMENSIONS, INDEX, TEXT_FIELDS, width_of
+from chunkmill.sources.files import glob_paths, qualified, stream_files
 from chunkmill.sources.keyed_table import KeyedTable
 from chunkmill.sources.snapshots import JSON, JSONL, SNAPSHOTS, read_snapshot_records
 
 log = logging.getLogger(__name__)
 
 PROGRESS = "saved_day string, n_uploads long, n_refused long, n_embedded long, content_bytes long"
+# Where an id recurs in snapshots, the last record in this order counts.
+RECORD_VERSION = ("modified_micros", "path", "record_no")
+_LEDGER_BUCKETS = 64
 
 
 def admit_increment(
@@ -29,19 +33,21 @@ def admit_increment(
     """The rows of an increment that are the last valid ones of their ids so far. New refusals are logged.
 
     Rows with text and vectors are too heavy for a state store, so a narrow ledger keeps each upload's id
-    and place in ``order``, whose first column is a number. Only entries that are no older than this
-    increment's oldest row can matter. That filter reaches Parquet, which skips the older files by their
-    statistics. A replayed increment overwrites its own entries and refusals.
+    and place in ``order``, whose first column is a number. The ledger is divided by a hash of the id, and in
+    each bucket only entries that are no older than the increment's oldest row there can matter. That filter
+    reaches Parquet, so a very late row costs a scan of its own bucket only. A replayed increment replaces its
+    own entries and refusals.
     """
     judged = uploads.withColumn("verdict", verdict(dimensions))
     is_accepted = F.col("verdict") == ACCEPTED
 
-    entries, arrived = judged.select("id", *order, "verdict"), Observation()
-    entries = entries.observe(arrived, F.min(order[0]).alias("oldest"))
-    entries.write.parquet(f"{output_dir}/ledger/batch={batch_id}", mode="overwrite")
-    ledger_schema = StructType(list(entries.schema)).add("batch", "long")
-    ledger = uploads.sparkSession.read.schema(ledger_schema).parquet(f"{output_dir}/ledger")
-    earlier = ledger.where((F.col("batch") < batch_id) & (F.col(order[0]) >= F.lit(arrived.get["oldest"])))
+    bucket = F.pmod(F.hash("id"), F.lit(_LEDGER_BUCKETS)).alias("bucket")
+    entries = judged.select("id", *order, "verdict", bucket, F.lit(batch_id).cast("long").alias("batch"))
+    ledger = KeyedTable(uploads.sparkSession, f"{output_dir}/ledger", entries.schema, "batch", ["bucket", order[0]])
+    oldest = entries.groupBy("bucket").agg(F.min(order[0])).collect() if ledger.exists() else []
+    can_matter = ((F.col("bucket") == number) & (F.col(order[0]) >= place) for number, place in oldest)
+    earlier = ledger.read().where((F.col("batch") < batch_id) & reduce(operator.or_, can_matter, F.lit(False)))
+    ledger.upsert(entries)
 
     refused = judged.where(~is_accepted).dropDuplicates(list(order)).join(earlier, list(order), "left_anti")
     refused.write.parquet(f"{output_dir}/failure_log/batch={batch_id}", mode="overwrite")
@@ -55,24 +61,41 @@ def admit_increment(
     )
 
 
+def claim_checkpoint(spark: SparkSession, output_dir: str, purpose: str) -> bool:
+    """Tie the stream in ``output_dir`` to a one-line ``purpose``, and tell whether it has run before.
+
+    A checkpoint that was made for another source or target would pass over files, so it is refused.
+    """
+    if not glob_paths(spark, f"{output_dir}/checkpoint", "offsets/[0-9]*"):
+        spark.range(0, 1, 1, 1).select(F.lit(purpose)).write.mode("overwrite").text(f"{output_dir}/purpose")
+        return False
+    for (recorded,) in spark.read.text(glob_paths(spark, output_dir, "purpose")).collect():
+        if recorded != purpose:
+            raise ValueError(f"the stream in {output_dir} loads {recorded}; use another folder for {purpose}")
+    return True
+
+
 def stream_snapshots(
     location: str, layout: str, index: KeyedTable, output_dir: str, recreate: bool, files_per_trigger: int = 1_000
 ) -> int:
     """Upsert the snapshot files that this stream has not seen yet, and return the number of rows loaded.
 
-    With ``recreate`` the index is emptied at the first start, and never when the stream resumes.
+    With ``recreate`` the index is emptied at the first start, and never when the stream resumes. A stream
+    refuses to resume with another location, layout or index, or if its index is gone.
     """
     spark, checkpoint = index.spark, f"{output_dir}/checkpoint"
+    purpose = f"{layout} files from {qualified(spark, location)} into {qualified(spark, index.path)}"
+    is_resumed = claim_checkpoint(spark, output_dir, purpose)
+    if is_resumed and not index.exists():
+        raise FileNotFoundError(f"the stream in {output_dir} has loaded files into {index.path}, which is gone")
     files = stream_files(spark, location, f"{output_dir}/arrivals", files_per_trigger)
-    reset_index(index, recreate and not glob_paths(spark, checkpoint, "offsets/[0-9]*"))
-    dimensions = index.schema["embedding"].metadata["dimensions"]
-    loaded = []
+    reset_index(index, recreate and not is_resumed)
+    dimensions, loaded = width_of(index.schema), []
 
     def load(increment: DataFrame, batch_id: int) -> None:
         records = read_snapshot_records(increment, layout, f"{output_dir}/broken_files/batch={batch_id}", index.schema)
         records = records.withColumn("modified_micros", F.unix_micros("modified_at"))
-        order = ["modified_micros", "path", "record_no"]
-        loaded.append(index.upsert(admit_increment(records, order, output_dir, batch_id, dimensions)))
+        loaded.append(index.upsert(admit_increment(records, RECORD_VERSION, output_dir, batch_id, dimensions)))
         log.info("%d rows loaded into %s so far", sum(loaded), index.path)
 
     (
@@ -135,7 +158,7 @@ def stream_upsert_index(
         index.replace(spread(first_rows, "id"))
 
     def load(increment: DataFrame, batch_id: int) -> None:
-        n_loaded = index.upsert(admit_increment(increment, ["upload_id"], output_dir, batch_id))
+        n_loaded = index.upsert(admit_increment(increment, ["upload_id"], output_dir, batch_id, width_of(index.schema)))
         log.info("%d rows loaded into %s", n_loaded, index.path)
 
     (

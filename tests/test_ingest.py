@@ -1,11 +1,13 @@
 """Whole runs, and the entry point that chooses one from settings."""
 
 import pytest
+from pyspark.errors import PySparkException
 
 from chunkmill.__main__ import main
-from chunkmill.operators.embedding import Embedding
+from chunkmill.operators.embedding import Embedding, HostedEmbedder
 from chunkmill.plans import ingest
 from chunkmill.plans.settings import Settings, ingest_from_settings, run
+from chunkmill.remote import Retry
 from chunkmill.schema import INDEX
 from chunkmill.sources.keyed_table import KeyedTable
 from chunkmill.sources.snapshots import UnfinishedSnapshotError, read_snapshot
@@ -59,10 +61,32 @@ def test_a_stopped_upload_is_finished_from_the_snapshot(spark, odd_dir, odd, out
     assert_rows(ingest.resume_upload(spark, output_dir), odd.resume_ingest_from_snapshot())
 
 
+def test_the_earlier_snapshot_outlives_a_failed_embedder(spark, odd_dir, odd, output_dir):
+    def unreachable(request):
+        raise ConnectionError("the model is down")
+
+    ingest.ingest_corpus_to_index(spark, odd_dir, output_dir=output_dir)
+    embedding = Embedding(HostedEmbedder(unreachable, "any"), retry=Retry(attempts=1))
+    with pytest.raises(PySparkException, match="the model is down"):
+        ingest.ingest_corpus_with_embeddings(spark, odd_dir, output_dir=output_dir, embedding=embedding)
+    assert read_snapshot(spark, f"{output_dir}/snapshot", "json").count() == len(odd.corpus_chunks)
+
+
+def test_the_width_is_a_setting_and_a_wrong_one_is_refused_before_any_work(spark, tmp_path, output_dir):
+    folder = write_files(tmp_path / "in", {"a.txt": prose(60)})
+    values = {"INPUT_PATH": folder, "OUTPUT_PATH": output_dir, "EMBED_BEFORE_UPLOAD": "true"}
+    for mode in ({}, {"UPLOAD_ONLY": "true"}):
+        index = run(spark, Settings.from_text(values | mode | {"EMBEDDING_DIMENSIONS": "8"}))
+        assert len(index.first().embedding) == 8
+    with pytest.raises(ValueError, match="width is 1536, but the index's 8"):
+        run(spark, Settings.from_text(values | {"RECREATE_INDEX": "false", "INPUT_PATH": "nowhere"}))
+
+
 @pytest.mark.parametrize("use_jsonl", ["false", "true"])
 def test_every_mode_gives_the_same_index_from_a_folder(spark, odd, tmp_path, output_dir, use_jsonl):
     common = {"INPUT_PATH": write_files(tmp_path / "in", CORPUS), "OUTPUT_PATH": output_dir, "USE_JSONL": use_jsonl}
-    for number, mode in enumerate([{}, {"UPLOAD_ONLY": "true"}, {"UPLOAD_ONLY": "True", "UPLOAD_STREAMING": "TRUE"}]):
+    streamed = {"UPLOAD_ONLY": "True", "UPLOAD_STREAMING": "TRUE"}
+    for number, mode in enumerate([{}, {"UPLOAD_ONLY": "true"}, streamed, streamed]):
         settings = Settings.from_text(common | mode | {"INDEX_PATH": f"{output_dir}/index-{number}"})
         assert_rows(run(spark, settings), [plain.pick(chunk, INDEX.names) for chunk in odd.corpus_chunks])
 
