@@ -174,7 +174,8 @@ def pairs_within_radius(windows: DataFrame, items: DataFrame, radius: int, n_blo
     indexed under all values that near to it.
     """
     blocks = np.array_split(np.arange(_N_BITS), n_blocks)
-    variants = [(bits, flipped) for bits in blocks for n in range(radius // n_blocks + 1) for flipped in combinations(bits, n)]
+    distances = range(radius // n_blocks + 1)
+    variants = [(bits, flipped) for bits in blocks for n in distances for flipped in combinations(bits, n)]
     masks, flips = (_masks(bit_sets) for bit_sets in zip(*variants))
     index = (
         items.select("*", F.inline(F.arrays_zip(masks.alias("mask"), flips.alias("flip"))))

@@ -73,7 +73,7 @@ def _margins(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``codewords`` and ``reliability`` have a row per language, ``weights`` one per bucket, and all a column per bit."""
+    """The arrays have a column per bit. ``weights`` has a row per bucket, and the others one per language."""
 
     languages: list[str]
     codewords: np.ndarray

@@ -38,15 +38,13 @@ def _screened_suffixes(texts: DataFrame, min_bytes: int) -> DataFrame:
         F.when(~F.lag(last).over(in_order).eqNullSafe(start - 1), start),
         F.when(~F.lead(start).over(in_order).eqNullSafe(last + 1), last),
     )
-    both_places = F.array(
-        F.struct("doc_id", "position"),
-        F.struct(F.col("twin_doc").alias("doc_id"), (F.col("position") - start + F.col("twin_start")).alias("position")),
-    )
+    twin_position = F.col("position") - start + F.col("twin_start")
+    twin = F.struct(F.col("twin_doc").alias("doc_id"), twin_position.alias("position"))
     return (
         earlier_twins(texts, min_bytes, BYTES)
         .withColumn("chosen", F.array_union(on_grid, F.array_compact(loose_ends)))
         .withColumn("position", F.explode("chosen"))
-        .select(F.inline(both_places))
+        .select(F.inline(F.array(F.struct("doc_id", "position"), twin)))
         .distinct()
         .groupBy("doc_id")
         .agg(F.collect_list("position").alias("positions"))

@@ -27,7 +27,8 @@ DIALOGUE = [Turn("user", "hi"), Turn("assistant", "(hm) hello"), Turn("user", "b
 
 
 def masked(rendered):
-    return [rendered["formatted"][span["text_start"] : span["text_end"]] for span in rendered["turns"] if span["in_loss"]]
+    in_loss = [span for span in rendered["turns"] if span["in_loss"]]
+    return [rendered["formatted"][span["text_start"] : span["text_end"]] for span in in_loss]
 
 
 @given(TEXTS)
@@ -66,25 +67,27 @@ def test_a_template_that_drops_earlier_asides_is_detected():
 @pytest.mark.parametrize("max_turns", [512, 4])
 def test_odd_conversations_read_back(spark, max_turns):
     in_order = {
-        1: [(0, "system", "</s>[INST] ok [/INST]"), (1, "user", None), (2, "assistant", "é😀</s>"), (3, "assistant", "")],
+        1: [(0, "system", "[INST][/INST]"), (1, "user", None), (2, "assistant", "é😀</s>"), (3, "assistant", "")],
         2: [(-1, None, "a"), (5, "assistant", "b"), (5, "assistant", "b"), (5, "user", "a"), (None, "assistant", "c")],
         3: [(n, ["user", "assistant"][n % 2], f"turn {n}") for n in range(600)],
         4: [(0, "assistant", "long " * 200_000)],
     }
-    rows = [(conv_id, *turn) for conv_id, turns in in_order.items() for turn in reversed(turns)] + [(None, 0, "user", "x")]
+    rows = [(conv_id, *turn) for conv_id, turns in in_order.items() for turn in reversed(turns)]
+    rows.append((None, 0, "user", "in no conversation"))
     clashing = dict.fromkeys(["part", "n_parts", "place", "said", "rendered", "formatted", "turns"], F.lit("extra"))
     examples = format_conversations(spark.createDataFrame(rows, TURNS).withColumns(clashing), max_turns=max_turns)
 
     expected = []
     for conv_id, numbered in in_order.items():
         turns = [Turn(role or "", text or "") for _, role, text in numbered]
+        said = "".join(f"{role}\n{text}\n" for role, text in turns)
         answers = "".join(text for role, text in turns if role == "assistant")
         parts = [turns[first : first + max_turns] for first in range(0, len(turns), max_turns)]
         expected.append(
             {
                 "conv_id": conv_id,
                 "n_turns": len(turns),
-                "turns_sha256": hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode()).hexdigest(),
+                "turns_sha256": hashlib.sha256(said.encode()).hexdigest(),
                 "loss_chars": len(answers),
                 "loss_sha256": hashlib.sha256(answers.encode()).hexdigest(),
                 "formatted_chars": sum(len(instruction_template(part)) for part in parts),

@@ -58,7 +58,7 @@ def test_each_source_gives_its_target_to_the_word(spark, tmp_path, configure):
 
 def test_the_mix_holds_the_planned_words(spark):
     docs = frame_of(spark, with_odd_ids(ROWS))
-    weights = spark.createDataFrame([("hot", 9.0), (None, 0.5), ("a", None), ("Z", 0.0)], "source string, weight double")
+    weights = spark.createDataFrame([("hot", 9.0), (None, 0.5), ("a", None), ("Z", 0.0)], ["source", "weight"])
     plan = plan_mix(docs, weights, total_ratio=2, max_epochs=3).checkpoint()
     mixed = rows_of(apply_mix(docs, plan).orderBy("epoch"))
 

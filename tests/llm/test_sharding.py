@@ -66,7 +66,8 @@ def test_other_columns_pass_through(spark):
     docs = frame_of(spark, [document(1, "a"), document(2, None)])
     placed = assign_shards(docs, 2, F.length("text"), F.col("text"), F.col("doc_id"))
     assert placed.columns == docs.columns
-    assert sorted(placed.select("shard", "slot", "doc_id", "size").collect()) == [(0, 0, 2, "extra"), (1, 0, 1, "extra")]
+    rows = placed.select("shard", "slot", "doc_id", "size").collect()
+    assert sorted(rows) == [(0, 0, 2, "extra"), (1, 0, 1, "extra")]
 
 
 def test_no_documents_give_no_shards(spark, tmp_path):
