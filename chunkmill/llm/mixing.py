@@ -97,15 +97,14 @@ def plan_mix(
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The mixed corpus: each document once for every ``epoch``, from 0, that takes words from it.
+    """The mixed corpus, with the same columns: each document once for every epoch that takes words from it.
 
     The document in which a source's budget ends is cut after its last taken word in that epoch. Documents
-    that give no words are left out. Ids follow ``one_row_per_id``; a column named ``epoch`` is replaced, and
-    all others are kept.
+    that give no words are left out. Ids follow ``one_row_per_id``.
     """
     chosen = plan.where(F.col("taken") > 0).select("doc_id", "size", "taken")
     repeated = (
-        one_row_per_id(docs.drop("epoch"))
+        one_row_per_id(docs)
         .select("doc_id", F.struct("*").alias("row"))
         .join(chosen, "doc_id")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.ceil(F.col("taken") / F.col("size")) - 1)))
@@ -114,7 +113,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     spaced_words = F.regexp_extract_all("row.text", F.lit(rf"\G{SPACE}*+{WORD}"), 0)
     cut = F.array_join(F.slice(spaced_words, 1, n_words.cast("int")), "")
     text = F.when(n_words < F.col("size"), cut).otherwise(F.col("row.text"))
-    return repeated.withColumn("row", F.col("row").withField("text", text)).select("row.*", "epoch")
+    return repeated.withColumn("row", F.col("row").withField("text", text)).select("row.*")
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:

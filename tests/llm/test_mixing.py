@@ -60,7 +60,7 @@ def test_the_mix_holds_the_planned_words(spark):
     docs = frame_of(spark, with_odd_ids(ROWS))
     weights = spark.createDataFrame([("hot", 9.0), (None, 0.5), ("a", None), ("Z", 0.0)], ["source", "weight"])
     plan = plan_mix(docs, weights, total_ratio=2, max_epochs=3).checkpoint()
-    mixed = rows_of(apply_mix(docs, plan).orderBy("epoch"))
+    mixed = sorted(rows_of(apply_mix(docs, plan)), key=lambda row: -len(row["text"]))
 
     assert {row["source"] for row in mixed} == {"hot", None}
     assert {row["size"] for row in mixed} == {"extra"}
