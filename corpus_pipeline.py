@@ -1,7 +1,9 @@
 """From raw documents to training shards: language filter, near duplicates, decontamination, mixing, sharding.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the input tables. Its result is written as
-Parquet and read again by the next, so a lost executor costs one stage's work at most.
+Parquet and read again by the next, so a lost executor costs one stage's work at most. Documents need
+``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``. Further columns pass through whatever their names,
+except that the last stage sets ``shard`` and ``slot``. An empty table stays empty.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py hdfs:///tables hdfs:///shards
 """
@@ -21,8 +23,6 @@ from chunkmill.llm.language import predict_languages, train_language_model
 from chunkmill.llm.mixing import apply_mix, cyclic_weights, plan_mix
 from chunkmill.llm.sharding import assign_shards
 
-# Every stage keeps these columns and ignores any others. An empty table stays empty.
-COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 N_SHARDS = 8
 
 
@@ -32,12 +32,9 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     Those are texts that are null or have no letter, texts between two languages, and all texts if none is
     labelled. The other rows stay as they are, repeated ones too, except that a null ``lang`` is filled in.
     """
-    return (
-        predict_languages(docs.select(*COLUMNS), train_language_model(docs))
-        .where(~F.col("ambiguous"))
-        .withColumn("lang", F.coalesce("lang", "lang_pred"))
-        .select(*COLUMNS)
-    )
+    predicted = predict_languages(docs.select("text", F.struct("*").alias("row")), train_language_model(docs))
+    labelled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
+    return predicted.where(~F.col("ambiguous")).select(labelled.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     groups = group_similar_texts(docs, shingle_words=5, threshold=0.8)
     first_of_group = groups.where(F.col("doc_id") == F.col("component_id"))
-    return one_row_per_id(docs.select(*COLUMNS)).join(first_of_group, "doc_id", "left_semi")
+    return one_row_per_id(docs).join(first_of_group, "doc_id", "left_semi")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +52,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null and empty texts stay. One row of a repeated id is judged and kept, and rows without an id go.
     """
-    named = one_row_per_id(docs.select(*COLUMNS))
+    named = one_row_per_id(docs)
     found = find_benchmark_items(named, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     return named.join(found, "doc_id", "left_anti")
 
@@ -67,20 +64,14 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Null is a source. Texts without words and rows without an id go, and a repeated id counts once.
     """
     plan = plan_mix(docs, cyclic_weights(docs), total_ratio=1.5, max_epochs=2)
-    mixed = apply_mix(docs.select(*COLUMNS), plan)
-    return mixed.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+    return apply_mix(docs, plan).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row, whatever it holds, a ``shard`` and a ``slot``: near-equal bytes, with equal texts together."""
     text = F.coalesce("text", F.lit(""))
-    return assign_shards(
-        docs.select(*COLUMNS),
-        N_SHARDS,
-        size=F.octet_length(text) + 1,
-        group=F.unhex(F.sha2(text, 256)),
-        order=F.col("doc_id"),
-    )
+    digest = F.unhex(F.sha2(text, 256))
+    return assign_shards(docs, N_SHARDS, size=F.octet_length(text) + 1, group=digest, order=F.col("doc_id"))
 
 
 STAGES = [
