@@ -5,8 +5,8 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from corpus_pipeline import COLUMNS, STAGES
-from tests.llm.corpora import document, folder_with, frame_of, prose, with_odd_ids, words_of
+from corpus_pipeline import STAGES
+from tests.llm.corpora import CLASHING_COLUMNS, document, folder_with, frame_of, prose, with_odd_ids, words_of
 from tests.tables import rows_of
 
 # A made-up benchmark item, and two made-up languages that are an alphabet each.
@@ -29,20 +29,26 @@ def tables(spark, folder, rows):
     return folder_with(spark, folder, rows)
 
 
+def assert_columns_kept(rows):
+    assert all(list(row) == [*ROWS[0], *CLASHING_COLUMNS] for row in rows)
+    assert {row[name] for row in rows for name in CLASHING_COLUMNS} == {"extra"}
+
+
 @pytest.mark.parametrize(
     ("name", "dropped"), [("language_id", {100, 101}), ("near_duplicates", {102, 103}), ("decontamination", {104})]
 )
 def test_a_filter_drops_its_own_cases_only(spark, tmp_path, name, dropped):
     kept = dict(STAGES)[name](spark, frame_of(spark, with_odd_ids(ROWS)), tables(spark, tmp_path, []))
-    assert kept.columns == COLUMNS
-    texts = {row["doc_id"]: row["text"] for row in rows_of(kept) if row["doc_id"] is not None}
+    rows = rows_of(kept)
+    assert_columns_kept(rows)
+    texts = {row["doc_id"]: row["text"] for row in rows if row["doc_id"] is not None}
     assert texts == {row["doc_id"]: row["text"] for row in ROWS if row["doc_id"] not in dropped}
 
 
 def test_mixing_takes_half_as_many_words_again(spark):
     mixed = corpus_pipeline.mix_to_weights(spark, frame_of(spark, with_odd_ids(ROWS)), "")
-    assert mixed.columns == COLUMNS
     rows = rows_of(mixed)
+    assert_columns_kept(rows)
     n_words = sum(len(words_of(row["text"])) for row in ROWS)
     assert sum(len(words_of(row["text"])) for row in rows) == pytest.approx(1.5 * n_words, abs=2)
     assert all(row["n_chars"] == len(row["text"]) for row in rows)
@@ -51,7 +57,7 @@ def test_mixing_takes_half_as_many_words_again(spark):
 def test_sharding_keeps_every_row(spark):
     docs = frame_of(spark, with_odd_ids(ROWS))
     sharded = corpus_pipeline.cut_into_shards(spark, docs, "")
-    assert Counter(sharded.drop("shard", "slot").collect()) == Counter(docs.select(*COLUMNS).collect())
+    assert Counter(sharded.drop("shard", "slot").collect()) == Counter(docs.drop("shard", "slot").collect())
 
 
 def test_the_whole_run(spark, tmp_path):
