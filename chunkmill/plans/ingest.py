@@ -199,6 +199,8 @@ def ingest_with_added_fields(
     data_dir: str,
     output_dir: str | None = None,
     added_fields: Sequence[StructField] = COMPANY_FIELDS,
+    rule: ChunkRule = ChunkRule(),
+    tokenizer: Tokenizer = BytePairs(),
 ) -> DataFrame:
     """Widen the index by fields from the company attributes, and load the source rows into it.
 
@@ -216,7 +218,7 @@ def ingest_with_added_fields(
     added = [field.name for field in added_fields]
     companies = shareholder_lookup(lookup_rows).join(attribute_lookup(attribute_rows, added), "name_key", "full")
     documents = to_documents(enrich(spread(rows, "row_id"), companies))
-    n_loaded = index.upsert(cut_into_chunks(documents, F.col("row_id")))
+    n_loaded = index.upsert(cut_into_chunks(documents, F.col("row_id"), rule, tokenizer))
     log.info("%d rows were loaded", n_loaded)
     return index.read().select(*TEXT_FIELDS, *added, l1_norm(F.col("embedding")).alias("embedding_l1"))
 
