@@ -19,10 +19,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkmill.cluster import aggregate_over_groups, early_shuffle_cleanup, ensure_checkpoint_dir, spread
+from chunkmill.cluster import (
+    aggregate_over_groups,
+    early_shuffle_cleanup,
+    ensure_checkpoint_dir,
+    join_skewed,
+    measure,
+    spread,
+)
 from chunkmill.llm.corpus import hashed_words, one_row_per_id, text_slices
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -32,9 +39,12 @@ _CELL_BITS = 18
 # A tile has one or two slices of a block, and a slice about this many sets or shingles, whichever is less.
 _SLICE_SETS = 512
 _SLICE_SHINGLES = 1 << 20
+# Sets of about this share of a slice are added to every slice of their block.
+_SHARED_SHARE = 1 / 16
 _BITS_PER_SHINGLE = 4
 
 _BLOCK = ["band", "leader"]
+_EDGE = "doc_id long, root long"
 
 
 @dataclass(frozen=True)
@@ -72,7 +82,7 @@ class Similarity:
             yield keys // _N_BANDS * _N_BANDS + band, np.bincount(part, minlength=n_parts)
 
     def connect(self, tile: pa.Table) -> pa.Table:
-        """Give each set of a tile the least ``root`` it is linked to. Sets with the same root are not compared."""
+        """The sets that a tile links to a lesser ``root`` than they had. Sets of one root are not compared."""
         tile = tile.take(pc.sort_indices(pc.binary_length(tile["shingles"])))
         sets = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_pylist()]
         sizes, roots = np.array([len(shingles) for shingles in sets]), tile["root"].to_numpy().copy()
@@ -92,7 +102,7 @@ class Similarity:
                 low, high = sorted((roots[one], roots[other]))
                 if low != high and len(np.intersect1d(shingles, sets[other], assume_unique=True)) >= least_overlap:
                     roots[roots == high] = low
-        return tile.select([*_BLOCK, "doc_id"]).append_column("root", pa.array(roots))
+        return pa.table({"doc_id": tile["doc_id"], "root": roots}).filter(roots != tile["root"].to_numpy())
 
 
 def _commonness(texts: DataFrame, similarity: Similarity) -> np.ndarray:
@@ -150,64 +160,78 @@ def _described_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return aggregate_over_groups(described, ["digest", "apart"], representative=F.min("doc_id")).drop("digest", "apart")
 
 
-def _spanning_links(texts: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges from a ``doc_id`` to a ``root`` that connect the representatives exactly as all their links would."""
-    # A key's leader is its least set. Keys with one leader make one block, so near copies meet once, not per key.
+def _blocks(sets: DataFrame) -> DataFrame:
+    """The representatives that share a key with another, each with the ``band`` and ``leader`` of its blocks.
+
+    A key's leader is its least set. Keys with one leader make one block, so near copies meet once, not per key.
+    """
     postings = sets.where(F.col("doc_id") == F.col("representative")).select("doc_id", F.explode("keys").alias("key"))
-    blocks = (
+    return (
         aggregate_over_groups(postings, ["key"], leader=F.min("doc_id"), n_sets=F.count("*"))
         .where(F.col("n_sets") > 1)
         .select(F.pmod("key", F.lit(_N_BANDS)).alias("band"), "leader", "doc_id")
         .distinct()
-        .checkpoint()
     )
 
+
+def _sorted_arrays(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 arrays = [shingles.tobytes() for shingles in similarity.shingle_sets(part["text"])]
                 yield pa.record_batch({"doc_id": part["doc_id"], "shingles": arrays})
 
-    def connect(tile: pa.Table) -> pa.Table:
-        return similarity.connect(tile)
-
-    in_blocks = texts.join(blocks, "doc_id", "left_semi")
-    shingles = in_blocks.mapInArrow(with_shingles, "doc_id long, shingles binary").checkpoint()
-    connected = "band long, leader long, doc_id long, root long"
-    slice_size = F.least(F.lit(_SLICE_SETS), F.ceil(_SLICE_SHINGLES / F.pow(F.lit(2), "band")))
-    draw = F.xxhash64("doc_id")
-
-    # First each slice of a block is compared within itself and with the leader.
-    n_slices = F.ceil(F.col("n_sets") / slice_size)
-    is_leader = F.col("doc_id") == F.col("leader")
-    own_slices = F.when(is_leader, F.sequence(F.lit(0), n_slices - 1)).otherwise(F.array(F.pmod(draw, n_slices)))
-    within_slices = (
-        aggregate_over_groups(blocks, _BLOCK, n_sets=F.count("*"))
-        .join(shingles, "doc_id")
-        .select(*_BLOCK, F.explode(own_slices).alias("tile"), "doc_id", F.col("doc_id").alias("root"), "shingles")
-        .groupBy(*_BLOCK, "tile")
-        .applyInArrow(connect, connected)
-        .distinct()
-        .checkpoint()
+    return texts.mapInArrow(with_shingles, "doc_id long, shingles binary")
+
+
+def _slice_size() -> Column:
+    return F.least(F.lit(_SLICE_SETS), F.ceil(_SLICE_SHINGLES / F.pow(F.lit(2), "band")))
+
+
+def _tiles_within_slices(blocks: DataFrame) -> DataFrame:
+    """A tile per slice. A few sets join every slice of their block, which ties a large group of copies together."""
+    n_slices, draw = F.ceil(F.col("n_sets") / _slice_size()), F.pmod(F.xxhash64("doc_id"), "n_sets")
+    is_shared = draw < _SHARED_SHARE * _slice_size()
+    tiles = F.when(is_shared, F.sequence(F.lit(0), n_slices - 1)).otherwise(F.array(draw % n_slices))
+    sized = aggregate_over_groups(blocks, _BLOCK, n_sets=F.count("*"))
+    return sized.select(*_BLOCK, "doc_id", F.col("doc_id").alias("root"), tiles.alias("tiles"))
+
+
+def _tiles_across_slices(blocks: DataFrame, roots: DataFrame) -> DataFrame | None:
+    """The tiles that blocks of several slices still need, if any.
+
+    Sets in a block's largest component need no comparison with each other. The other, loose sets fill the
+    first slices, and each of those is tiled with every slice.
+    """
+    members = blocks.join(roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    n_sets, n_settled = F.sum("count"), F.max("count")
+    unfinished = measure(
+        members.groupBy(*_BLOCK, "root")
+        .count()
+        .groupBy(*_BLOCK)
+        .agg(F.max_by("root", "count").alias("main_root"), n_sets.alias("n_sets"), n_settled.alias("n_settled"))
+        .where(F.col("n_sets") > F.greatest("n_settled", _slice_size()))
     )
+    if not unfinished.n_rows:
+        return None
 
-    # Two sets that both reached the leader need no comparison, so a large group of close copies is done by now.
-    # The loose sets fill the first slices, and each of those is tiled with every slice.
-    is_loose = F.col("root") != F.col("leader")
-    n_loose_slices = F.ceil(F.col("n_loose") / slice_size)
-    n_other_slices = F.ceil((F.col("n_sets") - F.col("n_loose")) / slice_size)
+    is_loose, draw = F.col("root") != F.col("main_root"), F.xxhash64("doc_id")
+    n_loose_slices = F.ceil((F.col("n_sets") - F.col("n_settled")) / _slice_size())
+    n_other_slices = F.ceil(F.col("n_settled") / _slice_size())
     own = F.when(is_loose, F.pmod(draw, n_loose_slices)).otherwise(n_loose_slices + F.pmod(draw, n_other_slices))
     n_partners = F.when(is_loose, n_loose_slices + n_other_slices).otherwise(n_loose_slices)
-    across_slices = (
-        aggregate_over_groups(within_slices, _BLOCK, n_sets=F.count("*"), n_loose=F.count_if(is_loose))
-        .where((F.col("n_sets") > slice_size) & (F.col("n_loose") > 0))
-        .join(shingles, "doc_id")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-        .select(*_BLOCK, F.sort_array(F.array(own, "partner")).alias("tile"), "doc_id", "root", "shingles")
+    tiles = F.transform(F.sequence(F.lit(0), n_partners - 1), lambda partner: F.sort_array(F.array(own, partner)))
+    return join_skewed(members, unfinished, _BLOCK).select(*_BLOCK, "doc_id", "root", tiles.alias("tiles"))
+
+
+def _compare_in_tiles(members: DataFrame, arrays: DataFrame, similarity: Similarity) -> DataFrame:
+    """Edges that connect the sets of each tile exactly as all their links would, but at most one per set."""
+    return (
+        members.join(arrays, "doc_id")
+        .select(*_BLOCK, F.explode("tiles").alias("tile"), "doc_id", "root", "shingles")
         .groupBy(*_BLOCK, "tile")
-        .applyInArrow(connect, connected)
+        .applyInArrow(lambda tile: similarity.connect(tile), _EDGE)
     )
-    return within_slices.unionByName(across_slices).select("doc_id", "root")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -254,7 +278,11 @@ def group_similar_texts(docs: DataFrame, shingle_words: int = 5, threshold: floa
     texts = spread(one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))), "doc_id")
     with early_shuffle_cleanup(docs.sparkSession):
         sets = _described_sets(texts, similarity).checkpoint()
-        roots = connected_components(_spanning_links(texts, sets, similarity))
+        blocks = _blocks(sets).checkpoint()
+        arrays = _sorted_arrays(texts.join(blocks, "doc_id", "left_semi"), similarity).checkpoint()
+        roots = connected_components(_compare_in_tiles(_tiles_within_slices(blocks), arrays, similarity))
+        if (left_over := _tiles_across_slices(blocks, roots)) is not None:
+            roots = connected_components(roots.union(_compare_in_tiles(left_over, arrays, similarity)))
 
     # Copies follow their representative, which may have very many of them.
     members = sets.drop("keys").join(roots, "doc_id", "left").checkpoint()
