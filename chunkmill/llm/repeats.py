@@ -7,7 +7,7 @@ stands for a whole run of windows. Three steps each settle most of what the one
 1. Runs are sorted by anchor. A run alone under its anchor repeats nothing, and a run with the fingerprint of
    an earlier one repeats it window for window.
 2. Runs that share an anchor but differ, as at the ends of a copied passage, are compared window by window.
-3. The sorts cut a hot anchor across tasks. Windows left open beside a cut are grouped by fingerprint.
+3. The sorts cut a hot anchor across tasks. Windows left open beside a cut meet in buckets by fingerprint.
 
 The screen goes by 64-bit fingerprints and only says where to look. Its users compare the text itself.
 """
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chunkmill.cluster import aggregate_over_groups, spread
+from chunkmill.cluster import spread
 from chunkmill.llm.corpus import hashed_words, text_slices
 
 SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -31,9 +31,11 @@ SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _BASE = 0x9E3779B97F4A7C15
 # A long text is hashed in blocks of this many windows.
 _BLOCK = 1 << 17
+# A bucket of the last step has about this many windows.
+_BUCKET_WINDOWS = 1 << 17
 
 _RUN = "doc_id long, start long, n_windows long, anchor long"
-_VERDICT = "doc_id long, start long, n_windows long, twin_doc long, twin_start long, open_key long"
+_VERDICT = "doc_id long, start long, n_windows long, twin_doc long, twin_start long, open_keys array<long>"
 _ORDER = ["anchor", "doc_id", "start"]
 
 
@@ -107,7 +109,9 @@ def _first_equal(fingerprints: np.ndarray) -> np.ndarray:
     return firsts[classes]
 
 
-def _verdicts(runs: pa.RecordBatch, twins: pa.RecordBatch | None = None, open_keys=None) -> pa.RecordBatch:
+def _verdicts(
+    runs: pa.RecordBatch, twins: pa.RecordBatch | None = None, open_keys: pa.ListArray | None = None
+) -> pa.RecordBatch:
     """Runs with either the earlier runs that they repeat or the keys under which they are still open."""
     nulls = pa.nulls(runs.num_rows, pa.int64())
     return pa.record_batch(
@@ -115,13 +119,40 @@ def _verdicts(runs: pa.RecordBatch, twins: pa.RecordBatch | None = None, open_ke
         | {
             "twin_doc": nulls if twins is None else twins["doc_id"],
             "twin_start": nulls if twins is None else twins["start"],
-            "open_key": open_keys if twins is None else nulls,
+            "open_keys": open_keys if twins is None else pa.nulls(runs.num_rows, pa.list_(pa.int64())),
         }
     )
 
 
+def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)], dtype=np.int32), values)
+
+
+def _windows_of(runs: pa.RecordBatch) -> tuple[np.ndarray, pa.RecordBatch]:
+    """For every window of some runs: the row of its run, and its ``doc_id`` and ``start``."""
+    n_windows = runs["n_windows"].to_numpy()
+    run = np.repeat(np.arange(len(n_windows)), n_windows)
+    starts = (runs["start"].to_numpy() - (np.cumsum(n_windows) - n_windows))[run] + np.arange(len(run))
+    return run, pa.record_batch({"doc_id": runs["doc_id"].take(run), "start": starts})
+
+
+def _consecutive(*sides: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The first rows and the lengths of the stretches in which the windows of every side follow each other."""
+    is_first = np.arange(sides[0].num_rows) == 0
+    for windows in sides:
+        is_first[1:] |= (np.diff(windows["doc_id"]) != 0) | (np.diff(windows["start"]) != 1)
+    firsts = np.flatnonzero(is_first)
+    return firsts, np.diff(firsts, append=len(is_first))
+
+
+def _repeated_runs(windows: pa.RecordBatch, twins: pa.RecordBatch) -> pa.RecordBatch:
+    """Verdicts for repeated windows, in which neighbours whose twins are neighbours too are one run again."""
+    firsts, lengths = _consecutive(windows, twins)
+    return _verdicts(windows.take(firsts).append_column("n_windows", pa.array(lengths)), twins=twins.take(firsts))
+
+
 def _compare_runs(docs: DataFrame, window: int, symbols: Symbols) -> DataFrame:
-    """Step 1, over all texts. Open runs keep their anchor as ``open_key``."""
+    """Step 1, over all texts. Open runs have their anchor in ``open_keys``."""
 
     def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -145,7 +176,8 @@ def _compare_runs(docs: DataFrame, window: int, symbols: Symbols) -> DataFrame:
             anchors = runs["anchor"].to_numpy()[is_first]
             is_same = np.concatenate([[True], anchors[1:] == anchors[:-1], [True]])
             is_shared = is_same[:-1] | is_same[1:]
-            yield _verdicts(runs.filter(is_first).filter(is_shared), open_keys=anchors[is_shared])
+            shared = runs.filter(is_first).filter(is_shared)
+            yield _verdicts(shared, open_keys=_lists(anchors[is_shared], np.ones(shared.num_rows, int)))
 
     return (
         spread(docs, "doc_id")
@@ -157,7 +189,7 @@ def _compare_runs(docs: DataFrame, window: int, symbols: Symbols) -> DataFrame:
 
 
 def _compare_windows(docs: DataFrame, open_runs: DataFrame, window: int, symbols: Symbols) -> DataFrame:
-    """Step 2, over the open runs. Open windows have their fingerprint as ``open_key``."""
+    """Step 2, over the open runs. Runs that stay open have their windows' fingerprints in ``open_keys``."""
 
     def fetch_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,29 +202,21 @@ def _compare_windows(docs: DataFrame, open_runs: DataFrame, window: int, symbols
 
     def pair_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for runs in batches:
-            n_windows = runs["n_windows"].to_numpy()
-            run = np.repeat(np.arange(len(n_windows)), n_windows)
+            run, windows = _windows_of(runs)
             index = np.arange(len(run))
-            starts = (runs["start"].to_numpy() - (np.cumsum(n_windows) - n_windows))[run] + index
-            windows = pa.record_batch({"doc_id": runs["doc_id"].take(run), "start": starts})
             joined = np.frombuffer(b"".join(runs["symbols"].to_pylist()), symbols.dtype)
             fingerprints = _RollingHash(joined).sliding(window)[index + run * (window - 1)]
             twins = _first_equal(fingerprints)
-
-            # Neighbours whose twins are neighbours too become one run again.
             is_repeat = twins != index
-            is_joined = (np.diff(twins) == 1) & (np.diff(run) == 0) & (np.diff(run[twins]) == 0)
-            firsts = np.flatnonzero(is_repeat & ~np.concatenate([[False], is_joined]))
-            lasts = np.flatnonzero(is_repeat & ~np.concatenate([is_joined, [False]]))
-            repeats = windows.take(firsts).append_column("n_windows", pa.array(lasts - firsts + 1))
-            yield _verdicts(repeats, twins=windows.take(twins[firsts]))
+            yield _repeated_runs(windows.filter(is_repeat), windows.take(twins[is_repeat]))
 
             anchors = runs["anchor"].to_numpy()
             is_open = ~is_repeat & np.isin(anchors, anchors[[0, -1]])[run]
-            left_open = windows.append_column("n_windows", pa.array(np.ones_like(index))).filter(is_open)
-            yield _verdicts(left_open, open_keys=fingerprints[is_open])
+            firsts, lengths = _consecutive(windows.filter(is_open))
+            left_open = windows.filter(is_open).take(firsts).append_column("n_windows", pa.array(lengths))
+            yield _verdicts(left_open, open_keys=_lists(fingerprints[is_open], lengths))
 
-    run_fields = F.struct("doc_id", "start", "n_windows", F.col("open_key").alias("anchor"))
+    run_fields = F.struct("doc_id", "start", "n_windows", F.col("open_keys")[0].alias("anchor"))
     return (
         docs.join(open_runs.groupBy("doc_id").agg(F.collect_list(run_fields).alias("runs")), "doc_id")
         .mapInArrow(fetch_symbols, f"{_RUN}, symbols binary")
@@ -202,22 +226,44 @@ def _compare_windows(docs: DataFrame, open_runs: DataFrame, window: int, symbols
     )
 
 
+def _compare_across_cuts(open_runs: DataFrame) -> DataFrame:
+    """Step 3. Each batch of step 2 left a fingerprint open once at most, so no bucket is hot.
+
+    A batch sends each bucket one row, of arrays, instead of a row for every window.
+    """
+    n_windows = open_runs.agg(F.sum("n_windows")).first()[0] or 0
+    n_buckets = n_windows // _BUCKET_WINDOWS + int(open_runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    columns = ["doc_id", "start", "fingerprint"]
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs in batches:
+            windows = _windows_of(runs)[1].append_column("fingerprint", runs["open_keys"].flatten())
+            bucket_of = (windows["fingerprint"].to_numpy() >> 16) % n_buckets
+            windows = windows.take(np.argsort(bucket_of))
+            buckets, sizes = np.unique(bucket_of, return_counts=True)
+            yield pa.record_batch({"bucket": buckets} | {name: _lists(windows[name], sizes) for name in columns})
+
+    def pair_in_bucket(bucket: pa.Table) -> pa.Table:
+        windows = pa.record_batch({name: bucket[name].combine_chunks().flatten() for name in columns})
+        windows = windows.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        twins = _first_equal(windows["fingerprint"].to_numpy())
+        is_repeat = twins != np.arange(len(twins))
+        return pa.table(_repeated_runs(windows.filter(is_repeat), windows.take(twins[is_repeat])))
+
+    dealt = open_runs.mapInArrow(deal, "bucket long, doc_id array<long>, start array<long>, fingerprint array<long>")
+    return dealt.groupBy("bucket").applyInArrow(pair_in_bucket, _VERDICT)
+
+
 def earlier_twins(docs: DataFrame, window: int, symbols: Symbols) -> DataFrame:
     """Every window whose fingerprint also occurs earlier, in a smaller ``doc_id`` or further left, in runs.
 
     A row says that the ``n_windows`` windows from ``start`` in ``doc_id`` look like those from ``twin_start``
     in ``twin_doc``. No window is in two rows. ``docs`` must have unique ids.
     """
-    is_open = F.col("open_key").isNotNull()
+    is_open = F.col("open_keys").isNotNull()
     by_run = _compare_runs(docs, window, symbols).checkpoint()
     by_window = _compare_windows(docs, by_run.where(is_open), window, symbols).checkpoint()
-    place = F.struct("doc_id", "start")
-    across_cuts = (
-        aggregate_over_groups(by_window.where(is_open), ["open_key"], first=F.min(place))
-        .where(F.col("first") < place)
-        .withColumns({"twin_doc": F.col("first.doc_id"), "twin_start": F.col("first.start")})
-        .drop("first")
-    )
+    across_cuts = _compare_across_cuts(by_window.where(is_open))
 
     # Runs that follow each other in both texts have the same number of other windows before them.
     shift = F.col("twin_start") - F.col("start")
