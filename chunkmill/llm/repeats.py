@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -155,16 +156,22 @@ def _compare_runs(docs: DataFrame, window: int, symbols: Symbols) -> DataFrame:
     """Step 1, over all texts. Open runs have their anchor in ``open_keys``."""
 
     def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch):
-                blocks = [
-                    (np.full(len(runs[0]), doc_id), *runs)
-                    for doc_id, text in zip(part["doc_id"].to_pylist(), symbols.read(part["text"]))
-                    for runs in anchored_runs(text, window)
-                ]
-                if blocks:
-                    columns = [np.concatenate(column) for column in zip(*blocks)]
-                    yield pa.record_batch(columns, ["doc_id", "start", "n_windows", "anchor", "fingerprint"])
+        def joined(blocks: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+            columns = [np.concatenate(column) for column in zip(*blocks)]
+            return pa.record_batch(columns, ["doc_id", "start", "n_windows", "anchor", "fingerprint"])
+
+        # A periodic text has a run for every period, so rows are counted and not bytes.
+        pending, n_rows = [], 0
+        for part in chain.from_iterable(map(text_slices, batches)):
+            for doc_id, text in zip(part["doc_id"].to_pylist(), symbols.read(part["text"])):
+                for starts, *others in anchored_runs(text, window):
+                    pending.append((np.full(len(starts), doc_id), starts, *others))
+                    n_rows += len(starts)
+                    if n_rows >= _BLOCK:
+                        yield joined(pending)
+                        pending, n_rows = [], 0
+        if pending:
+            yield joined(pending)
 
     def pair_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for runs in batches:
