@@ -35,6 +35,8 @@ _BLOCK_BYTES = 1 << 14
 # Lower-cases ASCII letters and turns all other ASCII into spaces.
 _FOLDED_BYTES = bytes(byte if byte > 127 or chr(byte) in ascii_letters else 32 for byte in range(256)).lower()
 
+# In training, a longer text is read whole but weighs no more than one of this many bytes.
+_FULL_WEIGHT_BYTES = 1_000
 # A typical text has margins of this size, and a short one is drawn towards 0 by this many neutral n-grams.
 _TYPICAL_MARGIN = 2.0
 _NEUTRAL_NGRAMS = 10
@@ -49,9 +51,13 @@ def codewords_for(n_languages: int) -> np.ndarray:
     return 1.0 - 2.0 * (np.bitwise_count(np.arange(n_languages)[:, None] & bits) % 2)
 
 
-def _ngram_buckets(text: bytes | None) -> Iterator[np.ndarray]:
+def _encoded(texts: pa.Array) -> Iterator[bytes]:
+    return (text.as_py() or b"" for text in texts.cast(pa.large_binary()))
+
+
+def _ngram_buckets(text: bytes) -> Iterator[np.ndarray]:
     """The hash buckets of all n-grams of a text, in blocks of bounded size."""
-    padded = b" " + b" ".join((text or b"").translate(_FOLDED_BYTES).split()) + b"   "
+    padded = b" " + b" ".join(text.translate(_FOLDED_BYTES).split()) + b"   "
     quads = np.ndarray(len(padded) - 3, "<u4", padded, strides=1)
     for start in range(0, len(quads), _BLOCK_BYTES):
         block = quads[start : start + _BLOCK_BYTES].copy()
@@ -62,7 +68,7 @@ def _ngram_buckets(text: bytes | None) -> Iterator[np.ndarray]:
 def _margins(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
     """Each classifier's mean evidence per n-gram of each text; positive means that the bit is 1."""
     margins = np.zeros((len(texts), weights.shape[1]))
-    for margin, text in zip(margins, texts.cast(pa.large_binary()).to_pylist()):
+    for margin, text in zip(margins, _encoded(texts)):
         n_ngrams = _NEUTRAL_NGRAMS
         for buckets in _ngram_buckets(text):
             margin += np.ones(len(buckets), np.float32) @ weights.take(buckets, axis=0)
@@ -92,12 +98,13 @@ class LanguageModel:
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's n-gram counts per language."""
+    """One task's weighted n-gram counts per language. They are integers, so that sums are the same in any order."""
     counts = defaultdict(lambda: np.zeros(2**_BUCKET_BITS, np.int64))
     for batch in batches:
-        for language, text in zip(batch["language"].to_pylist(), batch["text"].cast(pa.large_binary())):
-            for buckets in _ngram_buckets(text.as_py()):
-                np.add.at(counts[language], buckets, 1)
+        for language, text in zip(batch["language"].to_pylist(), _encoded(batch["text"])):
+            weight = 2**31 // max(len(text), _FULL_WEIGHT_BYTES)
+            for buckets in _ngram_buckets(text):
+                np.add.at(counts[language], buckets, weight)
     for language, row in counts.items():
         seen = np.flatnonzero(row)
         yield pa.record_batch({"language": np.full(len(seen), language), "bucket": seen, "n": row[seen]})
