@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from chunkmill.cluster import (
     aggregate_over_groups,
@@ -45,6 +46,9 @@ _BITS_PER_SHINGLE = 4
 
 _BLOCK = ["band", "leader"]
 _EDGE = "doc_id long, root long"
+_SUMMARY = pa.schema(
+    {"doc_id": pa.int64(), "n_shingles": pa.int64(), "digest": pa.binary(), "counts": pa.list_(pa.int64())}
+)
 
 
 @dataclass(frozen=True)
@@ -105,67 +109,71 @@ class Similarity:
         return pa.table({"doc_id": tile["doc_id"], "root": roots}).filter(roots != tile["root"].to_numpy())
 
 
-def _commonness(texts: DataFrame, similarity: Similarity) -> np.ndarray:
-    """Count all parts in a fixed table: 0 for an ordinary cell, else the logarithm of its excess.
-
-    Boilerplate makes some parts common. Ranking them last keeps unrelated documents out of each other's blocks.
-    """
+def _summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row per set with its size and digest, and a row per task with the ``counts`` of its parts in a fixed table."""
 
-    def count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2**_CELL_BITS, np.int64)
         for batch in batches:
             for part in text_slices(batch):
-                for shingles in similarity.shingle_sets(part["text"]):
+                rows = []
+                for doc_id, shingles in zip(part["doc_id"].to_pylist(), similarity.shingle_sets(part["text"])):
+                    digest = xxhash.xxh3_128_digest(shingles)
+                    rows.append({"doc_id": doc_id, "n_shingles": len(shingles), "digest": digest})
                     for keys, _ in similarity.parts(shingles):
                         np.add.at(counts, (keys >> (64 - _CELL_BITS)).astype(np.intp), 1)
-        yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
+                yield pa.RecordBatch.from_pylist(rows, _SUMMARY)
+        yield pa.RecordBatch.from_pylist([{"counts": counts}], _SUMMARY)
+
+    return texts.mapInArrow(summarise, from_arrow_schema(_SUMMARY))
+
+
+def _with_representatives(summaries: DataFrame) -> DataFrame:
+    """Give each set the least id that has the same one. An empty set is like no other, not even another empty one."""
+    apart = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(0).alias("apart")
+    sets = summaries.where(F.col("doc_id").isNotNull()).select("doc_id", "n_shingles", "digest", apart)
+    return aggregate_over_groups(sets, ["digest", "apart"], representative=F.min("doc_id")).drop("digest", "apart")
 
-    counted = texts.mapInArrow(count_parts, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+
+def _commonness(summaries: DataFrame) -> np.ndarray:
+    """For each cell of the table of counts: 0 if it is ordinary, else the logarithm of its excess.
+
+    Boilerplate makes some parts common. Ranking them last keeps unrelated documents out of each other's blocks.
+    """
+    per_task = summaries.select(F.posexplode("counts").alias("cell", "n")).where(F.col("n") > 0)
+    counted = per_task.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(2**_CELL_BITS)
     counts[counted["cell"].to_numpy()] = counted["n"].to_numpy()
     ordinary = np.median(counts)
     return np.log2(1 + (counts - ordinary).clip(min=0) // (5 * np.sqrt(ordinary) + 50)).astype(np.uint8)
 
 
-def _described_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set's size, the ``keys`` of its first parts, and its ``representative``: the least id with that set."""
-    commonness = texts.sparkSession.sparkContext.broadcast(_commonness(texts, similarity))
+def _first_keys(texts: DataFrame, commonness: np.ndarray, similarity: Similarity) -> DataFrame:
+    """The ``keys`` of each set's rarest and fullest parts: one more than a similar set can lack."""
+    shared = texts.sparkSession.sparkContext.broadcast(commonness)
 
     def first_keys(shingles: np.ndarray) -> np.ndarray:
         chosen = [shingles[:0]]
         for keys, sizes in similarity.parts(shingles):
-            rarest_first = np.lexsort((keys, -sizes, commonness.value[keys >> (64 - _CELL_BITS)]))
+            rarest_first = np.lexsort((keys, -sizes, shared.value[keys >> (64 - _CELL_BITS)]))
             chosen.append(keys[rarest_first[: similarity.most_differences(len(shingles)) + 1]])
         return np.concatenate(chosen).view(np.int64)
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                sets = list(similarity.shingle_sets(part["text"]))
-                yield pa.record_batch(
-                    {
-                        "doc_id": part["doc_id"],
-                        "n_shingles": [len(shingles) for shingles in sets],
-                        "digest": [xxhash.xxh3_128_digest(shingles) for shingles in sets],
-                        "keys": pa.array(map(first_keys, sets), pa.list_(pa.int64())),
-                    }
-                )
-
-    # An empty set is linked with nothing, not even with another empty one.
-    described = (
-        texts.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, keys array<long>")
-        .withColumn("apart", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(0))
-        .checkpoint()
-    )
-    return aggregate_over_groups(described, ["digest", "apart"], representative=F.min("doc_id")).drop("digest", "apart")
+                keys = pa.array(map(first_keys, similarity.shingle_sets(part["text"])), pa.list_(pa.int64()))
+                yield pa.record_batch({"doc_id": part["doc_id"], "keys": keys})
+
+    return texts.mapInArrow(choose, "doc_id long, keys array<long>")
 
 
-def _blocks(sets: DataFrame) -> DataFrame:
-    """The representatives that share a key with another, each with the ``band`` and ``leader`` of its blocks.
+def _blocks(keys: DataFrame) -> DataFrame:
+    """The sets that share a key with another, each with the ``band`` and ``leader`` of its blocks.
 
     A key's leader is its least set. Keys with one leader make one block, so near copies meet once, not per key.
     """
-    postings = sets.where(F.col("doc_id") == F.col("representative")).select("doc_id", F.explode("keys").alias("key"))
+    postings = keys.select("doc_id", F.explode("keys").alias("key"))
     return (
         aggregate_over_groups(postings, ["key"], leader=F.min("doc_id"), n_sets=F.count("*"))
         .where(F.col("n_sets") > 1)
@@ -277,15 +285,18 @@ def group_similar_texts(docs: DataFrame, shingle_words: int = 5, threshold: floa
     ensure_checkpoint_dir(docs.sparkSession)
     texts = spread(one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))), "doc_id")
     with early_shuffle_cleanup(docs.sparkSession):
-        sets = _described_sets(texts, similarity).checkpoint()
-        blocks = _blocks(sets).checkpoint()
+        summaries = _summaries(texts, similarity).checkpoint()
+        sets = _with_representatives(summaries).checkpoint()
+        representatives = sets.where(F.col("doc_id") == F.col("representative"))
+        keys = _first_keys(texts, _commonness(summaries), similarity).join(representatives, "doc_id", "left_semi")
+        blocks = _blocks(keys.checkpoint()).checkpoint()
         arrays = _sorted_arrays(texts.join(blocks, "doc_id", "left_semi"), similarity).checkpoint()
         roots = connected_components(_compare_in_tiles(_tiles_within_slices(blocks), arrays, similarity))
         if (left_over := _tiles_across_slices(blocks, roots)) is not None:
             roots = connected_components(roots.union(_compare_in_tiles(left_over, arrays, similarity)))
 
     # Copies follow their representative, which may have very many of them.
-    members = sets.drop("keys").join(roots, "doc_id", "left").checkpoint()
+    members = sets.join(roots, "doc_id", "left").checkpoint()
     grouped = aggregate_over_groups(members, ["representative"], component_id=F.min(F.coalesce("root", "doc_id")))
     return grouped.select("doc_id", "n_shingles", "component_id")
 
