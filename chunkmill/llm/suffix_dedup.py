@@ -5,7 +5,7 @@ a growing offset, sorts the pairs and ranks them again, which doubles the length
 (Manber and Myers, 1993). A suffix whose rank has become unique is discarded. At the threshold, suffixes of
 equal rank start with the same string, and all but the first of them are repeats.
 
-Sorting a row for every byte costs hundreds of times the corpus in shuffles. So the suffix array is sparse: a
+Sorting a row for every byte costs dozens of times the corpus in shuffles. So the suffix array is sparse: a
 fingerprint screen leaves out the suffixes that cannot repeat, and those whose bytes their neighbours cover.
 """
 
