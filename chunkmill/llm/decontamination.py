@@ -12,11 +12,13 @@ others, nearly all of a corpus, are not fingerprinted. Everything is a Column ex
 from __future__ import annotations
 
 import math
+import operator
+from collections.abc import Callable
 from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chunkmill.cluster import ensure_checkpoint_dir, join_skewed, spread
@@ -27,6 +29,7 @@ _N_BITS = 64
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 _MATCH = "doc_id long, item_id long, first_word long, n_words long, distance int, similarity double"
+_CHANGE = "struct<start: int, n_shingles: int, window_weight: long, shared_weight: long>"
 
 
 class _Benchmark(NamedTuple):
@@ -53,9 +56,27 @@ def _masks(bit_sets) -> Column:
     return F.lit(np.array([sum(1 << int(bit) for bit in bits) for bits in bit_sets], np.uint64).view(np.int64))
 
 
-def _add_votes(tally: Column, shingle: Column) -> Column:
-    """Add a shingle's weight to the tally of each bit that its hash has, and take it from the others."""
-    return F.transform(tally, lambda votes, bit: votes + shingle["weight"] * (2 * F.getbit(shingle["hash"], bit) - 1))
+def _votes(shingle: Column) -> Column:
+    """A shingle's tally: its weight for each bit that its hash has, and against each of the others."""
+    bits = F.sequence(F.lit(0), F.lit(_N_BITS - 1))
+    return F.transform(bits, lambda bit: shingle["weight"] * (2 * F.getbit(shingle["hash"], bit) - 1))
+
+
+def _add_tallies(one: Column, other: Column) -> Column:
+    return F.zip_with(one, other, lambda votes, more: votes + more)
+
+
+def _running_sums(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """The sums of an array up to each of its places, in steps that each double how far back a sum reaches.
+
+    Appending one sum at a time would be quadratic, since ``aggregate`` copies its accumulator at every element.
+    """
+
+    def double_reach(sums: Column, reach: Column) -> Column:
+        return F.transform(sums, lambda own, place: F.coalesce(add(own, F.get(sums, place - reach)), own))
+
+    steps = F.sequence(F.lit(0), F.floor(F.log2(F.array_size(values))))
+    return F.aggregate(F.transform(steps, lambda step: F.pow(2, step).cast("int")), values, double_reach)
 
 
 def _fingerprint(tally_before: Column, tally_after: Column) -> Column:
@@ -78,7 +99,8 @@ def _prepare(benchmark: DataFrame, shingle_words: int) -> _Benchmark:
     weights = item_shingles.groupBy("shingle").agg((greatest_weight - F.floor(F.log2(F.count("*")))).alias("weight"))
 
     no_votes = F.array_repeat(F.lit(0).cast("long"), _N_BITS)
-    tally = F.aggregate(F.collect_list(F.struct(F.xxhash64("shingle").alias("hash"), "weight")), no_votes, _add_votes)
+    weighted = F.collect_list(F.struct(F.xxhash64("shingle").alias("hash"), "weight"))
+    tally = F.aggregate(weighted, no_votes, lambda so_far, shingle: _add_tallies(so_far, _votes(shingle)))
     items = (
         join_skewed(shingles, weights, ["shingle"])
         .groupBy("item", "item_id")
@@ -139,16 +161,9 @@ def _suspect_stretches(texts: DataFrame, known: _Benchmark, shingle_words: int,
 
 def _window_fingerprints(stretches: DataFrame, sizes: list[int], min_similarity: float) -> DataFrame:
     """The ``start``, ``size`` and ``fingerprint`` of each window with enough of the benchmark's shingles."""
-    tallies = F.aggregate(
-        "shingles",
-        F.array(F.array_repeat(F.lit(0).cast("long"), _N_BITS)),
-        lambda so_far, shingle: F.concat(so_far, F.array(_add_votes(F.element_at(so_far, -1), shingle))),
-    )
-    n_known = F.aggregate(
-        "shingles",
-        F.array(F.lit(0)),
-        lambda so_far, shingle: F.concat(so_far, F.array(F.element_at(so_far, -1) + shingle["n_known"])),
-    )
+    no_votes = F.array_repeat(F.lit(0).cast("long"), _N_BITS)
+    tallies = F.concat(F.array(no_votes), _running_sums(F.transform("shingles", _votes), _add_tallies))
+    n_known = F.concat(F.lit([0]), _running_sums(F.col("shingles.n_known"), operator.add))
 
     def windows_from(start: Column) -> Column:
         def end(size: Column) -> Column:
@@ -194,6 +209,47 @@ def pairs_within_radius(windows: DataFrame, items: DataFrame, radius: int, n_blo
     )
 
 
+def _with_similarity(candidates: DataFrame, stretches: DataFrame, item_shingles: DataFrame) -> DataFrame:
+    """Give each candidate window its ``n_shingles`` and its exact weighted Jaccard ``similarity`` to its item.
+
+    The candidates of one item overlap nearly whole, so they are not compared one by one. Each shingle says at
+    which starts it enters and leaves a sliding window, and running sums of those changes give every window's
+    weights. The work is linear in the item's length.
+    """
+    pair = ["doc_id", "first", "item", "size"]
+    covered = F.slice("shingles", F.col("lowest") + 1, F.col("highest") - F.col("lowest") + F.col("size"))
+    occurrences = (
+        candidates.groupBy(*pair)
+        .agg(F.min("start").alias("lowest"), F.max("start").alias("highest"))
+        .join(stretches, ["doc_id", "first"])
+        .select(*pair, F.inline(covered))
+        .groupBy(*pair, "shingle", "weight")
+        .agg(F.sort_array(F.collect_list("position")).alias("positions"))
+    )
+
+    def changes_at(position: Column, n_earlier: Column) -> Column:
+        # A shingle that the item has n times is shared only while it is among its first n in the window.
+        displacing = F.get("positions", (n_earlier - F.zeroifnull("n_in_item")).cast("int"))
+        enters, weight, nothing = position - F.col("size") + 1, F.col("weight"), F.lit(0)
+        changes = [
+            (enters, F.lit(1), weight, nothing),
+            (F.greatest(enters, displacing + 1), nothing, nothing, weight),
+            (position + 1, F.lit(-1), -weight, -weight),
+        ]
+        return F.array(*(F.struct(*change).cast(_CHANGE) for change in changes))
+
+    up_to_start = Window.partitionBy(*pair).orderBy("start").rangeBetween(Window.unboundedPreceding, 0)
+    either = F.col("window_weight") + F.col("item_weight") - F.col("shared_weight")
+    return (
+        join_skewed(occurrences, item_shingles, ["item", "shingle"], "left")
+        .select(*pair, F.inline(F.flatten(F.transform("positions", changes_at))))
+        .unionByName(candidates, allowMissingColumns=True)
+        .withColumns({name: F.sum(name).over(up_to_start) for name in ("n_shingles", "window_weight", "shared_weight")})
+        .where(F.col("distance").isNotNull())
+        .select(*candidates.columns, "n_shingles", (F.col("shared_weight") / either).alias("similarity"))
+    )
+
+
 def find_benchmark_items(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -224,22 +280,13 @@ def find_benchmark_items(
     texts = spread(one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text")), "doc_id")
     stretches = _suspect_stretches(texts, known, shingle_words, min_similarity).checkpoint()
     windows = _window_fingerprints(spread(stretches, "doc_id", "first"), known.sizes, min_similarity)
-    candidates = pairs_within_radius(windows, known.items, radius, n_blocks)
+    candidates = pairs_within_radius(windows, known.items, radius, n_blocks).checkpoint()
 
-    window_shingles = (
-        candidates.join(stretches, ["doc_id", "first"])
-        .select(*candidates.columns, F.inline(F.slice("shingles", F.col("start") + 1, F.col("size"))))
-        .groupBy(*candidates.columns, "shingle", "weight")
-        .agg(F.count("*").alias("n_in_window"))
-    )
-    shared = F.sum(F.col("weight") * F.least("n_in_window", F.zeroifnull("n_in_item")))
-    either = F.sum(F.col("weight") * F.col("n_in_window")) + F.col("item_weight") - shared
     first_word = (F.col("first") + F.col("start")).cast("long")
-    window = F.struct(first_word.alias("first_word"), "n_words", "distance", "similarity")
+    n_words = F.col("n_shingles") + (shingle_words - 1)
+    window = F.struct(first_word.alias("first_word"), n_words.alias("n_words"), "distance", "similarity")
     return (
-        join_skewed(window_shingles, known.item_shingles, ["item", "shingle"], "left")
-        .groupBy(*candidates.columns)
-        .agg((shared / either).alias("similarity"), (F.sum("n_in_window") + (shingle_words - 1)).alias("n_words"))
+        _with_similarity(candidates, stretches, known.item_shingles)
         .where(F.col("similarity") >= min_similarity)
         .groupBy("doc_id", "item_id")
         .agg(F.max_by(window, F.struct("similarity", -first_word)).alias("window"))
