@@ -85,18 +85,36 @@ def _fingerprint(tally_before: Column, tally_after: Column) -> Column:
     return F.aggregate(gained, F.lit(0).cast("long"), lambda bits, bit: F.shiftleft(bits, 1).bitwiseOR(bit))
 
 
-def _prepare(benchmark: DataFrame, shingle_words: int) -> _Benchmark:
+def _passages(item_words: DataFrame, passage_words: int) -> DataFrame:
+    """Cut each longer item into passages of ``passage_words`` that overlap by half, and are items of their own."""
+    last = F.array_size("words") - passage_words
+    starts = F.array_union(F.sequence(F.lit(0), last, F.lit(max(passage_words // 2, 1))), F.array(last))
+    passages = F.transform(starts, lambda start: F.slice("words", start + 1, passage_words))
+    return (
+        item_words.select("item", "item_id", F.posexplode(F.when(last > 0, passages)).alias("passage", "words"))
+        .withColumn("item", F.xxhash64("item", "passage"))
+    )
+
+
+def _prepare(benchmark: DataFrame, shingle_words: int, passage_words: int | None) -> _Benchmark:
     """Weigh shingles by their inverse frequency among the items, so that a shared template counts for little."""
     texts = benchmark.select("item_id", "text").distinct()
     item_words = texts.select(
         F.xxhash64("item_id", "text").alias("item"),
         F.col("item_id").cast("long"),
+        F.lit(None).cast("int").alias("passage"),
         F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0).alias("words"),
     )
+    if passage_words is not None:
+        item_words = item_words.unionByName(_passages(item_words, passage_words))
     shingles = _shingled(item_words, shingle_words).checkpoint()
     item_shingles = shingles.groupBy("item", "shingle").agg(F.count("*").alias("n_in_item"))
     greatest_weight = texts.count().bit_length()
-    weights = item_shingles.groupBy("shingle").agg((greatest_weight - F.floor(F.log2(F.count("*")))).alias("weight"))
+    weights = (
+        shingles.where(F.col("passage").isNull())
+        .groupBy("shingle")
+        .agg((greatest_weight - F.floor(F.log2(F.count_distinct("item")))).alias("weight"))
+    )
 
     no_votes = F.array_repeat(F.lit(0).cast("long"), _N_BITS)
     weighted = F.collect_list(F.struct(F.xxhash64("shingle").alias("hash"), "weight"))
@@ -257,6 +275,7 @@ def find_benchmark_items(
     min_similarity: float = 0.8,
     radius: int = 17,
     n_blocks: int = 6,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """A row for each ``doc_id`` and each ``item_id`` in it, with the best window's place and figures.
 
@@ -264,6 +283,10 @@ def find_benchmark_items(
     ``similarity``. Of equally good windows the first counts. A whole item is always found. An edited one is
     found if a window is within the radius, which at the default similarity of just 0.8 holds 99 times in 100.
 
+    An excerpt is too unlike a long item to match it. With ``passage_words``, longer items are also searched for in
+    passages of that length, which finds every excerpt that is half as long again. Of tied windows at one place
+    the longest counts.
+
     Null and empty texts match nothing, nor does an item of fewer than ``shingle_words`` words, which would
     match clean text. A window stops at its document's end, and texts of any length are read whole. Repeated
     items count once, and a null ``item_id`` is reported as null. Document ids follow ``one_row_per_id``, other
@@ -271,9 +294,11 @@ def find_benchmark_items(
     """
     if shingle_words < 1 or not 0 < min_similarity <= 1 or radius < 0 or not 1 <= n_blocks <= _N_BITS:
         raise ValueError("shingle_words, min_similarity, radius or n_blocks is out of range")
+    if passage_words is not None and passage_words < shingle_words:
+        raise ValueError("a passage must be at least as long as a shingle")
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    known = _prepare(benchmark, shingle_words)
+    known = _prepare(benchmark, shingle_words, passage_words)
     if not known.sizes:
         return spark.createDataFrame([], _MATCH)
 
@@ -289,16 +314,19 @@ def find_benchmark_items(
         _with_similarity(candidates, stretches, known.item_shingles)
         .where(F.col("similarity") >= min_similarity)
         .groupBy("doc_id", "item_id")
-        .agg(F.max_by(window, F.struct("similarity", -first_word)).alias("window"))
+        .agg(F.max_by(window, F.struct("similarity", -first_word, "n_shingles", -F.col("distance"))).alias("window"))
         .select("doc_id", "item_id", "window.*")
     )
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report for every document whether it holds benchmark items, how many, and the best similarity to one."""
+    """Report for every document whether it holds benchmark items, how many, and the best similarity to one.
+
+    A passage of 50 words from a longer item counts as that item.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     found = (
-        find_benchmark_items(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+        find_benchmark_items(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"), passage_words=50)
         .groupBy("doc_id")
         .agg(F.count("*").alias("n_items"), F.max("similarity").alias("similarity"))
     )
