@@ -53,12 +53,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table.
+    """Drop the documents that hold an item of the ``benchmark`` table, or a passage of 50 words from a longer one.
 
     Null and empty texts stay. One row of a repeated id is judged and kept, and rows without an id go.
     """
     named = one_row_per_id(docs)
-    found = find_benchmark_items(named, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    found = find_benchmark_items(named, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), passage_words=50)
     return named.join(found, "doc_id", "left_anti")
 
 
