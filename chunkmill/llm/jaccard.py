@@ -11,15 +11,16 @@ their first few. Sets that share such a part form a block, and only blocks are t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -85,29 +86,55 @@ class Similarity:
             np.add.at(keys, part, shingles)
             yield keys // _N_BANDS * _N_BANDS + band, np.bincount(part, minlength=n_parts)
 
-    def connect(self, tile: pa.Table) -> pa.Table:
-        """The sets that a tile links to a lesser ``root`` than they had. Sets of one root are not compared."""
-        tile = tile.take(pc.sort_indices(pc.binary_length(tile["shingles"])))
-        sets = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_pylist()]
-        sizes, roots = np.array([len(shingles) for shingles in sets]), tile["root"].to_numpy().copy()
+    def _possible_links(
+        self, sets: list[np.ndarray], is_wanted: Callable[[int, slice], np.ndarray]
+    ) -> Iterator[tuple[int, int, int]]:
+        """The wanted pairs of sets, which ascend in size, that pass the bounds, and the overlap that links each."""
+        sizes = np.array([len(shingles) for shingles in sets])
         bitmaps = np.zeros((len(sets), _BITS_PER_SHINGLE * sizes[-1] // 64 + 1), np.uint64)
         for bitmap, shingles in zip(bitmaps, sets):
             np.bitwise_xor.at(bitmap, (shingles % len(bitmap)).astype(np.intp), 1 << (shingles >> 58))
 
         above, below = self.threshold.as_integer_ratio()
         too_large = np.searchsorted(sizes, sizes * below // above, side="right")
-        for one, shingles in enumerate(sets):
-            others = one + 1 + np.flatnonzero(roots[one + 1 : too_large[one]] != roots[one])
+        for one in range(len(sets)):
+            others = one + 1 + np.flatnonzero(is_wanted(one, slice(one + 1, too_large[one])))
             both_sizes = sizes[one] + sizes[others]
             needed = -(-both_sizes * above // (above + below))
             # Each bit that differs takes a shingle that only one of the two sets has.
             possible = (both_sizes - np.bitwise_count(bitmaps[others] ^ bitmaps[one]).sum(axis=1, dtype=np.int64)) // 2
-            for other, least_overlap in zip(others[possible >= needed], needed[possible >= needed]):
-                low, high = sorted((roots[one], roots[other]))
-                if low != high and len(np.intersect1d(shingles, sets[other], assume_unique=True)) >= least_overlap:
-                    roots[roots == high] = low
+            yield from zip(repeat(one), others[possible >= needed].tolist(), needed[possible >= needed].tolist())
+
+    def connect(self, tile: pa.Table) -> pa.Table:
+        """The sets that a tile links to a lesser ``root`` than they had. Sets of one root are not compared."""
+        tile = tile.take(pc.sort_indices(pc.binary_length(tile["shingles"])))
+        sets = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_pylist()]
+        roots = tile["root"].to_numpy().copy()
+        for one, other, least_overlap in self._possible_links(sets, lambda one, later: roots[later] != roots[one]):
+            low, high = sorted((roots[one], roots[other]))
+            if low != high and len(np.intersect1d(sets[one], sets[other], assume_unique=True)) >= least_overlap:
+                roots[roots == high] = low
         return pa.table({"doc_id": tile["doc_id"], "root": roots}).filter(roots != tile["root"].to_numpy())
 
+    def count_links(self, tile: pa.Table) -> pa.Table:
+        """How many documents a tile links to each of its sets. A pair counts in the first block that holds it."""
+        tile = tile.take(pc.sort_indices(pc.binary_length(tile["shingles"])))
+        sets = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_pylist()]
+        earlier_blocks = [set(map(tuple, blocks)) for blocks in tile["earlier_blocks"].to_pylist()]
+        slices, n_copies = tile["slice"].to_numpy(), tile["n_copies"].to_numpy()
+        first_slice, second_slice = tile["tile"][0].as_py()
+
+        def is_own_pair(one: int, later: slice) -> np.ndarray:
+            return (slices[later] != slices[one]) | (first_slice == second_slice)
+
+        n_linked = np.zeros(len(sets), np.int64)
+        for one, other, least_overlap in self._possible_links(sets, is_own_pair):
+            meet_first = earlier_blocks[one].isdisjoint(earlier_blocks[other])
+            if meet_first and len(np.intersect1d(sets[one], sets[other], assume_unique=True)) >= least_overlap:
+                n_linked[one] += n_copies[other]
+                n_linked[other] += n_copies[one]
+        return pa.table({"doc_id": tile["doc_id"], "n_linked": n_linked}).filter(n_linked > 0)
+
 
 def _summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """A row per set with its size and digest, and a row per task with the ``counts`` of its parts in a fixed table."""
@@ -242,6 +269,29 @@ def _compare_in_tiles(members: DataFrame, arrays: DataFrame, similarity: Similar
     )
 
 
+def _linked_documents(sets: DataFrame, blocks: DataFrame, arrays: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each representative with a link, ``n_linked``: the documents whose sets are similar but not the same.
+
+    Every slice of a block is tiled with every other. Only counts leave a tile, never pairs.
+    """
+    copies = sets.groupBy(F.col("representative").alias("doc_id")).agg(F.count("*").alias("n_copies"))
+    before = Window.partitionBy("doc_id").orderBy(*_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    n_slices = F.ceil(F.col("n_sets") / _slice_size())
+    tiles = F.transform(F.sequence(F.lit(0), n_slices - 1), lambda partner: F.sort_array(F.array("slice", partner)))
+    return (
+        aggregate_over_groups(blocks, _BLOCK, n_sets=F.count("*"))
+        .withColumn("earlier_blocks", F.collect_list(F.array(*_BLOCK)).over(before))
+        .withColumn("slice", F.pmod(F.xxhash64("doc_id"), n_slices))
+        .join(copies, "doc_id")
+        .join(arrays, "doc_id")
+        .withColumn("tile", F.explode(tiles))
+        .groupBy(*_BLOCK, "tile")
+        .applyInArrow(lambda tile: similarity.count_links(tile), "doc_id long, n_linked long")
+        .groupBy("doc_id")
+        .agg(F.sum("n_linked").alias("n_linked"))
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Turn edges from a ``doc_id`` to a lesser ``root`` into one edge from each id to the least of its component.
 
@@ -271,9 +321,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
 
 
-def group_similar_texts(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def group_similar_texts(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, count_links: bool = False
+) -> DataFrame:
     """For each document, ``n_shingles`` and ``component_id``: the least ``doc_id`` that it reaches by links.
 
+    With ``count_links`` there is also ``n_links``, the exact number of other documents that are similar to it.
+    Grouping takes linear work in a group of near copies, whereas counting has to intersect each of its pairs.
+
     Words are compared with A to Z in lower case, and shingles by 64-bit hashes. A similarity of exactly the
     threshold is a link. A text of fewer than ``shingle_words`` words is one shingle. One that is null or has
     no words has none and stays alone. Texts of any length are read whole, and equal sets are compared as one.
@@ -294,11 +349,17 @@ def group_similar_texts(docs: DataFrame, shingle_words: int = 5, threshold: floa
         roots = connected_components(_compare_in_tiles(_tiles_within_slices(blocks), arrays, similarity))
         if (left_over := _tiles_across_slices(blocks, roots)) is not None:
             roots = connected_components(roots.union(_compare_in_tiles(left_over, arrays, similarity)))
+        members = sets.join(roots, "doc_id", "left")
+        if count_links:
+            members = members.join(_linked_documents(sets, blocks, arrays, similarity), "doc_id", "left")
+        members = members.checkpoint()
 
     # Copies follow their representative, which may have very many of them.
-    members = sets.join(roots, "doc_id", "left").checkpoint()
-    grouped = aggregate_over_groups(members, ["representative"], component_id=F.min(F.coalesce("root", "doc_id")))
-    return grouped.select("doc_id", "n_shingles", "component_id")
+    results = {"component_id": F.min(F.coalesce("root", "doc_id"))}
+    if count_links:
+        is_copy = F.col("doc_id") != F.col("representative")
+        results["n_links"] = F.sum(F.when(is_copy, 1).otherwise(F.zeroifnull("n_linked")))
+    return aggregate_over_groups(members, ["representative"], **results).select("doc_id", "n_shingles", *results)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
