@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from chunkmill.cluster import new_folder, number_rows
+from chunkmill.cluster import measure, new_folder, number_rows
 from chunkmill.remote import Retry, Service
 from chunkmill.schema import (
     CHUNK_UPLOADS,
@@ -110,6 +110,27 @@ def in_batches(uploads: DataFrame, batch_size: int = UPLOAD_BATCH_SIZE) -> DataF
     return uploads.dropDuplicates(["upload_id"]).join(places, "upload_id")
 
 
+def gather_batches(uploads: DataFrame, batch_size: int = UPLOAD_BATCH_SIZE) -> DataFrame:
+    """Each upload once, with the ``batch_no`` of ``in_batches``, for rows that are too heavy to shuffle twice.
+
+    A row finds its batch by a binary search among the batches' first ids, so it moves only to join that batch,
+    where its copies are dropped. If even those ids are too many to broadcast, the rows are joined to their places.
+    """
+    uploads = uploads.where(F.col("upload_id").isNotNull())
+    places = in_batches(uploads.select("upload_id"), batch_size)
+    first_ids, _, fits_broadcast = measure(places.where(F.col("slot") == 0).select("upload_id"))
+    if not fits_broadcast:
+        return uploads.dropDuplicates(["upload_id"]).join(places.drop("slot").hint("merge"), "upload_id")
+    shared = uploads.sparkSession.sparkContext.broadcast(np.sort(first_ids.toArrow()["upload_id"].to_numpy()))
+
+    @F.arrow_udf("long")
+    def batch_of(upload_ids: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(shared.value, upload_ids.to_numpy(), side="right") - 1)
+
+    numbered = uploads.withColumn("batch_no", batch_of("upload_id"))
+    return numbered.repartition("batch_no").dropDuplicates(["batch_no", "upload_id"])
+
+
 def send_batches(
     queued: DataFrame,
     receiver: Receiver,
@@ -186,7 +207,7 @@ def deliver_batches(
     table, _ = _status_table(spark, output_dir, is_rehearsal)
     uploads = spark.read.schema(CHUNK_UPLOADS).parquet(f"{data_dir}/chunk_uploads.parquet").drop("saved_at")
 
-    outcomes = send_batches(in_batches(uploads, batch_size), receiver, retry, ["upload_id"])
+    outcomes = send_batches(gather_batches(uploads, batch_size), receiver, retry, ["upload_id"])
     table.replace(outcomes.withColumns({"run_no": F.lit(1), "is_rehearsal": F.lit(is_rehearsal)}))
     statuses = table.read()
     failures = statuses.where(F.col("status") != "delivered").select("upload_id", *FAILURE_COLUMNS)

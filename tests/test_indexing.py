@@ -190,6 +190,21 @@ def test_only_failed_batches_are_resent_and_only_once(spark, queue, output_dir,
     assert journal.read_text().split() == ["1", "500", *INDEX.names, "upload_id"]
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_gathered_batches_are_the_assigned_ones(spark, request, sample_dir, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("no_broadcasts")
+    uploads = spark.read.parquet(f"{sample_dir}/chunk_uploads.parquet").select("upload_id", "id")
+    assigned = delivery.assign_batches(spark, sample_dir, batch_size=7).drop("slot")
+    assert_rows(delivery.gather_batches(uploads.union(uploads), batch_size=7), rows_of(assigned))
+    assert rows_of(delivery.gather_batches(uploads.where(F.col("upload_id").isNull()))) == []
+
+
+def test_a_delivery_shuffles_its_rows_once(spark, sample_dir):
+    queued = delivery.gather_batches(spark.read.parquet(f"{sample_dir}/chunk_uploads.parquet"))
+    assert plan_of(delivery.send_batches(queued, *UNRELIABLE, ["upload_id"])).count("Exchange") == 1
+
+
 def test_a_rehearsal_and_a_real_delivery_never_share_statuses(spark, queue, output_dir):
     delivery.resume_delivery(spark, queue, output_dir)
     real = rows_of(delivery.resume_delivery(spark, queue, output_dir, *UNRELIABLE))
