@@ -25,7 +25,8 @@ from chunkmill.llm.sharding import assign_shards
 
 N_SHARDS = 8
 # The first two stages hand texts to Python. Each task holds several copies of a batch outside the JVM's heap, so
-# they ask for smaller batches than Spark's 64 MB.
+# they ask for smaller batches than Spark's 64 MB. ``run`` gives the session its own value back.
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 8 << 20
 
 
@@ -35,7 +36,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     Those are texts that are null or have no letter, texts between two languages, and all texts if none is
     labelled. The other rows stay as they are, repeated ones too, except that a null ``lang`` is filled in.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     predicted = predict_languages(docs.select("text", F.struct("*").alias("row")), train_language_model(docs))
     labelled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
     return predicted.where(~F.col("ambiguous")).select(labelled.alias("row")).select("row.*")
@@ -46,7 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without words are like no other and stay. One row of a repeated id stays, and rows without an id go.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
     groups = group_similar_texts(docs, shingle_words=5, threshold=0.8)
     first_of_group = groups.where(F.col("doc_id") == F.col("component_id"))
     return one_row_per_id(docs).join(first_of_group, "doc_id", "left_semi")
@@ -91,10 +92,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table, storing each result in the shared folder."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        folder = new_folder(spark, name)
-        stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
+    batch_bytes = spark.conf.get(ARROW_BATCH_SETTING)
+    try:
+        for name, stage in STAGES:
+            folder = new_folder(spark, name)
+            stage(spark, docs, sf_dir).write.parquet(folder)
+            docs = spark.read.parquet(folder)
+    finally:
+        spark.conf.set(ARROW_BATCH_SETTING, batch_bytes)
     return docs
 
 
