@@ -60,8 +60,10 @@ def test_sharding_keeps_every_row(spark):
     assert Counter(sharded.drop("shard", "slot").collect()) == Counter(docs.drop("shard", "slot").collect())
 
 
-def test_the_whole_run(spark, tmp_path):
+def test_the_whole_run(spark, tmp_path, configure):
+    configure(corpus_pipeline.ARROW_BATCH_SETTING, "32m")
     rows = rows_of(corpus_pipeline.run(spark, tables(spark, tmp_path, with_odd_ids(ROWS))))
+    assert spark.conf.get(corpus_pipeline.ARROW_BATCH_SETTING) == "32m"
     assert {row["doc_id"] for row in rows} == set(range(61))
     assert {row["lang"] for row in rows} == {"first", "second"}
     assert {row["shard"] for row in rows} == set(range(corpus_pipeline.N_SHARDS))
