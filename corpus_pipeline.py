@@ -15,7 +15,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkmill.cluster import new_folder
+from chunkmill.cluster import broadcast_if_small, new_folder
 from chunkmill.llm.corpus import one_row_per_id
 from chunkmill.llm.decontamination import find_benchmark_items
 from chunkmill.llm.jaccard import group_similar_texts
@@ -60,7 +60,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     named = one_row_per_id(docs)
     found = find_benchmark_items(named, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), passage_words=50)
-    return named.join(found, "doc_id", "left_anti")
+    return named.join(broadcast_if_small(found.select("doc_id")), "doc_id", "left_anti")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
