@@ -21,7 +21,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chunkmill.cluster import ensure_checkpoint_dir, join_skewed, spread
+from chunkmill.cluster import broadcast_if_small, ensure_checkpoint_dir, join_skewed, spread
 from chunkmill.llm.corpus import one_row_per_id
 
 _N_BITS = 64
@@ -162,7 +162,9 @@ def _suspect_stretches(texts: DataFrame, known: _Benchmark, shingle_words: int,
     )
 
     cut = F.transform("places", lambda at: at.withField("words", F.slice("words", at["first"] + 1, at["n_words"])))
-    stretch_words = texts.join(places, "doc_id").select("doc_id", "places", words).select("doc_id", F.inline(cut))
+    # Suspects are rare, and while they are few the texts stay where they are.
+    suspects = texts.join(broadcast_if_small(places), "doc_id")
+    stretch_words = suspects.select("doc_id", "places", words).select("doc_id", F.inline(cut))
     described = F.struct(
         "position",
         "shingle",
