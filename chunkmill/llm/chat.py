@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, islice
 from operator import itemgetter
@@ -54,7 +53,8 @@ _MARKED_TURN = re.compile(r"(?:\[ROLE\](?P<role>.*?))?\[INST\](?P<said>.*?)\[/IN
 
 def escape(text: str) -> str:
     """Break up the template's control strings, and leave all other text as it is."""
-    return _TO_ESCAPE.sub(r"\g<0>\\", text)
+    # A text comes by once for every later prefix, and looking for a character is far cheaper than the pattern.
+    return _TO_ESCAPE.sub(r"\g<0>\\", text) if "<" in text or "[" in text else text
 
 
 def unescape(text: str) -> str:
@@ -84,7 +84,17 @@ def parse_instructions(formatted: str) -> list[Turn]:
 
 
 def _common_prefix(one: str, other: str) -> int:
-    return bisect_left(range(min(len(one), len(other))), True, key=lambda n: one[: n + 1] != other[: n + 1])
+    """How many characters two texts share at their start. Each step compares half of what is still in doubt."""
+    if other.startswith(one):
+        return len(one)
+    at_least, at_most = 0, min(len(one), len(other))
+    while at_least < at_most:
+        middle = (at_least + at_most + 1) // 2
+        if other.startswith(one[at_least:middle], at_least):
+            at_least = middle
+        else:
+            at_most = middle - 1
+    return at_least
 
 
 def render(turns: Sequence[Turn], template: Template, loss_roles: Sequence[str] = ("assistant",)) -> dict:
@@ -113,20 +123,24 @@ def format_conversations(
     template: Template = instruction_template,
     loss_roles: Sequence[str] = ("assistant",),
     max_turns: int = 512,
+    max_chars: int = 1 << 20,
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into a training example per conversation.
 
     Returns ``conv_id``, ``part``, ``n_parts``, the ``formatted`` text, ``rewrites_history``, and for each of the
     ``turns`` its role, its span, its text's span and whether that is ``in_loss``. Spans count code points; a
-    turn that was rewritten has none. A conversation of over ``max_turns`` turns becomes several parts, which
-    bounds both a task's memory and the work of rendering every prefix.
+    turn that was rewritten has none.
+
+    A long conversation is cut between turns into several parts, which bounds both a task's memory and the work
+    of rendering every prefix. A turn fills its share of ``max_turns`` or of ``max_chars``, whichever is larger.
+    So no part has over ``max_turns`` turns, or over ``max_chars`` characters after its first turn.
 
     A null text or role is empty, and texts of any length stay whole. Rows without a turn come last, ties go by
     role and text, and a repeated row is said twice. Rows without a ``conv_id`` belong to no conversation and
     are left out. Other columns are ignored, and no rows give no rows.
     """
-    if max_turns < 1:
-        raise ValueError("max_turns must be at least 1")
+    if max_turns < 1 or max_chars < 1:
+        raise ValueError("max_turns and max_chars must be at least 1")
     order = ["is_unnumbered", "turn", "role", "text"]
     rows = turns.where(F.col("conv_id").isNotNull()).select(
         F.col("conv_id").cast("long"),
@@ -135,14 +149,17 @@ def format_conversations(
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    n_parts = F.ceil(F.count("*") / max_turns).alias("n_parts")
+    # Shares are counted in whole units. No turn fills more than one part, so part numbers have no gaps.
+    part_units = max_turns * max_chars
+    units = F.greatest(F.least(F.length("text"), F.lit(max_chars)).cast("long") * max_turns, F.lit(max_chars))
+    n_parts = F.ceil(F.sum(units) / part_units).alias("n_parts")
     long_ones = measure(rows.groupBy("conv_id").agg(n_parts).where(F.col("n_parts") > 1))
     parts = join_skewed(rows, long_ones, ["conv_id"], "left_anti").withColumns(
         {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
     )
     if long_ones.n_rows:
-        numbered = running_totals(join_skewed(rows, long_ones, ["conv_id"]), order, ["conv_id"], place=F.lit(1))
-        parts = parts.unionByName(numbered.withColumn("part", F.ceil(F.col("place") / max_turns) - 1).drop("place"))
+        numbered = running_totals(join_skewed(rows, long_ones, ["conv_id"]), order, ["conv_id"], filled=units)
+        parts = parts.unionByName(numbered.withColumn("part", F.ceil(F.col("filled") / part_units) - 1).drop("filled"))
 
     @F.arrow_udf(from_arrow_schema(_RENDERED))
     def rendered(conversations: pa.Array) -> pa.Array:

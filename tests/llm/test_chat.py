@@ -97,5 +97,17 @@ def test_odd_conversations_read_back(spark, max_turns):
     assert_rows(read_back(examples), expected)
 
 
+def test_parts_are_bounded_in_turns_and_in_characters(spark):
+    lengths = [*[3] * 25, *[400] * 7, 5_000, 5_000, 0, 999, 1_000, *[60] * 30]
+    turns = [Turn(["user", "assistant"][n % 2], str(n % 10) * length) for n, length in enumerate(lengths)]
+    rows = spark.createDataFrame([(1, n, *turn) for n, turn in enumerate(turns)], TURNS)
+    examples = rows_of(format_conversations(rows, max_turns=10, max_chars=1_000).orderBy("part"))
+
+    assert [(row["part"], row["n_parts"]) for row in examples] == [(n, len(examples)) for n in range(len(examples))]
+    parts = [parse_instructions(row["formatted"]) for row in examples]
+    assert [turn for part in parts for turn in part] == turns
+    assert all(len(part) <= 10 and sum(len(text) for _, text in part[1:]) <= 1_000 for part in parts)
+
+
 def test_no_turns_give_no_examples(spark):
     assert rows_of(read_back(format_conversations(spark.createDataFrame([], TURNS)))) == []
