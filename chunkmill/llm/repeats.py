@@ -4,10 +4,10 @@ A window's anchor is the smallest hash among its grams, which are a third of its
 and Aiken, 2003). Equal windows have equal anchors, and neighbouring windows mostly share theirs, so one row
 stands for a whole run of windows. Three steps each settle most of what the one before left open:
 
-1. Runs are sorted by anchor. A run alone under its anchor repeats nothing, and a run with the fingerprint of
-   an earlier one repeats it window for window.
-2. Runs that share an anchor but differ, as at the ends of a copied passage, are compared window by window.
-3. The sorts cut a hot anchor across tasks. Windows left open beside a cut meet in buckets by fingerprint.
+1. Runs meet by anchor, and hot anchors are salted. A run alone under its anchor repeats nothing, and a run
+   with the fingerprint of an earlier one repeats it window for window.
+2. The runs left, as at the ends of a copied passage, are range-sorted by anchor and compared window by window.
+3. That sort cuts a hot anchor across tasks. Windows left open beside a cut meet in buckets by fingerprint.
 
 The screen goes by 64-bit fingerprints and only says where to look. Its users compare the text itself.
 """
@@ -34,6 +34,8 @@ _BASE = 0x9E3779B97F4A7C15
 _BLOCK = 1 << 17
 # A bucket of the last step has about this many windows.
 _BUCKET_WINDOWS = 1 << 17
+# Hot anchors are looked for in this share of the texts.
+_SAMPLED_SHARE = 0.01
 
 _RUN = "doc_id long, start long, n_windows long, anchor long"
 _VERDICT = "doc_id long, start long, n_windows long, twin_doc long, twin_start long, open_keys array<long>"
@@ -152,8 +154,18 @@ def _repeated_runs(windows: pa.RecordBatch, twins: pa.RecordBatch) -> pa.RecordB
     return _verdicts(windows.take(firsts).append_column("n_windows", pa.array(lengths)), twins=twins.take(firsts))
 
 
+def _not_alone(runs: pa.RecordBatch) -> pa.RecordBatch:
+    """Of runs sorted by anchor, those that may share it. The first, the last and salted anchors go on elsewhere."""
+    anchors = runs["anchor"].to_numpy()
+    is_same = np.concatenate([[True], anchors[1:] == anchors[:-1], [True]])
+    return runs.filter(is_same[:-1] | is_same[1:] | np.asarray(runs["salt"].is_valid()))
+
+
 def _compare_runs(docs: DataFrame, window: int, symbols: Symbols) -> DataFrame:
-    """Step 1, over all texts. Open runs have their anchor in ``open_keys``."""
+    """Step 1, over all texts. Open runs have their anchor in ``open_keys``.
+
+    A sample of the texts only tells which anchors to salt. The windows found are the same whichever those are.
+    """
 
     def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def joined(blocks: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
@@ -174,23 +186,30 @@ def _compare_runs(docs: DataFrame, window: int, symbols: Symbols) -> DataFrame:
             yield joined(pending)
 
     def pair_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs in batches:
+        for batch in batches:
+            runs = _not_alone(batch).sort_by([(name, "ascending") for name in _ORDER])
             twins = _first_equal(runs["fingerprint"].to_numpy())
             is_first = twins == np.arange(len(twins))
             yield _verdicts(runs.filter(~is_first), twins=runs.take(twins[~is_first]))
 
-            # The first and the last anchor count as shared, since they may go on in another batch.
-            anchors = runs["anchor"].to_numpy()[is_first]
-            is_same = np.concatenate([[True], anchors[1:] == anchors[:-1], [True]])
-            is_shared = is_same[:-1] | is_same[1:]
-            shared = runs.filter(is_first).filter(is_shared)
-            yield _verdicts(shared, open_keys=_lists(anchors[is_shared], np.ones(shared.num_rows, int)))
+            shared = _not_alone(runs.filter(is_first))
+            yield _verdicts(shared, open_keys=_lists(shared["anchor"].to_numpy(), np.ones(shared.num_rows, int)))
 
+    # An anchor is hot if it exceeds one of these shares, so there are fewer hot anchors than shares.
+    spark, schema = docs.sparkSession, f"{_RUN}, fingerprint long"
+    n_shares = 4 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    counts = docs.sample(_SAMPLED_SHARE, seed=0).mapInArrow(cut_runs, schema).groupBy("anchor").count().checkpoint()
+    share = max((counts.agg(F.sum("count")).first()[0] or 0) / n_shares, 3)
+    hot_anchors = counts.where(F.col("count") > share).select("anchor", F.ceil(F.col("count") / share).alias("n_salts"))
     return (
         spread(docs, "doc_id")
-        .mapInArrow(cut_runs, f"{_RUN}, fingerprint long")
-        .repartitionByRange(*_ORDER)
-        .sortWithinPartitions(*_ORDER)
+        .mapInArrow(cut_runs, schema)
+        .join(F.broadcast(hot_anchors), "anchor", "left")
+        .withColumn("salt", F.pmod(F.xxhash64("doc_id", "start"), "n_salts"))
+        .drop("n_salts")
+        .repartition("anchor", "salt")
+        # Spark sorts by radix on a single key. Most runs are alone, so ties are ordered after those have gone.
+        .sortWithinPartitions("anchor")
         .mapInArrow(pair_runs, _VERDICT)
     )
 

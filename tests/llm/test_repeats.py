@@ -113,6 +113,19 @@ def test_ranking_every_suffix_gives_the_same_bytes(spark, screen):
     assert_rows(remove_repeated_bytes(frame_of(spark, rows), min_bytes=131, screen=screen), expected)
 
 
+@pytest.mark.parametrize("sampled_share", [0.0, 1.0], ids=["no anchor salted", "hot anchors salted"])
+def test_a_passage_in_every_text_stays_only_in_the_first(spark, configure, monkeypatch, sampled_share):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr("chunkmill.llm.repeats._SAMPLED_SHARE", sampled_share)
+    passage = prose("passage", 12)
+    rows = [document(n, f"{passage} {prose(n, 2)}" if n % 50 == 9 else passage) for n in range(200)]
+    expected = [
+        {"doc_id": doc_id, "n_words": n_words, "removed": spans, "text": " ".join(kept)}
+        for doc_id, n_words, spans, kept in scan_every_window(rows, words_of, 4)
+    ]
+    assert_rows(remove_repeated_passages(frame_of(spark, rows[::-1]), min_words=4), expected)
+
+
 def test_the_sample_agrees_with_sql(spark, sample_dir):
     database = duckdb.connect()
     database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
