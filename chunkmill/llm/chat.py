@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from chunkmill.cluster import join_skewed, measure, running_totals
+from chunkmill.cluster import join_skewed, measure
+from chunkmill.llm.distributed import running_totals
 
 
 class Turn(NamedTuple):

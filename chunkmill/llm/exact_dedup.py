@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkmill.cluster import aggregate_over_groups
 from chunkmill.llm.corpus import one_row_per_id, text_slices
+from chunkmill.llm.distributed import aggregate_over_groups
 
 _HASHED_BYTES = 8
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)

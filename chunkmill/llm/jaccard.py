@@ -24,15 +24,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from chunkmill.cluster import (
-    aggregate_over_groups,
-    early_shuffle_cleanup,
-    ensure_checkpoint_dir,
-    join_skewed,
-    measure,
-    spread,
-)
+from chunkmill.cluster import ensure_checkpoint_dir, join_skewed, measure, spread
 from chunkmill.llm.corpus import hashed_words, one_row_per_id, text_slices
+from chunkmill.llm.distributed import aggregate_over_groups, early_shuffle_cleanup
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # A part's key has its band in the low bits, and its cell in the table of counts in the high bits.

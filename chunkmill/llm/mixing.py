@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkmill.cluster import ensure_checkpoint_dir, join_skewed, running_totals
+from chunkmill.cluster import ensure_checkpoint_dir, join_skewed
 from chunkmill.llm.corpus import SPACE, WORD, one_row_per_id
+from chunkmill.llm.distributed import running_totals
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (3, 1, 2)) -> DataFrame:

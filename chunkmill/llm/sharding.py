@@ -13,7 +13,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkmill.cluster import ensure_checkpoint_dir, number_rows, running_totals
+from chunkmill.cluster import ensure_checkpoint_dir, number_rows
+from chunkmill.llm.distributed import running_totals
 
 # Cells that one look at the table fetches, shared among the cuts. More cells mean fewer looks.
 _CELLS_PER_LOOK = 8192

@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkmill.cluster import early_shuffle_cleanup, ensure_checkpoint_dir, join_skewed
+from chunkmill.cluster import ensure_checkpoint_dir, join_skewed
 from chunkmill.llm.corpus import WORD, numbered_words, one_row_per_id, text_slices
+from chunkmill.llm.distributed import early_shuffle_cleanup
 from chunkmill.llm.repeats import SPANS, WORDS, earlier_twins, marked_spans
 
 # The text that shares one automaton. A node's children are searched one by one, so small automata are fast.

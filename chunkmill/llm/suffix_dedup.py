@@ -20,8 +20,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chunkmill.cluster import aggregate_over_groups, early_shuffle_cleanup, ensure_checkpoint_dir, new_folder
+from chunkmill.cluster import ensure_checkpoint_dir, new_folder
 from chunkmill.llm.corpus import one_row_per_id, text_slices
+from chunkmill.llm.distributed import aggregate_over_groups, early_shuffle_cleanup
 from chunkmill.llm.repeats import BYTES, SPANS, earlier_twins, marked_spans
 
 # The first round sorts by the bytes themselves, up to this many.
