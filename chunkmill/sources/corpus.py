@@ -9,14 +9,10 @@ Every job reads ``corpus`` in ``data_dir``, which is a table of files or a folde
 
 from __future__ import annotations
 
-import codecs
 import logging
-import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import chain
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +20,7 @@ from chunkmill.cluster import new_folder
 from chunkmill.functions.text import plain_text, visible_text
 from chunkmill.schema import CONTENT_FIELDS, METADATA_FIELDS, SOURCE_FIELDS
 from chunkmill.sources.files import UnreadableFilesError, list_files, read_parts, store_records
+from chunkmill.sources.splitting import BLANK_LINES, CSV_CELL, CSV_RECORD, Csv
 
 log = logging.getLogger(__name__)
 
@@ -45,13 +42,9 @@ _VALID_UTF16 = (
     r"(?s)\A(?:\xff\xfe(?:.[^\xd8-\xdf]|.[\xd8-\xdb].[\xdc-\xdf])*+"
     r"|\xfe\xff(?:[^\xd8-\xdf].|[\xd8-\xdb].[\xdc-\xdf].)*+)\z"
 )
-# A quote is special only at the start of a cell.
-_CELL = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r\n]*+'
-_RECORD = rf"{_CELL}(?:,{_CELL})*+[\r\n]"
-_BLANK_LINES = r"(?:[ \t]*+[\r\n])*+"
 # A record that ends inside quotes takes the rest of the file and is captured as ''.
-_NEXT_RECORD = rf"\G(?:\A\x{{FEFF}})?+{_BLANK_LINES}(?:({_RECORD})|(?s:.+))"
-_NEXT_CELL = rf"\G({_CELL})[,\r\n]"
+_NEXT_RECORD = rf"\G(?:\A\x{{FEFF}})?+{BLANK_LINES}(?:({CSV_RECORD})|(?s:.+))"
+_NEXT_CELL = rf"\G({CSV_CELL})[,\r\n]"
 # Text up to a doubled quote, of which one is kept, or up to the closing quote and all after it.
 _QUOTED_STRETCH = r'(?s)\G(?:\A")?+([^"]*)"(?:(")|(.*))'
 
@@ -99,7 +92,7 @@ def parse_files(
     A CSV or lookup record has the given fields and the lookup's columns, matched by header name. Any other
     file is one record with only ``file_text``.
     """
-    parts = read_parts(routed.where(F.col("route") != "ignored"), split_csv, examine_csv)
+    parts = read_parts(routed.where(F.col("route") != "ignored"), {"csv": Csv()})
     decoded = _decode(parts.withColumn("is_table", F.col("route").isin("csv", "lookup")), readers)
     split = _split_into_cells(decoded, content_fields)
     named = _name_cells(split, list(dict.fromkeys([*content_fields, *metadata_fields, *LOOKUP_FIELDS])))
@@ -185,41 +178,6 @@ def _gravest(status: Column) -> Column:
     return F.min_by(status, F.array_position(F.lit(list(STATUSES)), status))
 
 
-def split_csv(path: str, start: bytes) -> tuple[bytes, bytes] | None:
-    """Cut a large CSV file after a record, and repeat its header for what follows."""
-    if not path.lower().endswith(".csv"):
-        return None
-    units, width, mark = start, 1, 3 * start.startswith(codecs.BOM_UTF8)
-    if unit_type := {codecs.BOM_UTF16_LE: "<u2", codecs.BOM_UTF16_BE: ">u2"}.get(start[:2]):
-        # Only ASCII characters delimit records, so one byte can stand for each 16-bit unit.
-        units = np.frombuffer(start, unit_type, len(start) // 2).clip(max=255).astype(np.uint8).tobytes()
-        width, mark = 2, 1
-    found = re.compile(f"({_BLANK_LINES}{_RECORD})(?:{_RECORD})++".encode()).match(units, mark)
-    if not found:
-        return None
-    header_end, end = found.end(1) * width, found.end() * width
-    return start[:end], start[:header_end] + start[end:]
-
-
-def examine_csv(path: str, blocks: Iterator[bytes]) -> bytes | None:
-    """A few bytes that fail as this CSV file does, if it cannot be decoded or ends inside quotes.
-
-    From block to block, only a short cell in the same state as the unfinished one is carried over.
-    """
-    if not path.lower().endswith(".csv"):
-        return None
-    first = next(blocks, b"")
-    encoding = "utf-16" if first[:2] in (codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE) else "utf-8-sig"
-    last_cell = re.compile(rf'(?s)(?:{_CELL}[,\r\n])*+(?:(")(?:[^"]++|"")*+)?(.{{0,2}})')
-    carried = ""
-    try:
-        for text in codecs.iterdecode(chain([first], blocks), encoding):
-            carried = "".join(last_cell.match(carried + text).groups(""))
-    except UnicodeError:
-        return b"\xff"
-    return carried.encode(encoding) if carried == '"' else None
-
-
 def read_records(
     routed: DataFrame,
     report_dir: str,

@@ -2,17 +2,20 @@
 
 Spark's file sources pass over empty files and names that start with an underscore or a dot. In a corpus
 those are documents like any other, and leaving one out would shift every later chunk id. So folders are
-listed and read in tasks, through Arrow's file systems. A large file is read in parts, each a valid file
-of its format, so that it is parsed by many tasks and never held in memory whole.
+listed and read in tasks, through Arrow's file systems. A large file is read as byte ranges, each made a valid
+file of its format, so that many tasks read and parse it and its bytes are neither shuffled nor held whole.
 """
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import re
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
+from functools import cache, partial
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -22,19 +25,18 @@ from pyspark.sql import functions as F
 
 from chunkmill.cluster import ensure_checkpoint_dir, join_skewed, new_folder, spread
 from chunkmill.schema import FILES
+from chunkmill.sources.paths import escape_glob, glob_paths, qualified
+from chunkmill.sources.splitting import Part, Splitter
 
 PART_SIZE_SETTING = "spark.chunkmill.filePartBytes"
 DEFAULT_PART_BYTES = 32 << 20
 # Opening a file takes about as long as reading this much of it.
 _OPEN_COST_BYTES = 64 << 10
 _ENTRIES = "path string, modified_at timestamp, n_bytes long, is_folder boolean"
-
-# Given a file's path and first bytes, a splitter returns a valid file made of the whole records among
-# them, and the beginning of another valid file that the bytes still unread continue; or None.
-Splitter = Callable[[str, bytes], tuple[bytes, bytes] | None]
-# Given a file's path and all its blocks, which it must not keep, an examiner returns a few bytes that are
-# refused for the same reason as the file, or None if the file may be sound.
-Examiner = Callable[[str, Iterator[bytes]], bytes | None]
+_ENTRIES_PER_PAGE = 10_000
+_FILE, _FILE_TYPES = ["root", "path", "n_bytes"], "root string, path string, n_bytes long"
+_PART = pa.struct({"start": pa.int64(), "end": pa.int64(), "head": pa.binary(), "tail": pa.binary()})
+_PART_TYPE = "struct<start: long, end: long, head: binary, tail: binary>"
 
 
 class UnreadableFilesError(RuntimeError):
@@ -71,7 +73,7 @@ def stream_files(spark: SparkSession, location: str, arrivals_dir: str, files_pe
     Spark's file stream would miss some names in a folder, and files that were saved again. So the new
     entries of its listing are appended to a table in ``arrivals_dir``, and that table is streamed.
     """
-    parent, _, name = _escape_glob(qualified(spark, location)).rpartition("/")
+    parent, _, name = escape_glob(qualified(spark, location)).rpartition("/")
     if name.endswith(".parquet"):
         reader = spark.readStream.schema(FILES).option("maxFilesPerTrigger", files_per_trigger)
         return reader.parquet(f"{parent}/{{{name}}}")
@@ -83,32 +85,39 @@ def stream_files(spark: SparkSession, location: str, arrivals_dir: str, files_pe
         increments = arrived.repartition(n_increments).write.option("maxRecordsPerFile", files_per_trigger)
         increments.parquet(arrivals_dir, mode="append")
     reader = spark.readStream.schema(listed.schema).option("maxFilesPerTrigger", 1)
-    return reader.parquet(f"{_escape_glob(arrivals_dir)}/*.parquet")
+    return reader.parquet(f"{escape_glob(arrivals_dir)}/*.parquet")
 
 
-def read_parts(files: DataFrame, split: Splitter, examine: Examiner | None = None) -> DataFrame:
+def read_parts(files: DataFrame, splitters: Mapping[str, Splitter]) -> DataFrame:
     """Add ``part_no`` and ``body`` to listed files. Filter them first: only the rest is opened.
 
-    A body in a table stays one part. A cell holds at most 2 GB, which is about what a few scan tasks read.
-    A file that has vanished since it was listed gets a null body; any other error fails the task, to be retried.
+    A large file whose extension has a splitter comes in parts, which different tasks read. A body in a table
+    stays one part; a cell holds at most 2 GB, which is about what a few scan tasks read. A file that has vanished
+    since it was listed gets a null body, as does a large one of another size. Any other error fails the task.
     """
     if "body" in files.columns:
         return spread(files, "path").withColumn("part_no", F.lit(0))
 
     spark = files.sparkSession
     part_bytes = int(spark.conf.get(PART_SIZE_SETTING, str(DEFAULT_PART_BYTES)))
-    schema = files.withColumns({"part_no": F.lit(0), "body": F.lit(None).cast("binary")}).schema
-    read = partial(_read_files, split, examine, part_bytes)
-    cost, largest = files.agg(F.sum(F.col("n_bytes") + _OPEN_COST_BYTES), F.max("n_bytes")).first()
+    is_large = (F.col("n_bytes") > 2 * part_bytes) & F.lower(F.substring_index("path", ".", -1)).isin(list(splitters))
+    cost, has_large = files.agg(F.sum(F.col("n_bytes") + _OPEN_COST_BYTES), F.max(is_large)).first()
     n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil((cost or 0) / (4 * DEFAULT_PART_BYTES)))
 
-    # Most files are parsed by the task that reads them. Only the parts of very large ones are shuffled.
-    is_large = F.col("n_bytes") > 4 * part_bytes
-    parts = files.where(~is_large).repartition(n_tasks, "path").mapInArrow(read, schema)
-    if (largest or 0) <= 4 * part_bytes:
-        return parts
-    of_large_files = files.where(is_large).repartition(n_tasks, "path").mapInArrow(read, schema)
-    return parts.union(of_large_files.repartition(n_tasks, "path", "part_no"))
+    parts = files.withColumns({"part_no": F.lit(0), "part": F.lit(None).cast(_PART_TYPE)})
+    if has_large:
+        # What is shuffled is a few numbers per range, and what one task composes is those of one file.
+        starts = F.sequence(F.lit(0), F.col("n_bytes") - 1, F.lit(part_bytes))
+        ranges = files.where(is_large).select(*_FILE).distinct().withColumn("start", F.explode(starts))
+        cut = (
+            ranges.repartition(n_tasks, "path", "start")
+            .mapInArrow(partial(_summarize_ranges, splitters, part_bytes), f"{_FILE_TYPES}, start long, summary string")
+            .groupBy(*_FILE)
+            .applyInArrow(lambda own: _cut_file(splitters, own), f"{_FILE_TYPES}, part_no int, part {_PART_TYPE}")
+        )
+        parts = parts.where(~is_large).unionByName(files.where(is_large).join(cut.checkpoint().hint("merge"), _FILE))
+    schema = parts.drop("part").withColumn("body", F.lit(None).cast("binary")).schema
+    return parts.repartition(n_tasks, "path", "part_no").mapInArrow(_read_parts, schema)
 
 
 def store_records(
@@ -149,39 +158,9 @@ def store_records(
     return rows.drop("part_no", "_refused", "_start", "_file_refused")
 
 
-def glob_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths in a folder that match a pattern, such as Spark's markers; none if the folder is missing."""
-    system, path = _hadoop_file_system(spark, f"{_escape_glob(folder)}/{pattern}")
-    return [status.getPath().toString() for status in system.globStatus(path) or ()]
-
-
-def paths_at(spark: SparkSession, location: str) -> list[str]:
-    """The entries of a folder, or the location itself if it is a file; none if there is nothing."""
-    system, path = _hadoop_file_system(spark, location)
-    return [status.getPath().toString() for status in system.listStatus(path)] if system.exists(path) else []
-
-
-def folder_bytes(spark: SparkSession, folder: str) -> int:
-    system, path = _hadoop_file_system(spark, folder)
-    return system.getContentSummary(path).getLength()
-
-
-def _escape_glob(path: str) -> str:
-    return re.sub(r"[\\*?,\[\]{}]", r"\\\g<0>", path)
-
-
-def _hadoop_file_system(spark: SparkSession, location: str) -> tuple[Any, Any]:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
-def qualified(spark: SparkSession, location: str) -> str:
-    """The location with the scheme that Spark would assume for it."""
-    system, path = _hadoop_file_system(spark, location)
-    return system.makeQualified(path).toString()
-
-
-def _arrow_file_system(full_name: str) -> tuple[fs.FileSystem, str]:
+@cache
+def arrow_file_system(full_name: str) -> tuple[fs.FileSystem, str]:
+    """How a task reaches a location that the driver has made ``qualified``."""
     if full_name.startswith("file:"):
         return fs.LocalFileSystem(), os.path.normpath(full_name.removeprefix("file:"))
     scheme, authority, path = re.fullmatch(r"(\w+)://([^/]*)(.*)", full_name).groups()
@@ -192,7 +171,7 @@ def _arrow_file_system(full_name: str) -> tuple[fs.FileSystem, str]:
 def _find(spark: SparkSession, location: str) -> tuple[str, fs.FileInfo]:
     """The folder to which paths are relative, and what lies at the location."""
     full_name = qualified(spark, location)
-    system, path = _arrow_file_system(full_name)
+    system, path = arrow_file_system(full_name)
     found = system.get_file_info(path)
     if found.type == fs.FileType.NotFound:
         raise FileNotFoundError(f"there is nothing at {location}")
@@ -210,58 +189,69 @@ def _entries(found: list[fs.FileInfo], prefix_length: int) -> pa.Table:
     )
 
 
+def _folder_entries(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """A mounted folder is listed a page at a time. For other stores, Arrow offers only the whole listing."""
+    if not isinstance(system, fs.LocalFileSystem):
+        yield from system.get_file_info(fs.FileSelector(folder))
+        return
+    with os.scandir(folder) as entries:
+        while page := [entry.path for entry in islice(entries, _ENTRIES_PER_PAGE)]:
+            yield from system.get_file_info(page)
+
+
 def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, top = _arrow_file_system(root)
+    system, top = arrow_file_system(root)
     for batch in batches:
         for folder in batch["path"].to_pylist():
-            found = system.get_file_info(fs.FileSelector(f"{top}/{folder}".rstrip("/")))
-            usable = [entry for entry in found if entry.type in (fs.FileType.File, fs.FileType.Directory)]
-            yield from _entries(usable, len(top) + 1).to_batches()
+            found = _folder_entries(system, f"{top}/{folder}".rstrip("/"))
+            usable = (entry for entry in found if entry.type in (fs.FileType.File, fs.FileType.Directory))
+            while page := list(islice(usable, _ENTRIES_PER_PAGE)):
+                yield from _entries(page, len(top) + 1).to_batches()
+
+
+def _with_file(listed: dict, function: Callable[[pa.NativeFile], Any], is_in_parts: bool = True) -> Any:
+    """Apply a function to a listed file. The result is None if that is gone, or if its ranges no longer hold."""
+    system, top = arrow_file_system(listed["root"])
+    with suppress(FileNotFoundError), system.open_input_file(f"{top}/{listed['path']}") as file:
+        if not is_in_parts or file.size() == listed["n_bytes"]:
+            return function(file)
+    return None
 
 
-def _read_files(
-    split: Splitter, examine: Examiner | None, part_bytes: int, batches: Iterator[pa.RecordBatch]
+def _splitter_of(listed: dict, splitters: Mapping[str, Splitter]) -> Splitter:
+    return splitters[listed["path"].rpartition(".")[2].lower()]
+
+
+def _summarize_ranges(
+    splitters: Mapping[str, Splitter], part_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def read_blocks(system: fs.FileSystem, path: str) -> Iterator[bytes]:
-        with system.open_input_stream(path, compression=None) as stream:
-            yield from iter(partial(stream.read, part_bytes), b"")
+    def summarize(listed: dict) -> str | None:
+        bounds = listed["start"], min(listed["start"] + part_bytes, listed["n_bytes"])
+        return _with_file(listed, lambda file: json.dumps(_splitter_of(listed, splitters).summarize(file, *bounds)))
 
     for batch in batches:
-        systems = {root: _arrow_file_system(root) for root in batch["root"].unique().to_pylist()}
-        for row, (root, path) in enumerate(zip(batch["root"].to_pylist(), batch["path"].to_pylist())):
-            system, top = systems[root]
-            bodies = cut_into_parts(path, partial(read_blocks, system, f"{top}/{path}"), split, examine)
-            for part_no, body in enumerate(bodies):
-                part = batch.slice(row, 1).append_column("part_no", pa.array([part_no], pa.int32()))
-                yield part.append_column("body", pa.array([body], pa.binary()))
+        yield batch.append_column("summary", pa.array(map(summarize, batch.to_pylist()), pa.string()))
 
 
-def cut_into_parts(
-    path: str, read_blocks: Callable[[], Iterator[bytes]], split: Splitter, examine: Examiner | None = None
-) -> Iterator[bytes | None]:
-    """A file as valid files of about a block each, or a single None if it is gone.
+def _cut_file(splitters: Mapping[str, Splitter], ranges: pa.Table) -> pa.Table:
+    listed, summaries = ranges.slice(0, 1).to_pylist()[0], ranges.sort_by("start")["summary"].to_pylist()
+    splitter, parts = _splitter_of(listed, splitters), None
+    if None not in summaries:
+        parts = _with_file(listed, lambda file: splitter.cut(file, list(map(json.loads, summaries))))
+    # A file that is gone keeps one part, under which it is reported.
+    parts = parts or [Part(0, listed["n_bytes"])]
+    rows = ranges.drop_columns(["start", "summary"]).take([0] * len(parts))
+    numbered = rows.append_column("part_no", pa.array(range(len(parts)), pa.int32()))
+    return numbered.append_column("part", pa.array([part._asdict() for part in parts], _PART))
 
-    A record that outgrows a block may be large, or may never end. The file is examined before more is held.
-    """
-    blocks = read_blocks()
-    try:
-        pending = bytearray(next(blocks, b""))
-    except FileNotFoundError:
-        yield None
-        return
 
-    n_searched = 0
-    for block in blocks:
-        # Searching again only after the bytes have doubled keeps the time linear in a record's size.
-        if len(pending) >= 2 * n_searched:
-            n_searched = len(pending)
-            if halves := split(path, bytes(pending)):
-                yield halves[0]
-                pending, n_searched = bytearray(halves[1]), 0
-            elif examine:
-                if stand_in := examine(path, read_blocks()):
-                    yield stand_in
-                    return
-                examine = None
-        pending += block
-    yield bytes(pending)
+def _read_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(part: dict | None, file: pa.NativeFile) -> bytes:
+        if part is None:
+            return file.read()
+        return part["head"] + file.read_at(part["end"] - part["start"], part["start"]) + part["tail"]
+
+    for batch in batches:
+        for row, listed in enumerate(batch.select([*_FILE, "part"]).to_pylist()):
+            body = _with_file(listed, partial(read, listed["part"]), is_in_parts=listed["part"] is not None)
+            yield batch.slice(row, 1).drop_columns("part").append_column("body", pa.array([body], pa.binary()))

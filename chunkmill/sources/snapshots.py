@@ -26,7 +26,9 @@ from chunkmill.functions.chunks import ACCEPTED, verdict
 from chunkmill.functions.json_text import Members, WholeNumber, read_json
 from chunkmill.functions.vectors import l1_norm
 from chunkmill.schema import FILES, INDEX, TEXT_FIELDS
-from chunkmill.sources.files import UnreadableFilesError, glob_paths, list_files, paths_at, read_parts, store_records
+from chunkmill.sources.files import UnreadableFilesError, list_files, read_parts, store_records
+from chunkmill.sources.paths import glob_paths, paths_at
+from chunkmill.sources.splitting import JsonArray, JsonLines
 
 log = logging.getLogger(__name__)
 
@@ -37,10 +39,6 @@ RECORD_ORDER = ("modified_at", "path", "record_no")
 
 # A reader takes an array whole, so array files are kept to about this size.
 _ARRAY_FILE_BYTES = 24 << 20
-# A JSON string, or a bracket outside strings; a closing one with the comma after it if an object follows.
-_STRING_OR_BRACKET = re.compile(
-    rb'(?s)"(?:[^"\\]++|\\.)*+"?|(?P<opening>[\[{])|(?P<closing>[\]}])(?P<comma>\s*+,(?=\s*+\{))?'
-)
 _LINE = r"\G[ \t\r\n]*+([^\r\n]+)"
 # What Spark's parser can make of an object, an array or a decimal that stands in a text field.
 _MAYBE_REWRITTEN = r'''(?s)\A(?:\{.*\}|\[.*\]|"-?Infinity"|-?0|-?[0-9]+\.[0-9E-]+)\z'''
@@ -165,7 +163,7 @@ def parse_snapshots(files: DataFrame, schema: StructType = INDEX) -> DataFrame:
     """
     path, text, seal = F.col("path"), F.col("text"), F.col("seal")
     is_array = F.col("layout") == JSON
-    parts = read_parts(files.where(_has_layout(None)), _split_snapshot).withColumns(
+    parts = read_parts(files.where(_has_layout(None)), {JSON: JsonArray(), JSONL: JsonLines()}).withColumns(
         {
             "layout": F.substring_index(path, ".", -1),
             "text": F.try_validate_utf8(F.col("body").cast("string")),
@@ -246,19 +244,6 @@ def _exact_records(text: str | None, layout: str, fields: list[str]) -> list[dic
     return [{name: field_of(record, name, source) for name in fields} for record, source in zip(values, sources)]
 
 
-def _split_snapshot(path: str, start: bytes) -> tuple[bytes, bytes] | None:
-    """Cut a large snapshot between two records."""
-    if path.endswith(f".{JSONL}"):
-        end = max(start.rfind(b"\n"), start.rfind(b"\r"))
-        return (start[:end], start[end:]) if end > 0 else None
-    depth, comma = 0, 0
-    for token in _STRING_OR_BRACKET.finditer(start):
-        depth += bool(token["opening"]) - bool(token["closing"])
-        if depth == 1 and token["comma"]:
-            comma = token.end() - 1
-    return (start[:comma] + b"]", b"[" + start[comma + 1 :]) if comma else None
-
-
 def read_snapshot_records(
     files: DataFrame, layout: str | None, report_dir: str, schema: StructType = INDEX, strict: bool = False
 ) -> DataFrame:
