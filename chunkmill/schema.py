@@ -31,7 +31,7 @@ def index_field(
 ) -> StructField:
     """A text field of the index, or a vector field if it has ``dimensions``.
 
-    The attributes are column metadata, so Parquet stores them with the index itself.
+    The attributes are column metadata, which is stored with every version of the index.
     """
     attributes = dict(is_key=is_key, filterable=filterable, searchable=searchable, retrievable=retrievable)
     if dimensions is None:
@@ -54,12 +54,17 @@ INDEX = StructType(
 TEXT_FIELDS = tuple(field.name for field in INDEX if field.dataType == StringType())
 
 
-def with_width(index: StructType, dimensions: int) -> StructType:
-    """An index's fields, for vectors of another width."""
+def with_width(index: StructType, dimensions: int, model: str | None = None) -> StructType:
+    """An index's fields, for vectors of another width, and bound to the ``model`` that makes them if it is known."""
     vector = index_field("embedding", searchable=True, retrievable=False, dimensions=dimensions)
+    vector.metadata |= {"model": model} if model else {}
     return StructType([vector if field.name == vector.name else field for field in index])
 
 
+def model_of(index: StructType) -> str | None:
+    return index["embedding"].metadata.get("model")
+
+
 def width_of(index: StructType) -> int:
     """The width that an index declares for its vectors. Rows without a definition have the standard one."""
     return index["embedding"].metadata.get("dimensions", EMBEDDING_DIMENSIONS)

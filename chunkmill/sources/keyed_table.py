@@ -1,51 +1,53 @@
 """A Parquet table that can be replaced or upserted by key while others read it.
 
-Plain Parquet has no MERGE, and rewriting a whole index for each small load would cost as much as
-building it. So every write goes to a new folder, named after the first and last load that it covers::
+Each load is divided by a hash of the key into as many partitions as its bytes need, so no task grows with the
+table. A version is a list of partitions, and reading it is a plain scan of those::
 
-    index/000000-000004/        all rows as of load 4; a full table starts at 0
-    index/000005-000005/        the rows upserted or deleted by load 5
-    index/000000-000009-200/    all rows as of load 9, in 200 of Spark's buckets by key
+    index/versions/7.json                 the partitions, schema and notes of version 7
+    index/load-9f2c/part=64-5-9f2c/       the keys of load 9f2c whose hash is 5 modulo 64
 
-A folder counts once Spark has marked it with ``_SUCCESS``, so a failed write leaves the table as it was.
-A key's rows are those of the newest folder that holds the key. Reading never shuffles a large table: the
-upserted keys are broadcast while they are few, and the table is rewritten in buckets when they outgrow that.
-One writer at a time is assumed, and no folder is ever removed.
+An upsert adds its own partitions, and rewrites only those that hold one of its keys. A write counts once its
+version is listed, so a failed one leaves the table as it was. No folder is ever removed.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Sequence
-from functools import cached_property, reduce
-from typing import NamedTuple
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
+from functools import cached_property
+from itertools import count
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from chunkmill.cluster import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES, Measured, measure
-from chunkmill.schema import INDEX
-from chunkmill.sources.files import folder_bytes, glob_paths
+from chunkmill.cluster import measure
+from chunkmill.sources.paths import bytes_per_folder, create_text, escape_glob, exists, glob_paths, read_text
 
-# The table is rewritten only once its upserts are large, both by themselves and as a share of it. Until
-# then those of like size are merged with each other when they become many, so that reads stay cheap.
-MIN_REWRITE_BYTES = 1 << 30
-REWRITE_SHARE = 0.25
-MAX_PENDING_UPSERTS = 16
+PARTITION_SIZE_SETTING = "spark.chunkmill.partitionBytes"
+DEFAULT_PARTITION_BYTES = 256 << 20
+# Partitions of under a quarter of that size are merged when they become more than this.
+MAX_SMALL_PARTITIONS = 16
 
-_DELETED = StructField("_deleted", BooleanType())
+# Sees the rows of a version before it goes live. It refuses them by raising, and may return notes to keep with them.
+Approval = Callable[[DataFrame], dict[str, Any] | None]
 
 
-class Load(NamedTuple):
+class Partition(NamedTuple):
     folder: str
-    first: int
-    last: int
-    n_buckets: int = 0
+    n_bytes: int
+
+    @property
+    def name(self) -> str:
+        """The modulus, the remainder and the first load. It stays the same when the partition is rewritten."""
+        return self.folder.partition("=")[2]
 
 
 class KeyedTable:
-    """The table under ``path``. Its ``key`` column is never null; a key may have several rows.
+    """The table under ``path``, in which a ``key`` may have several rows. One writer at a time is assumed.
 
     Rows are written under ``schema``: other columns are left out and missing ones become null. Within each
     file they are ``sorted_by`` some columns, so that Parquet can skip pages for a filter on those.
@@ -54,160 +56,160 @@ class KeyedTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType | str, key: str = "id", sorted_by: Sequence[str] = ()
     ):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.key = key
-        self.sorted_by = sorted_by
+        self.spark, self.path, self.key, self.sorted_by = spark, path.rstrip("/"), key, sorted_by
+        self.declared = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
 
     @cached_property
     def schema(self) -> StructType:
         """The stored columns, then any that are newly declared. Older rows read those as null."""
-        loads = self._live_loads()
-        stored = self.spark.read.parquet(loads[-1].folder).drop(_DELETED.name).schema if loads else StructType()
+        stored = StructType.fromJson(self._manifest()["schema"])
         return StructType([*stored, *(field for field in self.declared if field.name not in stored.names)])
 
     def exists(self) -> bool:
-        return bool(self._live_loads())
+        return exists(self.spark, f"{self.path}/versions/1.json")
 
     def version(self) -> int:
-        """A number that grows with every finished write; 0 before the first."""
-        return max((load.last for load in self._live_loads()), default=0)
+        """The number of finished writes. It is found by bisection, since a stream leaves too many to list."""
+
+        def is_unwritten(version: int) -> bool:
+            return not exists(self.spark, f"{self.path}/versions/{version}.json")
+
+        bound = next(2**power for power in count() if is_unwritten(2**power))
+        return bisect_left(range(bound), True, bound // 2 + 1, key=is_unwritten) - 1
+
+    def notes(self, version: int | None = None) -> dict[str, Any]:
+        """What was noted with a version and those since the last replacement, and its unique ``stamp``."""
+        return self._manifest(version)["notes"]
+
+    def partitions(self, version: int | None = None) -> list[Partition]:
+        return [Partition(*entry) for entry in self._manifest(version)["partitions"]]
 
-    def read(self) -> DataFrame:
-        """The current rows; none if the table was never written. Later writes don't affect the result."""
-        loads = self._live_loads()
-        if len(loads) <= 1:
-            return self.spark.read.schema(self.schema).parquet(*(load.folder for load in loads))
-        return self._newest_rows(loads).where(F.col(_DELETED.name).isNull()).drop(_DELETED.name)
+    def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of a version, by default the current one. Given ``keys``, only partitions that can hold them."""
+        partitions = self.partitions(version)
+        return self._scan(partitions if keys is None else self._reached_by(keys, partitions))
 
-    def replace(self, rows: DataFrame) -> int:
+    def changes(self, earlier: int, later: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the partitions that only the earlier version has, and of those that only the later has."""
+        before, after = set(self.partitions(earlier)), set(self.partitions(later))
+        return self._scan(sorted(before - after)), self._scan(sorted(after - before))
+
+    def replace(self, rows: DataFrame, approve: Approval | None = None) -> int:
         """Make ``rows`` the whole table, with only the declared columns, and return their number."""
-        n_rows = self._write(rows, self.declared, first=0)
+        version = self.version()
+        added, n_rows = self._store(rows, self.declared)
+        self._publish(version, added, self.declared, {}, approve)
         self.schema = self.declared
         return n_rows
 
-    def upsert(self, rows: DataFrame, deleted: DataFrame | None = None) -> int:
-        """Put ``rows`` in place of all stored rows with the same keys, and drop the keys in ``deleted``.
-
-        Both happen in one step. Returns the number of rows and keys given.
-        """
-        if not self.exists():
-            return self.replace(rows)
-        with_marks = StructType([*self.schema, _DELETED])
-        if deleted is not None:
-            marks = deleted.select(self.key, F.lit(True).alias(_DELETED.name))
-            rows = rows.unionByName(marks, allowMissingColumns=True)
-        n_rows = self._write(rows, self.schema if deleted is None else with_marks)
-
-        base, *upserts = self._live_loads()
-        base_bytes, *sizes = (folder_bytes(self.spark, load.folder) for load in (base, *upserts))
-        is_large = base_bytes > int(self.spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        if is_large and not base.n_buckets and not self._upserted_keys(upserts).fits_broadcast:
-            self.compact(in_buckets=True)
-        elif sum(sizes) >= max(MIN_REWRITE_BYTES, REWRITE_SHARE * base_bytes):
-            self.compact()
-        elif len(upserts) > MAX_PENDING_UPSERTS:
-            # A load is merged again only once the newer ones outweigh it, so a row moves a logarithmic number of times.
-            oldest = next((n for n in range(len(sizes) - 1) if sizes[n] <= sum(sizes[n + 1 :])), len(sizes) - 2)
-            self._write(self._newest_rows(upserts[oldest:]), with_marks, first=upserts[oldest].first)
+    def append(self, rows: DataFrame, approve: Approval | None = None) -> int:
+        """Add rows without looking for their keys, and return their number."""
+        version = self.version()
+        added, n_rows = self._store(rows, self.schema)
+        self._publish(version, self._merged(self.partitions(version) + added), self.schema, self.notes(), approve)
+        return n_rows
+
+    def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, approve: Approval | None = None) -> int:
+        """In one step, put ``rows`` in place of all with the same keys, and drop the keys in ``deleted``."""
+        version = self.version()
+        partitions, (added, n_rows) = self.partitions(version), self._store(rows, self.schema)
+        if partitions and (added or deleted is not None):
+            keys = self._scan(added).select(self.key)
+            partitions = self._without(keys if deleted is None else keys.union(deleted.select(self.key)), partitions)
+        self._publish(version, self._merged(partitions + added), self.schema, self.notes(), approve)
         return n_rows
 
-    def compact(self, in_buckets: bool = False) -> None:
-        """Rewrite the table as one folder, so that reading it is a plain scan again. Buckets, once made, stay."""
-        loads = self._live_loads()
-        if len(loads) > 1:
-            settings = ("spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets")
-            n_buckets = min(int(self.spark.conf.get(name)) for name in settings)
-            self._write(self.read(), self.schema, 0, n_buckets if in_buckets or loads[0].n_buckets else 0)
+    def compact(self) -> None:
+        """Divide all rows afresh, so that each key is in reach of a single partition again."""
+        version = self.version()
+        self._publish(version, self._store(self.read(version), self.schema)[0], self.schema, self.notes(version))
 
     def unused_folders(self) -> list[str]:
-        """Superseded and unfinished folders, which may be removed once no job reads or writes them."""
-        live = self._live_loads()
-        return [load.folder for load in self._list_loads() if load not in live]
-
-    def _list_loads(self) -> list[Load]:
-        folders = glob_paths(self.spark, self.path, "[0-9]*-[0-9]*")
-        loads = (Load(folder, *map(int, folder.rpartition("/")[2].split("-"))) for folder in folders)
-        return sorted(loads, key=lambda load: load.last)
-
-    def _live_loads(self) -> list[Load]:
-        """The finished folders that no newer one covers, oldest first."""
-        live: list[Load] = []
-        for load in reversed(self._list_loads()):
-            if (not live or load.last < live[0].first) and glob_paths(self.spark, load.folder, "_SUCCESS"):
-                live.insert(0, load)
-        return live
-
-    def _upserted_keys(self, upserts: list[Load]) -> Measured:
-        reader = self.spark.read.schema(self.schema)
-        keys = (reader.parquet(load.folder).select(self.key, F.lit(load.last).alias("_load")) for load in upserts)
-        by_key = reduce(DataFrame.union, keys).groupBy(F.col(self.key).alias("_key"))
-        return measure(by_key.agg(F.max("_load").alias("_newest")))
-
-    def _newest_rows(self, loads: list[Load]) -> DataFrame:
-        """Each key's rows, or the mark of its deletion, from the last of two or more loads that has the key."""
-        oldest, *between, newest = loads
-        with_marks = StructType([*self.schema, _DELETED])
-        reader = self.spark.read.schema(with_marks)
-        upserted, _, fits_broadcast = self._upserted_keys(loads[1:])
-        upserted = upserted.hint("broadcast" if fits_broadcast else "shuffle_hash")
-        is_upserted = F.col(self.key) == F.col("_key")
-
-        use_buckets = oldest.n_buckets and not fits_broadcast
-        oldest_rows = self._read_buckets(oldest).to(with_marks) if use_buckets else reader.parquet(oldest.folder)
-        rows = oldest_rows.join(upserted, is_upserted, "left_anti").union(reader.parquet(newest.folder))
-        if not between:
-            return rows
-        numbered = (reader.parquet(load.folder).withColumn("_load", F.lit(load.last)) for load in between)
-        is_superseded = is_upserted & (F.col("_load") < F.col("_newest"))
-        return rows.union(reduce(DataFrame.union, numbered).join(upserted, is_superseded, "left_anti").drop("_load"))
-
-    def _read_buckets(self, load: Load) -> DataFrame:
-        """Spark knows of buckets only through its catalog, so the folder is an external table while it is planned."""
-        name = f"chunkmill_{uuid.uuid4().hex}"
-        self.spark.sql(
-            f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet "
-            f"CLUSTERED BY (`{self.key}`) INTO {load.n_buckets} BUCKETS LOCATION {{folder}}",
-            folder=load.folder,
-        )
-        try:
-            return self.spark.table(name)
-        finally:
-            self.spark.sql(f"DROP TABLE {name}")
-
-    def _write(self, rows: DataFrame, schema: StructType, first: int | None = None, n_buckets: int = 0) -> int:
-        last = max((load.last for load in self._list_loads()), default=0) + 1
-        folder = f"{self.path}/{last if first is None else first:06d}-{last:06d}"
-        if n_buckets:
-            rows = rows.repartition(n_buckets, self.key)
-        elif self.sorted_by:
-            rows = rows.sortWithinPartitions(*self.sorted_by)
-
-        # Column metadata reaches the files only on an alias; on a plain column the optimizer may drop it.
-        described = rows.to(schema).select(*(F.col(f.name).alias(f.name, metadata=f.metadata) for f in schema))
-        written = Observation()
-        writer = described.observe(written, F.count("*").alias("n_rows")).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        if n_buckets:
-            name = f"chunkmill_{uuid.uuid4().hex}"
-            writer = writer.bucketBy(n_buckets, self.key).sortBy(*(self.sorted_by or [self.key]))
-            writer.saveAsTable(name, format="parquet", path=f"{folder}-{n_buckets}")
-            # The table is external, so its files stay.
-            self.spark.sql(f"DROP TABLE {name}")
-        else:
-            writer.parquet(folder)
-        return written.get["n_rows"]
-
-
-def index_to_search(spark: SparkSession, data_dir: str, index_dir: str | None) -> DataFrame:
-    """The index that an ingest stored in ``index_dir``, with its own definition, or else ``index_chunks``.
-
-    A location without an index is refused, since searching it would silently find nothing.
-    """
-    if index_dir is None:
-        return spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
-    index = KeyedTable(spark, index_dir, INDEX)
-    if not index.exists():
-        raise FileNotFoundError(f"there is no index at {index_dir}")
-    return index.read()
+        """Superseded and unfinished partitions, which may be removed once no job reads or writes them."""
+        live = {partition.folder for partition in self.partitions()}
+        folders = glob_paths(self.spark, self.path, "load-*/part=*")
+        return [folder for folder in folders if "/".join(folder.split("/")[-2:]) not in live]
+
+    def _manifest(self, version: int | None = None) -> dict[str, Any]:
+        if version := self.version() if version is None else version:
+            return json.loads(read_text(self.spark, f"{self.path}/versions/{version}.json"))
+        return {"partitions": [], "schema": StructType().jsonValue(), "notes": {}}
+
+    def _publish(
+        self, after: int, partitions: list[Partition], schema: StructType, notes: dict, approve: Approval | None = None
+    ) -> None:
+        notes = notes | (approve and approve(self._scan(partitions, schema)) or {}) | {"stamp": uuid.uuid4().hex}
+        manifest = {"partitions": partitions, "schema": schema.jsonValue(), "notes": notes}
+        create_text(self.spark, f"{self.path}/versions/{after + 1}.json", json.dumps(manifest))
+
+    def _scan(self, partitions: list[Partition], schema: StructType | None = None) -> DataFrame:
+        folders = (escape_glob(f"{self.path}/{partition.folder}") for partition in partitions)
+        return self.spark.read.schema(schema or self.schema).parquet(*folders)
+
+    def _partition_bytes(self) -> int:
+        return int(self.spark.conf.get(PARTITION_SIZE_SETTING, str(DEFAULT_PARTITION_BYTES)))
+
+    def _listed(self, load: str) -> list[Partition]:
+        sizes = bytes_per_folder(self.spark, f"{self.path}/load-{load}", "part=*/*.parquet")
+        return [Partition(f"load-{load}/{name}", n_bytes) for name, n_bytes in sorted(sizes.items())]
+
+    def _store(self, rows: DataFrame, schema: StructType) -> tuple[list[Partition], int]:
+        """Evaluate rows once, without a shuffle. Only if their files outgrow a partition are they then divided."""
+        load, written = uuid.uuid4().hex, Observation()
+        rows = (rows.sortWithinPartitions(*self.sorted_by) if self.sorted_by else rows).to(schema)
+        rows.observe(written, F.count("*").alias("n_rows")).write.parquet(f"{self.path}/load-{load}/part=1-0-{load}")
+        partitions = self._listed(load) if written.get["n_rows"] else []
+        if partitions and (modulus := 1 << (partitions[0].n_bytes // self._partition_bytes()).bit_length()) > 1:
+            name = F.format_string(f"{modulus}-%d-{load}", F.pmod(F.xxhash64(self.key), F.lit(modulus)))
+            # Rebalancing shares the partition of a hot key among several tasks.
+            divided = self._scan(partitions, schema).withColumn("_part", name).hint("rebalance", modulus, "_part")
+            partitions = self._write_partitions(divided)
+        return partitions, written.get["n_rows"]
+
+    def _write_partitions(self, rows: DataFrame) -> list[Partition]:
+        load = uuid.uuid4().hex
+        ordered = rows.sortWithinPartitions("_part", *self.sorted_by).withColumnRenamed("_part", "part")
+        ordered.write.partitionBy("part").parquet(f"{self.path}/load-{load}")
+        return self._listed(load)
+
+    def _reached_by(self, keys: DataFrame, partitions: list[Partition]) -> list[Partition]:
+        """The driver learns only which remainders occur, and those are about as many as the partitions."""
+        moduli = sorted({int(partition.name.partition("-")[0]) for partition in partitions})
+        if moduli in ([], [1]):
+            return partitions
+        hashes = keys.select(F.xxhash64(F.col(self.key).cast(self.schema[self.key].dataType)).alias("hash"))
+        classes = F.array(*(F.format_string(f"{modulus}-%d", F.pmod("hash", F.lit(modulus))) for modulus in moduli))
+        reached = {name for (name,) in hashes.select(F.explode(classes)).distinct().collect()}
+        return [partition for partition in partitions if partition.name.rpartition("-")[0] in reached]
+
+    def _without(self, keys: DataFrame, partitions: list[Partition]) -> list[Partition]:
+        """Read the key column of the partitions in reach, and rewrite those that really hold one of the keys."""
+        keys, _, fits_broadcast = measure(keys.distinct())
+
+        def joined(some: list[Partition], how: str) -> DataFrame:
+            rows = self._scan(some).withColumn("_part", F.regexp_extract("_metadata.file_path", "=([^/=]+)/[^/]+$", 1))
+            if fits_broadcast:
+                return rows.join(F.broadcast(keys), self.key, how)
+            n_tasks = max(len(some), self.spark.sparkContext.defaultParallelism)
+            rows, others = (side.repartition(n_tasks, self.key) for side in (rows, keys))
+            return rows.join(others.hint("merge"), self.key, how)
+
+        if not (in_reach := self._reached_by(keys, partitions)):
+            return partitions
+        names = {name for (name,) in joined(in_reach, "left_semi").select("_part").distinct().collect()}
+        if not (touched := [partition for partition in in_reach if partition.name in names]):
+            return partitions
+        survivors = joined(touched, "left_anti")
+        survivors = survivors if fits_broadcast else survivors.hint("rebalance", len(touched), "_part")
+        return [each for each in partitions if each.name not in names] + self._write_partitions(survivors)
+
+    def _merged(self, partitions: list[Partition]) -> list[Partition]:
+        """A partition is merged again only once the smaller ones outweigh it, so a row moves few times."""
+        limit = self._partition_bytes() // 4
+        small = sorted((each for each in partitions if each.n_bytes < limit), key=lambda each: -each.n_bytes)
+        if len(small) <= MAX_SMALL_PARTITIONS:
+            return partitions
+        sizes = [each.n_bytes for each in small]
+        first = next((n for n in range(len(sizes) - 2) if sizes[n] <= sum(sizes[n + 1 :])), len(sizes) - 2)
+        merged, _ = self._store(self._scan(small[first:]), self.schema)
+        return sorted(set(partitions).difference(small[first:])) + merged

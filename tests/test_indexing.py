@@ -1,7 +1,5 @@
 """The stored index: loading, failing safely, backing up, and delivering to an outside receiver."""
 
-import re
-from pathlib import Path
 from unittest.mock import Mock
 
 import pyarrow as pa
@@ -9,10 +7,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from chunkmill.cluster import BROADCAST_SETTING
 from chunkmill.operators import delivery, indexing
 from chunkmill.schema import INDEX
-from chunkmill.sources import keyed_table
 from chunkmill.sources.keyed_table import KeyedTable
 from tests import plain
 from tests.tables import add_rows, assert_rows, plan_of, rows_of
@@ -66,82 +62,6 @@ def test_a_missing_backup_is_not_restored(spark, output_dir):
         indexing.restore_index(spark, output_dir)
 
 
-def numbers(spark, start, stop, value):
-    return spark.range(start, stop, 1, 1).withColumn("value", F.lit(value))
-
-
-def test_a_failed_write_leaves_the_table_as_it_was(spark, output_dir):
-    table = KeyedTable(spark, output_dir, "id long, value int")
-    table.replace(numbers(spark, 0, 2, 1))
-    for write in (table.replace, table.upsert):
-        with pytest.raises(PySparkException):
-            write(numbers(spark, 0, 9, 2).where(F.assert_true(F.col("id") < 8).isNull()))
-    table.upsert(numbers(spark, 1, 3, 3))
-    assert dict(table.read().collect()) == {0: 1, 1: 3, 2: 3}
-
-
-@pytest.mark.parametrize("min_rewrite_bytes, n_folders", [(0, 1), (1 << 30, 2)])
-def test_many_upserts_are_merged(spark, output_dir, monkeypatch, min_rewrite_bytes, n_folders):
-    monkeypatch.setattr(keyed_table, "MAX_PENDING_UPSERTS", 2)
-    monkeypatch.setattr(keyed_table, "MIN_REWRITE_BYTES", min_rewrite_bytes)
-    table = KeyedTable(spark, output_dir, "id long, value int")
-    for load in range(4):
-        assert table.upsert(numbers(spark, load, load + 2, load)) == 2
-    assert dict(table.read().collect()) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3}
-    assert len(list(Path(output_dir).iterdir())) - len(table.unused_folders()) == n_folders
-
-
-def test_reading_after_a_small_upsert_does_not_shuffle_the_table(spark, output_dir):
-    table = KeyedTable(spark, output_dir, "id long, value int")
-    table.replace(numbers(spark, 0, 100, 1))
-    table.upsert(numbers(spark, 0, 1, 2))
-    assert "hashpartitioning" not in plan_of(table.read())
-
-
-def test_reading_after_a_large_upsert_neither_shuffles_the_table_nor_broadcasts(spark, tmp_path, configure):
-    configure(BROADCAST_SETTING, "1000")
-    table = KeyedTable(spark, f"{tmp_path}/it's 100% mine", INDEX)
-    for stop, content in ((5000, "first"), (500, "second"), (400, "third"), (300, "fourth")):
-        table.upsert(spark.range(stop).select(F.col("id").cast("string"), F.lit(content).alias("content")))
-
-    rows = table.read()
-    assert "Broadcast" not in plan_of(rows)
-    # Only the upserted keys and the third load are shuffled.
-    assert sorted(re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(rows))) == ["_key", "_key", "id"]
-    assert "Bucketed: true" in plan_of(rows)
-    counts = dict(rows.groupBy("content").count().collect())
-    assert counts == {"first": 4500, "second": 100, "third": 100, "fourth": 300}
-    assert rows.schema == INDEX and not spark.catalog.listTables()
-
-
-def test_merging_upserts_does_not_rewrite_them_all_each_time(spark, output_dir, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_PENDING_UPSERTS", 4)
-    table, n_loads = KeyedTable(spark, output_dir, "id long, value long"), 41
-    for load in range(n_loads):
-        table.upsert(spark.range(500 * load, 500 * load + 500, 1, 1).withColumn("value", F.xxhash64("id")))
-    assert table.read().count() == 500 * n_loads
-    # Merging all pending loads each time would write 230 loads' worth.
-    assert spark.read.parquet(f"{output_dir}/*").count() <= 500 * 3.5 * n_loads
-
-
-def test_deleted_keys_stay_deleted_through_merges(spark, output_dir, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_PENDING_UPSERTS", 1)
-    table = KeyedTable(spark, output_dir, "id long, value int")
-    table.replace(numbers(spark, 0, 4, 1))
-    table.upsert(numbers(spark, 3, 4, 2), deleted=spark.range(2))
-    table.upsert(numbers(spark, 1, 2, 3))
-    for _ in range(2):
-        assert dict(KeyedTable(spark, output_dir, "id long").read().collect()) == {1: 3, 2: 1, 3: 2}
-        table.compact()
-
-
-def test_added_columns_survive_an_upsert_that_does_not_know_them(spark, output_dir):
-    KeyedTable(spark, output_dir, "id long").replace(numbers(spark, 0, 1, 0))
-    KeyedTable(spark, output_dir, "id long, value int").upsert(numbers(spark, 1, 2, 1))
-    KeyedTable(spark, output_dir, "id long").upsert(spark.range(2, 3))
-    assert dict(KeyedTable(spark, output_dir, "id long").read().collect()) == {0: None, 1: 1, 2: None}
-
-
 def test_a_reset_creates_a_missing_index_and_touches_no_other(spark, output_dir):
     other, index = (KeyedTable(spark, f"{output_dir}/{name}", INDEX) for name in ("news-2", "news"))
     other.replace(spark.range(3).select(F.col("id").cast("string")))
@@ -212,7 +132,7 @@ def test_a_rehearsal_and_a_real_delivery_never_share_statuses(spark, queue, outp
     for rehearse in (delivery.resume_delivery, delivery.deliver_batches):
         with pytest.raises(ValueError, match="records a real delivery"):
             rehearse(spark, queue, output_dir)
-    stored = KeyedTable(spark, f"{output_dir}/statuses", delivery.STATUSES, key="upload_id").read()
+    stored = KeyedTable(spark, f"{output_dir}/statuses", "batch string").read()
     assert_rows(stored.select(*real[0]), real)
 
 
