@@ -3,7 +3,8 @@
 Keyword relevance is BM25 (Robertson and Zaragoza, 2009), with statistics over the whole index. Each chunk
 is scored where it lies, from its own term counts, so only the best few pairs per query are ever shuffled.
 
-Every job searches ``index_chunks``, or the index that an ingest stored in ``index_dir``.
+Every job searches ``index_chunks``, or the index that an ingest stored in ``index_dir``. Given a ``postings_dir``,
+it reads only its terms' partitions of the postings there, which it first builds or brings up to date.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from chunkmill.cluster import broadcast_if_small, join_skewed, look_up, measure,
 from chunkmill.functions.chunks import document_of, offset_of
 from chunkmill.functions.text import terms
 from chunkmill.schema import RELEVANCE_LABELS, SEARCH_QUERIES, TEXT_FIELDS
-from chunkmill.sources.keyed_table import KeyedTable, index_to_search
+from chunkmill.sources.search_table import Derived, SearchTable, index_to_search, open_index
 
 K1, B = 1.2, 0.75
 # The filter columns of a request and the index fields that they apply to, the most selective first.
@@ -32,12 +33,10 @@ FILTERS = {
 }
 
 POSTINGS = "term string, id string, tf int, doc_len int"
-TOTALS = "n_chunks long, total_length long, postings_version long"
-# Every chunk, even a wordless one, has one posting for this term, which no text can hold. Those postings
-# give the totals of the index, and let an upsert of wordless content replace a chunk's old postings.
+# Every chunk, even a wordless one, is counted once under this term, which no text can hold. That gives the totals
+# of the index in the same pass.
 EVERY_CHUNK = ""
 
-_MAX_PUSHED_TERMS = 1_000
 # A term's k-th highest saturation is rounded down to one of these, so that counting finds it without a sort.
 _SATURATION_LEVELS = (2.0, 1.75, 1.5, 1.25, 1.0, 0.5)
 
@@ -149,57 +148,48 @@ def scan_term_counts(index: DataFrame, queries: DataFrame) -> TermCounts:
     return TermCounts(chunks, **totals.get)
 
 
-class PostingsTable:
-    """The stored full-text search table: ``postings`` sorted by term in each file, and their ``totals``."""
+class PostingsTable(SearchTable):
+    """The full-text search table: ``postings`` partitioned by term, noted with the totals of the index."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.rows = KeyedTable(spark, f"{folder}/postings", POSTINGS, sorted_by=["term"])
-        self.totals = KeyedTable(spark, f"{folder}/totals", TOTALS, key="postings_version")
+        super().__init__(spark, f"{folder}/postings", POSTINGS, key="term", field="content")
 
-    def exists(self) -> bool:
-        """The totals are written last, so they tell that the table is complete."""
-        return self.totals.exists()
-
-    def rebuild(self, index: DataFrame) -> None:
-        self.rows.replace(count_terms(spread(index.select("id", "content"), "id")))
-        self.renew_totals()
-
-    def refresh(self, changed_chunks: DataFrame) -> None:
-        """Replace all postings of these chunks, at a cost that does not depend on the size of the table.
-
-        Call ``renew_totals`` after a series of these. Until then, searches count the totals themselves.
-        """
-        self.rows.upsert(count_terms(changed_chunks))
-
-    def renew_totals(self) -> None:
-        self.totals.replace(self._current_totals())
+    def totals(self) -> tuple[int, int]:
+        """The number of chunks in the index, and of terms in all of them."""
+        notes = self.notes()
+        return notes["n_chunks"], notes["total_length"]
 
     def term_counts(self, queries: DataFrame) -> TermCounts:
-        """The counts that the queries need. A short list of terms is pushed down, and reads few pages."""
-        if not self.exists():
-            raise FileNotFoundError(f"there are no finished postings at {self.rows.path}")
-        wanted = measure(queries.select(F.explode(terms(F.col("query_text"))).alias("term")).distinct())
-        if wanted.n_rows <= _MAX_PUSHED_TERMS and wanted.fits_broadcast:
-            postings = self.rows.read().where(F.col("term").isin([row.term for row in wanted.rows.collect()]))
-        else:
-            postings = join_skewed(self.rows.read(), wanted, ["term"], "left_semi")
+        """The counts that the queries need, from the partitions of their terms alone."""
+        totals = self.totals()
+        postings = self.read(queries.select(F.explode(terms(F.col("query_text"))).alias("term")))
         tfs = F.map_from_entries(F.collect_list(F.struct("term", "tf")))
-        chunks = postings.groupBy("id", "doc_len").agg(tfs.alias("tfs")).checkpoint()
-        totals = self._current_totals().first()
-        return TermCounts(chunks, totals.n_chunks, totals.total_length)
-
-    def _current_totals(self) -> DataFrame:
-        version = self.rows.version()
-        stored = self.totals.read().where(F.col("postings_version") == version)
-        if not stored.isEmpty():
-            return stored
-        # Counting afresh, unlike adding a difference, gives the same totals when a load is replayed.
-        return (
-            self.rows.read()
-            .where(F.col("term") == EVERY_CHUNK)
-            .agg(F.count("*").alias("n_chunks"), F.zeroifnull(F.sum("doc_len")).alias("total_length"))
-            .withColumn("postings_version", F.lit(version))
-        )
+        return TermCounts(postings.groupBy("id", "doc_len").agg(tfs.alias("tfs")).checkpoint(), *totals)
+
+    def _derive(self, chunks: DataFrame) -> Derived:
+        totals, is_total = Observation(), F.col("term") == EVERY_CHUNK
+        total_length = F.zeroifnull(F.sum(F.when(is_total, F.col("doc_len")))).alias("total_length")
+        n_chunks = F.count_if(is_total).alias("n_chunks")
+        counted = count_terms(spread(chunks, "id")).observe(totals, n_chunks, total_length)
+        return counted.where(~is_total), lambda: totals.get
+
+    def _derive_change(self, removed: DataFrame, added: DataFrame) -> Derived:
+        lost = removed.agg(F.count("*"), F.zeroifnull(F.sum(F.size(terms(F.col("content")))))).first()
+        staying = dict(zip(("n_chunks", "total_length"), map(operator.sub, self.totals(), lost)))
+        postings, gained = self._derive(added)
+        return postings, lambda: {name: total + gained()[name] for name, total in staying.items()}
+
+
+def open_for_keywords(
+    spark: SparkSession, data_dir: str, queries: DataFrame, index_dir: str | None, postings_dir: str | None
+) -> tuple[DataFrame, TermCounts]:
+    """The rows of an index and the counts that the queries need, which without postings take a scan of its text."""
+    index = open_index(spark, data_dir, index_dir)
+    if postings_dir is None:
+        chunks = index.read()
+        return chunks, scan_term_counts(chunks, queries)
+    postings = PostingsTable(spark, postings_dir)
+    return postings.follow(index), postings.term_counts(queries)
 
 
 def weigh_queries(counts: TermCounts, queries: DataFrame, k: int = 1, carried: Sequence[str] = ()) -> DataFrame:
@@ -305,11 +295,9 @@ def build_postings(
 
     ``df`` is not stored: one upserted chunk would change it in every posting of a common word.
     """
-    output_dir = output_dir or new_folder(spark, "postings")
-    index = index_to_search(spark, data_dir, index_dir)
-    table = PostingsTable(spark, output_dir)
-    table.rebuild(index)
-    postings = table.rows.read().where(F.col("term") != EVERY_CHUNK)
+    table = PostingsTable(spark, output_dir or new_folder(spark, "postings"))
+    table.follow(open_index(spark, data_dir, index_dir))
+    postings = table.read()
     return join_skewed(postings, postings.groupBy("term").agg(F.count("*").alias("df")), ["term"])
 
 
@@ -318,37 +306,36 @@ def fulltext_search(
 ) -> DataFrame:
     """Rank the chunks by keyword relevance for each query, ignoring its filters.
 
-    A chunk is a candidate if it shares a term with the query. Given the ``output_dir`` of ``build_postings``
-    as ``postings_dir``, the search reads the stored postings and not the text of the index.
+    A chunk is a candidate if it shares a term with the query.
     """
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
-    if postings_dir:
-        return keyword_hits(PostingsTable(spark, postings_dir).term_counts(queries), queries, k)
-    index = index_to_search(spark, data_dir, index_dir)
-    return keyword_hits(scan_term_counts(index, queries), queries, k)
+    _, counts = open_for_keywords(spark, data_dir, queries, index_dir, postings_dir)
+    return keyword_hits(counts, queries, k)
 
 
 def filtered_fulltext_search(
-    spark: SparkSession, data_dir: str, k: int = 10, index_dir: str | None = None
+    spark: SparkSession, data_dir: str, k: int = 10, index_dir: str | None = None, postings_dir: str | None = None
 ) -> DataFrame:
     """Search by keywords within each request's filters, and return the fields that a result page shows.
 
     Filters apply before the best are chosen, but scores are those of an unfiltered search.
     """
-    index = index_to_search(spark, data_dir, index_dir)
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
-    hits = keyword_hits(scan_term_counts(index, queries), queries, k, filtered_index=index)
+    index, counts = open_for_keywords(spark, data_dir, queries, index_dir, postings_dir)
+    hits = keyword_hits(counts, queries, k, filtered_index=index)
     return look_up(hits, index, ["id"]).select(*hits.columns, *TEXT_FIELDS[1:])
 
 
-def search_with_context(spark: SparkSession, data_dir: str, k: int = 10, index_dir: str | None = None) -> DataFrame:
+def search_with_context(
+    spark: SparkSession, data_dir: str, k: int = 10, index_dir: str | None = None, postings_dir: str | None = None
+) -> DataFrame:
     """Return each keyword hit as a passage, together with the chunks before and after it in its document.
 
     Neighbours are the chunks with the next lower and higher offset that the index holds, even across a gap.
     """
-    index = index_to_search(spark, data_dir, index_dir)
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
-    hits = keyword_hits(scan_term_counts(index, queries), queries, k).checkpoint()
+    index, counts = open_for_keywords(spark, data_dir, queries, index_dir, postings_dir)
+    hits = keyword_hits(counts, queries, k).checkpoint()
 
     # A chunk whose id names no document is a document of its own.
     document = F.coalesce(document_of(F.col("id")), F.concat(F.lit("id "), "id")).alias("document")

@@ -3,11 +3,13 @@
 A scorer is a Column over a candidate's ``query_text``, ``query_embedding``, ``content``, ``embedding`` and
 ``keyword_score``; higher means more relevant. Spark reads only the columns that the scorer uses.
 
-Every job reads ``index_chunks``, or the index that an ingest stored in ``index_dir``.
+Every job reads ``index_chunks``, or the index that an ingest stored in ``index_dir``. Given a ``postings_dir``,
+its keyword search uses the postings there.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
@@ -22,11 +24,11 @@ from pyspark.sql import functions as F
 from chunkmill.cluster import ensure_checkpoint_dir, join_skewed, look_up, new_folder, spread
 from chunkmill.functions.vectors import PARTIAL_SUMS, cosine, pack, sum_partial_matrices, to_matrix, unit_rows
 from chunkmill.operators.embedding import TERM, Embedding, term_hash
-from chunkmill.operators.keyword_search import keyword_hits, scan_term_counts, top_hits, weigh_queries
+from chunkmill.operators.keyword_search import TermCounts, keyword_hits, open_for_keywords, top_hits, weigh_queries
 from chunkmill.operators.vector_search import nearest_chunks
 from chunkmill.remote import NO_QUOTA, Quota, Retry, Service, in_request_order
 from chunkmill.schema import RELEVANCE_LABELS, SEARCH_QUERIES
-from chunkmill.sources.keyed_table import index_to_search
+from chunkmill.sources.search_table import index_to_search
 
 N_CANDIDATES = 50
 # The constant of reciprocal rank fusion (Cormack, Clarke and Büttcher, 2009).
@@ -37,10 +39,12 @@ _TEXTS_PER_BLOCK = 256
 _RIDGE_PENALTY = 1.0
 
 
-def fused_candidates(index: DataFrame, queries: DataFrame) -> DataFrame:
-    """Each query's keyword and vector candidates, with their place in both lists and the fused ``score``."""
-    by_keywords = keyword_hits(scan_term_counts(index, queries), queries, N_CANDIDATES)
-    by_vector = nearest_chunks(index, queries, N_CANDIDATES)
+def fused_candidates(index: DataFrame, counts: TermCounts, queries: DataFrame) -> DataFrame:
+    return fuse(keyword_hits(counts, queries, N_CANDIDATES), nearest_chunks(index, queries, N_CANDIDATES))
+
+
+def fuse(by_keywords: DataFrame, by_vector: DataFrame) -> DataFrame:
+    """Each query's keyword and vector hits, with their place in both lists and the fused ``score``."""
     return (
         by_keywords.withColumn("keyword_rank", F.col("rank"))
         .unionByName(by_vector.withColumn("vector_rank", F.col("rank")), allowMissingColumns=True)
@@ -121,23 +125,30 @@ def offline_ranking_service(request: dict[str, Any]) -> dict[str, Any]:
     return {"results": [{"index": index, "relevance_score": score} for index, score in enumerate(scores)]}
 
 
-def hybrid_search(spark: SparkSession, data_dir: str, k: int = 10, index_dir: str | None = None) -> DataFrame:
+def hybrid_search(
+    spark: SparkSession, data_dir: str, k: int = 10, index_dir: str | None = None, postings_dir: str | None = None
+) -> DataFrame:
     """Combine keyword and vector search into one ranking per query, by the places in both lists.
 
     Places, unlike the two kinds of score, need no common scale. A query with only one list is ranked by it.
     """
-    index = index_to_search(spark, data_dir, index_dir)
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
-    return top_hits(fused_candidates(index, queries), k)
+    index, counts = open_for_keywords(spark, data_dir, queries, index_dir, postings_dir)
+    return top_hits(fused_candidates(index, counts, queries), k)
 
 
 def semantic_rerank(
-    spark: SparkSession, data_dir: str, k: int = 10, scorer: Column | None = None, index_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 10,
+    scorer: Column | None = None,
+    index_dir: str | None = None,
+    postings_dir: str | None = None,
 ) -> DataFrame:
     """Re-rank each query's keyword candidates on their content; by default with the offline embedder."""
-    index = index_to_search(spark, data_dir, index_dir)
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
-    candidates = keyword_hits(scan_term_counts(index, queries), queries, N_CANDIDATES)
+    index, counts = open_for_keywords(spark, data_dir, queries, index_dir, postings_dir)
+    candidates = keyword_hits(counts, queries, N_CANDIDATES)
     return rerank(candidates, index, queries, embedding_scorer() if scorer is None else scorer, k)
 
 
@@ -151,15 +162,16 @@ def rerank_with_hosted_model(
     quota: Quota = NO_QUOTA,
     retry: Retry = Retry(),
     index_dir: str | None = None,
+    postings_dir: str | None = None,
 ) -> DataFrame:
     """Re-rank the keyword candidates with a hosted model, and store the hits so that it is paid for once.
 
     Without a ``service`` this is a dry run against an offline one, as the ``model`` column tells.
     """
     output_dir = output_dir or new_folder(spark, "rerank-hosted")
-    index = index_to_search(spark, data_dir, index_dir)
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
-    candidates = keyword_hits(scan_term_counts(index, queries), queries, N_CANDIDATES)
+    index, counts = open_for_keywords(spark, data_dir, queries, index_dir, postings_dir)
+    candidates = keyword_hits(counts, queries, N_CANDIDATES)
     scorer = hosted_scorer(service, model, quota, retry)
     hits = rerank(candidates, index, queries, scorer, k, quota.n_tasks).withColumn("model", F.lit(model))
     hits.write.parquet(f"{output_dir}/hits", mode="overwrite")
@@ -178,6 +190,7 @@ class CorpusEmbedder:
     positions: np.ndarray
     idf: np.ndarray
     directions: np.ndarray
+    is_free = True
 
     @classmethod
     def learn(cls, texts: DataFrame, dimensions: int = 96, n_buckets: int = 1 << 18, n_passes: int = 3) -> Self:
@@ -221,6 +234,11 @@ class CorpusEmbedder:
     def dimensions(self) -> int:
         return self.directions.shape[1]
 
+    @property
+    def model(self) -> str:
+        arrays = (self.positions.astype(np.int64), self.idf.astype(np.float32), self.directions.astype(np.float32))
+        return f"corpus-{hashlib.sha256(b''.join(map(np.ndarray.tobytes, arrays))).hexdigest()[:16]}"
+
     def __call__(self, texts: Sequence[str]) -> np.ndarray:
         used, weights = self.weights(texts)
         return unit_rows(weights @ self.directions[used].astype(np.float64))
@@ -356,7 +374,11 @@ def _ridge_weights(scatter_of_folds: np.ndarray) -> list[float]:
 
 
 def train_reranker(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, index_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    index_dir: str | None = None,
+    postings_dir: str | None = None,
 ) -> DataFrame:
     """Learn a scorer from judgements, and score each judged pair with a model that never saw its query.
 
@@ -365,12 +387,11 @@ def train_reranker(
     single pass. ``model`` holds the one trained on all folds, and ``agreement`` compares it with BM25.
     """
     output_dir = output_dir or new_folder(spark, "reranker")
-    index = index_to_search(spark, data_dir, index_dir)
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
+    index, counts = open_for_keywords(spark, data_dir, queries, index_dir, postings_dir)
     labels = spark.read.schema(RELEVANCE_LABELS).parquet(f"{data_dir}/relevance_labels.parquet")
 
     judged = labels.dropna(subset="grade").groupBy("query_id", "id").agg(F.max("grade").alias("grade"))
-    counts = scan_term_counts(index, queries)
     with_weights = join_skewed(judged, weigh_queries(counts, queries), ["query_id"], "left")
     with_counts = join_skewed(with_weights, counts.chunks, ["id"], "left")
     pairs = counts.score(with_counts, "grade").withColumnRenamed("score", "keyword_score")
@@ -435,18 +456,20 @@ def judge_hits(
     )
 
 
-def evaluate_retrieval(spark: SparkSession, data_dir: str, k: int = 10, index_dir: str | None = None) -> DataFrame:
+def evaluate_retrieval(
+    spark: SparkSession, data_dir: str, k: int = 10, index_dir: str | None = None, postings_dir: str | None = None
+) -> DataFrame:
     """Judge keyword, vector and hybrid search by the relevance labels, to see whether embeddings pay."""
     if k > N_CANDIDATES:
         raise ValueError(f"each method has only {N_CANDIDATES} candidates to judge, not {k}")
-    index = index_to_search(spark, data_dir, index_dir)
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
+    index, counts = open_for_keywords(spark, data_dir, queries, index_dir, postings_dir)
     labels = spark.read.schema(RELEVANCE_LABELS).parquet(f"{data_dir}/relevance_labels.parquet")
 
     # The fused list holds both other lists, so one search serves all three methods.
     methods = {"fulltext": "keyword_rank", "vector": "vector_rank", "hybrid": "rank"}
     hits = (
-        top_hits(fused_candidates(index, queries), 2 * N_CANDIDATES)
+        top_hits(fused_candidates(index, counts, queries), 2 * N_CANDIDATES)
         .select("query_id", "id", *(F.col(column).alias(method) for method, column in methods.items()))
         .unpivot(["query_id", "id"], list(methods), "method", "rank")
     )

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import logging
 import math
-from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -21,32 +20,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType
 
-from chunkmill.cluster import broadcast_if_small, ensure_checkpoint_dir, join_skewed, measure, new_folder, spread
+from chunkmill.cluster import Measured, broadcast_if_small, join_skewed, measure, new_folder, spread
 from chunkmill.functions.vectors import is_usable, pack, to_matrix, unit_rows
+from chunkmill.operators.clustering import CENTRES, ROWS_PER_PRODUCT, TILE_VECTORS, Router, divide_into_cells
 from chunkmill.operators.embedding import Embedding, HashingEmbedder
 from chunkmill.operators.keyword_search import FILTERS, require_filterable, top_hits
 from chunkmill.schema import SEARCH_QUERIES, width_of
-from chunkmill.sources.keyed_table import index_to_search
+from chunkmill.sources.keyed_table import KeyedTable
+from chunkmill.sources.search_table import Derived, SearchTable, index_to_search, open_index
 
 log = logging.getLogger(__name__)
 
 CELL_VECTORS = "id string, cell int, distance double, vector binary"
-_CENTRES = "cell int, n_vectors long, centre array<float>"
-CELL_CENTRES = f"{_CENTRES}, n_probes int"
 
-# The most vectors that are handled together, 100 MB at 1,536 dimensions: one side of a tile, one block of
-# centres or one part of the sample that seeds them. More vectors make more tiles, blocks and parts.
-TILE_VECTORS = 16_384
-
-_ROWS_PER_PRODUCT = 512
-_SAMPLED_PER_CELL = 20
-_SETTLED_SHARE = 0.97
 _CALIBRATION_NEIGHBOURS = 10
-_MAX_PUSHED_CELLS = 10_000
-
-
-class UnsettledCellsError(RuntimeError):
-    """Too many vectors still changed their cell in the last training pass allowed."""
+# Probes are measured again after this share of the vectors is new, and cells are learned again after this many times
+# their number, which doubles the cells that a growing table should have.
+_RECALIBRATED_SHARE, _RETRAINED_SHARE = 0.1, 3
 
 
 @F.arrow_udf(BinaryType())
@@ -59,8 +49,8 @@ def _best_matches(queries: pa.Table, chunks: pa.Table, k: int, filters: Mapping[
     chunks = chunks.sort_by("id")
     chunk_vectors = unit_rows(to_matrix(chunks["vector"]))
     n_chunks, found = chunks.num_rows, []
-    for start in range(0, queries.num_rows, _ROWS_PER_PRODUCT):
-        block = queries.slice(start, _ROWS_PER_PRODUCT)
+    for start in range(0, queries.num_rows, ROWS_PER_PRODUCT):
+        block = queries.slice(start, ROWS_PER_PRODUCT)
         millionths = np.rint(unit_rows(to_matrix(block["vector"])) @ chunk_vectors.T * 1e6)
         for column, field in filters.items():
             values = pc.unique(block[column]).drop_null()
@@ -178,242 +168,115 @@ def nearest_in_cells(
     return top_hits(query_tiles.cogroup(chunk_tiles).applyInArrow(search, schema), k)
 
 
-def _products(points: np.ndarray, centres: np.ndarray) -> Iterator[np.ndarray]:
-    """The dot products of all points with all centres, in blocks of points that fit in memory."""
-    for start in range(0, len(points), _ROWS_PER_PRODUCT):
-        yield points[start : start + _ROWS_PER_PRODUCT] @ centres.T
-
-
-def _nearest_centres(points: np.ndarray, centres: np.ndarray, n: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """For each point of length 1, its ``n`` nearest centres in any order, and their squared distances."""
-    squares, nearest, distances = 1 + np.einsum("ij,ij->i", centres, centres), [], []
-    for products in _products(points, centres):
-        block = squares - 2 * products
-        nearest.append(block.argmin(axis=1)[:, None] if n == 1 else np.argpartition(block, n - 1, axis=1)[:, :n])
-        distances.append(np.take_along_axis(block, nearest[-1], axis=1))
-    return np.concatenate(nearest), np.concatenate(distances)
-
-
-def _with_nearest_cells(rows: DataFrame, key: str, centres: DataFrame, n_cells: int, n: int = 1) -> DataFrame:
-    """Add ``nearest``: the ``distance``, ``cell`` and ``n_vectors`` of the ``n`` centres nearest to ``vector``.
-
-    The centres stay in their table, and are broadcast a block at a time. With several blocks, the best of each
-    are merged by ``key``, so the result is exact for any number of cells.
-    """
-
-    def nearest_in(block: pa.Table) -> Column:
-        labels = block.select(["cell", "n_vectors"]).combine_chunks().to_batches()[0]
-        shared = rows.sparkSession.sparkContext.broadcast((labels, to_matrix(block["centre"])))
-
-        @F.arrow_udf("array<struct<distance: float, cell: int, n_vectors: long>>")
-        def nearest(vectors: pa.Array) -> pa.Array:
-            cells, means = shared.value
-            points = unit_rows(to_matrix(vectors), np.float32)
-            chosen, distances = _nearest_centres(points, means, min(n, len(means)))
-            found = cells.take(chosen.ravel()).add_column(0, "distance", pa.array(distances.ravel()))
-            offsets = np.arange(0, chosen.size + 1, chosen.shape[1], dtype=np.int32)
-            return pa.ListArray.from_arrays(offsets, found.to_struct_array())
-
-        return F.sort_array(nearest.asNondeterministic()("vector")).alias("nearest")
-
-    n_blocks = math.ceil(n_cells / TILE_VECTORS)
-    if n_blocks == 1:
-        return rows.select("*", nearest_in(centres.toArrow().sort_by("cell")))
-    folder = new_folder(rows.sparkSession, "nearest-cells")
-    for number in range(n_blocks):
-        if block := centres.where(F.col("cell") % n_blocks == number).toArrow():
-            rows.select(key, nearest_in(block.sort_by("cell"))).write.parquet(f"{folder}/block={number}")
-    best = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, n).alias("nearest")
-    return rows.join(rows.sparkSession.read.parquet(folder).groupBy(key).agg(best).hint("merge"), key)
-
-
-def _rows_by_cell(cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(cells)
-    used, starts = np.unique(cells[order], return_index=True)
-    return zip(used.tolist(), np.split(order, starts[1:]))
-
-
-def _spread_seeds(sample: np.ndarray, n_cells: int) -> np.ndarray:
-    """Starting centres from a sample, by greedy k-means++ (Arthur and Vassilvitskii, 2007) in few rounds.
-
-    Each round favours points far from the centres so far, and keeps the best of several draws. The first is
-    larger and uniform, so that a dense region gets several cells and not one crowded one.
-    """
-    random = np.random.default_rng(0)
-    distinct = np.stack(list({point.tobytes(): point for point in sample}.values()))
-    squared_distances, chosen = np.full(len(distinct), 4.0), []
-
-    def draw(n_centres: int) -> tuple[np.ndarray, np.ndarray]:
-        drawn = random.choice(len(distinct), n_centres, replace=False, p=squared_distances / squared_distances.sum())
-        to_drawn = 2 - 2 * np.concatenate([block.max(axis=1) for block in _products(distinct, distinct[drawn])])
-        return drawn, np.minimum(squared_distances, np.where(to_drawn < 1e-5, 0, to_drawn))
-
-    while (n_open := min(n_cells - len(chosen), np.count_nonzero(squared_distances))) > 0:
-        n_drawn = min(n_open, math.ceil(n_cells / (24 if chosen else 8)))
-        drawn, squared_distances = min((draw(n_drawn) for _ in range(4)), key=lambda trial: trial[1].sum())
-        chosen += list(drawn)
-
-    centres = distinct[chosen]
-    for _ in range(5 if chosen else 0):
-        for cell, rows in _rows_by_cell(_nearest_centres(sample, centres)[0].ravel()):
-            centres[cell] = sample[rows].mean(axis=0)
-    return centres
-
-
-def _seed_centres(vectors: DataFrame, n_vectors: int, n_cells: int) -> DataFrame:
-    """Seed the cells in tasks, from a sample of the same number of vectors per cell at any size.
-
-    A sample of more than one tile is divided into regions, which are seeded in the same way. Each region then
-    seeds its share of the cells, a crowded one in several parts. Sampling by hash makes the seeds repeatable.
-    """
-    n_sampled = min(_SAMPLED_PER_CELL * n_cells, n_vectors)
-    sample = vectors.where(F.pmod(F.xxhash64("id"), F.lit(n_vectors)) < n_sampled).withColumn("region", F.lit(0))
-    if (n_regions := math.ceil(n_sampled / TILE_VECTORS)) > 1:
-        sample = _with_nearest_cells(sample, "id", _seed_centres(vectors, n_vectors, n_regions), n_regions)
-        sample = sample.select("id", "vector", F.col("nearest")[0]["cell"].alias("region")).checkpoint()
-
-    # One row per region, of which there is one for every tile of the sample.
-    regions, sizes = np.array(sorted(sample.groupBy("region").count().collect())).T
-    bounds = n_cells * np.cumsum([0, *sizes]) // sizes.sum()
-    shares = {"region": regions, "first": bounds[:-1], "n_cells": np.diff(bounds), "n_parts": -(-sizes // TILE_VECTORS)}
-
-    def seed(rows: pa.Table) -> pa.Table:
-        first, n_own, n_parts, part = (rows[name][0].as_py() for name in ("first", "n_cells", "n_parts", "part"))
-        cells = np.arange(first + part, first + n_own, n_parts, dtype=np.int32)
-        centres = _spread_seeds(unit_rows(to_matrix(rows.sort_by("id")["vector"]), np.float32), len(cells))
-        listed = pa.array(list(centres), pa.list_(pa.float32()))
-        return pa.table({"cell": cells[: len(listed)], "n_vectors": np.zeros(len(listed), np.int64), "centre": listed})
-
-    return (
-        sample.join(F.broadcast(vectors.sparkSession.createDataFrame(pa.table(shares))), "region")
-        .withColumn("part", F.pmod(F.hash("id"), "n_parts"))
-        .groupBy("region", "part")
-        .applyInArrow(seed, _CENTRES)
-        .checkpoint()
-    )
-
-
-def _sum_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per cell for a whole task: the sum of its scaled vectors, and their ids."""
-    totals, ids = defaultdict(float), defaultdict(list)
-    for batch in batches:
-        points = unit_rows(to_matrix(batch["vector"]), np.float32)
-        for cell, rows in _rows_by_cell(batch["cell"].to_numpy()):
-            totals[cell] += points[rows].sum(axis=0, dtype=np.float64)
-            ids[cell] += batch["id"].take(rows).to_pylist()
-    if totals:
-        columns = [pa.array(list(totals), pa.int32()), pack(np.stack(list(totals.values()))), list(ids.values())]
-        yield pa.record_batch(columns, ["cell", "total", "ids"])
-
-
-def _mean_of_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total, n_vectors = 0.0, 0
-    for batch in batches:
-        cell = batch["cell"][:1]
-        total += to_matrix(batch["total"]).sum(axis=0, dtype=np.float64)
-        n_vectors += pc.sum(batch["n_vectors"]).as_py()
-    yield pa.record_batch({"cell": cell, "n_vectors": [n_vectors], "centre": [np.float32(total / n_vectors)]})
-
-
-def _training_pass(vectors: DataFrame, centres: DataFrame, n_cells: int) -> tuple[DataFrame, DataFrame]:
-    """One pass of k-means: the ``cell`` of each ``id`` under these centres, and the means of those cells."""
-    sums = (
-        _with_nearest_cells(vectors, "id", centres, n_cells)
-        .select("id", "vector", F.col("nearest")[0]["cell"].alias("cell"))
-        .mapInArrow(_sum_cells, "cell int, total binary, ids array<string>")
-        .checkpoint()
-    )
-    per_task = sums.select("cell", "total", F.array_size("ids").alias("n_vectors"))
-    means = per_task.groupBy("cell").applyInArrow(_mean_of_cell, _CENTRES).checkpoint()
-    return sums.select("cell", F.explode("ids").alias("id")), means
+@F.arrow_udf(DoubleType())
+def _distance(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+    return pa.array(np.linalg.norm(unit_rows(to_matrix(vectors)) - to_matrix(centres), axis=1))
 
 
-def _probes_needed(vectors: DataFrame, n_vectors: int, means: DataFrame, n_cells: int, recall: float) -> int:
-    """How many of the nearest cells hold the share ``recall`` of a vector's true neighbours.
+def _with_distances(vectors: DataFrame, centres: DataFrame) -> DataFrame:
+    placed = join_skewed(vectors, centres, ["cell"])
+    return placed.select("id", "cell", _distance("vector", "centre").alias("distance"), "vector")
 
-    That depends on the data, so some vectors are searched for exactly: enough that the standard error of the
-    share is 0.4 times what may be missed. Each finds itself first.
-    """
-    if recall >= 1:
-        return n_cells
-    n_queries = math.ceil(recall / (1 - recall) / 0.4**2)
-    is_query = F.pmod(F.xxhash64("id", F.lit("calibration")), F.lit(n_vectors)) < n_queries
-    queries = vectors.where(is_query).select(F.col("id").alias("query_id"), "vector").checkpoint()
-    # Only the cell of a neighbour matters, so it stands in for the id.
-    cells = vectors.select(F.col("cell").cast("string").alias("id"), "vector")
-    neighbours = _nearest_exactly(cells, queries, _CALIBRATION_NEIGHBOURS + 1, {}).where(F.col("rank") > 1)
-    all_cells = _with_nearest_cells(queries, "query_id", means, n_cells, n_cells).select("query_id", "nearest.cell")
-    depth = F.array_position("cell", F.col("id").cast("int"))
-    return neighbours.join(all_cells, "query_id").agg(F.ceil(F.percentile(depth, recall))).first()[0] or 1
 
+def _usable_vectors(chunks: DataFrame) -> Measured:
+    usable = chunks.where(is_usable(F.col("embedding"), width_of(chunks.schema)))
+    return measure(spread(usable, "id").select("id", packed("embedding").alias("vector")))
 
-@F.arrow_udf(DoubleType())
-def _distance(vectors: pa.Array, centres: pa.Array) -> pa.Array:
-    return pa.array(np.linalg.norm(unit_rows(to_matrix(vectors)) - to_matrix(centres), axis=1))
 
+class CellTable(SearchTable):
+    """The search table for approximate retrieval: ``vectors``, partitioned by cell, and the cells' ``centres``.
 
-def build_cells(index: DataFrame, output_dir: str, recall: float = 0.97, max_passes: int = 100) -> None:
-    """Divide the ``n`` usable vectors into ``ceil(sqrt(n))`` cells by k-means, and store ``vectors`` and ``centres``.
-
-    Stored with the centres is ``n_probes``, the number of cells that a search must read to reach ``recall``.
-    If the cells have not settled after ``max_passes``, the job fails and stores nothing.
+    The ``n`` usable vectors of an index get ``ceil(sqrt(n))`` cells by k-means; if those have not settled after
+    ``max_passes``, nothing is stored. Later vectors go to the nearest centre. A search reads as many cells as it
+    takes to find the share ``recall`` of the true neighbours.
     """
-    spark = index.sparkSession
-    usable = index.where(is_usable(F.col("embedding"), width_of(index.schema))).select("id", "embedding")
-    vectors, n_vectors, _ = measure(spread(usable, "id").select("id", packed("embedding").alias("vector")))
-    if not n_vectors:
-        spark.createDataFrame([], CELL_VECTORS).write.parquet(f"{output_dir}/vectors", mode="overwrite")
-        spark.createDataFrame([], CELL_CENTRES).write.parquet(f"{output_dir}/centres", mode="overwrite")
-        return
-
-    n_cells = math.isqrt(n_vectors - 1) + 1
-    members, means = _training_pass(vectors, _seed_centres(vectors, n_vectors, n_cells), n_cells)
-    for _ in range(max_passes):
-        next_members, next_means = _training_pass(vectors, means, n_cells)
-        if members.join(next_members, ["id", "cell"], "left_semi").count() >= _SETTLED_SHARE * n_vectors:
-            break
-        members, means = next_members, next_means
-    else:
-        raise UnsettledCellsError(f"the {n_cells} cells have not settled after {max_passes} passes")
-
-    placed = join_skewed(vectors.join(broadcast_if_small(members), "id"), means, ["cell"])
-    # Rebalancing keeps a cell together, so that a search reads few files, but splits a crowded one.
-    by_cell = placed.select("id", "cell", _distance("vector", "centre").alias("distance"), "vector")
-    by_cell = by_cell.hint("rebalance", "cell").sortWithinPartitions("cell")
-    by_cell.write.parquet(f"{output_dir}/vectors", mode="overwrite")
-
-    stored = spark.read.schema(CELL_VECTORS).parquet(f"{output_dir}/vectors")
-    n_probes = _probes_needed(stored, n_vectors, means, n_cells, recall)
-    log.info("a recall of %.2f takes %d of %d cells, or %.1f%%", recall, n_probes, n_cells, 100 * n_probes / n_cells)
-    means.withColumn("n_probes", F.lit(n_probes)).write.parquet(f"{output_dir}/centres", mode="overwrite")
-
-
-def _nearest_by_probing(
-    chunks: DataFrame, queries: DataFrame, centres: DataFrame, k: int, margin: int = 1
-) -> DataFrame:
-    """Search the nearest ``n_probes`` times ``margin`` cells for the ``k`` neighbours of each query's ``vector``."""
-    n_cells, n_vectors, n_probes = centres.agg(F.max("cell") + 1, F.sum("n_vectors"), F.max("n_probes")).first()
-    if not n_cells:
-        return nearest_in_cells(chunks, queries.withColumn("probes", F.lit([0])), k)
-
-    # Where cells are sparse, a query probes on until they hold enough chunks to fill its list.
-    def is_probed(cell: Column, n_nearer: Column) -> Column:
-        n_found = F.aggregate(F.slice("nearest.n_vectors", 1, n_nearer), F.lit(0).cast("long"), lambda a, b: a + b)
-        return (n_nearer < margin * n_probes) | (n_found < k)
-
-    probing = (
-        _with_nearest_cells(queries, "query_id", centres, n_cells, max(margin * n_probes, k))
-        .select("query_id", "vector", F.filter("nearest.cell", is_probed).alias("probes"))
-        .checkpoint()
-    )
-    # As a list, the cells that few queries probe reach the Parquet scan.
-    probed = measure(probing.select(F.explode("probes").alias("cell")).distinct())
-    if probed.n_rows <= _MAX_PUSHED_CELLS:
-        chunks = chunks.where(F.col("cell").isin([row.cell for row in probed.rows.collect()]))
 
-    # A group has as many cells as fit a tile, while every core still gets a group.
-    group_vectors = min(TILE_VECTORS, n_vectors // chunks.sparkSession.sparkContext.defaultParallelism)
-    return nearest_in_cells(chunks, probing, k, cells_per_group=max(group_vectors * n_cells // n_vectors, 1))
+    def __init__(self, spark: SparkSession, folder: str, recall: float = 0.97, max_passes: int = 100):
+        super().__init__(spark, f"{folder}/vectors", CELL_VECTORS, key="cell", field="embedding")
+        self._centres = KeyedTable(spark, f"{folder}/centres", CENTRES, key="cell", sorted_by=["cell"])
+        self.recall, self.max_passes = recall, max_passes
+
+    def centres(self) -> DataFrame:
+        return self._centres.read(self.notes()["centres_version"])
+
+    def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
+        """Nearly the ``k`` nearest chunks to each usable ``embedding``, reading only the cells that are probed."""
+        usable = queries.where(is_usable(F.col("embedding"), self.notes()["width"]))
+        # Real queries lie further from the chunks than chunks do from each other, hence the margin.
+        probing = self.with_probes(usable.select("query_id", packed("embedding").alias("vector")), k, margin=2)
+        chunks = self.read(probing.select(F.explode("probes").alias("cell"))).drop("distance")
+        return nearest_in_cells(chunks, probing, k, cells_per_group=self.cells_per_group())
+
+    def with_probes(self, queries: DataFrame, k: int, margin: int = 1) -> DataFrame:
+        """Add the cells to search for each ``vector``. Where they are sparse, it probes on until it can fill a list."""
+        notes = self.notes()
+        if not notes["n_chunks"]:
+            return queries.withColumn("probes", F.lit([0]))
+        with Router(self.centres(), notes["n_cells"]) as router:
+            probes = router.nearest_cells("vector", margin * notes["n_probes"], min_vectors=k)
+            return queries.withColumn("probes", probes).checkpoint()
+
+    def cells_per_group(self) -> int:
+        """As many cells as fit a tile, while every core still gets a group."""
+        notes = self.notes()
+        group_vectors = min(TILE_VECTORS, notes["n_chunks"] // self.spark.sparkContext.defaultParallelism)
+        return max(group_vectors * notes["n_cells"] // max(notes["n_chunks"], 1), 1)
+
+    def _derive(self, chunks: DataFrame) -> Derived:
+        vectors, n_vectors, _ = _usable_vectors(chunks)
+        n_cells, n_probes = math.isqrt(n_vectors - 1) + 1 if n_vectors else 0, 1
+        if n_vectors:
+            members, centres, _ = divide_into_cells(vectors, n_vectors, n_cells, self.max_passes)
+            vectors = vectors.join(broadcast_if_small(members), "id")
+            n_probes = self._probes_needed(vectors, n_vectors, centres, n_cells)
+            rows = _with_distances(vectors, centres)
+        else:
+            rows, centres = (self.spark.createDataFrame([], schema) for schema in (CELL_VECTORS, CENTRES))
+        self._centres.replace(centres)
+        notes = {"n_chunks": n_vectors, "n_cells": n_cells, "n_probes": n_probes, "width": width_of(chunks.schema)}
+        counts = {"n_trained_on": n_vectors, "n_untrained": 0, "n_uncalibrated": 0}
+        return rows, lambda: notes | counts | {"centres_version": self._centres.version()}
+
+    def _derive_change(self, removed: DataFrame, added: DataFrame) -> Derived | None:
+        notes, (vectors, n_added, _) = self.notes(), _usable_vectors(added)
+        counts = {name: notes[name] + n_added for name in ("n_untrained", "n_uncalibrated")}
+        if not notes["n_cells"] or counts["n_untrained"] > _RETRAINED_SHARE * notes["n_trained_on"]:
+            return None
+        with Router(self.centres(), notes["n_cells"]) as router:
+            vectors = vectors.withColumn("cell", router.nearest_cells("vector")[0]).checkpoint()
+
+        staying = self.read().join(broadcast_if_small(removed.select("id")), "id", "left_anti")
+        after = staying.drop("distance").unionByName(vectors)
+        sizes = after.groupBy("cell").agg(F.count("*").alias("n_vectors"))
+        self._centres.replace(self.centres().drop("n_vectors").join(sizes, "cell", "left").fillna({"n_vectors": 0}))
+        centres = self._centres.read()
+        counts["n_chunks"] = n_vectors = centres.agg(F.sum("n_vectors")).first()[0]
+        if n_vectors and counts["n_uncalibrated"] > _RECALIBRATED_SHARE * n_vectors:
+            n_probes = self._probes_needed(after, n_vectors, centres, notes["n_cells"])
+            counts |= {"n_probes": n_probes, "n_uncalibrated": 0}
+        return _with_distances(vectors, centres), lambda: counts | {"centres_version": self._centres.version()}
+
+    def _probes_needed(self, vectors: DataFrame, n_vectors: int, centres: DataFrame, n_cells: int) -> int:
+        """How many of the nearest cells hold the share ``recall`` of a vector's true neighbours.
+
+        That depends on the data, so some vectors are searched for exactly: enough that the standard error of the
+        share is 0.4 times what may be missed. Each finds itself first.
+        """
+        if self.recall >= 1:
+            return n_cells
+        n_queries = math.ceil(self.recall / (1 - self.recall) / 0.4**2)
+        is_query = F.pmod(F.xxhash64("id", F.lit("calibration")), F.lit(n_vectors)) < n_queries
+        with Router(centres, n_cells) as router:
+            queries = vectors.where(is_query).select(F.col("id").alias("query_id"), "vector")
+            queries = queries.withColumn("cells", router.nearest_cells("vector", n_cells)).checkpoint()
+        # Only the cell of a neighbour matters, so it stands in for the id.
+        cells = vectors.select(F.col("cell").cast("string").alias("id"), "vector")
+        neighbours = _nearest_exactly(cells, queries.drop("cells"), _CALIBRATION_NEIGHBOURS + 1, {})
+        depths = neighbours.where(F.col("rank") > 1).join(queries.drop("vector"), "query_id")
+        depth = F.array_position("cells", F.col("id").cast("int"))
+        n_probes = depths.agg(F.ceil(F.percentile(depth, self.recall))).first()[0] or 1
+        log.info("a recall of %.2f takes %d of %d cells", self.recall, n_probes, n_cells)
+        return n_probes
 
 
 def vector_search(spark: SparkSession, data_dir: str, k: int = 10, index_dir: str | None = None) -> DataFrame:
@@ -460,33 +323,21 @@ def train_vector_cells(
     The distance is that of the vector, scaled to length 1, from the mean of its cell.
     """
     output_dir = output_dir or new_folder(spark, "vector-cells")
-    build_cells(index_to_search(spark, data_dir, index_dir), output_dir)
-    return spark.read.schema(CELL_VECTORS).parquet(f"{output_dir}/vectors").drop("vector")
-
-
-def search_cells(cells_dir: str, queries: DataFrame, k: int = 10) -> DataFrame:
-    """Answer queries from the search table that ``build_cells`` stored, reading only the cells they probe."""
-    spark = queries.sparkSession
-    ensure_checkpoint_dir(spark)
-    vectors = spark.read.schema(CELL_VECTORS).parquet(f"{cells_dir}/vectors")
-    centres = spark.read.schema(CELL_CENTRES).parquet(f"{cells_dir}/centres")
-
-    width = centres.agg(F.max(F.array_size("centre"))).first()[0] or 0
-    usable = queries.where(is_usable(F.col("embedding"), width))
-    requests = usable.select("query_id", packed("embedding").alias("vector"))
-    # Real queries lie further from the chunks than chunks do from each other, hence the margin.
-    return _nearest_by_probing(vectors.drop("distance"), requests, centres, k, margin=2)
+    cells = CellTable(spark, output_dir)
+    cells.follow(open_index(spark, data_dir, index_dir))
+    return cells.read().drop("vector")
 
 
 def vector_search_approx(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10, index_dir: str | None = None
 ) -> DataFrame:
-    """Build the search table, then find nearly the nearest chunks to each query in a few of its cells."""
-    output_dir = output_dir or new_folder(spark, "vector-cells")
-    index = index_to_search(spark, data_dir, index_dir)
-    queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
-    build_cells(index, output_dir)
-    return search_cells(output_dir, queries, k)
+    """Find nearly the nearest chunks to each query in a few cells of the search table in ``output_dir``.
+
+    The table is built if there is none, and otherwise only brought up to date with the index.
+    """
+    cells = CellTable(spark, output_dir or new_folder(spark, "vector-cells"))
+    cells.follow(open_index(spark, data_dir, index_dir))
+    return cells.search(spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet"), k)
 
 
 def related_chunks(
@@ -502,20 +353,20 @@ def related_chunks(
     Each chunk with a usable vector gets ``k`` others, never itself, in the table ``related``.
     """
     output_dir = output_dir or new_folder(spark, "related-chunks")
-    build_cells(index_to_search(spark, data_dir, index_dir), output_dir, recall)
-    vectors = spark.read.schema(CELL_VECTORS).parquet(f"{output_dir}/vectors")
-    centres = spark.read.schema(CELL_CENTRES).parquet(f"{output_dir}/centres")
+    cells = CellTable(spark, output_dir, recall)
+    cells.follow(open_index(spark, data_dir, index_dir))
 
     # Equal vectors have equal neighbours, so only the first of them searches. And since ties go to the
     # least ids, only the first k + 1 of them can ever be found.
-    copies = vectors.withColumn("query_id", F.sha2("vector", 256))
+    copies = cells.read().withColumn("query_id", F.sha2("vector", 256))
     leading = (
         copies.withColumn("copy_no", F.row_number().over(Window.partitionBy("query_id").orderBy("id")))
         .where(F.col("copy_no") <= k + 1)
         .checkpoint()
     )
-    queries = leading.where(F.col("copy_no") == 1).select("query_id", "vector")
-    neighbours = _nearest_by_probing(leading.select("id", "vector", "cell"), queries, centres, k + 1).drop("rank")
+    queries = cells.with_probes(leading.where(F.col("copy_no") == 1).select("query_id", "vector"), k + 1)
+    chunks = leading.select("id", "vector", "cell")
+    neighbours = nearest_in_cells(chunks, queries, k + 1, cells_per_group=cells.cells_per_group()).drop("rank")
 
     candidates = (
         join_skewed(copies.select("query_id", F.col("id").alias("own_id")), neighbours, ["query_id"])

@@ -14,8 +14,9 @@ from chunkmill.operators.embedding import Embedding
 from chunkmill.operators.enrichment import enrich, shareholder_lookup, with_shareholders
 from chunkmill.schema import INDEX, METADATA_FIELDS, SEARCH_RESULTS, SHAREHOLDER_RESULTS, TEXT_FIELDS
 from chunkmill.sources.corpus import CORPUS, read_records, route_files
-from chunkmill.sources.files import glob_paths, list_files, stream_files
+from chunkmill.sources.files import list_files, stream_files
 from chunkmill.sources.keyed_table import KeyedTable
+from chunkmill.sources.paths import glob_paths
 from chunkmill.sources.snapshots import JSONL, write_snapshot
 
 LOOKUP = "name_key string, actionnaires string"
@@ -81,7 +82,7 @@ def stream_enriched_chunks(
 
     def save(rows: DataFrame, batch_id: int) -> None:
         documents = to_documents(enrich(spread(rows, "row_id"), lookup.read()))
-        chunks = embedding.add_to(cut_into_chunks(documents, F.col("row_id"), rule, tokenizer))
+        chunks = embedding.add_durably(cut_into_chunks(documents, F.col("row_id"), rule, tokenizer), output_dir)
         write_snapshot(chunks, f"{output_dir}/snapshot/batch-{batch_id}", JSONL)
 
     (

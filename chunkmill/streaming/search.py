@@ -1,16 +1,16 @@
-"""Keeping the full-text search table in step with uploads, and answering requests as they arrive."""
+"""Keeping the search tables in step with uploads, and answering requests as they arrive."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chunkmill.cluster import new_folder
-from chunkmill.operators.keyword_search import EVERY_CHUNK, PostingsTable, keyword_hits
-from chunkmill.schema import CHUNK_UPLOADS, INDEX, SEARCH_QUERIES
-from chunkmill.sources.files import glob_paths
-from chunkmill.sources.keyed_table import index_to_search
-from chunkmill.streaming.uploads import admit_increment
+from chunkmill.operators.keyword_search import PostingsTable, keyword_hits
+from chunkmill.operators.vector_search import CellTable
+from chunkmill.schema import SEARCH_QUERIES
+from chunkmill.sources.paths import glob_paths
+from chunkmill.sources.search_table import open_index
+from chunkmill.streaming.uploads import stream_uploads
 
 HITS = "query_id long, rank int, id string, score double"
 
@@ -24,24 +24,22 @@ def stream_postings_refresh(
     """
     output_dir = output_dir or new_folder(spark, "stream-postings")
     postings = PostingsTable(spark, output_dir)
-    if not postings.exists():
-        postings.rebuild(spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet"))
+    stream_uploads(spark, data_dir, output_dir, files_per_trigger, [postings])
+    return postings.read()
 
-    def refresh(uploads: DataFrame, batch_id: int) -> None:
-        postings.refresh(admit_increment(uploads, ["upload_id"], output_dir, batch_id))
 
-    (
-        spark.readStream.schema(CHUNK_UPLOADS)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(f"{data_dir}/{{chunk_uploads.parquet}}")
-        .writeStream.foreachBatch(refresh)
-        .option("checkpointLocation", f"{output_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-        .awaitTermination()
-    )
-    postings.renew_totals()
-    return postings.rows.read().where(F.col("term") != EVERY_CHUNK)
+def stream_vector_search_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_trigger: int = 1_000, k: int = 10
+) -> DataFrame:
+    """Keep approximate vector search current while uploads arrive, and answer the queries from its table.
+
+    Each increment adds, replaces and removes only the vectors of the ids that it changes. The cells are learned
+    again only after the table has taken in three times the vectors that they were learned from.
+    """
+    output_dir = output_dir or new_folder(spark, "stream-vectors")
+    cells = CellTable(spark, output_dir)
+    stream_uploads(spark, data_dir, output_dir, files_per_trigger, [cells])
+    return cells.search(spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet"), k)
 
 
 def stream_fulltext_search(
@@ -52,18 +50,16 @@ def stream_fulltext_search(
     k: int = 10,
     index_dir: str | None = None,
 ) -> DataFrame:
-    """Answer search requests within their filters, from postings that are built once, and store the hits.
+    """Answer search requests within their filters, from postings that follow the index, and store the hits.
 
     Each increment has its own folder of hits, which a replay overwrites, so no request is answered twice.
     """
     output_dir = output_dir or new_folder(spark, "stream-search")
-    index = index_to_search(spark, data_dir, index_dir)
-    postings = PostingsTable(spark, output_dir)
-    if not postings.exists():
-        postings.rebuild(index)
+    index, postings = open_index(spark, data_dir, index_dir), PostingsTable(spark, output_dir)
 
     def answer(queries: DataFrame, batch_id: int) -> None:
-        hits = keyword_hits(postings.term_counts(queries), queries, k, filtered_index=index)
+        chunks = postings.follow(index)
+        hits = keyword_hits(postings.term_counts(queries), queries, k, filtered_index=chunks)
         hits.write.parquet(f"{output_dir}/hits/batch={batch_id}", mode="overwrite")
 
     (

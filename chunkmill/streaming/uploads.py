@@ -15,8 +15,10 @@ from chunkmill.functions.chunks import ACCEPTED, verdict
 from chunkmill.functions.vectors import l1_norm
 from chunkmill.operators.indexing import latest_per_id, reset_index
 from chunkmill.schema import CHUNK_UPLOADS, EMBEDDING_DIMENSIONS, INDEX, TEXT_FIELDS, width_of
-from chunkmill.sources.files import glob_paths, qualified, stream_files
+from chunkmill.sources.files import stream_files
 from chunkmill.sources.keyed_table import KeyedTable
+from chunkmill.sources.paths import glob_paths, qualified
+from chunkmill.sources.search_table import SearchTable
 from chunkmill.sources.snapshots import JSON, JSONL, SNAPSHOTS, read_snapshot_records
 
 log = logging.getLogger(__name__)
@@ -80,8 +82,8 @@ def stream_snapshots(
 ) -> int:
     """Upsert the snapshot files that this stream has not seen yet, and return the number of rows loaded.
 
-    With ``recreate`` the index is emptied at the first start, and never when the stream resumes. A stream
-    refuses to resume with another location, layout or index, or if its index is gone.
+    With ``recreate`` the stream's first valid records replace the index, so broken files cannot empty it, and
+    resuming never does. A stream refuses to resume with another location, layout or index, or if its index is gone.
     """
     spark, checkpoint = index.spark, f"{output_dir}/checkpoint"
     purpose = f"{layout} files from {qualified(spark, location)} into {qualified(spark, index.path)}"
@@ -89,13 +91,19 @@ def stream_snapshots(
     if is_resumed and not index.exists():
         raise FileNotFoundError(f"the stream in {output_dir} has loaded files into {index.path}, which is gone")
     files = stream_files(spark, location, f"{output_dir}/arrivals", files_per_trigger)
-    reset_index(index, recreate and not is_resumed)
-    dimensions, loaded = width_of(index.schema), []
+    reset_index(index, recreate=False)
+    ledger, loaded = KeyedTable(spark, f"{output_dir}/ledger", "verdict string, batch long"), []
+
+    def has_accepted(last_batch: int) -> bool:
+        return not ledger.read().where((F.col("verdict") == ACCEPTED) & (F.col("batch") <= last_batch)).isEmpty()
 
     def load(increment: DataFrame, batch_id: int) -> None:
-        records = read_snapshot_records(increment, layout, f"{output_dir}/broken_files/batch={batch_id}", index.schema)
+        is_first = recreate and not (batch_id and has_accepted(batch_id - 1))
+        schema = index.declared if is_first else index.schema
+        records = read_snapshot_records(increment, layout, f"{output_dir}/broken_files/batch={batch_id}", schema)
         records = records.withColumn("modified_micros", F.unix_micros("modified_at"))
-        loaded.append(index.upsert(admit_increment(records, RECORD_VERSION, output_dir, batch_id, dimensions)))
+        winners = admit_increment(records, RECORD_VERSION, output_dir, batch_id, width_of(schema))
+        loaded.append(index.replace(winners) if is_first and has_accepted(batch_id) else index.upsert(winners))
         log.info("%d rows loaded into %s so far", sum(loaded), index.path)
 
     (
@@ -144,22 +152,22 @@ def stream_jsonl_to_index(
     return index.read().select(*TEXT_FIELDS, l1_norm(F.col("embedding")).alias("embedding_l1"))
 
 
-def stream_upsert_index(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_trigger: int = 1_000
-) -> DataFrame:
-    """Apply the upload queue to the index. A late or redelivered upload never replaces a later one.
-
-    Refused uploads are written to ``failure_log``, each once. The index ends as ``upsert_index`` leaves it.
-    """
-    output_dir = output_dir or new_folder(spark, "stream-uploads")
+def stream_uploads(
+    spark: SparkSession, data_dir: str, output_dir: str, files_per_trigger: int, followers: Sequence[SearchTable] = ()
+) -> KeyedTable:
+    """Apply the upload queue to the index in ``output_dir``, and keep its search tables in step with each increment."""
     index = KeyedTable(spark, f"{output_dir}/index", INDEX)
     if not index.exists():
         first_rows = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
         index.replace(spread(first_rows, "id"))
+    for table in followers:
+        table.follow(index)
 
     def load(increment: DataFrame, batch_id: int) -> None:
         n_loaded = index.upsert(admit_increment(increment, ["upload_id"], output_dir, batch_id, width_of(index.schema)))
         log.info("%d rows loaded into %s", n_loaded, index.path)
+        for table in followers:
+            table.follow(index)
 
     (
         spark.readStream.schema(CHUNK_UPLOADS)
@@ -171,6 +179,17 @@ def stream_upsert_index(
         .start()
         .awaitTermination()
     )
+    return index
+
+
+def stream_upsert_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_trigger: int = 1_000
+) -> DataFrame:
+    """Apply the upload queue to the index. A late or redelivered upload never replaces a later one.
+
+    Refused uploads are written to ``failure_log``, each once. The index ends as ``upsert_index`` leaves it.
+    """
+    index = stream_uploads(spark, data_dir, output_dir or new_folder(spark, "stream-uploads"), files_per_trigger)
     return index.read().select(*TEXT_FIELDS, l1_norm(F.col("embedding")).alias("embedding_l1"))
 
 

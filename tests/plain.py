@@ -977,6 +977,54 @@ class Expected:
         held = {row["id"]: row for row in sent if row["status"] == "delivered"}
         return [row | {"is_current": held.get(row["id"]) is row} for row in sent]
 
+    def finish_ingest_after_outages(self, call_size=250, batch_size=500):
+        rows = sorted(self.corpus_chunks, key=lambda row: (row["doc_idx"], row["token_offset"], row["id"]))
+        calls = {text: n // call_size for n, text in enumerate(dict.fromkeys(row["content"] for row in rows))}
+        return [
+            pick(row, ["id", "content"], embedding_l1=l1(row["embedding"]), batch_no=n // batch_size)
+            | {"embedded_in": 1 + (calls[row["content"]] % 3 == 0), "delivered_in": 2 + (n // batch_size % 3 == 0)}
+            for n, row in enumerate(embedded(rows))
+        ]
+
+    def merge_runs_into_index(self):
+        records = self.snapshot_records("json") + self.snapshot_records("jsonl")
+        usable_records = (row for row in records if verdict(row) == "ok" and self._place(row["id"])[0] is not None)
+        winners = {(row["path"], row["id"]): row for row in usable_records}.values()
+        ordinals = {self._place(key)[0] for key in self.by_id} - {None}
+        first, numbers = max(map(int, ordinals), default=-1) + 1, {}
+        rows = [row | {"path": None, "old_id": None} for row in self.index]
+        for row in sorted(winners, key=lambda row: (row["path"], row["record_no"])):
+            number = numbers.setdefault((row["path"], self._place(row["id"])[0]), first + len(numbers))
+            rows.append(row | {"id": re.sub("[0-9]+", str(number), row["id"], count=1), "old_id": row["id"]})
+        return summary(rows, ["id", "path", "old_id", *TEXTS[1:]])
+
+    def search_across_indexes(self):
+        corpus = [pick(row, [*TEXTS, "embedding"]) for row in embedded(self.corpus_chunks)]
+        by_text = [query | {"embedding": np.float32(hashed(query["query_text"]))} for query in self.queries]
+        indexes = {"archive": (self.index, self.queries), "corpus": (corpus, by_text)}
+        pooled, by_vector = [], {}
+        for name, (rows, queries) in indexes.items():
+            named = [row | {"id": f"{name} {row['id']}"} for row in rows]
+            own = Expected(self.data_dir, index_chunks=named, search_queries=queries)
+            pooled, by_vector = pooled + named, by_vector | self._places(own._filtered(own.vector_scores))
+        both = Expected(self.data_dir, index_chunks=pooled)
+        lists = {"keyword_rank": self._places(both._filtered(both.keyword_scores)), "vector_rank": by_vector}
+        scores = defaultdict(Counter)
+        for places in lists.values():
+            for (query_id, key), place in places.items():
+                scores[query_id][key] += 1 / (60 + place)
+        return [
+            pick(hit, ["query_id", "rank"])
+            | dict(zip(["index_name", "id"], hit["id"].split(" ", 1)), score=hit["score"])
+            | {name: places.get((hit["query_id"], hit["id"])) for name, places in lists.items()}
+            | pick(both.by_id[hit["id"]], ["content"])
+            for hit in ranked(scores, 10)
+        ]
+
+    def after_uploads(self):
+        index = [pick(row, [*TEXTS, "embedding"]) for row in merged(self.index, self.winners)]
+        return Expected(self.data_dir, index_chunks=index)
+
     def sync_from(self, earlier):
         before, after = ({row["id"]: row for row in state.stream_corpus_to_index()} for state in (earlier, self))
         known_texts = {row["content"] for row in before.values()}

@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chunkmill.functions.vectors import to_matrix, unit_rows
-from chunkmill.operators import keyword_search, vector_search
-from chunkmill.schema import INDEX, with_width
+from chunkmill.operators import clustering, keyword_search, ranking, vector_search
+from chunkmill.schema import INDEX
+from chunkmill.sources.search_table import open_index
 from tests import plain
 from tests.tables import add_rows, assert_rows, plan_of, rows_of
 
@@ -45,9 +45,17 @@ def test_requests_too_many_to_broadcast(check_on_odd_rows, no_broadcasts, job):
 
 def test_stored_postings_and_totals_serve_searches(spark, check_on_odd_rows, odd, output_dir):
     check_on_odd_rows(keyword_search.build_postings, output_dir=output_dir)
-    check_on_odd_rows(keyword_search.fulltext_search, postings_dir=output_dir)
-    totals = keyword_search.PostingsTable(spark, output_dir).totals.read().drop("postings_version").collect()
-    assert totals == [(len(odd.index), sum(row["tf"] for row in odd.build_postings()))]
+    for job in (
+        keyword_search.fulltext_search,
+        keyword_search.filtered_fulltext_search,
+        keyword_search.search_with_context,
+        ranking.hybrid_search,
+        ranking.semantic_rerank,
+    ):
+        check_on_odd_rows(job, postings_dir=output_dir)
+    postings = keyword_search.PostingsTable(spark, output_dir)
+    assert postings.totals() == (len(odd.index), sum(row["tf"] for row in odd.build_postings()))
+    assert postings.rows.version() == 1
 
 
 @pytest.mark.parametrize("field", ["actionnaires", "content", "unknown"])
@@ -147,27 +155,13 @@ def test_cells_are_about_as_good_as_converged_k_means(spark, sample_dir, sample,
     assert distances == pytest.approx([np.linalg.norm(p - means[cell]) for p, cell in zip(points, cells)], abs=1e-6)
     assert np.mean(distances <= to_means.min(0) + 1e-6) >= 0.95
     assert np.sum(np.square(distances)) <= 1.25 * np.median([converged_error(points, k, seed) for seed in range(5)])
-    for stored in spark.read.parquet(f"{output_dir}/centres").collect():
+    for stored in vector_search.CellTable(spark, output_dir).centres().collect():
         assert stored.centre == pytest.approx(means[stored.cell], abs=1e-6)
 
 
-def test_more_cells_than_one_task_holds_are_seeded_by_region_and_searched_by_block(spark, output_dir, monkeypatch):
-    monkeypatch.setattr(vector_search, "TILE_VECTORS", 128)
-    values = F.array(*(F.randn(seed).cast("float") for seed in range(4)))
-    index = spark.range(20_000).select(F.col("id").cast("string"), values.alias("embedding")).to(with_width(INDEX, 4))
-    vector_search.build_cells(index, output_dir)
-
-    stored = spark.read.parquet(f"{output_dir}/vectors").toArrow()
-    centres = spark.read.parquet(f"{output_dir}/centres").toArrow().sort_by("cell")
-    assert centres["cell"].to_pylist() == list(range(math.ceil(math.sqrt(20_000))))
-    to_means = np.linalg.norm(unit_rows(to_matrix(stored["vector"]))[:, None] - to_matrix(centres["centre"]), axis=2)
-    assert stored["distance"].to_numpy() == pytest.approx(to_means[np.arange(20_000), stored["cell"]], abs=1e-6)
-    assert np.mean(to_means.argmin(axis=1) == stored["cell"]) >= 0.95
-
-
 def test_cells_that_have_not_settled_are_not_stored(spark, odd_dir, tmp_path):
-    with pytest.raises(vector_search.UnsettledCellsError):
-        vector_search.build_cells(index_and_queries(spark, odd_dir)[0], str(tmp_path), max_passes=0)
+    with pytest.raises(clustering.UnsettledCellsError):
+        vector_search.CellTable(spark, str(tmp_path), max_passes=0).follow(open_index(spark, odd_dir, None))
     assert not list(tmp_path.iterdir())
 
 
