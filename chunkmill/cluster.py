@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -149,3 +149,14 @@ def number_rows(ordered: DataFrame, name: str) -> DataFrame:
     )
     numbered = placed.join(F.broadcast(shifts), "_range").withColumn(name, F.col(name) + F.col("_shift"))
     return numbered.drop("_range", "_shift")
+
+
+def in_slices(rows: DataFrame, place: str, n_rows: int, slice_rows: int) -> Iterator[tuple[int, DataFrame]]:
+    """Rows that are numbered from 0, as numbered slices of ``slice_rows``. Each is read without the others."""
+    if n_rows <= slice_rows:
+        yield 0, rows
+        return
+    folder = new_folder(rows.sparkSession, "slices")
+    rows.withColumn("_slice", F.floor(F.col(place) / slice_rows)).write.partitionBy("_slice").parquet(folder)
+    for number in range(-(-n_rows // slice_rows)):
+        yield number, rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/_slice={number}")

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyarrow import fs
+from pyspark.errors import PythonException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,6 +103,16 @@ class BytePairs:
 
         return token_ends.asNondeterministic()(text)
 
+    def require_vocabulary(self, spark: SparkSession) -> None:
+        """Fail before any work if the vocabulary is missing. Only executors need it, so they have the last word."""
+        try:
+            _load_vocabulary(self.vocabulary, self.pattern)
+        except (LookupError, OSError) as error:
+            try:
+                spark.range(0, 1, 1, 1).select(self.split(F.col("id").cast("string"))).collect()
+            except PythonException:
+                raise LookupError(f"the vocabulary {self.vocabulary} cannot be loaded: {error}") from error
+
     def text_of(self, utf8: Column, tokens: Column, first: Column, n_tokens: Column) -> Column:
         """The text of a run of tokens. What remains of a character that the run cuts through is U+FFFD."""
         start, end = F.zeroifnull(F.get(tokens, first - 1)), F.get(tokens, first + n_tokens - 1)
@@ -116,6 +127,9 @@ class Words:
         """One element per token: its text. White space at both ends of the text belongs to no token."""
         return F.regexp_extract_all(text, F.lit(rf"\G(?:\A{SPACE}*+)?+({SPACE}*+{NON_SPACE}+)"), 1)
 
+    def require_vocabulary(self, spark: SparkSession) -> None:
+        """There is none to miss."""
+
     def text_of(self, utf8: Column, tokens: Column, first: Column, n_tokens: Column) -> Column:
         return F.array_join(F.slice(tokens, first + 1, n_tokens), "")
 

@@ -6,8 +6,10 @@ therefore carries its version, such as its ``upload_id``, and a receiver must ke
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Protocol
 
 import numpy as np
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from chunkmill.cluster import measure, new_folder, number_rows
-from chunkmill.remote import Retry, Service
+from chunkmill.remote import NO_QUOTA, Endpoint, Quota, Retry, Service, UnfinishedWorkError
 from chunkmill.schema import (
     CHUNK_UPLOADS,
     EMBEDDING_DIMENSIONS,
@@ -29,16 +31,16 @@ from chunkmill.schema import (
 from chunkmill.sources.keyed_table import KeyedTable
 
 OUTCOME = "attempts int, status string, waited_seconds double, error string"
-STATUSES = (
-    f"upload_id long, id string, batch_no long, run_no int, {OUTCOME}, is_rehearsal boolean, "
-    f"chunk {INDEX.simpleString()}"
-)
-FAILURE_COLUMNS = ("batch_no", "status", "error", "chunk.*")
 RECORD_WAITS_ONLY = Retry(sleep=lambda seconds: None)
 
 
 class Receiver(Protocol):
-    """An outside index. Where no job recreates it, a plain function will do."""
+    """An outside index. For a queue of uploads a plain function will do.
+
+    Jobs that remember what they have sent need its ``target``: a name that no other receiver has, such as its address.
+    """
+
+    target: str
 
     def __call__(self, batch_no: int, chunks: pa.Table) -> Sequence[bool]:
         """Take the index fields and version columns of a batch, and tell for each row whether it was accepted."""
@@ -56,6 +58,11 @@ class HostedIndex:
 
     service: Service
     recreating_service: Service | None = None
+    name: str | None = None
+
+    @property
+    def target(self) -> str | None:
+        return self.name or (self.service.url if isinstance(self.service, Endpoint) else None)
 
     def __call__(self, batch_no: int, chunks: pa.Table) -> list[bool]:
         records = [{name: value for name, value in row.items() if value is not None} for row in chunks.to_pylist()]
@@ -80,6 +87,7 @@ class RehearsalReceiver:
     dimensions: int = EMBEDDING_DIMENSIONS
     _batch: pa.Table | None = None
     _n_calls: int = 0
+    target = "rehearsal"
 
     def __call__(self, batch_no: int, chunks: pa.Table) -> list[bool]:
         self._batch, self._n_calls = chunks, self._n_calls + 1 if chunks is self._batch else 1
@@ -97,6 +105,28 @@ class RehearsalReceiver:
         self.dimensions = width_of(schema)
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """Where chunks go, under which fields and limits, and whether the receiver first recreates its index."""
+
+    receiver: Receiver
+    schema: StructType = field(default_factory=lambda: INDEX)
+    recreate: bool = True
+    batch_size: int = UPLOAD_BATCH_SIZE
+    retry: Retry = Retry()
+    quota: Quota = NO_QUOTA
+
+    def __post_init__(self) -> None:
+        if self.batch_size < 1:
+            raise ValueError(f"the batch size must be positive, not {self.batch_size}")
+
+    @property
+    def target(self) -> str:
+        if not (target := getattr(self.receiver, "target", None)):
+            raise ValueError("the receiver must name its target, or what was sent to another could pass for its own")
+        return target
+
+
 def in_batches(uploads: DataFrame, batch_size: int = UPLOAD_BATCH_SIZE) -> DataFrame:
     """Each upload once, with its ``batch_no`` and ``slot`` by ascending ``upload_id``. Only ids are sorted."""
     if batch_size < 1:
@@ -138,6 +168,7 @@ def send_batches(
     version: Sequence[str],
     within: Sequence[str] = (),
     fields: Sequence[str] = tuple(INDEX.names),
+    quota: Quota = NO_QUOTA,
 ) -> DataFrame:
     """Each row's ``OUTCOME``. Evaluating this sends the batches from tasks, so store it once and read that.
 
@@ -154,7 +185,8 @@ def send_batches(
         chunks, n_rows = batch.select([*fields, *version]), batch.num_rows
 
         def call() -> np.ndarray:
-            return np.asarray(receiver(batch["batch_no"][0].as_py(), chunks), bool).reshape(n_rows)
+            with quota.request():
+                return np.asarray(receiver(batch["batch_no"][0].as_py(), chunks), bool).reshape(n_rows)
 
         outcome = retry.attempt(call)
         failed = outcome.error is not None
@@ -170,16 +202,92 @@ def send_batches(
             }
         )
 
-    return queued.groupBy(*within, "batch_no").applyInArrow(send, schema)
+    callers = queued.repartition(quota.n_tasks, *within, "batch_no") if quota.n_tasks else queued
+    return callers.groupBy(*within, "batch_no").applyInArrow(send, schema)
 
 
-def _status_table(spark: SparkSession, output_dir: str, is_rehearsal: bool) -> tuple[KeyedTable, bool]:
-    """The status table, and whether it holds a delivery of the same kind, real or rehearsed, to go on from."""
-    table = KeyedTable(spark, f"{output_dir}/statuses", STATUSES, key="upload_id")
-    any_row = table.read().select("is_rehearsal").first() if table.exists() else None
-    if any_row and is_rehearsal and not any_row.is_rehearsal:
-        raise ValueError(f"{table.path} records a real delivery, which a run without a receiver would falsify")
-    return table, any_row is not None and bool(any_row.is_rehearsal) == is_rehearsal
+class Outbox:
+    """The ``statuses`` of the rows of one ``load``, among which failed batches stay queued with their chunks.
+
+    ``load`` names what is sent and to whom. Statuses of any other load count for nothing, and are replaced with the
+    first step. ``version`` declares the columns that order a batch, and ``within`` names those that batch numbers
+    count within. A row's ``attempts`` are those of all runs, and ``run_no`` is the run that last sent it.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, delivery: Delivery, load: str, version: str, within: Sequence[str] = ()
+    ):
+        self.delivery, self.within, self.failure_log = delivery, within, f"{folder}/failure_log"
+        self.version = StructType.fromDDL(version).names
+        columns = f"{version}, id string, batch_no long, {OUTCOME}, last_attempts int, run_no int, batch string"
+        schema = StructType.fromDDL(columns).add("chunk", StructType.fromDDL(delivery.schema.toDDL()))
+        self.statuses = KeyedTable(spark, f"{folder}/statuses", schema, key="batch")
+        earlier = self.statuses.notes()
+        self.is_begun = earlier.get("load") == load
+        self._notes = earlier | {"run_no": earlier["run_no"] + 1} if self.is_begun else {"load": load, "run_no": 1}
+
+    @property
+    def last_step(self) -> int | None:
+        return self._notes.get("step")
+
+    def send(self, queued: DataFrame, step: int = 0) -> None:
+        """Send the batches of the load's next ``step``. Before the first, the receiver may recreate its index."""
+        if not self.is_begun and self.delivery.recreate:
+            self.delivery.receiver.recreate_index(self.delivery.schema)
+        store = self.statuses.append if self.is_begun else self.statuses.replace
+        store(self._outcomes(queued.withColumn("spent", F.lit(0))), lambda _: self._notes | {"step": step})
+        self.is_begun, self._notes["step"] = True, step
+
+    def resend_failed(self) -> None:
+        """Send exactly the batches that failed every attempt, from the stored chunks. Rejected rows are not resent."""
+        failed = self.read().where(F.col("status") == "failed")
+        if not failed.isEmpty():
+            queued = failed.select(*self.version, "batch_no", F.col("attempts").alias("spent"), "chunk.*")
+            self.statuses.upsert(self._outcomes(queued), approve=lambda _: self._notes)
+
+    def read(self) -> DataFrame:
+        return self.statuses.read(None if self.is_begun else 0)
+
+    def log_failures(self) -> DataFrame:
+        """Write the rows that are not delivered to ``failure_log``, and return all statuses."""
+        failures = self.read().where(F.col("status") != "delivered")
+        described = failures.select(*self.version, "batch_no", "status", "error", "chunk.*")
+        described.write.parquet(self.failure_log, mode="overwrite")
+        return self.read()
+
+    def _outcomes(self, queued: DataFrame) -> DataFrame:
+        to = self.delivery
+        outcomes = send_batches(queued, to.receiver, to.retry, self.version, self.within, to.schema.names, to.quota)
+        return outcomes.withColumns(
+            {
+                "attempts": F.col("attempts") + F.col("spent"),
+                "last_attempts": F.col("attempts"),
+                "run_no": F.lit(self._notes["run_no"]),
+                "batch": F.to_json(F.struct(*self.within, "batch_no")),
+            }
+        )
+
+
+def require_sent(statuses: DataFrame) -> DataFrame:
+    """The statuses as they are, unless a batch has failed."""
+    if n_failed := statuses.where(F.col("status") == "failed").count():
+        raise UnfinishedWorkError(f"{n_failed} rows are in failed batches, which the same run sends again")
+    return statuses
+
+
+def _upload_outbox(
+    spark: SparkSession, output_dir: str, delivery: Delivery, is_rehearsal: bool, resume: bool
+) -> Outbox:
+    """An outbox for the upload queue: to ``resume``, that of the last delivery of the same kind to this receiver."""
+    kind, target = "rehearsal" if is_rehearsal else "real", getattr(delivery.receiver, "target", None)
+    earlier = KeyedTable(spark, f"{output_dir}/statuses", "batch string").notes().get("load")
+    earlier_kind, earlier_target, _ = json.loads(earlier) if earlier else (None, None, None)
+    if is_rehearsal and earlier_kind == "real":
+        raise ValueError(f"{output_dir} records a real delivery, which a run without a receiver would falsify")
+    # Receivers without a name cannot be told apart, so the caller is taken at their word.
+    goes_on = resume and earlier_kind == kind and (None in (target, earlier_target) or target == earlier_target)
+    load = earlier if goes_on else json.dumps([kind, target, uuid.uuid4().hex])
+    return Outbox(spark, output_dir, delivery, load, "upload_id long")
 
 
 def assign_batches(spark: SparkSession, data_dir: str, batch_size: int = UPLOAD_BATCH_SIZE) -> DataFrame:
@@ -195,6 +303,7 @@ def deliver_batches(
     receiver: Receiver | None = None,
     retry: Retry = Retry(),
     batch_size: int = UPLOAD_BATCH_SIZE,
+    quota: Quota = NO_QUOTA,
 ) -> DataFrame:
     """Send the whole queue. A batch that fails every attempt is recorded and doesn't stop the others.
 
@@ -204,15 +313,11 @@ def deliver_batches(
     output_dir = output_dir or new_folder(spark, "delivery")
     if is_rehearsal := receiver is None:
         receiver, retry = RehearsalReceiver(unreliable=True), RECORD_WAITS_ONLY
-    table, _ = _status_table(spark, output_dir, is_rehearsal)
+    delivery = Delivery(receiver, INDEX, False, batch_size, retry, quota)
+    outbox = _upload_outbox(spark, output_dir, delivery, is_rehearsal, resume=False)
     uploads = spark.read.schema(CHUNK_UPLOADS).parquet(f"{data_dir}/chunk_uploads.parquet").drop("saved_at")
-
-    outcomes = send_batches(gather_batches(uploads, batch_size), receiver, retry, ["upload_id"])
-    table.replace(outcomes.withColumns({"run_no": F.lit(1), "is_rehearsal": F.lit(is_rehearsal)}))
-    statuses = table.read()
-    failures = statuses.where(F.col("status") != "delivered").select("upload_id", *FAILURE_COLUMNS)
-    failures.write.parquet(f"{output_dir}/failure_log", mode="overwrite")
-    return statuses.select("upload_id", "id", "batch_no", "attempts", "status", "waited_seconds")
+    outbox.send(gather_batches(uploads, batch_size))
+    return outbox.log_failures().select("upload_id", "id", "batch_no", "attempts", "status", "waited_seconds")
 
 
 def resume_delivery(
@@ -221,22 +326,17 @@ def resume_delivery(
     output_dir: str | None = None,
     receiver: Receiver | None = None,
     retry: Retry = Retry(),
+    quota: Quota = NO_QUOTA,
 ) -> DataFrame:
     """Resend the batches that the status table shows as failed, after a first delivery if there was none.
 
     Without a ``receiver`` this is a rehearsal in which the receiver has recovered. It refuses the statuses of a
-    real delivery, and for a real receiver those of a rehearsal count as no delivery.
+    real delivery, and for a real receiver those of a rehearsal or of another target count as no delivery.
     """
     output_dir = output_dir or new_folder(spark, "delivery")
-    table, can_resume = _status_table(spark, output_dir, is_rehearsal=receiver is None)
-    if not can_resume:
-        deliver_batches(spark, data_dir, output_dir, receiver, retry)
-
-    failed = table.read().where(F.col("status") == "failed")
-    queued = failed.select("upload_id", "batch_no", "run_no", "is_rehearsal", failed.attempts.alias("spent"), "chunk.*")
-    outcomes = send_batches(queued, receiver or RehearsalReceiver(), retry, ["upload_id"])
-    table.upsert(outcomes.withColumns({"run_no": F.col("run_no") + 1, "attempts": F.col("attempts") + F.col("spent")}))
-    statuses = table.read()
-    failures = statuses.where(F.col("status") != "delivered").select("upload_id", *FAILURE_COLUMNS)
-    failures.write.parquet(f"{output_dir}/failure_log", mode="overwrite")
-    return statuses.select("upload_id", "id", "batch_no", "run_no", "attempts", "status")
+    delivery = Delivery(receiver or RehearsalReceiver(), INDEX, False, retry=retry, quota=quota)
+    if not _upload_outbox(spark, output_dir, delivery, receiver is None, resume=True).is_begun:
+        deliver_batches(spark, data_dir, output_dir, receiver, retry, quota=quota)
+    outbox = _upload_outbox(spark, output_dir, delivery, receiver is None, resume=True)
+    outbox.resend_failed()
+    return outbox.log_failures().select("upload_id", "id", "batch_no", "run_no", "attempts", "status")

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache, partial
 from itertools import chain
 from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,8 +23,18 @@ from chunkmill.functions.chunks import ACCEPTED, verdict
 from chunkmill.functions.vectors import l1_norm, unit_rows
 from chunkmill.operators.chunking import BytePairs
 from chunkmill.operators.indexing import latest_per_id
-from chunkmill.remote import NO_QUOTA, Quota, Retry, Service, in_request_order
-from chunkmill.schema import CHUNK_UPLOADS, EMBED_BATCH_SIZE, EMBEDDING_DIMENSIONS, INDEX, MAX_MODEL_TOKENS, width_of
+from chunkmill.operators.vector_store import VectorStore
+from chunkmill.remote import NO_QUOTA, Outcome, Quota, Retry, Service, in_request_order
+from chunkmill.schema import (
+    CHUNK_UPLOADS,
+    EMBED_BATCH_SIZE,
+    EMBEDDING_DIMENSIONS,
+    INDEX,
+    MAX_MODEL_TOKENS,
+    model_of,
+    width_of,
+    with_width,
+)
 from chunkmill.sources.keyed_table import KeyedTable
 
 # A run of letters and numbers: the search terms again, for embedders, which are handed Python strings.
@@ -31,7 +42,11 @@ TERM = re.compile(r"[^\W_]+")
 
 
 class Embedder(Protocol):
-    """Any picklable object that returns one vector of ``dimensions`` values per text, in order."""
+    """Any picklable object that returns one vector of ``dimensions`` values per text, in order.
+
+    It may name its ``model``, say that it ``is_free`` so that its vectors are not worth keeping, and offer
+    ``numbered_call(call_no, texts)`` to learn which of a run's calls it is making.
+    """
 
     dimensions: int
 
@@ -47,6 +62,11 @@ class HashingEmbedder:
 
     dimensions: int = EMBEDDING_DIMENSIONS
     scaled: bool = True
+    is_free = True
+
+    @property
+    def model(self) -> str:
+        return "hashing" if self.scaled else "hashing-unscaled"
 
     def __call__(self, texts: Sequence[str]) -> np.ndarray:
         terms = [TERM.findall(text.lower()) for text in texts]
@@ -126,10 +146,28 @@ class Embedding:
         """How many tasks may call the embedder, if it has a quota that says so."""
         return getattr(self.embedder, "quota", NO_QUOTA).n_tasks
 
-    def require_width_of(self, index: StructType) -> None:
-        """Refuse an index that would refuse the vectors, before any of them is paid for."""
+    @cached_property
+    def model(self) -> str:
+        """What tells these vectors from others: the model's name, or else a digest of the embedder, and the width."""
+        name = getattr(self.embedder, "model", None) or hashlib.sha256(cloudpickle.dumps(self.embedder)).hexdigest()
+        return f"{name}/{self.embedder.dimensions}"
+
+    def index_for(self, index: StructType) -> StructType:
+        """An index's fields, bound to this model."""
+        return with_width(index, self.embedder.dimensions, self.model)
+
+    def require_match(self, index: StructType) -> None:
+        """Refuse an index of another width or model, before any vector is paid for or compared."""
         if self.embedder.dimensions != width_of(index):
             raise ValueError(f"the embedder's width is {self.embedder.dimensions}, but the index's {width_of(index)}")
+        if model_of(index) not in (None, self.model):
+            raise ValueError(f"the index holds vectors of the model {model_of(index)}, not of {self.model}")
+
+    def add_durably(self, chunks: DataFrame, output_dir: str, order: Sequence[str] = ("id",)) -> DataFrame:
+        """Like ``add_to``, but what is paid for goes through the ``VectorStore`` in ``<output_dir>/vectors``."""
+        if getattr(self.embedder, "is_free", False):
+            return self.add_to(chunks)
+        return VectorStore(chunks.sparkSession, f"{output_dir}/vectors", self).add_to(chunks, order)
 
     def add_to(self, rows: DataFrame, text: str = "content") -> DataFrame:
         """The rows with the ``embedding`` of their text, made in no more tasks than the embedder's quota allows."""
@@ -156,11 +194,24 @@ class Embedding:
         filled = [row for row, text in enumerate(texts) if text]
         for start in range(0, len(filled), self.batch_size):
             rows = filled[start : start + self.batch_size]
-            vectors[rows] = self.retry.call(self._checked_call, [texts[row] for row in rows])
+            vectors[rows] = self.retry.call(self._checked_call, self.embedder, [texts[row] for row in rows])
         return vectors
 
-    def _checked_call(self, texts: list[str]) -> np.ndarray:
-        vectors, expected = np.asarray(self.embedder(texts), np.float64), (len(texts), self.embedder.dimensions)
+    def attempt(self, texts: Sequence[str | None], call_no: int) -> Outcome:
+        """The ``vectors`` of one numbered call, or the error with which its last attempt failed."""
+        numbered_call = getattr(self.embedder, "numbered_call", None)
+        embed = partial(numbered_call, call_no) if numbered_call else self.embedder
+        vectors, rows = np.zeros((len(texts), self.embedder.dimensions)), np.flatnonzero(list(map(bool, texts)))
+
+        def call() -> np.ndarray:
+            if len(rows):
+                vectors[rows] = self._checked_call(embed, [texts[row] for row in rows])
+            return vectors
+
+        return self.retry.attempt(call)
+
+    def _checked_call(self, embed: Callable[[list[str]], ArrayLike], texts: list[str]) -> np.ndarray:
+        vectors, expected = np.asarray(embed(texts), np.float64), (len(texts), self.embedder.dimensions)
         if vectors.shape != expected:
             raise ValueError(f"the embedder returned vectors of shape {vectors.shape}, not {expected}")
         if not np.isfinite(vectors).all():
@@ -173,11 +224,12 @@ def embed_chunks(
 ) -> DataFrame:
     """Store every chunk with a new vector, and return the vectors' values that are not zero.
 
-    Stored vectors are ignored. ``chunks`` gets the full vectors; a chunk without terms has the zero vector.
+    Stored vectors are ignored. ``chunks`` gets the full vectors; a chunk without terms has the zero vector. After
+    an outage of a paid model, a rerun in the same ``output_dir`` embeds only what is missing.
     """
     output_dir = output_dir or new_folder(spark, "embed-chunks")
     chunks = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet").drop("embedding")
-    embedded = embedding.add_to(spread(chunks, "id"))
+    embedded = embedding.add_durably(spread(chunks, "id"), output_dir).select(*INDEX.names)
     embedded.write.parquet(f"{output_dir}/chunks", mode="overwrite")
     return (
         spark.read.schema(embedded.schema)
@@ -201,11 +253,9 @@ def embed_with_hosted_model(
     """
     output_dir = output_dir or new_folder(spark, "embed-hosted")
     chunks = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet").drop("embedding")
-    chunks = spread(chunks, "id").withColumn("digest", F.sha2("content", 256))
-
-    texts = chunks.where(F.col("content") != "").select("digest", "content").dropDuplicates(["digest"])
-    vectors = Embedding(embedder, embedder.max_inputs, retry).add_to(texts).drop("content")
-    embedded = join_skewed(chunks, vectors, ["digest"], "left").select(*INDEX.names)
+    has_text = (F.col("content") != "").eqNullSafe(True)
+    paid = Embedding(embedder, embedder.max_inputs, retry).add_durably(spread(chunks, "id").where(has_text), output_dir)
+    embedded = paid.unionByName(chunks.where(~has_text), allowMissingColumns=True).select(*INDEX.names)
     embedded.write.parquet(f"{output_dir}/chunks", mode="overwrite")
 
     stored = spark.read.schema(embedded.schema).parquet(f"{output_dir}/chunks")
@@ -229,10 +279,10 @@ def backfill_embeddings(
     if not index.exists():
         first_rows = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
         index.replace(spread(first_rows, "id"))
-    embedding.require_width_of(index.schema)
+    embedding.require_match(index.schema)
 
     lacking = index.read().where(F.col("embedding").isNull() & (F.col("content") != ""))
-    index.upsert(embedding.add_to(lacking))
+    index.upsert(embedding.add_durably(lacking, output_dir))
 
     return (
         index.read()

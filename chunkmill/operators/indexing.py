@@ -17,11 +17,30 @@ from chunkmill.cluster import ensure_checkpoint_dir, join_skewed, new_folder, sp
 from chunkmill.functions.chunks import ACCEPTED, document_of, verdict
 from chunkmill.functions.vectors import l1_norm
 from chunkmill.schema import CHUNK_UPLOADS, EMBEDDING_DIMENSIONS, INDEX, NOT_FOUND, TEXT_FIELDS, width_of
-from chunkmill.sources.keyed_table import KeyedTable
+from chunkmill.sources.keyed_table import Approval, KeyedTable
 
 log = logging.getLogger(__name__)
 
 
+class RefusedLoadError(RuntimeError):
+    """A load failed its check before it went live, so the index is as it was."""
+
+
+def guard_against_loss(index: KeyedTable, reports: Sequence[str], min_kept_share: float = 0.0) -> Approval:
+    """Refuse to replace an index that has rows by a damaged load with no more than ``min_kept_share`` as many.
+
+    A load is damaged if one of its ``reports``, of broken files or refused records, has an entry. A sound load may
+    be of any size, and even empty.
+    """
+
+    def approve(staged: DataFrame) -> None:
+        if index.partitions() and (n_staged := staged.count()) <= min_kept_share * (n_live := index.read().count()):
+            if damaged := [report for report in reports if not index.spark.read.parquet(report).isEmpty()]:
+                raise RefusedLoadError(f"{n_staged} rows would replace the {n_live} of {index.path}; see {damaged}")
+
+    return approve
+
+
 def latest_per_id(uploads: DataFrame, order: Sequence[str]) -> DataFrame:
     """The whole last row of each ``id``. Tasks pick their own winners first, so a hot id shuffles little."""
     others = [name for name in uploads.columns if name != "id"]

@@ -26,7 +26,7 @@ from chunkmill.operators.documents import (
 )
 from chunkmill.operators.embedding import Embedding
 from chunkmill.operators.enrichment import attribute_lookup, enrich, shareholder_lookup
-from chunkmill.operators.indexing import admit_uploads, require_valid
+from chunkmill.operators.indexing import admit_uploads, guard_against_loss, require_valid
 from chunkmill.schema import (
     EMBEDDING_DIMENSIONS,
     INDEX,
@@ -73,6 +73,7 @@ def ingest_corpus_to_index(
     chunks. Returns the index.
     """
     output_dir = output_dir or new_folder(spark, "ingest")
+    tokenizer.require_vocabulary(spark)
     files = route_files(list_files(spark, f"{data_dir}/{corpus}"))
     records = read_records(files, f"{output_dir}/unreadable_files", prepare=with_row_text)
 
@@ -97,11 +98,12 @@ def ingest_corpus_with_embeddings(
     embedding: Embedding = Embedding(),
     tokenizer: Tokenizer = BytePairs(),
 ) -> DataFrame:
-    """The vector run: chunks in the model's vocabulary, and an index of the embedder's width.
+    """The vector run: chunks in the model's vocabulary, and an index that is bound to that model.
 
     The index is loaded from the JSON lines snapshot, so each chunk is embedded once.
     """
     output_dir = output_dir or new_folder(spark, "ingest-vectors")
+    tokenizer.require_vocabulary(spark)
     files = route_files(list_files(spark, f"{data_dir}/{corpus}"))
     records = read_records(files, f"{output_dir}/unreadable_files", prepare=with_row_text)
 
@@ -109,10 +111,10 @@ def ingest_corpus_with_embeddings(
     lookup = shareholder_lookup(records.where(is_lookup), FILE_ORDER)
     numbered = to_numbered_documents(records.where(~is_lookup), FILE_ORDER)
     chunks = cut_into_chunks(enrich(numbered, lookup), F.col("doc_idx"), rule, tokenizer)
-    n_chunks = write_snapshot(embedding.add_to(chunks), f"{output_dir}/snapshot", JSONL)
+    n_chunks = write_snapshot(embedding.add_durably(chunks, output_dir), f"{output_dir}/snapshot", JSONL)
 
     dimensions = embedding.embedder.dimensions
-    index = KeyedTable(spark, f"{output_dir}/index", with_width(INDEX, dimensions))
+    index = KeyedTable(spark, f"{output_dir}/index", embedding.index_for(INDEX))
     n_loaded = index.replace(require_valid(read_snapshot(spark, f"{output_dir}/snapshot", JSONL), dimensions))
     log.info("%d chunks were embedded, and %d rows were loaded", n_chunks, n_loaded)
     return index.read().select(*TEXT_FIELDS, l1_norm(F.col("embedding")).alias("embedding_l1"))
@@ -136,6 +138,7 @@ def ingest_into_existing_index(
         first_rows = spark.read.schema(INDEX).parquet(f"{data_dir}/index_chunks.parquet")
         index.replace(spread(first_rows, "id"))
 
+    tokenizer.require_vocabulary(spark)
     files = route_files(list_files(spark, f"{data_dir}/{corpus}")).where(F.col("route") == "csv")
     records = read_records(files, f"{output_dir}/unreadable_files", prepare=with_row_text)
     documents = to_numbered_documents(records, FILE_ORDER).withColumn("actionnaires", F.lit(NOT_FOUND))
@@ -152,14 +155,19 @@ def save_table_chunks(
     embedding: Embedding | None = None,
     tokenizer: Tokenizer = BytePairs(),
 ) -> None:
-    """Prepare, chunk and optionally embed the source rows and reports in tables, and save them as JSON lines."""
+    """Prepare, chunk and optionally embed the source rows and reports in tables, and save them as JSON lines.
+
+    Paid vectors are kept beside the snapshot.
+    """
+    tokenizer.require_vocabulary(spark)
     rows = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
     reports = spark.read.schema(TEXT_REPORTS).parquet(f"{data_dir}/text_reports.parquet")
     lookup_rows = spark.read.schema(SHAREHOLDER_RESULTS).parquet(f"{data_dir}/shareholder_results.parquet")
 
     numbered = to_numbered_documents(combine_sources(rows, reports), TABLE_ORDER)
     chunks = cut_into_chunks(enrich(numbered, shareholder_lookup(lookup_rows)), F.col("doc_idx"), rule, tokenizer)
-    n_chunks = write_snapshot(embedding.add_to(chunks) if embedding else chunks, snapshot_dir, JSONL)
+    chunks = embedding.add_durably(chunks, snapshot_dir.rstrip("/").rpartition("/")[0]) if embedding else chunks
+    n_chunks = write_snapshot(chunks, snapshot_dir, JSONL)
     log.info("%d documents gave %d chunks", numbered.count(), n_chunks)
 
 
@@ -174,8 +182,8 @@ def ingest_tables_to_index(
     """Run the full ingest over source rows and reports that have landed in tables, and recreate the index."""
     output_dir = output_dir or new_folder(spark, "ingest-tables")
     save_table_chunks(spark, data_dir, f"{output_dir}/snapshot", rule, embedding, tokenizer)
-    dimensions = embedding.embedder.dimensions if embedding else EMBEDDING_DIMENSIONS
-    index = KeyedTable(spark, f"{output_dir}/index", with_width(INDEX, dimensions))
+    index = KeyedTable(spark, f"{output_dir}/index", embedding.index_for(INDEX) if embedding else INDEX)
+    dimensions = width_of(index.declared)
     n_loaded = index.replace(require_valid(read_snapshot(spark, f"{output_dir}/snapshot", JSONL), dimensions))
     log.info("%d rows were loaded", n_loaded)
     return index.read().select(*TEXT_FIELDS)
@@ -260,17 +268,20 @@ def reload_json_snapshot(
     snapshots: str = SNAPSHOTS,
     output_dir: str | None = None,
     dimensions: int = EMBEDDING_DIMENSIONS,
+    min_kept_share: float = 0.0,
 ) -> DataFrame:
     """Recreate the index from saved JSON array snapshots, without chunking or embedding again.
 
     Broken files are listed in ``broken_files`` and refused records in ``failure_log``. Of the valid records
-    with one id, that of the latest file wins.
+    with one id, that of the latest file wins. If there were such losses, the load replaces an index only if it has
+    more than ``min_kept_share`` as many rows; by default, any at all.
     """
     output_dir = output_dir or new_folder(spark, "reload-json")
     index = KeyedTable(spark, f"{output_dir}/index", with_width(INDEX, dimensions))
     files = list_snapshot_files(spark, f"{data_dir}/{snapshots}", JSON, required=index.exists())
     records = read_snapshot_records(files, JSON, f"{output_dir}/broken_files")
-    n_loaded = index.replace(admit_uploads(records, RECORD_ORDER, f"{output_dir}/failure_log", dimensions))
+    guard = guard_against_loss(index, [f"{output_dir}/broken_files", f"{output_dir}/failure_log"], min_kept_share)
+    n_loaded = index.replace(admit_uploads(records, RECORD_ORDER, f"{output_dir}/failure_log", dimensions), guard)
     log.info("%d rows were loaded", n_loaded)
     return index.read().select(*TEXT_FIELDS, l1_norm(F.col("embedding")).alias("embedding_l1"))
 

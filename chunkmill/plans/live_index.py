@@ -18,14 +18,14 @@ from chunkmill.operators.documents import FILE_ORDER, to_documents, with_row_tex
 from chunkmill.operators.embedding import Embedding
 from chunkmill.operators.enrichment import enrich, shareholder_lookup
 from chunkmill.operators.indexing import admit_uploads
-from chunkmill.operators.keyword_search import FILTERS, keyword_hits, scan_term_counts
+from chunkmill.operators.keyword_search import FILTERS, keyword_hits, open_for_keywords
 from chunkmill.operators.ranking import N_CANDIDATES, CorpusEmbedder, embedding_scorer, judge_hits, rerank
 from chunkmill.operators.vector_search import nearest_chunks
 from chunkmill.plans.ingest import ingest_corpus_with_embeddings
-from chunkmill.schema import CHUNK_UPLOADS, INDEX, RELEVANCE_LABELS, SEARCH_QUERIES, TEXT_FIELDS, with_width
+from chunkmill.schema import CHUNK_UPLOADS, INDEX, RELEVANCE_LABELS, SEARCH_QUERIES, TEXT_FIELDS, model_of
 from chunkmill.sources.corpus import CORPUS, read_records, route_files
 from chunkmill.sources.files import list_files
-from chunkmill.sources.keyed_table import KeyedTable, index_to_search
+from chunkmill.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -34,18 +34,21 @@ MANIFEST = "path string, stamp long, id string, name string, filename string"
 
 
 def search_stored_index(
-    index_dir: str, queries: DataFrame, embedding: Embedding = Embedding(), k: int = 10
+    index_dir: str,
+    queries: DataFrame,
+    embedding: Embedding = Embedding(),
+    k: int = 10,
+    postings_dir: str | None = None,
 ) -> DataFrame:
     """Answer each query within its filters by the ``method`` 'fulltext', 'vector' and 'semantic'.
 
-    ``embedding`` must be the one that made the index's vectors; a query's own vector is ignored.
+    Any ``embedding`` but the one that made the index's vectors is refused. A query's own vector is ignored.
     """
     spark = queries.sparkSession
-    index = index_to_search(spark, "", index_dir)
-    embedding.require_width_of(index.schema)
-    ensure_checkpoint_dir(spark)
+    embedding.require_match(KeyedTable(spark, index_dir, embedding.index_for(INDEX)).schema)
+    index, counts = open_for_keywords(spark, "", queries, index_dir, postings_dir)
 
-    candidates = keyword_hits(scan_term_counts(index, queries), queries, N_CANDIDATES, index).checkpoint()
+    candidates = keyword_hits(counts, queries, N_CANDIDATES, index).checkpoint()
     by_keywords = candidates.where(F.col("rank") <= k)
     by_vector = nearest_chunks(index, embedding.add_to(queries, "query_text"), k, FILTERS)
     by_meaning = rerank(candidates, index, queries, embedding_scorer(embedding), k, embedding.n_tasks)
@@ -77,14 +80,14 @@ def ingest_and_search(
 
     ingest_corpus_with_embeddings(spark, data_dir, corpus, output_dir, embedding=embedding, tokenizer=tokenizer)
     winners = admit_uploads(uploads, ["upload_id"], f"{output_dir}/failure_log")
-    KeyedTable(spark, f"{output_dir}/index", INDEX).upsert(embedding.add_to(winners))
+    KeyedTable(spark, f"{output_dir}/index", INDEX).upsert(embedding.add_durably(winners, output_dir))
     return search_stored_index(f"{output_dir}/index", queries, embedding, k)
 
 
-def _with_vectors(chunks: DataFrame, index: DataFrame, embedding: Embedding) -> DataFrame:
+def _with_vectors(chunks: DataFrame, index: DataFrame, embedding: Embedding, output_dir: str) -> DataFrame:
     """Give chunks the vector that the index holds for their text. Other texts are ``embedded``, each once."""
     digest = F.sha2("content", 256).alias("digest")
-    texts = chunks.select(digest, "content").dropDuplicates(["digest"]).checkpoint()
+    texts = chunks.select(digest, "id", "content").dropDuplicates(["digest"]).checkpoint()
     offered = index.where(F.col("embedding").isNotNull()).select(digest, "id", "embedding")
     reused = (
         join_skewed(offered, texts.select("digest"), ["digest"], "left_semi")
@@ -92,7 +95,8 @@ def _with_vectors(chunks: DataFrame, index: DataFrame, embedding: Embedding) ->
         .agg(F.min_by("embedding", "id").alias("embedding"))
         .checkpoint()
     )
-    fresh = embedding.add_to(texts.join(reused, "digest", "left_anti")).drop("content")
+    unknown = texts.join(reused, "digest", "left_anti").drop("digest")
+    fresh = embedding.add_durably(unknown, output_dir).select(digest, "embedding")
     vectors = reused.withColumn("embedded", F.lit(False)).unionByName(fresh.withColumn("embedded", F.lit(True)))
     return join_skewed(chunks.select("*", digest), vectors, ["digest"]).drop("digest")
 
@@ -110,16 +114,21 @@ def sync_corpus_to_index(
 
     A manifest beside the index tells which files have kept their time and size. Those are not opened, though
     their chunks follow a changed lookup. If another job has written the index since, every file is read again.
-    Only text that the index has no vector for is embedded, so a second run embeds and changes nothing.
+    Only text that the index has no vector for is embedded, so a second run embeds and changes nothing. An index of
+    another model is refused, and vectors of an unknown one are replaced.
 
     Returns each id of the index before or after, its ``action`` ('added', 'updated', 'deleted' or 'kept'),
     whether its text was ``embedded``, and what the index now holds for it.
     """
     output_dir = output_dir or new_folder(spark, "sync")
     ensure_checkpoint_dir(spark)
-    index = KeyedTable(spark, index_dir, with_width(INDEX, embedding.embedder.dimensions))
-    embedding.require_width_of(index.schema)
+    tokenizer.require_vocabulary(spark)
+    index = KeyedTable(spark, index_dir, embedding.index_for(INDEX))
+    embedding.require_match(index.schema)
     earlier = index.read()
+    if model_of(index.schema) is None:
+        earlier = earlier.withColumn("embedding", F.lit(None).cast("array<float>"))
+        index.schema = embedding.index_for(index.schema)
     manifest = KeyedTable(spark, f"{index.path}/manifest/{index.version()}", MANIFEST, key="path").read()
 
     stamp = F.xxhash64("modified_at", "n_bytes", F.lit(repr((rule, tokenizer))))
@@ -163,7 +172,7 @@ def sync_corpus_to_index(
     new_owners = to_write.where(~F.col("is_fresh")).select("id", "actionnaires")
     rewritten = fresh.join(to_write, "id", "left_semi").select(*TEXT_FIELDS)
     re_enriched = earlier.drop("actionnaires").join(broadcast_if_small(new_owners), "id").select(*TEXT_FIELDS)
-    written = _with_vectors(rewritten.union(re_enriched).checkpoint(), earlier, embedding)
+    written = _with_vectors(rewritten.union(re_enriched).checkpoint(), earlier, embedding, output_dir)
     if not index.exists() or not actions.where(F.col("action") != "kept").isEmpty():
         n_changed = index.upsert(written, deleted=actions.where(F.col("action") == "deleted"))
         log.info("%d rows of %s were added, updated or deleted", n_changed, index.path)
@@ -203,8 +212,8 @@ def migrate_index_embeddings(
         learned = CorpusEmbedder.learn(rows)
         learned.save(spark, f"{output_dir}/models/{earlier.version()}")
         embedding = Embedding(learned)
-    migrated = KeyedTable(spark, earlier.path, with_width(earlier.schema, embedding.embedder.dimensions))
-    migrated.replace(embedding.add_to(rows))
+    migrated = KeyedTable(spark, earlier.path, embedding.index_for(earlier.schema))
+    migrated.replace(embedding.add_durably(rows, output_dir))
     index = migrated.read()
 
     asked = queries.select("query_id", F.explode(terms(F.col("query_text"))).alias("term"))

@@ -1,62 +1,43 @@
 """Whole runs that end at an outside search service: from files, and from saved snapshots.
 
-Without a receiver, both jobs rehearse against an unreliable stand-in, with waits recorded and not slept. A
-rehearsal keeps all that it writes in a folder of its own, so it can never pass for a real delivery.
+Outcomes are kept in an ``Outbox``, so a run that is started again in the same ``output_dir`` sends only what has not
+got through. Without a receiver, the jobs rehearse against an unreliable stand-in, with waits recorded and not
+slept. A rehearsal keeps all that it writes in a folder of its own, so it can never pass for a real delivery.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import json
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chunkmill.cluster import ensure_checkpoint_dir, join_skewed, new_folder, number_rows
+from chunkmill.cluster import ensure_checkpoint_dir, in_slices, join_skewed, new_folder, number_rows
 from chunkmill.functions.vectors import l1_norm
 from chunkmill.operators.chunking import BytePairs, ChunkRule, Tokenizer, cut_into_chunks
-from chunkmill.operators.delivery import (
-    FAILURE_COLUMNS,
-    OUTCOME,
-    RECORD_WAITS_ONLY,
-    HostedIndex,
-    Receiver,
-    RehearsalReceiver,
-    send_batches,
-)
+from chunkmill.operators.delivery import RECORD_WAITS_ONLY, Delivery, Outbox, Receiver, RehearsalReceiver, require_sent
 from chunkmill.operators.documents import FILE_ORDER, to_numbered_documents, with_row_text
 from chunkmill.operators.embedding import Embedding, HashingEmbedder
 from chunkmill.operators.enrichment import enrich, shareholder_lookup
-from chunkmill.remote import Endpoint, Retry
+from chunkmill.operators.indexing import RefusedLoadError
+from chunkmill.remote import CALLS_PER_CORE_AND_SLICE, NO_QUOTA, Quota, Retry
 from chunkmill.schema import EMBEDDING_DIMENSIONS, INDEX, TEXT_FIELDS, UPLOAD_BATCH_SIZE, with_width
 from chunkmill.sources.corpus import CORPUS, read_records, route_files
-from chunkmill.sources.files import glob_paths, list_files, qualified, stream_files
+from chunkmill.sources.files import list_files, stream_files
+from chunkmill.sources.paths import qualified
 from chunkmill.sources.snapshots import JSON, SNAPSHOTS, list_snapshot_files, read_snapshot_records, write_snapshot
 from chunkmill.streaming.uploads import RECORD_VERSION, claim_checkpoint
 
-RECORD_STATUSES = f"path string, modified_micros long, record_no long, id string, batch_no long, {OUTCOME}"
 
+def _load_of(delivery: Delivery, *contents: object) -> str:
+    """Two loads are the same only if the same things go to the same receiver, in the same batches and fields."""
+    return json.dumps([delivery.target, delivery.batch_size, delivery.schema.json(), *map(str, contents)])
 
-@dataclass(frozen=True)
-class Delivery:
-    """Where chunks go, under which fields, and whether the receiver first recreates its index."""
 
-    receiver: Receiver
-    schema: StructType = field(default_factory=lambda: INDEX)
-    recreate: bool = True
-    batch_size: int = UPLOAD_BATCH_SIZE
-    retry: Retry = Retry()
-
-    def __post_init__(self) -> None:
-        if self.batch_size < 1:
-            raise ValueError(f"the batch size must be positive, not {self.batch_size}")
-
-    @property
-    def target(self) -> str:
-        """What tells this receiver from others between runs: its address if it has one, else its type."""
-        if isinstance(self.receiver, HostedIndex) and isinstance(self.receiver.service, Endpoint):
-            return self.receiver.service.url
-        return type(self.receiver).__name__
+def _count_and_checksum(rows: DataFrame) -> tuple[int, object]:
+    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)"))).first())
 
 
 def deliver_chunks(
@@ -68,37 +49,79 @@ def deliver_chunks(
 ) -> DataFrame:
     """Embed the chunks of numbered documents, save them in a ``snapshot`` folder and layout, and send them.
 
-    Batches follow reading order. The finished chunks are stored first, so each is embedded once, and neither
-    the snapshot nor the receiver's index is touched unless all were. Returns the stored ``statuses``, each
-    with the chunk as it was sent.
+    Batches follow reading order, and their outcomes are stored a slice at a time. The finished chunks are stored
+    first, so each is embedded once, and neither the snapshot nor the receiver's index is touched unless all were.
+    Returns the stored ``statuses``, each with the chunk as it was sent.
     """
     spark, fields = chunks.sparkSession, delivery.schema.names
     ensure_checkpoint_dir(spark)
     order = ["doc_idx", "token_offset", "id"]
     described = chunks.to(StructType([*chunks.select("doc_idx", "token_offset").schema, *delivery.schema]))
     placed = number_rows(described.checkpoint().orderBy(*order), "place").select("place", *fields)
+    n_chunks, checksum = _count_and_checksum(placed)
+    load = _load_of(delivery, n_chunks, checksum, embedding and embedding.model)
     if embedding:
-        folder = new_folder(spark, "embedded")
-        embedding.add_to(placed).write.parquet(folder)
-        placed = spark.read.schema(placed.schema).parquet(folder)
+        folder, embedded = new_folder(spark, "embedded"), embedding.add_durably(placed, output_dir, ["place"])
+        embedded.write.parquet(folder)
+        placed = spark.read.schema(embedded.schema).parquet(folder)
     if snapshot:
         write_snapshot(placed, *snapshot, delivery.schema)
 
-    if delivery.recreate:
-        delivery.receiver.recreate_index(delivery.schema)
-    queued = placed.withColumns(
-        {
-            "batch_no": F.floor(F.col("place") / delivery.batch_size),
-            "slot": (F.col("place") % delivery.batch_size).cast("int"),
-        }
+    outbox = Outbox(spark, output_dir, delivery, load, "place long")
+    outbox.resend_failed()
+    # A later run may have other cores, so a step is named after the last place that it covers.
+    slice_rows = CALLS_PER_CORE_AND_SLICE * (delivery.quota.n_tasks or spark.sparkContext.defaultParallelism)
+    slice_rows, n_sent = slice_rows * delivery.batch_size, outbox.last_step or 0
+    if n_sent < n_chunks or not outbox.is_begun:
+        queued = placed.where(F.col("place") >= n_sent).select(
+            "place", *fields, F.floor(F.col("place") / delivery.batch_size).alias("batch_no")
+        )
+        unsent = queued.withColumn("turn", F.col("place") - n_sent)
+        for number, some in in_slices(unsent, "turn", n_chunks - n_sent, slice_rows):
+            outbox.send(some.drop("turn"), min(n_sent + (number + 1) * slice_rows, n_chunks))
+
+    statuses = outbox.log_failures().select(
+        "place",
+        "batch_no",
+        (F.col("place") % delivery.batch_size).cast("int").alias("slot"),
+        F.col("last_attempts").alias("attempts"),
+        *("status", "waited_seconds", "error", "run_no"),
     )
-    outcomes = send_batches(queued, delivery.receiver, delivery.retry, ["place"], fields=fields)
-    outcomes.write.parquet(f"{output_dir}/statuses", mode="overwrite")
+    return placed.join(statuses, "place").drop("place")
 
-    statuses = spark.read.schema(outcomes.schema).parquet(f"{output_dir}/statuses")
-    failures = statuses.where(F.col("status") != "delivered").select(*FAILURE_COLUMNS)
-    failures.write.parquet(f"{output_dir}/failure_log", mode="overwrite")
-    return placed.join(statuses.drop("id", "chunk"), "place").drop("place")
+
+def _chunk_files(
+    spark: SparkSession, location: str, output_dir: str, rule: ChunkRule, tokenizer: Tokenizer
+) -> DataFrame:
+    tokenizer.require_vocabulary(spark)
+    files = route_files(list_files(spark, location))
+    records = read_records(files, f"{output_dir}/unreadable_files", prepare=with_row_text)
+
+    is_lookup = F.col("route") == "lookup"
+    lookup = shareholder_lookup(records.where(is_lookup), FILE_ORDER)
+    numbered = to_numbered_documents(records.where(~is_lookup), FILE_ORDER)
+    return cut_into_chunks(enrich(numbered, lookup), F.col("doc_idx"), rule, tokenizer)
+
+
+def finish_ingest(
+    spark: SparkSession,
+    location: str,
+    output_dir: str,
+    embedding: Embedding,
+    delivery: Delivery,
+    tokenizer: Tokenizer = BytePairs(),
+    rule: ChunkRule = ChunkRule(),
+) -> DataFrame:
+    """Carry the files at a location to a receiver, through outages of the model and of the service.
+
+    A run that leaves work undone writes a failure log and raises ``UnfinishedWorkError``. Started again, it embeds
+    only texts that have no vector of this model yet, and sends only batches that this receiver has not taken. The
+    receiver recreates its index once, when every chunk is embedded. Changed files make a new load, which reuses
+    the vectors but is sent in full. Returns each chunk with its outcome.
+    """
+    delivery = replace(delivery, schema=embedding.index_for(delivery.schema))
+    chunks = _chunk_files(spark, location, output_dir, rule, tokenizer)
+    return require_sent(deliver_chunks(chunks, embedding, None, delivery, output_dir))
 
 
 def ingest_corpus_to_receiver(
@@ -112,6 +135,7 @@ def ingest_corpus_to_receiver(
     rule: ChunkRule = ChunkRule(),
     batch_size: int = UPLOAD_BATCH_SIZE,
     retry: Retry = Retry(),
+    quota: Quota = NO_QUOTA,
 ) -> DataFrame:
     """Chunk and embed the files for a model, save a JSON snapshot, and fill the receiver's recreated index.
 
@@ -120,15 +144,8 @@ def ingest_corpus_to_receiver(
     output_dir = output_dir or new_folder(spark, "ingest-receiver")
     if receiver is None:
         receiver, retry, output_dir = RehearsalReceiver(unreliable=True), RECORD_WAITS_ONLY, f"{output_dir}/rehearsal"
-    delivery = Delivery(receiver, with_width(INDEX, embedding.embedder.dimensions), True, batch_size, retry)
-    files = route_files(list_files(spark, f"{data_dir}/{corpus}"))
-    records = read_records(files, f"{output_dir}/unreadable_files", prepare=with_row_text)
-
-    is_lookup = F.col("route") == "lookup"
-    lookup = shareholder_lookup(records.where(is_lookup), FILE_ORDER)
-    numbered = to_numbered_documents(records.where(~is_lookup), FILE_ORDER)
-    chunks = cut_into_chunks(enrich(numbered, lookup), F.col("doc_idx"), rule, tokenizer)
-
+    delivery = Delivery(receiver, embedding.index_for(INDEX), True, batch_size, retry, quota)
+    chunks = _chunk_files(spark, f"{data_dir}/{corpus}", output_dir, rule, tokenizer)
     sent = deliver_chunks(chunks, embedding, (f"{output_dir}/snapshot", JSON), delivery, output_dir)
     embedding_l1 = l1_norm(F.col("embedding")).alias("embedding_l1")
     return sent.select(*TEXT_FIELDS, embedding_l1, "batch_no", "slot", "attempts", "status")
@@ -147,35 +164,38 @@ def deliver_snapshots(
 
     A record's version is its file's time, its path and its number. Returns the stored statuses, where
     ``is_current`` marks the latest delivered record of each id, which is the one that the receiver holds.
-    A stream sends only files that it has not finished, and recreates the index at its first start only.
+    A stream sends only files that it has not finished, and failed batches again. The receiver recreates its
+    index once, just before the first records, so files that are all broken cannot empty it.
     """
 
-    def send(files: DataFrame, increment: int | str) -> None:
-        statuses_dir = f"{output_dir}/statuses/batch={increment}"
-        if streaming and glob_paths(spark, f"{output_dir}/failure_log/batch={increment}", "_SUCCESS"):
+    def open_outbox(load: str) -> Outbox:
+        version = "modified_micros long, path string, record_no long"
+        outbox = Outbox(spark, output_dir, delivery, load, version, within=RECORD_VERSION[:2])
+        outbox.resend_failed()
+        return outbox
+
+    def send(files: DataFrame, increment: int) -> None:
+        if outbox.last_step is not None and increment <= outbox.last_step:
             return
-        records = read_snapshot_records(files, layout, f"{output_dir}/broken_files/batch={increment}", delivery.schema)
-        queued = records.withColumns(
-            {
-                "modified_micros": F.unix_micros("modified_at"),
-                "batch_no": F.floor(F.col("record_no") / delivery.batch_size),
-            }
-        ).drop("modified_at")
-        one_file, fields = ["modified_micros", "path"], delivery.schema.names
-        outcomes = send_batches(queued, delivery.receiver, delivery.retry, RECORD_VERSION, one_file, fields)
-        outcomes.write.parquet(statuses_dir, mode="overwrite")
-        stored = spark.read.schema(outcomes.schema).parquet(statuses_dir)
-        failures = stored.where(F.col("status") != "delivered").select(*RECORD_VERSION, *FAILURE_COLUMNS)
-        failures.write.parquet(f"{output_dir}/failure_log/batch={increment}", mode="overwrite")
+        report_dir = f"{output_dir}/broken_files/batch={increment}"
+        records = read_snapshot_records(files, layout, report_dir, delivery.schema)
+        if not outbox.is_begun and records.isEmpty() and not spark.read.parquet(report_dir).isEmpty():
+            if streaming or not delivery.recreate:
+                return
+            raise RefusedLoadError(f"no record is readable, so the receiver keeps its index; see {report_dir}")
+        places = {
+            "modified_micros": F.unix_micros("modified_at"),
+            "batch_no": F.floor(F.col("record_no") / delivery.batch_size),
+        }
+        outbox.send(records.withColumns(places).drop("modified_at"), increment)
 
     if streaming:
         purpose = f"{layout or 'all'} files from {qualified(spark, location)} into {delivery.target}"
-        is_resumed = claim_checkpoint(spark, output_dir, purpose)
-        arriving = stream_files(spark, location, f"{output_dir}/arrivals", files_per_trigger)
-        if delivery.recreate and not is_resumed:
-            delivery.receiver.recreate_index(delivery.schema)
+        claim_checkpoint(spark, output_dir, purpose)
+        outbox = open_outbox(purpose)
         (
-            arriving.writeStream.foreachBatch(send)
+            stream_files(spark, location, f"{output_dir}/arrivals", files_per_trigger)
+            .writeStream.foreachBatch(send)
             .option("checkpointLocation", f"{output_dir}/checkpoint")
             .trigger(availableNow=True)
             .start()
@@ -183,12 +203,11 @@ def deliver_snapshots(
         )
     else:
         listed = list_snapshot_files(spark, location, layout, required=delivery.recreate)
-        if delivery.recreate:
-            delivery.receiver.recreate_index(delivery.schema)
-        send(listed, "all")
+        stamps = listed.select("path", F.unix_micros("modified_at"), "n_bytes")
+        outbox = open_outbox(_load_of(delivery, qualified(spark, location), *_count_and_checksum(stamps)))
+        send(listed, 0)
 
-    increments = glob_paths(spark, f"{output_dir}/statuses", "batch=[0-9]*" if streaming else "batch=all")
-    statuses = spark.read.schema(RECORD_STATUSES).parquet(*increments)
+    statuses = outbox.log_failures().drop("attempts", "batch", "chunk").withColumnRenamed("last_attempts", "attempts")
     version = F.struct(*RECORD_VERSION)
     latest = statuses.where(F.col("status") == "delivered").groupBy("id").agg(F.max(version).alias("latest"))
     is_current = version.eqNullSafe(F.col("latest"))
@@ -206,6 +225,7 @@ def stream_snapshots_to_receiver(
     batch_size: int = UPLOAD_BATCH_SIZE,
     retry: Retry = Retry(),
     streaming: bool = True,
+    quota: Quota = NO_QUOTA,
 ) -> DataFrame:
     """Upload saved snapshots of both layouts as they arrive, or all at once without ``streaming``.
 
@@ -215,6 +235,6 @@ def stream_snapshots_to_receiver(
     if receiver is None:
         receiver = RehearsalReceiver(unreliable=True, dimensions=dimensions)
         retry, output_dir = RECORD_WAITS_ONLY, f"{output_dir}/rehearsal"
-    delivery = Delivery(receiver, with_width(INDEX, dimensions), recreate, batch_size, retry)
+    delivery = Delivery(receiver, with_width(INDEX, dimensions), recreate, batch_size, retry, quota)
     statuses = deliver_snapshots(spark, f"{data_dir}/{snapshots}", None, delivery, output_dir, streaming)
     return statuses.select("path", "record_no", "id", "batch_no", "attempts", "status", "is_current")

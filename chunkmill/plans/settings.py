@@ -15,13 +15,13 @@ from pyspark.sql.types import StructType
 
 from chunkmill.cluster import new_folder
 from chunkmill.operators.chunking import BytePairs, ChunkRule, cut_into_chunks
-from chunkmill.operators.delivery import HostedIndex, Receiver
+from chunkmill.operators.delivery import Delivery, HostedIndex, Receiver, require_sent
 from chunkmill.operators.documents import FILE_ORDER, to_numbered_documents, with_row_text
 from chunkmill.operators.embedding import Embedding, HashingEmbedder, HostedEmbedder
 from chunkmill.operators.enrichment import enrich, shareholder_lookup
-from chunkmill.operators.indexing import admit_uploads, require_valid
-from chunkmill.plans.outside_index import Delivery, deliver_chunks, deliver_snapshots
-from chunkmill.remote import Endpoint, Quota
+from chunkmill.operators.indexing import admit_uploads, guard_against_loss, require_valid
+from chunkmill.plans.outside_index import deliver_chunks, deliver_snapshots
+from chunkmill.remote import NO_QUOTA, Endpoint, Quota, Retry
 from chunkmill.schema import (
     CONTENT_FIELDS,
     EMBED_BATCH_SIZE,
@@ -89,6 +89,9 @@ class Settings:
     dimensions: int = EMBEDDING_DIMENSIONS
     receiver: Receiver | None = None
     upload_batch_size: int = UPLOAD_BATCH_SIZE
+    receiver_quota: Quota = NO_QUOTA
+    retry: Retry = Retry()
+    min_kept_share: float = 0.0
 
     def __post_init__(self) -> None:
         if self.rule.size > MAX_MODEL_TOKENS:
@@ -100,8 +103,8 @@ class Settings:
     def index_schema(self) -> StructType:
         """The standard fields, and a filterable one for each further metadata field."""
         added = [index_field(name, filterable=True) for name in self.metadata_fields if name not in INDEX.names]
-        dimensions = self.embedding.embedder.dimensions if self.embedding else self.dimensions
-        return with_width(StructType([*INDEX, *added]), dimensions)
+        fields = StructType([*INDEX, *added])
+        return self.embedding.index_for(fields) if self.embedding else with_width(fields, self.dimensions)
 
     @classmethod
     def from_text(cls, values: Mapping[str, str]) -> Settings:
@@ -161,11 +164,18 @@ class Settings:
             dimensions=dimensions,
             receiver=receiver,
             upload_batch_size=int(values.get("BATCH_UPLOAD", UPLOAD_BATCH_SIZE)),
+            receiver_quota=Quota(
+                int(values.get("RECEIVER_TASKS", 0)) or None, float(values.get("RECEIVER_REQUESTS_PER_MINUTE", "inf"))
+            ),
+            min_kept_share=float(values.get("MIN_KEPT_SHARE", 0)),
         )
 
 
 def run(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Run the mode that the settings choose. Returns the index, or with a receiver the status of each row."""
+    """Run the mode that the settings choose. Returns the index, or with a receiver the status of each row.
+
+    A run that leaves texts unembedded or batches unsent raises ``UnfinishedWorkError``, and goes on when rerun.
+    """
     snapshot, layout, output = settings.snapshot_path, settings.layout, settings.output_path
     schema, recreate = settings.index_schema, settings.recreate_index
     # Each snapshot, layout and target has a stream of its own, so a new target is loaded in full.
@@ -173,16 +183,18 @@ def run(spark: SparkSession, settings: Settings) -> DataFrame:
     stream_dir = f"{output}/stream-{hashlib.sha256(repr((snapshot, layout, target)).encode()).hexdigest()[:16]}"
 
     if settings.receiver is not None:
-        delivery = Delivery(settings.receiver, schema, recreate, settings.upload_batch_size)
+        quota = settings.receiver_quota
+        delivery = Delivery(settings.receiver, schema, recreate, settings.upload_batch_size, settings.retry, quota)
         if settings.upload_only:
             folder = stream_dir if settings.streaming else f"{output}/upload"
-            return deliver_snapshots(spark, snapshot, layout, delivery, folder, settings.streaming)
+            return require_sent(deliver_snapshots(spark, snapshot, layout, delivery, folder, settings.streaming))
         saved = (snapshot, layout) if settings.save_snapshot else None
-        return deliver_chunks(_chunk_corpus(spark, settings), settings.embedding, saved, delivery, output)
+        return require_sent(deliver_chunks(_chunk_corpus(spark, settings), settings.embedding, saved, delivery, output))
 
     index = KeyedTable(spark, settings.index_path, schema)
     if not recreate:
         schema = index.schema
+    guard = None
     if settings.upload_only:
         files = list_snapshot_files(spark, snapshot, layout, required=True)
         if settings.streaming:
@@ -190,23 +202,25 @@ def run(spark: SparkSession, settings: Settings) -> DataFrame:
             return index.read()
         records = read_snapshot_records(files, layout, f"{output}/broken_files", schema)
         chunks = admit_uploads(records, RECORD_ORDER, f"{output}/failure_log", width_of(schema))
+        guard = guard_against_loss(index, [f"{output}/broken_files", f"{output}/failure_log"], settings.min_kept_share)
     else:
         if settings.embedding:
-            settings.embedding.require_width_of(schema)
+            settings.embedding.require_match(schema)
         chunks = _chunk_corpus(spark, settings)
-        chunks = settings.embedding.add_to(chunks) if settings.embedding else chunks
+        chunks = settings.embedding.add_durably(chunks, output) if settings.embedding else chunks
         if settings.save_snapshot:
             n_saved = write_snapshot(chunks, snapshot, layout, schema)
             log.info("%d chunks were saved in %s", n_saved, snapshot)
             chunks = read_snapshot(spark, snapshot, layout, schema)
         chunks = require_valid(chunks.to(schema), width_of(schema))
 
-    n_loaded = index.replace(chunks) if recreate else index.upsert(chunks)
+    n_loaded = index.replace(chunks, guard) if recreate else index.upsert(chunks)
     log.info("%d rows were loaded into %s", n_loaded, index.path)
     return index.read()
 
 
 def _chunk_corpus(spark: SparkSession, settings: Settings) -> DataFrame:
+    settings.tokenizer.require_vocabulary(spark)
     content_fields, metadata_fields = settings.content_fields, settings.metadata_fields
     is_lookup = F.col("route") == "lookup"
     is_wanted = is_lookup | F.col("path").rlike(rf"\A{fnmatch.translate(settings.input_pattern)}")

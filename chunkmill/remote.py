@@ -15,6 +15,13 @@ from typing import Any, NamedTuple
 # Anything that answers a JSON request: an ``Endpoint``, or a function around a vendor's own client.
 Service = Callable[[dict[str, Any]], dict[str, Any]]
 
+# Progress is stored whenever each calling core has made about this many calls, which bounds what a crash repeats.
+CALLS_PER_CORE_AND_SLICE = 64
+
+
+class UnfinishedWorkError(RuntimeError):
+    """Some calls failed every attempt. All other work is stored, and the same run started again does the rest."""
+
 
 @dataclass(frozen=True)
 class Endpoint:

@@ -5,24 +5,38 @@ from dataclasses import dataclass, replace
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
+from chunkmill.operators.chunking import BytePairs, Words
+from chunkmill.operators.delivery import RECORD_WAITS_ONLY, Delivery, Outbox, deliver_batches
+from chunkmill.operators.embedding import Embedding, HashingEmbedder
+from chunkmill.operators.indexing import RefusedLoadError
+from chunkmill.operators.vector_store import VectorStore
 from chunkmill.plans import outside_index
 from chunkmill.plans.settings import Settings, run
+from chunkmill.remote import NO_QUOTA, Quota, UnfinishedWorkError
 from chunkmill.schema import INDEX, width_of
 from chunkmill.sources.snapshots import read_snapshot
-from tests.tables import assert_rows, prose, write_files
+from tests.tables import add_rows, assert_rows, prose, write_files
 
 
 @dataclass(frozen=True)
 class JournalReceiver:
-    """Accepts everything, and writes down the width of each new index and the rows of each batch."""
+    """Writes down the width of each new index and the rows of each batch, and accepts all but ``failing`` batches."""
 
     journal: Path
+    failing: tuple = ()
+
+    @property
+    def target(self):
+        return str(self.journal)
 
     def recreate_index(self, schema):
         self.note(width_of(schema))
 
     def __call__(self, batch_no, chunks):
+        if batch_no in self.failing:
+            raise ConnectionError("made-up outage")
         self.note(chunks.to_pylist())
         return [True] * chunks.num_rows
 
@@ -31,7 +45,27 @@ class JournalReceiver:
             entries.write(json.dumps(entry).encode() + b"\n")
 
     def entries(self):
-        return [json.loads(line) for line in self.journal.read_text().splitlines()]
+        return [json.loads(line) for line in self.journal.read_text().splitlines()] if self.journal.exists() else []
+
+    def sent_ids(self):
+        return sorted(row["id"] for entry in self.entries() if isinstance(entry, list) for row in entry)
+
+
+@dataclass(frozen=True)
+class JournalEmbedder:
+    """A made-up paid model that writes down its texts and tasks, and fails on texts with a ``failing`` word."""
+
+    journal: JournalReceiver
+    model: str = "made-up"
+    failing: tuple = ()
+    quota: Quota = NO_QUOTA
+    dimensions: int = 4
+
+    def __call__(self, texts):
+        if any(word in text for text in texts for word in self.failing):
+            raise ConnectionError("made-up outage")
+        self.journal.note([{"id": text.split()[0], "task": TaskContext.get().partitionId()} for text in texts])
+        return HashingEmbedder(4)(texts)
 
 
 def test_a_rehearsed_ingest_saves_a_snapshot_and_logs_its_failures(spark, odd_dir, odd, output_dir):
@@ -81,3 +115,117 @@ def test_a_receiver_that_cannot_recreate_its_index_is_refused_at_once():
     with pytest.raises(ValueError, match="RECEIVER_RECREATE_URL"):
         Settings.from_text(values)
     assert Settings.from_text(values | {"RECREATE_INDEX": "false"}).receiver.service.url == values["RECEIVER_URL"]
+
+
+def test_an_ingest_goes_on_after_outages_and_repeats_nothing(spark, tmp_path, output_dir):
+    folder = write_files(tmp_path / "in", {f"{n}.txt": prose(60, f"w{n % 5}") for n in range(7)})
+    paid, sent = JournalReceiver(tmp_path / "paid"), JournalReceiver(tmp_path / "sent")
+    ids, words = [f"doc_{n}_0" for n in range(7)], [f"w{n}" for n in range(5)]
+
+    def ingest(failing_words=(), receiver=sent, model="made-up"):
+        embedding = Embedding(JournalEmbedder(paid, model, failing_words), 2, RECORD_WAITS_ONLY)
+        delivery = Delivery(receiver, batch_size=3, retry=RECORD_WAITS_ONLY)
+        return outside_index.finish_ingest(spark, folder, output_dir, embedding, delivery, Words())
+
+    with pytest.raises(UnfinishedWorkError, match="2 texts"):
+        ingest(failing_words=("w2",))
+    assert (paid.sent_ids(), sent.entries()) == (["w0", "w1", "w4"], [])
+    assert sorted(row.id for row in spark.read.parquet(f"{output_dir}/vectors/failure_log").collect()) == ids[2:4]
+
+    with pytest.raises(UnfinishedWorkError, match="3 rows"):
+        ingest(receiver=replace(sent, failing=(1,)))
+    assert sorted(row.id for row in spark.read.parquet(f"{output_dir}/failure_log").collect()) == ids[3:6]
+    for _ in range(2):
+        outcomes = ingest().orderBy("id").select("embedded_in", "run_no").collect()
+        assert outcomes == [(1, 1), (1, 1), (2, 1), (2, 2), (1, 2), (1, 2), (1, 1)]
+        assert (paid.sent_ids(), sent.sent_ids(), sent.entries().count(4)) == (words, ids, 1)
+    assert spark.read.parquet(f"{output_dir}/failure_log").isEmpty()
+
+    other = JournalReceiver(tmp_path / "other")
+    ingest(receiver=other)
+    assert (paid.sent_ids(), other.sent_ids()) == (words, ids)
+    ingest(receiver=other, model="another")
+    assert (paid.sent_ids(), other.sent_ids()) == (sorted(words * 2), sorted(ids * 2))
+
+
+def test_a_crash_costs_one_slice_of_batches(spark, tmp_path, output_dir, monkeypatch):
+    monkeypatch.setattr(outside_index, "CALLS_PER_CORE_AND_SLICE", 2)
+    folder = write_files(tmp_path / "in", {f"{n}.txt": prose(60) for n in range(9)})
+    sent, send = JournalReceiver(tmp_path / "sent"), Outbox.send
+    arguments = folder, output_dir, Embedding(HashingEmbedder(4)), Delivery(sent, batch_size=2, quota=Quota(1)), Words()
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Outbox, "send", lambda box, rows, step: send(box, rows, step) if step < 8 else 1 / 0)
+        outside_index.finish_ingest(spark, *arguments)
+    assert len(sent.sent_ids()) == 4
+    assert outside_index.finish_ingest(spark, *arguments).count() == 9
+    assert (sent.sent_ids(), sent.entries().count(4)) == ([f"doc_{n}_0" for n in range(9)], 1)
+
+
+def test_slices_of_vectors_are_kept_and_an_outage_ends_the_run(spark, tmp_path, output_dir):
+    paid = JournalReceiver(tmp_path / "paid")
+    chunks = spark.createDataFrame([(f"{n:02}", f"w{n:02}" if n else None) for n in range(20)], ["id", "content"])
+
+    def add(*failing):
+        embedding = Embedding(JournalEmbedder(paid, failing=failing, quota=Quota(2)), 2, RECORD_WAITS_ONLY)
+        return VectorStore(spark, output_dir, embedding, calls_per_slice=3).add_to(chunks)
+
+    with pytest.raises(UnfinishedWorkError, match="14 texts"):
+        add("w06", "w08", "w10")
+    assert paid.sent_ids() == [f"w{n:02}" for n in range(1, 6)]
+    vectors = dict(add().select("content", "embedding").collect())
+    assert vectors == {text: list(HashingEmbedder(4)([text or ""])[0]) for _, text in chunks.collect()}
+    assert paid.sent_ids() == [f"w{n:02}" for n in range(1, 20)]
+    assert {row["task"] for call in paid.entries() for row in call} <= {0, 1}
+
+
+@pytest.mark.parametrize("streaming", [True, False])
+def test_a_rerun_sends_exactly_the_failed_batches_of_snapshots(spark, tmp_path, output_dir, streaming):
+    bodies = {f"{name}.jsonl": "".join(f'{{"id": "{name}{n}"}}\n' for n in range(3)) for name in "ab"}
+    write_files(tmp_path / "saved", bodies)
+    sent = JournalReceiver(tmp_path / "sent")
+    options = {"output_dir": output_dir, "batch_size": 2, "retry": RECORD_WAITS_ONLY, "streaming": streaming}
+    for receiver, n_delivered in ((replace(sent, failing=(0,)), 2), (sent, 6), (sent, 6)):
+        statuses = outside_index.stream_snapshots_to_receiver(spark, tmp_path, "saved", receiver=receiver, **options)
+        assert statuses.where("is_current").count() == len(sent.sent_ids()) == n_delivered
+    assert sent.entries().count(1536) == 1
+
+
+def test_a_second_receiver_is_refused_or_loaded_in_full(spark, tmp_path, output_dir):
+    folder = write_files(tmp_path / "saved", {"a.jsonl": '{"id": "a"}'})
+    first, second = (Delivery(JournalReceiver(tmp_path / name)) for name in ("first", "second"))
+    for streaming in (True, False):
+        outside_index.deliver_snapshots(spark, folder, None, first, f"{output_dir}/{streaming}", streaming)
+    with pytest.raises(ValueError, match="use another folder"):
+        outside_index.deliver_snapshots(spark, folder, None, second, f"{output_dir}/True", streaming=True)
+    outside_index.deliver_snapshots(spark, folder, None, second, f"{output_dir}/False", streaming=False)
+    assert second.receiver.sent_ids() == ["a"]
+    with pytest.raises(ValueError, match="must name its target"):
+        outside_index.deliver_snapshots(spark, folder, None, Delivery(print), output_dir, streaming=True)
+
+
+def test_broken_snapshots_do_not_make_a_receiver_recreate_its_index(spark, tmp_path, output_dir):
+    folder = write_files(tmp_path / "saved", {"a.json": '[{"id": "cut'})
+    delivery = Delivery(JournalReceiver(tmp_path / "sent"))
+    with pytest.raises(RefusedLoadError):
+        outside_index.deliver_snapshots(spark, folder, None, delivery, output_dir, streaming=False)
+    assert outside_index.deliver_snapshots(spark, folder, None, delivery, output_dir, streaming=True).isEmpty()
+    assert delivery.receiver.entries() == []
+
+
+def test_a_quota_bounds_the_tasks_that_call_a_receiver(spark, tmp_path):
+    journal = JournalReceiver(tmp_path / "tasks")
+
+    def receiver(batch_no, chunks):
+        journal.note(TaskContext.get().partitionId())
+        return [True] * chunks.num_rows
+
+    queue = add_rows(tmp_path, chunk_uploads=[{"upload_id": n, "id": "a"} for n in range(40)])
+    deliver_batches(spark, queue, receiver=receiver, batch_size=1, quota=Quota(n_tasks=2))
+    assert len(journal.entries()) == 40 and set(journal.entries()) == {0, 1}
+
+
+def test_a_missing_vocabulary_is_refused_before_any_work(spark, tmp_path, output_dir):
+    delivery = Delivery(JournalReceiver(tmp_path / "sent"))
+    with pytest.raises(LookupError, match="vocabulary absent"):
+        outside_index.finish_ingest(spark, str(tmp_path), output_dir, Embedding(), delivery, BytePairs("absent"))
+    assert not list(tmp_path.iterdir())
