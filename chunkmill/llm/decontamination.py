@@ -5,15 +5,17 @@ word shingles (Charikar, 2002). The fingerprints are cut into blocks. Two finger
 within a small distance in at least one block, so an equi-join on blocks finds every such pair (Norouzi,
 Punjani and Fleet, 2012). Those pairs are verified by their exact weighted Jaccard similarity.
 
-A window can only reach the similarity if that share of its shingles occurs somewhere in the benchmark. The
-others, nearly all of a corpus, are not fingerprinted. Everything is a Column expression.
+What a window shares with an item weighs no more than those of its shingles that occur anywhere in the benchmark.
+Where even these fall short of the similarity, as in nearly all of a corpus, windows are not fingerprinted.
+Everything is a Column expression.
 """
 
 from __future__ import annotations
 
+import logging
 import math
-import operator
 from collections.abc import Callable
+from functools import reduce
 from itertools import combinations
 from typing import NamedTuple
 
@@ -24,11 +26,17 @@ from pyspark.sql import functions as F
 from chunkmill.cluster import broadcast_if_small, ensure_checkpoint_dir, join_skewed, spread
 from chunkmill.llm.corpus import one_row_per_id
 
+log = logging.getLogger(__name__)
+
 _N_BITS = 64
-# Case, punctuation and layout do not hide an item.
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+# Scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana and Han. Each character is a word.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+_LETTER = r"[\p{L}\p{M}\p{N}]"
+# Case, punctuation and layout do not hide an item. The ASCII ranges only spare most characters the slower tests.
+_WORD = rf"[a-z0-9[[^\x00-\x7F{_UNSPACED}]&&{_LETTER}]]++|[[^\x00-\x7F]&&{_LETTER}]"
 
 _MATCH = "doc_id long, item_id long, first_word long, n_words long, distance int, similarity double"
+_WINDOW = ("first_word", "n_words", "distance", "similarity")
 _CHANGE = "struct<start: int, n_shingles: int, window_weight: long, shared_weight: long>"
 
 
@@ -37,7 +45,11 @@ class _Benchmark(NamedTuple):
     item_shingles: DataFrame
     weights: DataFrame
     greatest_weight: int
-    sizes: list[int]
+    least_weights: dict[int, int]
+
+
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0).alias("words")
 
 
 def _shingled(rows: DataFrame, shingle_words: int) -> DataFrame:
@@ -96,25 +108,31 @@ def _passages(item_words: DataFrame, passage_words: int) -> DataFrame:
     )
 
 
-def _prepare(benchmark: DataFrame, shingle_words: int, passage_words: int | None) -> _Benchmark:
-    """Weigh shingles by their inverse frequency among the items, so that a shared template counts for little."""
-    texts = benchmark.select("item_id", "text").distinct()
-    item_words = texts.select(
-        F.xxhash64("item_id", "text").alias("item"),
-        F.col("item_id").cast("long"),
-        F.lit(None).cast("int").alias("passage"),
-        F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0).alias("words"),
+def _cores(whole: DataFrame, weights: DataFrame, greatest_weight: int, min_similarity: float) -> DataFrame:
+    """The shingles from an item's first unshared one to its last, if they hold most of its weight but are not all."""
+    item, position, weight = Window.partitionBy("item"), F.col("position"), F.col("weight")
+    own_position = F.when(weight == greatest_weight, position)
+    return (
+        join_skewed(whole, weights, ["shingle"])
+        .withColumn("is_core", position.between(F.min(own_position).over(item), F.max(own_position).over(item)))
+        .withColumn("share", F.sum(F.when(F.col("is_core"), weight)).over(item) / F.sum(weight).over(item))
+        .where(F.col("is_core") & (F.col("share") >= min_similarity) & (F.col("share") < 1))
+        .withColumn("item", F.xxhash64("item", F.lit("core")))
+        .select(*whole.columns)
     )
-    if passage_words is not None:
-        item_words = item_words.unionByName(_passages(item_words, passage_words))
+
+
+def _prepare(item_words: DataFrame, shingle_words: int, passage_words: int | None, min_similarity: float) -> _Benchmark:
+    """Weigh shingles by their inverse frequency among the items, so that a shared template counts for little."""
+    greatest_weight = item_words.count().bit_length()
     shingles = _shingled(item_words, shingle_words).checkpoint()
+    weight = greatest_weight - F.floor(F.log2(F.count_distinct("item")))
+    weights = shingles.groupBy("shingle").agg(weight.alias("weight"))
+    if passage_words is not None:
+        passages = _shingled(_passages(item_words, passage_words).drop("passage"), shingle_words)
+        cores = _cores(shingles, weights, greatest_weight, min_similarity)
+        shingles = shingles.unionByName(passages).unionByName(cores).checkpoint()
     item_shingles = shingles.groupBy("item", "shingle").agg(F.count("*").alias("n_in_item"))
-    greatest_weight = texts.count().bit_length()
-    weights = (
-        shingles.where(F.col("passage").isNull())
-        .groupBy("shingle")
-        .agg((greatest_weight - F.floor(F.log2(F.count_distinct("item")))).alias("weight"))
-    )
 
     no_votes = F.array_repeat(F.lit(0).cast("long"), _N_BITS)
     weighted = F.collect_list(F.struct(F.xxhash64("shingle").alias("hash"), "weight"))
@@ -130,19 +148,19 @@ def _prepare(benchmark: DataFrame, shingle_words: int, passage_words: int | None
         .checkpoint()
     )
     # There are no more sizes than the longest item has words.
-    sizes = sorted(row["size"] for row in items.select("size").distinct().collect())
-    return _Benchmark(items, item_shingles, weights, greatest_weight, sizes)
+    least_weights = dict(sorted(items.groupBy("size").agg(F.min("item_weight")).collect()))
+    return _Benchmark(items, item_shingles, weights, greatest_weight, least_weights)
 
 
 def _suspect_stretches(texts: DataFrame, known: _Benchmark, shingle_words: int, min_similarity: float) -> DataFrame:
     """The stretches that are rich in the benchmark's shingles: their ``first`` position and their ``shingles``.
 
     Window starts are divided into spans as long as the longest item. A stretch answers for the ``n_starts``
-    of one span, so it is of bounded length however much of the benchmark a document holds.
+    of one span, so it is of bounded length however much of the benchmark a document holds. Unknown shingles
+    weigh the most, so no window that matches has ``slack`` of them, and none is cut short by a stretch's end.
     """
-    span = known.sizes[-1]
-    slack = span - math.floor(min_similarity * span)
-    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0).alias("words")
+    span, least_weight, words = max(known.least_weights), min(known.least_weights.values()), _words()
+    slack = span - math.floor(min_similarity * span) + 1
     hashed = F.xxhash64("shingle").alias("hash")
     positions = _shingled(texts.select("doc_id", words), shingle_words).select("doc_id", "position", hashed)
 
@@ -152,11 +170,11 @@ def _suspect_stretches(texts: DataFrame, known: _Benchmark, shingle_words: int,
     n_words = F.col("last_hit") + slack + shingle_words - first
     place = F.struct(first.alias("first"), n_starts.alias("n_starts"), n_words.alias("n_words"))
     places = (
-        join_skewed(positions, known.weights.select(hashed), ["hash"], "left_semi")
+        join_skewed(positions, known.weights.select(hashed, "weight"), ["hash"])
         .withColumn("span_start", F.explode(F.array(own_span - span, own_span)))
         .groupBy("doc_id", "span_start")
-        .agg(F.count("*").alias("n_hits"), F.min("position").alias("first_hit"), F.max("position").alias("last_hit"))
-        .where((F.col("n_hits") / known.sizes[0] >= min_similarity) & (F.col("span_start") >= 0) & (n_starts > 0))
+        .agg(F.sum("weight").alias("known"), F.min("position").alias("first_hit"), F.max("position").alias("last_hit"))
+        .where((F.col("known") / least_weight >= min_similarity) & (F.col("span_start") >= 0) & (n_starts > 0))
         .groupBy("doc_id")
         .agg(F.collect_list(place).alias("places"))
     )
@@ -170,7 +188,7 @@ def _suspect_stretches(texts: DataFrame, known: _Benchmark, shingle_words: int,
         "shingle",
         hashed,
         F.coalesce("weight", F.lit(known.greatest_weight)).alias("weight"),
-        F.col("weight").isNotNull().cast("int").alias("n_known"),
+        F.zeroifnull("weight").alias("known_weight"),
     )
     return (
         join_skewed(_shingled(stretch_words, shingle_words), known.weights, ["shingle"], "left")
@@ -179,27 +197,46 @@ def _suspect_stretches(texts: DataFrame, known: _Benchmark, shingle_words: int,
     )
 
 
-def _window_fingerprints(stretches: DataFrame, sizes: list[int], min_similarity: float) -> DataFrame:
-    """The ``start``, ``size`` and ``fingerprint`` of each window with enough of the benchmark's shingles."""
+def _window_fingerprints(stretches: DataFrame, least_weights: dict[int, int], min_similarity: float) -> DataFrame:
+    """The ``start``, ``size`` and ``fingerprint`` of each window whose known shingles weigh enough to match.
+
+    The union of a window and an item weighs at least as much as the window, and as the lightest item of its size.
+    """
     no_votes = F.array_repeat(F.lit(0).cast("long"), _N_BITS)
-    tallies = F.concat(F.array(no_votes), _running_sums(F.transform("shingles", _votes), _add_tallies))
-    n_known = F.concat(F.lit([0]), _running_sums(F.col("shingles.n_known"), operator.add))
+    sums = {"tallies": F.concat(F.array(no_votes), _running_sums(F.transform("shingles", _votes), _add_tallies))}
+    for name in ("weight", "known_weight"):
+        sums[name] = F.concat(F.lit([0]), _running_sums(F.col("shingles")[name], lambda one, other: one + other))
+    sizes, lightest = (F.lit(np.array(list(values), np.int32)) for values in zip(*least_weights.items()))
 
     def windows_from(start: Column) -> Column:
         def end(size: Column) -> Column:
             return F.least(start + size, F.array_size("shingles"))
 
-        def is_rich(size: Column) -> Column:
-            return (F.get("n_known", end(size)) - F.get("n_known", start)) / size >= min_similarity
+        def may_match(size: Column, place: Column) -> Column:
+            known, whole = (F.get(name, end(size)) - F.get(name, start) for name in ("known_weight", "weight"))
+            return known / F.greatest(whole, F.get(lightest, place)) >= min_similarity
 
         def window(size: Column) -> Column:
             fingerprint = _fingerprint(F.get("tallies", start), F.get("tallies", end(size)))
             return F.struct(start.alias("start"), size.alias("size"), fingerprint.alias("fingerprint"))
 
-        return F.transform(F.filter(F.lit(np.array(sizes, np.int32)), is_rich), window)
+        return F.transform(F.filter(sizes, may_match), window)
 
     windows = F.flatten(F.transform(F.sequence(F.lit(0), F.col("n_starts") - 1), windows_from))
-    return stretches.withColumns({"tallies": tallies, "n_known": n_known}).select("doc_id", "first", F.inline(windows))
+    return stretches.withColumns(sums).select("doc_id", "first", F.inline(windows))
+
+
+def _short_item_matches(texts: DataFrame, item_words: DataFrame, n_words: int) -> DataFrame:
+    """An item that is shorter than a shingle is one shingle, and so its own fingerprint: it matches word for word."""
+    items = _shingled(item_words.where(F.array_size("words") == n_words), n_words).select("item_id", "shingle")
+    return join_skewed(_shingled(texts.select("doc_id", _words()), n_words), items, ["shingle"]).select(
+        "doc_id",
+        "item_id",
+        F.col("position").cast("long").alias("first_word"),
+        F.lit(n_words).cast("long").alias("n_words"),
+        F.lit(0).alias("distance"),
+        F.lit(1.0).alias("similarity"),
+    )
 
 
 def pairs_within_radius(windows: DataFrame, items: DataFrame, radius: int, n_blocks: int) -> DataFrame:
@@ -283,16 +320,17 @@ def find_benchmark_items(
 
     The place is ``first_word``, from 0, and ``n_words``; the figures are the Hamming ``distance`` and the
     ``similarity``. Of equally good windows the first counts. A whole item is always found. An edited one is
-    found if a window is within the radius, which at the default similarity of just 0.8 holds 99 times in 100.
+    found if a window is within the radius, as over nine in ten are even when they barely reach the similarity.
 
     An excerpt is too unlike a long item to match it. With ``passage_words``, longer items are also searched for in
-    passages of that length, which finds every excerpt that is half as long again. Of tied windows at one place
-    the longest counts.
-
-    Null and empty texts match nothing, nor does an item of fewer than ``shingle_words`` words, which would
-    match clean text. A window stops at its document's end, and texts of any length are read whole. Repeated
-    items count once, and a null ``item_id`` is reported as null. Document ids follow ``one_row_per_id``, other
-    columns are ignored, and an empty table on either side gives no rows.
+    passages of that length, which finds every excerpt that is half as long again, and items are searched for
+    without the template that they share with others. Of tied windows at one place the longest counts.
+
+    An item of fewer than ``shingle_words`` words matches wherever just those words occur, so remove any that are
+    common phrases. Items without a word match nothing, and their number is logged. Null and empty documents match
+    nothing. A window stops at its document's end, and texts of any length are read whole. Repeated items count
+    once, and a null ``item_id`` is reported as null. Document ids follow ``one_row_per_id``, other columns are
+    ignored, and an empty table on either side gives no rows.
     """
     if shingle_words < 1 or not 0 < min_similarity <= 1 or radius < 0 or not 1 <= n_blocks <= _N_BITS:
         raise ValueError("shingle_words, min_similarity, radius or n_blocks is out of range")
@@ -300,23 +338,32 @@ def find_benchmark_items(
         raise ValueError("a passage must be at least as long as a shingle")
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
-    known = _prepare(benchmark, shingle_words, passage_words)
-    if not known.sizes:
-        return spark.createDataFrame([], _MATCH)
+    items = benchmark.select("item_id", "text").distinct()
+    item_words = items.select(F.xxhash64("item_id", "text").alias("item"), F.col("item_id").cast("long"), _words())
+    item_words, n_words = item_words.checkpoint(), F.zeroifnull(F.array_size("words"))
+    n_short = dict(item_words.where(n_words < shingle_words).groupBy(n_words).count().collect())
+    if n_wordless := n_short.pop(0, 0):
+        log.warning("%d benchmark items have no word, and cannot be searched for", n_wordless)
 
     texts = spread(one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text")), "doc_id")
-    stretches = _suspect_stretches(texts, known, shingle_words, min_similarity).checkpoint()
-    windows = _window_fingerprints(spread(stretches, "doc_id", "first"), known.sizes, min_similarity)
-    candidates = pairs_within_radius(windows, known.items, radius, n_blocks).checkpoint()
+    matches = [_short_item_matches(texts, item_words, n) for n in n_short]
+    known = _prepare(item_words, shingle_words, passage_words, min_similarity)
+    if known.least_weights:
+        stretches = _suspect_stretches(texts, known, shingle_words, min_similarity).checkpoint()
+        windows = _window_fingerprints(spread(stretches, "doc_id", "first"), known.least_weights, min_similarity)
+        candidates = pairs_within_radius(windows, known.items, radius, n_blocks).checkpoint()
+        verified = _with_similarity(candidates, stretches, known.item_shingles)
+        first_word, n_words = (F.col("first") + F.col("start")).cast("long"), F.col("n_shingles") + (shingle_words - 1)
+        placed = verified.withColumns({"first_word": first_word, "n_words": n_words})
+        matches.append(placed.where(F.col("similarity") >= min_similarity).select("doc_id", "item_id", *_WINDOW))
+    if not matches:
+        return spark.createDataFrame([], _MATCH)
 
-    first_word = (F.col("first") + F.col("start")).cast("long")
-    n_words = F.col("n_shingles") + (shingle_words - 1)
-    window = F.struct(first_word.alias("first_word"), n_words.alias("n_words"), "distance", "similarity")
+    merit = F.struct("similarity", -F.col("first_word"), "n_words", -F.col("distance"))
     return (
-        _with_similarity(candidates, stretches, known.item_shingles)
-        .where(F.col("similarity") >= min_similarity)
+        reduce(DataFrame.union, matches)
         .groupBy("doc_id", "item_id")
-        .agg(F.max_by(window, F.struct("similarity", -first_word, "n_shingles", -F.col("distance"))).alias("window"))
+        .agg(F.max_by(F.struct(*_WINDOW), merit).alias("window"))
         .select("doc_id", "item_id", "window.*")
     )
 
