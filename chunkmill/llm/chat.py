@@ -4,6 +4,9 @@ A template is any function from a list of turns to a text. It is called on ever
 conversation, and what each call adds to the one before is that turn's span. Two more calls, with different
 stand-ins for the turn's text, show where in the span the text lies. If a later call changes what an earlier
 one had placed, the template rewrites history, and the spans it touched are not trusted with a loss mask.
+
+That takes a whole conversation and time quadratic in its turns. With a local template, a long conversation is
+instead rendered in parts, each between its neighbouring turns, and the parts join up to the very same text.
 """
 
 from __future__ import annotations
@@ -119,10 +122,26 @@ def render(turns: Sequence[Turn], template: Template, loss_roles: Sequence[str]
     return {"formatted": formatted, "turns": spans, "rewrites_history": len(intact) < len(spans)}
 
 
+def render_part(
+    turns: Sequence[Turn], before: Turn | None, after: Turn | None, template: Template, loss_roles: Sequence[str]
+) -> dict:
+    """What some turns add to a conversation's text, given the turn ``before`` and ``after`` them, if any."""
+    if before is None and after is None:
+        return render(turns, template, loss_roles)
+    whole = render([*filter(None, [before]), *turns, *filter(None, [after])], template, loss_roles)
+    if whole["rewrites_history"]:
+        raise ValueError("the template rewrites history, so it is not local")
+    spans = whole["turns"][before is not None :][: len(turns)]
+    start, end = spans[0]["start"], whole["turns"][-1]["start"] if after else None
+    own_spans = [span | {name: span[name] - start for name in _OFFSETS} for span in spans]
+    return whole | {"formatted": whole["formatted"][start:end], "turns": own_spans}
+
+
 def format_conversations(
     turns: DataFrame,
     template: Template = instruction_template,
     loss_roles: Sequence[str] = ("assistant",),
+    is_local: bool | None = None,
     max_turns: int = 512,
     max_chars: int = 1 << 20,
 ) -> DataFrame:
@@ -132,9 +151,10 @@ def format_conversations(
     ``turns`` its role, its span, its text's span and whether that is ``in_loss``. Spans count code points; a
     turn that was rewritten has none.
 
-    A long conversation is cut between turns into several parts, which bounds both a task's memory and the work
-    of rendering every prefix. A turn fills its share of ``max_turns`` or of ``max_chars``, whichever is larger.
-    So no part has over ``max_turns`` turns, or over ``max_chars`` characters after its first turn.
+    The parts of a conversation, joined in order, are always the template's output for all its turns. There is only
+    one unless the template ``is_local``: what a turn adds depends on that turn and the one before it alone, as in the
+    default template. Then a long conversation is stored in parts, which different tasks render. A turn fills its
+    share of ``max_turns`` or of ``max_chars``, whichever is larger, and spans count from the start of their part.
 
     A null text or role is empty, and texts of any length stay whole. Rows without a turn come last, ties go by
     role and text, and a repeated row is said twice. Rows without a ``conv_id`` belong to no conversation and
@@ -154,25 +174,39 @@ def format_conversations(
     part_units = max_turns * max_chars
     units = F.greatest(F.least(F.length("text"), F.lit(max_chars)).cast("long") * max_turns, F.lit(max_chars))
     n_parts = F.ceil(F.sum(units) / part_units).alias("n_parts")
-    long_ones = measure(rows.groupBy("conv_id").agg(n_parts).where(F.col("n_parts") > 1))
-    parts = join_skewed(rows, long_ones, ["conv_id"], "left_anti").withColumns(
-        {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
-    )
-    if long_ones.n_rows:
-        numbered = running_totals(join_skewed(rows, long_ones, ["conv_id"]), order, ["conv_id"], filled=units)
-        parts = parts.unionByName(numbered.withColumn("part", F.ceil(F.col("filled") / part_units) - 1).drop("filled"))
+    said = F.sort_array(F.collect_list(F.struct(*order))).alias("said")
+    parts = None
+    if template is instruction_template if is_local is None else is_local:
+        long_ones = measure(rows.groupBy("conv_id").agg(n_parts).where(F.col("n_parts") > 1))
+        if long_ones.n_rows:
+            numbered = running_totals(join_skewed(rows, long_ones, ["conv_id"]), order, ["conv_id"], filled=units)
+            part = (F.ceil(F.col("filled") / part_units) - 1).alias("part")
+            parts = numbered.groupBy("conv_id", part, "n_parts").agg(said).checkpoint()
+            rows = join_skewed(rows, long_ones, ["conv_id"], "left_anti")
+
+    examples = rows.groupBy("conv_id").agg(said)
+    no_turn = F.lit(None).cast(examples.schema["said"].dataType.elementType)
+    whole = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long"), "before": no_turn, "after": no_turn}
+    examples = examples.withColumns(whole)
+    if parts is not None:
+        lasts = parts.select("conv_id", (F.col("part") + 1).alias("part"), F.element_at("said", -1).alias("before"))
+        firsts = parts.select("conv_id", (F.col("part") - 1).alias("part"), F.element_at("said", 1).alias("after"))
+        between = parts.join(lasts, ["conv_id", "part"], "left").join(firsts, ["conv_id", "part"], "left")
+        examples = examples.unionByName(between)
+
+    def as_turn(row: dict | None) -> Turn | None:
+        return row and Turn(row["role"], row["text"])
 
     @F.arrow_udf(from_arrow_schema(_RENDERED))
-    def rendered(conversations: pa.Array) -> pa.Array:
-        each = ([Turn(row["role"], row["text"]) for row in conversation.as_py()] for conversation in conversations)
-        return pa.array([render(said, template, loss_roles) for said in each], pa.struct(_RENDERED))
-
-    return (
-        parts.groupBy("conv_id", "part", "n_parts")
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("said"))
-        .select("conv_id", "part", "n_parts", rendered("said").alias("rendered"))
-        .select("conv_id", "part", "n_parts", "rendered.*")
-    )
+    def rendered(conversations: pa.Array, befores: pa.Array, afters: pa.Array) -> pa.Array:
+        each = (
+            (list(map(as_turn, own.as_py())), as_turn(before.as_py()), as_turn(after.as_py()))
+            for own, before, after in zip(conversations, befores, afters)
+        )
+        return pa.array([render_part(*part, template, loss_roles) for part in each], pa.struct(_RENDERED))
+
+    with_text = examples.withColumn("rendered", rendered("said", "before", "after"))
+    return with_text.select("conv_id", "part", "n_parts", "rendered.*")
 
 
 def _digest(conv_id: int, parts: Iterable[dict]) -> dict:

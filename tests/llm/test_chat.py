@@ -15,6 +15,7 @@ from chunkmill.llm.chat import (
     parse_instructions,
     read_back,
     render,
+    render_part,
     unescape,
 )
 from tests.tables import assert_rows, rows_of
@@ -82,7 +83,6 @@ def test_odd_conversations_read_back(spark, max_turns):
         turns = [Turn(role or "", text or "") for _, role, text in numbered]
         said = "".join(f"{role}\n{text}\n" for role, text in turns)
         answers = "".join(text for role, text in turns if role == "assistant")
-        parts = [turns[first : first + max_turns] for first in range(0, len(turns), max_turns)]
         expected.append(
             {
                 "conv_id": conv_id,
@@ -90,7 +90,7 @@ def test_odd_conversations_read_back(spark, max_turns):
                 "turns_sha256": hashlib.sha256(said.encode()).hexdigest(),
                 "loss_chars": len(answers),
                 "loss_sha256": hashlib.sha256(answers.encode()).hexdigest(),
-                "formatted_chars": sum(len(instruction_template(part)) for part in parts),
+                "formatted_chars": len(instruction_template(turns)),
                 "rewrites_history": False,
             }
         )
@@ -109,5 +109,35 @@ def test_parts_are_bounded_in_turns_and_in_characters(spark):
     assert all(len(part) <= 10 and sum(len(text) for _, text in part[1:]) <= 1_000 for part in parts)
 
 
+def dialogue_rows(spark, turns):
+    return spark.createDataFrame([(1, n, *turn) for n, turn in enumerate(turns)], TURNS)
+
+
+def closed_template(turns):
+    """Local, with an opening, a closing mark that moves on, and a label only where the speaker changes."""
+    labels = ("" if n and role == turns[n - 1].role else f"<{role}>" for n, (role, _) in enumerate(turns))
+    return "<open>" + "".join(f"{label}{text}\n" for label, (_, text) in zip(labels, turns)) + "[end]"
+
+
+@pytest.mark.parametrize("template", [instruction_template, closed_template])
+def test_the_parts_of_a_long_conversation_are_one_rendering_of_all_its_turns(spark, template):
+    many = [Turn("assistant" if n % 3 else "user", f"t{n}") for n in range(1_100)]
+    for turns in (many, [Turn("user", "q" * 1_100_000), Turn("assistant", "answer")]):
+        parts = rows_of(format_conversations(dialogue_rows(spark, turns), template, is_local=True).orderBy("part"))
+        assert len(parts) > 1 and "".join(part["formatted"] for part in parts) == template(turns)
+        assert [text for part in parts for text in masked(part)] == [text for role, text in turns if role != "user"]
+
+
+def test_a_rewrite_late_in_a_long_conversation_is_detected(spark):
+    def forgets_the_start(turns):
+        return instruction_template(turns[len(turns) > 513 :])
+
+    turns = [Turn(["user", "assistant"][n % 2], f"t{n}") for n in range(514)]
+    (example,) = rows_of(format_conversations(dialogue_rows(spark, turns), forgets_the_start))
+    assert example["rewrites_history"] and example["formatted"] == forgets_the_start(turns)
+    with pytest.raises(ValueError, match="not local"):
+        render_part(turns[:-1], None, turns[-1], forgets_the_start, ())
+
+
 def test_no_turns_give_no_examples(spark):
     assert rows_of(read_back(format_conversations(spark.createDataFrame([], TURNS)))) == []
