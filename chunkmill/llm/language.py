@@ -25,9 +25,11 @@ from chunkmill.cluster import ensure_checkpoint_dir, spread
 
 UNDETERMINED = "und"
 
-# These two bound the model, which the driver builds and broadcasts, at 64 MB. More languages are refused.
-MAX_LANGUAGES = 256
+# These two bound the classifiers, which the driver builds and broadcasts, at 64 MB for any number of languages.
+_MAX_CODE_BITS = 255
 _BUCKET_BITS = 16
+# A task or the driver holds the counts of this many languages at a time, 32 MB.
+_LANGUAGES_AT_ONCE = 64
 
 # An odd multiplier for each length of n-gram, in bytes.
 _NGRAM_MULTIPLIERS = {2: 0x9E3779B1, 3: 0x85EBCA6B, 4: 0xC2B2AE35}
@@ -43,7 +45,12 @@ _NEUTRAL_NGRAMS = 10
 
 
 def codewords_for(n_languages: int) -> np.ndarray:
-    """A row of +1 and -1 per language: every split in two for up to five languages, else a Hadamard code."""
+    """A row of +1 and -1 per language: every split in two for up to five languages, else a Hadamard code.
+
+    Where that would grow too long, codewords are random, and so still differ in about half their bits.
+    """
+    if n_languages > _MAX_CODE_BITS + 1:
+        return np.random.default_rng(0).choice([-1.0, 1.0], (n_languages, _MAX_CODE_BITS))
     if n_languages <= 5:
         splits = [(1, *others) for others in product((1, -1), repeat=max(n_languages - 1, 0)) if -1 in others]
         return np.array(splits, float).reshape(len(splits), n_languages).T
@@ -112,20 +119,27 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _fit_classifiers(sample: DataFrame, codewords: np.ndarray) -> np.ndarray:
     """Each bit's log odds per bucket, shifted and scaled so that its two sides have opposite typical margins."""
-    counted = (
-        sample.mapInArrow(_count_ngrams, "language long, bucket long, n long")
-        .groupBy("language", "bucket")
-        .agg(F.sum("n").alias("n"))
-        .toArrow()
-    )
-    shares = np.zeros((len(codewords), 2**_BUCKET_BITS))
-    shares[counted["language"].to_numpy(), counted["bucket"].to_numpy()] = counted["n"].to_numpy()
-    shares /= shares.sum(axis=1, keepdims=True).clip(min=1)
+    is_one = codewords > 0
+    of_ones, of_all = np.zeros((codewords.shape[1], 2**_BUCKET_BITS)), np.zeros(2**_BUCKET_BITS)
+    for first in range(0, len(codewords), _LANGUAGES_AT_ONCE):
+        sides = is_one[first : first + _LANGUAGES_AT_ONCE]
+        counted = (
+            sample.where(F.col("language").between(first, first + len(sides) - 1))
+            .mapInArrow(_count_ngrams, "language long, bucket long, n long")
+            .groupBy("language", "bucket")
+            .agg(F.sum("n").alias("n"))
+            .toArrow()
+        )
+        shares = np.zeros((len(sides), 2**_BUCKET_BITS))
+        shares[counted["language"].to_numpy() - first, counted["bucket"].to_numpy()] = counted["n"].to_numpy()
+        shares /= shares.sum(axis=1, keepdims=True).clip(min=1)
+        of_ones += sides.T @ shares
+        of_all += shares.sum(axis=0)
 
     smoothing = 0.1 / 2**_BUCKET_BITS
     weights = np.zeros((2**_BUCKET_BITS, codewords.shape[1]), np.float32)
-    for bit, signs in enumerate(codewords.T):
-        ones, zeros = shares[signs > 0].mean(axis=0), shares[signs < 0].mean(axis=0)
+    for bit, n_ones in enumerate(is_one.sum(axis=0)):
+        ones, zeros = of_ones[bit] / n_ones, (of_all - of_ones[bit]) / (len(codewords) - n_ones)
         log_odds = np.log((ones + smoothing) / (zeros + smoothing))
         high, low = ones @ log_odds, zeros @ log_odds
         weights[:, bit] = _TYPICAL_MARGIN * (2 * log_odds - high - low) / max(high - low, 1e-9)
@@ -142,9 +156,7 @@ def train_language_model(labelled: DataFrame, rows_per_language: int = 10_000) -
     ensure_checkpoint_dir(spark)
     usable = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     draw = F.pmod(F.xxhash64("text"), F.lit(2**52)) / 2**52
-    sizes = usable.groupBy("lang").agg(F.count("*"), F.min(draw)).checkpoint()
-    if sizes.count() > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    sizes = usable.groupBy("lang").agg(F.count("*"), F.min(draw))
     rates = {lang: max(rows_per_language / n_rows, least) for lang, n_rows, least in sorted(sizes.collect())}
     languages, codewords = list(rates), codewords_for(len(rates))
     if len(languages) < 2:
