@@ -14,7 +14,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chunkmill.cluster import ensure_checkpoint_dir, join_skewed
@@ -24,6 +24,8 @@ from chunkmill.llm.repeats import SPANS, WORDS, earlier_twins, marked_spans
 
 # The text that shares one automaton. A node's children are searched one by one, so small automata are fast.
 _SHARD_BYTES = 1 << 20
+# Phrases are cut on a grid of their source, so that however many excerpts a text has, each block is fetched once.
+_BLOCK_WINDOWS = 256
 
 # The result of ``repeated_passages`` in DuckDB's SQL.
 WORDS_LEFT_BY_REPEATS = r"""
@@ -49,29 +51,34 @@ GROUP BY doc_id
 
 def recurring_phrases(docs: DataFrame, min_words: int) -> DataFrame:
     """For each ``doc_id``, the ``phrases`` that it seems to repeat, each with an earlier place of its own."""
-    place = ["twin_doc", "twin_start", "n_words"]
+    start, block = F.col("twin_start"), F.col("block")
+    end = start + F.col("n_windows")
+    blocks_crossed = F.sequence(start - start % _BLOCK_WINDOWS, end - 1, F.lit(_BLOCK_WINDOWS))
+    first = F.greatest(start, block)
+    n_words = F.least(end, block + _BLOCK_WINDOWS) - first + (min_words - 1)
     wanted = (
         earlier_twins(docs, min_words, WORDS)
-        .withColumn("n_words", F.col("n_windows") + (min_words - 1))
-        .select("doc_id", *place)
+        .withColumn("block", F.explode(blocks_crossed))
+        .select("doc_id", "twin_doc", "block", first.alias("twin_start"), n_words.cast("int").alias("n_words"))
         .distinct()
         .checkpoint()
     )
-    places = wanted.select(*place).distinct().groupBy("twin_doc").agg(F.collect_list(F.struct(*place)).alias("places"))
 
-    def with_phrase(at):
-        words = F.slice("words", (at["twin_start"] + 1).cast("int"), at["n_words"].cast("int"))
-        return at.withField("phrase", F.array_join(words, " "))
+    def with_words(own: Column) -> Column:
+        words = F.slice("words", (own + 1).cast("int"), _BLOCK_WINDOWS + min_words - 1)
+        return F.struct(own.alias("block"), F.array_join(words, " ").alias("block_text"))
 
-    phrases = (
-        docs.join(places, F.col("doc_id") == F.col("twin_doc"))
+    quoted = wanted.groupBy("twin_doc").agg(F.collect_set("block").alias("blocks"))
+    blocks = (
+        docs.join(quoted, F.col("doc_id") == F.col("twin_doc"))
         .withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0))
-        .select(F.inline(F.transform("places", with_phrase)))
+        .select("twin_doc", F.inline(F.transform("blocks", with_words)))
     )
+    phrase = F.array_join(F.slice(F.split("block_text", " "), (start - block + 1).cast("int"), "n_words"), " ")
     return (
-        join_skewed(wanted, phrases, place)
+        join_skewed(wanted, blocks, ["twin_doc", "block"])
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("twin_doc", "twin_start", "phrase")).alias("phrases"))
+        .agg(F.collect_list(F.struct("twin_doc", "twin_start", phrase.alias("phrase"))).alias("phrases"))
     )
 
 

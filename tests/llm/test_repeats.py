@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from chunkmill.cluster import join_skewed
 from chunkmill.llm.repeats import anchored_runs
 from chunkmill.llm.substring_dedup import WORDS_LEFT_BY_REPEATS, remove_repeated_passages, repeated_passages
 from chunkmill.llm.suffix_dedup import remove_repeated_bytes, repeated_bytes
@@ -126,6 +127,24 @@ def test_a_passage_in_every_text_stays_only_in_the_first(spark, configure, monke
     assert_rows(remove_repeated_passages(frame_of(spark, rows[::-1]), min_words=4), expected)
 
 
+def test_a_much_quoted_text_is_fetched_once_however_many_excerpts_it_has(spark, monkeypatch):
+    chance, book, fetched = random.Random(0), prose("book", 3_000).split(), []
+    excerpts = (book[start : start + chance.randint(20, 600)] for start in chance.sample(range(2_900), 300))
+    rows = [document(n, " ".join(words)) for n, words in enumerate([book, *excerpts])]
+
+    def note_and_join(wanted, blocks, keys):
+        fetched.extend(len(row.block_text.split()) for row in blocks.where("twin_doc = 0").collect())
+        return join_skewed(wanted, blocks, keys)
+
+    monkeypatch.setattr("chunkmill.llm.substring_dedup.join_skewed", note_and_join)
+    expected = [
+        {"doc_id": doc_id, "n_words": n_words, "removed": spans, "text": " ".join(kept)}
+        for doc_id, n_words, spans, kept in scan_every_window(rows, words_of, 20)
+    ]
+    assert_rows(remove_repeated_passages(frame_of(spark, rows)), expected)
+    assert max(fetched) < 300 and sum(fetched) < 1.1 * len(book)
+
+
 def test_the_sample_agrees_with_sql(spark, sample_dir):
     database = duckdb.connect()
     database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
