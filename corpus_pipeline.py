@@ -3,7 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the input tables. Its result is written as
 Parquet and read again by the next, so a lost executor costs one stage's work at most. Documents need
 ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``. Further columns pass through whatever their names,
-except that the last stage sets ``shard`` and ``slot``. An empty table stays empty.
+except that the last stage sets ``shard`` and ``slot``. Texts of any length are read whole, and an empty table
+stays empty.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py hdfs:///tables hdfs:///shards
 """
@@ -11,6 +12,7 @@ except that the last stage sets ``shard`` and ``slot``. An empty table stays emp
 from __future__ import annotations
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +21,12 @@ from chunkmill.cluster import broadcast_if_small, new_folder
 from chunkmill.llm.corpus import one_row_per_id
 from chunkmill.llm.decontamination import find_benchmark_items
 from chunkmill.llm.jaccard import group_similar_texts
-from chunkmill.llm.language import predict_languages, train_language_model
+from chunkmill.llm.language import LanguageModel, predict_languages, train_language_model
 from chunkmill.llm.mixing import apply_mix, cyclic_weights, plan_mix
 from chunkmill.llm.sharding import assign_shards
 
+log = logging.getLogger(__name__)
+
 N_SHARDS = 8
 # The first two stages hand texts to Python. Each task holds several copies of a batch outside the JVM's heap, so
 # they ask for smaller batches than Spark's 64 MB. ``run`` gives the session its own value back.
@@ -30,14 +34,21 @@ ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 ARROW_BATCH_BYTES = 8 << 20
 
 
-def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language a model learned from the corpus's own labels cannot tell.
+def keep_identified_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Drop the documents whose language the ``model`` cannot tell; by default one learned from the corpus's labels.
 
-    Those are texts that are null or have no letter, texts between two languages, and all texts if none is
-    labelled. The other rows stay as they are, repeated ones too, except that a null ``lang`` is filled in.
+    Those are texts that are null or have no letter, and texts between two languages. The other rows stay as they
+    are, repeated ones too, except that a null ``lang`` is filled in. Without any label there is nothing to learn
+    from: that is logged, and every text with a letter stays.
     """
     spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
-    predicted = predict_languages(docs.select("text", F.struct("*").alias("row")), train_language_model(docs))
+    model = model or train_language_model(docs)
+    if not model.languages:
+        log.warning("no document has a lang and no model was given, so languages are not checked")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    predicted = predict_languages(docs.select("text", F.struct("*").alias("row")), model)
     labelled = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
     return predicted.where(~F.col("ambiguous")).select(labelled.alias("row")).select("row.*")
 
@@ -74,10 +85,14 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, whatever it holds, a ``shard`` and a ``slot``: near-equal bytes, with equal texts together."""
-    text = F.coalesce("text", F.lit(""))
-    digest = F.unhex(F.sha2(text, 256))
-    return assign_shards(docs, N_SHARDS, size=F.octet_length(text) + 1, group=digest, order=F.col("doc_id"))
+    """Give every row, whatever it holds, a ``shard`` and a ``slot``: near-equal bytes, in a shuffled order.
+
+    A document's epochs are equal rows, which only their places in the stored input tell apart. Ordering by a hash
+    of id and place scatters them, so that a trainer does not read a text twice in a row.
+    """
+    size = F.zeroifnull(F.octet_length("text")) + 1
+    shuffled = F.xxhash64("doc_id", F.monotonically_increasing_id())
+    return assign_shards(docs, N_SHARDS, size=size, group=shuffled, order=F.col("doc_id"))
 
 
 STAGES = [

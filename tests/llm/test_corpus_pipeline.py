@@ -1,10 +1,12 @@
 """The stages from raw documents to training shards."""
 
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
 import corpus_pipeline
+from chunkmill.llm.language import train_language_model
 from corpus_pipeline import STAGES
 from tests.llm.corpora import CLASHING_COLUMNS, document, folder_with, frame_of, prose, with_odd_ids, words_of
 from tests.tables import rows_of
@@ -60,6 +62,22 @@ def test_sharding_keeps_every_row(spark):
     assert Counter(sharded.drop("shard", "slot").collect()) == Counter(docs.drop("shard", "slot").collect())
 
 
+def test_the_epochs_of_a_document_are_spread_apart(spark):
+    docs = frame_of(spark, [document(n // 2, prose(n // 2, 5)) for n in range(1_000)])
+    ids = [row.doc_id for row in corpus_pipeline.cut_into_shards(spark, docs, "").orderBy("shard", "slot").collect()]
+    assert len(ids) == 1_000 and sum(one == other for one, other in pairwise(ids)) < 10
+
+
+def test_an_unlabelled_corpus_is_kept_or_judged_by_a_given_model(spark, caplog):
+    mixture = document(200, f"{prose(0, 900, LANGUAGES[0][1])} {prose(0, 900, LANGUAGES[1][1])}")
+    docs = frame_of(spark, [row | {"lang": None} for row in [*ROWS, mixture]])
+    kept = rows_of(corpus_pipeline.keep_identified_languages(spark, docs, ""))
+    assert_columns_kept(kept)
+    assert len(kept) == len(ROWS) - 1 and "languages are not checked" in caplog.text
+    judged = corpus_pipeline.keep_identified_languages(spark, docs, "", train_language_model(frame_of(spark, CLEAN)))
+    assert judged.dropna(subset="lang").count() == judged.count() == len(ROWS) - 2
+
+
 def test_the_whole_run(spark, tmp_path, configure):
     configure(corpus_pipeline.ARROW_BATCH_SETTING, "32m")
     rows = rows_of(corpus_pipeline.run(spark, tables(spark, tmp_path, with_odd_ids(ROWS))))
