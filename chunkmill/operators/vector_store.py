@@ -89,4 +89,5 @@ class VectorStore:
         failures = self.table.read().where(F.col("error").isNotNull() & (F.col("embedded_in") == run_no))
         failures.select("call_no", "id", "error").write.parquet(self.failure_log, mode="overwrite")
         if n_embedded < n_texts:
-            raise UnfinishedWorkError(f"{n_texts - n_embedded} texts have no vector yet; see {self.failure_log}")
+            cause = f"as listed in {self.failure_log}, such as {failures.select('error').first().error}"
+            raise UnfinishedWorkError(f"{n_texts - n_embedded} texts have no vector yet, after errors {cause}")

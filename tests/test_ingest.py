@@ -1,13 +1,12 @@
 """Whole runs, and the entry point that chooses one from settings."""
 
 import pytest
-from pyspark.errors import PySparkException
 
 from chunkmill.__main__ import main
 from chunkmill.operators.embedding import Embedding, HostedEmbedder
 from chunkmill.plans import ingest
 from chunkmill.plans.settings import Settings, ingest_from_settings, run
-from chunkmill.remote import Retry
+from chunkmill.remote import Retry, UnfinishedWorkError
 from chunkmill.schema import INDEX
 from chunkmill.sources.keyed_table import KeyedTable
 from chunkmill.sources.snapshots import UnfinishedSnapshotError, read_snapshot
@@ -67,7 +66,7 @@ def test_the_earlier_snapshot_outlives_a_failed_embedder(spark, odd_dir, odd, ou
 
     ingest.ingest_corpus_to_index(spark, odd_dir, output_dir=output_dir)
     embedding = Embedding(HostedEmbedder(unreachable, "any"), retry=Retry(attempts=1))
-    with pytest.raises(PySparkException, match="the model is down"):
+    with pytest.raises(UnfinishedWorkError, match="the model is down"):
         ingest.ingest_corpus_with_embeddings(spark, odd_dir, output_dir=output_dir, embedding=embedding)
     assert read_snapshot(spark, f"{output_dir}/snapshot", "json").count() == len(odd.corpus_chunks)
 
