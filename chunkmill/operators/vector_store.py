@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from chunkmill.cluster import ensure_checkpoint_dir, in_slices, join_skewed, number_rows
+from chunkmill.cluster import broadcast_if_small, ensure_checkpoint_dir, in_slices, join_skewed, number_rows
 from chunkmill.remote import CALLS_PER_CORE_AND_SLICE, UnfinishedWorkError
 from chunkmill.sources.keyed_table import KeyedTable
 
@@ -47,17 +47,19 @@ class VectorStore:
         """
         digest = F.unhex(F.sha2(F.coalesce("content", F.lit("")), 256))
         chunks = chunks.drop("embedding").withColumn("digest", digest).checkpoint()
-        first = F.struct(*order)
+        wanted, first = broadcast_if_small(chunks.select("digest").distinct()), F.struct(*order)
         missing = (
             chunks.groupBy("digest")
             .agg(F.min(first).alias("first"), F.min_by("id", first).alias("id"), F.first("content").alias("content"))
-            .join(self._vectors().select("digest"), "digest", "left_anti")
+            .join(self._vectors(wanted).select("digest"), "digest", "left_anti")
         )
         self._embed(number_rows(missing.orderBy("first", "digest"), "place"))
-        return join_skewed(chunks, self._vectors(), ["digest"]).drop("digest")
+        return join_skewed(chunks, self._vectors(wanted), ["digest"]).drop("digest")
 
-    def _vectors(self) -> DataFrame:
-        return self.table.read().where(F.col("error").isNull()).select("digest", "embedding", "embedded_in")
+    def _vectors(self, wanted: DataFrame) -> DataFrame:
+        """Only the wanted vectors are moved, so a small increment does not pay for the size of the store."""
+        stored = self.table.read(keys=wanted).where(F.col("error").isNull())
+        return stored.join(wanted, "digest", "left_semi").select("digest", "embedding", "embedded_in")
 
     def _embed(self, texts: DataFrame) -> None:
         embedding, run_no = self.embedding, self.table.notes().get("run_no", 0) + 1
@@ -89,5 +91,5 @@ class VectorStore:
         failures = self.table.read().where(F.col("error").isNotNull() & (F.col("embedded_in") == run_no))
         failures.select("call_no", "id", "error").write.parquet(self.failure_log, mode="overwrite")
         if n_embedded < n_texts:
-            cause = f"as listed in {self.failure_log}, such as {failures.select('error').first().error}"
-            raise UnfinishedWorkError(f"{n_texts - n_embedded} texts have no vector yet, after errors {cause}")
+            n_left, error = n_texts - n_embedded, failures.select("error").first().error
+            raise UnfinishedWorkError(f"{n_left} texts have no vector yet after {error}; see {self.failure_log}")

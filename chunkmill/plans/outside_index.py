@@ -191,8 +191,7 @@ def deliver_snapshots(
 
     if streaming:
         purpose = f"{layout or 'all'} files from {qualified(spark, location)} into {delivery.target}"
-        claim_checkpoint(spark, output_dir, purpose)
-        outbox = open_outbox(purpose)
+        outbox = open_outbox(claim_checkpoint(spark, output_dir, purpose).token)
         (
             stream_files(spark, location, f"{output_dir}/arrivals", files_per_trigger)
             .writeStream.foreachBatch(send)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 import operator
+import uuid
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from chunkmill.operators.indexing import latest_per_id, reset_index
 from chunkmill.schema import CHUNK_UPLOADS, EMBEDDING_DIMENSIONS, INDEX, TEXT_FIELDS, width_of
 from chunkmill.sources.files import stream_files
 from chunkmill.sources.keyed_table import KeyedTable
-from chunkmill.sources.paths import glob_paths, qualified
+from chunkmill.sources.paths import escape_glob, glob_paths, qualified
 from chunkmill.sources.search_table import SearchTable
 from chunkmill.sources.snapshots import JSON, JSONL, SNAPSHOTS, read_snapshot_records
 
@@ -63,18 +65,27 @@ def admit_increment(
     )
 
 
-def claim_checkpoint(spark: SparkSession, output_dir: str, purpose: str) -> bool:
-    """Tie the stream in ``output_dir`` to a one-line ``purpose``, and tell whether it has run before.
+class Claim(NamedTuple):
+    """Whether a stream has run before, and a token that lasts as long as its checkpoint, and so its batch numbers."""
+
+    is_resumed: bool
+    token: str
+
+
+def claim_checkpoint(spark: SparkSession, output_dir: str, purpose: str) -> Claim:
+    """Tie the stream in ``output_dir`` to a one-line ``purpose``.
 
     A checkpoint that was made for another source or target would pass over files, so it is refused.
     """
     if not glob_paths(spark, f"{output_dir}/checkpoint", "offsets/[0-9]*"):
-        spark.range(0, 1, 1, 1).select(F.lit(purpose)).write.mode("overwrite").text(f"{output_dir}/purpose")
-        return False
-    for (recorded,) in spark.read.text(glob_paths(spark, output_dir, "purpose")).collect():
-        if recorded != purpose:
-            raise ValueError(f"the stream in {output_dir} loads {recorded}; use another folder for {purpose}")
-    return True
+        token = uuid.uuid4().hex
+        line = spark.range(0, 1, 1, 1).select(F.lit(f"{token} {purpose}"))
+        line.write.mode("overwrite").text(f"{output_dir}/purpose")
+        return Claim(False, token)
+    token, _, recorded = spark.read.text(escape_glob(f"{output_dir}/purpose")).first().value.partition(" ")
+    if recorded != purpose:
+        raise ValueError(f"the stream in {output_dir} loads {recorded}; use another folder for {purpose}")
+    return Claim(True, token)
 
 
 def stream_snapshots(
@@ -87,8 +98,7 @@ def stream_snapshots(
     """
     spark, checkpoint = index.spark, f"{output_dir}/checkpoint"
     purpose = f"{layout} files from {qualified(spark, location)} into {qualified(spark, index.path)}"
-    is_resumed = claim_checkpoint(spark, output_dir, purpose)
-    if is_resumed and not index.exists():
+    if claim_checkpoint(spark, output_dir, purpose).is_resumed and not index.exists():
         raise FileNotFoundError(f"the stream in {output_dir} has loaded files into {index.path}, which is gone")
     files = stream_files(spark, location, f"{output_dir}/arrivals", files_per_trigger)
     reset_index(index, recreate=False)

@@ -1,6 +1,7 @@
 """Whole runs that end at an outside receiver. Its address is made up, and nothing is sent over a network."""
 
 import json
+import shutil
 from dataclasses import dataclass, replace
 from pathlib import Path
 
@@ -190,6 +191,15 @@ def test_a_rerun_sends_exactly_the_failed_batches_of_snapshots(spark, tmp_path,
     assert sent.entries().count(1536) == 1
 
 
+def test_a_stream_that_lost_its_checkpoint_passes_over_no_file(spark, tmp_path, output_dir):
+    delivery = Delivery(JournalReceiver(tmp_path / "sent"))
+    for name in "ab":
+        folder = write_files(tmp_path / "saved", {f"{name}.jsonl": f'{{"id": "{name}"}}'})
+        statuses = outside_index.deliver_snapshots(spark, folder, None, delivery, output_dir, streaming=True)
+        shutil.rmtree(f"{output_dir}/checkpoint")
+    assert statuses.count() == 2 and delivery.receiver.sent_ids() == ["a", "a", "b"]
+
+
 def test_a_second_receiver_is_refused_or_loaded_in_full(spark, tmp_path, output_dir):
     folder = write_files(tmp_path / "saved", {"a.jsonl": '{"id": "a"}'})
     first, second = (Delivery(JournalReceiver(tmp_path / name)) for name in ("first", "second"))
