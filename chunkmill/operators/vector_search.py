@@ -192,7 +192,7 @@ class CellTable(SearchTable):
     """
 
     def __init__(self, spark: SparkSession, folder: str, recall: float = 0.97, max_passes: int = 100):
-        super().__init__(spark, f"{folder}/vectors", CELL_VECTORS, key="cell", field="embedding")
+        super().__init__(spark, f"{folder}/vectors", CELL_VECTORS, key="cell", field="embedding", recall=recall)
         self._centres = KeyedTable(spark, f"{folder}/centres", CENTRES, key="cell", sorted_by=["cell"])
         self.recall, self.max_passes = recall, max_passes
 

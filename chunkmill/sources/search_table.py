@@ -65,11 +65,14 @@ def index_to_search(spark: SparkSession, data_dir: str, index_dir: str | None) -
 
 
 class SearchTable(ABC):
-    """Rows with an ``id`` that are derived from one ``field`` of an index, and partitioned by ``key``."""
+    """Rows with an ``id`` that are derived from one ``field`` of an index, and partitioned by ``key``.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: str, field: str):
+    It is built afresh whenever the field's definition in the index changes, or one of its own ``settings``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, key: str, field: str, **settings: float):
         ensure_checkpoint_dir(spark)
-        self.spark, self.key, self.field = spark, key, field
+        self.spark, self.key, self.field, self.settings = spark, key, field, settings
         self.rows = KeyedTable(spark, folder, f"{schema}, generation int", key, sorted_by=[key])
 
     @abstractmethod
@@ -98,10 +101,10 @@ class SearchTable(ABC):
             chunks, stamp = index.read(version), index.notes(version).get("stamp")
         else:
             version, chunks, stamp = 0, index.read(), index.stamp
-        if notes and notes["index_stamp"] == stamp:
+        definition = chunks.schema[self.field].metadata | self.settings
+        if notes and (notes["index_stamp"], notes["definition"]) == (stamp, definition):
             return chunks
 
-        definition = chunks.schema[self.field].metadata
         source = {"index": location, "index_version": version, "index_stamp": stamp, "definition": definition}
         is_earlier = 0 < notes.get("index_version", 0) < version and notes["definition"] == definition
         is_same_history = is_earlier and index.notes(notes["index_version"])["stamp"] == notes["index_stamp"]

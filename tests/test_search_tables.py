@@ -126,6 +126,8 @@ def test_cells_take_new_vectors_and_are_learned_again_only_after_much_growth(spa
     assert load_and_search(200, 600, deleted=(0, 50)) == 18
     assert load_and_search(0, 0, deleted=(0, 585)) == 18
     assert load_and_search(600, 1_400) == 27
+    CellTable(spark, str(tmp_path), recall=1).follow(index)
+    assert cells.notes()["n_probes"] == 27
 
 
 def test_streamed_uploads_are_found_by_vector(spark, sample_dir, sample, output_dir):
