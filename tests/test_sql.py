@@ -6,6 +6,8 @@ import pytest
 from chunkmill.operators import chunking, delivery, documents, embedding, enrichment, indexing, ranking, sql
 from chunkmill.operators import keyword_search as keywords
 from chunkmill.operators import vector_search as vectors
+from chunkmill.plans import many_indexes
+from chunkmill.plans import sql as plan_sql
 from chunkmill.sources import corpus, snapshots
 from chunkmill.sources import sql as source_sql
 from chunkmill.streaming import search, uploads
@@ -39,6 +41,7 @@ STATEMENTS = {
     vectors.vector_search: sql.NEAREST_CHUNKS,
     vectors.filtered_vector_search: sql.FILTERED_NEAREST_CHUNKS,
     ranking.hybrid_search: sql.HYBRID_HITS,
+    many_indexes.merge_runs_into_index: plan_sql.MERGED_RUNS,
     uploads.stream_upsert_index: streaming_sql.STREAMED_INDEX,
     uploads.stream_upload_progress: streaming_sql.UPLOAD_PROGRESS,
     search.stream_postings_refresh: streaming_sql.REFRESHED_POSTINGS,
