@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from chunkmill.cluster import broadcast_if_small, ensure_checkpoint_dir, new_folder, spread
 from chunkmill.llm.corpus import one_row_per_id
 from chunkmill.llm.distributed import session_setting
-from chunkmill.sources.paths import glob_paths
+from chunkmill.sources.paths import escape_glob, glob_paths
 
 # A hash is the first 128 bits of SHA-256, so a trillion lines collide with a chance of about 1e-15.
 _HASH_DIGITS = 32
@@ -98,7 +98,7 @@ class LineHistory:
             with session_setting(self.spark, _TRUST_ORDER, "true"):
                 self._compact()
                 self._write(self.unseen(lines), own)
-        return self.spark.read.schema(_RUN).parquet(f"{self.folder}/{own.name}")
+        return self.spark.read.schema(_RUN).parquet(escape_glob(self._finished_runs()[own]))
 
     def unseen(self, lines: DataFrame) -> DataFrame:
         """The hashes that are in no run. Tasks reduce their own lines first, so a common line shuffles little."""
@@ -115,9 +115,10 @@ class LineHistory:
             merged = reduce(DataFrame.union, map(self._read, newest)).repartition(self.n_buckets, "line_hash")
             self._write(merged, Run(newest[0].first, newest[-1].last, newest[0].level + 1, self.n_buckets))
 
-    def _finished_runs(self) -> list[Run]:
-        names = (marker.split("/")[-2] for marker in glob_paths(self.spark, self.folder, "batches-*/_SUCCESS"))
-        return [Run(*map(int, re.findall(r"\d+", name))) for name in names]
+    def _finished_runs(self) -> dict[Run, str]:
+        """Each run's files. Every attempt to write a run has a folder of its own, so none is ever overwritten."""
+        folders = (marker.rpartition("/")[0] for marker in glob_paths(self.spark, self.folder, "batches-*/*/_SUCCESS"))
+        return {Run(*map(int, re.findall(r"\d+", folder.split("/")[-2]))): folder for folder in folders}
 
     def _read(self, run: Run) -> DataFrame:
         """Spark knows of buckets only through its catalog, so a run is an external table while it is planned."""
@@ -125,7 +126,7 @@ class LineHistory:
         self.spark.sql(
             f"CREATE TABLE {table} ({_RUN}) USING parquet "
             f"CLUSTERED BY (line_hash) SORTED BY (line_hash) INTO {run.n_buckets} BUCKETS LOCATION {{folder}}",
-            folder=f"{self.folder}/{run.name}",
+            folder=self._finished_runs()[run],
         )
         try:
             return self.spark.table(table)
@@ -136,7 +137,7 @@ class LineHistory:
         table = f"line_run_{uuid.uuid4().hex}"
         writer = hashes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer = writer.bucketBy(run.n_buckets, "line_hash").sortBy("line_hash")
-        writer.saveAsTable(table, format="parquet", mode="overwrite", path=f"{self.folder}/{run.name}")
+        writer.saveAsTable(table, format="parquet", path=f"{self.folder}/{run.name}/{table}")
         # The table is external, so its files stay.
         self.spark.sql(f"DROP TABLE {table}")
 
