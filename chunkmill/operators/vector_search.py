@@ -227,7 +227,7 @@ class CellTable(SearchTable):
         n_cells, n_probes = math.isqrt(n_vectors - 1) + 1 if n_vectors else 0, 1
         if n_vectors:
             members, centres, _ = divide_into_cells(vectors, n_vectors, n_cells, self.max_passes)
-            vectors = vectors.join(broadcast_if_small(members), "id")
+            vectors = vectors.join(broadcast_if_small(members), "id").checkpoint()
             n_probes = self._probes_needed(vectors, n_vectors, centres, n_cells)
             rows = _with_distances(vectors, centres)
         else:

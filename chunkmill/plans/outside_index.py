@@ -69,14 +69,12 @@ def deliver_chunks(
 
     outbox = Outbox(spark, output_dir, delivery, load, "place long")
     outbox.resend_failed()
-    # A later run may have other cores, so a step is named after the last place that it covers.
-    slice_rows = CALLS_PER_CORE_AND_SLICE * (delivery.quota.n_tasks or spark.sparkContext.defaultParallelism)
-    slice_rows, n_sent = slice_rows * delivery.batch_size, outbox.last_step or 0
+    # A later run may have other cores, and so other slices. Each step is named after the chunks sent by its end.
+    n_callers, n_sent = delivery.quota.n_tasks or spark.sparkContext.defaultParallelism, outbox.last_step or 0
+    slice_rows = CALLS_PER_CORE_AND_SLICE * n_callers * delivery.batch_size
     if n_sent < n_chunks or not outbox.is_begun:
-        queued = placed.where(F.col("place") >= n_sent).select(
-            "place", *fields, F.floor(F.col("place") / delivery.batch_size).alias("batch_no")
-        )
-        unsent = queued.withColumn("turn", F.col("place") - n_sent)
+        batch_no = F.floor(F.col("place") / delivery.batch_size).alias("batch_no")
+        unsent = placed.select("place", *fields, batch_no, (F.col("place") - n_sent).alias("turn")).where("turn >= 0")
         for number, some in in_slices(unsent, "turn", n_chunks - n_sent, slice_rows):
             outbox.send(some.drop("turn"), min(n_sent + (number + 1) * slice_rows, n_chunks))
 
@@ -85,7 +83,10 @@ def deliver_chunks(
         "batch_no",
         (F.col("place") % delivery.batch_size).cast("int").alias("slot"),
         F.col("last_attempts").alias("attempts"),
-        *("status", "waited_seconds", "error", "run_no"),
+        "status",
+        "waited_seconds",
+        "error",
+        "run_no",
     )
     return placed.join(statuses, "place").drop("place")
 

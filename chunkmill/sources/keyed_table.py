@@ -126,8 +126,7 @@ class KeyedTable:
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished partitions, which may be removed once no job reads or writes them."""
-        live = {partition.folder for partition in self.partitions()}
-        folders = glob_paths(self.spark, self.path, "load-*/part=*")
+        live, folders = {each.folder for each in self.partitions()}, glob_paths(self.spark, self.path, "load-*/part=*")
         return [folder for folder in folders if "/".join(folder.split("/")[-2:]) not in live]
 
     def _manifest(self, version: int | None = None) -> dict[str, Any]:
@@ -194,9 +193,8 @@ class KeyedTable:
             rows, others = (side.repartition(n_tasks, self.key) for side in (rows, keys))
             return rows.join(others.hint("merge"), self.key, how)
 
-        if not (in_reach := self._reached_by(keys, partitions)):
-            return partitions
-        names = {name for (name,) in joined(in_reach, "left_semi").select("_part").distinct().collect()}
+        in_reach = self._reached_by(keys, partitions)
+        names = in_reach and {name for (name,) in joined(in_reach, "left_semi").select("_part").distinct().collect()}
         if not (touched := [partition for partition in in_reach if partition.name in names]):
             return partitions
         survivors = joined(touched, "left_anti")
