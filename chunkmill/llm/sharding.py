@@ -78,15 +78,21 @@ def _smallest_capacity(ends: _GroupEnds, total: int, n_shards: int) -> int:
 
 
 def _even_cuts(ends: _GroupEnds, total: int, n_shards: int, capacity: int) -> list[int]:
-    """Cuts within the capacity, each as near an even share as it allows, so that no slack piles up at the end."""
-    earliest = [total]
+    """Cuts within the capacity, each as near an even share as it allows, so that no slack piles up at the end.
+
+    A cut also leaves a group for each later shard, which an even share would not do before a very large group.
+    """
+    earliest, latest = [total], [total]
     for _ in range(n_shards - 1):
         earliest.append(ends.around(earliest[-1] - capacity)[1])
+        latest.append(ends.around(latest[-1] - 1)[0])
     cuts = [0]
     for n_left in range(n_shards, 0, -1):
         even = cuts[-1] + (total - cuts[-1]) // n_left
         before, after = ends.around(even)
         nearest = before if even - before <= after - even and before > cuts[-1] else after
+        if latest[n_left - 1] > cuts[-1]:
+            nearest = min(nearest, latest[n_left - 1])
         cuts.append(min(max(nearest, earliest[n_left - 1]), ends.around(cuts[-1] + capacity)[0]))
     return cuts
 

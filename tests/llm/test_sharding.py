@@ -48,6 +48,12 @@ def test_no_contiguous_partition_has_a_smaller_largest_shard(spark, monkeypatch,
     assert_gapless_slots(placed)
 
 
+def test_a_very_large_last_group_leaves_no_shard_empty(spark):
+    frame = spark.createDataFrame(list(enumerate([*[1] * 20, 500])), "key long, bytes long")
+    placed = assign_shards(frame, 8, F.col("bytes"), F.col("key"), F.col("key"))
+    assert {row["shard"] for row in rows_of(placed)} == set(range(8))
+
+
 def test_odd_documents_are_all_placed(spark, tmp_path):
     texts = ["é😀", "same", "same", None, "", prose(0, 30_000), *(prose(n, 200 * n) for n in range(1, 40))]
     rows = with_odd_ids([document(n, text) for n, text in enumerate(texts)])
