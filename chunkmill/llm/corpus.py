@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,6 +12,8 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 # Words are separated by ASCII white space only, so that no Unicode version can change a count.
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -22,10 +25,16 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     """The documents that an operator can refer to by ``doc_id``, with all their columns.
 
     Rows without an id are left out. Of rows that share one, the row with the greatest text stays, so a
-    repeated row counts once. The ids alone are checked first, which spares a sound table the shuffle.
+    repeated row counts once. The ids alone are checked first, which spares a sound table the shuffle. A warning
+    says how many rows are left out.
     """
-    named = docs.where(F.col("doc_id").isNotNull())
-    if named.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+    is_named, n_rows = F.col("doc_id").isNotNull(), F.col("count")
+    left_out = F.sum(F.when(~is_named, n_rows)), F.sum(F.when(is_named, n_rows - 1))
+    n_unnamed, n_repeats = docs.groupBy("doc_id").count().agg(*map(F.zeroifnull, left_out)).first()
+    if n_unnamed or n_repeats:
+        log.warning("%d rows without a doc_id and %d rows that repeat one are left out", n_unnamed, n_repeats)
+    named = docs.where(is_named)
+    if not n_repeats:
         return named
     versions = Window.partitionBy("row.doc_id").orderBy(F.col("row.text").desc(), F.xxhash64(F.to_json("row")))
     return (

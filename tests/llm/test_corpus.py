@@ -16,8 +16,15 @@ def test_odd_ids_leave_one_row_each(spark):
     assert_rows(one_row_per_id(frame_of(spark, with_odd_ids(rows))), rows_of(frame_of(spark, rows)))
 
 
-def test_a_sound_table_is_not_shuffled(spark):
+def test_the_rows_left_out_are_counted_in_a_warning(spark, caplog):
+    ids = [None, None, 1, 1, 1, 2, 2, 3]
+    assert one_row_per_id(frame_of(spark, [document(doc_id, "a") for doc_id in ids])).count() == 3
+    assert "2 rows without a doc_id and 3 rows that repeat one are left out" in caplog.messages
+
+
+def test_a_sound_table_is_not_shuffled(spark, caplog):
     assert "Exchange" not in plan_of(one_row_per_id(frame_of(spark, [document(1, "a"), document(2, "a")])))
+    assert "left out" not in caplog.text
 
 
 @given(TEXTS)
