@@ -99,6 +99,18 @@ class Routes(NamedTuple):
     n_compared: int
 
 
+def _merge_offers(
+    cells: np.ndarray, distances: np.ndarray, offers: list[tuple[np.ndarray, ...]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest cells among those that it has and the offered ones, each a row, cell and distance."""
+    n_points, n = cells.shape
+    held = np.repeat(np.arange(n_points), n), cells.ravel(), distances.ravel()
+    rows, offered, measured = map(np.concatenate, zip(held, *offers))
+    order = np.lexsort((measured, rows))
+    best = order[np.searchsorted(rows[order], np.arange(n_points))[:, None] + np.arange(n)]
+    return offered[best], measured[best]
+
+
 class Router:
     """Finds the nearest centres in tasks. Store what is computed with it before the ``with`` block ends.
 
@@ -155,15 +167,21 @@ class Router:
         # Groups are visited in waves of doubling size, each of which tightens the bound for the next.
         while n_visited < self.n_routes:
             wave_end = min(max(2 * n_visited, 1), self.n_routes)
-            is_open = (ranks >= n_visited) & (ranks < wave_end) & (floors <= distances.max(axis=1, keepdims=True))
-            for group in np.flatnonzero(is_open.any(axis=0)):
+            is_open = (ranks >= n_visited) & (ranks < wave_end) & (floors <= distances[:, -1:])
+            groups, offers, n_offered = np.flatnonzero(is_open.any(axis=0)), [], 0
+            for group in groups:
                 (block, place), rows = self._homes[group], np.flatnonzero(is_open[:, group])
                 own_cells, means = self._blocks[block].value[place]
-                offered = np.hstack([cells[rows], np.broadcast_to(own_cells, (len(rows), len(own_cells)))])
-                measured = np.hstack([distances[rows], _squared_distances(points[rows], means)])
-                best = np.argsort(measured, axis=1, kind="stable")[:, :n]
-                cells[rows], distances[rows] = (np.take_along_axis(both, best, axis=1) for both in (offered, measured))
-                n_compared += len(rows) * len(own_cells)
+                measured, limits = _squared_distances(points[rows], means), distances[rows, -1:]
+                if len(own_cells) > n:
+                    limits = np.minimum(limits, np.partition(measured, n - 1, axis=1)[:, n - 1 : n])
+                askers, places = np.nonzero(measured <= limits)
+                offers.append((rows[askers], own_cells[places], measured[askers, places]))
+                n_compared, n_offered = n_compared + measured.size, n_offered + len(askers)
+                # Merging after every group would sort all ``n`` cells again for each few that are offered.
+                if n_offered >= cells.size or group == groups[-1]:
+                    cells, distances = _merge_offers(cells, distances, offers)
+                    offers, n_offered = [], 0
             n_visited = wave_end
         return Routes(cells, np.sqrt(distances), n_compared)
 

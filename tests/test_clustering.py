@@ -38,6 +38,20 @@ def test_the_bound_rules_out_no_nearest_centre(spark, monkeypatch, width, n_subj
         assert routes.n_compared < distances.size / 4
 
 
+def test_ranking_all_cells_sorts_them_once_per_wave_and_not_per_group(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "TILE_VECTORS", 256)
+    points, means = np.split(made_up_vectors(2_068, 16, 0), [20])
+    merge, merges = clustering._merge_offers, []
+    monkeypatch.setattr(clustering, "_merge_offers", lambda *held: merges.append(1) or merge(*held))
+    with Router(as_centres(spark, means, np.ones(2_048, int)), 2_048) as router:
+        routes = router.route(points, n=2_050)
+    assert router.n_routes == 128 and len(merges) <= 8
+    assert (np.sort(routes.cells) == [-1, -1, *range(2_048)]).all()
+    distances = np.linalg.norm(points[:, None] - means[routes.cells[:, :-2]], axis=2)
+    assert routes.distances[:, :-2] == pytest.approx(np.sort(distances), abs=1e-3)
+    assert routes.distances[:, :-2] == pytest.approx(distances, abs=1e-3)
+
+
 def test_probing_goes_on_until_the_cells_hold_enough(spark):
     angles = np.linspace(0, 3, 8)
     means = np.stack([np.cos(angles), np.sin(angles)], axis=1).astype(np.float32)
