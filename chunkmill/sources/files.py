@@ -38,6 +38,8 @@ _FILE, _FILE_TYPES = ["root", "path", "n_bytes"], "root string, path string, n_b
 _PART = pa.struct({"start": pa.int64(), "end": pa.int64(), "head": pa.binary(), "tail": pa.binary()})
 _PART_TYPE = "struct<start: long, end: long, head: binary, tail: binary>"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class UnreadableFilesError(RuntimeError):
     """A strict read met files that it would otherwise have reported and skipped."""
@@ -121,27 +123,21 @@ def read_parts(files: DataFrame, splitters: Mapping[str, Splitter]) -> DataFrame
 
 
 def store_records(
-    parts: DataFrame, position: str, prepare: Callable[[DataFrame], DataFrame] | None = None
+    parts: DataFrame, position: str, prepare: Step | None = None, reread: Step | None = None
 ) -> DataFrame:
     """Store parsed files once, one row per record, with ``position`` counting from 0 in each file.
 
     ``parts`` has an array of structs, ``records``, that is null where a part is refused; its whole file is
     then refused. Refused and empty files keep rows with a null ``position``, so that they can be reported.
-    ``prepare`` may slim the records' columns before they are stored.
+    ``prepare`` may slim the records' columns before they are stored. ``reread`` is a slower reader with the last
+    word: it gets the other columns of the refused parts, if there are any, and adds their ``records``.
     """
-    spark = parts.sparkSession
-    kept = [name for name in parts.columns if name != "records"]
-    rows = (
-        parts.withColumn("_refused", F.col("records").isNull())
-        .select(*kept, "_refused", F.posexplode_outer("records").alias(position, "record"))
-        .select(*kept, "_refused", F.col(position).cast("long"), "record.*")
-    )
-    rows = prepare(rows) if prepare else rows
-    folder, stored = new_folder(spark, "records"), Observation()
-    rows.observe(stored, F.max("part_no").alias("last_part")).write.parquet(folder)
-    rows = spark.read.schema(rows.schema).parquet(folder)
+    rows, stored = _store_rows(parts, position, prepare)
+    if reread and stored["has_refused"]:
+        refused = rows.where(F.col("_refused")).select(*parts.drop("records").columns)
+        rows = rows.where(~F.col("_refused")).unionByName(_store_rows(reread(refused), position, prepare)[0])
 
-    if stored.get["last_part"]:
+    if stored["last_part"]:
         # Each part of a split file counted from 0 and was judged alone, so the parts are reconciled.
         in_file = Window.partitionBy("path")
         in_split_files = (
@@ -158,6 +154,21 @@ def store_records(
     return rows.drop("part_no", "_refused", "_start", "_file_refused")
 
 
+def _store_rows(parts: DataFrame, position: str, prepare: Step | None) -> tuple[DataFrame, dict[str, Any]]:
+    spark = parts.sparkSession
+    kept = [name for name in parts.columns if name != "records"]
+    rows = (
+        parts.withColumn("_refused", F.col("records").isNull())
+        .select(*kept, "_refused", F.posexplode_outer("records").alias(position, "record"))
+        .select(*kept, "_refused", F.col(position).cast("long"), "record.*")
+    )
+    rows = prepare(rows) if prepare else rows
+    folder, stored = new_folder(spark, "records"), Observation()
+    seen = F.max("part_no").alias("last_part"), F.max("_refused").alias("has_refused")
+    rows.observe(stored, *seen).write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder), stored.get
+
+
 @cache
 def arrow_file_system(full_name: str) -> tuple[fs.FileSystem, str]:
     """How a task reaches a location that the driver has made ``qualified``."""

@@ -155,11 +155,19 @@ def list_snapshot_files(spark: SparkSession, location: str, layout: str | None,
 
 
 def parse_snapshots(files: DataFrame, schema: StructType = INDEX) -> DataFrame:
-    """Per snapshot file, or per part of a large one: its ``layout``, and ``records`` unless it is ``broken``.
+    """Per snapshot file, or per part of a large one: its ``layout``, and ``records`` unless it is ``broken``."""
+    parts = _parse_certain(files, schema)
+    return parts.withColumn("records", F.coalesce("records", _read_exactly(schema))).select(
+        "path", "modified_at", "part_no", "layout", F.col("records").isNull().alias("broken"), "records"
+    )
+
+
+def _parse_certain(files: DataFrame, schema: StructType) -> DataFrame:
+    """Each part's ``records`` where Spark's own parser can be trusted, and otherwise its text as ``_doubtful``.
 
     ``from_json`` ignores trailing text and returns partial results. So each text is parsed inside an
     envelope that catches errors and that ends with a hash of the file, which the file cannot imitate. The few
-    texts that it refuses, or in which it may have rewritten a value, are judged again by an exact reader.
+    texts that it refuses, or in which it may have rewritten a value, are left to an exact reader.
     """
     path, text, seal = F.col("path"), F.col("text"), F.col("seal")
     is_array = F.col("layout") == JSON
@@ -192,25 +200,29 @@ def parse_snapshots(files: DataFrame, schema: StructType = INDEX) -> DataFrame:
         texts = F.array(*(record[field.name] for field in schema if field.dataType == StringType()))
         return F.exists(texts, lambda value: value.rlike(_MAYBE_REWRITTEN)).eqNullSafe(True)
 
-    bare_records = ArrayType(StructType([StructField(field.name, field.dataType) for field in schema]))
-
-    @F.arrow_udf(bare_records)
-    def read_exactly(texts: pa.Array, layouts: pa.Array) -> pa.Array:
-        found = [_exact_records(text.as_py(), layout.as_py(), schema.names) for text, layout in zip(texts, layouts)]
-        return pa.array(found, to_arrow_type(bare_records))
-
     lines = F.regexp_extract_all(text, F.lit(_LINE), 1)
     records = F.flatten(F.flatten(F.col("parsed.arrays")))
     is_certain = ~F.exists("parsed", is_unsound) & ~F.exists(records, may_be_rewritten)
     return (
         parts.withColumn("parsed", F.transform(F.when(is_array, F.array(text)).otherwise(lines), parse))
         .select("path", "modified_at", "part_no", "layout", "text", F.when(is_certain, records).alias("records"))
-        .withColumn("text", F.when(F.col("records").isNull(), text))
-        .withColumn("records", F.coalesce("records", read_exactly.asNondeterministic()("text", "layout")))
-        .select("path", "modified_at", "part_no", "layout", F.col("records").isNull().alias("broken"), "records")
+        .withColumn("_doubtful", F.when(F.col("records").isNull(), text))
+        .drop("text")
     )
 
 
+def _read_exactly(schema: StructType) -> Column:
+    """The records in a part's ``_doubtful`` text; null if it has none or is broken."""
+    bare_records = ArrayType(StructType([StructField(field.name, field.dataType) for field in schema]))
+
+    @F.arrow_udf(bare_records)
+    def read_exactly(texts: pa.Array, layouts: pa.Array) -> pa.Array:
+        found = [_exact_records(text.as_py(), layout.as_py(), schema.names) for text, layout in zip(texts, layouts)]
+        return pa.array(found, to_arrow_type(bare_records))
+
+    return read_exactly.asNondeterministic()("_doubtful", "layout")
+
+
 def _are_records(values: Any) -> bool:
     """Whether this is a list of objects, each with an embedding that is absent, null or a list of numbers."""
     if not isinstance(values, list) or not all(isinstance(value, dict) for value in values):
@@ -249,9 +261,16 @@ def read_snapshot_records(
 ) -> DataFrame:
     """The records in the files of one layout or of both, parsed once and numbered per file as ``record_no``.
 
-    Broken files are listed in ``report_dir``. They stop the run only if it is ``strict``.
+    Broken files are listed in ``report_dir``. They stop the run only if it is ``strict``. Sound parts are parsed
+    and stored in the JVM alone; only the doubtful ones reach Python, in a step of their own.
     """
-    rows = store_records(parse_snapshots(files.where(_has_layout(layout)), schema).drop("layout"), "record_no")
+
+    def reread(doubtful: DataFrame) -> DataFrame:
+        parts = doubtful.withColumn("records", _read_exactly(schema))
+        return parts.withColumns({"broken": F.col("records").isNull(), "_doubtful": F.lit(None).cast("string")})
+
+    parts = _parse_certain(files.where(_has_layout(layout)), schema).withColumn("broken", F.col("records").isNull())
+    rows = store_records(parts, "record_no", reread=reread).drop("layout", "_doubtful")
     broken = rows.where(F.col("broken")).select("path", "modified_at").distinct()
     reported = Observation()
     broken.observe(reported, F.count("*").alias("n_files")).write.parquet(report_dir, mode="overwrite")
