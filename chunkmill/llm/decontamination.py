@@ -7,7 +7,8 @@ Punjani and Fleet, 2012). Those pairs are verified by their exact weighted Jacca
 
 What a window shares with an item weighs no more than those of its shingles that occur anywhere in the benchmark.
 Where even these fall short of the similarity, as in nearly all of a corpus, windows are not fingerprinted.
-Everything is a Column expression.
+Items are banded by size, so that a very long one does not widen the search for the short ones. Everything is a
+Column expression.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from chunkmill.llm.corpus import one_row_per_id
 log = logging.getLogger(__name__)
 
 _N_BITS = 64
+# The sizes of a band, in shingles, are within this ratio. Small sizes gain nothing from bands, and share one.
+_BAND_RATIO, _SMALL_SIZE = 4, 128
 # Scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana and Han. Each character is a word.
 _UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 _LETTER = r"[\p{L}\p{M}\p{N}]"
@@ -37,6 +40,7 @@ _WORD = rf"[a-z0-9[[^\x00-\x7F{_UNSPACED}]&&{_LETTER}]]++|[[^\x00-\x7F]&&{_LETTE
 
 _MATCH = "doc_id long, item_id long, first_word long, n_words long, distance int, similarity double"
 _WINDOW = ("first_word", "n_words", "distance", "similarity")
+_STRETCH = ["doc_id", "span", "first"]
 _CHANGE = "struct<start: int, n_shingles: int, window_weight: long, shared_weight: long>"
 
 
@@ -152,15 +156,33 @@ def _prepare(item_words: DataFrame, shingle_words: int, passage_words: int | Non
     return _Benchmark(items, item_shingles, weights, greatest_weight, least_weights)
 
 
+def _bands(least_weights: dict[int, int], min_similarity: float) -> Column:
+    """For each band: the ``shortest`` size, the longest as ``span``, the ``least_weight``, and the ``slack``.
+
+    Unknown shingles weigh the most, so no window that matches an item of the band has ``slack`` of them.
+    """
+    bands: list[list[int]] = []
+    for size in least_weights:
+        if not bands or size > max(_BAND_RATIO * bands[-1][0], _SMALL_SIZE):
+            bands.append([])
+        bands[-1].append(size)
+
+    def described(sizes: list[int]) -> Column:
+        span = sizes[-1]
+        figures = sizes[0], span, min(map(least_weights.get, sizes)), span - math.floor(min_similarity * span) + 1
+        return F.struct(*map(F.lit, figures)).cast("struct<shortest: int, span: int, least_weight: long, slack: int>")
+
+    return F.array(*map(described, bands))
+
+
 def _suspect_stretches(texts: DataFrame, known: _Benchmark, shingle_words: int, min_similarity: float) -> DataFrame:
     """The stretches that are rich in the benchmark's shingles: their ``first`` position and their ``shingles``.
 
-    Window starts are divided into spans as long as the longest item. A stretch answers for the ``n_starts``
-    of one span, so it is of bounded length however much of the benchmark a document holds. Unknown shingles
-    weigh the most, so no window that matches has ``slack`` of them, and none is cut short by a stretch's end.
+    For each band, window starts are divided into spans as long as its longest item. A stretch answers for the
+    ``n_starts`` of one span, so it is of bounded length however much of the benchmark a document holds. It reaches
+    the band's slack beyond the known shingles, so no window that matches is cut short by its end.
     """
-    span, least_weight, words = max(known.least_weights), min(known.least_weights.values()), _words()
-    slack = span - math.floor(min_similarity * span) + 1
+    span, least_weight, slack, words = F.col("span"), F.col("least_weight"), F.col("slack"), _words()
     hashed = F.xxhash64("shingle").alias("hash")
     positions = _shingled(texts.select("doc_id", words), shingle_words).select("doc_id", "position", hashed)
 
@@ -168,11 +190,12 @@ def _suspect_stretches(texts: DataFrame, known: _Benchmark, shingle_words: int,
     first = F.greatest("span_start", F.col("first_hit") - slack)
     n_starts = F.col("span_start") + span - first
     n_words = F.col("last_hit") + slack + shingle_words - first
-    place = F.struct(first.alias("first"), n_starts.alias("n_starts"), n_words.alias("n_words"))
+    place = F.struct("shortest", "span", first.alias("first"), n_starts.alias("n_starts"), n_words.alias("n_words"))
     places = (
         join_skewed(positions, known.weights.select(hashed, "weight"), ["hash"])
+        .select("*", F.inline(_bands(known.least_weights, min_similarity)))
         .withColumn("span_start", F.explode(F.array(own_span - span, own_span)))
-        .groupBy("doc_id", "span_start")
+        .groupBy("doc_id", "shortest", "span", "least_weight", "slack", "span_start")
         .agg(F.sum("weight").alias("known"), F.min("position").alias("first_hit"), F.max("position").alias("last_hit"))
         .where((F.col("known") / least_weight >= min_similarity) & (F.col("span_start") >= 0) & (n_starts > 0))
         .groupBy("doc_id")
@@ -192,7 +215,7 @@ def _suspect_stretches(texts: DataFrame, known: _Benchmark, shingle_words: int,
     )
     return (
         join_skewed(_shingled(stretch_words, shingle_words), known.weights, ["shingle"], "left")
-        .groupBy("doc_id", "first", "n_starts")
+        .groupBy(*_STRETCH, "shortest", "n_starts")
         .agg(F.sort_array(F.collect_list(described)).alias("shingles"))
     )
 
@@ -214,7 +237,8 @@ def _window_fingerprints(stretches: DataFrame, least_weights: dict[int, int], mi
 
         def may_match(size: Column, place: Column) -> Column:
             known, whole = (F.get(name, end(size)) - F.get(name, start) for name in ("known_weight", "weight"))
-            return known / F.greatest(whole, F.get(lightest, place)) >= min_similarity
+            is_in_band = size.between(F.col("shortest"), F.col("span"))
+            return is_in_band & (known / F.greatest(whole, F.get(lightest, place)) >= min_similarity)
 
         def window(size: Column) -> Column:
             fingerprint = _fingerprint(F.get("tallies", start), F.get("tallies", end(size)))
@@ -223,17 +247,29 @@ def _window_fingerprints(stretches: DataFrame, least_weights: dict[int, int], mi
         return F.transform(F.filter(sizes, may_match), window)
 
     windows = F.flatten(F.transform(F.sequence(F.lit(0), F.col("n_starts") - 1), windows_from))
-    return stretches.withColumns(sums).select("doc_id", "first", F.inline(windows))
+    return stretches.withColumns(sums).select(*_STRETCH, F.inline(windows))
+
 
+def _short_item_matches(texts: DataFrame, item_words: DataFrame, lengths: list[int]) -> DataFrame:
+    """An item that is shorter than a shingle is one shingle, and so its own fingerprint: it matches word for word.
 
-def _short_item_matches(texts: DataFrame, item_words: DataFrame, n_words: int) -> DataFrame:
-    """An item that is shorter than a shingle is one shingle, and so its own fingerprint: it matches word for word."""
-    items = _shingled(item_words.where(F.array_size("words") == n_words), n_words).select("item_id", "shingle")
-    return join_skewed(_shingled(texts.select("doc_id", _words()), n_words), items, ["shingle"]).select(
+    One pass over the texts serves all the ``lengths`` of such items.
+    """
+    short = item_words.where(F.array_size("words").isin(lengths))
+    items = short.select("item_id", F.array_join("words", " ").alias("shingle"))
+    n_words, last = F.col("n_words"), F.array_size("words") - F.col("n_words")
+    words = (F.when(n_words > offset, F.get("words", F.col("position") + offset)) for offset in range(max(lengths)))
+    phrases = (
+        texts.select("doc_id", _words())
+        .withColumn("n_words", F.explode(F.lit(lengths)))
+        .withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+        .select("doc_id", "position", "n_words", F.concat_ws(" ", *words).alias("shingle"))
+    )
+    return join_skewed(phrases, items, ["shingle"]).select(
         "doc_id",
         "item_id",
         F.col("position").cast("long").alias("first_word"),
-        F.lit(n_words).cast("long").alias("n_words"),
+        n_words.cast("long"),
         F.lit(0).alias("distance"),
         F.lit(1.0).alias("similarity"),
     )
@@ -273,12 +309,12 @@ def _with_similarity(candidates: DataFrame, stretches: DataFrame, item_shingles:
     which starts it enters and leaves a sliding window, and running sums of those changes give every window's
     weights. The work is linear in the item's length.
     """
-    pair = ["doc_id", "first", "item", "size"]
+    pair = [*_STRETCH, "item", "size"]
     covered = F.slice("shingles", F.col("lowest") + 1, F.col("highest") - F.col("lowest") + F.col("size"))
     occurrences = (
         candidates.groupBy(*pair)
         .agg(F.min("start").alias("lowest"), F.max("start").alias("highest"))
-        .join(stretches, ["doc_id", "first"])
+        .join(stretches, _STRETCH)
         .select(*pair, F.inline(covered))
         .groupBy(*pair, "shingle", "weight")
         .agg(F.sort_array(F.collect_list("position")).alias("positions"))
@@ -346,11 +382,11 @@ def find_benchmark_items(
         log.warning("%d benchmark items have no word, and cannot be searched for", n_wordless)
 
     texts = spread(one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text")), "doc_id")
-    matches = [_short_item_matches(texts, item_words, n) for n in n_short]
+    matches = [_short_item_matches(texts, item_words, sorted(n_short))] if n_short else []
     known = _prepare(item_words, shingle_words, passage_words, min_similarity)
     if known.least_weights:
         stretches = _suspect_stretches(texts, known, shingle_words, min_similarity).checkpoint()
-        windows = _window_fingerprints(spread(stretches, "doc_id", "first"), known.least_weights, min_similarity)
+        windows = _window_fingerprints(spread(stretches, *_STRETCH), known.least_weights, min_similarity)
         candidates = pairs_within_radius(windows, known.items, radius, n_blocks).checkpoint()
         verified = _with_similarity(candidates, stretches, known.item_shingles)
         first_word, n_words = (F.col("first") + F.col("start")).cast("long"), F.col("n_shingles") + (shingle_words - 1)
