@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from chunkmill.cluster import broadcast_if_small, ensure_checkpoint_dir
 
+# The share of the rows in which hot groups are looked for.
+SAMPLE_SHARE = 0.01
+
 
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
@@ -31,18 +34,21 @@ def early_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
     return session_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
-def aggregate_over_groups(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+def aggregate_over_groups(
+    rows: DataFrame, keys: Sequence[str], sample: DataFrame | None = None, **aggregates: Column
+) -> DataFrame:
     """Give every row the aggregates of its group, as a window would, where one group may hold most rows.
 
     Ordinary groups take a window, which shuffles the rows once. Hot groups are aggregated map-side and their
     rows are scattered. A sample only tells the two apart; both ways cover all rows and give the same values.
-    ``rows`` is read up to three times.
+    ``rows`` is read up to three times. Where they are costly to make, a ``sample`` made from a share of their
+    input spares one of those.
     """
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
     n_shares = 4 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
-    counts = hashed.sample(0.01, seed=0).groupBy("_key_hash").count().checkpoint()
+    sample = rows.sample(SAMPLE_SHARE, seed=0) if sample is None else sample
+    counts = sample.groupBy(F.xxhash64(*keys).alias("_key_hash")).count().checkpoint()
     n_sampled, largest = counts.agg(F.sum("count"), F.max("count")).first()
     share = max((n_sampled or 0) / n_shares, 3)
     if (largest or 0) <= share:
@@ -51,7 +57,8 @@ def aggregate_over_groups(rows: DataFrame, keys: Sequence[str], **aggregates: Co
     # A key is hot if it exceeds one share, so there are fewer hot keys than shares.
     hot_keys = counts.where(F.col("count") > share)
     hot_groups = (
-        hashed.join(F.broadcast(hot_keys), "_key_hash", "left_semi")
+        rows.withColumn("_key_hash", F.xxhash64(*keys))
+        .join(F.broadcast(hot_keys), "_key_hash", "left_semi")
         .groupBy(*keys)
         .agg(F.struct(*(value.alias(name) for name, value in aggregates.items())).alias("_hot"))
     )

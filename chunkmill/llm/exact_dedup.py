@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chunkmill.llm.corpus import one_row_per_id, text_slices
-from chunkmill.llm.distributed import aggregate_over_groups
+from chunkmill.llm.distributed import SAMPLE_SHARE, aggregate_over_groups
 
 _HASHED_BYTES = 8
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -57,14 +57,21 @@ def chunk_recipes(docs: DataFrame, typical_bytes: int = 2048) -> DataFrame:
                 chunks = [content_defined_chunks(text or b"", typical_bytes) for text in part["text"].to_pylist()]
                 yield pa.record_batch({"doc_id": part["doc_id"], "chunks": pa.array(chunks, pa.list_(pa.binary()))})
 
-    chunks = (
-        one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")))
-        .mapInArrow(cut, "doc_id long, chunks array<binary>")
-        .select("doc_id", F.posexplode("chunks").alias("position", "chunk"))
-        .withColumn("digest", F.xxhash64("chunk"))
-    )
+    def chunks_of(texts: DataFrame) -> DataFrame:
+        return (
+            texts.mapInArrow(cut, "doc_id long, chunks array<binary>")
+            .select("doc_id", F.posexplode("chunks").alias("position", "chunk"))
+            .withColumn("digest", F.xxhash64("chunk"))
+        )
+
+    texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")))
     # The digest only speeds up the sort. Chunks whose digests tie are compared byte by byte.
-    identified = aggregate_over_groups(chunks, ["digest", "chunk"], chunk_id=F.min(F.struct("doc_id", "position")))
+    identified = aggregate_over_groups(
+        chunks_of(texts),
+        ["digest", "chunk"],
+        sample=chunks_of(texts.sample(SAMPLE_SHARE, seed=0)),
+        chunk_id=F.min(F.struct("doc_id", "position")),
+    )
     in_order = F.sort_array(F.collect_list(F.struct("position", "chunk_id")))
     return identified.groupBy("doc_id").agg(in_order["chunk_id"].alias("recipe"))
 

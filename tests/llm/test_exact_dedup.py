@@ -6,6 +6,7 @@ import duckdb
 from hypothesis import given
 from hypothesis import strategies as st
 
+from chunkmill.llm import exact_dedup
 from chunkmill.llm.exact_dedup import (
     EQUAL_TEXT_GROUPS,
     chunk_recipes,
@@ -33,6 +34,19 @@ def test_an_insertion_changes_only_the_identifiers_near_it(spark):
     assert len(set(shifted) - set(original)) <= 3
 
 
+def test_texts_without_a_hot_chunk_are_cut_about_once(spark, monkeypatch):
+    n_cut = spark.sparkContext.accumulator(0)
+
+    def counted(text, typical_bytes):
+        n_cut.add(1)
+        return [text]
+
+    monkeypatch.setattr(exact_dedup, "content_defined_chunks", counted)
+    docs = frame_of(spark, [document(n, f"text {n}") for n in range(2_000)])
+    assert len(chunk_recipes(docs).collect()) == 2_000
+    assert 2_000 <= n_cut.value < 2_100
+
+
 def test_only_identical_texts_are_grouped(spark, tmp_path):
     chunks = content_defined_chunks(LONG.encode(), 2048)
     reordered = b"".join([chunks[1], chunks[0], *chunks[2:]]).decode()
