@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from chunkmill.cluster import broadcast_if_small, ensure_checkpoint_dir, new_folder, spread
 from chunkmill.llm.corpus import one_row_per_id
 from chunkmill.llm.distributed import session_setting
-from chunkmill.sources.paths import escape_glob, glob_paths
+from chunkmill.sources.paths import escape_glob, glob_paths, qualified
 
 # A hash is the first 128 bits of SHA-256, so a trillion lines collide with a chance of about 1e-15.
 _HASH_DIGITS = 32
 _RUN = "line_hash binary, doc_id long"
 _LINES_PER_BUCKET = 1 << 24
+_MOST_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 # Spark trusts the order within a bucket's file only under this setting.
 _TRUST_ORDER = "spark.sql.legacy.bucketedTableScan.outputOrdering"
 
@@ -68,20 +69,23 @@ class Run(NamedTuple):
 class LineHistory:
     """The lines of all batches so far, in ``folder``. One writer at a time is assumed, and nothing is removed.
 
-    A history keeps the ``n_buckets`` of its first batch; allow one for every ten million lines expected. A run
-    counts once Spark has marked it as finished, so a batch that fails leaves the history as it was.
+    Every batch gets the ``n_buckets`` of the first; allow one for every ten million lines of a batch. A merged run
+    gets as many as its hashes need, so no task grows with the history. A run counts once Spark has marked it as
+    finished, so a batch that fails leaves the history as it was.
     """
 
     def __init__(self, spark: SparkSession, folder: str, n_buckets: int, runs_per_level: int = 3):
         if n_buckets < 1 or runs_per_level < 2:
             raise ValueError("a history needs at least one bucket, and two runs per level")
-        self.spark, self.folder, self.runs_per_level = spark, folder.rstrip("/"), runs_per_level
-        self.n_buckets = next((run.n_buckets for run in self._finished_runs()), n_buckets)
+        # The catalog would look for a relative folder in the warehouse.
+        self.spark, self.folder, self.runs_per_level = spark, qualified(spark, folder), runs_per_level
+        self._folders, self._most_buckets = self._finished_runs(), int(spark.conf.get(_MOST_BUCKETS))
+        self.n_buckets = min((run.n_buckets for run in self._folders), default=min(n_buckets, self._most_buckets))
 
     def live_runs(self) -> list[Run]:
         """The runs that no higher one covers, oldest first. They share no hash."""
         live: list[Run] = []
-        for run in sorted(self._finished_runs(), key=lambda run: (run.first, -run.level)):
+        for run in sorted(self._folders, key=lambda run: (run.first, -run.level)):
             if not live or run.first > live[-1].last:
                 live.append(run)
         return live
@@ -91,29 +95,43 @@ class LineHistory:
 
         Batch numbers must rise. A batch that was recorded before gives the same answer again, and adds nothing.
         """
-        own = Run(batch_no, batch_no, 0, self.n_buckets)
-        if own not in self._finished_runs():
+        own, self._folders = Run(batch_no, batch_no, 0, self.n_buckets), self._finished_runs()
+        if own not in self._folders:
             if batch_no < 0 or any(run.last >= batch_no for run in self.live_runs()):
                 raise ValueError(f"batch {batch_no} does not come after those in {self.folder}")
             with session_setting(self.spark, _TRUST_ORDER, "true"):
                 self._compact()
                 self._write(self.unseen(lines), own)
-        return self.spark.read.schema(_RUN).parquet(escape_glob(self._finished_runs()[own]))
+        return self.spark.read.schema(_RUN).parquet(escape_glob(self._folders[own]))
 
     def unseen(self, lines: DataFrame) -> DataFrame:
-        """The hashes that are in no run. Tasks reduce their own lines first, so a common line shuffles little."""
-        distinct = lines.groupBy("line_hash").agg(F.min("doc_id").alias("doc_id"))
-        new = distinct.repartition(self.n_buckets, "line_hash")
+        """The hashes that are in no run. Tasks reduce their own lines first, so a common line shuffles little.
+
+        The batch is dealt anew wherever the number of buckets changes, about once per level. The runs stay put.
+        """
+        new, n_dealt = lines.groupBy("line_hash").agg(F.min("doc_id").alias("doc_id")), None
         for run in self.live_runs():
-            new = new.join(self._read(run).hint("merge"), "line_hash", "left_anti")
-        return new
+            if run.n_buckets != n_dealt:
+                new, n_dealt = new.repartition(run.n_buckets, "line_hash"), run.n_buckets
+            new = _merge_anti_join(new, self._read(run))
+        return new if n_dealt == self.n_buckets else new.repartition(self.n_buckets, "line_hash")
+
+    def unused_folders(self) -> list[str]:
+        """Merged runs and unfinished attempts, which may be removed once their batches will not be replayed."""
+        self._folders = self._finished_runs()
+        live = {self._folders[run] for run in self.live_runs()}
+        return [folder for folder in glob_paths(self.spark, self.folder, "batches-*/*") if folder not in live]
 
     def _compact(self) -> None:
         while len(newest := self.live_runs()[-self.runs_per_level :]) == self.runs_per_level:
             if newest[0].level != newest[-1].level:
                 return
-            merged = reduce(DataFrame.union, map(self._read, newest)).repartition(self.n_buckets, "line_hash")
-            self._write(merged, Run(newest[0].first, newest[-1].last, newest[0].level + 1, self.n_buckets))
+            hashes = reduce(DataFrame.union, map(self._read, newest))
+            # Buckets only double, so that the runs of a level mostly have the same number.
+            n_doublings = (hashes.count() // (self.n_buckets * _LINES_PER_BUCKET)).bit_length()
+            n_buckets = min(self.n_buckets << n_doublings, self._most_buckets)
+            merged = Run(newest[0].first, newest[-1].last, newest[0].level + 1, n_buckets)
+            self._write(hashes.repartition(n_buckets, "line_hash"), merged)
 
     def _finished_runs(self) -> dict[Run, str]:
         """Each run's files. Every attempt to write a run has a folder of its own, so none is ever overwritten."""
@@ -126,7 +144,7 @@ class LineHistory:
         self.spark.sql(
             f"CREATE TABLE {table} ({_RUN}) USING parquet "
             f"CLUSTERED BY (line_hash) SORTED BY (line_hash) INTO {run.n_buckets} BUCKETS LOCATION {{folder}}",
-            folder=self._finished_runs()[run],
+            folder=self._folders[run],
         )
         try:
             return self.spark.table(table)
@@ -135,13 +153,21 @@ class LineHistory:
 
     def _write(self, hashes: DataFrame, run: Run) -> None:
         table = f"line_run_{uuid.uuid4().hex}"
+        folder = f"{self.folder}/{run.name}/{table}"
         writer = hashes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer = writer.bucketBy(run.n_buckets, "line_hash").sortBy("line_hash")
-        writer.saveAsTable(table, format="parquet", path=f"{self.folder}/{run.name}/{table}")
+        writer.saveAsTable(table, format="parquet", path=folder)
+        self._folders[run] = folder
         # The table is external, so its files stay.
         self.spark.sql(f"DROP TABLE {table}")
 
 
+def _merge_anti_join(hashes: DataFrame, run: DataFrame) -> DataFrame:
+    """Spelled as an outer join. Catalyst would move ``left_anti`` before the batch is dealt, and shuffle the run."""
+    held = run.select("line_hash", F.lit(True).alias("is_held")).hint("merge")
+    return hashes.join(held, "line_hash", "left").where(F.col("is_held").isNull()).drop("is_held")
+
+
 def _lines() -> Column:
     return F.split(F.coalesce("text", F.lit("")), "\n")
 
@@ -221,7 +247,8 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, n_batches: int = 4
     hashed.observe(counted, F.count("*").alias("n_lines")).write.partitionBy("batch").parquet(folder)
     lines = spark.read.schema(hashed.schema).parquet(folder)
 
-    n_buckets = max(math.ceil(counted.get["n_lines"] / _LINES_PER_BUCKET), spark.sparkContext.defaultParallelism)
+    n_buckets = math.ceil(counted.get["n_lines"] / n_batches / _LINES_PER_BUCKET)
+    n_buckets = max(n_buckets, spark.sparkContext.defaultParallelism)
     history = LineHistory(spark, new_folder(spark, "line-history"), n_buckets)
     keepers = [history.add(number, lines.where(F.col("batch") == number)) for number in range(n_batches)]
     return _without_repeats(texts, lines, reduce(DataFrame.union, keepers))

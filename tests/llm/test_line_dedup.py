@@ -1,7 +1,9 @@
 """Line deduplication against sorted runs."""
 
+import os
 import random
 import re
+from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 
 import duckdb
@@ -67,7 +69,10 @@ def hashes(spark, start, stop):
     return spark.range(start, stop).select(F.col("id").cast("string").cast("binary"), "id").toDF("line_hash", "doc_id")
 
 
-def test_runs_are_merged_without_a_shuffle_or_a_sort(spark, output_dir, configure):
+@pytest.mark.parametrize("runs_are_small", [True, False])
+def test_runs_are_merged_without_a_shuffle_or_a_sort(spark, request, output_dir, configure, runs_are_small):
+    if not runs_are_small:
+        request.getfixturevalue("no_broadcasts")
     history = LineHistory(spark, output_dir, n_buckets=4)
     for number in range(2):
         history.add(number, hashes(spark, 50 * number, 50 * number + 80))
@@ -76,9 +81,30 @@ def test_runs_are_merged_without_a_shuffle_or_a_sort(spark, output_dir, configur
     plan = plan_of(unseen)
     assert (plan.count("SortMergeJoin"), plan.count("Bucketed: true"), plan.count("Sort [")) == (2, 2, 1)
     assert not re.search("Exchange.*FileScan", plan[plan.index("Range") :], re.DOTALL)
+    assert plan.rindex("Exchange") < plan.rindex("partial_min")
     assert sorted(row.doc_id for row in unseen.collect()) == list(range(130, 140))
 
 
+def test_merged_runs_get_more_buckets_and_are_still_neither_shuffled_nor_sorted(
+    spark, output_dir, configure, monkeypatch
+):
+    monkeypatch.setattr(line_dedup, "_LINES_PER_BUCKET", 30)
+    history = LineHistory(spark, os.path.relpath(output_dir), n_buckets=2, runs_per_level=2)
+    for number in range(5):
+        new = history.add(number, hashes(spark, 0, 50 * number + 50))
+        assert sorted(row.doc_id for row in new.collect()) == list(range(50 * number, 50 * number + 50))
+
+    history = LineHistory(spark, output_dir, n_buckets=99, runs_per_level=2)
+    assert (history.n_buckets, history.live_runs()) == (2, [(0, 3, 2, 8), (4, 4, 0, 2)])
+    unused = {Path(folder).parent.name for folder in history.unused_folders()}
+    assert set(os.listdir(output_dir)) - unused == {run.name for run in history.live_runs()}
+
+    configure(line_dedup._TRUST_ORDER, "true")
+    plan = plan_of(history.unseen(hashes(spark, 0, 260)))
+    assert (plan.count("SortMergeJoin"), plan.count("Bucketed: true"), plan.count("Sort [")) == (2, 2, 2)
+    assert not re.search("Exchange.*FileScan", plan[plan.index("Range") :], re.DOTALL)
+
+
 def test_a_failed_batch_leaves_no_trace_and_an_earlier_number_is_refused(spark, output_dir):
     history = LineHistory(spark, output_dir, n_buckets=2)
     with pytest.raises(PySparkException):
