@@ -75,7 +75,7 @@ class VectorStore:
                 .append_column("error", pa.array([repr(outcome.error) if failed else None] * len(batch), pa.string()))
             )
 
-        n_texts, n_embedded = texts.count(), 0
+        n_texts, n_embedded, version_before = texts.count(), 0, self.table.version()
         calls = texts.withColumn("call_no", F.floor(F.col("place") / embedding.batch_size))
         for _, some in in_slices(calls, "place", n_texts, self.calls_per_slice * embedding.batch_size):
             # Adaptive execution would leave these few bytes, and so all the waiting, to a single task.
@@ -88,7 +88,8 @@ class VectorStore:
             if not counted.get["n_vectors"]:
                 break
 
-        failures = self.table.read().where(F.col("error").isNotNull() & (F.col("embedded_in") == run_no))
+        _, written = self.table.changes(version_before, self.table.version())
+        failures = written.where(F.col("error").isNotNull() & (F.col("embedded_in") == run_no))
         failures.select("call_no", "id", "error").write.parquet(self.failure_log, mode="overwrite")
         if n_embedded < n_texts:
             n_left, error = n_texts - n_embedded, failures.select("error").first().error

@@ -20,7 +20,7 @@ from functools import cached_property
 from itertools import count
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -182,24 +182,27 @@ class KeyedTable:
         return [partition for partition in partitions if partition.name.rpartition("-")[0] in reached]
 
     def _without(self, keys: DataFrame, partitions: list[Partition]) -> list[Partition]:
-        """Read the key column of the partitions in reach, and rewrite those that really hold one of the keys."""
-        keys, _, fits_broadcast = measure(keys.distinct())
-
-        def joined(some: list[Partition], how: str) -> DataFrame:
-            rows = self._scan(some).withColumn("_part", F.regexp_extract("_metadata.file_path", "=([^/=]+)/[^/]+$", 1))
-            if fits_broadcast:
-                return rows.join(F.broadcast(keys), self.key, how)
-            n_tasks = max(len(some), self.spark.sparkContext.defaultParallelism)
-            rows, others = (side.repartition(n_tasks, self.key) for side in (rows, keys))
-            return rows.join(others.hint("merge"), self.key, how)
-
-        in_reach = self._reached_by(keys, partitions)
-        names = in_reach and {name for (name,) in joined(in_reach, "left_semi").select("_part").distinct().collect()}
-        if not (touched := [partition for partition in in_reach if partition.name in names]):
+        """Look for the keys in the key column alone, and rewrite the partitions that really hold some."""
+        keys, _, fits_broadcast = measure(keys)
+        if not (in_reach := self._reached_by(keys, partitions)):
             return partitions
-        survivors = joined(touched, "left_anti")
-        survivors = survivors if fits_broadcast else survivors.hint("rebalance", len(touched), "_part")
-        return [each for each in partitions if each.name not in names] + self._write_partitions(survivors)
+        n_tasks = max(len(in_reach), self.spark.sparkContext.defaultParallelism)
+        keys = F.broadcast(keys) if fits_broadcast else keys.distinct().repartition(n_tasks, self.key).hint("merge")
+        part, seen = F.regexp_extract("_metadata.file_path", "=([^/=]+)/[^/]+$", 1).alias("_part"), Observation()
+        held = self._scan(in_reach).select(self.key, part).join(keys, self.key, "left_semi")
+        found = measure(held.observe(seen, F.collect_set("_part").alias("names")))
+        if not (names := set(seen.get["names"])):
+            return partitions
+
+        rows = self._scan([each for each in in_reach if each.name in names]).select("*", part)
+        if fits_broadcast or found.fits_broadcast:
+            survivors = rows.join(keys if fits_broadcast else F.broadcast(found.rows), self.key, "left_anti")
+        else:
+            # A join would shuffle the rows by key and then back by partition. A window within it moves them once.
+            marked = rows.unionByName(found.rows.withColumn("_gone", F.lit(True)), allowMissingColumns=True)
+            gone = F.count("_gone").over(Window.partitionBy("_part", self.key)) > 0
+            survivors = marked.repartition(len(names), "_part").withColumn("_gone", gone).where(~F.col("_gone"))
+        return [each for each in partitions if each.name not in names] + self._write_partitions(survivors.drop("_gone"))
 
     def _merged(self, partitions: list[Partition]) -> list[Partition]:
         """A partition is merged again only once the smaller ones outweigh it, so a row moves few times."""

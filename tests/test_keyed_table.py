@@ -1,12 +1,14 @@
 """The table under the index: partitions sized from bytes, upserts that rewrite few of them, and safe failures."""
 
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from chunkmill.cluster import BROADCAST_SETTING
 from chunkmill.schema import INDEX
 from chunkmill.sources import keyed_table
 from chunkmill.sources.keyed_table import PARTITION_SIZE_SETTING, KeyedTable
@@ -70,6 +72,23 @@ def test_an_upsert_rewrites_only_the_partitions_of_its_keys(spark, request, tmp_
     assert table.read(version=1).count() == 20_000
 
 
+@pytest.mark.parametrize(("n_replaced", "n_shuffles"), [(5, 0), (2_000, 1)])
+def test_a_large_upsert_moves_stored_rows_once_at_most(
+    spark, output_dir, configure, monkeypatch, small_partitions, n_replaced, n_shuffles
+):
+    table, first_id = KeyedTable(spark, output_dir, NUMBERS), 5_000 - n_replaced
+    odd = spark.createDataFrame([(None, 1), (None, 1), (0, None), (4_999, 2)], NUMBERS)
+    table.replace(numbers(spark, 0, 5_000).union(odd))
+    staying = [row for row in table.read().collect() if row.id is None or row.id < first_id]
+
+    configure(BROADCAST_SETTING, "2000")
+    plans, write = [], table._write_partitions
+    monkeypatch.setattr(table, "_write_partitions", lambda rows: plans.append(plan_of(rows)) or write(rows))
+    table.upsert(numbers(spark, first_id, 8_000, 7))
+    assert plans[-1].count("Exchange hashpartitioning") == n_shuffles
+    assert Counter(table.read().collect()) == Counter(staying + [(key, 7) for key in range(first_id, 8_000)])
+
+
 def test_a_read_by_key_opens_only_partitions_in_reach(spark, output_dir, small_partitions):
     table = KeyedTable(spark, output_dir, NUMBERS)
     table.replace(numbers(spark, 0, 40_000))
