@@ -4,7 +4,8 @@ Keyword relevance is BM25 (Robertson and Zaragoza, 2009), with statistics over t
 is scored where it lies, from its own term counts, so only the best few pairs per query are ever shuffled.
 
 Every job searches ``index_chunks``, or the index that an ingest stored in ``index_dir``. Given a ``postings_dir``,
-it reads only its terms' partitions of the postings there, which it first builds or brings up to date.
+it reads only the partitions of its terms and filter values in the search tables there, which it first builds or
+brings up to date. The fields of hits are fetched from those partitions of a stored index that can hold them.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from chunkmill.cluster import broadcast_if_small, join_skewed, look_up, measure,
 from chunkmill.functions.chunks import document_of, offset_of
 from chunkmill.functions.text import terms
 from chunkmill.schema import RELEVANCE_LABELS, SEARCH_QUERIES, TEXT_FIELDS
-from chunkmill.sources.search_table import Derived, SearchTable, index_to_search, open_index
+from chunkmill.sources.search_table import Derived, Index, SearchTable, open_index
 
 K1, B = 1.2, 0.75
 # The filter columns of a request and the index fields that they apply to, the most selective first.
@@ -98,6 +99,31 @@ def _filter_conditions(filters: Mapping[str, str]) -> tuple[Column, Column, Colu
     return wanted, offered, reduce(operator.and_, tests)
 
 
+def _offered_scopes(chunks: DataFrame, filters: Mapping[str, str]) -> DataFrame:
+    """A row for each filter value that a chunk holds, with all its filter fields."""
+    return chunks.select(F.explode(_filter_conditions(filters)[1]).alias("scope"), "id", *filters.values())
+
+
+class FilterTable(SearchTable):
+    """The chunks that hold each value of the filtered fields, partitioned by that field and value, the ``scope``.
+
+    A row carries all filter fields of its chunk, so a request needs only the rows of its most selective filter.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, filters: Mapping[str, str] = FILTERS):
+        schema = ", ".join(f"{name} string" for name in ("scope", "id", *filters.values()))
+        super().__init__(spark, f"{folder}/filters", schema, key="scope", fields=list(filters.values()))
+        self.filters = filters
+
+    def _derive(self, chunks: DataFrame) -> Derived:
+        require_filterable(chunks, self.filters)
+        return _offered_scopes(chunks, self.filters), lambda: {"n_chunks": chunks.count()}
+
+    def _derive_change(self, removed: DataFrame, added: DataFrame) -> Derived:
+        n_chunks = self.notes()["n_chunks"] - removed.count() + added.count()
+        return _offered_scopes(added, self.filters), lambda: {"n_chunks": n_chunks}
+
+
 def _occurrences(chunks: DataFrame) -> DataFrame:
     """A row for each time that a term occurs in a chunk, and one for ``EVERY_CHUNK``."""
     return (
@@ -152,7 +178,7 @@ class PostingsTable(SearchTable):
     """The full-text search table: ``postings`` partitioned by term, noted with the totals of the index."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, f"{folder}/postings", POSTINGS, key="term", field="content")
+        super().__init__(spark, f"{folder}/postings", POSTINGS, key="term", fields=["content"])
 
     def totals(self) -> tuple[int, int]:
         """The number of chunks in the index, and of terms in all of them."""
@@ -180,16 +206,21 @@ class PostingsTable(SearchTable):
         return postings, lambda: {name: total + gained()[name] for name, total in staying.items()}
 
 
+def term_counts_in(index: Index, queries: DataFrame, postings_dir: str | None) -> TermCounts:
+    """The counts that the queries need, which without postings take a scan of the index's text."""
+    if postings_dir is None:
+        return scan_term_counts(index.read(), queries)
+    postings = PostingsTable(queries.sparkSession, postings_dir)
+    postings.follow(index)
+    return postings.term_counts(queries)
+
+
 def open_for_keywords(
     spark: SparkSession, data_dir: str, queries: DataFrame, index_dir: str | None, postings_dir: str | None
 ) -> tuple[DataFrame, TermCounts]:
-    """The rows of an index and the counts that the queries need, which without postings take a scan of its text."""
+    """All rows of an index, and the counts that the queries need."""
     index = open_index(spark, data_dir, index_dir)
-    if postings_dir is None:
-        chunks = index.read()
-        return chunks, scan_term_counts(chunks, queries)
-    postings = PostingsTable(spark, postings_dir)
-    return postings.follow(index), postings.term_counts(queries)
+    return index.read(), term_counts_in(index, queries, postings_dir)
 
 
 def weigh_queries(counts: TermCounts, queries: DataFrame, k: int = 1, carried: Sequence[str] = ()) -> DataFrame:
@@ -219,19 +250,25 @@ def weigh_queries(counts: TermCounts, queries: DataFrame, k: int = 1, carried: S
     )
 
 
-def keyword_hits(counts: TermCounts, queries: DataFrame, k: int, filtered_index: DataFrame | None = None) -> DataFrame:
+def keyword_hits(
+    counts: TermCounts, queries: DataFrame, k: int, filtered_index: DataFrame | FilterTable | None = None
+) -> DataFrame:
     """Each query's best ``k`` chunks. Given ``filtered_index``, only among those that satisfy its filters.
 
     The weakest terms of a query, whose ceilings together stay under its floor, cannot make a hit by
     themselves (MaxScore: Turtle and Flood, 1995). Those are the common words, so a query meets only the
     chunks that hold one of its other terms, and the result is still exact.
     """
-    scope, offered_scopes, satisfies_filters = _filter_conditions(FILTERS)
+    scope, _, satisfies_filters = _filter_conditions(FILTERS)
     has_filters = False
     if filtered_index is not None:
-        require_filterable(filtered_index, FILTERS)
         scopes = measure(queries.select(scope.alias("scope")).dropna().distinct())
         has_filters = scopes.n_rows > 0
+        if isinstance(filtered_index, FilterTable):
+            offered = filtered_index.read(scopes.rows)
+        else:
+            require_filterable(filtered_index, FILTERS)
+            offered = join_skewed(_offered_scopes(filtered_index, FILTERS), scopes, ["scope"], "left_semi")
 
     weighted = weigh_queries(counts, queries, k, carried=list(FILTERS) if has_filters else ())
     chunks, keys = counts.chunks, ["shared_term"]
@@ -242,8 +279,7 @@ def keyword_hits(counts: TermCounts, queries: DataFrame, k: int, filtered_index:
         weighted = weighted.withColumns(
             {"scope": F.coalesce(scope, F.lit("")), "floor": F.when(scope.isNull(), F.col("floor")).otherwise(0.0)}
         )
-        offered = filtered_index.select("id", *FILTERS.values(), F.explode(offered_scopes).alias("scope"))
-        in_scopes = chunks.join(join_skewed(offered, scopes, ["scope"], "left_semi"), "id")
+        in_scopes = chunks.join(offered, "id")
         chunks = chunks.withColumn("scope", F.lit("")).unionByName(in_scopes, allowMissingColumns=True)
         keys.append("scope")
         is_candidate &= satisfies_filters
@@ -259,33 +295,53 @@ def keyword_hits(counts: TermCounts, queries: DataFrame, k: int, filtered_index:
     return top_hits(scored.where(F.col("score") > F.col("floor")).drop("floor"), k)
 
 
+def filtered_keyword_hits(index: Index, queries: DataFrame, k: int, postings_dir: str | None) -> DataFrame:
+    """Each query's best ``k`` chunks within its filters. With current search tables, no row of the index is read."""
+    counts = term_counts_in(index, queries, postings_dir)
+    if postings_dir is None:
+        return keyword_hits(counts, queries, k, filtered_index=index.read())
+    filters = FilterTable(queries.sparkSession, postings_dir)
+    filters.follow(index)
+    return keyword_hits(counts, queries, k, filtered_index=filters)
+
+
 def fetch_by_key(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Fetch the retrievable fields of every judged chunk, and tell which keys the index lacks."""
-    index = index_to_search(spark, data_dir, index_dir)
+    index = open_index(spark, data_dir, index_dir)
     labels = spark.read.schema(RELEVANCE_LABELS).parquet(f"{data_dir}/relevance_labels.parquet")
 
     # An outer join cannot broadcast the keys, so the index is first narrowed by a semi join, which can.
     keys = labels.select("id").distinct()
-    found = index.select(*TEXT_FIELDS).join(broadcast_if_small(keys), "id", "left_semi")
+    found = index.read(keys=keys).select(*TEXT_FIELDS).join(broadcast_if_small(keys), "id", "left_semi")
     fetched = keys.join(found.withColumn("found", F.lit(True)), "id", "left")
     return fetched.select("id", F.isnotnull("found").alias("found"), *TEXT_FIELDS[1:])
 
 
 def filter_index(
-    spark: SparkSession, data_dir: str, filters: Mapping[str, str] = FILTERS, index_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    filters: Mapping[str, str] = FILTERS,
+    index_dir: str | None = None,
+    postings_dir: str | None = None,
 ) -> DataFrame:
     """Select all chunks that satisfy each request's filters. Only filterable fields may be filtered on.
 
-    Values are compared exactly, and a request without any filter selects nothing.
+    Values are compared exactly, and a request without any filter selects nothing. The search table in
+    ``postings_dir`` only tells which partitions to open, so even a broad filter shuffles no text.
     """
-    index = index_to_search(spark, data_dir, index_dir)
+    index = open_index(spark, data_dir, index_dir)
     queries = spark.read.parquet(f"{data_dir}/search_queries.parquet")
 
-    require_filterable(index, filters)
+    chunks = index.read()
+    require_filterable(chunks, filters)
     wanted, offered, satisfies_filters = _filter_conditions(filters)
-    requests = queries.select("query_id", *filters, wanted.alias("key")).where(F.col("key").isNotNull())
-    chunks = index.select(*TEXT_FIELDS, F.explode(offered).alias("key"))
-    return join_skewed(chunks, requests, ["key"]).where(satisfies_filters).select("query_id", *TEXT_FIELDS)
+    requests = queries.select("query_id", *filters, wanted.alias("scope")).where(F.col("scope").isNotNull())
+    if postings_dir is not None:
+        table = FilterTable(spark, postings_dir, filters)
+        table.follow(index)
+        chunks = index.read(keys=table.read(requests))
+    chunks = chunks.select(*TEXT_FIELDS, F.explode(offered).alias("scope"))
+    return join_skewed(chunks, requests, ["scope"]).where(satisfies_filters).select("query_id", *TEXT_FIELDS)
 
 
 def build_postings(
@@ -309,8 +365,7 @@ def fulltext_search(
     A chunk is a candidate if it shares a term with the query.
     """
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
-    _, counts = open_for_keywords(spark, data_dir, queries, index_dir, postings_dir)
-    return keyword_hits(counts, queries, k)
+    return keyword_hits(term_counts_in(open_index(spark, data_dir, index_dir), queries, postings_dir), queries, k)
 
 
 def filtered_fulltext_search(
@@ -321,9 +376,9 @@ def filtered_fulltext_search(
     Filters apply before the best are chosen, but scores are those of an unfiltered search.
     """
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
-    index, counts = open_for_keywords(spark, data_dir, queries, index_dir, postings_dir)
-    hits = keyword_hits(counts, queries, k, filtered_index=index)
-    return look_up(hits, index, ["id"]).select(*hits.columns, *TEXT_FIELDS[1:])
+    index = open_index(spark, data_dir, index_dir)
+    hits = filtered_keyword_hits(index, queries, k, postings_dir).checkpoint()
+    return look_up(hits, index.read(keys=hits), ["id"]).select(*hits.columns, *TEXT_FIELDS[1:])
 
 
 def search_with_context(

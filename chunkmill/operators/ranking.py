@@ -24,11 +24,18 @@ from pyspark.sql import functions as F
 from chunkmill.cluster import ensure_checkpoint_dir, join_skewed, look_up, new_folder, spread
 from chunkmill.functions.vectors import PARTIAL_SUMS, cosine, pack, sum_partial_matrices, to_matrix, unit_rows
 from chunkmill.operators.embedding import TERM, Embedding, term_hash
-from chunkmill.operators.keyword_search import TermCounts, keyword_hits, open_for_keywords, top_hits, weigh_queries
-from chunkmill.operators.vector_search import nearest_chunks
+from chunkmill.operators.keyword_search import (
+    TermCounts,
+    keyword_hits,
+    open_for_keywords,
+    term_counts_in,
+    top_hits,
+    weigh_queries,
+)
+from chunkmill.operators.vector_search import CellTable, nearest_chunks
 from chunkmill.remote import NO_QUOTA, Quota, Retry, Service, in_request_order
 from chunkmill.schema import RELEVANCE_LABELS, SEARCH_QUERIES
-from chunkmill.sources.search_table import index_to_search
+from chunkmill.sources.search_table import index_to_search, open_index
 
 N_CANDIDATES = 50
 # The constant of reciprocal rank fusion (Cormack, Clarke and Büttcher, 2009).
@@ -126,15 +133,27 @@ def offline_ranking_service(request: dict[str, Any]) -> dict[str, Any]:
 
 
 def hybrid_search(
-    spark: SparkSession, data_dir: str, k: int = 10, index_dir: str | None = None, postings_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 10,
+    index_dir: str | None = None,
+    postings_dir: str | None = None,
+    cells_dir: str | None = None,
 ) -> DataFrame:
     """Combine keyword and vector search into one ranking per query, by the places in both lists.
 
     Places, unlike the two kinds of score, need no common scale. A query with only one list is ranked by it.
+    Given ``cells_dir``, the vector list is the approximate one from the search table there. With both tables
+    current, no row of the index is read.
     """
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
-    index, counts = open_for_keywords(spark, data_dir, queries, index_dir, postings_dir)
-    return top_hits(fused_candidates(index, counts, queries), k)
+    index = open_index(spark, data_dir, index_dir)
+    counts = term_counts_in(index, queries, postings_dir)
+    if cells_dir is None:
+        return top_hits(fused_candidates(index.read(), counts, queries), k)
+    cells = CellTable(spark, cells_dir)
+    cells.follow(index)
+    return top_hits(fuse(keyword_hits(counts, queries, N_CANDIDATES), cells.search(queries, N_CANDIDATES)), k)
 
 
 def semantic_rerank(
@@ -147,9 +166,9 @@ def semantic_rerank(
 ) -> DataFrame:
     """Re-rank each query's keyword candidates on their content; by default with the offline embedder."""
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
-    index, counts = open_for_keywords(spark, data_dir, queries, index_dir, postings_dir)
-    candidates = keyword_hits(counts, queries, N_CANDIDATES)
-    return rerank(candidates, index, queries, embedding_scorer() if scorer is None else scorer, k)
+    index = open_index(spark, data_dir, index_dir)
+    candidates = keyword_hits(term_counts_in(index, queries, postings_dir), queries, N_CANDIDATES).checkpoint()
+    return rerank(candidates, index.read(keys=candidates), queries, embedding_scorer() if scorer is None else scorer, k)
 
 
 def rerank_with_hosted_model(
@@ -170,10 +189,10 @@ def rerank_with_hosted_model(
     """
     output_dir = output_dir or new_folder(spark, "rerank-hosted")
     queries = spark.read.schema(SEARCH_QUERIES).parquet(f"{data_dir}/search_queries.parquet")
-    index, counts = open_for_keywords(spark, data_dir, queries, index_dir, postings_dir)
-    candidates = keyword_hits(counts, queries, N_CANDIDATES)
-    scorer = hosted_scorer(service, model, quota, retry)
-    hits = rerank(candidates, index, queries, scorer, k, quota.n_tasks).withColumn("model", F.lit(model))
+    index = open_index(spark, data_dir, index_dir)
+    candidates = keyword_hits(term_counts_in(index, queries, postings_dir), queries, N_CANDIDATES).checkpoint()
+    chunks, scorer = index.read(keys=candidates), hosted_scorer(service, model, quota, retry)
+    hits = rerank(candidates, chunks, queries, scorer, k, quota.n_tasks).withColumn("model", F.lit(model))
     hits.write.parquet(f"{output_dir}/hits", mode="overwrite")
     return spark.read.schema(hits.schema).parquet(f"{output_dir}/hits")
 

@@ -192,7 +192,7 @@ class CellTable(SearchTable):
     """
 
     def __init__(self, spark: SparkSession, folder: str, recall: float = 0.97, max_passes: int = 100):
-        super().__init__(spark, f"{folder}/vectors", CELL_VECTORS, key="cell", field="embedding", recall=recall)
+        super().__init__(spark, f"{folder}/vectors", CELL_VECTORS, key="cell", fields=["embedding"], recall=recall)
         self._centres = KeyedTable(spark, f"{folder}/centres", CENTRES, key="cell", sorted_by=["cell"])
         self.recall, self.max_passes = recall, max_passes
 
@@ -202,8 +202,10 @@ class CellTable(SearchTable):
     def search(self, queries: DataFrame, k: int = 10) -> DataFrame:
         """Nearly the ``k`` nearest chunks to each usable ``embedding``, reading only the cells that are probed."""
         usable = queries.where(is_usable(F.col("embedding"), self.notes()["width"]))
-        # Real queries lie further from the chunks than chunks do from each other, hence the margin.
-        probing = self.with_probes(usable.select("query_id", packed("embedding").alias("vector")), k, margin=2)
+        # Real queries lie further from the chunks than chunks do from each other, hence the margin. A list that is
+        # longer than those which the probes were measured on reaches into more cells.
+        margin = 2 * math.ceil(k / _CALIBRATION_NEIGHBOURS)
+        probing = self.with_probes(usable.select("query_id", packed("embedding").alias("vector")), k, margin)
         chunks = self.read(probing.select(F.explode("probes").alias("cell"))).drop("distance")
         return nearest_in_cells(chunks, probing, k, cells_per_group=self.cells_per_group())
 

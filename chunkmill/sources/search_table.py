@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from typing import Any
 
@@ -38,7 +38,8 @@ class PlainIndex:
     def __init__(self, spark: SparkSession, path: str):
         self.path, self.rows = path, spark.read.schema(INDEX).parquet(path)
 
-    def read(self) -> DataFrame:
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """All rows. The files are not divided by id, so ``keys`` rule none of them out."""
         return self.rows
 
     @cached_property
@@ -47,15 +48,29 @@ class PlainIndex:
         return str(files.distinct().agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0])
 
 
-def open_index(spark: SparkSession, data_dir: str, index_dir: str | None) -> KeyedTable | PlainIndex:
+class PinnedIndex(KeyedTable):
+    """A stored index at the version that it had when opened, so that a search's reads agree while it is written."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, INDEX)
+        self._version = super().version()
+
+    def version(self) -> int:
+        return self._version
+
+
+Index = KeyedTable | PlainIndex
+
+
+def open_index(spark: SparkSession, data_dir: str, index_dir: str | None) -> Index:
     """The index that an ingest stored in ``index_dir``, with its own definition, or else ``index_chunks``.
 
     A location without an index is refused, since searching it would silently find nothing.
     """
     if index_dir is None:
         return PlainIndex(spark, f"{data_dir}/index_chunks.parquet")
-    index = KeyedTable(spark, index_dir, INDEX)
-    if not index.exists():
+    index = PinnedIndex(spark, index_dir)
+    if not index.version():
         raise FileNotFoundError(f"there is no index at {index_dir}")
     return index
 
@@ -65,14 +80,16 @@ def index_to_search(spark: SparkSession, data_dir: str, index_dir: str | None) -
 
 
 class SearchTable(ABC):
-    """Rows with an ``id`` that are derived from one ``field`` of an index, and partitioned by ``key``.
+    """Rows with an ``id`` that are derived from some ``fields`` of an index, and partitioned by ``key``.
 
-    It is built afresh whenever the field's definition in the index changes, or one of its own ``settings``.
+    It is built afresh whenever their definition in the index changes, or one of its own ``settings``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, key: str, field: str, **settings: float):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, key: str, fields: Sequence[str], **settings: float
+    ):
         ensure_checkpoint_dir(spark)
-        self.spark, self.key, self.field, self.settings = spark, key, field, settings
+        self.spark, self.key, self.fields, self.settings = spark, key, fields, settings
         self.rows = KeyedTable(spark, folder, f"{schema}, generation int", key, sorted_by=[key])
 
     @abstractmethod
@@ -88,7 +105,7 @@ class SearchTable(ABC):
             raise FileNotFoundError(f"there is no finished search table at {self.rows.path}")
         return notes
 
-    def follow(self, index: KeyedTable | PlainIndex) -> DataFrame:
+    def follow(self, index: Index) -> DataFrame:
         """Build the table or bring it up to date, and return the rows of the index version that it now matches.
 
         An update reads only those partitions of the index that were written since. Another index is refused.
@@ -101,7 +118,7 @@ class SearchTable(ABC):
             chunks, stamp = index.read(version), index.notes(version).get("stamp")
         else:
             version, chunks, stamp = 0, index.read(), index.stamp
-        definition = chunks.schema[self.field].metadata | self.settings
+        definition = {field: chunks.schema[field].metadata for field in self.fields} | self.settings
         if notes and (notes["index_stamp"], notes["definition"]) == (stamp, definition):
             return chunks
 
@@ -109,7 +126,7 @@ class SearchTable(ABC):
         is_earlier = 0 < notes.get("index_version", 0) < version and notes["definition"] == definition
         is_same_history = is_earlier and index.notes(notes["index_version"])["stamp"] == notes["index_stamp"]
         if not (is_same_history and self._update(index, notes, source)):
-            rows, describe = self._derive(chunks.select("id", self.field))
+            rows, describe = self._derive(chunks.select("id", *self.fields))
             fresh = source | {"generation": 0, "n_voided": 0}
             self.rows.replace(rows.withColumn("generation", F.lit(0)), lambda _: fresh | describe())
         return chunks
@@ -145,9 +162,11 @@ class SearchTable(ABC):
             return False
 
         # A rewritten partition mostly holds rows that did not change. Their hashes tell them apart.
-        before, after = (side.select("id", F.xxhash64(self.field).alias(name)) for side, name in zip(sides, "ab"))
+        # Spark's hash skips nulls, so where they are is hashed as well.
+        hashed = F.xxhash64(*self.fields, *map(F.isnull, self.fields))
+        before, after = (side.select("id", hashed.alias(name)) for side, name in zip(sides, "ab"))
         changed = broadcast_if_small(before.join(after, "id", "full").where(~F.expr("a <=> b")).select("id"))
-        removed, added = (measure(side.select("id", self.field).join(changed, "id", "left_semi")) for side in sides)
+        removed, added = (measure(side.select("id", *self.fields).join(changed, "id", "left_semi")) for side in sides)
         if (derived := self._derive_change(removed.rows, added.rows)) is None:
             return False
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chunkmill.cluster import new_folder
-from chunkmill.operators.keyword_search import PostingsTable, keyword_hits
+from chunkmill.operators.keyword_search import PostingsTable, filtered_keyword_hits
 from chunkmill.operators.vector_search import CellTable
 from chunkmill.schema import SEARCH_QUERIES
 from chunkmill.sources.paths import glob_paths
@@ -50,16 +50,16 @@ def stream_fulltext_search(
     k: int = 10,
     index_dir: str | None = None,
 ) -> DataFrame:
-    """Answer search requests within their filters, from postings that follow the index, and store the hits.
+    """Answer search requests within their filters, from search tables that follow the index, and store the hits.
 
     Each increment has its own folder of hits, which a replay overwrites, so no request is answered twice.
     """
     output_dir = output_dir or new_folder(spark, "stream-search")
-    index, postings = open_index(spark, data_dir, index_dir), PostingsTable(spark, output_dir)
+    # A wrong location is refused at once, and not only when a request arrives.
+    open_index(spark, data_dir, index_dir)
 
     def answer(queries: DataFrame, batch_id: int) -> None:
-        chunks = postings.follow(index)
-        hits = keyword_hits(postings.term_counts(queries), queries, k, filtered_index=chunks)
+        hits = filtered_keyword_hits(open_index(spark, data_dir, index_dir), queries, k, postings_dir=output_dir)
         hits.write.parquet(f"{output_dir}/hits/batch={batch_id}", mode="overwrite")
 
     (

@@ -1,4 +1,4 @@
-"""Postings and vector cells: read by partition, and never behind the index that they belong to."""
+"""Postings, filter values and vector cells: read by partition, and never behind the index that they belong to."""
 
 import shutil
 from pathlib import Path
@@ -7,10 +7,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from chunkmill.operators.keyword_search import PostingsTable, fulltext_search
+from chunkmill.operators.keyword_search import (
+    FILTERS,
+    FilterTable,
+    PostingsTable,
+    fetch_by_key,
+    filter_index,
+    filtered_fulltext_search,
+    fulltext_search,
+)
+from chunkmill.operators.ranking import hybrid_search, semantic_rerank
 from chunkmill.operators.vector_search import CellTable
 from chunkmill.schema import INDEX, with_width
 from chunkmill.sources.keyed_table import PARTITION_SIZE_SETTING, KeyedTable
+from chunkmill.sources.search_table import open_index
 from chunkmill.streaming.search import stream_fulltext_search, stream_vector_search_refresh
 from tests import plain
 from tests.tables import add_rows, assert_rows, rows_of
@@ -89,6 +99,79 @@ def test_postings_of_another_index_are_refused_and_a_changed_table_is_noticed(sp
         fulltext_search(spark, other, postings_dir=output_dir)
 
 
+def test_filter_values_follow_upserts_and_deletes_without_a_rebuild(spark, tmp_path):
+    index, table = KeyedTable(spark, f"{tmp_path}/index", INDEX), FilterTable(spark, str(tmp_path))
+    columns = "id string, search_result_title string, filename string"
+    first = [("moves", "x", None), ("gone", "x", "y"), ("bare", None, None), *((key, "x", "") for key in "abcd")]
+    index.replace(spark.createDataFrame(first, columns))
+    table.follow(index)
+    changed = spark.createDataFrame([("moves", None, "x"), ("bare", "y", None), ("a", "x", "")], columns)
+    index.upsert(changed, deleted=texts(spark, gone=""))
+
+    rows, fields = rows_of(table.follow(index)), FILTERS.values()
+    held = [(f"{field}={row[field]}", row) for row in rows for field in fields if row[field] is not None]
+    assert_rows(table.read(), [{"scope": scope} | plain.pick(row, ["id", *fields]) for scope, row in held])
+    assert [table.notes()[name] for name in ("generation", "n_voided", "n_chunks")] == [1, 3, 6]
+    with pytest.raises(ValueError, match="cannot be filtered"):
+        FilterTable(spark, str(tmp_path), {"filter_text": "content"}).follow(index)
+
+
+@pytest.mark.parametrize("job", [filter_index, filtered_fulltext_search])
+def test_filters_from_the_search_table_select_the_same(check_on_odd_rows, output_dir, no_broadcasts, job):
+    check_on_odd_rows(job, postings_dir=output_dir)
+
+
+def test_narrow_requests_open_only_the_partitions_of_their_hits(spark, tmp_path, output_dir, configure):
+    configure(PARTITION_SIZE_SETTING, "20000")
+    index, number = KeyedTable(spark, f"{tmp_path}/index", INDEX), F.col("id").cast("string")
+    fields = {"filename": F.concat(number, F.lit(".txt")), "content": F.format_string("w%d all", "id"), "id": number}
+    index.replace(spark.range(20_000).withColumns(fields))
+    queries = [{"query_id": 0, "query_text": "w7 w8", "filter_filename": "7.txt"}]
+    data_dir = add_rows(tmp_path, search_queries=queries, relevance_labels=[{"query_id": 0, "id": "7"}])
+    assert len(index.partitions()) >= 8
+
+    # Once the tables are built, every partition without a hit is damaged, so that opening one would fail.
+    for table in (PostingsTable(spark, output_dir), FilterTable(spark, output_dir)):
+        table.follow(index)
+    needed = {Path(file).name for file in index.read(keys=texts(spark, **{"7": "", "8": ""})).inputFiles()}
+    for file in Path(index.path).glob("load-*/*/*.parquet"):
+        if file.name not in needed:
+            file.write_bytes(b"made-up damage")
+
+    options = {"index_dir": index.path, "postings_dir": output_dir}
+    for job, ids in ((filter_index, ["7"]), (filtered_fulltext_search, ["7"]), (semantic_rerank, ["7", "8"])):
+        assert sorted(row.id for row in job(spark, data_dir, **options).collect()) == ids
+    assert fetch_by_key(spark, data_dir, index.path).select("content").collect() == [("w7 all",)]
+
+
+def test_an_opened_index_keeps_its_version_while_it_is_written(spark, tmp_path):
+    index = KeyedTable(spark, f"{tmp_path}/index", INDEX)
+    index.replace(texts(spark, a="before"))
+    opened = open_index(spark, str(tmp_path), index.path)
+    index.upsert(texts(spark, a="after"))
+    assert opened.read(keys=texts(spark, a="")).first().content == "before"
+    assert open_index(spark, str(tmp_path), index.path).read().first().content == "after"
+
+
+def test_long_lists_from_cells_keep_their_recall(spark, tmp_path):
+    index, cells = KeyedTable(spark, f"{tmp_path}/index", with_width(INDEX, 3)), CellTable(spark, str(tmp_path))
+    queries, vectors = np.split(np.random.default_rng(0).normal(size=(4_030, 3)).astype(np.float32), [30])
+    index.replace(spark.createDataFrame(list(enumerate(vectors.tolist())), "id long, embedding array<float>"))
+    cells.follow(index)
+    asked = spark.createDataFrame(list(enumerate(queries.tolist())), "query_id long, embedding array<float>")
+    found = {(hit.query_id, int(hit.id)) for hit in cells.search(asked, k=500).collect()}
+    nearest = (queries @ vectors.T / np.linalg.norm(vectors, axis=1)).argsort(axis=1)[:, -500:]
+    assert np.mean([(query_id, key) in found for query_id, keys in enumerate(nearest) for key in keys]) >= 0.97
+
+
+def test_hybrid_search_through_cells_nearly_equals_the_exact_one(spark, sample_dir, output_dir):
+    exact, approximate = (
+        set(hybrid_search(spark, sample_dir, **options).select("query_id", "id").collect())
+        for options in ({}, {"postings_dir": output_dir, "cells_dir": output_dir})
+    )
+    assert len(approximate) == len(exact) and len(exact & approximate) >= 0.95 * len(exact) > 0
+
+
 def test_a_stream_answers_from_the_index_as_it_is_now(spark, tmp_path, output_dir):
     index = KeyedTable(spark, f"{tmp_path}/index", INDEX)
     index.replace(texts(spark, old="word"))
