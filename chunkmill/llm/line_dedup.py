@@ -28,7 +28,9 @@ from chunkmill.sources.paths import escape_glob, glob_paths, qualified
 # A hash is the first 128 bits of SHA-256, so a trillion lines collide with a chance of about 1e-15.
 _HASH_DIGITS = 32
 _RUN = "line_hash binary, doc_id long"
+_CLEANED = "doc_id long, n_lines long, dropped array<int>, text string"
 _LINES_PER_BUCKET = 1 << 24
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _MOST_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 # Spark trusts the order within a bucket's file only under this setting.
 _TRUST_ORDER = "spark.sql.legacy.bucketedTableScan.outputOrdering"
@@ -94,15 +96,19 @@ class LineHistory:
         """Record a batch's ``line_hash`` and ``doc_id``, and return the new hashes with their least ``doc_id``.
 
         Batch numbers must rise. A batch that was recorded before gives the same answer again, and adds nothing.
+        Other lines under its number are refused, since that answer would drop them all.
         """
         own, self._folders = Run(batch_no, batch_no, 0, self.n_buckets), self._finished_runs()
-        if own not in self._folders:
+        if not (is_replay := own in self._folders):
             if batch_no < 0 or any(run.last >= batch_no for run in self.live_runs()):
                 raise ValueError(f"batch {batch_no} does not come after those in {self.folder}")
             with session_setting(self.spark, _TRUST_ORDER, "true"):
                 self._compact()
                 self._write(self.unseen(lines), own)
-        return self.spark.read.schema(_RUN).parquet(escape_glob(self._folders[own]))
+        new = self.spark.read.schema(_RUN).parquet(escape_glob(self._folders[own]))
+        if is_replay and not self._is_same_batch(lines, new):
+            raise ValueError(f"batch {batch_no} of {self.folder} was recorded with other lines")
+        return new
 
     def unseen(self, lines: DataFrame) -> DataFrame:
         """The hashes that are in no run. Tasks reduce their own lines first, so a common line shuffles little.
@@ -122,6 +128,11 @@ class LineHistory:
         live = {self._folders[run] for run in self.live_runs()}
         return [folder for folder in glob_paths(self.spark, self.folder, "batches-*/*") if folder not in live]
 
+    def _is_same_batch(self, lines: DataFrame, recorded: DataFrame) -> bool:
+        """The same batch has no line that the history lacks, and still has every line that it added."""
+        with session_setting(self.spark, _TRUST_ORDER, "true"):
+            return self.unseen(lines).isEmpty() and recorded.join(lines, recorded.columns, "left_anti").isEmpty()
+
     def _compact(self) -> None:
         while len(newest := self.live_runs()[-self.runs_per_level :]) == self.runs_per_level:
             if newest[0].level != newest[-1].level:
@@ -154,7 +165,7 @@ class LineHistory:
     def _write(self, hashes: DataFrame, run: Run) -> None:
         table = f"line_run_{uuid.uuid4().hex}"
         folder = f"{self.folder}/{run.name}/{table}"
-        writer = hashes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = hashes.write.option(_MARK_SUCCESS, True)
         writer = writer.bucketBy(run.n_buckets, "line_hash").sortBy("line_hash")
         writer.saveAsTable(table, format="parquet", path=folder)
         self._folders[run] = folder
@@ -224,6 +235,28 @@ def drop_seen_lines(docs: DataFrame, history: LineHistory, batch_no: int, min_ch
     return _without_repeats(texts, lines, history.add(batch_no, lines))
 
 
+def stream_without_seen_lines(docs: DataFrame, output_dir: str, n_buckets: int, min_chars: int = 10) -> DataFrame:
+    """Apply ``drop_seen_lines`` to each increment of a stream that has arrived, and return all that is cleaned so far.
+
+    The history, the cleaned texts and the stream's checkpoint are kept in ``output_dir``. A run that stops at any
+    point can be started again: an increment counts once its texts are marked as finished, so none is there twice.
+    """
+    spark, cleaned_dir = docs.sparkSession, f"{output_dir}/cleaned"
+
+    def finished(batches: str) -> list[str]:
+        return [marker.rpartition("/")[0] for marker in glob_paths(spark, cleaned_dir, f"{batches}/*/_SUCCESS")]
+
+    def clean(increment: DataFrame, batch_no: int) -> None:
+        history = LineHistory(increment.sparkSession, f"{output_dir}/history", n_buckets)
+        cleaned = drop_seen_lines(increment, history, batch_no, min_chars)
+        if not finished(f"batch-{batch_no}"):
+            cleaned.write.option(_MARK_SUCCESS, True).parquet(f"{cleaned_dir}/batch-{batch_no}/{uuid.uuid4().hex}")
+
+    writer = docs.writeStream.foreachBatch(clean).option("checkpointLocation", f"{output_dir}/checkpoint")
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return spark.read.schema(_CLEANED).parquet(*map(escape_glob, finished("batch-*")))
+
+
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, n_batches: int = 4) -> DataFrame:
     """Drop every line whose key a smaller ``doc_id`` holds, feeding a new history in ``n_batches`` ranges of ids.
 

@@ -12,8 +12,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from chunkmill.llm import line_dedup
-from chunkmill.llm.line_dedup import LineHistory, drop_repeated_lines, drop_seen_lines, repeated_lines
-from tests.llm.corpora import document, folder_with, frame_of, prose, with_odd_ids
+from chunkmill.llm.line_dedup import (
+    LineHistory,
+    drop_repeated_lines,
+    drop_seen_lines,
+    repeated_lines,
+    stream_without_seen_lines,
+)
+from tests.llm.corpora import DOCUMENTS, document, folder_with, frame_of, prose, with_odd_ids
 from tests.tables import assert_rows, plan_of, rows_of
 
 LINES = [
@@ -114,6 +120,36 @@ def test_a_failed_batch_leaves_no_trace_and_an_earlier_number_is_refused(spark,
         history.add(4, hashes(spark, 0, 9))
 
 
+def test_other_lines_under_a_recorded_number_are_refused(spark, output_dir):
+    history = LineHistory(spark, output_dir, n_buckets=2)
+    history.add(0, hashes(spark, 0, 9))
+    for lines in (hashes(spark, 0, 10), hashes(spark, 1, 9), hashes(spark, 0, 9).withColumn("doc_id", F.lit(0))):
+        with pytest.raises(ValueError, match="recorded with other lines"):
+            history.add(0, lines)
+    assert history.add(0, hashes(spark, 0, 9)).count() == 9
+
+
+def test_a_stream_that_stops_at_any_point_cleans_every_document_once(spark, tmp_path, output_dir, monkeypatch):
+    rows, arrivals = corpus()[:40], tmp_path / "arrivals"
+    arrivals.mkdir()
+
+    def arrive_and_clean(some):
+        if some:
+            frame_of(spark, with_odd_ids(some)).coalesce(1).write.parquet(str(arrivals), mode="append")
+        return stream_without_seen_lines(spark.readStream.schema(DOCUMENTS).parquet(str(arrivals)), output_dir, 2)
+
+    assert rows_of(arrive_and_clean([])) == []
+    arrive_and_clean(rows[20:])
+    # The run stops once after the history has the increment, and once after its texts are written too.
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="ZeroDivisionError"):
+        patch.setattr(line_dedup, "_without_repeats", lambda *_: 1 / 0)
+        arrive_and_clean(rows[:20])
+    arrive_and_clean([])
+    for commit in Path(output_dir, "checkpoint", "commits").glob("*1*"):
+        commit.unlink()
+    assert_rows(arrive_and_clean([]), compare_all_lines(rows[20:] + rows[:20]))
+
+
 def test_the_report_equals_its_sql_without_python(spark, sample_dir):
     connection = duckdb.connect()
     connection.execute(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
