@@ -23,7 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chunkmill.cluster import join_skewed, new_folder, spread
@@ -281,6 +281,25 @@ def count_links(summaries: DataFrame) -> DataFrame:
     )
 
 
+def map_vocabularies(alignments: DataFrame) -> DataFrame:
+    """For each ``b_id`` that ends a group in the result of ``align_tokens``, the ``a_id`` that most often ends it too.
+
+    This is the table that carries one model's logits over to the other's vocabulary. It has the token's
+    ``n_links`` and the ``share`` of them that the chosen id holds. Ties go to the smaller id, and no links give
+    no rows. Tasks count their own links first, so a common token is no hot key.
+    """
+
+    def pair(a_place: Column, b_place: Column) -> Column:
+        return F.shiftleft(F.get("a_ids", a_place).cast("long"), 32) + F.get("b_ids", b_place)
+
+    counts = count_links(alignments.select(F.zip_with("link_a", "link_b", pair).alias("linked_ids")))
+    return counts.groupBy("b_id").agg(
+        F.min(F.when(F.col("is_best"), F.col("a_id"))).alias("a_id"),
+        F.sum("count").alias("n_links"),
+        (F.max("count") / F.sum("count")).alias("share"),
+    )
+
+
 def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report for every document how two tokenizers align on it, and how usual its links are in the corpus."""
     docs, folder = spark.read.parquet(f"{data_dir}/documents.parquet"), new_folder(spark, "alignments")

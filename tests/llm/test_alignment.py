@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chunkmill.llm import alignment
-from chunkmill.llm.alignment import align_tokens, aligned_documents
+from chunkmill.llm.alignment import align_tokens, aligned_documents, map_vocabularies
 from tests.llm.corpora import document, folder_with, frame_of, prose, with_odd_ids
 from tests.tables import assert_rows, rows_of
 
@@ -98,6 +98,20 @@ def test_the_report_on_the_sample(spark, sample_dir):
     assert_rows(aligned_documents(spark, sample_dir), report_link_by_link(rows))
 
 
+@pytest.mark.parametrize("texts", [[*TEXTS, *(prose(n, 200, "aeinst") for n in range(20))], [None]])
+def test_each_token_is_mapped_to_its_most_frequent_partner(spark, texts):
+    partners = defaultdict(Counter)
+    for row in (align_byte_by_byte(*numbered) for numbered in enumerate(texts)):
+        for i, j in zip(row["link_a"], row["link_b"]):
+            partners[row["b_ids"][j]][row["a_ids"][i]] += 1
+    expected = []
+    for b_id, counts in partners.items():
+        a_id = max(sorted(counts), key=counts.get)
+        expected.append({"b_id": b_id, "a_id": a_id, "n_links": counts.total(), "share": counts[a_id] / counts.total()})
+    docs = frame_of(spark, [document(*numbered) for numbered in enumerate(texts)])
+    assert_rows(map_vocabularies(align_tokens(docs)), expected)
+
+
 def test_a_tokenizer_that_loses_bytes_is_refused():
     with pytest.raises(ValueError, match="not a byte-level"):
         alignment._Encoder("word_bpe_49k.json")
