@@ -33,6 +33,8 @@ log = logging.getLogger(__name__)
 
 CELL_VECTORS = "id string, cell int, distance double, vector binary"
 
+# The most chunks that a task unpacks for scoring at a time, 12 MB at 1,536 dimensions.
+_CHUNKS_PER_PRODUCT = 1_024
 _CALIBRATION_NEIGHBOURS = 10
 # Probes are measured again after this share of the vectors is new, and cells are learned again after this many times
 # their number, which doubles the cells that a growing table should have.
@@ -45,7 +47,22 @@ def packed(vectors: pa.Array) -> pa.Array:
 
 
 def _best_matches(queries: pa.Table, chunks: pa.Table, k: int, filters: Mapping[str, str]) -> pa.Table:
-    """Each query's best ``k`` among a block of chunks, by rounded cosine and then by id."""
+    """Each query's best ``k`` among a block of chunks, by rounded cosine and then by id.
+
+    The block is scored a slice at a time, and only the best matches so far are kept between slices.
+    """
+    best = _slice_matches(queries, chunks.slice(0, _CHUNKS_PER_PRODUCT), k, filters)
+    for start in range(_CHUNKS_PER_PRODUCT, chunks.num_rows, _CHUNKS_PER_PRODUCT):
+        offered = _slice_matches(queries, chunks.slice(start, _CHUNKS_PER_PRODUCT), k, filters)
+        order = [("query_no", "ascending"), ("score", "descending"), ("id", "ascending")]
+        ranked = pa.concat_tables([best, offered]).sort_by(order)
+        askers = ranked["query_no"].to_numpy()
+        best = ranked.filter(np.arange(len(askers)) - np.searchsorted(askers, askers) < k)
+    return best.set_column(0, "query_id", queries["query_id"].take(best["query_no"]))
+
+
+def _slice_matches(queries: pa.Table, chunks: pa.Table, k: int, filters: Mapping[str, str]) -> pa.Table:
+    """The best ``k`` of a few chunks for each query, which is named by its row number ``query_no``."""
     chunks = chunks.sort_by("id")
     chunk_vectors = unit_rows(to_matrix(chunks["vector"]))
     n_chunks, found = chunks.num_rows, []
@@ -63,7 +80,7 @@ def _best_matches(queries: pa.Table, chunks: pa.Table, k: int, filters: Mapping[
         best = np.argpartition(badness, min(k, n_chunks) - 1, axis=1)[:, :k]
         rows, columns = np.repeat(np.arange(block.num_rows), best.shape[1]), best.ravel()
         scores = millionths[rows, columns] / 1e6
-        matches = {"query_id": block["query_id"].take(rows), "id": chunks["id"].take(columns), "score": scores}
+        matches = {"query_no": start + rows, "id": chunks["id"].take(columns), "score": scores}
         found.append(pa.table(matches).filter(np.isfinite(scores)))
     return pa.concat_tables(found)
 
