@@ -72,7 +72,7 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def unit_rows(matrix: np.ndarray, dtype: type = np.float64) -> np.ndarray:
     """A copy with each row scaled to length 1; zero rows stay zero."""
     lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64))
-    return (matrix / np.where(lengths > 0, lengths, 1.0)[:, None]).astype(dtype, copy=False)
+    return np.divide(matrix, np.where(lengths > 0, lengths, 1.0)[:, None], out=np.empty_like(matrix, dtype))
 
 
 def sum_partial_matrices(partial_sums: DataFrame, shape: tuple[int, int]) -> np.ndarray:
