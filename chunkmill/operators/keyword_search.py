@@ -37,6 +37,8 @@ POSTINGS = "term string, id string, tf int, doc_len int"
 # Every chunk, even a wordless one, is counted once under this term, which no text can hold. That gives the totals
 # of the index in the same pass.
 EVERY_CHUNK = ""
+# A task holds the postings of its text while it counts and sorts them, and they take many times the text's bytes.
+_COUNTED_BYTES_PER_TASK = 16 << 20
 
 # A term's k-th highest saturation is rounded down to one of these, so that counting finds it without a sort.
 _SATURATION_LEVELS = (2.0, 1.75, 1.5, 1.25, 1.0, 0.5)
@@ -196,7 +198,9 @@ class PostingsTable(SearchTable):
         totals, is_total = Observation(), F.col("term") == EVERY_CHUNK
         total_length = F.zeroifnull(F.sum(F.when(is_total, F.col("doc_len")))).alias("total_length")
         n_chunks = F.count_if(is_total).alias("n_chunks")
-        counted = count_terms(spread(chunks, "id")).observe(totals, n_chunks, total_length)
+        n_bytes = chunks.agg(F.sum(F.octet_length("content"))).first()[0] or 0
+        n_tasks = max(-(-n_bytes // _COUNTED_BYTES_PER_TASK), self.spark.sparkContext.defaultParallelism)
+        counted = count_terms(chunks.repartition(n_tasks, "id")).observe(totals, n_chunks, total_length)
         return counted.where(~is_total), lambda: totals.get
 
     def _derive_change(self, removed: DataFrame, added: DataFrame) -> Derived:
