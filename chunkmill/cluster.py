@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -15,6 +16,9 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, Strin
 BROADCAST_SETTING = "spark.chunkmill.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 4 << 20
+
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``. Only a local session is given one if it has none."""
@@ -35,6 +39,21 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand Python 4 MB at a time in the actions of the block, and then give the session its own limit back.
+
+    Spark's default of 64 MB is 10,000 vectors. A worker needs several times its batch, and a task has a worker for
+    each of its Python steps.
+    """
+    before = spark.conf.get(_ARROW_BATCH_SETTING)
+    spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_ARROW_BATCH_SETTING, before)
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Share a small input among all cores before costly row-wise work. A large one is not shuffled."""
     n_cores = rows.sparkSession.sparkContext.defaultParallelism

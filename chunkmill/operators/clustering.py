@@ -58,7 +58,7 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.concatenate(places), np.concatenate(distances)
 
 
-def _rows_by_cell(cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+def rows_by_cell(cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(cells, kind="stable")
     used, starts = np.unique(cells[order], return_index=True)
     return zip(used.tolist(), np.split(order, starts[1:]))
@@ -86,11 +86,46 @@ def _spread_seeds(sample: np.ndarray, n_cells: int) -> np.ndarray:
 
     centres = distinct[chosen]
     for _ in range(5 if chosen else 0):
-        for cell, rows in _rows_by_cell(_nearest(sample, centres)[0]):
+        for cell, rows in rows_by_cell(_nearest(sample, centres)[0]):
             centres[cell] = sample[rows].mean(axis=0)
     return centres
 
 
+def _blocks_of(centres: DataFrame, n_cells: int) -> Iterator[pa.Table]:
+    """The centres in order of ``cell``, a tile at a time."""
+    for first in range(0, n_cells, TILE_VECTORS):
+        if block := centres.where(F.col("cell").between(first, first + TILE_VECTORS - 1)).toArrow():
+            yield block.sort_by("cell")
+
+
+def _halves(means: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Which centres lie on one side of a cut by weighted 2-means. Neither side is empty."""
+    is_left = np.arange(len(means)) < len(means) // 2
+    for _ in range(10):
+        left, right = (weights[side] @ means[side] / weights[side].sum() for side in (is_left, ~is_left))
+        is_nearer = means @ (left - right) > (left @ left - right @ right) / 2
+        if is_nearer.all() or not is_nearer.any() or (is_nearer == is_left).all():
+            break
+        is_left = is_nearer
+    return is_left
+
+
+def group_neighbouring_cells(centres: DataFrame, n_cells: int, max_vectors: int) -> list[int]:
+    """Each cell's group. Cells that lie together share one, which holds at most ``max_vectors`` or a single cell."""
+    groups = np.arange(n_cells)
+    for block in _blocks_of(centres, n_cells):
+        cells, sizes, means = block["cell"].to_numpy(), block["n_vectors"].to_numpy(), to_matrix(block["centre"])
+        pending = [np.arange(len(cells))]
+        while pending:
+            rows = pending.pop()
+            if len(rows) == 1 or sizes[rows].sum() <= max_vectors:
+                groups[cells[rows]] = cells[rows[0]]
+            else:
+                is_left = _halves(means[rows], np.float32(sizes[rows] + 1))
+                pending += [rows[is_left], rows[~is_left]]
+    return groups.tolist()
+
+
 class Routes(NamedTuple):
     """Per point its nearest ``cells`` and their ``distances``, nearest first, and the comparisons that took."""
 
@@ -122,15 +157,12 @@ class Router:
         self.sizes = np.zeros(n_cells, np.int64)
         self._blocks, self._homes, hubs, radii = [], [], [], []
         group_of_cell, nearest_per_block = np.zeros(n_cells, int), []
-        for first in range(0, n_cells, TILE_VECTORS):
-            if not (block := centres.where(F.col("cell").between(first, first + TILE_VECTORS - 1)).toArrow()):
-                continue
-            block = block.sort_by("cell")
+        for block in _blocks_of(centres, n_cells):
             cells, means = block["cell"].to_numpy(), to_matrix(block["centre"])
             self.sizes[cells] = block["n_vectors"].to_numpy()
             directions, groups = unit_rows(means, np.float32), []
             seeds = _spread_seeds(directions, math.isqrt(len(cells) - 1) + 1)
-            for _, rows in _rows_by_cell(_nearest(directions, seeds)[0]):
+            for _, rows in rows_by_cell(_nearest(directions, seeds)[0]):
                 group_of_cell[cells[rows]] = len(hubs)
                 self._homes.append((len(self._blocks), len(groups)))
                 groups.append((cells[rows], means[rows]))
@@ -270,7 +302,7 @@ def _training_pass(vectors: DataFrame, router: Router) -> Division:
             points = unit_rows(to_matrix(batch["vector"]), np.float32)
             routes = router.route(points)
             n_compared += routes.n_compared
-            for cell, rows in _rows_by_cell(routes.cells.ravel()):
+            for cell, rows in rows_by_cell(routes.cells.ravel()):
                 totals[cell] += points[rows].sum(axis=0, dtype=np.float64)
                 ids[cell] += batch["id"].take(rows).to_pylist()
         if totals:

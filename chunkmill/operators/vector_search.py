@@ -9,9 +9,12 @@ Every job searches ``index_chunks``, or the index that an ingest stored in ``ind
 
 from __future__ import annotations
 
+import json
 import logging
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +23,25 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType
 
-from chunkmill.cluster import Measured, broadcast_if_small, join_skewed, measure, new_folder, spread
+from chunkmill.cluster import (
+    Measured,
+    broadcast_if_small,
+    join_skewed,
+    measure,
+    new_folder,
+    small_arrow_batches,
+    spread,
+)
 from chunkmill.functions.vectors import is_usable, pack, to_matrix, unit_rows
-from chunkmill.operators.clustering import CENTRES, ROWS_PER_PRODUCT, TILE_VECTORS, Router, divide_into_cells
+from chunkmill.operators.clustering import (
+    CENTRES,
+    ROWS_PER_PRODUCT,
+    TILE_VECTORS,
+    Router,
+    divide_into_cells,
+    group_neighbouring_cells,
+    rows_by_cell,
+)
 from chunkmill.operators.embedding import Embedding, HashingEmbedder
 from chunkmill.operators.keyword_search import FILTERS, require_filterable, top_hits
 from chunkmill.schema import SEARCH_QUERIES, width_of
@@ -35,6 +54,8 @@ CELL_VECTORS = "id string, cell int, distance double, vector binary"
 
 # The most chunks that a task unpacks for scoring at a time, 12 MB at 1,536 dimensions.
 _CHUNKS_PER_PRODUCT = 1_024
+# Queries only pass through a task, so it takes this many times as many of them as of the chunks that it holds.
+_QUERY_TILES_PER_TASK = 4
 _CALIBRATION_NEIGHBOURS = 10
 # Probes are measured again after this share of the vectors is new, and cells are learned again after this many times
 # their number, which doubles the cells that a growing table should have.
@@ -46,21 +67,49 @@ def packed(vectors: pa.Array) -> pa.Array:
     return pack(to_matrix(vectors))
 
 
-def _best_matches(queries: pa.Table, chunks: pa.Table, k: int, filters: Mapping[str, str]) -> pa.Table:
-    """Each query's best ``k`` among a block of chunks, by rounded cosine and then by id.
+def _best_matches(
+    queries: pa.Table, chunks: pa.Table | Iterable[pa.RecordBatch], k: int, filters: Mapping[str, str]
+) -> pa.Table:
+    """Each query's best ``k`` among some chunks, by rounded cosine and then by id.
 
-    The block is scored a slice at a time, and only the best matches so far are kept between slices.
+    The chunks are scored a slice at a time, and only a few times ``k`` matches are kept between slices.
     """
-    best = _slice_matches(queries, chunks.slice(0, _CHUNKS_PER_PRODUCT), k, filters)
-    for start in range(_CHUNKS_PER_PRODUCT, chunks.num_rows, _CHUNKS_PER_PRODUCT):
-        offered = _slice_matches(queries, chunks.slice(start, _CHUNKS_PER_PRODUCT), k, filters)
-        order = [("query_no", "ascending"), ("score", "descending"), ("id", "ascending")]
-        ranked = pa.concat_tables([best, offered]).sort_by(order)
-        askers = ranked["query_no"].to_numpy()
-        best = ranked.filter(np.arange(len(askers)) - np.searchsorted(askers, askers) < k)
+    found = [pa.schema({"query_no": pa.int64(), "id": pa.string(), "score": pa.float64()}).empty_table()]
+    n_offered = 0
+    for askers, block in _meetings(queries, chunks.to_batches() if isinstance(chunks, pa.Table) else chunks):
+        asking = queries if len(askers) == queries.num_rows else queries.take(askers)
+        for start in range(0, block.num_rows, _CHUNKS_PER_PRODUCT):
+            offered = _slice_matches(asking, pa.table(block.slice(start, _CHUNKS_PER_PRODUCT)), k, filters)
+            numbers = pa.array(askers[offered["query_no"].to_numpy()])
+            found.append(offered.set_column(0, "query_no", numbers).cast(found[0].schema))
+            n_offered += offered.num_rows
+            if n_offered > 2 * k * queries.num_rows:
+                found, n_offered = [_keep_best(found, k)], 0
+    best = _keep_best(found, k)
     return best.set_column(0, "query_id", queries["query_id"].take(best["query_no"]))
 
 
+def _meetings(queries: pa.Table, chunks: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
+    """Row numbers of queries, with chunks that they search: all chunks, or those whose ``cell`` they probe."""
+    if "probes" not in queries.column_names:
+        yield from ((np.arange(queries.num_rows), batch) for batch in chunks)
+        return
+    probes = queries["probes"].combine_chunks()
+    owners = probes.value_parent_indices().to_numpy()
+    askers = {cell: np.unique(owners[rows]) for cell, rows in rows_by_cell(probes.flatten().to_numpy())}
+    for batch in chunks:
+        for cell, rows in rows_by_cell(batch["cell"].to_numpy()):
+            if cell in askers:
+                yield askers[cell], batch.take(rows)
+
+
+def _keep_best(matches: list[pa.Table], k: int) -> pa.Table:
+    order = [("query_no", "ascending"), ("score", "descending"), ("id", "ascending")]
+    ranked = pa.concat_tables(matches).sort_by(order)
+    askers = ranked["query_no"].to_numpy()
+    return ranked.filter(np.arange(len(askers)) - np.searchsorted(askers, askers) < k)
+
+
 def _slice_matches(queries: pa.Table, chunks: pa.Table, k: int, filters: Mapping[str, str]) -> pa.Table:
     """The best ``k`` of a few chunks for each query, which is named by its row number ``query_no``."""
     chunks = chunks.sort_by("id")
@@ -132,57 +181,90 @@ def nearest_in_cells(
     k: int,
     filters: Mapping[str, str] | None = None,
     tile_vectors: int = TILE_VECTORS,
-    cells_per_group: int = 1,
+    groups: Sequence[int] | None = None,
 ) -> DataFrame:
     """The ``k`` nearest chunks of each query, among those whose ``cell`` is one of its ``probes``.
 
-    A query is sent once to each group of cells that it probes. A crowded group is cut on both sides, and every
-    part of its queries meets every part of its chunks. So nothing is missed, and no task holds more than a
-    tile. Both inputs are read twice, first to be counted.
+    A query is sent once to each group of cells that it probes; ``groups`` gives that of every cell, by default its
+    own. A crowded group is cut on both sides, and every part of its queries meets every part of its chunks. So
+    nothing is missed, and no task holds more than a tile. Both inputs are read twice, first to be counted.
     """
+    spark, filters = chunks.sparkSession, filters or {}
 
     def group_of(cell: Column) -> Column:
-        return cell - cell % cells_per_group
-
-    chunks = chunks.withColumn("group", group_of(F.col("cell")))
-    queries = queries.withColumn("group", F.explode(F.array_distinct(F.transform("probes", group_of)))).withColumn(
-        "probes", F.filter("probes", lambda cell: group_of(cell) == F.col("group"))
+        # Catalyst folds the JSON literal into a constant array.
+        return F.get(F.from_json(F.lit(json.dumps(groups)), "array<int>"), cell) if groups else cell
+
+    chunks = chunks.select("id", "cell", "vector", *filters.values(), group_of(F.col("cell")).alias("group"))
+    queries = (
+        queries.select("query_id", "probes", "vector", *filters)
+        .withColumn("group", F.explode(F.array_distinct(F.transform("probes", group_of))))
+        .withColumn("probes", F.filter("probes", lambda cell: group_of(cell) == F.col("group")))
+        .withColumn("cell", F.get("probes", 0))
     )
-    is_query = F.col("is_query")
-    parts = (
+    is_query, n_tiles = F.col("is_query"), F.col("n_chunk_parts") * F.col("n_query_parts")
+    parts = broadcast_if_small(
         chunks.select("group", F.lit(False).alias("is_query"))
         .union(queries.select("group", F.lit(True)))
         .groupBy("group")
         .agg(
             F.ceil(F.count_if(~is_query) / tile_vectors).alias("n_chunk_parts"),
-            F.ceil(F.count_if(is_query) / tile_vectors).alias("n_query_parts"),
+            F.ceil(F.count_if(is_query) / (_QUERY_TILES_PER_TASK * tile_vectors)).alias("n_query_parts"),
         )
-        .where((F.col("n_chunk_parts") > 0) & (F.col("n_query_parts") > 0))
+        .where(n_tiles > 0)
+        # One row per group, of which there is about one for every tile of the chunks.
+        .withColumn("first_tile", F.sum(n_tiles).over(Window.orderBy("group")) - n_tiles)
     )
-    parts = broadcast_if_small(parts)
 
     def in_tiles(side: DataFrame, key: str, own: str, other: str) -> DataFrame:
-        return side.join(parts, "group").select(
-            # The aliases let Spark tell the sides apart when both come from one table.
-            *(F.col(name).alias(name) for name in side.columns),
-            F.pmod(F.hash(key), f"n_{own}_parts").alias(f"{own}_part"),
-            F.explode(F.sequence(F.lit(0), F.col(f"n_{other}_parts") - 1)).alias(f"{other}_part"),
+        tile = F.col("first_tile") + F.col("query_part") * F.col("n_chunk_parts") + F.col("chunk_part")
+        return (
+            side.join(parts, "group")
+            .withColumn(f"{own}_part", F.pmod(F.hash(key), f"n_{own}_parts"))
+            .withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0), F.col(f"n_{other}_parts") - 1)))
+            .select(*side.columns, tile.cast("int").alias("tile"), (2 * tile + int(own == "query")).alias("turn"))
         )
 
-    def search(query_part: pa.Table, chunk_part: pa.Table) -> pa.Table:
-        found = [pa.table({"query_id": query_part["query_id"][:0], "id": chunk_part["id"][:0], "score": np.zeros(0)})]
-        probes, cells = query_part["probes"].combine_chunks(), chunk_part["cell"].to_numpy()
-        askers, asked = probes.value_parent_indices().to_numpy(), probes.flatten().to_numpy()
-        for cell in np.intersect1d(asked, cells):
-            own_queries, own_chunks = query_part.take(askers[asked == cell]), chunk_part.filter(cells == cell)
-            found.append(_best_matches(own_queries, own_chunks, k, filters or {}))
-        return pa.concat_tables(found)
-
-    tile = ("group", "query_part", "chunk_part")
-    query_tiles = in_tiles(queries, "query_id", "query", "chunk").groupBy(*tile)
-    chunk_tiles = in_tiles(chunks, "id", "chunk", "query").groupBy(*tile)
+    # Each tile has a task of its own, so that its rows are sorted without a spill.
+    tiles = (
+        in_tiles(chunks, "id", "chunk", "query")
+        .unionByName(in_tiles(queries, "query_id", "query", "chunk"), allowMissingColumns=True)
+        .repartitionById(parts.agg(F.sum(n_tiles)).first()[0] or 1, "tile")
+        .sortWithinPartitions("turn", "cell")
+    )
     schema = f"query_id {dict(queries.dtypes)['query_id']}, id string, score double"
-    return top_hits(query_tiles.cogroup(chunk_tiles).applyInArrow(search, schema), k)
+    with small_arrow_batches(spark):
+        return top_hits(tiles.mapInArrow(partial(_search_tiles, k, filters), schema), k).checkpoint()
+
+
+def _search_tiles(k: int, filters: Mapping[str, str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold the chunks of an even ``turn``, and let the queries of the next turn pass them a block at a time."""
+    pieces = (
+        (turn, batch.slice(rows[0], len(rows)))
+        for batch in batches
+        for turn, rows in rows_by_cell(batch["turn"].to_numpy())
+    )
+    held, held_turn = [], None
+    for turn, run in groupby(pieces, key=lambda piece: piece[0]):
+        own = (batch for _, batch in run)
+        if turn % 2 == 0:
+            held, held_turn = [], turn
+            held += own
+        elif turn - 1 == held_turn:
+            for queries in _gathered(own, 2 * ROWS_PER_PRODUCT):
+                yield from _best_matches(queries, held, k, filters).to_batches()
+
+
+def _gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """Consecutive batches joined until they have at least ``n_rows``, and then the rest."""
+    pending = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(map(len, pending)) >= n_rows:
+            yield pa.Table.from_batches(pending).combine_chunks()
+            pending = []
+    if pending:
+        yield pa.Table.from_batches(pending).combine_chunks()
 
 
 @F.arrow_udf(DoubleType())
@@ -224,7 +306,7 @@ class CellTable(SearchTable):
         margin = 2 * math.ceil(k / _CALIBRATION_NEIGHBOURS)
         probing = self.with_probes(usable.select("query_id", packed("embedding").alias("vector")), k, margin)
         chunks = self.read(probing.select(F.explode("probes").alias("cell"))).drop("distance")
-        return nearest_in_cells(chunks, probing, k, cells_per_group=self.cells_per_group())
+        return nearest_in_cells(chunks, probing, k, groups=self.groups())
 
     def with_probes(self, queries: DataFrame, k: int, margin: int = 1) -> DataFrame:
         """Add the cells to search for each ``vector``. Where they are sparse, it probes on until it can fill a list."""
@@ -235,11 +317,14 @@ class CellTable(SearchTable):
             probes = router.nearest_cells("vector", margin * notes["n_probes"], min_vectors=k)
             return queries.withColumn("probes", probes).checkpoint()
 
-    def cells_per_group(self) -> int:
-        """As many cells as fit a tile, while every core still gets a group."""
+    def groups(self) -> list[int]:
+        """Each cell's group: as many neighbouring cells as fit a tile, while every core still gets a group.
+
+        A query probes cells that lie together, so it is sent to far fewer groups than it has probes.
+        """
         notes = self.notes()
-        group_vectors = min(TILE_VECTORS, notes["n_chunks"] // self.spark.sparkContext.defaultParallelism)
-        return max(group_vectors * notes["n_cells"] // max(notes["n_chunks"], 1), 1)
+        max_vectors = min(TILE_VECTORS, notes["n_chunks"] // self.spark.sparkContext.defaultParallelism)
+        return group_neighbouring_cells(self.centres(), notes["n_cells"], max_vectors)
 
     def _derive(self, chunks: DataFrame) -> Derived:
         vectors, n_vectors, _ = _usable_vectors(chunks)
@@ -376,16 +461,19 @@ def related_chunks(
     cells.follow(open_index(spark, data_dir, index_dir))
 
     # Equal vectors have equal neighbours, so only the first of them searches. And since ties go to the
-    # least ids, only the first k + 1 of them can ever be found.
+    # least ids, only the first k + 1 of them can ever be found. A vector without copies is not moved to learn that.
     copies = cells.read().withColumn("query_id", F.sha2("vector", 256))
+    repeated = measure(copies.groupBy("query_id").count().where(F.col("count") > 1).select("query_id"))
     leading = (
-        copies.withColumn("copy_no", F.row_number().over(Window.partitionBy("query_id").orderBy("id")))
+        join_skewed(copies, repeated, ["query_id"], "left_semi")
+        .withColumn("copy_no", F.row_number().over(Window.partitionBy("query_id").orderBy("id")))
         .where(F.col("copy_no") <= k + 1)
+        .unionByName(join_skewed(copies, repeated, ["query_id"], "left_anti").withColumn("copy_no", F.lit(1)))
         .checkpoint()
     )
     queries = cells.with_probes(leading.where(F.col("copy_no") == 1).select("query_id", "vector"), k + 1)
     chunks = leading.select("id", "vector", "cell")
-    neighbours = nearest_in_cells(chunks, queries, k + 1, cells_per_group=cells.cells_per_group()).drop("rank")
+    neighbours = nearest_in_cells(chunks, queries, k + 1, groups=cells.groups()).drop("rank")
 
     candidates = (
         join_skewed(copies.select("query_id", F.col("id").alias("own_id")), neighbours, ["query_id"])

@@ -3,9 +3,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from chunkmill.functions.vectors import pack
 from chunkmill.operators import clustering, keyword_search, ranking, vector_search
 from chunkmill.schema import INDEX
 from chunkmill.sources.search_table import open_index
@@ -135,6 +137,23 @@ def test_small_tiles_miss_no_neighbour(spark, odd_dir, odd):
     assert_rows(vector_search.nearest_in_cells(chunks, queries, 10, tile_vectors=2), odd.vector_search())
 
 
+def test_cells_that_are_probed_together_are_searched_in_one_group(spark):
+    subjects, cells = np.random.default_rng(0).permutation(24) % 4, np.arange(24, dtype=np.int32)
+    means = np.float32(np.eye(4)[subjects] + np.random.default_rng(1).normal(0, 0.05, (24, 4)))
+    centres = spark.createDataFrame(pa.table({"cell": cells, "n_vectors": [1] * 24, "centre": list(means)}))
+    groups = clustering.group_neighbouring_cells(centres, 24, max_vectors=6)
+    assert len(set(groups)) == len(set(zip(groups, subjects))) == 4
+
+    probes = [cells[subjects == subject] for subject in subjects]
+    chunks = spark.createDataFrame(pa.table({"id": cells.astype(str), "cell": cells, "vector": pack(means)}))
+    queries = spark.createDataFrame(pa.table({"query_id": cells, "probes": probes, "vector": pack(means)}))
+    scores = {
+        query_id: {str(cell): float(plain.unit(means[query_id]) @ plain.unit(means[cell])) for cell in probed}
+        for query_id, probed in enumerate(probes)
+    }
+    assert_rows(vector_search.nearest_in_cells(chunks, queries, 8, groups=groups), plain.ranked(scores, 8))
+
+
 def converged_error(points, k, seed):
     centres = np.random.default_rng(seed).choice(points, k, replace=False)
     for _ in range(30):
