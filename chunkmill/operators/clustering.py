@@ -8,6 +8,7 @@ at the number of groups which a sample shows to be enough. Vectors stay where th
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import math
 from collections import defaultdict
@@ -71,7 +72,7 @@ def _spread_seeds(sample: np.ndarray, n_cells: int) -> np.ndarray:
     larger and uniform, so that a dense region gets several cells and not one crowded one.
     """
     random = np.random.default_rng(0)
-    distinct = np.stack(list({point.tobytes(): point for point in sample}.values()))
+    distinct = np.stack(list({hashlib.blake2b(point).digest(): point for point in sample}.values()))
     squared_distances, chosen = np.full(len(distinct), 4.0), []
 
     def draw(n_centres: int) -> tuple[np.ndarray, np.ndarray]:
@@ -260,12 +261,17 @@ def _seed_centres(vectors: DataFrame, n_vectors: int, n_cells: int) -> DataFrame
     bounds = n_cells * np.cumsum([0, *sizes]) // sizes.sum()
     shares = {"region": regions, "first": bounds[:-1], "n_cells": np.diff(bounds), "n_parts": -(-sizes // TILE_VECTORS)}
 
-    def seed(rows: pa.Table) -> pa.Table:
+    def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, points = [], []
+        for rows in batches:
+            ids += rows["id"].to_pylist()
+            points.extend(unit_rows(to_matrix(rows["vector"]), np.float32))
+        points = np.stack([points[row] for row in pc.sort_indices(pa.array(ids)).to_pylist()])
         first, n_own, n_parts, part = (rows[name][0].as_py() for name in ("first", "n_cells", "n_parts", "part"))
         cells = np.arange(first + part, first + n_own, n_parts, dtype=np.int32)
-        centres = _spread_seeds(unit_rows(to_matrix(rows.sort_by("id")["vector"]), np.float32), len(cells))
-        listed = pa.array(list(centres), pa.list_(pa.float32()))
-        return pa.table({"cell": cells[: len(listed)], "n_vectors": np.zeros(len(listed), np.int64), "centre": listed})
+        centres = pa.array(list(_spread_seeds(points, len(cells))), pa.list_(pa.float32()))
+        sizes = np.zeros(len(centres), np.int64)
+        yield pa.record_batch({"cell": cells[: len(centres)], "n_vectors": sizes, "centre": centres})
 
     return (
         sample.join(F.broadcast(vectors.sparkSession.createDataFrame(pa.table(shares))), "region")
@@ -300,11 +306,11 @@ def _training_pass(vectors: DataFrame, router: Router) -> Division:
         totals, ids, n_compared = defaultdict(float), defaultdict(list), 0
         for batch in batches:
             points = unit_rows(to_matrix(batch["vector"]), np.float32)
-            routes = router.route(points)
+            routes, own_ids = router.route(points), batch["id"].to_numpy(zero_copy_only=False)
             n_compared += routes.n_compared
             for cell, rows in rows_by_cell(routes.cells.ravel()):
                 totals[cell] += points[rows].sum(axis=0, dtype=np.float64)
-                ids[cell] += batch["id"].take(rows).to_pylist()
+                ids[cell] += own_ids[rows].tolist()
         if totals:
             columns = [pa.array(list(totals), pa.int32()), pack(np.stack(list(totals.values()))), list(ids.values())]
             yield pa.record_batch([*columns, [n_compared] + [0] * (len(ids) - 1)], ["cell", "total", "ids", "work"])

@@ -138,14 +138,14 @@ def _scan_for_matches(
     chunks: DataFrame, queries: pa.Table, k: int, filters: Mapping[str, str], id_type: str = "long"
 ) -> DataFrame:
     """Broadcast queries of a known, small size, and search every partition of the chunks where it lies."""
-    shared_queries = chunks.sparkSession.sparkContext.broadcast(queries)
+    shared_queries = chunks.sparkSession.sparkContext.broadcast(queries.combine_chunks())
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows and shared_queries.value.num_rows:
-                yield from _best_matches(shared_queries.value, pa.table(batch), k, filters).to_batches()
+        if shared_queries.value.num_rows:
+            yield from _best_matches(shared_queries.value, batches, k, filters).to_batches()
 
-    return top_hits(chunks.mapInArrow(search, f"query_id {id_type}, id string, score double"), k)
+    with small_arrow_batches(chunks.sparkSession):
+        return top_hits(chunks.mapInArrow(search, f"query_id {id_type}, id string, score double"), k).checkpoint()
 
 
 def nearest_chunks(
@@ -306,6 +306,9 @@ class CellTable(SearchTable):
         margin = 2 * math.ceil(k / _CALIBRATION_NEIGHBOURS)
         probing = self.with_probes(usable.select("query_id", packed("embedding").alias("vector")), k, margin)
         chunks = self.read(probing.select(F.explode("probes").alias("cell"))).drop("distance")
+        probing, _, fits_broadcast = measure(probing)
+        if fits_broadcast:
+            return _scan_for_matches(chunks, probing.toArrow(), k, {}, dict(probing.dtypes)["query_id"])
         return nearest_in_cells(chunks, probing, k, groups=self.groups())
 
     def with_probes(self, queries: DataFrame, k: int, margin: int = 1) -> DataFrame:
@@ -313,7 +316,7 @@ class CellTable(SearchTable):
         notes = self.notes()
         if not notes["n_chunks"]:
             return queries.withColumn("probes", F.lit([0]))
-        with Router(self.centres(), notes["n_cells"]) as router:
+        with small_arrow_batches(queries.sparkSession), Router(self.centres(), notes["n_cells"]) as router:
             probes = router.nearest_cells("vector", margin * notes["n_probes"], min_vectors=k)
             return queries.withColumn("probes", probes).checkpoint()
 

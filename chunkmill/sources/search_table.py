@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkmill.cluster import broadcast_if_small, ensure_checkpoint_dir, join_skewed, measure
+from chunkmill.cluster import broadcast_if_small, ensure_checkpoint_dir, join_skewed, measure, small_arrow_batches
 from chunkmill.schema import INDEX
 from chunkmill.sources.keyed_table import KeyedTable
 from chunkmill.sources.paths import qualified
@@ -126,9 +126,10 @@ class SearchTable(ABC):
         is_earlier = 0 < notes.get("index_version", 0) < version and notes["definition"] == definition
         is_same_history = is_earlier and index.notes(notes["index_version"])["stamp"] == notes["index_stamp"]
         if not (is_same_history and self._update(index, notes, source)):
-            rows, describe = self._derive(chunks.select("id", *self.fields))
-            fresh = source | {"generation": 0, "n_voided": 0}
-            self.rows.replace(rows.withColumn("generation", F.lit(0)), lambda _: fresh | describe())
+            with small_arrow_batches(self.spark), small_arrow_batches(chunks.sparkSession):
+                rows, describe = self._derive(chunks.select("id", *self.fields))
+                fresh = source | {"generation": 0, "n_voided": 0}
+                self.rows.replace(rows.withColumn("generation", F.lit(0)), lambda _: fresh | describe())
         return chunks
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
