@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from chunkmill.cluster import new_folder, spread
+from chunkmill.cluster import new_folder, small_arrow_batches, spread
 from chunkmill.functions.chunks import ACCEPTED, verdict
 from chunkmill.functions.json_text import Members, WholeNumber, read_json
 from chunkmill.functions.vectors import l1_norm
@@ -74,7 +74,8 @@ def write_snapshot(chunks: DataFrame, folder: str, layout: str, schema: StructTy
     texts = _as_json_objects(chunks, schema)
     if earlier:
         finished = new_folder(spark, "snapshot")
-        texts.write.parquet(finished)
+        with small_arrow_batches(spark):
+            texts.write.parquet(finished)
         texts = spark.read.schema(texts.schema).parquet(finished)
 
     written = Observation()
@@ -85,7 +86,8 @@ def write_snapshot(chunks: DataFrame, folder: str, layout: str, schema: StructTy
         writer = texts.write
     # The CSV writer is the only one whose extension can be chosen. JSON text never holds a raw control
     # character, so with these options it writes each value verbatim on a line of its own.
-    writer.option("extension", layout).csv(folder, mode="overwrite", sep="\x01", quote="", escape="", lineSep="\n")
+    with small_arrow_batches(spark):
+        writer.option("extension", layout).csv(folder, mode="overwrite", sep="\x01", quote="", escape="", lineSep="\n")
     return written.get["n_chunks"]
 
 

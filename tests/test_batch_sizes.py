@@ -3,11 +3,13 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, StringType
 
 from chunkmill.functions.vectors import pack, to_matrix
 from chunkmill.operators import vector_search
+from chunkmill.operators.embedding import Embedding
 from chunkmill.schema import INDEX
+from chunkmill.sources import snapshots
 from chunkmill.sources.keyed_table import KeyedTable
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -23,6 +25,17 @@ def packed_if_small(vectors: pa.Array) -> pa.Array:
     return pack(to_matrix(require_small(vectors)))
 
 
+@F.arrow_udf(StringType())
+def text_if_small(texts: pa.Array) -> pa.Array:
+    return require_small(texts)
+
+
+def checked_texts(spark):
+    """Made-up chunks of 9 MB in one partition, which pass through Python."""
+    text = F.rpad(F.col("id").cast("string"), 30_000, ".")
+    return spark.range(0, 300, 1, 1).select(F.col("id").cast("string"), text_if_small(text).alias("content"))
+
+
 def embedded_chunks(spark, start, stop):
     """Made-up chunks of 6 kB in one partition, whose vectors point along one of two axes."""
     numbers = np.arange(start, stop)
@@ -39,3 +52,8 @@ def test_cells_are_built_in_small_batches(spark, output_dir, monkeypatch):
     hits = cells.search(embedded_chunks(spark, 0, 1).withColumnRenamed("id", "query_id"), k=2)
     assert sorted(hits.select("rank", "id", "score").collect()) == [(1, "0", 1.0), (2, "10", 1.0)]
     assert spark.conf.get(BATCH_SETTING) == before
+
+
+def test_chunks_are_embedded_and_saved_in_small_batches(spark, output_dir):
+    for _ in range(2):
+        assert snapshots.write_snapshot(Embedding().add_to(checked_texts(spark)), output_dir, snapshots.JSONL) == 300
