@@ -7,10 +7,13 @@ from pyspark.sql.types import BinaryType, StringType
 
 from chunkmill.functions.vectors import pack, to_matrix
 from chunkmill.operators import vector_search
+from chunkmill.operators.chunking import ChunkRule, Words
 from chunkmill.operators.embedding import Embedding
 from chunkmill.schema import INDEX
 from chunkmill.sources import snapshots
 from chunkmill.sources.keyed_table import KeyedTable
+from chunkmill.streaming.ingest import stream_enriched_chunks
+from tests.tables import add_rows
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -57,3 +60,14 @@ def test_cells_are_built_in_small_batches(spark, output_dir, monkeypatch):
 def test_chunks_are_embedded_and_saved_in_small_batches(spark, output_dir):
     for _ in range(2):
         assert snapshots.write_snapshot(Embedding().add_to(checked_texts(spark)), output_dir, snapshots.JSONL) == 300
+
+
+def test_an_increment_is_chunked_and_saved_in_small_batches(spark, tmp_path):
+    class CheckedWords(Words):
+        def split(self, text):
+            return super().split(text_if_small(text))
+
+    rows = [{"row_id": n, "source_file": "a.csv", "page_content": "x" * 30_000} for n in range(700)]
+    data_dir = add_rows(tmp_path, search_results=rows, shareholder_results=[])
+    saved = stream_enriched_chunks(spark, data_dir, rule=ChunkRule(min_tokens=1), tokenizer=CheckedWords())
+    assert saved.select("embedding_l1").collect() == [(1.0,)] * 700
