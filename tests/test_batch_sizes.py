@@ -71,3 +71,14 @@ def test_an_increment_is_chunked_and_saved_in_small_batches(spark, tmp_path):
     data_dir = add_rows(tmp_path, search_results=rows, shareholder_results=[])
     saved = stream_enriched_chunks(spark, data_dir, rule=ChunkRule(min_tokens=1), tokenizer=CheckedWords())
     assert saved.select("embedding_l1").collect() == [(1.0,)] * 700
+
+
+def test_an_index_is_searched_exactly_in_small_batches(spark):
+    @F.arrow_udf("array<float>")
+    def vectors_if_small(vectors: pa.Array) -> pa.Array:
+        return require_small(vectors)
+
+    index = embedded_chunks(spark, 0, 1_500).checkpoint().withColumn("embedding", vectors_if_small("embedding"))
+    queries = embedded_chunks(spark, 1, 2).withColumnRenamed("id", "query_id")
+    hits = vector_search.nearest_chunks(index, queries, 2, dimensions=1_536)
+    assert sorted(hits.select("rank", "id", "score").collect()) == [(1, "1", 1.0), (2, "1001", 1.0)]
