@@ -12,6 +12,7 @@ import json
 import logging
 import re
 from collections.abc import Iterator
+from itertools import chain, pairwise
 from typing import Any
 
 import pyarrow as pa
@@ -37,8 +38,8 @@ JSON, JSONL = "json", "jsonl"
 # Where an id recurs, the last record in this order counts.
 RECORD_ORDER = ("modified_at", "path", "record_no")
 
-# A reader takes an array whole, so array files are kept to about this size.
-_ARRAY_FILE_BYTES = 24 << 20
+# A reader takes an array whole, so array files are kept to about 24 MB. The writer holds one line of it at a time.
+_ARRAY_FILE_LINES, _ARRAY_LINE_BYTES = 24, 1 << 20
 _LINE = r"\G[ \t\r\n]*+([^\r\n]+)"
 # What Spark's parser can make of an object, an array or a decimal that stands in a text field.
 _MAYBE_REWRITTEN = r'''(?s)\A(?:\{.*\}|\[.*\]|"-?Infinity"|-?0|-?[0-9]+\.[0-9E-]+)\z'''
@@ -81,7 +82,7 @@ def write_snapshot(chunks: DataFrame, folder: str, layout: str, schema: StructTy
     written = Observation()
     texts = texts.observe(written, F.count("*").alias("n_chunks"))
     if layout == JSON:
-        writer = texts.mapInArrow(_join_into_arrays, texts.schema).write.option("maxRecordsPerFile", 1)
+        writer = texts.mapInArrow(_join_into_arrays, texts.schema).write.option("maxRecordsPerFile", _ARRAY_FILE_LINES)
     else:
         writer = texts.write
     # The CSV writer is the only one whose extension can be chosen. JSON text never holds a raw control
@@ -116,21 +117,27 @@ def _json_numbers(vectors: pa.Array) -> pa.Array:
 
 
 def _join_into_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join a partition's records into JSON arrays of bounded size, which ``collect_list`` would shuffle for."""
+    """Join a partition's records into JSON arrays of bounded size, which ``collect_list`` would shuffle for.
+
+    Each array but the last has ``_ARRAY_FILE_LINES`` lines, after which the writer begins a new file.
+    """
+    for number, (line, following) in enumerate(pairwise(chain(_join_into_lines(batches), [None]))):
+        opening = b"" if number % _ARRAY_FILE_LINES else b"["
+        closing = b"," if following and (number + 1) % _ARRAY_FILE_LINES else b"]"
+        yield pa.record_batch({"text": pa.array([opening + line + closing], pa.string())})
 
-    def as_array(records: list[bytes]) -> pa.RecordBatch:
-        return pa.record_batch({"text": pa.array([b"[" + b",".join(records) + b"]"], pa.string())})
 
+def _join_into_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
     pending, n_bytes = [], 0
     for batch in batches:
         for record in batch["text"].cast(pa.binary()).to_pylist():
             pending.append(record)
             n_bytes += len(record)
-            if n_bytes >= _ARRAY_FILE_BYTES:
-                yield as_array(pending)
+            if n_bytes >= _ARRAY_LINE_BYTES:
+                yield b",".join(pending)
                 pending, n_bytes = [], 0
     if pending:
-        yield as_array(pending)
+        yield b",".join(pending)
 
 
 def read_snapshot(spark: SparkSession, folder: str, layout: str, schema: StructType = INDEX) -> DataFrame:

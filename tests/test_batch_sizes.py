@@ -1,5 +1,7 @@
 """What Python is handed at a time does not follow the size of a task."""
 
+import json
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -82,3 +84,14 @@ def test_an_index_is_searched_exactly_in_small_batches(spark):
     queries = embedded_chunks(spark, 1, 2).withColumnRenamed("id", "query_id")
     hits = vector_search.nearest_chunks(index, queries, 2, dimensions=1_536)
     assert sorted(hits.select("rank", "id", "score").collect()) == [(1, "1", 1.0), (2, "1001", 1.0)]
+
+
+def test_arrays_are_written_a_line_at_a_time_and_each_file_is_valid(spark, tmp_path):
+    records = pa.record_batch({"text": [json.dumps({"content": "x" * 30_000})] * 100})
+    assert max(line.nbytes for line in snapshots._join_into_arrays([records] * 10)) < 2 << 20
+
+    chunks = spark.range(0, 1_000, 1, 1).select(F.col("id").cast("string"), F.lit("x" * 30_000).alias("content"))
+    snapshots.write_snapshot(chunks, str(tmp_path), snapshots.JSON)
+    arrays = [json.loads(path.read_text()) for path in tmp_path.glob("*.json")]
+    assert len(arrays) == 2 and sorted(int(row["id"]) for array in arrays for row in array) == list(range(1_000))
+    assert snapshots.read_snapshot(spark, str(tmp_path), snapshots.JSON).select("id").distinct().count() == 1_000
