@@ -95,3 +95,12 @@ def test_arrays_are_written_a_line_at_a_time_and_each_file_is_valid(spark, tmp_p
     arrays = [json.loads(path.read_text()) for path in tmp_path.glob("*.json")]
     assert len(arrays) == 2 and sorted(int(row["id"]) for array in arrays for row in array) == list(range(1_000))
     assert snapshots.read_snapshot(spark, str(tmp_path), snapshots.JSON).select("id").distinct().count() == 1_000
+
+
+def test_cells_take_new_vectors_in_small_batches(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(vector_search, "packed", packed_if_small)
+    index, cells = KeyedTable(spark, f"{output_dir}/index", INDEX), vector_search.CellTable(spark, output_dir, recall=1)
+    for start, stop in ((0, 1_200), (1_200, 4_500)):
+        index.upsert(embedded_chunks(spark, start, stop))
+        cells.follow(index)
+    assert (cells.notes()["generation"], cells.read().count()) == (1, 4_500)
