@@ -43,6 +43,7 @@ from chunkmill.schema import (
 from chunkmill.sources.corpus import CORPUS, read_records, route_files
 from chunkmill.sources.files import list_files
 from chunkmill.sources.keyed_table import KeyedTable
+from chunkmill.sources.paths import bytes_per_folder
 from chunkmill.sources.snapshots import (
     JSON,
     JSONL,
@@ -154,10 +155,12 @@ def save_table_chunks(
     rule: ChunkRule = ChunkRule(),
     embedding: Embedding | None = None,
     tokenizer: Tokenizer = BytePairs(),
+    compressed: bool = False,
 ) -> None:
     """Prepare, chunk and optionally embed the source rows and reports in tables, and save them as JSON lines.
 
-    Paid vectors are kept beside the snapshot.
+    Paid vectors are kept beside the snapshot. Vectors take much room as text, so a snapshot that is kept for
+    ``resume_upload`` is best ``compressed``.
     """
     tokenizer.require_vocabulary(spark)
     rows = spark.read.schema(SEARCH_RESULTS).parquet(f"{data_dir}/search_results.parquet")
@@ -167,7 +170,7 @@ def save_table_chunks(
     numbered = to_numbered_documents(combine_sources(rows, reports), TABLE_ORDER)
     chunks = cut_into_chunks(enrich(numbered, shareholder_lookup(lookup_rows)), F.col("doc_idx"), rule, tokenizer)
     chunks = embedding.add_durably(chunks, snapshot_dir.rstrip("/").rpartition("/")[0]) if embedding else chunks
-    n_chunks = write_snapshot(chunks, snapshot_dir, JSONL)
+    n_chunks = write_snapshot(chunks, snapshot_dir, JSONL, compressed=compressed)
     log.info("%d documents gave %d chunks", numbered.count(), n_chunks)
 
 
@@ -197,7 +200,9 @@ def resume_upload(spark: SparkSession, output_dir: str, dimensions: int = EMBEDD
     """
     chunks = read_snapshot(spark, f"{output_dir}/snapshot", JSONL)
     index = KeyedTable(spark, f"{output_dir}/index", with_width(INDEX, dimensions))
-    n_loaded = index.upsert(require_valid(chunks, width_of(index.schema)))
+    # Compressed chunks take about as much room in the snapshot as in the index.
+    expected_bytes = bytes_per_folder(spark, f"{output_dir}/snapshot", "*.gz").total()
+    n_loaded = index.upsert(require_valid(chunks, width_of(index.schema)), expected_bytes=expected_bytes)
     log.info("%d rows were loaded", n_loaded)
     return index.read().select(*TEXT_FIELDS, l1_norm(F.col("embedding")).alias("embedding_l1"))
 

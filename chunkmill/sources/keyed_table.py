@@ -109,10 +109,19 @@ class KeyedTable:
         self._publish(version, self._merged(self.partitions(version) + added), self.schema, self.notes(), approve)
         return n_rows
 
-    def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, approve: Approval | None = None) -> int:
-        """In one step, put ``rows`` in place of all with the same keys, and drop the keys in ``deleted``."""
+    def upsert(
+        self,
+        rows: DataFrame,
+        deleted: DataFrame | None = None,
+        approve: Approval | None = None,
+        expected_bytes: int = 0,
+    ) -> int:
+        """In one step, put ``rows`` in place of all with the same keys, and drop the keys in ``deleted``.
+
+        ``expected_bytes``, about their compressed size, spares a large load the write that would measure it.
+        """
         version = self.version()
-        partitions, (added, n_rows) = self.partitions(version), self._store(rows, self.schema)
+        partitions, (added, n_rows) = self.partitions(version), self._store(rows, self.schema, expected_bytes)
         if partitions and (added or deleted is not None):
             keys = self._scan(added).select(self.key)
             partitions = self._without(keys if deleted is None else keys.union(deleted.select(self.key)), partitions)
@@ -152,18 +161,29 @@ class KeyedTable:
         sizes = bytes_per_folder(self.spark, f"{self.path}/load-{load}", "part=*/*.parquet")
         return [Partition(f"load-{load}/{name}", n_bytes) for name, n_bytes in sorted(sizes.items())]
 
-    def _store(self, rows: DataFrame, schema: StructType) -> tuple[list[Partition], int]:
-        """Evaluate rows once, without a shuffle. Only if their files outgrow a partition are they then divided."""
+    def _modulus_for(self, n_bytes: int) -> int:
+        return 1 << (n_bytes // self._partition_bytes()).bit_length()
+
+    def _store(self, rows: DataFrame, schema: StructType, expected_bytes: int = 0) -> tuple[list[Partition], int]:
+        """Evaluate rows once. They are shuffled only if they are expected, or their files turn out, to need it."""
         load, written = uuid.uuid4().hex, Observation()
-        rows = (rows.sortWithinPartitions(*self.sorted_by) if self.sorted_by else rows).to(schema)
-        rows.observe(written, F.count("*").alias("n_rows")).write.parquet(f"{self.path}/load-{load}/part=1-0-{load}")
-        partitions = self._listed(load) if written.get["n_rows"] else []
-        if partitions and (modulus := 1 << (partitions[0].n_bytes // self._partition_bytes()).bit_length()) > 1:
-            name = F.format_string(f"{modulus}-%d-{load}", F.pmod(F.xxhash64(self.key), F.lit(modulus)))
-            # Rebalancing shares the partition of a hot key among several tasks.
-            divided = self._scan(partitions, schema).withColumn("_part", name).hint("rebalance", modulus, "_part")
-            partitions = self._write_partitions(divided)
-        return partitions, written.get["n_rows"]
+        if (modulus := self._modulus_for(expected_bytes)) > 1:
+            partitions = self._divide(rows.to(schema), modulus, load)
+            n_rows = self._scan(partitions, schema).count()
+        else:
+            rows = (rows.sortWithinPartitions(*self.sorted_by) if self.sorted_by else rows).to(schema)
+            rows = rows.observe(written, F.count("*").alias("n_rows"))
+            rows.write.parquet(f"{self.path}/load-{load}/part=1-0-{load}")
+            n_rows = written.get["n_rows"]
+            partitions = self._listed(load) if n_rows else []
+        if (needed := self._modulus_for(sum(partition.n_bytes for partition in partitions))) > modulus:
+            partitions = self._divide(self._scan(partitions, schema), needed, load)
+        return partitions, n_rows
+
+    def _divide(self, rows: DataFrame, modulus: int, load: str) -> list[Partition]:
+        name = F.format_string(f"{modulus}-%d-{load}", F.pmod(F.xxhash64(self.key), F.lit(modulus)))
+        # Rebalancing shares the partition of a hot key among several tasks.
+        return self._write_partitions(rows.withColumn("_part", name).hint("rebalance", modulus, "_part"))
 
     def _write_partitions(self, rows: DataFrame) -> list[Partition]:
         load = uuid.uuid4().hex

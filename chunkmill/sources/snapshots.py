@@ -58,18 +58,21 @@ class UnfinishedSnapshotError(RuntimeError):
     """The snapshot is missing, or its writing never completed."""
 
 
-def write_snapshot(chunks: DataFrame, folder: str, layout: str, schema: StructType = INDEX) -> int:
+def write_snapshot(
+    chunks: DataFrame, folder: str, layout: str, schema: StructType = INDEX, compressed: bool = False
+) -> int:
     """Save the chunks' index fields, without a shuffle, and return their number.
 
     An earlier snapshot is overwritten only once all chunks are finished and stored in the shared folder, so it
-    outlives a run that fails to make or embed them.
+    outlives a run that fails to make or embed them. A ``compressed`` snapshot has gzip files, which are for
+    ``read_snapshot`` only.
     """
     if layout not in (JSON, JSONL):
         raise ValueError(f"the layout must be {JSON!r} or {JSONL!r}, not {layout!r}")
     spark = chunks.sparkSession
     earlier = paths_at(spark, folder)
     for path in earlier:
-        if not re.fullmatch(r".*/(part-[^/]*\.jsonl?|_SUCCESS|_temporary)", path):
+        if not re.fullmatch(r".*/(part-[^/]*\.jsonl?(\.gz)?|_SUCCESS|_temporary)", path):
             raise FileExistsError(f"{path} is not part of an earlier snapshot, so it is not overwritten")
 
     texts = _as_json_objects(chunks, schema)
@@ -85,6 +88,8 @@ def write_snapshot(chunks: DataFrame, folder: str, layout: str, schema: StructTy
         writer = texts.mapInArrow(_join_into_arrays, texts.schema).write.option("maxRecordsPerFile", _ARRAY_FILE_LINES)
     else:
         writer = texts.write
+    if compressed:
+        writer = writer.option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED")
     # The CSV writer is the only one whose extension can be chosen. JSON text never holds a raw control
     # character, so with these options it writes each value verbatim on a line of its own.
     with small_arrow_batches(spark):
@@ -158,6 +163,8 @@ def list_snapshot_files(spark: SparkSession, location: str, layout: str | None,
     They are ``required`` where finding none would replace a good index with an empty one.
     """
     files = list_files(spark, location).where(_has_layout(layout))
+    if glob_paths(spark, location, "part-*.{json,jsonl}.gz"):
+        raise UnreadableFilesError(f"the snapshot at {location} is compressed; load it with read_snapshot")
     if glob_paths(spark, location, "{_temporary,*/_temporary}") or (required and files.isEmpty()):
         raise UnfinishedSnapshotError(f"there is no finished snapshot at {location}")
     return files

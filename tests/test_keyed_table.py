@@ -50,6 +50,14 @@ def test_the_number_of_partitions_follows_the_bytes(spark, tmp_path, small_parti
     assert n_partitions == [1, 8, 32]
 
 
+@pytest.mark.parametrize(("expected_bytes", "n_writes"), [(150_000, 1), (30_000, 2)])
+def test_a_load_of_a_known_size_is_written_once(spark, output_dir, small_partitions, expected_bytes, n_writes):
+    table, rows = KeyedTable(spark, output_dir, NUMBERS), numbers(spark, 0, 10_000)
+    assert table.upsert(rows, expected_bytes=expected_bytes) == 10_000
+    assert sorted(table.read().collect()) == rows.collect() and len(table.partitions()) == 8
+    assert spark.read.parquet(f"{output_dir}/load-*/*/*.parquet").count() == n_writes * 10_000
+
+
 @pytest.mark.parametrize("broadcasts", [True, False])
 def test_an_upsert_rewrites_only_the_partitions_of_its_keys(spark, request, tmp_path, small_partitions, broadcasts):
     if not broadcasts:
