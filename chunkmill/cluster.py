@@ -66,6 +66,10 @@ class Measured(NamedTuple):
     fits_broadcast: bool
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def measure(rows: DataFrame) -> Measured:
     """Checkpoint rows, and count their real size in the same pass.
 
@@ -85,8 +89,7 @@ def measure(rows: DataFrame) -> Measured:
     size = Observation()
     stored = rows.observe(size, F.count("*").alias("n_rows"), F.sum(row_bytes).alias("n_bytes")).checkpoint()
     counted = size.get
-    limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return Measured(stored, counted["n_rows"], (counted["n_bytes"] or 0) <= limit)
+    return Measured(stored, counted["n_rows"], (counted["n_bytes"] or 0) <= broadcast_limit(spark))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -146,6 +146,11 @@ class Embedding:
         """How many tasks may call the embedder, if it has a quota that says so."""
         return getattr(self.embedder, "quota", NO_QUOTA).n_tasks
 
+    @property
+    def is_free(self) -> bool:
+        """Whether vectors cost nothing to make again, so that no ``VectorStore`` keeps them."""
+        return getattr(self.embedder, "is_free", False)
+
     @cached_property
     def model(self) -> str:
         """What tells these vectors from others: the model's name, or else a digest of the embedder, and the width."""
@@ -165,7 +170,7 @@ class Embedding:
 
     def add_durably(self, chunks: DataFrame, output_dir: str, order: Sequence[str] = ("id",)) -> DataFrame:
         """Like ``add_to``, but what is paid for goes through the ``VectorStore`` in ``<output_dir>/vectors``."""
-        if getattr(self.embedder, "is_free", False):
+        if self.is_free:
             return self.add_to(chunks)
         return VectorStore(chunks.sparkSession, f"{output_dir}/vectors", self).add_to(chunks, order)
 

@@ -12,7 +12,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from chunkmill.cluster import broadcast_if_small, ensure_checkpoint_dir, in_slices, join_skewed, number_rows
+from chunkmill.cluster import (
+    Measured,
+    broadcast_limit,
+    ensure_checkpoint_dir,
+    in_slices,
+    join_skewed,
+    measure,
+    number_rows,
+)
 from chunkmill.remote import CALLS_PER_CORE_AND_SLICE, UnfinishedWorkError
 from chunkmill.sources.keyed_table import KeyedTable
 
@@ -47,19 +55,24 @@ class VectorStore:
         """
         digest = F.unhex(F.sha2(F.coalesce("content", F.lit("")), 256))
         chunks = chunks.drop("embedding").withColumn("digest", digest).checkpoint()
-        wanted, first = broadcast_if_small(chunks.select("digest").distinct()), F.struct(*order)
+        wanted, first = measure(chunks.select("digest").distinct()), F.struct(*order)
         missing = (
             chunks.groupBy("digest")
             .agg(F.min(first).alias("first"), F.min_by("id", first).alias("id"), F.first("content").alias("content"))
             .join(self._vectors(wanted).select("digest"), "digest", "left_anti")
         )
         self._embed(number_rows(missing.orderBy("first", "digest"), "place"))
-        return join_skewed(chunks, self._vectors(wanted), ["digest"]).drop("digest")
-
-    def _vectors(self, wanted: DataFrame) -> DataFrame:
-        """Only the wanted vectors are moved, so a small increment does not pay for the size of the store."""
-        stored = self.table.read(keys=wanted).where(F.col("error").isNull())
-        return stored.join(wanted, "digest", "left_semi").select("digest", "embedding", "embedded_in")
+        # There is one vector of a known width per digest, so they need not be copied to be measured.
+        n_bytes = wanted.n_rows * 8 * (self.embedding.embedder.dimensions + 8)
+        vectors = Measured(self._vectors(wanted), wanted.n_rows, n_bytes <= broadcast_limit(self.spark))
+        return join_skewed(chunks, vectors, ["digest"]).drop("digest")
+
+    def _vectors(self, wanted: Measured) -> DataFrame:
+        """Of a few wanted vectors only those are moved, so a small increment does not pay for the size of the store."""
+        stored = self.table.read(keys=wanted.rows).where(F.col("error").isNull())
+        if wanted.fits_broadcast:
+            stored = stored.join(F.broadcast(wanted.rows), "digest", "left_semi")
+        return stored.select("digest", "embedding", "embedded_in")
 
     def _embed(self, texts: DataFrame) -> None:
         embedding, run_no = self.embedding, self.table.notes().get("run_no", 0) + 1

@@ -61,9 +61,12 @@ def deliver_chunks(
     n_chunks, checksum = _count_and_checksum(placed)
     load = _load_of(delivery, n_chunks, checksum, embedding and embedding.model)
     if embedding:
-        folder, embedded = new_folder(spark, "embedded"), embedding.add_durably(placed, output_dir, ["place"])
-        embedded.write.parquet(folder)
-        placed = spark.read.schema(embedded.schema).parquet(folder)
+        placed = embedding.add_durably(placed, output_dir, ["place"])
+        # Paid vectors are stored already, and without a snapshot they are read at most once, to be sent.
+        if embedding.is_free or snapshot:
+            folder = new_folder(spark, "embedded")
+            placed.write.parquet(folder)
+            placed = spark.read.schema(placed.schema).parquet(folder)
     if snapshot:
         write_snapshot(placed, *snapshot, delivery.schema)
 

@@ -239,3 +239,19 @@ def test_a_missing_vocabulary_is_refused_before_any_work(spark, tmp_path, output
     with pytest.raises(LookupError, match="vocabulary absent"):
         outside_index.finish_ingest(spark, str(tmp_path), output_dir, Embedding(), delivery, BytePairs("absent"))
     assert not list(tmp_path.iterdir())
+
+
+def test_paid_vectors_are_sent_from_their_store_without_a_copy(spark, tmp_path, output_dir, monkeypatch):
+    folder = write_files(tmp_path / "in", {f"{n}.txt": prose(60, f"w{n}") for n in range(2)})
+    paid, sent = JournalReceiver(tmp_path / "paid"), JournalReceiver(tmp_path / "sent")
+    frame, new_folder, stored, labels = type(spark.range(0)), outside_index.new_folder, [], []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: stored.append(checkpoint(rows)) or stored[-1])
+    monkeypatch.setattr(outside_index, "new_folder", lambda *named: labels.append(named[1]) or new_folder(*named))
+    outside_index.finish_ingest(spark, folder, output_dir, Embedding(JournalEmbedder(paid)), Delivery(sent), Words())
+
+    assert "embedded" not in labels
+    assert all(rows.dropna(subset="embedding").isEmpty() for rows in stored if "embedding" in rows.columns)
+    _, batch = sent.entries()
+    expected = HashingEmbedder(4)([row["content"] for row in batch]).astype("float32")
+    assert len(batch) == 2 and [row["embedding"] for row in batch] == expected.tolist()
