@@ -37,8 +37,8 @@ POSTINGS = "term string, id string, tf int, doc_len int"
 # Every chunk, even a wordless one, is counted once under this term, which no text can hold. That gives the totals
 # of the index in the same pass.
 EVERY_CHUNK = ""
-# A task holds the postings of its text while it counts and sorts them, and they take many times the text's bytes.
-_COUNTED_BYTES_PER_TASK = 16 << 20
+# A task holds the postings of its text while it counts and sorts them, and they take some 40 times the text's bytes.
+_COUNTED_BYTES_PER_TASK = 4 << 20
 
 # A term's k-th highest saturation is rounded down to one of these, so that counting finds it without a sort.
 _SATURATION_LEVELS = (2.0, 1.75, 1.5, 1.25, 1.0, 0.5)

@@ -16,3 +16,11 @@ def test_more_text_makes_more_counting_tasks(spark, output_dir, monkeypatch):
     assert Counter((row.term, row.tf, row.doc_len) for row in rows) == expected
     assert totals() == {"n_chunks": 2_000, "total_length": 8_000}
     assert max(Counter(row.task for row in rows).values()) < 450
+
+
+def test_a_counting_task_gets_a_few_megabytes_of_text(spark, output_dir):
+    content = F.rpad(F.lit("word"), 10_000, " ").alias("content")
+    chunks = spark.range(0, 2_400, 1, 1).select(F.col("id").cast("string"), content)
+    postings, _ = keyword_search.PostingsTable(spark, output_dir)._derive(chunks)
+    chunks_per_task = Counter(postings.select(F.spark_partition_id()).collect())
+    assert chunks_per_task.total() == 2_400 and max(chunks_per_task.values()) * 10_000 < 5 << 20
