@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chunkmill.cluster import measure
+from chunkmill.cluster import measure, small_arrow_batches
 from chunkmill.sources.paths import bytes_per_folder, create_text, escape_glob, exists, glob_paths, read_text
 
 PARTITION_SIZE_SETTING = "spark.chunkmill.partitionBytes"
@@ -173,7 +173,8 @@ class KeyedTable:
         else:
             rows = (rows.sortWithinPartitions(*self.sorted_by) if self.sorted_by else rows).to(schema)
             rows = rows.observe(written, F.count("*").alias("n_rows"))
-            rows.write.parquet(f"{self.path}/load-{load}/part=1-0-{load}")
+            with small_arrow_batches(rows.sparkSession):
+                rows.write.parquet(f"{self.path}/load-{load}/part=1-0-{load}")
             n_rows = written.get["n_rows"]
             partitions = self._listed(load) if n_rows else []
         if (needed := self._modulus_for(sum(partition.n_bytes for partition in partitions))) > modulus:
@@ -188,7 +189,8 @@ class KeyedTable:
     def _write_partitions(self, rows: DataFrame) -> list[Partition]:
         load = uuid.uuid4().hex
         ordered = rows.sortWithinPartitions("_part", *self.sorted_by).withColumnRenamed("_part", "part")
-        ordered.write.partitionBy("part").parquet(f"{self.path}/load-{load}")
+        with small_arrow_batches(rows.sparkSession):
+            ordered.write.partitionBy("part").parquet(f"{self.path}/load-{load}")
         return self._listed(load)
 
     def _reached_by(self, keys: DataFrame, partitions: list[Partition]) -> list[Partition]:

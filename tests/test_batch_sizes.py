@@ -104,3 +104,7 @@ def test_cells_take_new_vectors_in_small_batches(spark, output_dir, monkeypatch)
         index.upsert(embedded_chunks(spark, start, stop))
         cells.follow(index)
     assert (cells.notes()["generation"], cells.read().count()) == (1, 4_500)
+
+
+def test_chunks_are_made_and_loaded_in_small_batches(spark, output_dir):
+    assert KeyedTable(spark, output_dir, INDEX).upsert(checked_texts(spark)) == 300
