@@ -39,6 +39,8 @@ POSTINGS = "term string, id string, tf int, doc_len int"
 EVERY_CHUNK = ""
 # A task holds the postings of its text while it counts and sorts them, and they take some 40 times the text's bytes.
 _COUNTED_BYTES_PER_TASK = 4 << 20
+# A task holds a sum for each pair of one of its chunks and a query that may match it.
+_SCORED_CHUNKS_PER_TASK = 20_000
 
 # A term's k-th highest saturation is rounded down to one of these, so that counting finds it without a sort.
 _SATURATION_LEVELS = (2.0, 1.75, 1.5, 1.25, 1.0, 0.5)
@@ -294,6 +296,7 @@ def keyword_hits(
     )
     # Partitioned by id, the chunks need no further shuffle for their scores to be summed.
     n_partitions = max(counts.chunks.rdd.getNumPartitions(), queries.sparkSession.sparkContext.defaultParallelism)
+    n_partitions = max(n_partitions, -(-counts.chunks.count() // _SCORED_CHUNKS_PER_TASK))
     offers = chunks.repartition(n_partitions, "id").withColumn("shared_term", F.explode(F.map_keys("tfs")))
     scored = counts.score(join_skewed(offers, requests, keys).where(is_candidate), "floor")
     return top_hits(scored.where(F.col("score") > F.col("floor")).drop("floor"), k)

@@ -24,3 +24,19 @@ def test_a_counting_task_gets_a_few_megabytes_of_text(spark, output_dir):
     postings, _ = keyword_search.PostingsTable(spark, output_dir)._derive(chunks)
     chunks_per_task = Counter(postings.select(F.spark_partition_id()).collect())
     assert chunks_per_task.total() == 2_400 and max(chunks_per_task.values()) * 10_000 < 5 << 20
+
+
+def test_more_chunks_make_more_scoring_tasks(spark, monkeypatch):
+    score, n_tasks = keyword_search.TermCounts.score, []
+
+    def count_and_score(counts, pairs, *carried):
+        n_tasks.append(pairs.rdd.getNumPartitions())
+        return score(counts, pairs, *carried)
+
+    monkeypatch.setattr(keyword_search, "_SCORED_CHUNKS_PER_TASK", 10, raising=False)
+    monkeypatch.setattr(keyword_search.TermCounts, "score", count_and_score)
+    index = spark.range(0, 120, 1, 1).select(F.col("id").cast("string"), F.lit("word").alias("content"))
+    queries = spark.range(1).select(F.col("id").alias("query_id"), F.lit("word").alias("query_text"))
+    hits = keyword_search.keyword_hits(keyword_search.scan_term_counts(index, queries), queries, 3)
+    assert sorted(hits.select("rank", "id").collect()) == [(1, "0"), (2, "1"), (3, "10")]
+    assert n_tasks == [12]
