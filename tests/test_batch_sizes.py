@@ -108,3 +108,15 @@ def test_cells_take_new_vectors_in_small_batches(spark, output_dir, monkeypatch)
 
 def test_chunks_are_made_and_loaded_in_small_batches(spark, output_dir):
     assert KeyedTable(spark, output_dir, INDEX).upsert(checked_texts(spark)) == 300
+
+
+def test_stored_vectors_are_spelled_out_in_small_batches(spark, tmp_path, monkeypatch):
+    json_numbers = snapshots._json_numbers.func
+
+    @F.arrow_udf("string")
+    def numbers_if_small(vectors: pa.Array) -> pa.Array:
+        return json_numbers(require_small(vectors))
+
+    monkeypatch.setattr(snapshots, "_json_numbers", numbers_if_small)
+    embedded_chunks(spark, 0, 3_600).write.parquet(f"{tmp_path}/index_chunks.parquet")
+    assert snapshots.write_chunks_jsonl(spark, str(tmp_path)).select("embedding_l1").collect() == [(1.0,)] * 3_600
