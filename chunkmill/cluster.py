@@ -8,6 +8,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
@@ -18,6 +19,7 @@ DEFAULT_BROADCAST_BYTES = 64 << 20
 
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARROW_BATCH_BYTES = 4 << 20
+_PORTION_BYTES = 256 << 10
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -54,6 +56,19 @@ def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_ARROW_BATCH_SETTING, before)
 
 
+def in_portions(values: pa.Array) -> Iterator[pa.Array]:
+    """A batch in order and without a copy, in portions of at most 256 kB or of a single value.
+
+    Spark reuses a worker for any Python step, and the worker keeps the memory that the hungriest of them took. So a
+    step that needs many times its input works on a portion at a time.
+    """
+    if values.nbytes <= _PORTION_BYTES or len(values) == 1:
+        yield values
+    else:
+        yield from in_portions(values[: len(values) // 2])
+        yield from in_portions(values[len(values) // 2 :])
+
+
 def spread(rows: DataFrame, *key: str) -> DataFrame:
     """Share a small input among all cores before costly row-wise work. A large one is not shuffled."""
     n_cores = rows.sparkSession.sparkContext.defaultParallelism

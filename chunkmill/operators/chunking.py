@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chunkmill.cluster import new_folder, spread
+from chunkmill.cluster import in_portions, new_folder, spread
 from chunkmill.functions.chunks import chunk_id
 from chunkmill.functions.text import NON_SPACE, SPACE, plain_text, valid_or_null
 from chunkmill.operators.documents import (
@@ -86,8 +87,9 @@ class BytePairs:
 
     def token_ids(self, text: Column) -> Column:
         @F.arrow_udf("array<int>")
-        def token_ids(texts: pa.Array) -> pa.Array:
-            return pa.array([self.encode(value.as_py()) for value in texts], pa.list_(pa.int32()))
+        def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in chain.from_iterable(map(in_portions, batches)):
+                yield pa.array([self.encode(value.as_py()) for value in texts], pa.list_(pa.int32()))
 
         # Otherwise Catalyst copies the call into any filter on its result, and each text is encoded twice.
         return token_ids.asNondeterministic()(text)
@@ -96,10 +98,11 @@ class BytePairs:
         """One element per token: the byte offset at which it ends."""
 
         @F.arrow_udf("array<int>")
-        def token_ends(texts: pa.Array) -> pa.Array:
-            _, token_bytes = _load_vocabulary(self.vocabulary, self.pattern)
-            ends = [token_bytes[self.encode(value.as_py())].cumsum(dtype=np.int32) for value in texts]
-            return pa.array(ends, pa.list_(pa.int32()))
+        def token_ends(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in chain.from_iterable(map(in_portions, batches)):
+                _, token_bytes = _load_vocabulary(self.vocabulary, self.pattern)
+                ends = [token_bytes[self.encode(value.as_py())].cumsum(dtype=np.int32) for value in texts]
+                yield pa.array(ends, pa.list_(pa.int32()))
 
         return token_ends.asNondeterministic()(text)
 

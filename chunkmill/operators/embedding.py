@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from chunkmill.cluster import broadcast_if_small, ensure_checkpoint_dir, join_skewed, new_folder, number_rows, spread
 from chunkmill.functions.chunks import ACCEPTED, verdict
-from chunkmill.functions.vectors import l1_norm, unit_rows
+from chunkmill.functions.vectors import l1_norm, spell_out, unit_rows
 from chunkmill.operators.chunking import BytePairs
 from chunkmill.operators.indexing import latest_per_id
 from chunkmill.operators.vector_store import VectorStore
@@ -77,7 +77,8 @@ class HashingEmbedder:
         return unit_rows(sums) if self.scaled else sums
 
 
-@lru_cache(maxsize=1 << 18)
+# Every worker keeps this for good, so it holds the common terms only, in about 3 MB.
+@lru_cache(maxsize=1 << 14)
 def term_hash(term: str) -> int:
     return int.from_bytes(hashlib.md5(term.encode(), usedforsecurity=False).digest()[:4])
 
@@ -168,27 +169,36 @@ class Embedding:
         if model_of(index) not in (None, self.model):
             raise ValueError(f"the index holds vectors of the model {model_of(index)}, not of {self.model}")
 
-    def add_durably(self, chunks: DataFrame, output_dir: str, order: Sequence[str] = ("id",)) -> DataFrame:
-        """Like ``add_to``, but what is paid for goes through the ``VectorStore`` in ``<output_dir>/vectors``."""
+    def add_durably(
+        self, chunks: DataFrame, output_dir: str, order: Sequence[str] = ("id",), for_snapshot: bool = False
+    ) -> DataFrame:
+        """Like ``add_to``, but what is paid for goes through the ``VectorStore`` in ``<output_dir>/vectors``.
+
+        Free vectors that are only made ``for_snapshot`` come spelled out, which spares each task a Python worker.
+        """
         if self.is_free:
-            return self.add_to(chunks)
+            return self.add_to(chunks, spelled_out=for_snapshot)
         return VectorStore(chunks.sparkSession, f"{output_dir}/vectors", self).add_to(chunks, order)
 
-    def add_to(self, rows: DataFrame, text: str = "content") -> DataFrame:
+    def add_to(self, rows: DataFrame, text: str = "content", spelled_out: bool = False) -> DataFrame:
         """The rows with the ``embedding`` of their text, made in no more tasks than the embedder's quota allows."""
         callers = rows.repartition(self.n_tasks) if self.n_tasks else rows
-        return callers.withColumn("embedding", self.of(text))
+        return callers.withColumn("embedding", self.of(text, spelled_out))
+
+    def of(self, text: Column | str, spelled_out: bool = False) -> Column:
+        """The vector of each text. Only the text goes to Python, and vectors come back a call at a time.
 
-    def of(self, text: Column | str) -> Column:
-        """The vector of each text. Only the text goes to Python, and vectors come back a call at a time."""
+        A vector that is ``spelled_out`` is the text that a snapshot holds for it.
+        """
 
-        @F.arrow_udf("array<float>")
+        @F.arrow_udf("string" if spelled_out else "array<float>")
         def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in batches:
                 for start in range(0, len(texts), self.batch_size):
                     vectors = self.vectors(texts[start : start + self.batch_size].to_pylist())
                     offsets = np.arange(0, vectors.size + 1, self.embedder.dimensions, dtype=np.int32)
-                    yield pa.ListArray.from_arrays(offsets, vectors.astype(np.float32).ravel())
+                    vectors = pa.ListArray.from_arrays(offsets, vectors.astype(np.float32).ravel())
+                    yield spell_out(vectors) if spelled_out else vectors
 
         # Catalyst must never copy a call that may be paid for into a filter.
         return embed.asNondeterministic()(text)

@@ -16,7 +16,6 @@ from itertools import chain, pairwise
 from typing import Any
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
@@ -25,7 +24,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 from chunkmill.cluster import new_folder, small_arrow_batches, spread
 from chunkmill.functions.chunks import ACCEPTED, verdict
 from chunkmill.functions.json_text import Members, WholeNumber, read_json
-from chunkmill.functions.vectors import l1_norm
+from chunkmill.functions.vectors import l1_norm, spell_out
 from chunkmill.schema import FILES, INDEX, TEXT_FIELDS
 from chunkmill.sources.files import UnreadableFilesError, list_files, read_parts, store_records
 from chunkmill.sources.paths import glob_paths, paths_at
@@ -65,7 +64,7 @@ def write_snapshot(
 
     An earlier snapshot is overwritten only once all chunks are finished and stored in the shared folder, so it
     outlives a run that fails to make or embed them. A ``compressed`` snapshot has gzip files, which are for
-    ``read_snapshot`` only.
+    ``read_snapshot`` only. An ``embedding`` is an array, or the text that ``spell_out`` has made of one.
     """
     if layout not in (JSON, JSONL):
         raise ValueError(f"the layout must be {JSON!r} or {JSONL!r}, not {layout!r}")
@@ -108,17 +107,14 @@ def _as_json_objects(chunks: DataFrame, schema: StructType) -> DataFrame:
     with_empty_vector = F.to_json(F.struct(*text_fields, F.array().alias("embedding")), without_nulls)
     with_vector = F.concat(F.rtrim(with_empty_vector, F.lit("]}")), "numbers", F.lit("]}"))
     text = F.when(F.col("numbers").isNull(), without_vector).otherwise(with_vector)
-    return chunks.withColumn("numbers", _json_numbers("embedding")).select(text.alias("text"))
+    is_spelled_out = chunks.schema["embedding"].dataType == StringType()
+    numbers = F.col("embedding") if is_spelled_out else _json_numbers("embedding")
+    return chunks.withColumn("numbers", numbers).select(text.alias("text"))
 
 
 @F.arrow_udf(StringType())
 def _json_numbers(vectors: pa.Array) -> pa.Array:
-    """Each vector's values between commas. For sparse vectors this is five times as fast as ``to_json``.
-
-    JSON has no NaN. 1e999 reads back as infinity, so a reload refuses that record and not its whole file.
-    """
-    numbers = pc.if_else(pc.is_finite(vectors.values), vectors.values, None).cast(pa.string()).fill_null("1e999")
-    return pc.binary_join(pa.ListArray.from_arrays(vectors.offsets, numbers, mask=vectors.is_null()), ",")
+    return spell_out(vectors)
 
 
 def _join_into_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

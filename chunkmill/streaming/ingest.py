@@ -82,8 +82,9 @@ def stream_enriched_chunks(
 
     def save(rows: DataFrame, batch_id: int) -> None:
         documents = to_documents(enrich(spread(rows, "row_id"), lookup.read()))
-        chunks = embedding.add_durably(cut_into_chunks(documents, F.col("row_id"), rule, tokenizer), output_dir)
-        write_snapshot(chunks, f"{output_dir}/snapshot/batch-{batch_id}", JSONL)
+        chunks = cut_into_chunks(documents, F.col("row_id"), rule, tokenizer)
+        embedded = embedding.add_durably(chunks, output_dir, for_snapshot=True)
+        write_snapshot(embedded, f"{output_dir}/snapshot/batch-{batch_id}", JSONL)
 
     (
         spark.readStream.schema(SEARCH_RESULTS)
