@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from chunkmill.cluster import join_skewed, new_folder, spread
+from chunkmill.cluster import in_portions, join_skewed, measure, new_folder, small_arrow_batches, spread
 from chunkmill.functions.text import SPACE, name_key, valid_or_null
 from chunkmill.schema import NOT_FOUND, SEARCH_RESULTS, SHAREHOLDER_RESULTS
 
@@ -36,7 +36,8 @@ def snippets(results: pa.Array) -> pa.Array:
     never executed.
     """
     with warnings.catch_warnings(action="ignore"):
-        return pa.array(map(_snippets_of, results.to_pylist()), pa.list_(pa.string()))
+        found = (map(_snippets_of, cells.to_pylist()) for cells in in_portions(results))
+        return pa.concat_arrays([pa.array(texts, pa.list_(pa.string())) for texts in found])
 
 
 def _snippets_of(cell: str | None) -> list[str]:
@@ -104,7 +105,9 @@ def enrich(sources: DataFrame, lookup: DataFrame, key: str = "name", default: st
     is_row = F.col("filename").isNull() if "filename" in sources.columns else F.lit(True)
     values = {name: F.when(is_row, F.coalesce(name, F.lit(default))) for name in lookup.columns if name != "name_key"}
     keyed = sources.withColumn("name_key", name_key(F.col(key)))
-    return join_skewed(keyed, lookup, ["name_key"], "left").withColumns(values).drop("name_key")
+    with small_arrow_batches(lookup.sparkSession):
+        parsed = measure(lookup)
+    return join_skewed(keyed, parsed, ["name_key"], "left").withColumns(values).drop("name_key")
 
 
 def normalize_key(spark: SparkSession, data_dir: str) -> DataFrame:

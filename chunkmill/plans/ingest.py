@@ -112,7 +112,8 @@ def ingest_corpus_with_embeddings(
     lookup = shareholder_lookup(records.where(is_lookup), FILE_ORDER)
     numbered = to_numbered_documents(records.where(~is_lookup), FILE_ORDER)
     chunks = cut_into_chunks(enrich(numbered, lookup), F.col("doc_idx"), rule, tokenizer)
-    n_chunks = write_snapshot(embedding.add_durably(chunks, output_dir), f"{output_dir}/snapshot", JSONL)
+    embedded = embedding.add_durably(chunks, output_dir, for_snapshot=True)
+    n_chunks = write_snapshot(embedded, f"{output_dir}/snapshot", JSONL)
 
     dimensions = embedding.embedder.dimensions
     index = KeyedTable(spark, f"{output_dir}/index", embedding.index_for(INDEX))
@@ -169,7 +170,8 @@ def save_table_chunks(
 
     numbered = to_numbered_documents(combine_sources(rows, reports), TABLE_ORDER)
     chunks = cut_into_chunks(enrich(numbered, shareholder_lookup(lookup_rows)), F.col("doc_idx"), rule, tokenizer)
-    chunks = embedding.add_durably(chunks, snapshot_dir.rstrip("/").rpartition("/")[0]) if embedding else chunks
+    if embedding:
+        chunks = embedding.add_durably(chunks, snapshot_dir.rstrip("/").rpartition("/")[0], for_snapshot=True)
     n_chunks = write_snapshot(chunks, snapshot_dir, JSONL, compressed=compressed)
     log.info("%d documents gave %d chunks", numbered.count(), n_chunks)
 

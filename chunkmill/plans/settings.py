@@ -207,7 +207,8 @@ def run(spark: SparkSession, settings: Settings) -> DataFrame:
         if settings.embedding:
             settings.embedding.require_match(schema)
         chunks = _chunk_corpus(spark, settings)
-        chunks = settings.embedding.add_durably(chunks, output) if settings.embedding else chunks
+        if settings.embedding:
+            chunks = settings.embedding.add_durably(chunks, output, for_snapshot=settings.save_snapshot)
         if settings.save_snapshot:
             n_saved = write_snapshot(chunks, snapshot, layout, schema)
             log.info("%d chunks were saved in %s", n_saved, snapshot)
