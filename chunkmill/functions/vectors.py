@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from chunkmill.cluster import in_portions
 from chunkmill.schema import EMBEDDING_DIMENSIONS
 
 PARTIAL_SUMS = "position long, vector binary"
@@ -63,8 +64,13 @@ def spell_out(vectors: pa.Array) -> pa.Array:
 
     JSON has no NaN. 1e999 reads back as infinity, so a reload refuses that record and not its whole file.
     """
-    numbers = pc.if_else(pc.is_finite(vectors.values), vectors.values, None).cast(pa.string()).fill_null("1e999")
-    return pc.binary_join(pa.ListArray.from_arrays(vectors.offsets, numbers, mask=vectors.is_null()), ",")
+    texts = []
+    for portion in in_portions(vectors):
+        values, widths = portion.flatten(), pc.list_value_length(portion).fill_null(0).to_numpy()
+        numbers = pc.if_else(pc.is_finite(values), values, None).cast(pa.string()).fill_null("1e999")
+        offsets = np.append(0, widths).cumsum(dtype=np.int32)
+        texts.append(pc.binary_join(pa.ListArray.from_arrays(offsets, numbers, mask=portion.is_null()), ","))
+    return pa.concat_arrays(texts)
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
